@@ -1,0 +1,54 @@
+"""Task code: merge the last, size-checked level of a contracted graph."""
+
+from collections import Counter, defaultdict, deque
+from collections.abc import Iterator
+
+import pyarrow as pa
+
+
+def merge_communities(batches: Iterator[pa.RecordBatch], n_ends: int) -> Iterator[pa.RecordBatch]:
+    """``vertex, community`` from all arcs ``vertex, neighbour, weight, volume`` of the level."""
+    batches = list(batches)
+    if not batches:
+        return
+    table = pa.Table.from_batches(batches)
+    arcs = sorted(zip(*(column.to_pylist() for column in table.columns)))
+    volumes = {vertex: volume for vertex, _, _, volume in arcs}
+    membership = {vertex: vertex for vertex in volumes}
+    while True:
+        links, node_volumes = defaultdict(Counter), Counter()
+        for vertex, neighbour, weight, _ in arcs:
+            if membership[vertex] != membership[neighbour]:
+                links[membership[vertex]][membership[neighbour]] += weight
+        for vertex, volume in volumes.items():
+            node_volumes[membership[vertex]] += volume
+        moved = _move_until_stable(links, node_volumes, n_ends)
+        if len(set(moved.values())) == len(moved):
+            break
+        membership = {vertex: moved[node] for vertex, node in membership.items()}
+    id_type = table["vertex"].type
+    columns = [pa.array(membership.keys(), id_type), pa.array(membership.values(), id_type)]
+    yield pa.record_batch(columns, ["vertex", "community"])
+
+
+def _move_until_stable(links: dict, volumes: dict, n_ends: int) -> dict:
+    """Move nodes one at a time, and look again at the neighbours of each that moved."""
+    community = {node: node for node in volumes}
+    totals = dict(volumes)
+    queue, queued = deque(volumes), set(volumes)
+    while queue:
+        node = queue.popleft()
+        queued.remove(node)
+        home = community[node]
+        totals[home] -= volumes[node]
+        ties = {home: 0}
+        for other, weight in links[node].items():
+            ties[community[other]] = ties.get(community[other], 0) + weight
+        gains = {choice: ties[choice] * n_ends - volumes[node] * totals[choice] for choice in ties}
+        community[node] = best = max(gains, key=gains.get)
+        totals[best] += volumes[node]
+        if best != home:
+            stirred = [v for v in links[node] if community[v] != best and v not in queued]
+            queue.extend(stirred)
+            queued.update(stirred)
+    return community
