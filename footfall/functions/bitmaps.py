@@ -1,39 +1,38 @@
 """SQL for fixed-size bitmaps that summarize sets.
 
-Every element hashes to one of 256 bits. Comparing two bitmaps gives an upper bound
-on the sets' overlap, so a join can discard hopeless pairs before they are shuffled
-and never loses a real one (Sandes, Teodoro and Melo, 2020).
+Every element hashes to one of 256 bits, kept in four bigint columns. Comparing two
+bitmaps gives an upper bound on the sets' overlap, so a join can discard hopeless pairs
+before they are shuffled and never loses a real one (Sandes, Teodoro and Melo, 2020).
 """
 
-_WORDS = range(4)
+WORDS = ("word_a", "word_b", "word_c", "word_d")
 
+# The number of bits set in a row's bitmap.
+BITS_SET = f"({' + '.join(f'bit_count({word})' for word in WORDS)})"
 
-def bit_of(element: str) -> str:
-    """The bit that stands for an element."""
-    return f"int(pmod(xxhash64({element}), {64 * len(_WORDS)}))"
-
-
-def bitmap_of(bit: str) -> str:
-    """Aggregate a column of bits into a bitmap."""
-    words = (f"bit_or(if({bit} div 64 = {word}, shiftleft(1L, {bit} % 64), 0L))" for word in _WORDS)
-    return f"array({', '.join(words)})"
+# A bound on the overlap of two sets, from their summaries suffixed ``_1`` and ``_2``.
+# A set's ``collisions`` are its elements that fell on a bit which was already set.
+MOST_IN_COMMON = (
+    f"({' + '.join(f'bit_count({word}_1 & {word}_2)' for word in WORDS)}"
+    " + least(collisions_1, collisions_2))"
+)
 
 
-def bits_set(bitmap: str) -> str:
-    """The number of bits set in a bitmap."""
-    return f"({' + '.join(f'bit_count({bitmap}[{word}])' for word in _WORDS)})"
-
+def bit_of(element: str) -> str:
+    """The bit that stands for an element."""
+    return f"(hash({element}) & {64 * len(WORDS) - 1})"
 
-def most_in_common() -> str:
-    """A bound on the overlap of two sets, from their summaries suffixed ``_1`` and ``_2``.
 
-    A set's ``collisions`` are its elements that fell on a bit which was already set.
-    """
-    shared = " + ".join(f"bit_count(bitmap_1[{word}] & bitmap_2[{word}])" for word in _WORDS)
-    return f"({shared} + least(collisions_1, collisions_2))"
+def aggregates(bit: str) -> list[str]:
+    """Aggregate a column of bits into the columns of a bitmap."""
+    return [
+        f"bit_or(if({bit} >> 6 = {place}, 1L << ({bit} & 63), 0L)) AS {word}"
+        for place, word in enumerate(WORDS)
+    ]
 
 
-def may_contain(bitmap: str, element: str) -> str:
-    """False only if the summarized set lacks the element."""
+def may_contain(element: str) -> str:
+    """False only if the set behind the row's bitmap lacks the element."""
     bit = bit_of(element)
-    return f"getbit({bitmap}[{bit} div 64], {bit} % 64) = 1"
+    cases = " ".join(f"WHEN {place} THEN {word}" for place, word in enumerate(WORDS))
+    return f"getbit(CASE {bit} >> 6 {cases} END, {bit} & 63) = 1"

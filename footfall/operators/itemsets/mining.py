@@ -58,14 +58,17 @@ def frequent_itemsets(
     baskets = materialize(baskets)
     found = [frequent_items(baskets, min_support, by).selectExpr(*by, "array(item) AS path", "support")]
     problem = [*by, "stem"]
+    branch = [*problem, "head"]
     rows = baskets.selectExpr("*", "slice(array(item), 1, 0) AS stem")
     while True:
-        branches, largest = _branches(rows, min_support, problem)
-        small = _occurrences(branches.where(f"n_rows <= {max_branch_rows}"), rows, problem)
-        found.append(_finish_in_tasks(small, min_support, problem))
-        if largest <= max_branch_rows:
+        pairs = materialize(_oriented_pairs(rows, min_support, problem))
+        sizes = pairs.groupBy(*branch).agg(F.sum("support").alias("n_rows"))
+        oversized, n_oversized = materialize_measured(sizes.where(f"n_rows > {max_branch_rows}"))
+        small = lookup(pairs, oversized, branch, "left_anti") if n_oversized else pairs
+        found.append(_finish_in_tasks(_occurrences(small, rows, problem), min_support, problem))
+        if not n_oversized:
             break
-        large = branches.where(f"n_rows > {max_branch_rows}")
+        large = lookup(pairs, oversized, branch, "left_semi")
         found.append(large.selectExpr(*by, "concat(stem, array(head, item)) AS path", "support"))
         rows = materialize(_occurrences(large, rows, problem))
     return union_all(found).selectExpr(
@@ -73,22 +76,19 @@ def frequent_itemsets(
     )
 
 
-def _branches(rows: DataFrame, min_support: int | str, problem: list[str]) -> tuple[DataFrame, int]:
-    """Frequent pairs as ``head, item`` with the rarer item as head, and the largest branch."""
-    pairs = frequent_pairs(rows, min_support, problem).selectExpr(
+def _oriented_pairs(rows: DataFrame, min_support: int | str, problem: list[str]) -> DataFrame:
+    """Frequent pairs as ``head, item, support``, with the rarer item as head."""
+    return frequent_pairs(rows, min_support, problem).selectExpr(
         *problem,
         "if(support_1 <= support_2, item_1, item_2) AS head",
         "if(support_1 <= support_2, item_2, item_1) AS item",
         "support",
     )
-    pairs = materialize(pairs)
-    sizes = pairs.groupBy(*problem, "head").agg(F.sum("support").alias("n_rows"))
-    return materialize_measured(lookup(pairs, sizes, [*problem, "head"]), "coalesce(max(n_rows), 0)")
 
 
-def _occurrences(branches: DataFrame, rows: DataFrame, problem: list[str]) -> DataFrame:
+def _occurrences(pairs: DataFrame, rows: DataFrame, problem: list[str]) -> DataFrame:
     """The baskets that hold both items of each pair, with the head moved onto the ``stem``."""
-    with_head = lookup(branches, rows.withColumnRenamed("item", "head"), [*problem, "head"])
+    with_head = lookup(pairs, rows.withColumnRenamed("item", "head"), [*problem, "head"])
     with_both = lookup(with_head, rows, [*problem, "item", "basket"], "left_semi")
     return with_both.withColumn("stem", F.expr("array_append(stem, head)")).select(*rows.columns)
 

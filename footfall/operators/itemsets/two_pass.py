@@ -27,8 +27,8 @@ def mine_in_two_passes(
     baskets: DataFrame, min_support: int, chunk: Column
 ) -> tuple[DataFrame, DataFrame]:
     """The stored candidates of all chunks, and those of them that are frequent overall."""
-    baskets = materialize(baskets)
-    candidates = materialize(chunk_candidates(baskets, min_support, chunk))
+    baskets = materialize(baskets.withColumn("chunk", chunk))
+    candidates = materialize(chunk_candidates(baskets, min_support, baskets.chunk))
     return candidates, materialize(confirm_candidates(candidates, baskets, min_support))
 
 

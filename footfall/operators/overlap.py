@@ -110,7 +110,7 @@ def _meet(
     offered = index.where("tier < cut").selectExpr(
         "*", f"{POPULAR} * pow({TIER_STEP}, tier) AS group_size"
     )
-    plausible = threshold.met_by(bitmaps.most_in_common())
+    plausible = threshold.met_by(bitmaps.MOST_IN_COMMON)
 
     def meetings(left: DataFrame, right: DataFrame) -> DataFrame:
         return tiled_join(left, right, [*by, "element"], f"id_1 < id_2 AND {plausible}")

@@ -37,11 +37,10 @@ def running_totals(
     so_far = (
         Window.partitionBy(*by, "_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     )
-    within = sliced.withColumns(
-        {name: F.expr(f"sum({term})").over(so_far) for name, term in totals.items()}
-    )
+    sums = {name: F.expr(f"sum({term})").over(so_far) for name, term in totals.items()}
     if not last_slice:
-        return within.drop("_slice")
+        # Spark found the rows few enough for one slice, which needs no further shuffle.
+        return sliced.coalesce(1).withColumns(sums).drop("_slice")
 
     earlier = Window.partitionBy(*by).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
@@ -49,7 +48,7 @@ def running_totals(
         .agg(*(F.expr(f"sum({term}) AS {name}") for name, term in totals.items()))
         .select(*by, "_slice", *(F.sum(name).over(earlier).alias(f"_{name}") for name in totals))
     )
-    return lookup(within, offsets, [*by, "_slice"]).selectExpr(
+    return lookup(sliced.withColumns(sums), offsets, [*by, "_slice"]).selectExpr(
         *df.columns, *(f"{name} + coalesce(_{name}, 0) AS {name}" for name in totals)
     )
 

@@ -25,13 +25,13 @@ def memberships(df: DataFrame, owner: str, element: str, by: Sequence[str] = ())
 
 
 def summarize_sets(members: DataFrame, *extra: str, by: Sequence[str] = ()) -> DataFrame:
-    """Each set's ``size``, ``bitmap`` and ``collisions``, and any ``extra`` SQL aggregates."""
-    aggregates = ["count(*) AS size", f"{bitmaps.bitmap_of('bit')} AS bitmap", *extra]
+    """Each set's ``size``, bitmap and ``collisions``, and any ``extra`` SQL aggregates."""
+    aggregates = ["count(*) AS size", *bitmaps.aggregates("bit"), *extra]
     return (
         members.selectExpr("*", f"{bitmaps.bit_of('element')} AS bit")
         .groupBy(*by, "id")
         .agg(*map(F.expr, aggregates))
-        .selectExpr("*", f"size - {bitmaps.bits_set('bitmap')} AS collisions")
+        .selectExpr("*", f"size - {bitmaps.BITS_SET} AS collisions")
     )
 
 
@@ -58,11 +58,11 @@ def shared_elements(pairs: DataFrame, members: DataFrame, keep: Sequence[str] =
         "size_1 <= size_2 AS forward",
         "if(size_1 <= size_2, id_1, id_2) AS id_small",
         "if(size_1 <= size_2, id_2, id_1) AS id_large",
-        "if(size_1 <= size_2, bitmap_2, bitmap_1) AS bitmap",
+        *(f"if(size_1 <= size_2, {word}_2, {word}_1) AS {word}" for word in bitmaps.WORDS),
     )
     walked = lookup(oriented, suffixed(members, "small", keep=["element"]), "id_small")
     found = lookup(
-        walked.where(bitmaps.may_contain("bitmap", "element")),
+        walked.where(bitmaps.may_contain("element")),
         suffixed(members, "large", keep=["element"]),
         ["id_large", "element"],
     )

@@ -52,7 +52,7 @@ def similar_pairs_by_lsh(
 def count_overlaps(pairs: DataFrame, members: DataFrame, threshold: Threshold) -> DataFrame:
     """``id_1, id_2, size_1, size_2, common`` for those of the distinct ``pairs`` that match."""
     described = describe_pairs(pairs, materialize(summarize_sets(members)))
-    plausible = described.where(threshold.met_by(bitmaps.most_in_common()))
+    plausible = described.where(threshold.met_by(bitmaps.MOST_IN_COMMON))
     sized = ["size_1", "size_2"]
     shared = shared_elements(plausible, members, keep=sized).groupBy("id_1", "id_2", *sized)
     return shared.agg(F.count("*").alias("common")).where(threshold.met_by("common"))

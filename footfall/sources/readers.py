@@ -26,6 +26,9 @@ BUSINESS_FIELDS = {"business_id": "string", "state": "string"}
 VISIT_COLUMNS = "user_id string, business_id string"
 RATING_COLUMNS = f"{VISIT_COLUMNS}, stars string"
 
+# Spark's cast alone would also take Java's spellings, such as ``4d`` and ``0x1p2``.
+_NUMBER = r"^[-+.\deE\s]+$"
+
 # Each file has one header line, so the headers of this many files are safe to broadcast.
 MAX_BROADCAST_FILES = 100_000
 
@@ -48,16 +51,20 @@ def read_interactions(spark: SparkSession, path: str) -> DataFrame:
     """``user_id, business_id`` from CSV; further columns, such as ratings, are ignored."""
     if is_parquet(path):
         return read_parquet(spark, path, "interactions")
-    return _split(_body_lines(spark, path), VISIT_COLUMNS)
+    return _unpack(_body_lines(spark, path), _fields(VISIT_COLUMNS))
 
 
 def read_ratings(spark: SparkSession, path: str) -> DataFrame:
     """``user_id, business_id, stars`` from CSV. A rating that is no number fails the job."""
     if is_parquet(path):
         return read_parquet(spark, path, "train_ratings")
-    complaint = F.raise_error(F.format_string("Rating is not a number: '%s'", "stars"))
-    stars = F.when(F.col("stars").isNotNull(), F.coalesce(_finite("stars"), complaint))
-    return _split(_body_lines(spark, path), RATING_COLUMNS).withColumn("stars", stars)
+    texts = _unpack(_body_lines(spark, path), _fields(RATING_COLUMNS))
+    stars = _number(texts.stars)
+    record = F.struct("user_id", "business_id", stars.alias("stars"))
+    complaint = F.raise_error(F.format_string("Rating is not a number: %s", "stars"))
+    # The whole record depends on the check, so no later filter can step around it.
+    is_bad = texts.stars.isNotNull() & stars.isNull()
+    return _unpack(texts, F.when(is_bad, complaint).otherwise(record))
 
 
 def read_requests(spark: SparkSession, path: str) -> DataFrame:
@@ -68,14 +75,15 @@ def read_requests(spark: SparkSession, path: str) -> DataFrame:
     """
     if is_parquet(path):
         return read_parquet(spark, path, "test_ratings")
+    lines = _body_lines(spark, path)
     header = spark.read.text(path).first()
     if header and header.value.startswith("request_id,"):
-        requests = _split(_body_lines(spark, path), f"request_id bigint, {RATING_COLUMNS}")
+        requests = _unpack(lines, _fields(f"request_id bigint, {RATING_COLUMNS}"))
     else:
-        lines = _body_lines(spark, path).withColumn("row", F.monotonically_increasing_id())
+        lines = lines.withColumn("row", F.monotonically_increasing_id())
         numbered = with_position(lines, ["file", "block", "row"], "request_id")
-        requests = _split(numbered, RATING_COLUMNS, "request_id")
-    return requests.withColumn("stars", _finite("stars"))
+        requests = _unpack(numbered, _fields(RATING_COLUMNS), "request_id")
+    return requests.withColumn("stars", _number(F.col("stars")))
 
 
 def read_json_lines(spark: SparkSession, path: str, fields: dict[str, str]) -> DataFrame:
@@ -84,7 +92,7 @@ def read_json_lines(spark: SparkSession, path: str, fields: dict[str, str]) -> D
     complaint = F.raise_error(F.format_string("Malformed JSON line: %s", "value"))
     record = F.coalesce(json_object("value", schema, fail=True), complaint)
     lines = spark.read.text(path).where("trim(value) <> ''")
-    return lines.select(F.inline(F.array(record))).select(*fields)
+    return _unpack(lines, record).select(*fields)
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -126,12 +134,16 @@ def _body_lines(spark: SparkSession, path: str) -> DataFrame:
     return lines.join(headers, ["file", "line"], "left_anti")
 
 
-def _split(lines: DataFrame, schema: str, *keep: str) -> DataFrame:
-    """Split at every comma. Quotes are ordinary characters and empty fields are null."""
-    record = F.from_csv("line", schema, {"quote": ""})
+def _fields(schema: str) -> Column:
+    """A ``line`` split at every comma. Quotes are ordinary characters; empty fields are null."""
+    return F.from_csv("line", schema, {"quote": ""})
+
+
+def _unpack(lines: DataFrame, record: Column, *keep: str) -> DataFrame:
+    """The record's fields as columns. Behind a generator, it is parsed once for all of them."""
     return lines.select(*keep, F.inline(F.array(record)))
 
 
-def _finite(text: str) -> Column:
-    number = F.col(text).try_cast("double")
-    return F.when(F.abs(number) < float("inf"), number)
+def _number(text: Column) -> Column:
+    number = text.try_cast("double")
+    return F.when(text.rlike(_NUMBER) & (F.abs(number) < float("inf")), number)

@@ -1,14 +1,39 @@
-"""Comparing results without regard to row order or floating-point noise."""
+"""Building small inputs, and comparing results regardless of row order and rounding noise."""
 
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from footfall.sources.tables import SCHEMAS, table_path
+from tests.tables import arrow_table
+
+
+def frame(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
+    """A DataFrame of ``rows``; ``schema`` is a flat column list or the name of a table."""
+    return spark.createDataFrame(arrow_table(list(rows), SCHEMAS.get(schema, schema)))
+
+
+def members_of(spark: SparkSession, sets: Mapping[str, Iterable[str]]) -> DataFrame:
+    """``id, element`` rows."""
+    rows = [(name, element) for name, elements in sets.items() for element in elements]
+    return frame(spark, rows, "id string, element string")
+
+
+@contextmanager
+def spark_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change settings that are otherwise at their defaults."""
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key in settings:
+            spark.conf.unset(key)
 
 
 def query_tables(data_dir: str, sql: str) -> pa.Table:
