@@ -1,7 +1,10 @@
 """Jobs on the graph that links users with many businesses in common."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
+from footfall.operators.concurrency import side_by_side
 from footfall.operators.graph.betweenness import edge_betweenness, estimate_edge_betweenness
 from footfall.operators.graph.components import SplitGraph, linked_groups
 from footfall.operators.graph.girvan_newman import INNER_EDGES, RemovalLog
@@ -49,8 +52,9 @@ def detect_communities(
     if inner_edges not in INNER_EDGES:
         raise ValueError(f"Inner edges must be one of {list(INNER_EDGES)}, not {inner_edges!r}.")
     graph = SplitGraph.of(_edges(spark, threshold, interactions))
-    _report_scores(edge_betweenness(graph), betweenness_output)
-    membership = RemovalLog.of(graph).best_communities(inner_edges)
+    report = partial(_report_scores, edge_betweenness(graph), betweenness_output)
+    log, _ = side_by_side(spark, [partial(RemovalLog.of, graph), report])
+    membership = log.best_communities(inner_edges)
     lines = _report_communities(membership, communities_output)
     return lookup(membership, lines.select("community", "line_no"), "community")
 

@@ -11,11 +11,10 @@ from pyspark.sql import functions as F
 
 from footfall.functions.hashing import LinearHash
 from footfall.operators import minhash
-from footfall.operators.joins import lookup, suffixed, union_all
-from footfall.operators.overlap import Threshold, overlap_join
-from footfall.operators.sets import collapse_copies, describe_pairs
+from footfall.operators.joins import suffixed, union_all
+from footfall.operators.overlap import SetIndex, Threshold
+from footfall.operators.sets import describe_pairs
 from footfall.operators.similarity import count_overlaps
-from footfall.scratch import materialize
 
 # One shared element is less than a tenth of any union with a set of this size or more.
 _LARGE = 11
@@ -23,9 +22,8 @@ _LARGE = 11
 
 def recall_by_tenth(members: DataFrame, family: Sequence[LinearHash]) -> DataFrame:
     """``tenth, n_pairs, n_caught, recall``, where ``tenth`` is ``floor(10 * similarity)``."""
-    classes, leaders = collapse_copies(members)
-    leaders = materialize(leaders)
-    sets = classes.where("id = leader").select("id", "size", "copies")
+    _, leaders = SetIndex.of(members).without_copies()
+    sets = leaders.sets.select("id", "size", "copies")
 
     def with_copies(pairs: DataFrame) -> DataFrame:
         """Pairs of leaders, and each group of copies, with the ``n`` pairs they stand for."""
@@ -34,11 +32,11 @@ def recall_by_tenth(members: DataFrame, family: Sequence[LinearHash]) -> DataFra
             sets.selectExpr("size", "size", "size", "copies * (copies - 1) div 2")
         )
 
-    signed = minhash.signatures(minhash.code_in_order(leaders), family)
+    signed = minhash.signatures(minhash.code_in_order(leaders.members_with()), family)
     candidates = minhash.candidate_pairs(signed).select("id_1", "id_2")
-    caught = with_copies(count_overlaps(candidates, leaders, Threshold()))
-    close = with_copies(overlap_join(leaders, Threshold(common=2)))
-    meetings = _meetings(lookup(leaders, sets, "id"))
+    caught = with_copies(count_overlaps(candidates, leaders))
+    close = with_copies(leaders.pairs(Threshold(common=2)))
+    meetings = _meetings(leaders.members_with("size", "copies"))
 
     # The histograms take a close pair for `common` pairs with one shared element each.
     recount = f"stack(2, {_tenth('1')}, -n * common, {_tenth('common')}, n) AS (tenth, n_pairs)"

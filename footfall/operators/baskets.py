@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.operators.joins import lookup
+from footfall.scratch import materialize
 
 
 def basket_items(
     df: DataFrame, basket: str, item: str, more_than: int = 0, by: Sequence[str] = ()
 ) -> DataFrame:
-    """Distinct ``basket, item`` rows, the form in which baskets are mined.
+    """Store distinct ``basket, item`` rows, the form in which baskets are mined.
 
     Only baskets with ``more_than`` rows are kept, counted before repeats are removed.
     """
@@ -19,7 +20,7 @@ def basket_items(
     if more_than:
         sizes = rows.groupBy(*by, "basket").agg(F.sum("count").alias("n_rows"))
         rows = lookup(rows, sizes.where(f"n_rows > {more_than}"), [*by, "basket"], "left_semi")
-    return rows.drop("count")
+    return materialize(rows.drop("count"))
 
 
 def basket_lists(

@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 from footfall.operators.graph import kernels
 from footfall.operators.graph.structure import arcs, describe_ends
 from footfall.operators.joins import lookup
-from footfall.operators.overlap import Threshold, overlap_join
-from footfall.operators.sets import collapse_copies
+from footfall.operators.overlap import SetIndex, Threshold
 from footfall.operators.shipping import ship_with_tasks
 from footfall.scratch import materialize, materialize_measured
 
@@ -60,8 +59,8 @@ def linked_groups(members: DataFrame, threshold: Threshold) -> DataFrame:
 
     Identical sets enter the graph as one vertex, so the links among them are never listed.
     """
-    classes, leaders = collapse_copies(members)
-    edges = overlap_join(leaders, threshold).selectExpr("id_1 AS src", "id_2 AS dst")
+    classes, leaders = SetIndex.of(members).without_copies()
+    edges = leaders.pairs(threshold).selectExpr("id_1 AS src", "id_2 AS dst")
     components = connected_components(edges).drop("size")
     unlinked = f"if({threshold.met_by('size', 'size', 'size')}, leader, id)"
     labels = lookup(classes, components, {"leader": "vertex"}, "left")

@@ -11,6 +11,8 @@ Batches = Iterator[pa.RecordBatch]
 
 # Searches run from as many sources at once as keep sources times arcs below this.
 _SEARCH_CELLS = 500_000
+# Up to this many vertices times edges, scoring afresh is as quick as updating scores.
+_SMALL_PART = 20_000
 
 
 def label_components(batches: Batches, max_edges: int) -> Batches:
@@ -58,31 +60,31 @@ def removal_order(batches: Batches) -> Batches:
     vertices, src, dst = _encode(table)
     degree = np.zeros(len(vertices), np.int64)
     degree[src], degree[dst] = table["degree_src"].to_numpy(), table["degree_dst"].to_numpy()
-    parts: list[tuple[float, int, float, np.ndarray]] = []
+    parts: list[tuple] = []
 
-    def enqueue(edges: np.ndarray) -> None:
+    def enqueue(edges: np.ndarray, scores: np.ndarray) -> None:
         if len(edges):
-            scores = _betweenness(src[edges], dst[edges])
-            priority = -scores.round(9)
-            best = priority.argmin()
-            heapq.heappush(parts, (priority[best], edges[best], scores[best], edges))
+            priority = -scores.astype(np.float64).round(9)
+            top = priority.argmin()
+            heapq.heappush(parts, (priority[top], edges[top], top, edges, scores))
 
-    enqueue(np.flatnonzero(table["alive"].to_numpy()))
+    alive = np.flatnonzero(table["alive"].to_numpy())
+    enqueue(alive, _Adjacency(len(vertices), src[alive], dst[alive]).betweenness())
     removals, low = [], (-np.inf, 0)
     while parts:
-        priority, edge, score, edges = heapq.heappop(parts)
-        low = max(low, (priority, edge))
-        rest = edges[edges != edge]
+        priority, edge, top, edges, scores = heapq.heappop(parts)
+        low, score = max(low, (priority, edge)), float(scores[top])
+        rest, scores = edges[edges != edge], _rescore(src[edges], dst[edges], scores, top)
         labels = _smallest_reachable(len(vertices), src[rest], dst[rest])
         left, right = labels == labels[src[edge]], labels == labels[dst[edge]]
         if left[dst[edge]]:
             removals.append((edge, score, 0, 0, 0, *low))
-            enqueue(rest)
+            enqueue(rest, scores)
         else:
             cut = np.count_nonzero(left[src] & right[dst] | right[src] & left[dst])
             removals.append((edge, score, cut, degree[left].sum(), degree[right].sum(), *low))
-            enqueue(rest[left[src[rest]]])
-            enqueue(rest[right[src[rest]]])
+            for half in (left[src[rest]], right[src[rest]]):
+                enqueue(rest[half], scores[half])
 
     edge, score, cut, volume_1, volume_2, low_priority, low_edge = map(np.array, zip(*removals))
     yield from pa.table(
@@ -154,14 +156,34 @@ class _Adjacency:
                 np.add.at(credit, parent, flow)
                 yield edges, flow
 
+    def credit(self, sources: np.ndarray) -> np.ndarray:
+        """Each edge's credit from all ``sources``, precise enough to be updated many times."""
+        totals = np.zeros(len(self.edge) // 2, np.longdouble)
+        for edges, flow in self.flows(sources):
+            np.add.at(totals, edges, flow.astype(np.longdouble))
+        return totals
 
-def _betweenness(src: np.ndarray, dst: np.ndarray) -> np.ndarray:
+    def betweenness(self) -> np.ndarray:
+        return self.credit(np.arange(self.n)) / 2
+
+
+def _rescore(src: np.ndarray, dst: np.ndarray, scores: np.ndarray, removed: int) -> np.ndarray:
+    """The betweenness of a connected part's other edges once one is removed."""
+    if len(src) == 1:
+        return scores[:0]
     vertices, ends = np.unique(np.concatenate([src, dst]), return_inverse=True)
-    graph = _Adjacency(len(vertices), ends[: len(src)], ends[len(src) :])
-    scores = np.zeros(len(src))
-    for edges, flow in graph.flows(np.arange(graph.n)):
-        np.add.at(scores, edges, flow)
-    return scores / 2
+    src, dst = ends.reshape(2, -1)
+    kept = np.arange(len(src)) != removed
+    after = _Adjacency(len(vertices), src[kept], dst[kept])
+    if after.n * len(src) > _SMALL_PART:
+        # A path over the edge has one end nearer to each of its ends. So only the smaller
+        # of those two sides is searched again; for the spoke of a hub that is next to nothing.
+        before = _Adjacency(after.n, src, dst)
+        to_src, to_dst = before.search(np.array([src[removed], dst[removed]]))[0].reshape(2, -1)
+        side = min(np.flatnonzero(to_src < to_dst), np.flatnonzero(to_dst < to_src), key=len)
+        if 3 * len(side) < after.n:
+            return (scores - before.credit(side))[kept] + after.credit(side)
+    return after.betweenness()
 
 
 def _smallest_reachable(n: int, src: np.ndarray, dst: np.ndarray) -> np.ndarray:

@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.operators.joins import lookup, suffixed
-from footfall.operators.overlap import Threshold, overlap_join
+from footfall.operators.overlap import SetIndex, Threshold
 
 
 def cooccurrence_edges(members: DataFrame, threshold: int) -> DataFrame:
     """``src, dst, shared``: an edge between sets with at least ``threshold`` common elements."""
-    pairs = overlap_join(members, Threshold(common=threshold))
+    pairs = SetIndex.of(members).pairs(Threshold(common=threshold))
     return pairs.selectExpr("id_1 AS src", "id_2 AS dst", "common AS shared")
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from footfall.operators.joins import lookup
 from footfall.operators.ranking import top_per_group
+from footfall.scratch import materialize
 
 
 def keyed_sets(df: DataFrame, items: str) -> DataFrame:
@@ -28,11 +29,8 @@ def containing_baskets(sets: DataFrame, baskets: DataFrame, *extra: str) -> Data
     items = sets.selectExpr("set_key", "size", "explode(itemset) AS item").distinct()
     counted = lookup(items, baskets.groupBy("item").count(), "item", "left")
     rarest = top_per_group(counted, ["set_key"], [F.asc_nulls_first("count"), "item"], 1)
-    tried = lookup(
-        lookup(items, rarest.selectExpr("set_key", "item AS rarest"), "set_key"),
-        baskets.selectExpr("item AS rarest", "basket"),
-        "rarest",
-    )
+    sought = materialize(lookup(items, rarest.selectExpr("set_key", "item AS rarest"), "set_key"))
+    tried = lookup(baskets.selectExpr("item AS rarest", "basket"), sought, "rarest")
     return (
         lookup(tried, baskets, ["item", "basket"])
         .groupBy("set_key", "size", "basket")

@@ -1,4 +1,4 @@
-"""Mine all frequent itemsets from ``basket, item`` rows.
+"""Mine all frequent itemsets from stored ``basket, item`` rows.
 
 The search space is a tree. The branch of an item holds the baskets with that item,
 reduced to the more common items that are frequent together with it, and is a smaller
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from footfall.operators.itemsets import kernel
 from footfall.operators.joins import lookup, task_count, union_all
-from footfall.operators.overlap import Threshold, overlap_join
+from footfall.operators.overlap import SetIndex, Threshold
 from footfall.operators.shipping import ship_with_tasks
 from footfall.scratch import materialize, materialize_measured
 
@@ -34,7 +34,8 @@ def frequent_items(baskets: DataFrame, min_support: int | str, by: Sequence[str]
 def frequent_pairs(baskets: DataFrame, min_support: int | str, by: Sequence[str] = ()) -> DataFrame:
     """``item_1 < item_2, support``, with the supports of both items on their own."""
     members = baskets.selectExpr(*by, "item AS id", "basket AS element")
-    return overlap_join(members, Threshold(common=min_support), by=by).selectExpr(
+    pairs = SetIndex.of(members, by).pairs(Threshold(common=min_support))
+    return pairs.selectExpr(
         *by,
         "id_1 AS item_1",
         "id_2 AS item_2",
@@ -55,7 +56,6 @@ def frequent_itemsets(
     Each value of the ``by`` columns is mined on its own, and ``min_support`` may name
     one of them.
     """
-    baskets = materialize(baskets)
     found = [frequent_items(baskets, min_support, by).selectExpr(*by, "array(item) AS path", "support")]
     problem = [*by, "stem"]
     branch = [*problem, "head"]

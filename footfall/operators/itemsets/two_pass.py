@@ -4,7 +4,7 @@ A set that is frequent overall is frequent, in proportion, in at least one chunk
 chunk is a function of the basket's id, so candidates do not depend on partitioning.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.operators.itemsets.containment import keyed_sets, with_support
@@ -27,8 +27,7 @@ def mine_in_two_passes(
     baskets: DataFrame, min_support: int, chunk: Column
 ) -> tuple[DataFrame, DataFrame]:
     """The stored candidates of all chunks, and those of them that are frequent overall."""
-    baskets = materialize(baskets.withColumn("chunk", chunk))
-    candidates = materialize(chunk_candidates(baskets, min_support, baskets.chunk))
+    candidates = materialize(chunk_candidates(baskets, min_support, chunk))
     return candidates, materialize(confirm_candidates(candidates, baskets, min_support))
 
 
@@ -39,15 +38,14 @@ def chunk_candidates(baskets: DataFrame, min_support: int, chunk: Column) -> Dat
     at 3 or more: at 1, every subset of every basket is a candidate.
     """
     chunked = baskets.withColumn("chunk", chunk)
-    bounds = (
+    bounds = materialize(
         chunked.groupBy("chunk")
         .agg(F.count_distinct("basket").alias("n"))
-        .withColumn("total", F.sum("n").over(Window.partitionBy()))
+        .selectExpr("*", "sum(n) OVER () AS total")
         .selectExpr("chunk", f"({min_support} * n + total - 1) div total AS chunk_support")
     )
-    local = frequent_itemsets(
-        lookup(chunked, bounds, "chunk"), "chunk_support", by=["chunk", "chunk_support"]
-    )
+    bounded = lookup(chunked, bounds, "chunk")
+    local = frequent_itemsets(bounded, "chunk_support", by=["chunk", "chunk_support"])
     return local.groupBy("itemset", "size").agg(F.expr("int(count(*)) AS n_chunks"))
 
 

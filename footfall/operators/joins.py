@@ -1,5 +1,6 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
+from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
@@ -49,18 +50,29 @@ def task_count(df: DataFrame) -> int:
     """How many tasks to give a step that does far more work than its input size suggests.
 
     Adaptive execution sizes tasks by input bytes and would merge such a step into a few.
+    This is one task per core, or per file of the largest table that ``df`` reads.
     """
-    return max(df.sparkSession.sparkContext.defaultParallelism, len(df.inputFiles()))
+    files = Counter(file.rpartition("/")[0] for file in df.inputFiles())
+    return max([df.sparkSession.sparkContext.defaultParallelism, *files.values()])
 
 
-def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str], condition: str) -> DataFrame:
-    """Match rows of the same group that meet ``condition``, spreading large groups over tasks.
+def tiled_pairs(rows: DataFrame, on: Sequence[str], involving: DataFrame | None = None) -> DataFrame:
+    """Match rows of the same group as ``id_1 < id_2``, spreading large groups over tasks.
 
-    Both sides have the group's key ``on``, an ``id`` and a ``group_size`` that is equal
-    throughout a group. Other columns get the suffix ``_1`` on the left and ``_2`` on the
-    right. A large group is cut into blocks by id; every left block meets every right
-    block in a tile of its own, so each pair is tested exactly once.
+    ``rows`` has the group's key ``on``, an ``id`` and a ``group_size`` that is equal
+    throughout a group; other columns get the suffixes ``_1`` and ``_2``. A filter on the
+    result runs inside the join, so the pairs it rejects are never emitted. ``involving``
+    limits the work to pairs with one of its distinct ``id`` values.
     """
+    if involving is None:
+        return _join_tiles(rows, rows, on)
+    named = lookup(rows, involving, "id", "left_semi")
+    others = lookup(rows, involving, "id", "left_anti")
+    return _join_tiles(named, rows, on).unionByName(_join_tiles(others, named, on))
+
+
+def _join_tiles(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Cut groups into blocks by id; each left block meets each right block in its own tile."""
     blocks = f"int(least(ceil(group_size / {BLOCK_ROWS}), {MAX_BLOCKS}))"
     tile = [*on, "block_1", "block_2"]
     tasks = task_count(right)
@@ -70,8 +82,8 @@ def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str], condition:
             *on,
             f"int(pmod(xxhash64(id), {blocks})) AS block_{own}",
             f"explode(sequence(0, {blocks} - 1)) AS block_{other}",
-            *(f"{name} AS {name}_{own}" for name in side.columns if name not in on),
+            *(f"{name} AS {name}_{own}" for name in side.drop(*on, "group_size").columns),
         ).repartition(tasks, *tile)
 
     joined = tiles(left, 1, 2).join(tiles(right, 2, 1).hint("merge"), tile)
-    return joined.where(condition).drop("block_1", "block_2", "group_size_1", "group_size_2")
+    return joined.where("id_1 < id_2").drop("block_1", "block_2")

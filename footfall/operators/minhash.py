@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.hashing import MERSENNE_PRIME, LinearHash
-from footfall.operators.joins import lookup, task_count, tiled_join
+from footfall.operators.joins import lookup, task_count, tiled_pairs
 from footfall.operators.ranking import dense_codes, top_per_group
 from footfall.operators.sets import describe_pairs
 from footfall.scratch import materialize
@@ -28,7 +28,12 @@ def code_by_hash(members: DataFrame) -> DataFrame:
 def signatures(coded: DataFrame, family: Sequence[LinearHash]) -> DataFrame:
     """``id, size, signature``: the minimum of every hash over the codes of a set."""
     minima = ", ".join(f"min(({a}L * code + {b}) % {modulus})" for a, b, modulus in family)
-    return coded.groupBy("id").agg(F.expr("count(*) AS size"), F.expr(f"array({minima}) AS signature"))
+    # A signature is far larger than a member, so sets are brought together before they are
+    # aggregated. Ranges do that and still cut a huge set into parts.
+    gathered = coded.select("id", "code").repartitionByRange(task_count(coded), "id", "code")
+    return gathered.groupBy("id").agg(
+        F.expr("count(*) AS size"), F.expr(f"array({minima}) AS signature")
+    )
 
 
 def band_rows(signed: DataFrame, rows: int = ROWS_PER_BAND) -> DataFrame:
@@ -49,12 +54,17 @@ def shared_buckets(signed: DataFrame, rows: int = ROWS_PER_BAND) -> DataFrame:
 
 def candidate_pairs(signed: DataFrame, rows: int = ROWS_PER_BAND) -> DataFrame:
     """``id_1 < id_2, n_bands`` for the sets that agree on at least one band."""
+    agreements = band_agreements(signed, rows)
+    return agreements.groupBy("id_1", "id_2").agg(F.expr("int(count(*)) AS n_bands"))
+
+
+def band_agreements(signed: DataFrame, rows: int, details: DataFrame | None = None) -> DataFrame:
+    """A row ``id_1 < id_2`` per band on which two sets agree, with their ``details`` by ``id``."""
     bands = band_rows(materialize(signed), rows)
     bucket = bands.columns[1:]
-    sizes = bands.groupBy(*bucket).agg(F.count("*").alias("group_size")).where("group_size > 1")
-    sharing = materialize(lookup(bands, sizes, bucket))
-    agreements = tiled_join(sharing, sharing, bucket, "id_1 < id_2")
-    return agreements.groupBy("id_1", "id_2").agg(F.expr("int(count(*)) AS n_bands"))
+    sizes = bands.groupBy(*bucket).agg(F.count("*").alias("group_size"))
+    sharing = materialize(lookup(bands, materialize(sizes.where("group_size > 1")), bucket))
+    return tiled_pairs(sharing if details is None else lookup(sharing, details, "id"), bucket)
 
 
 def bottom_sketches(members: DataFrame, k: int = SKETCH_SIZE) -> DataFrame:

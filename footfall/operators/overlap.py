@@ -10,13 +10,14 @@ meetings. The withheld elements are then looked up for the remaining candidates
 """
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions import bitmaps
-from footfall.operators.joins import lookup, suffixed, tiled_join
+from footfall.operators.joins import lookup, suffixed, tiled_pairs
 from footfall.operators.sets import summarize_sets
 from footfall.scratch import materialize
 
@@ -55,107 +56,128 @@ class Threshold:
         return f"{enough} AND {shared} / ({size_1} + {size_2} - {shared}) >= {self.jaccard}D"
 
 
-def overlap_join(
-    members: DataFrame,
-    threshold: Threshold,
-    *,
-    by: Sequence[str] = (),
-    sums: Mapping[str, str] | None = None,
-    involving: DataFrame | None = None,
-) -> DataFrame:
-    """All matching pairs of sets, as ``id_1 < id_2, size_1, size_2, common``.
-
-    ``sums`` maps further columns to SQL terms over ``value_1`` and ``value_2``, summed
-    over the shared elements. ``involving`` is a table of distinct ``id`` values; if it is
-    given, only pairs with one of those sets are worked out.
-    """
-    sums = sums or {}
-    index = materialize(_index(members, threshold, by))
-    candidates = _meet(index, threshold, by, sums, involving)
-    return _add_withheld(candidates, index, by, sums).where(threshold.met_by("common"))
-
-
-def _index(members: DataFrame, threshold: Threshold, by: Sequence[str]) -> DataFrame:
-    """Members with their ``tier`` and their set's summary. Tiers from ``cut`` up are withheld."""
-    popular = (
-        members.groupBy(*by, "element")
-        .count()
-        .where(f"count >= {POPULAR}")
-        .selectExpr(
-            *by, "element", f"least(1 + int(log({TIER_STEP}, count / {POPULAR})), {TIERS}) AS tier"
+@dataclass(frozen=True)
+class SetIndex:
+    """Members, the ``tier`` of each popular element, and a summary of each set."""
+
+    members: DataFrame
+    popular: DataFrame
+    sets: DataFrame
+    by: Sequence[str] = ()
+
+    @classmethod
+    def of(cls, members: DataFrame, by: Sequence[str] = ()) -> Self:
+        """Index a members table. It is read several times, so it should be a stored one."""
+        tier = f"least(1 + int(log({TIER_STEP}, count / {POPULAR})), {TIERS})"
+        counts = members.groupBy(*by, "element").count()
+        popular = materialize(
+            counts.where(f"count >= {POPULAR}").selectExpr(*by, "element", f"{tier} AS tier")
+        )
+        from_tier = ", ".join(f"count_if(tier >= {tier})" for tier in range(1, TIERS + 1))
+        sets = summarize_sets(
+            lookup(members, popular, [*by, "element"], "left"),
+            f"array_remove(array({from_tier}), 0L) AS from_tier",
+            "bit_xor(xxhash64(1, element)) AS digest_a",
+            "bit_xor(xxhash64(2, element)) AS digest_b",
+            by=by,
+        )
+        return cls(members, popular, materialize(sets), by)
+
+    def without_copies(self) -> tuple[DataFrame, Self]:
+        """Let one set stand for all that are identical to it.
+
+        Returns ``id, size, leader, copies`` for every set, where the leader is the smallest
+        id among its copies, and the index of the leaders alone. Sets are recognized by
+        their size and a 128-bit digest of their elements.
+        """
+        digest = [*self.by, "size", "digest_a", "digest_b"]
+        leaders = self.sets.groupBy(*digest).agg(
+            F.min("id").alias("leader"), F.count("*").alias("copies")
         )
-    )
-    graded = lookup(members, popular, [*by, "element"], "left").fillna({"tier": 0})
-
-    from_tier = ", ".join(f"count_if(tier >= {tier})" for tier in range(1, TIERS + 1))
-    cut = f"1 + size(filter(from_tier, n -> {threshold.met_by('n', 'size', 'n')}))"
-    sets = (
-        summarize_sets(graded, f"array({from_tier}, 0L) AS from_tier", by=by)
-        .where(f"size >= {threshold.common}")
-        .selectExpr("*", f"{cut} AS cut")
-        .selectExpr("*", "element_at(from_tier, cut) AS withheld")
-        .drop("from_tier")
-    )
-    return lookup(graded, sets, [*by, "id"])
-
-
-def _meet(
-    index: DataFrame,
-    threshold: Threshold,
-    by: Sequence[str],
-    sums: Mapping[str, str],
-    involving: DataFrame | None,
-) -> DataFrame:
-    """Pairs that may match, with totals over the elements that neither set withholds."""
-    offered = index.where("tier < cut").selectExpr(
-        "*", f"{POPULAR} * pow({TIER_STEP}, tier) AS group_size"
-    )
-    plausible = threshold.met_by(bitmaps.MOST_IN_COMMON)
-
-    def meetings(left: DataFrame, right: DataFrame) -> DataFrame:
-        return tiled_join(left, right, [*by, "element"], f"id_1 < id_2 AND {plausible}")
-
-    if involving is None:
-        met = meetings(offered, offered)
-    else:
-        named = lookup(offered, involving, "id", "left_semi")
-        others = lookup(offered, involving, "id", "left_anti")
-        met = meetings(named, offered).unionByName(meetings(others, named))
-
-    # The set with the lower cut withholds every shared element that was not counted here.
-    return (
-        met.selectExpr(
-            "*", "cut_1 <= cut_2 AS forward", "if(cut_1 <= cut_2, withheld_1, withheld_2) AS unseen"
+        sets = materialize(lookup(self.sets, leaders, digest))
+        classes = sets.select(*self.by, "id", "size", "leader", "copies")
+        return classes, replace(self, sets=sets.where("id = leader"))
+
+    def members_with(self, *columns: str) -> DataFrame:
+        """The members of the indexed sets, with these ``columns`` of their summaries."""
+        key = [*self.by, "id"]
+        return lookup(self.members, self.sets.select(*key, *columns), key)
+
+    def pairs(
+        self,
+        threshold: Threshold,
+        sums: Mapping[str, str] | None = None,
+        involving: DataFrame | None = None,
+    ) -> DataFrame:
+        """All matching pairs of sets, as ``id_1 < id_2, size_1, size_2, common``.
+
+        ``sums`` maps further columns to SQL terms over ``value_1`` and ``value_2``, summed
+        over the shared elements. ``involving`` is a table of distinct ``id`` values; if it
+        is given, only pairs with one of those sets are worked out.
+        """
+        totals = {"common": "1", **(sums or {})}
+        # A set withholds the tiers from its cut up.
+        cut = f"1 + size(filter(from_tier, n -> {threshold.met_by('n', 'size', 'n')}))"
+        sets = (
+            self.sets.where(f"size >= {threshold.common}")
+            .selectExpr("*", f"{cut} AS cut")
+            .selectExpr("*", "coalesce(try_element_at(from_tier, cut), 0) AS withheld")
         )
-        .groupBy(*by, "id_1", "id_2", "size_1", "size_2", "forward", "unseen")
-        .agg(*(F.expr(f"sum({term}) AS {name}") for name, term in {"common": "1", **sums}.items()))
-        .where(threshold.met_by("common + unseen"))
-    )
-
-
-def _add_withheld(
-    candidates: DataFrame, index: DataFrame, by: Sequence[str], sums: Mapping[str, str]
-) -> DataFrame:
-    """Complete the candidates' totals with the withheld elements that the other set holds."""
-    unsided = [*by, "element"]
-    columns = [*unsided, "id", "tier", *(["value"] if sums else [])]
-    withheld = suffixed(index.where("tier >= cut").select(*columns), "own", keep=unsided)
-    popular = suffixed(index.where("tier > 0").select(*columns), "other", keep=unsided)
-
-    probes = candidates.selectExpr(
-        "*", "if(forward, id_1, id_2) AS id_own", "if(forward, id_2, id_1) AS id_other"
-    )
-    probes = lookup(probes, withheld, [*by, "id_own"], "left")
-    probes = lookup(probes, popular, [*unsided, "id_other"], "left")
-    if sums:
-        probes = probes.selectExpr(
-            "*",
-            "if(forward, value_own, value_other) AS value_1",
-            "if(forward, value_other, value_own) AS value_2",
+        candidates = self._meet(sets, threshold, totals, involving)
+        return self._add_withheld(sets, candidates, totals).where(threshold.met_by("common"))
+
+    def _meet(
+        self,
+        sets: DataFrame,
+        threshold: Threshold,
+        totals: Mapping[str, str],
+        involving: DataFrame | None,
+    ) -> DataFrame:
+        """Pairs that may match, with totals over the elements that neither set withholds."""
+        graded = lookup(self.members, self.popular, [*self.by, "element"], "left")
+        offered = (
+            lookup(graded.fillna({"tier": 0}), sets, [*self.by, "id"])
+            .where("tier < cut")
+            .selectExpr("*", f"{POPULAR} * pow({TIER_STEP}, tier) AS group_size")
         )
-    return probes.groupBy(*by, "id_1", "id_2", "size_1", "size_2", "forward", "unseen").agg(
-        *(
+        plausible = threshold.met_by(bitmaps.MOST_IN_COMMON)
+        met = tiled_pairs(offered, [*self.by, "element"], involving).where(plausible)
+
+        # The set with the lower cut withholds every shared element that was not counted here.
+        return (
+            met.selectExpr("*", "cut_1 <= cut_2 AS forward")
+            .selectExpr("*", "if(forward, withheld_1, withheld_2) AS unseen")
+            .groupBy(*self._candidate_key)
+            .agg(*(F.expr(f"sum({term}) AS {name}") for name, term in totals.items()))
+            .where(threshold.met_by("common + unseen"))
+        )
+
+    def _add_withheld(
+        self, sets: DataFrame, candidates: DataFrame, totals: Mapping[str, str]
+    ) -> DataFrame:
+        """Complete the candidates' totals with the withheld elements that the other set holds."""
+        element = [*self.by, "element"]
+        held = lookup(self.members, self.popular, element)
+        cuts = sets.where("withheld > 0").select(*self.by, "id", "cut")
+        withheld = lookup(held, cuts, [*self.by, "id"]).where("tier >= cut")
+
+        probes = candidates.selectExpr(
+            "*", "if(forward, id_1, id_2) AS id_own", "if(forward, id_2, id_1) AS id_other"
+        )
+        probes = lookup(probes, suffixed(withheld, "own", element), [*self.by, "id_own"], "left")
+        probes = lookup(probes, suffixed(held, "other", element), [*element, "id_other"], "left")
+        if "value" in self.members.columns:
+            probes = probes.selectExpr(
+                "*",
+                "if(forward, value_own, value_other) AS value_1",
+                "if(forward, value_other, value_own) AS value_2",
+            )
+        completed = (
             F.expr(f"max({name}) + sum(if(tier_other IS NULL, 0, {term})) AS {name}")
-            for name, term in {"common": "1", **sums}.items()
+            for name, term in totals.items()
         )
-    ).drop("forward", "unseen")
+        return probes.groupBy(*self._candidate_key).agg(*completed).drop("forward", "unseen")
+
+    @property
+    def _candidate_key(self) -> list[str]:
+        return [*self.by, "id_1", "id_2", "size_1", "size_2", "forward", "unseen"]

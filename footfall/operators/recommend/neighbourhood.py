@@ -17,15 +17,9 @@ from pyspark.sql import functions as F
 
 from footfall.functions.correlation import FLAT_WEIGHT, MOMENTS, PEARSON_WEIGHT
 from footfall.operators.joins import lookup, task_count
-from footfall.operators.overlap import Threshold, overlap_join
+from footfall.operators.overlap import SetIndex, Threshold
 from footfall.operators.recommend.pearson import ROLES, moments, rating_vectors, weights_of
-from footfall.operators.sets import (
-    both_directions,
-    collapse_copies,
-    describe_pairs,
-    shared_elements,
-    summarize_sets,
-)
+from footfall.operators.sets import both_directions, describe_pairs, shared_elements, summarize_sets
 from footfall.scratch import materialize, materialize_measured
 
 # Predictions are clamped to this range.
@@ -49,7 +43,7 @@ class NeighbourhoodModel:
     @classmethod
     def fit(cls, ratings: DataFrame, kind: str) -> "NeighbourhoodModel":
         """``kind`` is that of the neighbours: ``user``, or ``business`` for item-based."""
-        rows = materialize(rating_vectors(ratings, kind).toDF("subject", "target", "value"))
+        rows = rating_vectors(ratings, kind).toDF("subject", "target", "value")
         ids = materialize(
             rows.selectExpr("stack(2, true, subject, false, target) AS (is_subject, key)", "value")
             .groupBy("is_subject", "key")
@@ -79,8 +73,8 @@ class NeighbourhoodModel:
 
     def predict_from_similar(self, requests: DataFrame, min_jaccard: float = 0.5) -> DataFrame:
         """Add ``n_neighbours, prediction``, taking only others with mostly the same ratings."""
-        classes, leaders = collapse_copies(self.vectors.drop("value"))
-        similar = both_directions(overlap_join(leaders, Threshold(jaccard=min_jaccard))).union(
+        classes, leaders = SetIndex.of(self.vectors).without_copies()
+        similar = both_directions(leaders.pairs(Threshold(jaccard=min_jaccard))).union(
             classes.where("id = leader AND copies > 1").select("id", "leader")
         )
         classes = classes.select("id", "leader")

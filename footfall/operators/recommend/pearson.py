@@ -4,25 +4,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.correlation import MOMENTS, PEARSON_WEIGHT
-from footfall.operators.overlap import Threshold, overlap_join
+from footfall.operators.overlap import SetIndex, Threshold
 from footfall.operators.recommend.ratings import rating_matrix
 from footfall.operators.sets import describe_pairs, shared_elements
+from footfall.scratch import materialize
 
 # For each kind of neighbour: the column that is compared, and the one it is compared over.
 ROLES = {"user": ("user_id", "business_id"), "business": ("business_id", "user_id")}
 
 
 def rating_vectors(ratings: DataFrame, kind: str) -> DataFrame:
-    """The rating matrix as members: an ``id`` of ``kind``, its ``element`` and the ``value``."""
-    owner, element = ROLES[kind]
-    return rating_matrix(ratings).selectExpr(
-        f"{owner} AS id", f"{element} AS element", "stars AS value"
-    )
+    """Store the rating matrix as members: an ``id`` of ``kind``, an ``element``, a ``value``."""
+    matrix = rating_matrix(ratings).select(*ROLES[kind], "stars")
+    return materialize(matrix.toDF("id", "element", "value"))
 
 
 def all_weights(vectors: DataFrame, min_common: int = 2) -> DataFrame:
     """Weights of all ``id_1 < id_2`` with at least ``min_common`` common ratings."""
-    return _weights(overlap_join(vectors, Threshold(common=min_common), sums=MOMENTS))
+    return _weights(SetIndex.of(vectors).pairs(Threshold(common=min_common), MOMENTS))
 
 
 def weights_of(pairs: DataFrame, vectors: DataFrame, summaries: DataFrame) -> DataFrame:

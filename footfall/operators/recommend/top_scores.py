@@ -48,18 +48,19 @@ def _search(
     pages, n_pages = materialize_measured(
         ordered.selectExpr("*", f"(place - 1) div {page} AS page"), "coalesce(max(page) + 1, 0)"
     )
+    users = users.selectExpr("*", "double(NULL) AS to_beat")
     finished, carried = [], []
     start, stop = 0, min(n_pages, 1 + 2 * k // page)
     while True:
+        stretch = pages.where(f"page >= {start} AND page < {stop}")
         visits = users.selectExpr("*", f"explode(sequence({start}L, {stop - 1}L)) AS page")
         scored = (
-            lookup(visits.repartition(task_count(users), "user_id", "page"),
-                   pages.where(f"page >= {start} AND page < {stop}"), "page")
+            lookup(visits.repartition(task_count(users), "user_id", "page"), stretch, "page")
             .selectExpr("*", f"{model.score()} AS score")
+            .where("to_beat IS NULL OR score >= to_beat")
         )
-        if carried:
-            scored = scored.where("to_beat IS NULL OR score >= to_beat")
-        unrated = lookup(scored.select(*PAIR, "score"), rated, PAIR, "left_anti")
+        known = materialize(lookup(rated, stretch, "business_id", "left_semi"))
+        unrated = lookup(scored.select(*PAIR, "score"), known, PAIR, "left_anti")
         lists = top_per_group(
             union_all([unrated, *carried]), ["user_id"], [F.desc("score"), "business_id"], k
         )

@@ -15,13 +15,9 @@ from footfall.operators.joins import lookup, suffixed
 from footfall.scratch import materialize
 
 
-def memberships(df: DataFrame, owner: str, element: str, by: Sequence[str] = ()) -> DataFrame:
-    """The set of ``element`` values of each ``owner``, ignoring rows with a null in either."""
-    return (
-        df.where(f"{owner} IS NOT NULL AND {element} IS NOT NULL")
-        .selectExpr(*by, f"{owner} AS id", f"{element} AS element")
-        .distinct()
-    )
+def memberships(df: DataFrame, owner: str, element: str) -> DataFrame:
+    """Store the set of ``element`` values of each ``owner``, ignoring rows with a null id."""
+    return materialize(df.selectExpr(f"{owner} AS id", f"{element} AS element").dropna().distinct())
 
 
 def summarize_sets(members: DataFrame, *extra: str, by: Sequence[str] = ()) -> DataFrame:
@@ -73,21 +69,3 @@ def shared_elements(pairs: DataFrame, members: DataFrame, keep: Sequence[str] =
         "element",
         *keep,
     )
-
-
-def collapse_copies(members: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Let one set stand for all that are identical to it.
-
-    Returns ``id, size, leader, copies`` for every set, where the leader is the smallest
-    id among its copies, and the members of the leaders alone. Sets are recognized by
-    their size and a 128-bit digest of their elements.
-    """
-    digest = ["size", "digest_1", "digest_2"]
-    sets = members.groupBy("id").agg(
-        F.expr("count(*) AS size"),
-        F.expr("bit_xor(xxhash64(1, element)) AS digest_1"),
-        F.expr("bit_xor(xxhash64(2, element)) AS digest_2"),
-    )
-    leaders = sets.groupBy(*digest).agg(F.expr("min(id) AS leader"), F.expr("count(*) AS copies"))
-    classes = materialize(lookup(sets, leaders, digest).select("id", "size", "leader", "copies"))
-    return classes, lookup(members, classes.where("id = leader").select("id"), "id", "left_semi")

@@ -12,22 +12,16 @@ from pyspark.sql import functions as F
 from footfall.functions import bitmaps
 from footfall.functions.hashing import LinearHash, random_family
 from footfall.operators import minhash
-from footfall.operators.joins import lookup, suffixed, tiled_join
-from footfall.operators.overlap import JACCARD, Threshold, overlap_join
+from footfall.operators.joins import lookup, suffixed, tiled_pairs
+from footfall.operators.overlap import JACCARD, SetIndex, Threshold
 from footfall.operators.ranking import top_per_group
-from footfall.operators.sets import (
-    both_directions,
-    collapse_copies,
-    describe_pairs,
-    shared_elements,
-    summarize_sets,
-)
+from footfall.operators.sets import both_directions, describe_pairs, shared_elements, summarize_sets
 from footfall.scratch import materialize
 
 
 def similar_pairs(members: DataFrame, threshold: float = 0.5) -> DataFrame:
     """``id_1 < id_2, similarity`` for all pairs that reach ``threshold``. None is missed."""
-    classes, leaders = collapse_copies(members)
+    classes, leaders = SetIndex.of(members).without_copies()
     return _expand_copies(_similar(leaders, Threshold(jaccard=threshold)), classes)
 
 
@@ -41,26 +35,25 @@ def similar_pairs_by_lsh(
 
     With the default 100 bands of 2 rows, a pair at 0.5 is missed once in 3e12 times.
     """
-    classes, leaders = collapse_copies(members)
-    leaders = materialize(leaders)
-    signed = minhash.signatures(minhash.code_by_hash(leaders), family or random_family())
-    candidates = minhash.candidate_pairs(signed, rows).select("id_1", "id_2")
-    matches = count_overlaps(candidates, leaders, Threshold(jaccard=threshold))
+    classes, leaders = SetIndex.of(members).without_copies()
+    coded = minhash.code_by_hash(leaders.members_with())
+    signed = minhash.signatures(coded, family or random_family())
+    bound = Threshold(jaccard=threshold)
+    agreements = minhash.band_agreements(signed, rows, leaders.sets)
+    candidates = agreements.where(bound.met_by(bitmaps.MOST_IN_COMMON)).select("id_1", "id_2")
+    matches = count_overlaps(candidates.distinct(), leaders).where(bound.met_by("common"))
     return _expand_copies(matches.selectExpr("id_1", "id_2", f"{JACCARD} AS similarity"), classes)
 
 
-def count_overlaps(pairs: DataFrame, members: DataFrame, threshold: Threshold) -> DataFrame:
-    """``id_1, id_2, size_1, size_2, common`` for those of the distinct ``pairs`` that match."""
-    described = describe_pairs(pairs, materialize(summarize_sets(members)))
-    plausible = described.where(threshold.met_by(bitmaps.MOST_IN_COMMON))
-    sized = ["size_1", "size_2"]
-    shared = shared_elements(plausible, members, keep=sized).groupBy("id_1", "id_2", *sized)
-    return shared.agg(F.count("*").alias("common")).where(threshold.met_by("common"))
+def count_overlaps(pairs: DataFrame, index: SetIndex) -> DataFrame:
+    """``id_1, id_2, size_1, size_2, common`` for those of the distinct ``pairs`` that overlap."""
+    sizes = ["size_1", "size_2"]
+    shared = shared_elements(describe_pairs(pairs, index.sets), index.members, keep=sizes)
+    return shared.groupBy("id_1", "id_2", *sizes).agg(F.count("*").alias("common"))
 
 
 def with_jaccard(pairs: DataFrame, members: DataFrame) -> DataFrame:
     """Add ``n_both, n_either, similarity`` to ``id_1, id_2``. An unknown id is an empty set."""
-    members = materialize(members)
     described = materialize(describe_pairs(pairs, summarize_sets(members), "left"))
     known = described.where("size_1 > 0 AND size_2 > 0").dropDuplicates(["id_1", "id_2"])
     overlaps = shared_elements(known, members).groupBy("id_1", "id_2").count()
@@ -79,16 +72,13 @@ def nearest_sets(members: DataFrame, k: int) -> DataFrame:
     share just one element with a set, the smallest are the most similar, so each
     element offers only its ``k + 1`` smallest sets and the result is still exact.
     """
-    classes, leaders = collapse_copies(members)
-    leaders = materialize(lookup(leaders, classes.select("id", "size"), "id"))
-    smallest = top_per_group(leaders, ["element"], ["size", "id"], k + 1).drop("rank")
-    loose = lookup(
-        suffixed(leaders, 1, keep=["element"]), suffixed(smallest, 2, keep=["element"]), "element"
-    ).selectExpr("id_1", "id_2", "1 / (size_1 + size_2 - 1) AS similarity")
-    close = both_directions(_similar(leaders.drop("size"), Threshold(common=2)), "similarity")
+    classes, leaders = SetIndex.of(members).without_copies()
+    loose = _single_overlaps(materialize(leaders.members_with("size")), k)
+    close = both_directions(_similar(leaders, Threshold(common=2)), "similarity")
     own = classes.where("id = leader").selectExpr("id AS id_1", "id AS id_2", "1D AS similarity")
     scored = loose.union(close).union(own).groupBy("id_1", "id_2")
     scored = scored.agg(F.max("similarity").alias("similarity"))
+    scored = top_per_group(scored, ["id_1"], [F.desc("similarity"), "id_2"], k + 1)
 
     # Ties go to the smaller id, so only the first k + 1 of a group of copies can be chosen.
     first_copies = top_per_group(classes, ["leader"], ["id"], k + 1)
@@ -105,19 +95,31 @@ def suggest_similar_sets(members: DataFrame, threshold: float = 0.5) -> DataFram
     Returns ``element, id, similarity, because_of``, the last being the most similar set
     that has the element. Copies have the same elements and never suggest each other.
     """
-    classes, leaders = collapse_copies(members)
-    leaders = materialize(leaders)
+    classes, leaders = SetIndex.of(members).without_copies()
     similar = both_directions(_similar(leaders, Threshold(jaccard=threshold)), "similarity")
-    reached = lookup(similar, leaders, {"id_1": "id"})
-    missing = lookup(reached, leaders, {"id_2": "id", "element": "element"}, "left_anti")
+    reached = lookup(similar, members, {"id_1": "id"})
+    missing = lookup(reached, members, {"id_2": "id", "element": "element"}, "left_anti")
     best = top_per_group(missing, ["element", "id_2"], [F.desc("similarity"), "id_1"], 1)
     return lookup(best, classes, {"id_2": "leader"}).selectExpr(
         "element", "id", "similarity", "id_1 AS because_of"
     )
 
 
-def _similar(members: DataFrame, threshold: Threshold) -> DataFrame:
-    return overlap_join(members, threshold).selectExpr("id_1", "id_2", f"{JACCARD} AS similarity")
+def _similar(index: SetIndex, threshold: Threshold) -> DataFrame:
+    return index.pairs(threshold).selectExpr("id_1", "id_2", f"{JACCARD} AS similarity")
+
+
+def _single_overlaps(sized: DataFrame, k: int) -> DataFrame:
+    """Each set with the smallest sets it overlaps, scored as if they shared one element."""
+    smallest = materialize(top_per_group(sized, ["element"], ["size", "id"], k + 1))
+    full = smallest.where(f"rank = {k + 1}").selectExpr("element", "size AS reach")
+    reach = lookup(sized, full, "element").groupBy("id").agg(F.min("reach").alias("reach"))
+    seeking = suffixed(lookup(sized, reach, "id", "left"), 1, ["element"])
+    return (
+        lookup(seeking, suffixed(smallest, 2, ["element"]), "element")
+        .where("reach_1 IS NULL OR size_2 <= reach_1")
+        .selectExpr("id_1", "id_2", "1 / (size_1 + size_2 - 1) AS similarity")
+    )
 
 
 def _expand_copies(leader_pairs: DataFrame, classes: DataFrame) -> DataFrame:
@@ -130,5 +132,5 @@ def _expand_copies(leader_pairs: DataFrame, classes: DataFrame) -> DataFrame:
         "least(copy_1, copy_2) AS id_1", "greatest(copy_1, copy_2) AS id_2", "similarity"
     )
     copied = classes.where("copies > 1").selectExpr("leader", "id", "copies AS group_size")
-    within = tiled_join(copied, copied, ["leader"], "id_1 < id_2")
+    within = tiled_pairs(copied, ["leader"])
     return between.union(within.selectExpr("id_1", "id_2", "1D AS similarity"))

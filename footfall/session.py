@@ -6,7 +6,8 @@ SETTINGS = {
     # Joins rely on adaptive execution to split the partitions of hot keys.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.session.timeZone": "UTC",
+    # Iterative jobs repeat more stages than the default cache of generated code can hold.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 

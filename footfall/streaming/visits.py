@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from footfall.operators.itemsets.containment import containing_baskets, keyed_sets
 from footfall.operators.joins import lookup
-from footfall.operators.overlap import JACCARD, Threshold, overlap_join
+from footfall.operators.overlap import JACCARD, SetIndex, Threshold
 from footfall.scratch import materialize
 from footfall.sources.committed import AppendTable, KeyedTable
 from footfall.sources.tables import SCHEMAS
@@ -53,7 +53,7 @@ class UserGraphStream(VisitStream):
 
     def update(self, visits: DataFrame, version: int) -> None:
         baskets, touched = _sets_and_touched(visits, "user_id", "business_id")
-        links = overlap_join(baskets, self._threshold, involving=touched)
+        links = SetIndex.of(baskets).pairs(self._threshold, involving=touched)
         self._edges.commit(
             version, links.selectExpr("id_1 AS user_id_1", "id_2 AS user_id_2", "common AS shared")
         )
@@ -73,7 +73,7 @@ class SimilarBusinessesStream(VisitStream):
 
     def update(self, visits: DataFrame, version: int) -> None:
         visitors, touched = _sets_and_touched(visits, "business_id", "user_id")
-        matches = overlap_join(visitors, self._threshold, involving=touched)
+        matches = SetIndex.of(visitors).pairs(self._threshold, involving=touched)
         keys = self._pairs.keys
         current = materialize(matches.selectExpr("id_1", "id_2", JACCARD).toDF(*keys, "similarity"))
         stored = self._pairs.read(before=version).select(*keys, F.explode(F.array(*keys)).alias("id"))
@@ -112,4 +112,4 @@ class WatchedSetStream(VisitStream):
 
 def _sets_and_touched(visits: DataFrame, owner: str, element: str) -> tuple[DataFrame, DataFrame]:
     members = visits.selectExpr(f"{owner} AS id", f"{element} AS element", "is_new")
-    return members.drop("is_new"), members.where("is_new").select("id").distinct()
+    return members.drop("is_new"), materialize(members.where("is_new").select("id").distinct())

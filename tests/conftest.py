@@ -6,6 +6,7 @@ from hypothesis import HealthCheck, settings
 from pyspark.sql import SparkSession
 
 from footfall.scratch import temporary_scratch
+from footfall.session import session_builder
 from tests.tables import awkward_rows, write_tables
 
 # Each example runs Spark jobs, so there are few and they are the same on every run.
@@ -23,10 +24,10 @@ settings.load_profile("spark")
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
     session = (
-        SparkSession.builder.master("local[*]")
+        session_builder()
+        .master("local[*]")
         .config("spark.driver.memory", "4g")
         .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")

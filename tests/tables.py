@@ -80,7 +80,8 @@ def _visits(rng: random.Random) -> list[tuple]:
     rows += [(user, place) for user in USERS for place in rng.sample(BUSINESSES, 2)]
     for number, user in enumerate(USERS[:48]):
         haunts = BUSINESSES[number // 12 * 7 :][:10]
-        rows += [(user, place) for place in rng.sample(haunts, 7)]
+        regular = rng.sample(haunts, 7)
+        rows += [(user, place) for place in [*regular, *regular[: number % 8]]]
     rows += [("roamer", place) for place in BUSINESSES[25:]]
     rows += [("roamer", f"own{n}") for n in range(9)]
     rows += [(f"twin{n}", f"shop{k}") for n in range(3) for k in range(7)]

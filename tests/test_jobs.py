@@ -53,9 +53,7 @@ class Workspace:
 
 @pytest.fixture
 def work(spark, tmp_path):
-    zone = spark.conf.get("spark.sql.session.timeZone")
-    yield Workspace(tmp_path)
-    spark.conf.set("spark.sql.session.timeZone", zone)
+    return Workspace(tmp_path)
 
 
 def test_profile_is_one_json_object(work):

@@ -36,12 +36,12 @@ def test_lookup_splits_a_hot_key_even_between_two_aggregates(spark):
         assert "skew=true" in final_plan(joins.lookup(rows, counts, "key").groupBy("key").sum())
 
 
-def test_tiled_join_tests_each_pair_once_and_spreads_a_hot_group(spark, monkeypatch):
+def test_tiles_hold_each_pair_once_and_spread_a_hot_group(spark, monkeypatch):
     monkeypatch.setattr(joins, "BLOCK_ROWS", 5)
     monkeypatch.setattr(joins, "task_count", lambda df: 8)
     rows = [("hot", n, 60) for n in range(60)] + [("small", n, 2) for n in (1, 2)]
     df = frame(spark, rows, "key string, id bigint, group_size bigint")
-    pairs = joins.tiled_join(df, df, ["key"], "id_1 < id_2")
+    pairs = joins.tiled_pairs(df, ["key"])
     assert_same_rows(pairs, [("small", 1, 2), *(("hot", *p) for p in combinations(range(60), 2))])
     per_task = [n for _, n in rows_of(pairs.groupBy(F.spark_partition_id()).count())]
     assert max(per_task) < sum(per_task) / 4

@@ -4,8 +4,7 @@ from itertools import combinations
 import pytest
 
 from footfall.operators import overlap
-from footfall.operators.overlap import Threshold, overlap_join
-from footfall.operators.sets import collapse_copies
+from footfall.operators.overlap import SetIndex, Threshold
 from tests.brute_force import jaccard
 from tests.helpers import assert_same_rows, frame, members_of
 
@@ -45,13 +44,13 @@ def matches(sets: dict[str, dict[str, float]], threshold: Threshold) -> list[tup
     ids=str,
 )
 def test_overlap_join_finds_exactly_the_matching_pairs(members, valued_sets, threshold):
-    result = overlap_join(members, threshold, sums={"lopsided": "value_1 - 3 * value_2"})
+    result = SetIndex.of(members).pairs(threshold, sums={"lopsided": "value_1 - 3 * value_2"})
     assert_same_rows(result, matches(valued_sets, threshold))
 
 
 def test_overlap_join_can_be_limited_to_pairs_involving_some_sets(spark, members, valued_sets):
     named = {"s1", "s50", "s7", "wide"}
-    result = overlap_join(members, Threshold(3), involving=frame(spark, zip(named), "id string"))
+    result = SetIndex.of(members).pairs(Threshold(3), involving=frame(spark, zip(named), "id string"))
     expected = [row[:5] for row in matches(valued_sets, Threshold(3)) if named & set(row[:2])]
     assert_same_rows(result, expected)
 
@@ -59,7 +58,7 @@ def test_overlap_join_can_be_limited_to_pairs_involving_some_sets(spark, members
 def test_an_element_in_every_set_does_not_pair_them_all(spark):
     # Pairing through the hot element would take twenty billion comparisons.
     members = spark.range(200_000).selectExpr("id", "explode(array(-1, id div 2)) AS element")
-    counts = overlap_join(members, Threshold(2)).groupBy("common").count()
+    counts = SetIndex.of(members).pairs(Threshold(2)).groupBy("common").count()
     assert_same_rows(counts, [(2, 100_000)])
 
 
@@ -70,6 +69,7 @@ def test_meaningless_thresholds_are_refused(bounds):
 
 
 def test_copies_are_represented_by_their_smallest_id(spark):
-    classes, leaders = collapse_copies(members_of(spark, {"b": "xy", "a": "yx", "c": "xz"}))
+    members = members_of(spark, {"b": "xy", "a": "yx", "c": "xz"})
+    classes, leaders = SetIndex.of(members).without_copies()
     assert_same_rows(classes, [("a", 2, "a", 2), ("b", 2, "a", 2), ("c", 2, "c", 1)])
-    assert_same_rows(leaders, [("a", "x"), ("a", "y"), ("c", "x"), ("c", "z")])
+    assert_same_rows(leaders.members_with(), [("a", "x"), ("a", "y"), ("c", "x"), ("c", "z")])
