@@ -3,6 +3,9 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# An extra field of parsed objects, which callers drop.
+SEAL = "_seal"
+
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 # The variant types of the JSON values that each declared type accepts. A number written
@@ -21,8 +24,8 @@ def json_object(line: str, fields: str, *, fail: bool = False) -> Column:
     """
     seal = F.xxhash64(line)
     items = F.from_json(
-        F.concat(F.lit("["), line, F.lit(',{"_seal":'), seal.cast("string"), F.lit("}]")),
-        f"array<struct<{fields}, _seal bigint>>",
+        F.concat(F.lit("["), line, F.lit(f',{{"{SEAL}":'), seal.cast("string"), F.lit("}]")),
+        f"array<struct<{fields}, {SEAL} bigint>>",
         {**_STANDARD_JSON, "mode": "FAILFAST" if fail else "PERMISSIVE"},
     )
     # Binding the list to a lambda variable makes Spark parse the line only once.

@@ -10,7 +10,6 @@ from footfall.operators.graph.components import SplitGraph, linked_groups
 from footfall.operators.graph.girvan_newman import INNER_EDGES, RemovalLog
 from footfall.operators.graph.louvain import louvain_communities
 from footfall.operators.graph.structure import cooccurrence_edges
-from footfall.operators.joins import lookup
 from footfall.operators.overlap import Threshold
 from footfall.operators.sets import memberships
 from footfall.scratch import materialize
@@ -54,9 +53,7 @@ def detect_communities(
     graph = SplitGraph.of(_edges(spark, threshold, interactions))
     report = partial(_report_scores, edge_betweenness(graph), betweenness_output)
     log, _ = side_by_side(spark, [partial(RemovalLog.of, graph), report])
-    membership = log.best_communities(inner_edges)
-    lines = _report_communities(membership, communities_output)
-    return lookup(membership, lines.select("community", "line_no"), "community")
+    return reports.write_communities(log.best_communities(inner_edges), communities_output)
 
 
 def detect_large_communities(
@@ -72,8 +69,8 @@ def report_components(
 ) -> DataFrame:
     """Report the connected groups of linked users, one per line."""
     groups = linked_groups(_baskets(spark, interactions), Threshold(common=threshold))
-    membership = groups.where("size > 1").selectExpr("vertex", "component AS community")
-    return _report_communities(membership, output)
+    membership = groups.where("size > 1").withColumnRenamed("component", "community")
+    return reports.write_communities(membership, output)
 
 
 def _baskets(spark: SparkSession, interactions: str) -> DataFrame:
@@ -88,9 +85,3 @@ def _report_scores(scores: DataFrame, output: str) -> DataFrame:
     scores = materialize(scores)
     reports.write_betweenness(scores, output)
     return scores
-
-
-def _report_communities(membership: DataFrame, output: str) -> DataFrame:
-    lines = reports.community_lines(membership)
-    reports.write_community_lines(lines, output)
-    return lines

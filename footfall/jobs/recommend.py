@@ -12,7 +12,9 @@ from footfall.sources.readers import read_ratings, read_requests
 CASES = {1: "latent_factor", 2: "user_based", 3: "item_based"}
 
 
-def predict_ratings(spark: SparkSession, train: str, test: str, case: int, output: str) -> DataFrame:
+def predict_ratings(
+    spark: SparkSession, train: str, test: str, case: int, output: str
+) -> DataFrame:
     """Predict requested ratings: by latent factors (case 1), user-based (2) or item-based (3)."""
     if case not in CASES:
         raise ValueError(f"The case must be one of {list(CASES)}, not {case}.")

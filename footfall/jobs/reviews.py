@@ -19,9 +19,8 @@ def profile_reviews(spark: SparkSession, reviews: str, output: str) -> DataFrame
 
 def rank_states(spark: SparkSession, reviews: str, businesses: str, output: str) -> DataFrame:
     """Rank states by the mean stars of their reviews, into a CSV."""
-    ranking = materialize(
-        states.state_averages(read_reviews(spark, reviews), read_businesses(spark, businesses))
-    )
+    rated = read_reviews(spark, reviews, ["business_id", "stars"])
+    ranking = materialize(states.state_averages(rated, read_businesses(spark, businesses)))
     reports.write_state_averages(ranking, output)
     return ranking
 
@@ -30,7 +29,7 @@ def export_state_ratings(
     spark: SparkSession, reviews: str, businesses: str, output: str
 ) -> DataFrame:
     """Export each user's highest rating of each business, in a folder of CSV files per state."""
-    ratings = rating_matrix(read_reviews(spark, reviews))
+    ratings = rating_matrix(read_reviews(spark, reviews, ["user_id", "business_id", "stars"]))
     listed = read_businesses(spark, businesses).where("state <> ''")
     write_state_ratings(states.with_state(ratings, listed), output)
     return read_state_ratings(spark, output)

@@ -63,9 +63,10 @@ def _meetings(members: DataFrame) -> DataFrame:
     histogram = members.groupBy("element", F.expr(f"least(size, {_LARGE}) AS size")).agg(
         F.sum("copies").alias("n")
     )
+    n_pairs = "if(size_1 = size_2, n_1 * (n_1 - 1) div 2, n_1 * n_2)"
     return (
         suffixed(histogram, 1, keep=["element"])
         .join(suffixed(histogram, 2, keep=["element"]), "element")
         .where("size_1 <= size_2")
-        .selectExpr("size_1", "size_2", "if(size_1 = size_2, n_1 * (n_1 - 1) div 2, n_1 * n_2) AS n")
+        .selectExpr("size_1", "size_2", f"{n_pairs} AS n")
     )

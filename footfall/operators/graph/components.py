@@ -7,12 +7,13 @@ shrinks the graph by a constant factor whatever its diameter.
 
 from dataclasses import dataclass
 from functools import partial
+from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.operators.graph import kernels
-from footfall.operators.graph.structure import arcs, describe_ends
+from footfall.operators.graph.structure import arcs, contracted, describe_ends
 from footfall.operators.joins import lookup
 from footfall.operators.overlap import SetIndex, Threshold
 from footfall.operators.shipping import ship_with_tasks
@@ -31,7 +32,7 @@ def connected_components(edges: DataFrame, max_task_edges: int = MAX_TASK_EDGES)
     """
 
     def labelled(graph: DataFrame) -> DataFrame:
-        schema = graph.selectExpr("src AS vertex", "src AS component", "bigint(NULL) AS size").schema
+        schema = graph.selectExpr("src AS vertex", "src AS component", "0L AS size").schema
         kernel = partial(kernels.label_components, max_edges=max_task_edges)
         return graph.select("src", "dst").mapInArrow(kernel, schema)
 
@@ -43,14 +44,15 @@ def connected_components(edges: DataFrame, max_task_edges: int = MAX_TASK_EDGES)
     forest, n_edges = forest_of(edges)
     while n_edges > max_task_edges:
         merges.append(materialize(_choose_parents(forest, seed=len(merges))))
-        forest, n_edges = forest_of(_contract(forest, merges[-1]))
+        forest, n_edges = forest_of(contracted(forest, merges[-1], "parent").distinct())
     labels = materialize(labelled(forest.coalesce(1)))
     if not merges:
         return labels
 
     for parents in reversed(merges):
         inherited = lookup(parents, labels, {"parent": "vertex"}, "left")
-        labels = materialize(inherited.selectExpr("vertex", "coalesce(component, parent) AS component"))
+        component = F.coalesce("component", "parent").alias("component")
+        labels = materialize(inherited.select("vertex", component))
     return _named_and_sized(labels)
 
 
@@ -64,9 +66,8 @@ def linked_groups(members: DataFrame, threshold: Threshold) -> DataFrame:
     components = connected_components(edges).drop("size")
     unlinked = f"if({threshold.met_by('size', 'size', 'size')}, leader, id)"
     labels = lookup(classes, components, {"leader": "vertex"}, "left")
-    return _named_and_sized(
-        labels.selectExpr("id AS vertex", f"coalesce(component, {unlinked}) AS component")
-    )
+    labels = labels.selectExpr("id AS vertex", f"coalesce(component, {unlinked}) AS component")
+    return _named_and_sized(labels)
 
 
 def with_connected(pairs: DataFrame, components: DataFrame) -> DataFrame:
@@ -89,7 +90,7 @@ class SplitGraph:
     most_edges: int
 
     @classmethod
-    def of(cls, edges: DataFrame) -> "SplitGraph":
+    def of(cls, edges: DataFrame) -> Self:
         """Split a graph, computing ``edges`` only once."""
         edges = materialize(edges.select("src", "dst"))
         vertices = connected_components(edges)
@@ -108,15 +109,9 @@ def _choose_parents(edges: DataFrame, seed: int) -> DataFrame:
     return lookup(nearest, nearest.toDF("via", "parent"), "via").drop("via")
 
 
-def _contract(edges: DataFrame, parents: DataFrame) -> DataFrame:
-    return (
-        describe_ends(edges, parents)
-        .where("parent_src <> parent_dst")
-        .selectExpr("least(parent_src, parent_dst) AS src", "greatest(parent_src, parent_dst) AS dst")
-        .distinct()
-    )
-
-
 def _named_and_sized(labels: DataFrame) -> DataFrame:
-    groups = labels.groupBy("component").agg(F.min("vertex").alias("name"), F.count("*").alias("size"))
-    return lookup(labels, groups, "component").selectExpr("vertex", "name AS component", "size")
+    groups = labels.groupBy("component").agg(
+        F.min("vertex").alias("name"), F.count("*").alias("size")
+    )
+    named = lookup(labels, groups, "component")
+    return materialize(named.selectExpr("vertex", "name AS component", "size"))

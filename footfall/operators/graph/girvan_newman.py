@@ -11,6 +11,7 @@ least central removal before it in its piece is the most central edge of the gra
 """
 
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -46,7 +47,7 @@ class RemovalLog:
     squared_volumes: int
 
     @classmethod
-    def of(cls, graph: SplitGraph, max_piece_edges: int = MAX_PIECE_EDGES) -> "RemovalLog":
+    def of(cls, graph: SplitGraph, max_piece_edges: int = MAX_PIECE_EDGES) -> Self:
         """Remove all edges of ``graph``."""
         totals = {
             "step": "1L",
@@ -80,7 +81,8 @@ class RemovalLog:
         splits = self.steps.where("cut > 0").selectExpr(f"{self._merit(inner)} AS merit", "step")
         best = splits.orderBy(F.desc("merit"), F.desc("step")).take(1)
         merit, step = max([(self._scale - self.squared_volumes, 0), *map(tuple, best)])
-        return self.communities_after(step).withColumn("modularity", F.lit(int(merit) / self._scale))
+        modularity = F.lit(int(merit) / self._scale)
+        return self.communities_after(step).withColumn("modularity", modularity)
 
     def communities_after(self, step: int) -> DataFrame:
         """``vertex, community, size`` once the first ``step`` edges are removed."""
@@ -151,9 +153,10 @@ def _remove_top_edges(pieces: DataFrame) -> tuple[DataFrame, DataFrame]:
         "alive", F.expr("alive AND NOT (src = hold_up.src AND dst = hold_up.dst)")
     )
 
-    parts = connected_components(keep_edges(after, "alive")).selectExpr("vertex", "component AS part")
+    parts = connected_components(keep_edges(after, "alive")).withColumnRenamed("component", "part")
     ends = pieces.selectExpr("stack(2, src, degree_src, dst, degree_dst) AS (vertex, degree)")
-    volumes = ends.distinct().join(parts, "vertex").groupBy("part").agg(F.sum("degree").alias("volume"))
+    vertices = ends.distinct().join(parts, "vertex")
+    volumes = vertices.groupBy("part").agg(F.sum("degree").alias("volume"))
     after = materialize(describe_ends(after, lookup(parts, volumes, "part")))
 
     removed = after.groupBy("hold_up.src", "hold_up.dst", "trail", "betweenness").agg(

@@ -12,7 +12,7 @@ Batches = Iterator[pa.RecordBatch]
 # Searches run from as many sources at once as keep sources times arcs below this.
 _SEARCH_CELLS = 500_000
 # Up to this many vertices times edges, scoring afresh is as quick as updating scores.
-_SMALL_PART = 20_000
+SMALL_PART = 20_000
 
 
 def label_components(batches: Batches, max_edges: int) -> Batches:
@@ -175,7 +175,7 @@ def _rescore(src: np.ndarray, dst: np.ndarray, scores: np.ndarray, removed: int)
     src, dst = ends.reshape(2, -1)
     kept = np.arange(len(src)) != removed
     after = _Adjacency(len(vertices), src[kept], dst[kept])
-    if after.n * len(src) > _SMALL_PART:
+    if after.n * len(src) > SMALL_PART:
         # A path over the edge has one end nearer to each of its ends. So only the smaller
         # of those two sides is searched again; for the spoke of a hub that is next to nothing.
         before = _Adjacency(after.n, src, dst)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from footfall.operators.graph import louvain_kernel
 from footfall.operators.graph.components import connected_components
 from footfall.operators.graph.modularity import community_scores
-from footfall.operators.graph.structure import arcs, degrees, describe_ends, keep_edges
+from footfall.operators.graph.structure import arcs, contracted, degrees, describe_ends, keep_edges
 from footfall.operators.joins import lookup
 from footfall.operators.ranking import top_per_group
 from footfall.operators.shipping import ship_with_tasks
@@ -83,22 +83,16 @@ class _Level:
             .groupBy("vertex", "choice")
             .agg(F.sum("weight").alias("weight"))
         )
-        options = lookup(lookup(ties, state, "vertex"), _totals(state, "total"), {"choice": "community"})
+        totals = _totals(state, "total")
+        options = lookup(lookup(ties, state, "vertex"), totals, {"choice": "community"})
         gain = f"weight - volume / {self.n_ends} * (total - if(choice = community, volume, 0))"
         order = [F.expr(gain).desc(), F.expr("choice <> community"), F.xxhash64("choice")]
         best = top_per_group(options, ["vertex"], order, 1)
         return materialize(best.selectExpr("vertex", "volume", "choice AS community"))
 
     def _contract(self, state: DataFrame) -> "_Level":
-        between = (
-            describe_ends(self.edges, state)
-            .where("community_src <> community_dst")
-            .groupBy(
-                F.expr("least(community_src, community_dst) AS src"),
-                F.expr("greatest(community_src, community_dst) AS dst"),
-            )
-            .agg(F.sum("weight").alias("weight"))
-        )
+        parallel = contracted(self.edges, state, "community").groupBy("src", "dst")
+        between = parallel.agg(F.sum("weight").alias("weight"))
         volumes = _totals(state, "volume").withColumnRenamed("community", "vertex")
         return _Level(*materialize_measured(between), volumes, self.n_ends, self.depth + 1)
 

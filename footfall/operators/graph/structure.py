@@ -25,11 +25,8 @@ def degrees(edges: DataFrame) -> DataFrame:
 
 def adjacency_lists(edges: DataFrame) -> DataFrame:
     """``vertex, degree, neighbours`` with sorted lists, for export; algorithms use :func:`arcs`."""
-    return (
-        arcs(edges)
-        .groupBy("vertex")
-        .agg(F.count("*").alias("degree"), F.expr("sort_array(collect_list(neighbour)) AS neighbours"))
-    )
+    neighbours = F.sort_array(F.collect_list("neighbour")).alias("neighbours")
+    return arcs(edges).groupBy("vertex").agg(F.count("*").alias("degree"), neighbours)
 
 
 def describe_ends(edges: DataFrame, vertices: DataFrame, how: str = "inner") -> DataFrame:
@@ -42,3 +39,14 @@ def describe_ends(edges: DataFrame, vertices: DataFrame, how: str = "inner") ->
 def keep_edges(edges: DataFrame, condition: str) -> DataFrame:
     """The edges that meet ``condition``, plus loops so that components lose no vertex."""
     return edges.selectExpr(f"stack(2, src, if({condition}, dst, src), dst, dst) AS (src, dst)")
+
+
+def contracted(edges: DataFrame, vertices: DataFrame, label: str) -> DataFrame:
+    """The edges between vertices that differ in ``label``, now running between the labels."""
+    ends = f"{label}_src", f"{label}_dst"
+    return (
+        describe_ends(edges, vertices.select("vertex", label))
+        .withColumns({"src": F.least(*ends), "dst": F.greatest(*ends)})
+        .where("src <> dst")
+        .drop(*ends)
+    )

@@ -12,7 +12,7 @@ from footfall.operators.ranking import top_per_group
 def level_counts(frequent: DataFrame, min_supports: Sequence[int]) -> DataFrame:
     """The number of itemsets of each size, and their highest support, at several supports."""
     return (
-        frequent.select("size", "support", F.explode(F.lit(list(min_supports))).alias("min_support"))
+        frequent.withColumn("min_support", F.explode(F.lit(list(min_supports))))
         .where("support >= min_support")
         .groupBy("min_support", "size")
         .agg(F.count("*").alias("n_itemsets"), F.max("support").alias("max_support"))
@@ -59,7 +59,7 @@ def next_candidates(frequent: DataFrame) -> DataFrame:
     """
     subsets = _subsets(frequent)
     counted = lookup(subsets, subsets.groupBy("subset").count(), "subset")
-    narrowest = top_per_group(counted, ["itemset"], ["count", "item"], 1).select("itemset", "subset")
+    narrowest = top_per_group(counted, ["itemset"], ["count", "item"], 1).drop("item")
     tried = (
         lookup(narrowest, subsets.select("subset", "item"), "subset")
         .where("item > element_at(itemset, -1)")

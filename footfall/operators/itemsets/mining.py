@@ -56,7 +56,8 @@ def frequent_itemsets(
     Each value of the ``by`` columns is mined on its own, and ``min_support`` may name
     one of them.
     """
-    found = [frequent_items(baskets, min_support, by).selectExpr(*by, "array(item) AS path", "support")]
+    singles = frequent_items(baskets, min_support, by)
+    found = [singles.selectExpr(*by, "array(item) AS path", "support")]
     problem = [*by, "stem"]
     branch = [*problem, "head"]
     rows = baskets.selectExpr("*", "slice(array(item), 1, 0) AS stem")

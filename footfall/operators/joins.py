@@ -19,7 +19,7 @@ def lookup(
     on: str | Sequence[str] | Mapping[str, str],
     how: str = "inner",
 ) -> DataFrame:
-    """Equi-join ``rows`` with a ``table`` that has no null key, keeping the keys of ``rows``.
+    """Equi-join ``rows`` with ``table``, keeping the keys of ``rows``. Null matches null.
 
     ``on`` names the key columns, or maps those of ``rows`` to those of ``table``.
 
@@ -56,23 +56,28 @@ def task_count(df: DataFrame) -> int:
     return max([df.sparkSession.sparkContext.defaultParallelism, *files.values()])
 
 
-def tiled_pairs(rows: DataFrame, on: Sequence[str], involving: DataFrame | None = None) -> DataFrame:
-    """Match rows of the same group as ``id_1 < id_2``, spreading large groups over tasks.
+def tiled_pairs(
+    rows: DataFrame, on: Sequence[str], involving: DataFrame | None = None
+) -> DataFrame:
+    """:func:`tiled_join` of ``rows`` with themselves, as ``id_1 < id_2``.
 
-    ``rows`` has the group's key ``on``, an ``id`` and a ``group_size`` that is equal
-    throughout a group; other columns get the suffixes ``_1`` and ``_2``. A filter on the
-    result runs inside the join, so the pairs it rejects are never emitted. ``involving``
-    limits the work to pairs with one of its distinct ``id`` values.
+    ``involving`` limits the work to pairs with one of its distinct ``id`` values.
     """
     if involving is None:
-        return _join_tiles(rows, rows, on)
+        return tiled_join(rows, rows, on).where("id_1 < id_2")
     named = lookup(rows, involving, "id", "left_semi")
     others = lookup(rows, involving, "id", "left_anti")
-    return _join_tiles(named, rows, on).unionByName(_join_tiles(others, named, on))
+    return tiled_join(named, rows, on).union(tiled_join(others, named, on)).where("id_1 < id_2")
+
 
+def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+    """A many-to-many equi-join that spreads each large group over many tasks.
 
-def _join_tiles(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Cut groups into blocks by id; each left block meets each right block in its own tile."""
+    Both sides have the key ``on``, an ``id`` and a ``group_size`` that is equal throughout a
+    group; other columns get the suffixes ``_1`` and ``_2``. Groups are cut into blocks by
+    id, and each left block meets each right block in a tile of its own. A filter on the
+    result runs inside the join, so the pairs that it rejects are never emitted.
+    """
     blocks = f"int(least(ceil(group_size / {BLOCK_ROWS}), {MAX_BLOCKS}))"
     tile = [*on, "block_1", "block_2"]
     tasks = task_count(right)
@@ -85,5 +90,4 @@ def _join_tiles(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFra
             *(f"{name} AS {name}_{own}" for name in side.drop(*on, "group_size").columns),
         ).repartition(tasks, *tile)
 
-    joined = tiles(left, 1, 2).join(tiles(right, 2, 1).hint("merge"), tile)
-    return joined.where("id_1 < id_2").drop("block_1", "block_2")
+    return tiles(left, 1, 2).join(tiles(right, 2, 1).hint("merge"), tile).drop("block_1", "block_2")

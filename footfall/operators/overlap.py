@@ -66,10 +66,13 @@ class SetIndex:
     by: Sequence[str] = ()
 
     @classmethod
-    def of(cls, members: DataFrame, by: Sequence[str] = ()) -> Self:
-        """Index a members table. It is read several times, so it should be a stored one."""
+    def of(cls, members: DataFrame, by: Sequence[str] = (), among: DataFrame | None = None) -> Self:
+        """Index a members table. It is read several times, so it should be a stored one.
+
+        Popularity is counted in ``among`` if the members are part of that larger table.
+        """
         tier = f"least(1 + int(log({TIER_STEP}, count / {POPULAR})), {TIERS})"
-        counts = members.groupBy(*by, "element").count()
+        counts = (members if among is None else among).groupBy(*by, "element").count()
         popular = materialize(
             counts.where(f"count >= {POPULAR}").selectExpr(*by, "element", f"{tier} AS tier")
         )
@@ -116,30 +119,30 @@ class SetIndex:
         is given, only pairs with one of those sets are worked out.
         """
         totals = {"common": "1", **(sums or {})}
-        # A set withholds the tiers from its cut up.
+        candidates = self._meet(threshold, totals, involving)
+        return self._add_withheld(threshold, candidates, totals).where(threshold.met_by("common"))
+
+    def offered(self, threshold: Threshold) -> DataFrame:
+        """The members that are not withheld, with their ``tier`` and their set's summary."""
+        graded = lookup(self.members, self.popular, [*self.by, "element"], "left")
+        described = lookup(graded.fillna({"tier": 0}), self._cuts(threshold), [*self.by, "id"])
+        return described.where("tier < cut")
+
+    def _cuts(self, threshold: Threshold) -> DataFrame:
+        """The sets large enough to match. Each withholds the tiers from its ``cut`` up."""
         cut = f"1 + size(filter(from_tier, n -> {threshold.met_by('n', 'size', 'n')}))"
-        sets = (
+        return (
             self.sets.where(f"size >= {threshold.common}")
             .selectExpr("*", f"{cut} AS cut")
             .selectExpr("*", "coalesce(try_element_at(from_tier, cut), 0) AS withheld")
         )
-        candidates = self._meet(sets, threshold, totals, involving)
-        return self._add_withheld(sets, candidates, totals).where(threshold.met_by("common"))
 
     def _meet(
-        self,
-        sets: DataFrame,
-        threshold: Threshold,
-        totals: Mapping[str, str],
-        involving: DataFrame | None,
+        self, threshold: Threshold, totals: Mapping[str, str], involving: DataFrame | None
     ) -> DataFrame:
         """Pairs that may match, with totals over the elements that neither set withholds."""
-        graded = lookup(self.members, self.popular, [*self.by, "element"], "left")
-        offered = (
-            lookup(graded.fillna({"tier": 0}), sets, [*self.by, "id"])
-            .where("tier < cut")
-            .selectExpr("*", f"{POPULAR} * pow({TIER_STEP}, tier) AS group_size")
-        )
+        group_size = f"{POPULAR} * pow({TIER_STEP}, tier) AS group_size"
+        offered = self.offered(threshold).selectExpr("*", group_size)
         plausible = threshold.met_by(bitmaps.MOST_IN_COMMON)
         met = tiled_pairs(offered, [*self.by, "element"], involving).where(plausible)
 
@@ -153,12 +156,12 @@ class SetIndex:
         )
 
     def _add_withheld(
-        self, sets: DataFrame, candidates: DataFrame, totals: Mapping[str, str]
+        self, threshold: Threshold, candidates: DataFrame, totals: Mapping[str, str]
     ) -> DataFrame:
         """Complete the candidates' totals with the withheld elements that the other set holds."""
         element = [*self.by, "element"]
         held = lookup(self.members, self.popular, element)
-        cuts = sets.where("withheld > 0").select(*self.by, "id", "cut")
+        cuts = self._cuts(threshold).where("withheld > 0").select(*self.by, "id", "cut")
         withheld = lookup(held, cuts, [*self.by, "id"]).where("tier >= cut")
 
         probes = candidates.selectExpr(
@@ -181,3 +184,19 @@ class SetIndex:
     @property
     def _candidate_key(self) -> list[str]:
         return [*self.by, "id_1", "id_2", "size_1", "size_2", "forward", "unseen"]
+
+
+def pairs_involving(members: DataFrame, ids: DataFrame, threshold: Threshold) -> DataFrame:
+    """The matching pairs that have one of the stored, distinct ``ids``.
+
+    A partner holds an element that one of those sets offers, so only such sets are
+    indexed. As long as the ids are few, the rest of ``members`` is scanned, not shuffled.
+    """
+
+    def having(column: str, source: DataFrame) -> DataFrame:
+        return lookup(members, materialize(source.select(column).distinct()), column, "left_semi")
+
+    own = materialize(lookup(members, ids, "id", "left_semi"))
+    offered = SetIndex.of(own, among=having("element", own)).offered(threshold)
+    nearby = materialize(having("id", having("element", offered)))
+    return SetIndex.of(nearby).pairs(threshold, involving=ids)

@@ -66,6 +66,7 @@ def predict_by_each_method(train: DataFrame, requests: DataFrame) -> DataFrame:
         predictions = fill_cold_starts(METHODS[name](train).predict(asked))
         return predictions.select(pair, F.lit(name).alias("method"), "prediction")
 
-    answered = union_all(side_by_side(train.sparkSession, [partial(answers, name) for name in METHODS]))
+    steps = [partial(answers, name) for name in METHODS]
+    answered = union_all(side_by_side(train.sparkSession, steps))
     by_pair = answered.groupBy("pair").pivot("method", list(METHODS)).max("prediction")
     return lookup(requests.select("*", pair), by_pair, "pair").drop("pair")

@@ -2,9 +2,10 @@
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from itertools import product
+from typing import Self
 
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -30,12 +31,12 @@ class FactorModel:
     vectors: DataFrame
     rank: int
 
-    def save(self, path: str) -> "FactorModel":
+    def save(self, path: str) -> Self:
         """Write the vectors, with their original ids, as a table; returns the stored model."""
-        return FactorModel(write_table(self.vectors, path), self.rank)
+        return replace(self, vectors=write_table(self.vectors, path))
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "FactorModel":
+    def load(cls, spark: SparkSession, path: str) -> Self:
         """A saved model."""
         vectors = spark.read.parquet(path)
         sample = vectors.select("factors").first()
@@ -98,11 +99,9 @@ class FactorTrainer:
             numItemBlocks=blocks,
         ).fit(self._rows)
         fitted = union_all(
-            side.selectExpr(
-                f"'{kind}' AS kind", "bigint(id) AS code", "cast(features AS array<double>) AS factors"
-            )
+            side.withColumn("kind", F.lit(kind))
             for kind, side in [("user", model.userFactors), ("business", model.itemFactors)]
-        )
+        ).selectExpr("kind", "id AS code", "cast(features AS array<double>) AS factors")
         return FactorModel(materialize(self._ids.join(fitted, ["kind", "code"]).drop("code")), rank)
 
 

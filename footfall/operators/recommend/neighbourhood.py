@@ -11,15 +11,17 @@ common ratings.
 """
 
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.functions.correlation import FLAT_WEIGHT, MOMENTS, PEARSON_WEIGHT
+from footfall.functions.correlation import FLAT_WEIGHT
 from footfall.operators.joins import lookup, task_count
 from footfall.operators.overlap import SetIndex, Threshold
-from footfall.operators.recommend.pearson import ROLES, moments, rating_vectors, weights_of
-from footfall.operators.sets import both_directions, describe_pairs, shared_elements, summarize_sets
+from footfall.operators.recommend.crowds import crowd_votes
+from footfall.operators.recommend.pearson import ROLES, rating_vectors, weights_of
+from footfall.operators.sets import both_directions, summarize_sets
 from footfall.scratch import materialize, materialize_measured
 
 # Predictions are clamped to this range.
@@ -41,7 +43,7 @@ class NeighbourhoodModel:
     summaries: DataFrame
 
     @classmethod
-    def fit(cls, ratings: DataFrame, kind: str) -> "NeighbourhoodModel":
+    def fit(cls, ratings: DataFrame, kind: str) -> Self:
         """``kind`` is that of the neighbours: ``user``, or ``business`` for item-based."""
         rows = rating_vectors(ratings, kind).toDF("subject", "target", "value")
         ids = materialize(
@@ -68,7 +70,7 @@ class NeighbourhoodModel:
         raters = self.vectors.selectExpr("id AS neighbour", "element", "value")
         votes = self._votes(lookup(asked.where("NOT crowded"), raters, "element"))
         if n_crowded:
-            votes = votes.unionByName(self._crowd_votes(asked.where("crowded")))
+            votes = votes.unionByName(crowd_votes(asked.where("crowded"), self.vectors))
         return self._answer(requests, votes).drop("n_neighbours")
 
     def predict_from_similar(self, requests: DataFrame, min_jaccard: float = 0.5) -> DataFrame:
@@ -110,58 +112,6 @@ class NeighbourhoodModel:
             "id_1 AS id", "element", "weight", "value - mean_2 AS deviation", "1L AS n"
         )
 
-    def _crowd_votes(self, asked: DataFrame) -> DataFrame:
-        """The same votes for crowded targets, without pairing each request with each rater.
-
-        Neighbours are reached over *bridges*, the things that the subject rated. One who
-        is reached over a single bridge has the flat weight and a deviation that does not
-        depend on the subject. So everyone on a request's widest bridge votes as one
-        precomputed sum, and only those on its other bridges are weighed one by one.
-        """
-        bridges = self.vectors.selectExpr("id", "element AS bridge", "value AS value_1")
-        routes = lookup(asked.select("id", "element"), bridges, "id")
-
-        by_target = self.vectors.selectExpr("element AS id", "id AS element", "value")
-        spans = routes.selectExpr("element AS id_1", "bridge AS id_2").distinct()
-        crossers = materialize(
-            shared_elements(describe_pairs(spans, summarize_sets(by_target)), by_target).selectExpr(
-                "id_1 AS element", "id_2 AS bridge", "element AS neighbour", "value_1 AS rating", "value_2"
-            )
-        )
-        totals = crossers.groupBy("element", "bridge").agg(
-            F.count("*").alias("n"), F.expr("sum(rating - value_2) AS deviation")
-        )
-        widest = materialize(
-            lookup(routes, totals, ["element", "bridge"])
-            .groupBy("id", "element")
-            .agg(F.expr("max(struct(n, bridge, value_1, deviation)) AS widest"))
-        )
-        in_bulk = widest.selectExpr(
-            "id", "element", f"{FLAT_WEIGHT}D AS weight", "widest.deviation", "widest.n"
-        )
-
-        narrow = lookup(routes, widest, ["id", "element"]).where("bridge <> widest.bridge")
-        singled = (
-            lookup(narrow, crossers, ["element", "bridge"])
-            .groupBy("id", "element", "neighbour", "rating", "widest")
-            .agg(*moments())
-            .selectExpr("*", "widest.bridge", "widest.value_1")
-        )
-        on_widest = self.vectors.selectExpr("id AS neighbour", "element AS bridge", "value AS value_2")
-        completed = lookup(singled, on_widest, ["neighbour", "bridge"], "left").withColumns(
-            {
-                name: F.expr(f"{name} + if(value_2 IS NULL, 0, {term})")
-                for name, term in {"common": "1", **MOMENTS}.items()
-            }
-        )
-        # Those who are on the widest bridge as well take back their share of the bulk vote.
-        own_vote = f"{PEARSON_WEIGHT}, rating - sum_2 / common, 1L"
-        taken_back = f"{FLAT_WEIGHT}D, value_2 - rating, -1L"
-        one_by_one = completed.selectExpr(
-            "id", "element", f"stack(2, {own_vote}, {taken_back}) AS (weight, deviation, n)"
-        )
-        return in_bulk.unionByName(one_by_one.where("deviation IS NOT NULL"))
-
     def _answer(self, requests: DataFrame, votes: DataFrame) -> DataFrame:
         # Flat votes are counted in integers, so that those taken back cancel exactly.
         flat = f"weight = {FLAT_WEIGHT}D"

@@ -1,4 +1,4 @@
-"""Prepare ratings and requests for the recommenders, and judge their predictions."""
+"""Prepare ratings and requests for the recommenders, and measure their errors."""
 
 from collections.abc import Sequence
 

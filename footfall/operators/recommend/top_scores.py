@@ -14,7 +14,7 @@ from footfall.operators.recommend.factors import FactorModel
 from footfall.operators.recommend.ratings import PAIR, complete_ratings
 from footfall.scratch import materialize, materialize_measured
 
-# Businesses are scored in pages of this many, and each stretch has GROWTH times the pages.
+# Businesses are scored in pages of this many, and each stretch ends GROWTH times further down.
 PAGE = 32
 GROWTH = 8
 # Keeps rounding in the bound from cutting off a score that equals it.
@@ -23,10 +23,8 @@ _SLACK = 1 + 1e-12
 
 def top_unrated(model: FactorModel, ratings: DataFrame, k: int, page: int = PAGE) -> DataFrame:
     """``user_id, rank, business_id, score``: the best ``k`` for each user, ties by id."""
-    users, n_blank = materialize_measured(
-        _with_length(model.side("user"), "user"), "count_if(user_length = 0)"
-    )
-    businesses = _with_length(model.side("business"), "business")
+    users, n_blank = materialize_measured(_with_length(model, "user"), "count_if(user_length = 0)")
+    businesses = _with_length(model, "business")
     rated = complete_ratings(ratings).select(*PAIR)
     lists = [_search(model, users.where("user_length > 0"), businesses, rated, k, page)]
     if n_blank:
@@ -36,9 +34,9 @@ def top_unrated(model: FactorModel, ratings: DataFrame, k: int, page: int = PAGE
     return union_all(lists).select("user_id", "rank", "business_id", "score")
 
 
-def _with_length(side: DataFrame, kind: str) -> DataFrame:
+def _with_length(model: FactorModel, kind: str) -> DataFrame:
     length = f"sqrt(aggregate({kind}_factors, 0D, (total, x) -> total + x * x))"
-    return side.selectExpr("*", f"{length} AS {kind}_length")
+    return model.side(kind).selectExpr("*", f"{length} AS {kind}_length")
 
 
 def _search(
@@ -46,38 +44,48 @@ def _search(
 ) -> DataFrame:
     ordered = with_position(businesses, [F.desc("business_length"), "business_id"], "place")
     pages, n_pages = materialize_measured(
-        ordered.selectExpr("*", f"(place - 1) div {page} AS page"), "coalesce(max(page) + 1, 0)"
+        ordered.selectExpr("*", f"(place - 1) div {page} AS page"), "coalesce(max(page), 0) + 1"
     )
     users = users.selectExpr("*", "double(NULL) AS to_beat")
     finished, carried = [], []
-    start, stop = 0, min(n_pages, 1 + 2 * k // page)
+    stretch = range(min(n_pages, 1 + 2 * k // page))
     while True:
-        stretch = pages.where(f"page >= {start} AND page < {stop}")
-        visits = users.selectExpr("*", f"explode(sequence({start}L, {stop - 1}L)) AS page")
-        scored = (
-            lookup(visits.repartition(task_count(users), "user_id", "page"), stretch, "page")
-            .selectExpr("*", f"{model.score()} AS score")
-            .where("to_beat IS NULL OR score >= to_beat")
-        )
-        known = materialize(lookup(rated, stretch, "business_id", "left_semi"))
-        unrated = lookup(scored.select(*PAIR, "score"), known, PAIR, "left_anti")
-        lists = top_per_group(
-            union_all([unrated, *carried]), ["user_id"], [F.desc("score"), "business_id"], k
-        )
-        if stop >= n_pages:
-            return union_all([*finished, lists])
-
+        contenders = union_all([_contenders(model, users, pages, stretch, rated), *carried])
+        lists = top_per_group(contenders, ["user_id"], [F.desc("score"), "business_id"], k)
+        if stretch.stop == n_pages:
+            break
         lists = materialize(lists)
-        longest = pages.where(f"page = {stop}").agg(F.max("business_length")).scalar()
-        last = lists.where(f"rank = {k}").selectExpr("user_id", "score AS to_beat")
-        users, n_open = materialize_measured(
-            lookup(users.drop("to_beat"), last, "user_id", "left").where(
-                F.isnull("to_beat") | (F.col("to_beat") < F.col("user_length") * longest * _SLACK)
-            )
-        )
+        next_page = pages.where(f"page = {stretch.stop}")
+        users, n_open = materialize_measured(_still_open(users, lists, k, next_page))
         if not n_open:
-            return union_all([*finished, lists])
-        still_open = users.select("user_id")
-        finished.append(lookup(lists, still_open, "user_id", "left_anti"))
-        carried = [lookup(lists.drop("rank"), still_open, "user_id", "left_semi")]
-        start, stop = stop, min(n_pages, stop * GROWTH)
+            break
+        finished.append(lookup(lists, users, "user_id", "left_anti"))
+        carried = [lookup(lists.drop("rank"), users, "user_id", "left_semi")]
+        stretch = range(stretch.stop, min(n_pages, stretch.stop * GROWTH))
+    return union_all([*finished, lists])
+
+
+def _contenders(
+    model: FactorModel, users: DataFrame, pages: DataFrame, stretch: range, rated: DataFrame
+) -> DataFrame:
+    """The unrated businesses of a stretch that reach the score which a user has ``to_beat``."""
+    first, last = stretch[0], stretch[-1]
+    businesses = pages.where(f"page BETWEEN {first} AND {last}")
+    visits = users.selectExpr("*", f"explode(sequence({first}L, {last}L)) AS page")
+    scored = (
+        lookup(visits.repartition(task_count(users), "user_id", "page"), businesses, "page")
+        .selectExpr("*", f"{model.score()} AS score")
+        .where("to_beat IS NULL OR score >= to_beat")
+    )
+    known = materialize(lookup(rated, businesses, "business_id", "left_semi"))
+    return lookup(scored.select(*PAIR, "score"), known, PAIR, "left_anti")
+
+
+def _still_open(users: DataFrame, lists: DataFrame, k: int, next_page: DataFrame) -> DataFrame:
+    """The users whose list is short or could still change, with the score ``to_beat``."""
+    longest = next_page.agg(F.max("business_length")).scalar()
+    last_entries = lists.where(f"rank = {k}").selectExpr("user_id", "score AS to_beat")
+    length, to_beat = F.col("user_length"), F.col("to_beat")
+    beatable = (length > 0) & (to_beat <= length * longest * _SLACK)
+    described = lookup(users.drop("to_beat"), last_entries, "user_id", "left")
+    return described.where(to_beat.isNull() | beatable)

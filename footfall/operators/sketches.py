@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions.dates import utc_month
 from footfall.operators.kinds import both_kinds
+from footfall.scratch import materialize
 
 # 2**14 HyperLogLog registers give a standard error of 0.8%.
 _HLL_BITS = 14
@@ -23,16 +24,15 @@ def distinct_counts_by_month(reviews: DataFrame) -> DataFrame:
         F.expr(f"hll_sketch_agg(user_id, {_HLL_BITS}) AS users"),
         F.expr(f"hll_sketch_agg(business_id, {_HLL_BITS}) AS businesses"),
     )
-    return (
-        months.selectExpr("*", "explode(array(date_format(month, 'yyyy-MM'), 'all')) AS period")
-        .where("period IS NOT NULL")
-        .groupBy("period")
-        .agg(
-            F.expr("sum(n_reviews) AS n_reviews"),
-            F.expr("hll_sketch_estimate(hll_union_agg(users)) AS n_users"),
-            F.expr("hll_sketch_estimate(hll_union_agg(businesses)) AS n_businesses"),
-        )
-    )
+    months = materialize(months)
+    estimates = [
+        F.expr("coalesce(sum(n_reviews), 0) AS n_reviews"),
+        F.expr("hll_sketch_estimate(hll_union_agg(users)) AS n_users"),
+        F.expr("hll_sketch_estimate(hll_union_agg(businesses)) AS n_businesses"),
+    ]
+    period = F.date_format("month", "yyyy-MM").alias("period")
+    dated = months.where("month IS NOT NULL").groupBy(period).agg(*estimates)
+    return dated.union(months.agg(F.lit("all"), *estimates))
 
 
 def heavy_hitters(reviews: DataFrame, share: float = 0.001) -> DataFrame:

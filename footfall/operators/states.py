@@ -44,7 +44,8 @@ def state_averages(reviews: DataFrame, businesses: DataFrame) -> DataFrame:
         "state", "n_reviews", "stars_sum / n_reviews AS stars"
     )
     # One row per state is left, so a single task may rank them.
-    return averages.withColumn("rank", F.row_number().over(Window.orderBy(F.desc("stars"), "state")))
+    best_first = Window.orderBy(F.desc("stars"), "state")
+    return averages.withColumn("rank", F.row_number().over(best_first))
 
 
 def audit_listings(reviews: DataFrame, businesses: DataFrame) -> DataFrame:
@@ -97,7 +98,9 @@ def state_profiles(reviews: DataFrame, businesses: DataFrame) -> DataFrame:
 
 def most_reviewed_per_state(reviews: DataFrame, businesses: DataFrame, top: int) -> DataFrame:
     """Each state's ``top`` businesses by number of reviews, with their mean stars."""
-    totals = reviews.groupBy("business_id").agg(*measured("n_reviews"), F.avg("stars").alias("stars"))
+    totals = reviews.groupBy("business_id").agg(
+        *measured("n_reviews"), F.avg("stars").alias("stars")
+    )
     order = [F.desc("n_reviews"), "business_id"]
     ranked = top_per_group(with_state(totals, businesses), ["state"], order, top)
     return ranked.select("state", "rank", "business_id", "n_reviews", "stars")
@@ -107,4 +110,5 @@ def home_states(interactions: DataFrame, businesses: DataFrame) -> DataFrame:
     """``user_id, state``: where most of a user's distinct businesses lie, ties by state."""
     visits = interactions.select("user_id", "business_id").dropna().distinct()
     counts = with_state(visits, businesses).groupBy("user_id", "state").count()
-    return top_per_group(counts, ["user_id"], [F.desc("count"), "state"], 1).select("user_id", "state")
+    homes = top_per_group(counts, ["user_id"], [F.desc("count"), "state"], 1)
+    return homes.select("user_id", "state")

@@ -1,4 +1,4 @@
-"""Ready-made analyses over a folder of Parquet tables.
+"""Ready-made analyses over a folder of tables.
 
 Every plan is a function of ``(spark, data_dir)`` that fixes the parameters of a job
 or an operator. Plans that write files put them in the run's scratch folder; call

@@ -11,7 +11,8 @@ from footfall.operators.overlap import Threshold
 from footfall.operators.sets import memberships
 from footfall.operators.states import home_states
 from footfall.scratch import materialize, scratch_path
-from footfall.sources.tables import read_table, table_path
+from footfall.sources.data_folder import find_table, read_table
+from footfall.sources.reports import community_lines
 
 # Common businesses that link two users: TIGHT leaves many small components, LOOSE a giant one.
 TIGHT = 7
@@ -45,8 +46,7 @@ def connected_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def component_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The components of the tight graph, one report line each."""
-    lines = jobs.report_components(spark, TIGHT, *_paths(spark, data_dir))
-    return lines.select("line_no", "size", "line")
+    return community_lines(jobs.report_components(spark, TIGHT, *_paths(spark, data_dir)))
 
 
 def pair_reachability(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,7 +126,7 @@ def large_graph_communities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _paths(spark: SparkSession, data_dir: str) -> tuple[str, str]:
-    return table_path(data_dir, "interactions"), scratch_path(spark, "graph")
+    return find_table(spark, data_dir, "interactions"), scratch_path(spark, "graph")
 
 
 def _baskets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -87,15 +87,15 @@ COMPONENT_REPORT = f"""
 PAIR_REACHABILITY = f"""
     WITH found AS MATERIALIZED {components(_links(5))}
     SELECT pair_id, coalesce(a.component, user_id_1) = coalesce(b.component, user_id_2) AS connected
-    FROM user_pairs LEFT JOIN found a ON a.vertex = user_id_1 LEFT JOIN found b ON b.vertex = user_id_2
+    FROM user_pairs
+    LEFT JOIN found a ON a.vertex = user_id_1 LEFT JOIN found b ON b.vertex = user_id_2
 """
 
 SHORTEST_PATH_COUNTS = f"SELECT * FROM {_paths(7)}"
 
-DISTANCES_FROM_HUB = f"""
-    SELECT user_id, source_id, distance, paths
-    FROM {_paths(3, "SELECT vertex FROM arcs GROUP BY vertex ORDER BY count(*) DESC, vertex LIMIT 1")}
-"""
+_HUB = "SELECT vertex FROM arcs GROUP BY vertex ORDER BY count(*) DESC, vertex LIMIT 1"
+
+DISTANCES_FROM_HUB = f"SELECT user_id, source_id, distance, paths FROM {_paths(3, _HUB)}"
 
 EDGE_BETWEENNESS = f"""
     WITH p AS MATERIALIZED {_paths(7)},

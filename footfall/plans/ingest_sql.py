@@ -38,7 +38,8 @@ _CSV_FIELDS = """(
            split_part(line, ',', 2) AS business_id,
            trim(split_part(line, ',', 3), ' ') AS rating,
            EXISTS (
-               FROM csv_lines h WHERE h.file_name = l.file_name AND h.line_no = 1 AND h.line = l.line
+               FROM csv_lines h
+               WHERE h.file_name = l.file_name AND h.line_no = 1 AND h.line = l.line
            ) AS header
     FROM csv_lines l
 )"""

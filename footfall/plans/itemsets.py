@@ -10,7 +10,7 @@ from footfall.operators.sketches import basket_size_quantiles
 from footfall.operators.states import with_state
 from footfall.scratch import materialize, scratch_path
 from footfall.sources import reports
-from footfall.sources.tables import read_table, table_path
+from footfall.sources.data_folder import find_table, read_table
 
 SUPPORT = 8
 # The support among fewer baskets: those of active users, or those of one state.
@@ -130,7 +130,7 @@ def watched_set_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _paths(spark: SparkSession, data_dir: str) -> tuple[str, str]:
-    return table_path(data_dir, "interactions"), scratch_path(spark, "itemsets")
+    return find_table(spark, data_dir, "interactions"), scratch_path(spark, "itemsets")
 
 
 def _baskets(spark: SparkSession, data_dir: str) -> DataFrame:

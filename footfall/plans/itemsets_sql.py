@@ -30,8 +30,8 @@ def _mined(rows: str) -> str:
     )"""
 
 
-def _frequent(support: int, basket_and_item: str = "user_id, business_id", rows: str = VISITS) -> str:
-    mined = _mined(f"SELECT 0, {basket_and_item}, {support} FROM {rows}")
+def _frequent(support: int, columns: str = "user_id, business_id", rows: str = VISITS) -> str:
+    mined = _mined(f"SELECT 0, {columns}, {support} FROM {rows}")
     return f"SELECT itemset, size, support FROM {mined}"
 
 
@@ -137,7 +137,7 @@ CLOSED_ITEMSETS = f"""
 ASSOCIATION_RULES = f"""
     WITH {_FOUND_AND_SUBSETS}
     SELECT subset AS antecedent, item AS consequent, s.support, s.support / a.support AS confidence,
-           s.support / a.support / (c.support / (SELECT count(DISTINCT user_id) FROM {VISITS})) AS lift
+           confidence / (c.support / (SELECT count(DISTINCT user_id) FROM {VISITS})) AS lift
     FROM subsets s JOIN found a ON a.itemset = subset JOIN found c ON c.itemset = [item]
     WHERE 2 * s.support >= a.support
 """
@@ -156,5 +156,6 @@ WATCHED_SET_SUPPORT = f"""
     SELECT set_id, coalesce(len(list_distinct(business_ids)), 0)::INTEGER AS size,
            if(size > 0, coalesce(n, 0), NULL) AS support
     FROM watched_sets
-    LEFT JOIN (SELECT set_id, count(*) AS n FROM ({WATCHED_SET_MATCHES}) GROUP BY ALL) USING (set_id)
+    LEFT JOIN (SELECT set_id, count(*) AS n FROM ({WATCHED_SET_MATCHES}) GROUP BY ALL)
+    USING (set_id)
 """

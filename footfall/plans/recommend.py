@@ -13,7 +13,7 @@ from footfall.operators.recommend.methods import METHODS
 from footfall.operators.recommend.neighbourhood import NeighbourhoodModel
 from footfall.operators.recommend.top_scores import top_unrated
 from footfall.scratch import scratch_path
-from footfall.sources.tables import read_table, table_path
+from footfall.sources.data_folder import find_table, read_table
 
 _ANSWER = ["request_id", "user_id", "business_id", "prediction"]
 
@@ -65,7 +65,7 @@ def neighbourhood_prediction_errors(spark: SparkSession, data_dir: str) -> DataF
 
 def als_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved vectors of the latent-factor model."""
-    train = table_path(data_dir, "train_ratings")
+    train = find_table(spark, data_dir, "train_ratings")
     return jobs.train_factors(spark, train, scratch_path(spark, "model"))
 
 
@@ -123,7 +123,7 @@ def _test(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _predict(spark: SparkSession, data_dir: str, case: int) -> DataFrame:
-    train, test = table_path(data_dir, "train_ratings"), table_path(data_dir, "test_ratings")
+    train, test = (find_table(spark, data_dir, name) for name in ("train_ratings", "test_ratings"))
     return jobs.predict_ratings(spark, train, test, case, scratch_path(spark, "predictions"))
 
 

@@ -99,7 +99,8 @@ DENSE_ID_CODES = _for_both_kinds("""
 
 COLD_START_IDS = _for_both_kinds(f"""
     SELECT '{{kind}}' AS kind, {{kind}}_id AS id, count(*) AS n_requests,
-           count(*) FILTER ({{other}}_id IN (SELECT {{other}}_id FROM {_COMPLETE})) AS n_partner_known
+           count(*) FILTER ({{other}}_id IN (SELECT {{other}}_id FROM {_COMPLETE}))
+               AS n_partner_known
     FROM test_ratings ANTI JOIN {_COMPLETE} USING ({{kind}}_id)
     WHERE id IS NOT NULL GROUP BY id
 """)

@@ -5,18 +5,18 @@ from pyspark.sql import DataFrame, SparkSession
 from footfall.jobs import reviews as jobs
 from footfall.operators import profile, sketches, states
 from footfall.scratch import scratch_path
-from footfall.sources.tables import read_table, table_path
+from footfall.sources.data_folder import find_table, read_table
 
 
 def review_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Useful and five-star reviews, the longest text, and the most active users and businesses."""
-    reviews = table_path(data_dir, "reviews")
+    reviews = find_table(spark, data_dir, "reviews")
     return jobs.profile_reviews(spark, reviews, scratch_path(spark, "profile"))
 
 
 def state_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     """States ranked by the mean stars of their businesses' reviews."""
-    ranking = jobs.rank_states(spark, *_dump_paths(data_dir), scratch_path(spark, "states"))
+    ranking = jobs.rank_states(spark, *_paths(spark, data_dir))
     return ranking.select("state", "stars", "rank")
 
 
@@ -33,7 +33,7 @@ def state_join_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_state_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ratings exported into a CSV folder per state, as read back from those files."""
-    return jobs.export_state_ratings(spark, *_dump_paths(data_dir), scratch_path(spark, "export"))
+    return jobs.export_state_ratings(spark, *_paths(spark, data_dir))
 
 
 def reviewer_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,8 +66,9 @@ def approx_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.heavy_hitters(read_table(spark, data_dir, "reviews"), share=0.001)
 
 
-def _dump_paths(data_dir: str) -> tuple[str, str]:
-    return table_path(data_dir, "reviews"), table_path(data_dir, "businesses")
+def _paths(spark: SparkSession, data_dir: str) -> list[str]:
+    dumps = (find_table(spark, data_dir, name) for name in ("reviews", "businesses"))
+    return [*dumps, scratch_path(spark, "states")]
 
 
 def _dumps(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

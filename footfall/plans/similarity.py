@@ -11,7 +11,7 @@ from footfall.operators.joins import lookup
 from footfall.operators.overlap import Threshold
 from footfall.operators.sets import memberships
 from footfall.scratch import scratch_path
-from footfall.sources.tables import read_table, table_path
+from footfall.sources.data_folder import find_table, read_table
 
 SIMILAR = 0.5
 
@@ -88,7 +88,7 @@ def lsh_recall_by_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _paths(spark: SparkSession, data_dir: str) -> tuple[str, str]:
-    return table_path(data_dir, "interactions"), scratch_path(spark, "similarity")
+    return find_table(spark, data_dir, "interactions"), scratch_path(spark, "similarity")
 
 
 def _visitors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -36,18 +36,18 @@ class AppendTable:
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or the rows as they stood before the commit ``before``."""
-        folders = self._folders(before)
+        folders = _cover(self._finished(), before)
         rows = self._scan(folders)
         return (self._merge(rows) if len(folders) > 1 else rows).drop("_version")
 
     def next_version(self) -> int:
         """The number after that of the last finished commit; 0 for a new table."""
-        folders = self._folders()
+        folders = _cover(self._finished())
         return folders[0].last + 1 if folders else 0
 
     def commit(self, version: int, rows: DataFrame) -> None:
         """Add ``rows``, unless the table has this version already."""
-        folders = self._folders()
+        folders = _cover(self._finished())
         if folders and folders[0].last >= version:
             return
         span = 1
@@ -60,6 +60,13 @@ class AppendTable:
         first = folded[-1].first if folded else version
         rows.write.parquet(f"{self.path}/{first:012d}-{version:012d}-{uuid.uuid4().hex[:8]}")
 
+    def superseded_folders(self) -> list[str]:
+        """Folders that neither reading nor a replay needs any more; they may be removed."""
+        finished = self._finished()
+        latest = max((folder.last for folder in finished), default=0)
+        needed = {*_cover(finished), *_cover(finished, before=latest)}
+        return [folder.path for folder in finished if folder not in needed]
+
     def _merge(self, rows: DataFrame) -> DataFrame:
         """Reconcile the rows of several commits."""
         return rows
@@ -71,18 +78,11 @@ class AppendTable:
         reader = self.spark.read.schema(self._stored_schema())
         return reader.parquet(*(folder.path for folder in folders))
 
-    def _folders(self, before: int | None = None) -> list[_Folder]:
-        """The fewest finished folders that cover all commits before ``before``, newest first."""
-        finished = [
+    def _finished(self) -> list[_Folder]:
+        return [
             _Folder(*map(int, name.split("-")[:2]), f"{self.path}/{name}")
             for name in finished_folders(self.spark, self.path)
         ]
-        cover = []
-        for folder in sorted(finished, key=lambda folder: -folder.last):
-            if before is None or folder.last < before:
-                cover.append(folder)
-                before = folder.first
-        return cover
 
 
 @dataclass(frozen=True)
@@ -112,3 +112,13 @@ class KeyedTable(AppendTable):
 
     def _stored_schema(self) -> str:
         return f"{super()._stored_schema()}, _deleted boolean"
+
+
+def _cover(finished: list[_Folder], before: int | None = None) -> list[_Folder]:
+    """The fewest folders that hold all commits before ``before``, newest first."""
+    cover = []
+    for folder in sorted(finished, key=lambda folder: -folder.last):
+        if before is None or folder.last < before:
+            cover.append(folder)
+            before = folder.first
+    return cover

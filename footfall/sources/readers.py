@@ -4,10 +4,12 @@ A path may be a file, a folder or a glob. One that ends in ``.parquet`` is taken
 hold the same records already parsed.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.functions.json_lines import json_object
+from footfall.functions.json_lines import SEAL, json_object
 from footfall.operators.joins import lookup
 from footfall.operators.ranking import with_position
 from footfall.scratch import materialize
@@ -22,9 +24,10 @@ REVIEW_FIELDS = {
 }
 BUSINESS_FIELDS = {"business_id": "string", "state": "string"}
 
-# Ratings are read as text first, so that each reader can decide what a bad one means.
-VISIT_COLUMNS = "user_id string, business_id string"
-RATING_COLUMNS = f"{VISIT_COLUMNS}, stars string"
+# The leading columns of the CSV files. Ratings are read as text first, so that each reader
+# can decide what a bad one means.
+VISIT_COLUMNS = {"user_id": "string", "business_id": "string"}
+RATING_COLUMNS = {**VISIT_COLUMNS, "stars": "string"}
 
 # Spark's cast alone would also take Java's spellings, such as ``4d`` and ``0x1p2``.
 _NUMBER = r"^[-+.\deE\s]+$"
@@ -33,32 +36,30 @@ _NUMBER = r"^[-+.\deE\s]+$"
 MAX_BROADCAST_FILES = 100_000
 
 
-def read_reviews(spark: SparkSession, path: str) -> DataFrame:
+def read_reviews(
+    spark: SparkSession, path: str, columns: Iterable[str] = tuple(REVIEW_FIELDS)
+) -> DataFrame:
     """Reviews from JSON lines. Other fields are ignored; a malformed line fails the job."""
-    if is_parquet(path):
-        return read_parquet(spark, path, "reviews").select(*REVIEW_FIELDS)
-    return read_json_lines(spark, path, REVIEW_FIELDS)
+    return _read_dump(spark, path, "reviews", {name: REVIEW_FIELDS[name] for name in columns})
 
 
 def read_businesses(spark: SparkSession, path: str) -> DataFrame:
     """Businesses from JSON lines. Other fields are ignored; a malformed line fails the job."""
-    if is_parquet(path):
-        return read_parquet(spark, path, "businesses").select(*BUSINESS_FIELDS)
-    return read_json_lines(spark, path, BUSINESS_FIELDS)
+    return _read_dump(spark, path, "businesses", BUSINESS_FIELDS)
 
 
 def read_interactions(spark: SparkSession, path: str) -> DataFrame:
     """``user_id, business_id`` from CSV; further columns, such as ratings, are ignored."""
     if is_parquet(path):
         return read_parquet(spark, path, "interactions")
-    return _unpack(_body_lines(spark, path), _fields(VISIT_COLUMNS))
+    return _split(_body_lines(spark, path), VISIT_COLUMNS)
 
 
 def read_ratings(spark: SparkSession, path: str) -> DataFrame:
     """``user_id, business_id, stars`` from CSV. A rating that is no number fails the job."""
     if is_parquet(path):
         return read_parquet(spark, path, "train_ratings")
-    texts = _unpack(_body_lines(spark, path), _fields(RATING_COLUMNS))
+    texts = _split(_body_lines(spark, path), RATING_COLUMNS)
     stars = _number(texts.stars)
     record = F.struct("user_id", "business_id", stars.alias("stars"))
     complaint = F.raise_error(F.format_string("Rating is not a number: %s", "stars"))
@@ -78,21 +79,19 @@ def read_requests(spark: SparkSession, path: str) -> DataFrame:
     lines = _body_lines(spark, path)
     header = spark.read.text(path).first()
     if header and header.value.startswith("request_id,"):
-        requests = _unpack(lines, _fields(f"request_id bigint, {RATING_COLUMNS}"))
+        requests = _split(lines, {"request_id": "bigint", **RATING_COLUMNS})
     else:
-        lines = lines.withColumn("row", F.monotonically_increasing_id())
         numbered = with_position(lines, ["file", "block", "row"], "request_id")
-        requests = _unpack(numbered, _fields(RATING_COLUMNS), "request_id")
+        requests = _split(numbered, RATING_COLUMNS, "request_id")
     return requests.withColumn("stars", _number(F.col("stars")))
 
 
-def read_json_lines(spark: SparkSession, path: str, fields: dict[str, str]) -> DataFrame:
-    """The declared ``fields`` of every line that is not blank. Each must be one JSON object."""
-    schema = ", ".join(f"{name} {data_type}" for name, data_type in fields.items())
+def read_json_lines(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The declared fields of every line that is not blank. Each must be one JSON object."""
     complaint = F.raise_error(F.format_string("Malformed JSON line: %s", "value"))
     record = F.coalesce(json_object("value", schema, fail=True), complaint)
     lines = spark.read.text(path).where("trim(value) <> ''")
-    return _unpack(lines, record).select(*fields)
+    return _unpack(lines, record).drop(SEAL)
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -111,6 +110,12 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def _read_dump(spark: SparkSession, path: str, table: str, fields: dict[str, str]) -> DataFrame:
+    if is_parquet(path):
+        return read_parquet(spark, path, table).select(*fields)
+    return read_json_lines(spark, path, ", ".join(map(" ".join, fields.items())))
+
+
 def _text(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).selectExpr(
         "_metadata.file_path AS file",
@@ -121,27 +126,29 @@ def _text(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _body_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The lines that are neither empty nor equal to their file's header."""
+    """The lines that are neither empty nor their file's header; ``row`` rises in a block."""
     lines = _text(spark, path).where("line <> ''")
-    headers = (
-        lines.where("block = 0")
-        .withColumn("row", F.monotonically_increasing_id())
-        .groupBy("file")
-        .agg(F.min_by("line", "row").alias("line"))
-    )
+    row = F.monotonically_increasing_id()
+    first_blocks = lines.where("block = 0").withColumn("row", row)
+    headers = first_blocks.groupBy("file").agg(F.min_by("line", "row").alias("line"))
     if len(lines.inputFiles()) <= MAX_BROADCAST_FILES:
         headers = F.broadcast(headers)
-    return lines.join(headers, ["file", "line"], "left_anti")
+    return lines.withColumn("row", row).join(headers, ["file", "line"], "left_anti")
 
 
-def _fields(schema: str) -> Column:
-    """A ``line`` split at every comma. Quotes are ordinary characters; empty fields are null."""
-    return F.from_csv("line", schema, {"quote": ""})
+def _split(lines: DataFrame, columns: dict[str, str], *keep: str) -> DataFrame:
+    """Split at every comma. Quotes are ordinary characters; empty and missing fields are null."""
+    fields = (
+        f"cast(nullif(get(parts, {place}), '') AS {data_type}) AS {name}"
+        for place, (name, data_type) in enumerate(columns.items())
+    )
+    parts = f"split(line, ',', {len(columns) + 1}) AS parts"
+    return lines.selectExpr(*keep, parts).selectExpr(*keep, *fields)
 
 
-def _unpack(lines: DataFrame, record: Column, *keep: str) -> DataFrame:
-    """The record's fields as columns. Behind a generator, it is parsed once for all of them."""
-    return lines.select(*keep, F.inline(F.array(record)))
+def _unpack(rows: DataFrame, record: Column) -> DataFrame:
+    """The record's fields as columns. Behind a generator, it is evaluated once for them all."""
+    return rows.select(F.inline(F.array(record)))
 
 
 def _number(text: Column) -> Column:

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.layouts import plain_number, quoted_list, quoted_tuple
-from footfall.operators.joins import union_all
+from footfall.operators.joins import lookup, union_all
 from footfall.operators.ranking import with_position
+from footfall.scratch import materialize_measured
 from footfall.sources.files import write_small_file
-from footfall.sources.writers import write_csv, write_lines
+from footfall.sources.writers import write_csv, write_fragments, write_lines
 
 # Header lines and section titles, as the readers of these reports expect them.
 STATE_HEADER = "state,stars"
@@ -16,6 +17,9 @@ PREDICTION_HEADER = "user_id, business_id, prediction"
 CANDIDATES = "Candidates"
 FREQUENT = "Frequent Itemsets"
 
+# The largest community whose line is put together in one row.
+MAX_ROW_MEMBERS = 500_000
+
 
 def write_profile(profile: DataFrame, path: str) -> None:
     """One JSON object. The entries of its lists are ``[id, count]``."""
@@ -51,21 +55,31 @@ def write_betweenness(scores: DataFrame, path: str) -> None:
     write_lines(scores, path, line, [F.desc("betweenness"), "src", "dst"])
 
 
-def community_lines(membership: DataFrame) -> DataFrame:
-    """``community, size, line, line_no`` from ``vertex, community``, smallest community first.
+def with_line_numbers(membership: DataFrame) -> DataFrame:
+    """Add to ``vertex, community, size`` the community's ``line_no``, smallest first."""
+    communities = membership.where("vertex = community").select("community", "size")
+    numbered = with_position(communities, ["size", "community"], "line_no")
+    return lookup(membership, numbered.drop("size"), "community")
 
-    A line spells out a whole community, so this is for communities that fit in a row.
-    """
-    lines = membership.groupBy("community").agg(
-        F.count("*").alias("size"),
-        quoted_list(F.sort_array(F.collect_list("vertex"))).alias("line"),
-    )
-    return with_position(lines, ["size", "community"], "line_no")
 
+def community_lines(numbered: DataFrame) -> DataFrame:
+    """``line_no, size, line`` with each community spelled out in one row, as ``'u', 'v'``."""
+    members = F.sort_array(F.collect_list("vertex"))
+    return numbered.groupBy("line_no", "size").agg(quoted_list(members).alias("line"))
 
-def write_community_lines(lines: DataFrame, path: str) -> None:
-    """A line ``'u', 'v', 'w'`` per row of :func:`community_lines`."""
-    write_lines(lines, path, "line", ["line_no"])
+
+def write_communities(
+    membership: DataFrame, path: str, max_row_members: int = MAX_ROW_MEMBERS
+) -> DataFrame:
+    """Write a line ``'u', 'v', 'w'`` per community; returns the members with their ``line_no``."""
+    numbered, largest = materialize_measured(with_line_numbers(membership), "max(size)")
+    if (largest or 0) <= max_row_members:
+        write_lines(community_lines(numbered), path, "line", ["line_no"])
+    else:
+        lead = F.expr(r"CASE WHEN vertex > community THEN ', ' WHEN line_no > 1 THEN '\n' END")
+        text = F.concat_ws("", lead, quoted_list(F.array("vertex")))
+        write_fragments(numbered, path, text, ["line_no", "vertex"], ending="'")
+    return numbered
 
 
 def itemset_entries(candidates: DataFrame, frequent: DataFrame) -> DataFrame:
@@ -80,28 +94,17 @@ def itemset_entries(candidates: DataFrame, frequent: DataFrame) -> DataFrame:
 
 
 def write_itemset_report(entries: DataFrame, path: str) -> None:
-    """Two sections with a line per itemset size. The part files, joined, are the report.
-
-    A line holds every itemset of its size, which is too much for one row. So each entry
-    is a record of its own: it starts with whatever separates it from the entry before,
-    and its closing parenthesis is the record separator.
-    """
-    lead = f"""
-        CASE
-            WHEN place > 1 THEN ','
-            WHEN size > 1 THEN '\\n\\n'
-            WHEN section = '{CANDIDATES}' THEN '{CANDIDATES}:\\n'
-            ELSE '\\n\\n{FREQUENT}:\\n'
-        END
-    """
-    records = entries.orderBy("section", "size", "place").selectExpr(
-        f"concat({lead}, left(entry, length(entry) - 1))"
+    """Two sections, each with one line per itemset size and blank lines between."""
+    lead = (
+        F.when(entries.place > 1, ",")
+        .when(entries["size"] > 1, "\n\n")
+        .when(entries.section == CANDIDATES, f"{CANDIDATES}:\n")
+        .otherwise(f"\n\n{FREQUENT}:\n")
     )
-    records.write.text(path, lineSep=")")
-
-    def is_empty(section: str) -> bool:
-        return entries.where(F.col("section") == section).isEmpty()
+    write_fragments(entries, path, F.concat(lead, "entry"), ["section", "size", "place"], ")")
 
-    if is_empty(FREQUENT):
-        opening = f"{CANDIDATES}:" if is_empty(CANDIDATES) else ""
-        write_small_file(entries.sparkSession, f"{path}/part-end.txt", f"{opening}\n\n{FREQUENT}:\n")
+    # A section without entries has no row to carry its title.
+    if entries.where(entries.section == FREQUENT).isEmpty():
+        opening = f"{CANDIDATES}:" if entries.isEmpty() else ""
+        titles = f"{opening}\n\n{FREQUENT}:\n"
+        write_small_file(entries.sparkSession, f"{path}/part-end.txt", titles)

@@ -1,4 +1,4 @@
-"""Schemas of the input tables, and access to a folder that holds them as Parquet."""
+"""Schemas of the input tables, and reading and writing tables as Parquet."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -39,11 +39,6 @@ def read_parquet(spark: SparkSession, path: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One table of a data folder."""
-    return read_parquet(spark, table_path(data_dir, name), name)
-
-
 def write_table(df: DataFrame, path: str, spark: SparkSession | None = None) -> DataFrame:
     """Write a new Parquet table and return a scan of it, in the session ``spark`` if given."""
     df.write.parquet(path)

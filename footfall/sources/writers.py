@@ -5,15 +5,17 @@ overwritten: writing to a path that exists fails.
 """
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from footfall.operators.ranking import Ordering
 
-# Values go out as they are: ids may end in a space, and the empty string is a value.
+# Values go out as they are: they may start with "#", end in a space or be empty.
 VERBATIM_CSV = {
     "header": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "emptyValue": "",
+    "comment": "\0",
 }
 UNQUOTED_CSV = {**VERBATIM_CSV, "quote": ""}
 
@@ -33,3 +35,13 @@ def write_csv(
 def write_lines(df: DataFrame, path: str, line: Column | str, order: Ordering) -> None:
     """Write one text line per row."""
     df.orderBy(*order).select(line).write.text(path)
+
+
+def write_fragments(df: DataFrame, path: str, text: Column, order: Ordering, ending: str) -> None:
+    """Write the rows' texts with nothing between them, for lines too long to be one row.
+
+    Spark follows every row with a separator, so all texts must have the same ``ending``,
+    which then serves as that separator. A line may go on in the next part file.
+    """
+    body = F.left(text, F.length(text) - len(ending))
+    df.orderBy(*order).select(body).write.text(path, lineSep=ending)

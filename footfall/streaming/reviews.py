@@ -57,12 +57,14 @@ class StateAveragesStream(StreamJob):
 
     def apply(self, batch: DataFrame, version: int) -> None:
         # Adding up batch totals lets reviews be aggregated before they meet the listing.
-        totals = state_totals(batch, self._businesses).unionByName(self._states.read(before=version))
+        earlier = self._states.read(before=version)
+        totals = state_totals(batch, self._businesses).unionByName(earlier)
         summed = totals.groupBy("state").agg(*profile.merged("n_reviews", "stars_sum"))
         self._states.commit(version, summed)
 
     def result(self) -> DataFrame:
-        return self._states.read().selectExpr("state", "n_reviews", "stars_sum / n_reviews AS stars")
+        totals = self._states.read()
+        return totals.selectExpr("state", "n_reviews", "stars_sum / n_reviews AS stars")
 
 
 class DailyCountsStream(StreamJob):
@@ -72,7 +74,8 @@ class DailyCountsStream(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._days = KeyedTable(spark, f"{folder}/days", f"posted_on date, {_COUNTS}, n_late bigint", ["posted_on"])
+        schema = f"posted_on date, {_COUNTS}, n_late bigint"
+        self._days = KeyedTable(spark, f"{folder}/days", schema, ["posted_on"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return (
@@ -96,7 +99,9 @@ class LatestReviewsStream(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._reviews = KeyedTable(spark, f"{folder}/reviews", SCHEMAS["reviews"], ["review_id"], "loaded_at")
+        self._reviews = KeyedTable(
+            spark, f"{folder}/reviews", SCHEMAS["reviews"], ["review_id"], newest_by="loaded_at"
+        )
 
     def apply(self, batch: DataFrame, version: int) -> None:
         latest = top_per_group(batch, ["review_id"], [F.desc("loaded_at")], 1)

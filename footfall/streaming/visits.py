@@ -5,13 +5,14 @@ per-key state. Each micro-batch works out only the pairs or sets that its new vi
 """
 
 from abc import abstractmethod
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.operators.itemsets.containment import containing_baskets, keyed_sets
 from footfall.operators.joins import lookup
-from footfall.operators.overlap import JACCARD, SetIndex, Threshold
+from footfall.operators.overlap import JACCARD, SetIndex, Threshold, pairs_involving
 from footfall.scratch import materialize
 from footfall.sources.committed import AppendTable, KeyedTable
 from footfall.sources.tables import SCHEMAS
@@ -20,6 +21,26 @@ from footfall.streaming.job import StreamJob
 _VISIT = ["user_id", "business_id"]
 
 
+@dataclass(frozen=True)
+class Arrival:
+    """The distinct visits that were ``known`` before a micro-batch, and its ``new`` ones."""
+
+    known: DataFrame
+    new: DataFrame
+    version: int
+
+    def touched(self, owner: str) -> DataFrame:
+        """The ``id`` of each user or business with a new visit."""
+        return self.new.selectExpr(f"{owner} AS id").distinct()
+
+    def touched_pairs(self, owner: str, element: str, threshold: Threshold) -> DataFrame:
+        """The pairs that match now and have a touched id."""
+        members = self.known.union(self.new).selectExpr(f"{owner} AS id", f"{element} AS element")
+        if self.version == 0:
+            return SetIndex.of(members).pairs(threshold)
+        return pairs_involving(members, materialize(self.touched(owner)), threshold)
+
+
 class VisitStream(StreamJob):
     """Keeps the distinct visits, and hands each micro-batch's new ones to :meth:`update`."""
 
@@ -32,14 +53,15 @@ class VisitStream(StreamJob):
 
     def apply(self, batch: DataFrame, version: int) -> None:
         known = self._visits.read(before=version)
-        new = materialize(batch.distinct().join(known, _VISIT, "left_anti"))
-        visits = known.selectExpr("*", "false AS is_new").union(new.selectExpr("*", "true"))
-        self.update(visits, version)
+        # An anti-join with all known visits would shuffle them; picking the repeats need not.
+        repeats = known.join(batch, _VISIT, "left_semi")
+        new = materialize(batch.distinct().join(repeats, _VISIT, "left_anti"))
+        self.update(Arrival(known, new, version))
         self._visits.commit(version, new)
 
     @abstractmethod
-    def update(self, visits: DataFrame, version: int) -> None:
-        """Commit what changes, given all ``visits`` so far with this batch's marked ``is_new``."""
+    def update(self, arrival: Arrival) -> None:
+        """Commit the changes that the new visits bring."""
 
 
 class UserGraphStream(VisitStream):
@@ -51,12 +73,10 @@ class UserGraphStream(VisitStream):
         schema = "user_id_1 string, user_id_2 string, shared bigint"
         self._edges = KeyedTable(spark, f"{folder}/edges", schema, ["user_id_1", "user_id_2"])
 
-    def update(self, visits: DataFrame, version: int) -> None:
-        baskets, touched = _sets_and_touched(visits, "user_id", "business_id")
-        links = SetIndex.of(baskets).pairs(self._threshold, involving=touched)
-        self._edges.commit(
-            version, links.selectExpr("id_1 AS user_id_1", "id_2 AS user_id_2", "common AS shared")
-        )
+    def update(self, arrival: Arrival) -> None:
+        pairs = arrival.touched_pairs("user_id", "business_id", self._threshold)
+        links = pairs.select("id_1", "id_2", "common").toDF(*self._edges.keys, "shared")
+        self._edges.commit(arrival.version, links)
 
     def result(self) -> DataFrame:
         return self._edges.read()
@@ -69,16 +89,17 @@ class SimilarBusinessesStream(VisitStream):
         super().__init__(spark, folder)
         self._threshold = Threshold(jaccard=threshold)
         schema = "business_id_1 string, business_id_2 string, similarity double"
-        self._pairs = KeyedTable(spark, f"{folder}/pairs", schema, ["business_id_1", "business_id_2"])
+        keys = ["business_id_1", "business_id_2"]
+        self._pairs = KeyedTable(spark, f"{folder}/pairs", schema, keys)
 
-    def update(self, visits: DataFrame, version: int) -> None:
-        visitors, touched = _sets_and_touched(visits, "business_id", "user_id")
-        matches = SetIndex.of(visitors).pairs(self._threshold, involving=touched)
+    def update(self, arrival: Arrival) -> None:
         keys = self._pairs.keys
-        current = materialize(matches.selectExpr("id_1", "id_2", JACCARD).toDF(*keys, "similarity"))
-        stored = self._pairs.read(before=version).select(*keys, F.explode(F.array(*keys)).alias("id"))
-        rechecked = lookup(stored, touched, "id", "left_semi").select(*keys)
-        self._pairs.commit(version, current, deletes=rechecked.subtract(current.select(*keys)))
+        pairs = arrival.touched_pairs("business_id", "user_id", self._threshold)
+        current = materialize(pairs.selectExpr("id_1", "id_2", JACCARD).toDF(*keys, "similarity"))
+        ends = self._pairs.read(before=arrival.version).withColumn("id", F.explode(F.array(*keys)))
+        rechecked = lookup(ends, arrival.touched("business_id"), "id", "left_semi")
+        fallen = rechecked.select(*keys).subtract(current.select(*keys))
+        self._pairs.commit(arrival.version, current, deletes=fallen)
 
     def result(self) -> DataFrame:
         return self._pairs.read()
@@ -90,26 +111,21 @@ class WatchedSetStream(VisitStream):
     def __init__(self, spark: SparkSession, folder: str, watched_sets: DataFrame):
         super().__init__(spark, folder)
         self._sets = keyed_sets(watched_sets, "business_ids")
-        self._supports = KeyedTable(spark, f"{folder}/supports", "set_id bigint, support bigint", ["set_id"])
-
-    def update(self, visits: DataFrame, version: int) -> None:
-        rows = visits.selectExpr("user_id AS basket", "business_id AS item", "is_new")
-        grown = rows.where("is_new").select("basket").distinct()
-        baskets = materialize(lookup(rows, grown, "basket", "left_semi"))
+        schema = "set_id bigint, support bigint"
+        self._supports = KeyedTable(spark, f"{folder}/supports", schema, ["set_id"])
+
+    def update(self, arrival: Arrival) -> None:
+        touched = materialize(arrival.touched("user_id"))
+        earlier = lookup(arrival.known, touched, {"user_id": "id"}, "left_semi")
+        visits = earlier.selectExpr(*_VISIT, "false").union(arrival.new.selectExpr(*_VISIT, "true"))
+        baskets = materialize(visits.toDF("basket", "item", "is_new"))
         # A basket comes to contain a set in the one batch that brings its last missing item.
-        completed = containing_baskets(self._sets, baskets, "bool_or(is_new) AS just_now")
-        gains = completed.where("just_now").groupBy("set_key").count()
-        supports = lookup(self._sets, gains, "set_key").join(
-            self._supports.read(before=version), "set_id", "left"
-        )
-        self._supports.commit(
-            version, supports.selectExpr("set_id", "coalesce(support, 0) + count AS support")
-        )
+        contained = containing_baskets(self._sets, baskets, "bool_or(is_new) AS just_now")
+        completions = contained.where("just_now").groupBy("set_key").count()
+        gains = lookup(self._sets, completions, "set_key")
+        supports = gains.join(self._supports.read(before=arrival.version), "set_id", "left")
+        raised = supports.selectExpr("set_id", "coalesce(support, 0) + count AS support")
+        self._supports.commit(arrival.version, raised)
 
     def result(self) -> DataFrame:
         return self._supports.read()
-
-
-def _sets_and_touched(visits: DataFrame, owner: str, element: str) -> tuple[DataFrame, DataFrame]:
-    members = visits.selectExpr(f"{owner} AS id", f"{element} AS element", "is_new")
-    return members.drop("is_new"), materialize(members.where("is_new").select("id").distinct())

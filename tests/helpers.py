@@ -51,7 +51,7 @@ def rows_of(table: DataFrame | pa.Table) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in table.columns)))
 
 
-def assert_same_rows(result: DataFrame, expected: Iterable[tuple]) -> None:
+def assert_same_rows(result: DataFrame | pa.Table, expected: Iterable[tuple]) -> None:
     """Rows are matched up by their values that are not floats."""
 
     def ordered(rows: Iterable[tuple]) -> list[tuple]:
@@ -71,3 +71,8 @@ def assert_same_rows(result: DataFrame, expected: Iterable[tuple]) -> None:
 def text_of(folder: Path | str) -> str:
     """The part files of an output folder, joined in order."""
     return "".join(part.read_text() for part in sorted(Path(folder).glob("part-*")))
+
+
+def physical_plan(df: DataFrame) -> str:
+    """The plan as text: the first one, or the final one if ``df`` has been collected."""
+    return df._jdf.queryExecution().executedPlan().toString()

@@ -19,7 +19,7 @@ _ARROW_TYPES = {
 }
 
 # Ids that differ only in case or spaces, hold quotes, or sort differently in UTF-16.
-_ODD_IDS = ["a", "A", "a ", " a", '"a"', "o'b", "10", "9", "é", "ｚ", "\U0001f601", "x\\y"]
+_ODD_IDS = ["a", "A", "a ", " a", '"a"', "o'b", "10", "9", "é", "ｚ", "\U0001f601", "#x\\y"]
 USERS = [*_ODD_IDS, *(f"{'uv'[n % 2]}{n}" for n in range(188))]
 BUSINESSES = [*_ODD_IDS, *(f"b{n}" for n in range(108))]
 STATES = ["XA", "xa", "XA ", "XB", "01", ""]
@@ -27,11 +27,8 @@ STATES = ["XA", "xa", "XA ", "XB", "01", ""]
 
 def arrow_table(rows: list[tuple], schema: str) -> pa.Table:
     """``rows`` with a flat schema given as ``name type, ...``."""
-    fields = [field.split() for field in schema.split(",")]
-    columns = zip(*rows) if rows else [[]] * len(fields)
-    return pa.table(
-        {name: pa.array(column, _ARROW_TYPES[kind]) for (name, kind), column in zip(fields, columns)}
-    )
+    types = {name: _ARROW_TYPES[kind] for name, kind in map(str.split, schema.split(","))}
+    return pa.Table.from_pylist([dict(zip(types, row)) for row in rows], pa.schema(types))
 
 
 def write_tables(folder: Path, rows: dict[str, list[tuple]]) -> str:
@@ -47,7 +44,8 @@ def awkward_rows(seed: int = 0) -> dict[str, list[tuple]]:
     users, businesses = [*USERS, "unseen", None], [*BUSINESSES, "hot", "unseen", None]
     stars = [1.0, 2.0, 2.5, 3.0, 4.0, 5.0, 5.0, 0.0, None]
     visits, rated = _visits(rng), _visits(rng)
-    asked = [*rng.sample(rated, 60), *zip(rng.choices(users, k=150), rng.choices(businesses, k=150))]
+    asked = rng.sample(rated, 60)
+    asked += zip(rng.choices(users, k=150), rng.choices(businesses, k=150))
     asked += [(None, None), ("unseen", "hot"), ("roamer", "own3"), ("twin0", "shop1"), *asked[:5]]
     listed = [(b, "name", None, rng.choice([*STATES, None, "XA", "XA"])) for b in businesses[3:-1]]
     listed += [(b, "name", "city", "XA") for b in BUSINESSES[:30]]
@@ -92,13 +90,15 @@ def _visits(rng: random.Random) -> list[tuple]:
 
 def _reviews(rng: random.Random, visits: list[tuple], stars: list) -> list[tuple]:
     texts = ["fine", "", None, ' "two"\nlines ', "\U0001f601" * 9, "é" * 7]
-    delays = [timedelta(0), timedelta(days=1), timedelta(days=1, microseconds=1), timedelta(days=40)]
+    day = timedelta(days=1)
+    delays = [0 * day, day, day + timedelta(microseconds=1), 40 * day]
     rows = []
     for number, pair in enumerate([*visits[:400], (None, "hot"), ("a", None)]):
         posted = datetime(2022, 1, 30, tzinfo=UTC) + timedelta(hours=rng.randrange(96))
         for delay in rng.sample(delays, rng.choice([1, 1, 2])):
             content = rng.choice(stars), rng.choice([0, 3, -1, None]), rng.choice(texts)
-            rows.append((f"r{number}", *pair, *content, posted if number % 50 else None, posted + delay))
+            times = posted if number % 50 else None, posted + delay
+            rows.append((f"r{number}", *pair, *content, *times))
     rows += rng.sample(rows, 20)
     rng.shuffle(rows)
     return rows
@@ -113,7 +113,8 @@ def _json_lines(rows: list[tuple], keys: str) -> list[tuple]:
 
 def _csv_lines() -> list[tuple]:
     # Deliberately damaged lines among good ones.
-    body = ["a,b,4", "a,b,4", "a,b, 4.5 ,x", "", "a", "a,,3", ",b,3", '"a", b ,-1', "a,b,NaN", "a,b"]
+    body = ["a,b,4", "a,b,4", "a,b, 4.5 ,x", '"a", b ,-1']
+    body += ["", "a", "a,,3", ",b,3", "a,b,NaN", "a,b"]
     plain, spaced = "user_id,business_id,stars", "user_id, business_id, stars"
     files = {
         "ratings_1.csv": [plain, *body, plain, spaced],

@@ -1,10 +1,13 @@
-"""Every plan runs on tables without rows."""
+"""Every plan runs on tables without rows, and avoids the operators that cannot scale."""
 
 import inspect
 
 import pytest
 
+from footfall import scratch
 from footfall.plans import graph, ingest, itemsets, recommend, reviews, similarity, streams
+from footfall.sources.tables import write_table
+from tests.helpers import physical_plan
 
 PLANS = [
     plan
@@ -13,6 +16,9 @@ PLANS = [
     if plan.__module__ == module.__name__ and not name.startswith("_")
 ]
 
+# Cross joins and row-at-a-time Python.
+UNSCALABLE = ["CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"]
+
 # Summaries keep their fixed rows.
 FIXED_ROWS = {
     reviews.review_profile: 1,
@@ -24,5 +30,15 @@ FIXED_ROWS = {
 
 
 @pytest.mark.parametrize("plan", PLANS)
-def test_plan_on_empty_tables(spark, empty_tables, plan):
-    assert len(plan(spark, empty_tables).collect()) == FIXED_ROWS.get(plan, 0)
+def test_plan_on_empty_tables(spark, empty_tables, monkeypatch, plan):
+    steps = []
+
+    def write_and_record(df, *arguments):
+        steps.append(physical_plan(df))
+        return write_table(df, *arguments)
+
+    monkeypatch.setattr(scratch, "write_table", write_and_record)
+    result = plan(spark, empty_tables)
+    steps.append(physical_plan(result))
+    assert len(result.collect()) == FIXED_ROWS.get(plan, 0)
+    assert not [name for name in UNSCALABLE for step in steps if name in step]

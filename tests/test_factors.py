@@ -14,6 +14,10 @@ def load(data_dir: str, name: str) -> pd.DataFrame:
     return pd.read_parquet(table_path(data_dir, name))
 
 
+def is_fitted(requests: pd.DataFrame, train: pd.DataFrame) -> pd.Series:
+    return requests.user_id.isin(train.user_id) & requests.business_id.isin(train.business_id)
+
+
 def rmse(predicted, stars) -> float:
     return float(np.sqrt(np.nanmean((predicted - stars) ** 2)))
 
@@ -48,7 +52,7 @@ def test_factors_nearly_minimize_the_loss(spark, sample_tables, train):
 
 def test_factor_predictions_beat_the_training_mean(spark, sample_tables, train, held_out):
     result = plans.predict_als(spark, sample_tables).toPandas().set_index("request_id").sort_index()
-    known = held_out.user_id.isin(train.user_id) & held_out.business_id.isin(train.business_id)
+    known = is_fitted(held_out, train)
     assert result.cold.equals(~known.sort_index())
     warm = result.prediction[~result.cold]
     assert np.allclose(result.prediction[result.cold], warm.mean())
@@ -60,7 +64,7 @@ def test_parameter_search_marks_the_lowest_error(spark, sample_tables, train, he
     assert set(zip(trials.n_factors, trials.reg_percent)) == {
         (rank, percent) for rank in (2, 8) for percent in (10, 25, 50)
     }
-    scored = held_out[held_out.user_id.isin(train.user_id) & held_out.business_id.isin(train.business_id)]
+    scored = held_out[is_fitted(held_out, train)]
     assert set(trials.n_scored) == {scored.stars.count()}
     assert list(trials.best) == [True, *[False] * 5]
     assert trials.rmse.min() < rmse(train.stars.mean(), scored.stars)

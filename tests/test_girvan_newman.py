@@ -4,6 +4,7 @@ from itertools import combinations
 
 import pytest
 
+from footfall.operators.graph import kernels
 from footfall.operators.graph.components import SplitGraph
 from footfall.operators.graph.girvan_newman import INNER_EDGES, RemovalLog
 from footfall.plans import graph as plans
@@ -50,8 +51,10 @@ def test_hand_worked_graphs(spark, edges, communities, score):
     assert_same_rows(log_of(spark, edges.split()).best_communities(), expected)
 
 
-@pytest.mark.parametrize("seed", range(3))
-def test_separate_components_interleave_as_in_one_global_run(spark, seed):
+@pytest.mark.parametrize(("seed", "small_part"), [(0, 1000), (1, 1000), (2, 1000), (0, 0), (3, 0)])
+def test_separate_components_interleave_as_in_one_global_run(spark, monkeypatch, seed, small_part):
+    # With no part counting as small, scores are updated instead of computed afresh.
+    monkeypatch.setattr(kernels, "SMALL_PART", small_part)
     rng = random.Random(seed)
     edges = [
         edge

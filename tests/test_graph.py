@@ -65,7 +65,8 @@ def test_betweenness_with_sources_spread_over_many_tasks(graph, edges, monkeypat
 
 
 def test_path_counts_beyond_the_range_of_integers(spark):
-    diamonds = [(n + a, n + b) for n in range(0, 210, 3) for a, b in [(0, 1), (0, 2), (1, 3), (2, 3)]]
+    diamond = [(0, 1), (0, 2), (1, 3), (2, 3)]
+    diamonds = [(start + a, start + b) for start in range(0, 210, 3) for a, b in diamond]
     found = paths.all_shortest_paths(SplitGraph.of(frame(spark, diamonds, EDGES)))
     assert_same_rows(found.where("source = 0 AND vertex = 210"), [(0, 210, 140, 2.0**70)])
 

@@ -10,15 +10,16 @@ from footfall.cli import main
 from footfall.functions.layouts import plain_number
 from footfall.jobs.ingest import rating_table
 from footfall.sources.readers import read_ratings
+from footfall.sources.reports import write_communities
 from footfall.sources.state_export import current_edition, read_state_ratings
 from tests.helpers import assert_same_rows, frame, rows_of, spark_settings, text_of
 
 REVIEWS = [
-    ("u1", "b1", 5, 2, "great"),
-    ("u1", "b2", 2, 0, "ok"),
-    ("u2", "b1", 5, 1, "lovely"),
-    ("u2", "b3", 4, 0, "fine"),
-    ("u3", "b9", 1, 0, "bad"),
+    ("u1", "b1", 5.0, 2, "great"),
+    ("u1", "b2", 2.0, 0, "ok"),
+    ("u2", "b1", 5.0, 1, "lovely"),
+    ("u2", "b3", 4.0, 0, "fine"),
+    ("u3", "b9", 1.0, 0, "bad"),
 ]
 STATES = [("b1", "NV"), ("b2", "NV"), ("b3", "AZ"), ("b4", "OH")]
 VISITS = "u1,a u1,a u1,b u1,c u2,a u2,b u2,c u3,a u3,b u4,b u4,d"
@@ -42,7 +43,8 @@ class Workspace:
 
     def reviews(self, rows: list[tuple], *damaged: str) -> Path:
         keys = ["user_id", "business_id", "stars", "useful", "text"]
-        return self.lines("reviews.json", [*(json.dumps(dict(zip(keys, r))) for r in rows), *damaged])
+        records = (json.dumps(dict(zip(keys, row))) for row in rows)
+        return self.lines("reviews.json", [*records, *damaged])
 
     def businesses(self, rows: list[tuple]) -> Path:
         return self.lines("b.json", [json.dumps({"business_id": b, "state": s}) for b, s in rows])
@@ -112,8 +114,8 @@ def test_csv_deliveries_are_split_into_table_and_quarantine(spark, work, job, lo
 
 def test_review_deliveries_are_split_into_table_and_quarantine(spark, work):
     work.run("load-reviews", work.reviews(REVIEWS, "null"), work.out, work.other)
-    assert_same_rows(spark.read.parquet(str(work.out)).drop("line_id", "file_name", "line_no"),
-                     [(u, b, float(stars), *rest) for u, b, stars, *rest in REVIEWS])
+    table = spark.read.parquet(str(work.out))
+    assert_same_rows(table.drop("line_id", "file_name", "line_no"), REVIEWS)
     assert_same_rows(spark.read.parquet(str(work.other)).select("line_no", "line"), [(6, "null")])
 
 
@@ -189,7 +191,8 @@ def test_a_saved_model_scores_like_a_fresh_one(work):
 
 
 def test_betweenness_and_community_reports(work):
-    work.run("detect-communities", 1, work.csv("v.csv", f"{BRIDGED} y,yz z,yz"), work.out, work.other)
+    visits = work.csv("visits.csv", f"{BRIDGED} y,yz z,yz")
+    work.run("detect-communities", 1, visits, work.out, work.other)
     assert text_of(work.out).splitlines() == [
         "('c', 'd'), 9.0",
         *(f"('{a}', '{b}'), 4.0" for a, b in ["ac", "bc", "de", "df"]),
@@ -203,6 +206,14 @@ def test_component_report(work):
     assert text_of(work.out) == "'y', 'z'\n'a', 'b', 'c', 'd', 'e', 'f'\n"
 
 
+def test_communities_too_large_for_a_row_are_written_in_fragments(spark, tmp_path):
+    rows = [(vertex, group[0], len(group)) for group in ["abcde", "yz", "m"] for vertex in group]
+    membership = frame(spark, rows, "vertex string, community string, size bigint")
+    with spark_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        write_communities(membership, str(tmp_path / "out"), max_row_members=2)
+    assert text_of(tmp_path / "out") == "'m'\n'y', 'z'\n'a', 'b', 'c', 'd', 'e'"
+
+
 def test_large_scores_are_written_without_an_exponent(spark):
     scores = [0.5, 9999999.5, 1e7, 123456789.125, 2e15]
     texts = frame(spark, zip(scores), "score double").select(plain_number("score"))

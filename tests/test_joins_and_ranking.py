@@ -5,14 +5,14 @@ from pyspark.sql import functions as F
 
 from footfall.operators import joins
 from footfall.operators.ranking import dense_codes, running_totals, top_per_group
-from tests.helpers import assert_same_rows, frame, rows_of, spark_settings
+from tests.helpers import assert_same_rows, frame, physical_plan, rows_of, spark_settings
 
 KEEP_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 
 def final_plan(df) -> str:
     df.collect()
-    return df._jdf.queryExecution().executedPlan().toString()
+    return physical_plan(df)
 
 
 def test_lookup_keeps_unmatched_and_null_keys_in_a_left_join(spark):
@@ -57,7 +57,8 @@ def test_top_per_group_limits_before_the_shuffle(spark):
 def test_running_totals_carry_over_between_slices(spark):
     rng = random.Random(1)
     groups = {"large": rng.sample(range(1000), 300), "small": [5, 3], None: [7, 8]}
-    df = frame(spark, [(g, v) for g, values in groups.items() for v in values], "g string, v bigint")
+    rows = [(group, value) for group, values in groups.items() for value in values]
+    df = frame(spark, rows, "g string, v bigint")
     expected = [
         (group, value, place, total)
         for group, values in groups.items()

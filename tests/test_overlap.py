@@ -4,7 +4,7 @@ from itertools import combinations
 import pytest
 
 from footfall.operators import overlap
-from footfall.operators.overlap import SetIndex, Threshold
+from footfall.operators.overlap import SetIndex, Threshold, pairs_involving
 from tests.brute_force import jaccard
 from tests.helpers import assert_same_rows, frame, members_of
 
@@ -48,10 +48,11 @@ def test_overlap_join_finds_exactly_the_matching_pairs(members, valued_sets, thr
     assert_same_rows(result, matches(valued_sets, threshold))
 
 
-def test_overlap_join_can_be_limited_to_pairs_involving_some_sets(spark, members, valued_sets):
-    named = {"s1", "s50", "s7", "wide"}
-    result = SetIndex.of(members).pairs(Threshold(3), involving=frame(spark, zip(named), "id string"))
-    expected = [row[:5] for row in matches(valued_sets, Threshold(3)) if named & set(row[:2])]
+@pytest.mark.parametrize("threshold", [Threshold(3), Threshold(jaccard=0.3)], ids=str)
+@pytest.mark.parametrize("named", [{"s1", "s50", "s7"}, {"s2", "wide"}])
+def test_pairs_involving_some_sets(spark, members, valued_sets, threshold, named):
+    result = pairs_involving(members, frame(spark, zip(named), "id string"), threshold)
+    expected = [row[:5] for row in matches(valued_sets, threshold) if named & set(row[:2])]
     assert_same_rows(result, expected)
 
 

@@ -1,5 +1,7 @@
 """Every plan whose result SQL can state returns just that, with the same columns."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from footfall.plans import (
@@ -18,6 +20,7 @@ from footfall.plans import (
     streams,
     streams_sql,
 )
+from footfall.scratch import temporary_scratch
 from tests.helpers import assert_same_rows, query_tables, rows_of
 
 PLANS = [
@@ -93,12 +96,30 @@ PLANS = [
 ]
 
 
+@pytest.fixture(scope="module")
+def results(request, spark):
+    """Start the selected cases four at a time: jobs this small leave most cores idle."""
+
+    def run(plan, data_dir):
+        with temporary_scratch(spark):
+            return plan(spark, data_dir).toArrow()
+
+    cases = [item.callspec.params for item in request.session.items if item.path == request.path]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (case["plan"], case["tables"]): pool.submit(
+            run, case["plan"], request.getfixturevalue(case["tables"])
+        )
+        for case in cases
+    }
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("tables", ["sample_tables", "awkward_tables"])
 @pytest.mark.parametrize(("plan", "sql"), PLANS, ids=[plan.__name__ for plan, _ in PLANS])
-def test_plan_matches_sql(spark, request, tables, plan, sql):
-    data_dir = request.getfixturevalue(tables)
-    expected = query_tables(data_dir, sql)
-    result = plan(spark, data_dir)
+def test_plan_matches_sql(request, results, tables, plan, sql):
+    expected = query_tables(request.getfixturevalue(tables), sql)
+    result = results[plan, tables].result()
     assert expected.num_rows > 0
-    assert result.columns == expected.column_names
+    assert result.column_names == expected.column_names
     assert_same_rows(result, rows_of(expected))

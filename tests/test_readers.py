@@ -1,11 +1,14 @@
 """The damaged lines in these tests are made up on purpose."""
 
 import json
+import random
 
 import pytest
 from pyspark.errors import PySparkException
 
 from footfall.sources import raw_lines, readers
+from footfall.sources.data_folder import read_table
+from footfall.sources.writers import UNQUOTED_CSV
 from tests.helpers import assert_same_rows, frame, rows_of, spark_settings
 
 GOOD = '{"user_id": "u", "business_id": "b", "stars": 4, "useful": 2, "text": "t"}'
@@ -43,7 +46,8 @@ def test_a_malformed_json_line_fails_the_job(spark, tmp_path, line):
 
 def test_csv_drops_each_files_own_header_wherever_it_stands(spark, tmp_path):
     write(tmp_path, "1.csv", "user_id,business_id", "a,b", "user_id,business_id", "", "a,b")
-    write(tmp_path, "2.csv", "who, where, stars", '"c, d" ,5', "who, where, stars", ",e", "f", "g\\,h")
+    header = "who, where, stars"
+    write(tmp_path, "2.csv", header, '"c, d" ,5', header, ",e", "f", "g\\,h")
     expected = [("a", "b"), ("a", "b"), ('"c', ' d" '), (None, "e"), ("f", None), ("g\\", "h")]
     assert_same_rows(readers.read_interactions(spark, str(tmp_path)), expected)
 
@@ -56,7 +60,8 @@ def test_ratings_may_be_padded_or_absent(spark, tmp_path):
 
 @pytest.mark.parametrize("line", ["a,b,five", "a,b,NaN", "a,b,Infinity", "a,b,4d", ",b,five"])
 def test_a_rating_that_is_no_number_fails_the_job(spark, tmp_path, line):
-    ratings = readers.read_ratings(spark, write(tmp_path, "r.csv", "user_id,business_id,stars", line))
+    path = write(tmp_path, "r.csv", "user_id,business_id,stars", line)
+    ratings = readers.read_ratings(spark, path)
     with pytest.raises(PySparkException, match="not a number"):
         ratings.where("user_id IS NOT NULL").collect()
 
@@ -114,6 +119,42 @@ def test_raw_json_is_accepted_only_with_every_field_well_typed(spark):
 def test_raw_ratings_must_be_plain_decimals(spark):
     ratings = {"4": 4.0, " +4.50 ": 4.5, "-17": -17.0, "3,x": 3.0}
     ratings |= dict.fromkeys(["4.", ".5", "1e1", "NaN", "\t4", "4 ", "٤", "", "4 4"])
-    parsed = raw_lines.parse_rating_lines(delivered(spark, ["head", *(f"a,b,{r}" for r in ratings)]))
+    lines = delivered(spark, ["head", *(f"a,b,{rating}" for rating in ratings)])
+    parsed = raw_lines.parse_rating_lines(lines).select("line", "status", "stars")
     expected = [(f"a,b,{r}", "rejected" if v is None else "ok", v) for r, v in ratings.items()]
-    assert_same_rows(parsed.select("line", "status", "stars"), [("head", "header", None), *expected])
+    assert_same_rows(parsed, [("head", "header", None), *expected])
+
+
+@pytest.mark.parametrize(
+    "file", ["reviews.json", "businesses.json", "interactions.csv", "test_ratings.csv"]
+)
+def test_a_data_folder_may_hold_a_table_as_text(spark, awkward_tables, tmp_path, file):
+    name, form = file.split(".")
+    table = read_table(spark, awkward_tables, name)
+    options = {**UNQUOTED_CSV, "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX"}
+    table.write.format(form).options(**options).save(str(tmp_path / file))
+    assert_same_rows(read_table(spark, str(tmp_path), name), rows_of(table))
+
+
+def test_raw_json_agrees_with_the_standard_parser_on_randomly_damaged_lines(spark):
+    rng = random.Random(13)
+    intact = with_field('"more": {"stars": [1.5e3, true, null], "text": "a\\u00e9\\n"}')
+    lines = []
+    for _ in range(20_000):
+        characters = list(intact)
+        for place in rng.sample(range(len(intact)), rng.randint(1, 2)):
+            noise = rng.choice('{}[]",:\\ \t-+.0e1n')
+            characters[place] = rng.choice(["", noise, characters[place] + noise])
+        lines.append("".join(characters))
+
+    def parse(line: str) -> list:
+        try:
+            values = [json.loads(line)[name] for name in readers.REVIEW_FIELDS]
+        except (ValueError, KeyError, TypeError):
+            return [None] * 5
+        well_typed = [[str, str, number, int, str] for number in (int, float)]
+        return values if list(map(type, values)) in well_typed else [None] * 5
+
+    parsed = raw_lines.parse_json_lines(delivered(spark, lines), readers.REVIEW_FIELDS)
+    for line, *values in rows_of(parsed.select("line", *readers.REVIEW_FIELDS)):
+        assert values == parse(line), line

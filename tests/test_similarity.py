@@ -13,7 +13,8 @@ from footfall.plans.similarity_sql import REQUESTED_PAIR_JACCARD
 from tests.brute_force import jaccard
 from tests.helpers import assert_same_rows, frame, members_of, query_tables, rows_of
 
-named_sets = st.lists(st.sets(st.sampled_from("abcdefg"), min_size=1), min_size=12, max_size=30).map(
+letter_sets = st.sets(st.sampled_from("abcdefg"), min_size=1)
+named_sets = st.lists(letter_sets, min_size=12, max_size=30).map(
     lambda sets: {f"s{number}": elements for number, elements in enumerate(sets)}
 )
 
@@ -36,9 +37,8 @@ def test_nearest_sets_equal_ranking_all_others(spark, sets):
     expected = []
     for name, own in sets.items():
         others = sorted((-jaccard(own, s), other) for other, s in sets.items() if other != name)
-        expected += [
-            (name, rank, other, -score) for rank, (score, other) in enumerate(others[:2], 1) if score
-        ]
+        nearest = [(other, -score) for score, other in others[:2] if score]
+        expected += [(name, rank, *entry) for rank, entry in enumerate(nearest, 1)]
     assert_same_rows(similarity.nearest_sets(members_of(spark, sets), 2), expected)
 
 
@@ -68,7 +68,7 @@ def test_sketches_of_large_sets_are_bounded_and_close(spark):
 
     names = [*sets, "unknown", None]
     pairs = frame(spark, [(a, b) for a in names for b in names], "id_1 string, id_2 string")
-    estimates = {(a, b): value for a, b, value in rows_of(minhash.estimate_jaccard(pairs, sketches))}
+    estimates = {row[:2]: row[2] for row in rows_of(minhash.estimate_jaccard(pairs, sketches))}
     assert estimates["a", "copy"] == 1 and estimates["a", "d"] == 0
     for (a, b), estimate in estimates.items():
         assert estimate == estimates[b, a]
