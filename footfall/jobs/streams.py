@@ -1,4 +1,4 @@
-"""Jobs that follow a folder of arriving Parquet files and keep their result in ``folder``.
+"""Jobs that follow a folder of arriving files and keep their result in ``folder``.
 
 Each stops once it has caught up, unless ``every`` gives an interval such as ``1 minute``.
 Started again on the same folder, it goes on where it stopped.
@@ -7,8 +7,8 @@ Started again on the same folder, it goes on where it stopped.
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.operators.recommend.neighbourhood import NeighbourhoodModel
-from footfall.sources.readers import read_businesses, read_ratings
-from footfall.sources.tables import read_parquet, stream_parquet
+from footfall.sources.readers import read_businesses, read_ratings, stream_table
+from footfall.sources.tables import read_parquet
 from footfall.streaming.predictions import PredictionStream
 from footfall.streaming.reviews import (
     DailyCountsStream,
@@ -22,7 +22,7 @@ from footfall.streaming.visits import SimilarBusinessesStream, UserGraphStream,
 def follow_profile(spark: SparkSession, reviews: str, folder: str, *, every: str = "") -> DataFrame:
     """Keep the review profile current."""
     job = ReviewProfileStream(spark, folder)
-    return job.run(stream_parquet(spark, reviews, "reviews"), every)
+    return job.run(stream_table(spark, reviews, "reviews"), every)
 
 
 def follow_state_averages(
@@ -30,7 +30,7 @@ def follow_state_averages(
 ) -> DataFrame:
     """Keep each state's mean stars current."""
     job = StateAveragesStream(spark, folder, read_businesses(spark, businesses))
-    return job.run(stream_parquet(spark, reviews, "reviews"), every)
+    return job.run(stream_table(spark, reviews, "reviews"), every)
 
 
 def follow_daily_counts(
@@ -38,7 +38,7 @@ def follow_daily_counts(
 ) -> DataFrame:
     """Keep the number of reviews per day of writing current."""
     job = DailyCountsStream(spark, folder)
-    return job.run(stream_parquet(spark, reviews, "reviews"), every)
+    return job.run(stream_table(spark, reviews, "reviews"), every)
 
 
 def follow_latest_reviews(
@@ -46,7 +46,7 @@ def follow_latest_reviews(
 ) -> DataFrame:
     """Keep the latest delivery of every review."""
     job = LatestReviewsStream(spark, folder)
-    return job.run(stream_parquet(spark, reviews, "reviews"), every)
+    return job.run(stream_table(spark, reviews, "reviews"), every)
 
 
 def follow_watched_sets(
@@ -54,7 +54,7 @@ def follow_watched_sets(
 ) -> DataFrame:
     """Keep the support of watched sets of businesses current."""
     job = WatchedSetStream(spark, folder, read_parquet(spark, watched_sets, "watched_sets"))
-    return job.run(stream_parquet(spark, interactions, "interactions"), every)
+    return job.run(stream_table(spark, interactions, "interactions"), every)
 
 
 def follow_similar_businesses(
@@ -62,7 +62,7 @@ def follow_similar_businesses(
 ) -> DataFrame:
     """Keep the pairs of similar businesses current."""
     job = SimilarBusinessesStream(spark, folder, threshold)
-    return job.run(stream_parquet(spark, interactions, "interactions"), every)
+    return job.run(stream_table(spark, interactions, "interactions"), every)
 
 
 def follow_user_links(
@@ -70,7 +70,7 @@ def follow_user_links(
 ) -> DataFrame:
     """Keep the links of the user graph current."""
     job = UserGraphStream(spark, folder, threshold)
-    return job.run(stream_parquet(spark, interactions, "interactions"), every)
+    return job.run(stream_table(spark, interactions, "interactions"), every)
 
 
 def follow_requests(
@@ -79,4 +79,4 @@ def follow_requests(
     """Answer each arriving request once, with an item-based prediction."""
     model = NeighbourhoodModel.fit(read_ratings(spark, train), "business")
     job = PredictionStream(spark, folder, model)
-    return job.run(stream_parquet(spark, requests, "test_ratings"), every)
+    return job.run(stream_table(spark, requests, "test_ratings"), every)

@@ -7,11 +7,6 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A group is cut into blocks of about this many rows, and each task pairs two blocks.
-BLOCK_ROWS = 1024
-# The square of this many blocks keeps any cluster busy; larger groups get larger blocks.
-MAX_BLOCKS = 256
-
 
 def lookup(
     rows: DataFrame,
@@ -54,40 +49,3 @@ def task_count(df: DataFrame) -> int:
     """
     files = Counter(file.rpartition("/")[0] for file in df.inputFiles())
     return max([df.sparkSession.sparkContext.defaultParallelism, *files.values()])
-
-
-def tiled_pairs(
-    rows: DataFrame, on: Sequence[str], involving: DataFrame | None = None
-) -> DataFrame:
-    """:func:`tiled_join` of ``rows`` with themselves, as ``id_1 < id_2``.
-
-    ``involving`` limits the work to pairs with one of its distinct ``id`` values.
-    """
-    if involving is None:
-        return tiled_join(rows, rows, on).where("id_1 < id_2")
-    named = lookup(rows, involving, "id", "left_semi")
-    others = lookup(rows, involving, "id", "left_anti")
-    return tiled_join(named, rows, on).union(tiled_join(others, named, on)).where("id_1 < id_2")
-
-
-def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
-    """A many-to-many equi-join that spreads each large group over many tasks.
-
-    Both sides have the key ``on``, an ``id`` and a ``group_size`` that is equal throughout a
-    group; other columns get the suffixes ``_1`` and ``_2``. Groups are cut into blocks by
-    id, and each left block meets each right block in a tile of its own. A filter on the
-    result runs inside the join, so the pairs that it rejects are never emitted.
-    """
-    blocks = f"int(least(ceil(group_size / {BLOCK_ROWS}), {MAX_BLOCKS}))"
-    tile = [*on, "block_1", "block_2"]
-    tasks = task_count(right)
-
-    def tiles(side: DataFrame, own: int, other: int) -> DataFrame:
-        return side.selectExpr(
-            *on,
-            f"int(pmod(xxhash64(id), {blocks})) AS block_{own}",
-            f"explode(sequence(0, {blocks} - 1)) AS block_{other}",
-            *(f"{name} AS {name}_{own}" for name in side.drop(*on, "group_size").columns),
-        ).repartition(tasks, *tile)
-
-    return tiles(left, 1, 2).join(tiles(right, 2, 1).hint("merge"), tile).drop("block_1", "block_2")

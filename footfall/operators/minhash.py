@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.hashing import MERSENNE_PRIME, LinearHash
-from footfall.operators.joins import lookup, task_count, tiled_pairs
+from footfall.operators.joins import lookup, task_count
 from footfall.operators.ranking import dense_codes, top_per_group
 from footfall.operators.sets import describe_pairs
+from footfall.operators.tiles import tiled_pairs
 from footfall.scratch import materialize
 
 ROWS_PER_BAND = 2
@@ -64,7 +65,9 @@ def band_agreements(signed: DataFrame, rows: int, details: DataFrame | None = No
     bucket = bands.columns[1:]
     sizes = bands.groupBy(*bucket).agg(F.count("*").alias("group_size"))
     sharing = materialize(lookup(bands, materialize(sizes.where("group_size > 1")), bucket))
-    return tiled_pairs(sharing if details is None else lookup(sharing, details, "id"), bucket)
+    if details is not None:
+        sharing = lookup(sharing, details, "id")
+    return tiled_pairs(sharing, bucket, "group_size")
 
 
 def bottom_sketches(members: DataFrame, k: int = SKETCH_SIZE) -> DataFrame:

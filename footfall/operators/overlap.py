@@ -11,15 +11,17 @@ meetings. The withheld elements are then looked up for the remaining candidates
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions import bitmaps
-from footfall.operators.joins import lookup, suffixed, tiled_pairs
-from footfall.operators.sets import summarize_sets
-from footfall.scratch import materialize
+from footfall.operators import tiles
+from footfall.operators.joins import lookup, suffixed, union_all
+from footfall.operators.sets import digest, reoriented, summarize_sets, with_leaders
+from footfall.scratch import materialize, materialize_measured
 
 # Elements are graded by the number of sets that hold them: tier 0 below POPULAR, and one
 # tier more for each factor of TIER_STEP. Sets withhold whole tiers, which takes only a
@@ -30,6 +32,9 @@ TIERS = 12
 
 JACCARD = "common / (size_1 + size_2 - common)"
 
+_PAIR = ("id_1", "id_2", "size_1", "size_2")
+_LEFT_TO_COUNT = ("first_withholds", "cut", "withheld")
+
 
 @dataclass(frozen=True)
 class Threshold:
@@ -62,6 +67,7 @@ class SetIndex:
 
     members: DataFrame
     popular: DataFrame
+    most_popular: int
     sets: DataFrame
     by: Sequence[str] = ()
 
@@ -73,31 +79,21 @@ class SetIndex:
         """
         tier = f"least(1 + int(log({TIER_STEP}, count / {POPULAR})), {TIERS})"
         counts = (members if among is None else among).groupBy(*by, "element").count()
-        popular = materialize(
-            counts.where(f"count >= {POPULAR}").selectExpr(*by, "element", f"{tier} AS tier")
-        )
-        from_tier = ", ".join(f"count_if(tier >= {tier})" for tier in range(1, TIERS + 1))
+        graded = counts.where(f"count >= {POPULAR}").selectExpr("*", f"{tier} AS tier")
+        graded, most_popular = materialize_measured(graded, "coalesce(max(count), 0)")
+        popular = graded.withColumnRenamed("count", "popularity")
+        from_tier = ", ".join(f"count_if(tier >= {lowest})" for lowest in range(1, TIERS + 1))
         sets = summarize_sets(
             lookup(members, popular, [*by, "element"], "left"),
             f"array_remove(array({from_tier}), 0L) AS from_tier",
-            "bit_xor(xxhash64(1, element)) AS digest_a",
-            "bit_xor(xxhash64(2, element)) AS digest_b",
+            *digest("element"),
             by=by,
         )
-        return cls(members, popular, materialize(sets), by)
+        return cls(members, popular, most_popular, materialize(sets), by)
 
     def without_copies(self) -> tuple[DataFrame, Self]:
-        """Let one set stand for all that are identical to it.
-
-        Returns ``id, size, leader, copies`` for every set, where the leader is the smallest
-        id among its copies, and the index of the leaders alone. Sets are recognized by
-        their size and a 128-bit digest of their elements.
-        """
-        digest = [*self.by, "size", "digest_a", "digest_b"]
-        leaders = self.sets.groupBy(*digest).agg(
-            F.min("id").alias("leader"), F.count("*").alias("copies")
-        )
-        sets = materialize(lookup(self.sets, leaders, digest))
+        """``id, size, leader, copies`` for every set, and the index of the leaders alone."""
+        sets = materialize(with_leaders(self.sets, self.by))
         classes = sets.select(*self.by, "id", "size", "leader", "copies")
         return classes, replace(self, sets=sets.where("id = leader"))
 
@@ -119,71 +115,88 @@ class SetIndex:
         is given, only pairs with one of those sets are worked out.
         """
         totals = {"common": "1", **(sums or {})}
-        candidates = self._meet(threshold, totals, involving)
+        counted = self._count_offered(self._meetings(threshold, involving), totals)
+        candidates = counted.where(threshold.met_by("common + withheld"))
         return self._add_withheld(threshold, candidates, totals).where(threshold.met_by("common"))
 
-    def offered(self, threshold: Threshold) -> DataFrame:
+    def offered(self, threshold: Threshold, as_smaller: bool = False) -> DataFrame:
         """The members that are not withheld, with their ``tier`` and their set's summary."""
         graded = lookup(self.members, self.popular, [*self.by, "element"], "left")
-        described = lookup(graded.fillna({"tier": 0}), self._cuts(threshold), [*self.by, "id"])
-        return described.where("tier < cut")
+        cuts = self._cuts(threshold, as_smaller)
+        return lookup(graded.fillna({"tier": 0}), cuts, [*self.by, "id"]).where("tier < cut")
 
-    def _cuts(self, threshold: Threshold) -> DataFrame:
-        """The sets large enough to match. Each withholds the tiers from its ``cut`` up."""
-        cut = f"1 + size(filter(from_tier, n -> {threshold.met_by('n', 'size', 'n')}))"
+    def _cuts(self, threshold: Threshold, as_smaller: bool) -> DataFrame:
+        """The sets large enough to match. Each withholds the tiers from its ``cut`` up.
+
+        The smaller set of a similar pair must share more of itself, so it can withhold more.
+        """
+        enough = threshold.met_by("n", "size", "size" if as_smaller else "n")
         return (
             self.sets.where(f"size >= {threshold.common}")
-            .selectExpr("*", f"{cut} AS cut")
+            .selectExpr("*", f"1 + size(filter(from_tier, n -> {enough})) AS cut")
             .selectExpr("*", "coalesce(try_element_at(from_tier, cut), 0) AS withheld")
         )
 
-    def _meet(
-        self, threshold: Threshold, totals: Mapping[str, str], involving: DataFrame | None
-    ) -> DataFrame:
-        """Pairs that may match, with totals over the elements that neither set withholds."""
-        group_size = f"{POPULAR} * pow({TIER_STEP}, tier) AS group_size"
-        offered = self.offered(threshold).selectExpr("*", group_size)
-        plausible = threshold.met_by(bitmaps.MOST_IN_COMMON)
-        met = tiled_pairs(offered, [*self.by, "element"], involving).where(plausible)
+    def _meetings(self, threshold: Threshold, involving: DataFrame | None) -> DataFrame:
+        """A smaller and a larger set that may match, once per element that both offer."""
+        element = [*self.by, "element"]
+        smaller, larger = self.offered(threshold, as_smaller=True), self.offered(threshold)
+        blocks = None
+        if self.most_popular > tiles.BLOCK_ROWS:
+            crowded = f"popularity > {tiles.BLOCK_ROWS}"
+            blocks = tiles.plan_blocks(smaller.where(crowded), larger.where(crowded), element)
+        sides = [(smaller, larger)]
+        if involving is not None:
+            named = partial(lookup, table=involving, on="id", how="left_semi")
+            others = lookup(smaller, involving, "id", "left_anti")
+            sides = [(named(smaller), larger), (others, named(larger))]
+        return (
+            union_all(tiles.tiled_join(*pair, element, blocks) for pair in sides)
+            .where(threshold.met_by(bitmaps.MOST_IN_COMMON))
+            .where("size_1 < size_2 OR size_1 = size_2 AND id_1 < id_2")
+        )
 
-        # The set with the lower cut withholds every shared element that was not counted here.
+    def _count_offered(self, met: DataFrame, totals: Mapping[str, str]) -> DataFrame:
+        """The totals of each pair that met, and what is still ``withheld`` from them."""
+        # The set with the lower cut withholds every shared element that is not counted here.
         return (
-            met.selectExpr("*", "cut_1 <= cut_2 AS forward")
-            .selectExpr("*", "if(forward, withheld_1, withheld_2) AS unseen")
-            .groupBy(*self._candidate_key)
+            met.selectExpr(
+                *self.by,
+                *reoriented(["id", "size", *self._values], (1, 2), (1, 2), "id_1 < id_2"),
+                "(cut_1 <= cut_2) = (id_1 < id_2) AS first_withholds",
+                "least(cut_1, cut_2) AS cut",
+                "if(cut_1 <= cut_2, withheld_1, withheld_2) AS withheld",
+            )
+            .groupBy(*self.by, *_PAIR, *_LEFT_TO_COUNT)
             .agg(*(F.expr(f"sum({term}) AS {name}") for name, term in totals.items()))
-            .where(threshold.met_by("common + unseen"))
         )
 
     def _add_withheld(
         self, threshold: Threshold, candidates: DataFrame, totals: Mapping[str, str]
     ) -> DataFrame:
         """Complete the candidates' totals with the withheld elements that the other set holds."""
-        element = [*self.by, "element"]
+        element, sides = [*self.by, "element"], ("own", "other")
         held = lookup(self.members, self.popular, element)
-        cuts = self._cuts(threshold).where("withheld > 0").select(*self.by, "id", "cut")
+        cuts = self._cuts(threshold, as_smaller=True).where("withheld > 0")
         withheld = lookup(held, cuts, [*self.by, "id"]).where("tier >= cut")
 
-        probes = candidates.selectExpr(
-            "*", "if(forward, id_1, id_2) AS id_own", "if(forward, id_2, id_1) AS id_other"
-        )
+        probes = candidates.selectExpr("*", *reoriented(["id"], (1, 2), sides, "first_withholds"))
         probes = lookup(probes, suffixed(withheld, "own", element), [*self.by, "id_own"], "left")
         probes = lookup(probes, suffixed(held, "other", element), [*element, "id_other"], "left")
-        if "value" in self.members.columns:
-            probes = probes.selectExpr(
-                "*",
-                "if(forward, value_own, value_other) AS value_1",
-                "if(forward, value_other, value_own) AS value_2",
-            )
         completed = (
-            F.expr(f"max({name}) + sum(if(tier_other IS NULL, 0, {term})) AS {name}")
+            F.expr(f"max({name}) + sum(if(tier_other >= cut, {term}, 0)) AS {name}")
             for name, term in totals.items()
         )
-        return probes.groupBy(*self._candidate_key).agg(*completed).drop("forward", "unseen")
+        return (
+            probes.selectExpr("*", *reoriented(self._values, sides, (1, 2), "first_withholds"))
+            .groupBy(*self.by, *_PAIR, *_LEFT_TO_COUNT)
+            .agg(*completed)
+            .drop(*_LEFT_TO_COUNT)
+        )
 
     @property
-    def _candidate_key(self) -> list[str]:
-        return [*self.by, "id_1", "id_2", "size_1", "size_2", "forward", "unseen"]
+    def _values(self) -> list[str]:
+        return ["value"] if "value" in self.members.columns else []
 
 
 def pairs_involving(members: DataFrame, ids: DataFrame, threshold: Threshold) -> DataFrame:

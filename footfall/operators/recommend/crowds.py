@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.correlation import FLAT_WEIGHT, MOMENTS, PEARSON_WEIGHT
-from footfall.operators.joins import lookup, tiled_join
+from footfall.operators.joins import lookup
 from footfall.operators.recommend.pearson import moments
 from footfall.operators.sets import describe_pairs, shared_elements, summarize_sets
+from footfall.operators.tiles import plan_blocks, tiled_join
 from footfall.scratch import materialize
 
 _REQUEST = ["id", "element"]
@@ -26,21 +27,21 @@ def crowd_votes(asked: DataFrame, vectors: DataFrame) -> DataFrame:
     routes = lookup(asked.select(*_REQUEST), bridges, "id")
     crossers = materialize(_crossers(routes.select(*_SPAN).distinct(), vectors))
     spans = crossers.groupBy(*_SPAN).agg(
-        F.expr("count(*) AS group_size"), F.expr("sum(rating - value) AS deviation")
+        F.expr("sum(copies) AS n"), F.expr("sum(copies * (rating - value)) AS deviation")
     )
     routes = materialize(lookup(routes, spans, _SPAN))
     widest = routes.groupBy(*_REQUEST).agg(
-        F.expr("max(struct(group_size AS n, bridge, value, deviation)) AS widest")
+        F.expr("max(struct(n, bridge, value, deviation)) AS widest")
     )
-    narrow = lookup(routes, widest, _REQUEST).where("bridge <> widest.bridge")
-    met = tiled_join(narrow, lookup(crossers, spans, _SPAN), _SPAN)
+    narrow = materialize(lookup(routes, widest, _REQUEST).where("bridge <> widest.bridge"))
+    met = tiled_join(narrow, crossers, _SPAN, plan_blocks(narrow, crossers, _SPAN))
     bulk = widest.selectExpr(*_REQUEST, f"{FLAT_WEIGHT}D AS weight", "widest.deviation", "widest.n")
     return bulk.unionByName(_single_votes(met, vectors))
 
 
 def _crossers(spans: DataFrame, vectors: DataFrame) -> DataFrame:
     """Each ``id`` with both a ``rating`` of a span's target and a ``value`` for its bridge."""
-    raters = vectors.selectExpr("element AS id", "id AS element", "value")
+    raters = vectors.selectExpr("element AS id", "id AS element", "value", "copies")
     pairs = describe_pairs(spans.toDF("id_1", "id_2"), summarize_sets(raters))
     return shared_elements(pairs, raters).selectExpr(
         "id_1 AS element",
@@ -48,6 +49,7 @@ def _crossers(spans: DataFrame, vectors: DataFrame) -> DataFrame:
         "element AS id",
         "value_1 AS rating",
         "value_2 AS value",
+        "copies_1 AS copies",
     )
 
 
@@ -57,7 +59,7 @@ def _single_votes(met: DataFrame, vectors: DataFrame) -> DataFrame:
     Those who are on the widest bridge as well take back their share of the bulk vote.
     """
     partial = (
-        met.groupBy("id_1", "element", "id_2", "rating_2", "widest_1")
+        met.groupBy("id_1", "element", "id_2", "rating_2", "copies_2", "widest_1")
         .agg(*moments())
         .selectExpr("*", "widest_1.bridge", "widest_1.value AS value_1")
     )
@@ -68,8 +70,8 @@ def _single_votes(met: DataFrame, vectors: DataFrame) -> DataFrame:
             for name, term in {"common": "1", **MOMENTS}.items()
         }
     )
-    own_vote = f"{PEARSON_WEIGHT}, rating_2 - sum_2 / common, 1L"
-    taken_back = f"{FLAT_WEIGHT}D, value_2 - rating_2, -1L"
+    own_vote = f"{PEARSON_WEIGHT}, copies_2 * (rating_2 - sum_2 / common), copies_2"
+    taken_back = f"{FLAT_WEIGHT}D, copies_2 * (value_2 - rating_2), -copies_2"
     return complete.selectExpr(
         "id_1 AS id", "element", f"stack(2, {own_vote}, {taken_back}) AS (weight, deviation, n)"
     ).where("deviation IS NOT NULL")

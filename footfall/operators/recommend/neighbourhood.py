@@ -21,7 +21,7 @@ from footfall.operators.joins import lookup, task_count
 from footfall.operators.overlap import SetIndex, Threshold
 from footfall.operators.recommend.crowds import crowd_votes
 from footfall.operators.recommend.pearson import ROLES, rating_vectors, weights_of
-from footfall.operators.sets import both_directions, summarize_sets
+from footfall.operators.sets import both_directions, digest, summarize_sets, with_leaders
 from footfall.scratch import materialize, materialize_measured
 
 # Predictions are clamped to this range.
@@ -34,7 +34,10 @@ CROWD = 256
 
 @dataclass(frozen=True)
 class NeighbourhoodModel:
-    """Training ratings, stored with integer codes in place of ids, ready to answer requests."""
+    """Training ratings, stored with integer codes in place of ids, ready to answer requests.
+
+    Subjects with identical ratings share one code and one vector, which counts ``copies`` times.
+    """
 
     kind: str
     subjects: DataFrame
@@ -46,16 +49,19 @@ class NeighbourhoodModel:
     def fit(cls, ratings: DataFrame, kind: str) -> Self:
         """``kind`` is that of the neighbours: ``user``, or ``business`` for item-based."""
         rows = rating_vectors(ratings, kind).toDF("subject", "target", "value")
+        sides = "stack(2, true, subject, target, false, target, subject)"
         ids = materialize(
-            rows.selectExpr("stack(2, true, subject, false, target) AS (is_subject, key)", "value")
+            rows.selectExpr(f"{sides} AS (is_subject, key, other)", "value")
             .groupBy("is_subject", "key")
-            .agg(F.count("*").alias("size"), F.avg("value").alias("mean"))
-            .withColumn("code", F.monotonically_increasing_id())
+            .agg(*map(F.expr, ["count(*) AS size", "avg(value) AS mean", *digest("other, value")]))
+            .withColumn("id", F.monotonically_increasing_id())
         )
-        subjects = ids.where("is_subject").selectExpr("key", "code AS id", "size", "mean")
-        targets = ids.where("NOT is_subject").selectExpr("key", "code AS element", "size AS raters")
-        coded = lookup(lookup(rows, subjects, {"subject": "key"}), targets, {"target": "key"})
-        vectors = materialize(coded.select("id", "element", "value"))
+        classes = materialize(with_leaders(ids.where("is_subject")))
+        subjects = classes.selectExpr("key", "leader AS id", "size", "mean")
+        targets = ids.where("NOT is_subject").selectExpr("key", "id AS element", "size AS raters")
+        led = lookup(rows, classes.where("id = leader"), {"subject": "key"})
+        coded = lookup(led, targets, {"target": "key"})
+        vectors = materialize(coded.select("id", "element", "value", "copies"))
         return cls(kind, subjects, targets, vectors, materialize(summarize_sets(vectors)))
 
     def predict(self, requests: DataFrame, crowd: int = CROWD) -> DataFrame:
@@ -67,26 +73,22 @@ class NeighbourhoodModel:
             lookup(asked, demand, "element").selectExpr("id", "element", f"{crowded} AS crowded"),
             "count_if(crowded)",
         )
-        raters = self.vectors.selectExpr("id AS neighbour", "element", "value")
-        votes = self._votes(lookup(asked.where("NOT crowded"), raters, "element"))
+        votes = self._votes(lookup(asked.where("NOT crowded"), self._raters(), "element"))
         if n_crowded:
             votes = votes.unionByName(crowd_votes(asked.where("crowded"), self.vectors))
         return self._answer(requests, votes).drop("n_neighbours")
 
     def predict_from_similar(self, requests: DataFrame, min_jaccard: float = 0.5) -> DataFrame:
         """Add ``n_neighbours, prediction``, taking only others with mostly the same ratings."""
-        classes, leaders = SetIndex.of(self.vectors).without_copies()
-        similar = both_directions(leaders.pairs(Threshold(jaccard=min_jaccard))).union(
-            classes.where("id = leader AND copies > 1").select("id", "leader")
-        )
-        classes = classes.select("id", "leader")
-        raters = lookup(self.vectors, classes, "id").selectExpr(
-            "leader AS id_2", "id AS neighbour", "element", "value"
-        )
-        sought = lookup(lookup(self._asked(requests), classes, "id"), similar, {"leader": "id_1"})
-        neighbours = lookup(sought, raters, ["id_2", "element"]).where("neighbour <> id")
-        neighbours = materialize(neighbours.select("id", "element", "neighbour", "value"))
-        return self._answer(requests, self._votes(neighbours))
+        pairs = SetIndex.of(self.vectors).pairs(Threshold(jaccard=min_jaccard))
+        similar = both_directions(pairs).union(self.summaries.select("id", "id"))
+        sought = lookup(self._asked(requests), similar.toDF("id", "neighbour"), "id")
+        found = lookup(sought, self._raters(), ["neighbour", "element"])
+        others = found.withColumn("copies", F.expr("copies - int(neighbour = id)"))
+        return self._answer(requests, self._votes(materialize(others.where("copies > 0"))))
+
+    def _raters(self) -> DataFrame:
+        return self.vectors.withColumnRenamed("id", "neighbour")
 
     def _coded(self, requests: DataFrame, how: str) -> DataFrame:
         """Each request, packed into ``request``, with the codes of its subject and target."""
@@ -99,23 +101,27 @@ class NeighbourhoodModel:
         return self._coded(requests, "inner").select("id", "element", "size", "raters").distinct()
 
     def _votes(self, neighbours: DataFrame) -> DataFrame:
-        """Weigh rows ``id, element, neighbour, value``; each distinct weight is computed once.
+        """Weigh rows ``id, element, neighbour, value, copies``, computing each weight once.
 
         A vote stands for ``n`` neighbours of the same ``weight`` and has the sum of their
         deviations.
         """
-        neighbours = neighbours.selectExpr("id AS id_1", "neighbour AS id_2", "element", "value")
+        neighbours = neighbours.withColumnsRenamed({"id": "id_1", "neighbour": "id_2"})
         pairs = neighbours.select("id_1", "id_2")
         pairs = pairs.repartition(task_count(pairs), "id_1", "id_2").distinct()
         weights = weights_of(pairs, self.vectors, self.summaries)
         return lookup(neighbours, weights, ["id_1", "id_2"]).selectExpr(
-            "id_1 AS id", "element", "weight", "value - mean_2 AS deviation", "1L AS n"
+            "id_1 AS id",
+            "element",
+            "weight",
+            "copies * (value - mean_2) AS deviation",
+            "copies AS n",
         )
 
     def _answer(self, requests: DataFrame, votes: DataFrame) -> DataFrame:
         # Flat votes are counted in integers, so that those taken back cancel exactly.
         flat = f"weight = {FLAT_WEIGHT}D"
-        mass = f"{FLAT_WEIGHT}D * sum(if({flat}, n, 0)) + sum(if({flat}, 0, abs(weight)))"
+        mass = f"{FLAT_WEIGHT}D * sum(if({flat}, n, 0)) + sum(if({flat}, 0, n * abs(weight)))"
         tallies = votes.groupBy("id", "element").agg(
             F.expr(f"try_divide(sum(weight * deviation), {mass}) AS shift"), F.expr("sum(n) AS n")
         )

@@ -5,7 +5,7 @@ give each row a ``value``. The columns named in ``by`` divide it into independen
 collections of sets.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,6 +31,30 @@ def summarize_sets(members: DataFrame, *extra: str, by: Sequence[str] = ()) -> D
     )
 
 
+def digest(content: str) -> list[str]:
+    """SQL aggregates that give a 128-bit digest of the ``content`` columns of a set's rows."""
+    return [f"bit_xor(xxhash64('{half}', {content})) AS digest_{half}" for half in "ab"]
+
+
+def with_leaders(sets: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Add the number of ``copies`` with a set's size and digest, and their smallest id.
+
+    That ``leader`` can stand for all of them, so that copies are never paired.
+    """
+    same = [*by, "size", "digest_a", "digest_b"]
+    leaders = sets.groupBy(*same).agg(F.min("id").alias("leader"), F.count("*").alias("copies"))
+    return lookup(sets, leaders, same)
+
+
+def reoriented(names: Iterable[str], old: tuple, new: tuple, forward: str) -> list[str]:
+    """SQL that changes the two ``old`` suffixes to the ``new``, crosswise unless ``forward``."""
+    return [
+        f"if({forward}, {name}_{straight}, {name}_{crossed}) AS {name}_{suffix}"
+        for name in names
+        for suffix, straight, crossed in zip(new, old, reversed(old))
+    ]
+
+
 def describe_pairs(pairs: DataFrame, table: DataFrame, how: str = "inner") -> DataFrame:
     """Attach the row of ``table`` for both ``id_1`` and ``id_2``, with those suffixes."""
     return lookup(lookup(pairs, suffixed(table, 1), "id_1", how), suffixed(table, 2), "id_2", how)
@@ -49,12 +73,12 @@ def shared_elements(pairs: DataFrame, members: DataFrame, keep: Sequence[str] =
     Members with values give ``value_1`` and ``value_2`` as well, and the columns of
     ``pairs`` named in ``keep`` are passed on.
     """
-    oriented = pairs.selectExpr(
+    sides = ("small", "large")
+    oriented = pairs.selectExpr("*", "size_1 <= size_2 AS forward").selectExpr(
         *keep,
-        "size_1 <= size_2 AS forward",
-        "if(size_1 <= size_2, id_1, id_2) AS id_small",
-        "if(size_1 <= size_2, id_2, id_1) AS id_large",
-        *(f"if(size_1 <= size_2, {word}_2, {word}_1) AS {word}" for word in bitmaps.WORDS),
+        "forward",
+        *reoriented(["id"], (1, 2), sides, "forward"),
+        *(f"if(forward, {word}_2, {word}_1) AS {word}" for word in bitmaps.WORDS),
     )
     walked = lookup(oriented, suffixed(members, "small", keep=["element"]), "id_small")
     found = lookup(
@@ -62,10 +86,5 @@ def shared_elements(pairs: DataFrame, members: DataFrame, keep: Sequence[str] =
         suffixed(members, "large", keep=["element"]),
         ["id_large", "element"],
     )
-    sided = [name for name in members.columns if name != "element"]
-    return found.selectExpr(
-        *(f"if(forward, {name}_small, {name}_large) AS {name}_1" for name in sided),
-        *(f"if(forward, {name}_large, {name}_small) AS {name}_2" for name in sided),
-        "element",
-        *keep,
-    )
+    sided = members.drop("element").columns
+    return found.selectExpr(*reoriented(sided, sides, (1, 2), "forward"), "element", *keep)

@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 from footfall.functions import bitmaps
 from footfall.functions.hashing import LinearHash, random_family
 from footfall.operators import minhash
-from footfall.operators.joins import lookup, suffixed, tiled_pairs
+from footfall.operators.joins import lookup, suffixed
 from footfall.operators.overlap import JACCARD, SetIndex, Threshold
 from footfall.operators.ranking import top_per_group
 from footfall.operators.sets import both_directions, describe_pairs, shared_elements, summarize_sets
+from footfall.operators.tiles import tiled_pairs
 from footfall.scratch import materialize
 
 
@@ -131,6 +132,5 @@ def _expand_copies(leader_pairs: DataFrame, classes: DataFrame) -> DataFrame:
     between = between.selectExpr(
         "least(copy_1, copy_2) AS id_1", "greatest(copy_1, copy_2) AS id_2", "similarity"
     )
-    copied = classes.where("copies > 1").selectExpr("leader", "id", "copies AS group_size")
-    within = tiled_pairs(copied, ["leader"])
+    within = tiled_pairs(classes.where("copies > 1"), ["leader"], "copies")
     return between.union(within.selectExpr("id_1", "id_2", "1D AS similarity"))

@@ -13,7 +13,8 @@ from footfall.functions.json_lines import SEAL, json_object
 from footfall.operators.joins import lookup
 from footfall.operators.ranking import with_position
 from footfall.scratch import materialize
-from footfall.sources.tables import is_parquet, read_parquet
+from footfall.sources.files import is_file
+from footfall.sources.tables import SCHEMAS, is_parquet, read_parquet
 
 REVIEW_FIELDS = {
     "user_id": "string",
@@ -88,10 +89,27 @@ def read_requests(spark: SparkSession, path: str) -> DataFrame:
 
 def read_json_lines(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """The declared fields of every line that is not blank. Each must be one JSON object."""
-    complaint = F.raise_error(F.format_string("Malformed JSON line: %s", "value"))
-    record = F.coalesce(json_object("value", schema, fail=True), complaint)
-    lines = spark.read.text(path).where("trim(value) <> ''")
-    return _unpack(lines, record).drop(SEAL)
+    return _parse_json(spark.read.text(path), schema)
+
+
+def stream_table(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Stream the files that arrive at ``path``, with all columns of the table ``name``.
+
+    They are Parquet unless the path, or its glob, ends in ``.json`` or ``.csv``. A stream
+    cannot look back at a file's first line, so a CSV header must name the table's columns.
+    """
+    schema = SCHEMAS[name]
+    folder, slash, last = path.rstrip("/").rpartition("/")
+    # The file source takes a folder or a glob, so one file is named by a glob.
+    source = f"{folder}{slash}{{{last}}}" if is_file(spark, path) else path
+    if last.endswith(".json"):
+        return _parse_json(spark.readStream.text(source), schema)
+    if last.endswith(".csv"):
+        columns = dict(map(str.split, schema.split(",")))
+        header = ", *".join(list(columns)[:2])
+        lines = spark.readStream.text(source).toDF("line")
+        return _split(lines.where(f"line <> '' AND line NOT RLIKE '^{header}(,|$)'"), columns)
+    return spark.readStream.schema(schema).parquet(source)
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -116,6 +134,12 @@ def _read_dump(spark: SparkSession, path: str, table: str, fields: dict[str, str
     return read_json_lines(spark, path, ", ".join(map(" ".join, fields.items())))
 
 
+def _parse_json(text: DataFrame, schema: str) -> DataFrame:
+    complaint = F.raise_error(F.format_string("Malformed JSON line: %s", "value"))
+    record = F.coalesce(json_object("value", schema, fail=True), complaint)
+    return _unpack(text.where("trim(value) <> ''"), record).drop(SEAL)
+
+
 def _text(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).selectExpr(
         "_metadata.file_path AS file",

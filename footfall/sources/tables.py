@@ -2,8 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from footfall.sources.files import is_file
-
 _RAW_LINES = "line_id bigint, file_name string, line_no bigint, line string"
 
 SCHEMAS = {
@@ -43,17 +41,3 @@ def write_table(df: DataFrame, path: str, spark: SparkSession | None = None) ->
     """Write a new Parquet table and return a scan of it, in the session ``spark`` if given."""
     df.write.parquet(path)
     return (spark or df.sparkSession).read.schema(df.schema).parquet(path)
-
-
-def stream_parquet(
-    spark: SparkSession, path: str, name: str, files_per_batch: int | None = None
-) -> DataFrame:
-    """Stream the Parquet files that arrive at ``path``, with the schema of the table ``name``."""
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    if is_file(spark, path):
-        # The file source takes a folder or a glob, so one file is named by a glob.
-        folder, slash, file = path.rpartition("/")
-        path = f"{folder}{slash}{{{file}}}"
-    return reader.parquet(path)

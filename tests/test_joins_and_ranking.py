@@ -3,10 +3,11 @@ from itertools import accumulate, combinations
 
 from pyspark.sql import functions as F
 
-from footfall.operators import joins
+from footfall.operators import joins, tiles
 from footfall.operators.ranking import dense_codes, running_totals, top_per_group
 from tests.helpers import assert_same_rows, frame, physical_plan, rows_of, spark_settings
 
+KEYED_IDS = "key string, id bigint"
 KEEP_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 
@@ -36,12 +37,24 @@ def test_lookup_splits_a_hot_key_even_between_two_aggregates(spark):
         assert "skew=true" in final_plan(joins.lookup(rows, counts, "key").groupBy("key").sum())
 
 
+def test_tiles_are_cut_to_the_size_of_each_side(spark, monkeypatch):
+    monkeypatch.setattr(tiles, "BLOCK_ROWS", 5)
+    sizes = {"wide": (2, 30), "both": (11, 6), "one-sided": (0, 30), "small": (2, 3)}
+    left, right = (
+        frame(spark, [(key, n) for key in sizes for n in range(sizes[key][side])], KEYED_IDS)
+        for side in (0, 1)
+    )
+    blocks = tiles.plan_blocks(left, right, ["key"])
+    assert_same_rows(blocks, [("wide", 1, 6), ("both", 3, 2), ("one-sided", 0, 6)])
+    result = tiles.tiled_join(left, right, ["key"], blocks)
+    assert_same_rows(result, rows_of(left.join(right.toDF("key", "other"), "key")))
+
+
 def test_tiles_hold_each_pair_once_and_spread_a_hot_group(spark, monkeypatch):
-    monkeypatch.setattr(joins, "BLOCK_ROWS", 5)
-    monkeypatch.setattr(joins, "task_count", lambda df: 8)
+    monkeypatch.setattr(tiles, "BLOCK_ROWS", 5)
+    monkeypatch.setattr(tiles, "task_count", lambda df: 8)
     rows = [("hot", n, 60) for n in range(60)] + [("small", n, 2) for n in (1, 2)]
-    df = frame(spark, rows, "key string, id bigint, group_size bigint")
-    pairs = joins.tiled_pairs(df, ["key"])
+    pairs = tiles.tiled_pairs(frame(spark, rows, f"{KEYED_IDS}, size bigint"), ["key"], "size")
     assert_same_rows(pairs, [("small", 1, 2), *(("hot", *p) for p in combinations(range(60), 2))])
     per_task = [n for _, n in rows_of(pairs.groupBy(F.spark_partition_id()).count())]
     assert max(per_task) < sum(per_task) / 4

@@ -57,6 +57,7 @@ def test_crowded_and_plain_targets_follow_the_same_formula(spark, crowd):
         for n in range(50)
     }
     ratings = {user: own for user, own in ratings.items() if own}
+    ratings |= {f"copy of {user}": own for user, own in list(ratings.items())[:10]}
     asked = [(user, f"b{k}") for user in [*ratings, None] for k in range(0, 16)]
     predictions = fit(spark, ratings).predict(frame(spark, asked, "interactions"), crowd)
     assert_same_rows(predictions, [(*p, brute_force.prediction(ratings, *p)) for p in asked])
@@ -73,6 +74,14 @@ def test_a_business_that_everyone_rates_and_asks_about_is_not_paired_out(spark,
     assert rows_of(summary) == [(60_000, pytest.approx(expected), pytest.approx(expected))]
 
 
+def test_users_with_identical_ratings_are_not_paired_out(spark):
+    users = spark.range(60_000).selectExpr("id AS user_id")
+    rated = "stack(3, 1L, 1D, 2L, 2D, 3L, 4.5D) AS (business_id, stars)"
+    model = NeighbourhoodModel.fit(users.selectExpr("user_id", rated), "user")
+    predictions = model.predict(users.selectExpr("user_id", "3L AS business_id"))
+    assert_same_rows(predictions.groupBy("prediction").count(), [(4.5, 60_000)])
+
+
 def test_cold_starts_stay_null_if_nothing_can_be_predicted(spark):
     requests = frame(spark, [("unseen", "t")], "interactions")
     filled = fill_cold_starts(fit(spark, RATINGS).predict(requests))

@@ -3,7 +3,7 @@ from itertools import combinations
 
 import pytest
 
-from footfall.operators import overlap
+from footfall.operators import overlap, tiles
 from footfall.operators.overlap import SetIndex, Threshold, pairs_involving
 from tests.brute_force import jaccard
 from tests.helpers import assert_same_rows, frame, members_of
@@ -23,8 +23,9 @@ def valued_sets() -> dict[str, dict[str, float]]:
 
 @pytest.fixture
 def members(spark, valued_sets, monkeypatch):
-    """The sets as rows, with the tiers scaled down so that they fill several."""
+    """The sets as rows, with tiers and blocks scaled down so that they fill several."""
     monkeypatch.setattr(overlap, "POPULAR", 3)
+    monkeypatch.setattr(tiles, "BLOCK_ROWS", 16)
     rows = [(name, *item) for name, values in valued_sets.items() for item in values.items()]
     return frame(spark, rows, "id string, element string, value double")
 
@@ -56,10 +57,11 @@ def test_pairs_involving_some_sets(spark, members, valued_sets, threshold, named
     assert_same_rows(result, expected)
 
 
-def test_an_element_in_every_set_does_not_pair_them_all(spark):
+@pytest.mark.parametrize("threshold", [Threshold(2), Threshold(jaccard=0.5)], ids=str)
+def test_an_element_in_every_set_does_not_pair_them_all(spark, threshold):
     # Pairing through the hot element would take twenty billion comparisons.
     members = spark.range(200_000).selectExpr("id", "explode(array(-1, id div 2)) AS element")
-    counts = SetIndex.of(members).pairs(Threshold(2)).groupBy("common").count()
+    counts = SetIndex.of(members).pairs(threshold).groupBy("common").count()
     assert_same_rows(counts, [(2, 100_000)])
 
 

@@ -1,5 +1,8 @@
 """Streams give the batch result, whatever the batching and wherever they are stopped."""
 
+import json
+from datetime import date
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -76,3 +79,17 @@ def test_a_similar_pair_goes_and_comes_back(spark, inbox, tmp_path):
         pq.write_table(table, inbox / f"{number}.parquet")
         pairs = streams.follow_similar_businesses(spark, str(inbox), str(tmp_path / "state"))
         assert_same_rows(pairs, expected)
+
+
+def test_visits_may_arrive_as_csv(spark, inbox, tmp_path):
+    (inbox / "1.csv").write_text("user_id,business_id\na,x\n\nuser_id,business_id\nb,\n")
+    (inbox / "2.csv").write_text("user_id, business_id, stars\nb,x,5\nc,business_id,1\n")
+    links = streams.follow_user_links(spark, 1, f"{inbox}/*.csv", str(tmp_path / "state"))
+    assert_same_rows(links, [("a", "b", 1)])
+
+
+def test_reviews_may_arrive_as_json_lines(spark, inbox, tmp_path):
+    times = {"posted_at": "2022-01-31T23:30:00Z", "loaded_at": "2022-02-03T00:00:00Z"}
+    (inbox / "1.json").write_text(json.dumps({"review_id": "r", "stars": 5, **times}))
+    days = streams.follow_daily_counts(spark, f"{inbox}/*.json", str(tmp_path / "state"))
+    assert_same_rows(days, [(date(2022, 1, 31), 1, 0, 1, 1)])
