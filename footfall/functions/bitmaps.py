@@ -10,12 +10,12 @@ WORDS = ("word_a", "word_b", "word_c", "word_d")
 # The number of bits set in a row's bitmap.
 BITS_SET = f"({' + '.join(f'bit_count({word})' for word in WORDS)})"
 
-# A bound on the overlap of two sets, from their summaries suffixed ``_1`` and ``_2``.
-# A set's ``collisions`` are its elements that fell on a bit which was already set.
-MOST_IN_COMMON = (
-    f"({' + '.join(f'bit_count({word}_1 & {word}_2)' for word in WORDS)}"
-    " + least(collisions_1, collisions_2))"
-)
+# The number of bits set in both of the bitmaps suffixed ``_1`` and ``_2``.
+COMMON_BITS = f"({' + '.join(f'bit_count({word}_1 & {word}_2)' for word in WORDS)})"
+
+# A bound on the overlap of those two sets. A set's ``collisions`` are its elements that
+# fell on a bit which was already set.
+MOST_IN_COMMON = f"({COMMON_BITS} + least(collisions_1, collisions_2))"
 
 
 def bit_of(element: str) -> str:

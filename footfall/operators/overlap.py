@@ -144,7 +144,8 @@ class SetIndex:
         blocks = None
         if self.most_popular > tiles.BLOCK_ROWS:
             crowded = f"popularity > {tiles.BLOCK_ROWS}"
-            blocks = tiles.plan_blocks(smaller.where(crowded), larger.where(crowded), element)
+            sizes = tiles.side_sizes(smaller.where(crowded), larger.where(crowded), element)
+            blocks = tiles.plan_blocks(sizes, element)
         sides = [(smaller, larger)]
         if involving is not None:
             named = partial(lookup, table=involving, on="id", how="left_semi")

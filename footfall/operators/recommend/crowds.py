@@ -14,7 +14,7 @@ from footfall.functions.correlation import FLAT_WEIGHT, MOMENTS, PEARSON_WEIGHT
 from footfall.operators.joins import lookup
 from footfall.operators.recommend.pearson import moments
 from footfall.operators.sets import describe_pairs, shared_elements, summarize_sets
-from footfall.operators.tiles import plan_blocks, tiled_join
+from footfall.operators.tiles import plan_blocks, side_sizes, tiled_join
 from footfall.scratch import materialize
 
 _REQUEST = ["id", "element"]
@@ -34,7 +34,8 @@ def crowd_votes(asked: DataFrame, vectors: DataFrame) -> DataFrame:
         F.expr("max(struct(n, bridge, value, deviation)) AS widest")
     )
     narrow = materialize(lookup(routes, widest, _REQUEST).where("bridge <> widest.bridge"))
-    met = tiled_join(narrow, crossers, _SPAN, plan_blocks(narrow, crossers, _SPAN))
+    blocks = plan_blocks(side_sizes(narrow, crossers, _SPAN), _SPAN)
+    met = tiled_join(narrow, crossers, _SPAN, blocks)
     bulk = widest.selectExpr(*_REQUEST, f"{FLAT_WEIGHT}D AS weight", "widest.deviation", "widest.n")
     return bulk.unionByName(_single_votes(met, vectors))
 

@@ -16,12 +16,20 @@ from typing import Self
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from footfall.functions import bitmaps
 from footfall.functions.correlation import FLAT_WEIGHT
-from footfall.operators.joins import lookup, task_count
+from footfall.operators.joins import lookup
 from footfall.operators.overlap import SetIndex, Threshold
 from footfall.operators.recommend.crowds import crowd_votes
 from footfall.operators.recommend.pearson import ROLES, rating_vectors, weights_of
-from footfall.operators.sets import both_directions, digest, summarize_sets, with_leaders
+from footfall.operators.sets import (
+    both_directions,
+    describe_pairs,
+    digest,
+    summarize_sets,
+    with_leaders,
+)
+from footfall.operators.tiles import plan_blocks, tiled_join
 from footfall.scratch import materialize, materialize_measured
 
 # Predictions are clamped to this range.
@@ -30,6 +38,9 @@ LOWEST, HIGHEST = 0, 5
 # A target with more requests and more raters than this is crowded. For any other,
 # pairing requests with raters gives at most this many rows per input row.
 CROWD = 256
+# The weight of two subjects who both have more ratings than this is computed only once.
+# Any other is cheaper to compute anew for each request than to share between requests.
+PROLIFIC = 256
 
 
 @dataclass(frozen=True)
@@ -44,6 +55,7 @@ class NeighbourhoodModel:
     targets: DataFrame
     vectors: DataFrame
     summaries: DataFrame
+    most_ratings: int
 
     @classmethod
     def fit(cls, ratings: DataFrame, kind: str) -> Self:
@@ -57,23 +69,24 @@ class NeighbourhoodModel:
             .withColumn("id", F.monotonically_increasing_id())
         )
         classes = materialize(with_leaders(ids.where("is_subject")))
-        subjects = classes.selectExpr("key", "leader AS id", "size", "mean")
+        subjects = classes.selectExpr("key", "leader AS id", "mean")
         targets = ids.where("NOT is_subject").selectExpr("key", "id AS element", "size AS raters")
         led = lookup(rows, classes.where("id = leader"), {"subject": "key"})
         coded = lookup(led, targets, {"target": "key"})
         vectors = materialize(coded.select("id", "element", "value", "copies"))
-        return cls(kind, subjects, targets, vectors, materialize(summarize_sets(vectors)))
+        summaries, most = materialize_measured(summarize_sets(vectors), "coalesce(max(size), 0)")
+        return cls(kind, subjects, targets, vectors, summaries, most)
 
     def predict(self, requests: DataFrame, crowd: int = CROWD) -> DataFrame:
         """Add a ``prediction`` to each request; null if its subject has no ratings."""
         asked = self._asked(requests)
         demand = asked.groupBy("element").agg(F.count("*").alias("askers"))
-        crowded = f"askers > {crowd} AND raters > {crowd} AND raters > size"
+        described = lookup(lookup(asked, demand, "element"), self.summaries, "id")
+        crowded = f"askers > {crowd} AND raters > {crowd} AND raters > size AS crowded"
         asked, n_crowded = materialize_measured(
-            lookup(asked, demand, "element").selectExpr("id", "element", f"{crowded} AS crowded"),
-            "count_if(crowded)",
+            described.selectExpr("*", crowded), "count_if(crowded)"
         )
-        votes = self._votes(lookup(asked.where("NOT crowded"), self._raters(), "element"))
+        votes = self._votes(self._neighbours(asked.where("NOT crowded")))
         if n_crowded:
             votes = votes.unionByName(crowd_votes(asked.where("crowded"), self.vectors))
         return self._answer(requests, votes).drop("n_neighbours")
@@ -82,13 +95,14 @@ class NeighbourhoodModel:
         """Add ``n_neighbours, prediction``, taking only others with mostly the same ratings."""
         pairs = SetIndex.of(self.vectors).pairs(Threshold(jaccard=min_jaccard))
         similar = both_directions(pairs).union(self.summaries.select("id", "id"))
-        sought = lookup(self._asked(requests), similar.toDF("id", "neighbour"), "id")
-        found = lookup(sought, self._raters(), ["neighbour", "element"])
-        others = found.withColumn("copies", F.expr("copies - int(neighbour = id)"))
-        return self._answer(requests, self._votes(materialize(others.where("copies > 0"))))
-
-    def _raters(self) -> DataFrame:
-        return self.vectors.withColumnRenamed("id", "neighbour")
+        sought = lookup(self._asked(requests).withColumnRenamed("id", "id_1"), similar, "id_1")
+        others = (
+            lookup(sought, self.vectors, {"id_2": "id", "element": "element"})
+            .selectExpr("*", "value AS value_2", "copies - int(id_1 = id_2) AS copies_2")
+            .where("copies_2 > 0")
+        )
+        neighbours = describe_pairs(materialize(others), self.summaries)
+        return self._answer(requests, self._votes(neighbours))
 
     def _coded(self, requests: DataFrame, how: str) -> DataFrame:
         """Each request, packed into ``request``, with the codes of its subject and target."""
@@ -98,24 +112,27 @@ class NeighbourhoodModel:
         return lookup(known, self.targets, {target: "key"}, how)
 
     def _asked(self, requests: DataFrame) -> DataFrame:
-        return self._coded(requests, "inner").select("id", "element", "size", "raters").distinct()
+        return self._coded(requests, "inner").select("id", "element", "raters").distinct()
+
+    def _neighbours(self, asked: DataFrame) -> DataFrame:
+        """Each subject ``id_1`` with the raters ``id_2`` of its target that it may overlap."""
+        sizes = asked.selectExpr("element", "askers AS rows_1", "raters AS rows_2").distinct()
+        raters = lookup(self.vectors, self.summaries, "id")
+        met = tiled_join(asked, raters, ["element"], plan_blocks(sizes, ["element"]))
+        return met.where(f"{bitmaps.COMMON_BITS} > 0")
 
     def _votes(self, neighbours: DataFrame) -> DataFrame:
-        """Weigh rows ``id, element, neighbour, value, copies``, computing each weight once.
-
-        A vote stands for ``n`` neighbours of the same ``weight`` and has the sum of their
-        deviations.
-        """
-        neighbours = neighbours.withColumnsRenamed({"id": "id_1", "neighbour": "id_2"})
-        pairs = neighbours.select("id_1", "id_2")
-        pairs = pairs.repartition(task_count(pairs), "id_1", "id_2").distinct()
-        weights = weights_of(pairs, self.vectors, self.summaries)
-        return lookup(neighbours, weights, ["id_1", "id_2"]).selectExpr(
-            "id_1 AS id",
-            "element",
-            "weight",
-            "copies * (value - mean_2) AS deviation",
-            "copies AS n",
+        """Each vote stands for ``n`` neighbours of one ``weight`` and sums their ``deviation``."""
+        carried = ["target", "rating", "n"]
+        rows = neighbours.withColumnsRenamed(dict(zip(["element", "value_2", "copies_2"], carried)))
+        costly = f"size_1 > {PROLIFIC} AND size_2 > {PROLIFIC}"
+        weighed = weights_of(rows.where(f"NOT ({costly})"), self.vectors, carried)
+        if self.most_ratings > PROLIFIC:
+            rows = materialize(rows.where(costly))
+            weights = weights_of(rows.dropDuplicates(["id_1", "id_2"]), self.vectors)
+            weighed = weighed.union(lookup(rows, weights, ["id_1", "id_2"]).select(weighed.columns))
+        return weighed.selectExpr(
+            "id_1 AS id", "target AS element", "weight", "n * (rating - mean_2) AS deviation", "n"
         )
 
     def _answer(self, requests: DataFrame, votes: DataFrame) -> DataFrame:

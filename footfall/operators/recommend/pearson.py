@@ -1,12 +1,14 @@
 """Pearson weights between users, or between businesses, over their common ratings only."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.correlation import MOMENTS, PEARSON_WEIGHT
 from footfall.operators.overlap import SetIndex, Threshold
 from footfall.operators.recommend.ratings import rating_matrix
-from footfall.operators.sets import describe_pairs, shared_elements
+from footfall.operators.sets import shared_elements
 from footfall.scratch import materialize
 
 # For each kind of neighbour: the column that is compared, and the one it is compared over.
@@ -24,10 +26,13 @@ def all_weights(vectors: DataFrame, min_common: int = 2) -> DataFrame:
     return _weights(SetIndex.of(vectors).pairs(Threshold(common=min_common), MOMENTS))
 
 
-def weights_of(pairs: DataFrame, vectors: DataFrame, summaries: DataFrame) -> DataFrame:
-    """Weights of those distinct ``id_1, id_2`` pairs that have a rating in common."""
-    co_rated = shared_elements(describe_pairs(pairs, summaries), vectors)
-    return _weights(co_rated.groupBy("id_1", "id_2").agg(*moments()))
+def weights_of(pairs: DataFrame, vectors: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Weights of those ``pairs``, with their summaries, that have a rating in common.
+
+    Rows must differ in ``id_1, id_2`` or in the columns to ``keep``.
+    """
+    co_rated = shared_elements(pairs, vectors.select("id", "element", "value"), keep)
+    return _weights(co_rated.groupBy("id_1", "id_2", *keep).agg(*moments()), keep)
 
 
 def moments() -> list[Column]:
@@ -36,7 +41,7 @@ def moments() -> list[Column]:
     return [F.expr("count(*) AS common"), *sums]
 
 
-def _weights(summed: DataFrame) -> DataFrame:
+def _weights(summed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return summed.selectExpr(
         "id_1",
         "id_2",
@@ -44,4 +49,5 @@ def _weights(summed: DataFrame) -> DataFrame:
         "sum_1 / common AS mean_1",
         "sum_2 / common AS mean_2",
         f"{PEARSON_WEIGHT} AS weight",
+        *keep,
     )

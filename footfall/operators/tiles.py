@@ -18,17 +18,19 @@ BLOCK_ROWS = 1024
 MAX_BLOCKS = 256
 
 
-def plan_blocks(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame | None:
+def side_sizes(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Each group's number of rows on the left and on the right, as ``rows_1, rows_2``."""
+    sides = left.selectExpr(*on, "1 AS side").union(right.selectExpr(*on, "2"))
+    return sides.groupBy(*on).agg(*(F.expr(f"count_if(side = {n}) AS rows_{n}") for n in (1, 2)))
+
+
+def plan_blocks(sizes: DataFrame, on: Sequence[str]) -> DataFrame | None:
     """``blocks_1, blocks_2`` for each group that needs cutting, or None if none does.
 
-    Rows that are known to lie in small groups may be left out.
+    ``sizes`` is as :func:`side_sizes` gives it. Groups known to be small may be left out.
     """
-    sides = left.selectExpr(*on, "1 AS side").union(right.selectExpr(*on, "2"))
-    blocks = (
-        F.expr(f"least(ceil(count_if(side = {n}) / {BLOCK_ROWS}), {MAX_BLOCKS}) AS blocks_{n}")
-        for n in (1, 2)
-    )
-    large = sides.groupBy(*on).agg(*blocks).where("blocks_1 > 1 OR blocks_2 > 1")
+    blocks = (f"least(ceil(rows_{n} / {BLOCK_ROWS}), {MAX_BLOCKS}) AS blocks_{n}" for n in (1, 2))
+    large = sizes.selectExpr(*on, *blocks).where("blocks_1 > 1 OR blocks_2 > 1")
     stored, count = materialize_measured(large)
     return stored if count else None
 
@@ -62,5 +64,6 @@ def tiled_join(
 
 def tiled_pairs(rows: DataFrame, on: Sequence[str], group_size: str) -> DataFrame:
     """Match the rows of each group as ``id_1 < id_2``; a column holds the ``group_size``."""
-    large, rows = rows.where(f"{group_size} > {BLOCK_ROWS}"), rows.drop(group_size)
-    return tiled_join(rows, rows, on, plan_blocks(large, large, on)).where("id_1 < id_2")
+    sizes = rows.selectExpr(*on, f"{group_size} AS rows_1", f"{group_size} AS rows_2").distinct()
+    rows = rows.drop(group_size)
+    return tiled_join(rows, rows, on, plan_blocks(sizes, on)).where("id_1 < id_2")

@@ -22,6 +22,7 @@ UNSCALABLE = ["CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"]
 # Summaries keep their fixed rows.
 FIXED_ROWS = {
     reviews.review_profile: 1,
+    reviews.approx_distinct_counts: 1,
     streams.stream_review_profile: 1,
     recommend.neighbourhood_prediction_errors: 2,
     graph.graph_summary_by_threshold: 4,

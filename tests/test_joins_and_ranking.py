@@ -44,7 +44,7 @@ def test_tiles_are_cut_to_the_size_of_each_side(spark, monkeypatch):
         frame(spark, [(key, n) for key in sizes for n in range(sizes[key][side])], KEYED_IDS)
         for side in (0, 1)
     )
-    blocks = tiles.plan_blocks(left, right, ["key"])
+    blocks = tiles.plan_blocks(tiles.side_sizes(left, right, ["key"]), ["key"])
     assert_same_rows(blocks, [("wide", 1, 6), ("both", 3, 2), ("one-sided", 0, 6)])
     result = tiles.tiled_join(left, right, ["key"], blocks)
     assert_same_rows(result, rows_of(left.join(right.toDF("key", "other"), "key")))

@@ -2,6 +2,8 @@ import random
 
 import pytest
 
+from footfall.operators import tiles
+from footfall.operators.recommend import neighbourhood
 from footfall.operators.recommend.neighbourhood import NeighbourhoodModel
 from footfall.operators.recommend.ratings import fill_cold_starts
 from tests import brute_force
@@ -48,8 +50,10 @@ def test_uncorrelated_neighbours_leave_the_mean(spark, crowd):
     assert_same_rows(model.predict(requests, crowd), [("P", "t", 2.2)])
 
 
-@pytest.mark.parametrize("crowd", [0, 12, 1000])
-def test_crowded_and_plain_targets_follow_the_same_formula(spark, crowd):
+@pytest.mark.parametrize(("crowd", "prolific"), [(0, 100), (12, 3), (1000, 100)])
+def test_every_route_to_a_vote_follows_the_same_formula(spark, monkeypatch, crowd, prolific):
+    monkeypatch.setattr(neighbourhood, "PROLIFIC", prolific)
+    monkeypatch.setattr(tiles, "BLOCK_ROWS", 8)
     rng = random.Random(4)
     stars = [1.0, 2.5, 3.3, 3.3, 4.0, 5.0]
     ratings = {
