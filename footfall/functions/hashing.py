@@ -9,6 +9,8 @@ MERSENNE_PRIME = 2**31 - 1
 
 
 class LinearHash(NamedTuple):
+    """The multiplier and the modulus must have no common factor."""
+
     multiplier: int
     offset: int
     modulus: int

@@ -33,7 +33,7 @@ def recall_by_tenth(members: DataFrame, family: Sequence[LinearHash]) -> DataFra
         )
 
     signed = minhash.signatures(minhash.code_in_order(leaders.members_with()), family)
-    candidates = minhash.candidate_pairs(signed).select("id_1", "id_2")
+    candidates = minhash.candidate_pairs(signed, family).select("id_1", "id_2")
     caught = with_copies(count_overlaps(candidates, leaders))
     close = with_copies(leaders.pairs(Threshold(common=2)))
     meetings = _meetings(leaders.members_with("size", "copies"))

@@ -1,15 +1,15 @@
 """MinHash summaries of sets, and locality-sensitive hashing by bands (Broder, 1997)."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.hashing import MERSENNE_PRIME, LinearHash
 from footfall.operators.joins import lookup, task_count
 from footfall.operators.ranking import dense_codes, top_per_group
 from footfall.operators.sets import describe_pairs
-from footfall.operators.tiles import tiled_pairs
+from footfall.operators.tiles import plan_blocks, tiled_join
 from footfall.scratch import materialize
 
 ROWS_PER_BAND = 2
@@ -37,37 +37,48 @@ def signatures(coded: DataFrame, family: Sequence[LinearHash]) -> DataFrame:
     )
 
 
-def band_rows(signed: DataFrame, rows: int = ROWS_PER_BAND) -> DataFrame:
-    """``id, band, hash_1, ...``: every signature cut into bands of ``rows`` values."""
-    bands = signed.repartition(task_count(signed), "id").selectExpr(
-        "*", f"explode(sequence(0, int(size(signature) div {rows}) - 1)) AS band"
-    )
-    hashes = (f"signature[band * {rows} + {row}] AS hash_{row + 1}" for row in range(rows))
-    return bands.selectExpr("id", "band", *hashes)
-
-
 def shared_buckets(signed: DataFrame, rows: int = ROWS_PER_BAND) -> DataFrame:
-    """The buckets with two or more sets, each listed whole in ``ids``, for inspection."""
-    bands = band_rows(signed, rows)
-    buckets = bands.groupBy(*bands.columns[1:]).agg(F.expr("sort_array(collect_list(id)) AS ids"))
-    return buckets.where("size(ids) > 1")
+    """``band, hash_1, ..., ids``: the buckets with two or more sets, listed for inspection."""
+    hashes = (F.expr(f"signature[band * {rows} + {row}] AS hash_{row + 1}") for row in range(rows))
+    ids = F.sort_array(F.collect_list("id")).alias("ids")
+    return _by_band(signed, rows).groupBy("band", *hashes).agg(ids).where("size(ids) > 1")
 
 
-def candidate_pairs(signed: DataFrame, rows: int = ROWS_PER_BAND) -> DataFrame:
+def candidate_pairs(
+    signed: DataFrame, family: Sequence[LinearHash], rows: int = ROWS_PER_BAND
+) -> DataFrame:
     """``id_1 < id_2, n_bands`` for the sets that agree on at least one band."""
-    agreements = band_agreements(signed, rows)
-    return agreements.groupBy("id_1", "id_2").agg(F.expr("int(count(*)) AS n_bands"))
+    agreements = band_agreements(signed, family, rows)
+    return agreements.groupBy("id_1", "id_2").agg(F.expr("int(sum(n_bands)) AS n_bands"))
+
 
+def band_agreements(
+    signed: DataFrame, family: Sequence[LinearHash], rows: int, details: DataFrame | None = None
+) -> DataFrame:
+    """Rows ``id_1 < id_2, n_bands`` that add up to each pair's agreeing bands, with ``details``.
+
+    Two minima agree exactly if they come from the same code, and the same codes tend to win
+    in many bands. So sets are joined once on a band's winning codes, with a bit for each
+    band that those codes win, instead of once per band.
+    """
+    winners = [f"winner_{row}" for row in range(rows)]
+    words = [f"bands_from_{start}" for start in range(0, len(family) // rows, 64)]
+    masks = (
+        F.expr(f"bit_or(if(band >> 6 = {place}, 1L << (band & 63), 0L)) AS {word}")
+        for place, word in enumerate(words)
+    )
+    codes = {name: _winning_code(family, f"band * {rows} + {n}") for n, name in enumerate(winners)}
+    bands = _by_band(signed, rows).withColumns(codes)
+    wins = materialize(bands.groupBy("id", *winners).agg(*masks))
 
-def band_agreements(signed: DataFrame, rows: int, details: DataFrame | None = None) -> DataFrame:
-    """A row ``id_1 < id_2`` per band on which two sets agree, with their ``details`` by ``id``."""
-    bands = band_rows(materialize(signed), rows)
-    bucket = bands.columns[1:]
-    sizes = bands.groupBy(*bucket).agg(F.count("*").alias("group_size"))
-    sharing = materialize(lookup(bands, materialize(sizes.where("group_size > 1")), bucket))
+    sizes = wins.groupBy(*winners).agg(F.count("*").alias("rows_1")).where("rows_1 > 1")
+    sizes = materialize(sizes.selectExpr("*", "rows_1 AS rows_2"))
+    sharing = lookup(wins, sizes, winners, "left_semi")
     if details is not None:
         sharing = lookup(sharing, details, "id")
-    return tiled_pairs(sharing, bucket, "group_size")
+    n_bands = " + ".join(f"bit_count({word}_1 & {word}_2)" for word in words)
+    met = tiled_join(sharing, sharing, winners, plan_blocks(sizes, winners))
+    return met.selectExpr("*", f"{n_bands} AS n_bands").where("n_bands > 0 AND id_1 < id_2")
 
 
 def bottom_sketches(members: DataFrame, k: int = SKETCH_SIZE) -> DataFrame:
@@ -90,3 +101,20 @@ def estimate_jaccard(pairs: DataFrame, sketches: DataFrame, k: int = SKETCH_SIZE
         .selectExpr("*", f"{sample} AS sample")
         .selectExpr(*pairs.columns, f"array_size({in_both}) / array_size(sample) AS estimate")
     )
+
+
+def _by_band(signed: DataFrame, rows: int) -> DataFrame:
+    """Each signature once per ``band`` of ``rows`` values."""
+    bands = f"sequence(0, int(size(signature) div {rows}) - 1)"
+    return signed.repartition(task_count(signed), "id").selectExpr("*", f"explode({bands}) AS band")
+
+
+def _winning_code(family: Sequence[LinearHash], place: str) -> Column:
+    """Undo the hash at a ``place`` of the signature, giving the code modulo that hash's modulus."""
+
+    def pick(values: Iterable[int]) -> str:
+        return f"array({', '.join(map(str, values))})[{place}]"
+
+    offset, modulus = pick(h.offset for h in family), pick(h.modulus for h in family)
+    inverse = pick(pow(h.multiplier, -1, h.modulus) for h in family)
+    return F.expr(f"pmod((signature[{place}] - {offset}) * {inverse}, {modulus})")

@@ -16,7 +16,7 @@ from footfall.operators.joins import lookup, suffixed
 from footfall.operators.overlap import JACCARD, SetIndex, Threshold
 from footfall.operators.ranking import top_per_group
 from footfall.operators.sets import both_directions, describe_pairs, shared_elements, summarize_sets
-from footfall.operators.tiles import tiled_pairs
+from footfall.operators.tiles import plan_blocks, tiled_join
 from footfall.scratch import materialize
 
 
@@ -37,10 +37,10 @@ def similar_pairs_by_lsh(
     With the default 100 bands of 2 rows, a pair at 0.5 is missed once in 3e12 times.
     """
     classes, leaders = SetIndex.of(members).without_copies()
-    coded = minhash.code_by_hash(leaders.members_with())
-    signed = minhash.signatures(coded, family or random_family())
+    family = family or random_family()
+    signed = minhash.signatures(minhash.code_by_hash(leaders.members_with()), family)
     bound = Threshold(jaccard=threshold)
-    agreements = minhash.band_agreements(signed, rows, leaders.sets)
+    agreements = minhash.band_agreements(signed, family, rows, leaders.sets)
     candidates = agreements.where(bound.met_by(bitmaps.MOST_IN_COMMON)).select("id_1", "id_2")
     matches = count_overlaps(candidates.distinct(), leaders).where(bound.met_by("common"))
     return _expand_copies(matches.selectExpr("id_1", "id_2", f"{JACCARD} AS similarity"), classes)
@@ -132,5 +132,7 @@ def _expand_copies(leader_pairs: DataFrame, classes: DataFrame) -> DataFrame:
     between = between.selectExpr(
         "least(copy_1, copy_2) AS id_1", "greatest(copy_1, copy_2) AS id_2", "similarity"
     )
-    within = tiled_pairs(classes.where("copies > 1"), ["leader"], "copies")
-    return between.union(within.selectExpr("id_1", "id_2", "1D AS similarity"))
+    copied = classes.where("copies > 1")
+    sizes = copied.where("id = leader").selectExpr("leader", "copies AS rows_1", "copies AS rows_2")
+    within = tiled_join(copied, copied, ["leader"], plan_blocks(sizes, ["leader"]))
+    return between.union(within.where("id_1 < id_2").selectExpr("id_1", "id_2", "1D AS similarity"))

@@ -60,10 +60,3 @@ def tiled_join(
 
     joined = spread(left, 1, 2).join(spread(right, 2, 1).hint("merge"), key)
     return joined.drop("block_1", "block_2")
-
-
-def tiled_pairs(rows: DataFrame, on: Sequence[str], group_size: str) -> DataFrame:
-    """Match the rows of each group as ``id_1 < id_2``; a column holds the ``group_size``."""
-    sizes = rows.selectExpr(*on, f"{group_size} AS rows_1", f"{group_size} AS rows_2").distinct()
-    rows = rows.drop(group_size)
-    return tiled_join(rows, rows, on, plan_blocks(sizes, on)).where("id_1 < id_2")

@@ -78,7 +78,7 @@ def lsh_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lsh_candidate_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of businesses that share a band, before any exact comparison."""
-    candidates = minhash.candidate_pairs(_signatures(spark, data_dir))
+    candidates = minhash.candidate_pairs(_signatures(spark, data_dir), stepped_family())
     return candidates.toDF("business_id_1", "business_id_2", "n_bands")
 
 

@@ -53,8 +53,9 @@ def test_tiles_are_cut_to_the_size_of_each_side(spark, monkeypatch):
 def test_tiles_hold_each_pair_once_and_spread_a_hot_group(spark, monkeypatch):
     monkeypatch.setattr(tiles, "BLOCK_ROWS", 5)
     monkeypatch.setattr(tiles, "task_count", lambda df: 8)
-    rows = [("hot", n, 60) for n in range(60)] + [("small", n, 2) for n in (1, 2)]
-    pairs = tiles.tiled_pairs(frame(spark, rows, f"{KEYED_IDS}, size bigint"), ["key"], "size")
+    rows = frame(spark, [("small", 1), ("small", 2), *(("hot", n) for n in range(60))], KEYED_IDS)
+    blocks = tiles.plan_blocks(tiles.side_sizes(rows, rows, ["key"]), ["key"])
+    pairs = tiles.tiled_join(rows, rows, ["key"], blocks).where("id_1 < id_2")
     assert_same_rows(pairs, [("small", 1, 2), *(("hot", *p) for p in combinations(range(60), 2))])
     per_task = [n for _, n in rows_of(pairs.groupBy(F.spark_partition_id()).count())]
     assert max(per_task) < sum(per_task) / 4

@@ -1,4 +1,6 @@
-from itertools import combinations
+import random
+from itertools import batched, combinations
+from operator import eq
 
 import pytest
 from hypothesis import given
@@ -60,6 +62,21 @@ def test_signatures_take_the_minimum_after_the_modulus(spark):
     assert_same_rows(signed, [("a", 3, [1, 0]), ("b", 1, [3, 3])])
 
 
+@pytest.mark.parametrize("rows", [1, 3])
+def test_candidates_count_agreeing_bands_even_where_hashes_collide(spark, rows):
+    rng = random.Random(14)
+    family = [LinearHash(rng.randrange(1, 7), n, rng.choice([7, 11, 101])) for n in range(150)]
+    codes = {name: rng.sample(range(200), rng.randint(1, 4)) for name in range(25)}
+    bands = {
+        name: list(batched((min((a * x + b) % m for x in own) for a, b, m in family), rows))
+        for name, own in codes.items()
+    }
+    counts = [(a, b, sum(map(eq, bands[a], bands[b]))) for a, b in combinations(codes, 2)]
+    coded = frame(spark, [(n, code) for n in codes for code in codes[n]], "id bigint, code bigint")
+    result = minhash.candidate_pairs(minhash.signatures(coded, family), family, rows)
+    assert_same_rows(result, [row for row in counts if row[2]])
+
+
 def test_sketches_of_large_sets_are_bounded_and_close(spark):
     spans = {"a": (0, 6000), "copy": (0, 6000), "b": (2000, 8000), "c": (0, 600), "d": (9000, 9900)}
     sets = {name: set(map(str, range(*span))) for name, span in spans.items()}
