@@ -45,6 +45,7 @@ def connected_components(edges: DataFrame, max_task_edges: int = MAX_TASK_EDGES)
     while n_edges > max_task_edges:
         merges.append(materialize(_choose_parents(forest, seed=len(merges))))
         forest, n_edges = forest_of(contracted(forest, merges[-1], "parent").distinct())
+    # What is left has been counted and fits in one task.
     labels = materialize(labelled(forest.coalesce(1)))
     if not merges:
         return labels

@@ -97,6 +97,7 @@ class _Level:
         return _Level(*materialize_measured(between), volumes, self.n_ends, self.depth + 1)
 
     def _finish_in_task(self) -> DataFrame:
+        """Only for a contracted level whose edges have been counted and fit in one task."""
         rows = arcs(self.edges, "weight").join(self.volumes, "vertex")
         kernel = partial(louvain_kernel.merge_communities, n_ends=self.n_ends)
         schema = rows.selectExpr("vertex", "vertex AS community").schema

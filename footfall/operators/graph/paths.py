@@ -17,8 +17,8 @@ from footfall.operators.graph.structure import arcs, degrees
 from footfall.operators.joins import lookup, task_count, union_all
 from footfall.scratch import materialize, materialize_measured
 
-# A copy of a component gets sources until sources times edges reach TASK_WORK, and
-# never fewer than MIN_TASK_SOURCES, so that shipping the copy pays.
+# So that shipping it pays, a copy of a component gets at least MIN_TASK_SOURCES, and enough
+# for sources times edges to reach TASK_WORK. There are never more copies than tasks.
 TASK_WORK = 1_000_000
 MIN_TASK_SOURCES = 64
 
@@ -95,7 +95,8 @@ def search_in_tasks(
     ``columns`` are SQL expressions with the names and types of the kernel's output.
     """
     per_task = f"greatest({MIN_TASK_SOURCES}, {TASK_WORK} / n_edges)"
-    shares = f"greatest(1, ceil({sources.expected_count()} / {per_task}))"
+    tasks = task_count(edges)
+    shares = f"greatest(1, least({tasks}, ceil({sources.expected_count()} / {per_task})))"
     marks = (
         f"{sources.includes(end)} AND pmod(hash({end}), {shares}) = share AS from_{end}"
         for end in ("src", "dst")
@@ -103,7 +104,7 @@ def search_in_tasks(
     return (
         edges.selectExpr("*", f"explode(sequence(0, {shares} - 1)) AS share")
         .selectExpr("component", "share", "src", "dst", *marks)
-        .repartition(task_count(edges), "component", "share")
+        .repartition(tasks, "component", "share")
         .groupBy("component", "share")
         .applyInArrow(kernel, edges.selectExpr(*columns).schema)
     )

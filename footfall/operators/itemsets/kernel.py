@@ -1,7 +1,7 @@
 """Task code: depth-first mining of the small branches of the itemset search (Eclat)."""
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import islice
 
 import pyarrow as pa
@@ -12,18 +12,20 @@ _OUTPUT_ROWS = 50_000
 def mine_branches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Expand rows of ``..., needed, occurrences`` into rows of ``..., suffix, support``.
 
-    ``occurrences`` lists a branch's ``(item, basket)`` pairs. Every set of its items
-    that lies in ``needed`` of its baskets gives a row.
+    ``occurrences`` lists a branch's ``(item, basket, copies of that basket)``. Every set of
+    its items that lies in ``needed`` baskets gives a row.
     """
     for batch in batches:
         occurrences = batch["occurrences"]
-        items, baskets = (field.dictionary_encode() for field in occurrences.flatten().flatten())
-        pairs = zip(items.indices.to_numpy().tolist(), baskets.indices.to_numpy().tolist())
+        items, baskets, copies = occurrences.flatten().flatten()
+        items = items.dictionary_encode()
+        columns = items.indices, baskets.dictionary_encode().indices, copies
+        triples = zip(*(column.to_numpy().tolist() for column in columns))
         branches = zip(occurrences.value_lengths().to_pylist(), batch["needed"].to_pylist())
         found = (
             (row, suffix, support)
             for row, (length, needed) in enumerate(branches)
-            for suffix, support in _grow((), _bitsets(islice(pairs, length)), needed)
+            for suffix, support in _mine(islice(triples, length), needed)
         )
         keys = batch.drop_columns(["needed", "occurrences"])
         while chunk := list(islice(found, _OUTPUT_ROWS)):
@@ -37,21 +39,23 @@ def mine_branches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             )
 
 
-def _bitsets(pairs: Iterator[tuple[int, int]]) -> list[tuple[int, int]]:
-    """Each item with the set of its baskets, as the bits of an integer."""
+def _mine(occurrences: Iterable[tuple[int, int, int]], needed: int) -> Iterator[tuple[tuple, int]]:
+    """Itemsets and their supports. A set of baskets is held as the bits of an integer."""
     places: dict[int, int] = {}
-    bitsets: dict[int, int] = defaultdict(int)
-    for item, basket in pairs:
-        bitsets[item] |= 1 << places.setdefault(basket, len(places))
-    return list(bitsets.items())
-
-
-def _grow(
-    stem: tuple[int, ...], extensions: list[tuple[int, int]], needed: int
-) -> Iterator[tuple[tuple[int, ...], int]]:
-    for place, (item, baskets) in enumerate(extensions):
-        itemset = (*stem, item)
-        yield itemset, baskets.bit_count()
-        shared = ((other, baskets & others) for other, others in extensions[place + 1 :])
-        if frequent := [entry for entry in shared if entry[1].bit_count() >= needed]:
-            yield from _grow(itemset, frequent, needed)
+    by_item, by_copies = defaultdict(int), defaultdict(int)
+    for item, basket, copies in occurrences:
+        bit = 1 << places.setdefault(basket, len(places))
+        by_item[item] |= bit
+        by_copies[copies] |= bit
+
+    def support(baskets: int) -> int:
+        return sum(copies * (baskets & bits).bit_count() for copies, bits in by_copies.items())
+
+    def grow(stem: tuple, extensions: list[tuple[int, int]]) -> Iterator[tuple[tuple, int]]:
+        for place, (item, baskets) in enumerate(extensions):
+            itemset = (*stem, item)
+            yield itemset, support(baskets)
+            shared = ((other, baskets & others) for other, others in extensions[place + 1 :])
+            yield from grow(itemset, [entry for entry in shared if support(entry[1]) >= needed])
+
+    return grow((), list(by_item.items()))

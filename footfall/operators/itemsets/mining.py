@@ -3,12 +3,13 @@
 The search space is a tree. The branch of an item holds the baskets with that item,
 reduced to the more common items that are frequent together with it, and is a smaller
 mining problem of the same kind (Zaki, 2000). Joins split the problem into branches, and
-split again any branch that is too large for a task; tasks finish the rest. A popular
-item comes last in that order and so has next to no branch of its own. Neither a basket
-nor the list of frequent items ever has to fit on one machine.
+tasks finish those that are small. In a large branch equal baskets are merged, and if
+that is not enough it is split again. A popular item comes last in that order and so has
+next to no branch of its own. Neither a basket nor the list of frequent items ever has
+to fit on one machine.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from footfall.operators.itemsets import kernel
 from footfall.operators.joins import lookup, task_count, union_all
 from footfall.operators.overlap import SetIndex, Threshold
+from footfall.operators.sets import digest, leaders_of
 from footfall.operators.shipping import ship_with_tasks
 from footfall.scratch import materialize, materialize_measured
 
@@ -56,25 +58,52 @@ def frequent_itemsets(
     Each value of the ``by`` columns is mined on its own, and ``min_support`` may name
     one of them.
     """
-    singles = frequent_items(baskets, min_support, by)
-    found = [singles.selectExpr(*by, "array(item) AS path", "support")]
-    problem = [*by, "stem"]
-    branch = [*problem, "head"]
     rows = baskets.selectExpr("*", "slice(array(item), 1, 0) AS stem")
+    found = union_all(_search(rows, min_support, [*by, "stem"], max_branch_rows))
+    itemsets = found.selectExpr("*", "sort_array(concat(stem, suffix)) AS itemset")
+    return itemsets.selectExpr(*by, "itemset", "size(itemset) AS size", "support")
+
+
+def _search(
+    rows: DataFrame, min_support: int | str, problem: list[str], max_rows: int
+) -> Iterator[DataFrame]:
+    """Tables of the frequent ``suffix`` and ``support`` for each problem's ``stem``."""
+    branch = [*problem, "head"]
     while True:
+        singles = frequent_items(rows, min_support, problem)
+        yield singles.selectExpr(*problem, "array(item) AS suffix", "support")
+
         pairs = materialize(_oriented_pairs(rows, min_support, problem))
-        sizes = pairs.groupBy(*branch).agg(F.sum("support").alias("n_rows"))
-        oversized, n_oversized = materialize_measured(sizes.where(f"n_rows > {max_branch_rows}"))
-        small = lookup(pairs, oversized, branch, "left_anti") if n_oversized else pairs
-        found.append(_finish_in_tasks(_occurrences(small, rows, problem), min_support, problem))
-        if not n_oversized:
-            break
+        small, oversized = _set_aside(pairs, branch, f"sum(support) > {max_rows}")
+        unmerged = _occurrences(small, rows, problem).selectExpr("*", "1L AS copies")
+        yield _finish_in_tasks(unmerged, min_support, problem)
+        if oversized is None:
+            return
+
         large = lookup(pairs, oversized, branch, "left_semi")
-        found.append(large.selectExpr(*by, "concat(stem, array(head, item)) AS path", "support"))
         rows = materialize(_occurrences(large, rows, problem))
-    return union_all(found).selectExpr(
-        *by, "sort_array(path) AS itemset", "size(path) AS size", "support"
+        merged = materialize(_merge_equal_baskets(rows, problem))
+        small, oversized = _set_aside(merged, problem, f"count(*) > {max_rows}")
+        yield _finish_in_tasks(small, min_support, problem)
+        if oversized is None:
+            return
+        rows = materialize(lookup(rows, oversized, problem, "left_semi"))
+
+
+def _set_aside(df: DataFrame, key: list[str], too_large: str) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of the groups that fit in a task, and the keys of the others if there are any."""
+    sized = df.groupBy(*key).agg(F.expr(f"{too_large} AS too_large"))
+    oversized, count = materialize_measured(sized.where("too_large"))
+    return (lookup(df, oversized, key, "left_anti"), oversized) if count else (df, None)
+
+
+def _merge_equal_baskets(rows: DataFrame, problem: list[str]) -> DataFrame:
+    """The rows of one basket out of each group of equal ones, with its number of ``copies``."""
+    baskets = rows.groupBy(*problem, F.col("basket").alias("id")).agg(
+        *map(F.expr, ["count(*) AS size", *digest("item")])
     )
+    leaders = leaders_of(baskets, problem).selectExpr(*problem, "leader AS basket", "copies")
+    return lookup(rows, leaders, [*problem, "basket"])
 
 
 def _oriented_pairs(rows: DataFrame, min_support: int | str, problem: list[str]) -> DataFrame:
@@ -98,9 +127,8 @@ def _finish_in_tasks(rows: DataFrame, min_support: int | str, problem: list[str]
     branches = (
         rows.repartition(task_count(rows), *problem)
         .groupBy(*problem)
-        .agg(F.expr("collect_list(struct(item, basket)) AS occurrences"))
+        .agg(F.expr("collect_list(struct(item, basket, copies)) AS occurrences"))
         .selectExpr("*", f"{min_support} AS needed")
     )
     schema = rows.selectExpr(*problem, "array(item) AS suffix", "bigint(NULL) AS support").schema
-    mined = branches.mapInArrow(kernel.mine_branches, schema)
-    return mined.selectExpr("*", "concat(stem, suffix) AS path").drop("stem", "suffix")
+    return branches.mapInArrow(kernel.mine_branches, schema)

@@ -38,6 +38,7 @@ def chunk_candidates(baskets: DataFrame, min_support: int, chunk: Column) -> Dat
     at 3 or more: at 1, every subset of every basket is a candidate.
     """
     chunked = baskets.withColumn("chunk", chunk)
+    # The window below sees one row per chunk.
     bounds = materialize(
         chunked.groupBy("chunk")
         .agg(F.count_distinct("basket").alias("n"))

@@ -16,7 +16,7 @@ from footfall.scratch import materialize, materialize_measured
 
 # Businesses are scored in pages of this many, and each stretch ends GROWTH times further down.
 PAGE = 32
-GROWTH = 8
+GROWTH = 16
 # Keeps rounding in the bound from cutting off a score that equals it.
 _SLACK = 1 + 1e-12
 

@@ -14,6 +14,8 @@ from footfall.functions import bitmaps
 from footfall.operators.joins import lookup, suffixed
 from footfall.scratch import materialize
 
+_IDENTITY = ("size", "digest_a", "digest_b")
+
 
 def memberships(df: DataFrame, owner: str, element: str) -> DataFrame:
     """Store the set of ``element`` values of each ``owner``, ignoring rows with a null id."""
@@ -36,14 +38,18 @@ def digest(content: str) -> list[str]:
     return [f"bit_xor(xxhash64('{half}', {content})) AS digest_{half}" for half in "ab"]
 
 
-def with_leaders(sets: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Add the number of ``copies`` with a set's size and digest, and their smallest id.
+def leaders_of(sets: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """For each size and digest, the number of ``copies`` and their smallest id.
 
     That ``leader`` can stand for all of them, so that copies are never paired.
     """
-    same = [*by, "size", "digest_a", "digest_b"]
-    leaders = sets.groupBy(*same).agg(F.min("id").alias("leader"), F.count("*").alias("copies"))
-    return lookup(sets, leaders, same)
+    same = sets.groupBy(*by, *_IDENTITY)
+    return same.agg(F.min("id").alias("leader"), F.count("*").alias("copies"))
+
+
+def with_leaders(sets: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Add ``leader`` and ``copies`` to every set."""
+    return lookup(sets, leaders_of(sets, by), [*by, *_IDENTITY])
 
 
 def reoriented(names: Iterable[str], old: tuple, new: tuple, forward: str) -> list[str]:
