@@ -53,10 +53,10 @@ def profile_of_activity(counts: DataFrame, top: int = 20) -> DataFrame:
     )
 
     def summary(kind: str) -> list[str]:
-        ranked = f"sort_array(collect_list(if(kind = '{kind}', leader, NULL)))"
+        ranked = _in_rank_order(f"collect_list(if(kind = '{kind}', leader, NULL))")
         return [
             f"coalesce(sum(if(kind = '{kind}', n_ids, 0)), 0) AS n_{kind}",
-            f"transform({ranked}, l -> struct(l.id AS id, -l.minus_n AS n)) AS top{top}_{kind}",
+            f"{ranked} AS top{top}_{kind}",
         ]
 
     # Every review is counted once under each kind, so either kind gives the totals.
@@ -69,6 +69,27 @@ def profile_of_activity(counts: DataFrame, top: int = 20) -> DataFrame:
     )
 
 
+def advance_profile(
+    profile: DataFrame, earlier: DataFrame, later: DataFrame, top: int = 20
+) -> DataFrame:
+    """The ``profile`` once some ids' activity has grown from ``earlier`` to ``later``."""
+
+    def packed(counts: DataFrame) -> Column:
+        return profile_of_activity(counts, top).select(F.struct("*")).scalar()
+
+    def advanced(name: str) -> str:
+        if name == "n_characters":
+            return f"greatest({name}, later.{name})"
+        if name.startswith("n_"):
+            return f"{name} - earlier.{name} + later.{name}"
+        contenders = f"concat(array_except({name}, earlier.{name}), later.{name})"
+        leaders = f"transform({contenders}, entry -> struct(-entry.n AS minus_n, entry.id AS id))"
+        return f"slice({_in_rank_order(leaders)}, 1, {top})"
+
+    both = profile.withColumns({"earlier": packed(earlier), "later": packed(later)})
+    return both.selectExpr(*(f"{advanced(name)} AS {name}" for name in profile.columns))
+
+
 def rank_users(reviews: DataFrame) -> DataFrame:
     """Every user's totals and ``rank`` by number of reviews, ties by id."""
     totals = _totals(reviews, "user_id", "business_id", "n_businesses", "n_reviews", "n_useful")
@@ -90,6 +111,11 @@ def business_totals(reviews: DataFrame) -> DataFrame:
     )
 
 
+def _in_rank_order(leaders: str) -> str:
+    """SQL that sorts an array of ``(minus_n, id)`` into a list of ``(id, n)``."""
+    return f"transform(sort_array({leaders}), entry -> struct(entry.id AS id, -entry.minus_n AS n))"
+
+
 def _totals(reviews: DataFrame, key: str, partner: str, n_partners: str, *names: str) -> DataFrame:
     """Measures per ``key``. Grouping by the partner first spreads a hot key over all tasks."""
     return (

@@ -17,6 +17,9 @@ from footfall.scratch import materialize, materialize_measured
 # Businesses are scored in pages of this many, and each stretch ends GROWTH times further down.
 PAGE = 32
 GROWTH = 16
+# A stretch of up to this many vector entries is broadcast; a longer one has pages enough to
+# spread a shuffled join.
+MAX_BROADCAST = 1_000_000
 # Keeps rounding in the bound from cutting off a score that equals it.
 _SLACK = 1 + 1e-12
 
@@ -50,7 +53,10 @@ def _search(
     finished, carried = [], []
     stretch = range(min(n_pages, 1 + 2 * k // page))
     while True:
-        contenders = union_all([_contenders(model, users, pages, stretch, rated), *carried])
+        is_short = len(stretch) * page * model.rank <= MAX_BROADCAST
+        offered = pages.where(f"page BETWEEN {stretch[0]} AND {stretch[-1]}")
+        offered = offered.hint("broadcast" if is_short else "merge")
+        contenders = union_all([_contenders(model, users, offered, stretch, rated), *carried])
         lists = top_per_group(contenders, ["user_id"], [F.desc("score"), "business_id"], k)
         if stretch.stop == n_pages:
             break
@@ -66,12 +72,10 @@ def _search(
 
 
 def _contenders(
-    model: FactorModel, users: DataFrame, pages: DataFrame, stretch: range, rated: DataFrame
+    model: FactorModel, users: DataFrame, businesses: DataFrame, stretch: range, rated: DataFrame
 ) -> DataFrame:
     """The unrated businesses of a stretch that reach the score which a user has ``to_beat``."""
-    first, last = stretch[0], stretch[-1]
-    businesses = pages.where(f"page BETWEEN {first} AND {last}")
-    visits = users.selectExpr("*", f"explode(sequence({first}L, {last}L)) AS page")
+    visits = users.selectExpr("*", f"explode(sequence({stretch[0]}L, {stretch[-1]}L)) AS page")
     scored = (
         lookup(visits.repartition(task_count(users), "user_id", "page"), businesses, "page")
         .selectExpr("*", f"{model.score()} AS score")

@@ -8,6 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from footfall.operators.joins import lookup
 from footfall.operators.ranking import top_per_group
 from footfall.sources.files import finished_folders
 
@@ -98,6 +99,11 @@ class KeyedTable(AppendTable):
     def read(self, before: int | None = None) -> DataFrame:
         return super().read(before).where("NOT _deleted").drop("_deleted")
 
+    def read_keys(self, keys: DataFrame, before: int | None = None) -> DataFrame:
+        """Like :meth:`read`, but only the rows with one of ``keys`` are reconciled and returned."""
+        rows = lookup(self._scan(_cover(self._finished(), before)), keys, self.keys, "left_semi")
+        return self._merge(rows).where("NOT _deleted").drop("_version", "_deleted")
+
     def commit(self, version: int, rows: DataFrame, deletes: DataFrame | None = None) -> None:
         """Upsert ``rows`` and remove the keys in ``deletes``. No key may occur twice."""
         changes = rows.withColumn("_deleted", F.lit(False))

@@ -7,6 +7,7 @@ from footfall.functions.dates import over_a_day_after, utc_date
 from footfall.operators import profile
 from footfall.operators.ranking import top_per_group
 from footfall.operators.states import state_totals
+from footfall.scratch import materialize
 from footfall.sources.committed import KeyedTable
 from footfall.sources.tables import SCHEMAS
 from footfall.streaming.job import StreamJob
@@ -20,7 +21,7 @@ _PROFILE = (
 
 
 class ReviewProfileStream(StreamJob):
-    """The review profile, refreshed from running counts per user and business."""
+    """The review profile, refreshed from the running counts of the ids that a batch touches."""
 
     output_mode = "update"
 
@@ -35,7 +36,12 @@ class ReviewProfileStream(StreamJob):
 
     def apply(self, batch: DataFrame, version: int) -> None:
         self._activity.commit(version, batch)
-        self._profile.commit(version, profile.profile_of_activity(self._activity.read()))
+        if version == 0:
+            refreshed = profile.profile_of_activity(batch)
+        else:
+            earlier = materialize(self._activity.read_keys(batch, before=version))
+            refreshed = profile.advance_profile(self._profile.read(before=version), earlier, batch)
+        self._profile.commit(version, refreshed)
 
     def result(self) -> DataFrame:
         if self._profile.next_version():
