@@ -1,9 +1,15 @@
-"""Jobs that turn raw deliveries into typed tables and quarantine what they cannot use."""
+"""Jobs that turn raw deliveries into typed tables and quarantine what they cannot use.
+
+A load parses and writes each line once, as Parquet. ``status=ok`` in its output is the
+typed table, and ``status=rejected`` the quarantine, which has the unusable lines
+unchanged with their file name and line number.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from footfall.operators import states
-from footfall.operators.recommend.ratings import PAIR, merge_ratings
+from footfall.operators.recommend.ratings import PAIR, merge_ratings, rating_matrix
 from footfall.scratch import materialize
 from footfall.sources import raw_lines, reports
 from footfall.sources.committed import KeyedTable
@@ -11,24 +17,22 @@ from footfall.sources.readers import BUSINESS_FIELDS, REVIEW_FIELDS, read_lines,
 from footfall.sources.tables import SCHEMAS
 
 
-def load_reviews(spark: SparkSession, lines: str, table: str, quarantine: str) -> DataFrame:
-    """Load review JSON lines into a Parquet table, quarantining the unusable ones."""
-    parsed = raw_lines.parse_json_lines(read_lines(spark, lines), REVIEW_FIELDS)
-    return _load(parsed, table, quarantine)
+def load_reviews(spark: SparkSession, lines: str, output: str) -> DataFrame:
+    """Load review JSON lines into a typed table, quarantining the unusable ones."""
+    return _load(raw_lines.parse_json_lines(read_lines(spark, lines), REVIEW_FIELDS), output)
 
 
 def load_ratings(
-    spark: SparkSession, lines: str, table: str, quarantine: str, *, prefix: str = "ratings"
+    spark: SparkSession, lines: str, output: str, *, prefix: str = "ratings"
 ) -> DataFrame:
     """Load the rating CSV files whose names start with a prefix, quarantining bad lines."""
-    delivery = read_lines(spark, lines)
-    parsed = raw_lines.parse_rating_lines(delivery.where(delivery.file_name.startswith(prefix)))
-    return _load(parsed, table, quarantine)
+    delivery = read_lines(spark, lines).where(F.col("file_name").startswith(prefix))
+    return _load(raw_lines.parse_rating_lines(delivery), output)
 
 
-def load_interactions(spark: SparkSession, lines: str, table: str, quarantine: str) -> DataFrame:
+def load_interactions(spark: SparkSession, lines: str, output: str) -> DataFrame:
     """Load user and business pairs from CSV files, quarantining bad lines."""
-    return _load(raw_lines.parse_visit_lines(read_lines(spark, lines)), table, quarantine)
+    return _load(raw_lines.parse_visit_lines(read_lines(spark, lines)), output)
 
 
 def rank_states_leniently(
@@ -37,8 +41,10 @@ def rank_states_leniently(
     """Rank states from damaged dumps, quarantining bad lines instead of failing."""
 
     def usable(name: str, path: str, fields: dict[str, str]) -> DataFrame:
-        parsed = raw_lines.parse_json_lines(read_lines(spark, path), fields)
-        return _set_aside(parsed, f"{quarantine}/{name}").where("status = 'ok'")
+        parsed = materialize(_slimmed(raw_lines.parse_json_lines(read_lines(spark, path), fields)))
+        rejected = parsed.where("status = 'rejected'").select(*raw_lines.LINE_COLUMNS)
+        rejected.write.parquet(f"{quarantine}/{name}")
+        return parsed.where("status = 'ok'")
 
     rated = usable("reviews", reviews, {"business_id": "string", "stars": "double"})
     listed = usable("businesses", businesses, BUSINESS_FIELDS)
@@ -48,11 +54,14 @@ def rank_states_leniently(
 
 
 def upsert_ratings(spark: SparkSession, ratings: str, table: str) -> DataFrame:
-    """Upsert a batch of ratings into the stored matrix. Running it again changes nothing."""
-    matrix = rating_table(spark, table)
-    merged = materialize(merge_ratings(matrix.read(), read_ratings(spark, ratings)))
-    matrix.commit(matrix.next_version(), merged.where("outcome <> 'unchanged'").drop("outcome"))
-    return merged
+    """Upsert a batch of ratings into the stored matrix. Running it again changes nothing.
+
+    Only the batch is written. The result has every pair of the matrix with its outcome.
+    """
+    matrix, batch = rating_table(spark, table), read_ratings(spark, ratings)
+    version = matrix.next_version()
+    matrix.commit(version, rating_matrix(batch))
+    return merge_ratings(matrix.read(before=version), batch)
 
 
 def rating_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -60,15 +69,11 @@ def rating_table(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, path, SCHEMAS["train_ratings"], PAIR)
 
 
-def _load(parsed: DataFrame, table: str, quarantine: str) -> DataFrame:
-    verdicts = _set_aside(parsed, quarantine)
-    verdicts.where("status = 'ok'").drop("status").write.parquet(table)
-    return verdicts
+def _load(parsed: DataFrame, output: str) -> DataFrame:
+    _slimmed(parsed).write.partitionBy("status").parquet(output)
+    return parsed.sparkSession.read.schema(parsed.schema).parquet(output)
 
 
-def _set_aside(parsed: DataFrame, quarantine: str) -> DataFrame:
-    """Parse once, write the rejected lines unchanged, and return every line's verdict."""
-    text_if_rejected = "if(status = 'rejected', line, NULL) AS line"
-    verdicts = materialize(parsed.selectExpr(*parsed.drop("line").columns, text_if_rejected))
-    verdicts.where("status = 'rejected'").select(*raw_lines.LINE_COLUMNS).write.parquet(quarantine)
-    return verdicts.drop("line")
+def _slimmed(parsed: DataFrame) -> DataFrame:
+    """Keep the raw text of rejected lines only."""
+    return parsed.withColumn("line", F.expr("if(status = 'rejected', line, NULL)"))

@@ -10,8 +10,9 @@ from footfall.operators.graph.louvain import louvain_communities
 from footfall.operators.overlap import Threshold
 from footfall.operators.sets import memberships
 from footfall.operators.states import home_states
+from footfall.plans.arguments import job_paths
 from footfall.scratch import materialize, scratch_path
-from footfall.sources.data_folder import find_table, read_table
+from footfall.sources.data_folder import read_table
 from footfall.sources.reports import community_lines
 
 # Common businesses that link two users: TIGHT leaves many small components, LOOSE a giant one.
@@ -125,8 +126,8 @@ def large_graph_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     return louvain_communities(_edges(spark, data_dir, LOOSE)).withColumnsRenamed(_AS_USERS)
 
 
-def _paths(spark: SparkSession, data_dir: str) -> tuple[str, str]:
-    return find_table(spark, data_dir, "interactions"), scratch_path(spark, "graph")
+def _paths(spark: SparkSession, data_dir: str) -> list[str]:
+    return job_paths(spark, data_dir, "interactions")
 
 
 def _baskets(spark: SparkSession, data_dir: str) -> DataFrame:

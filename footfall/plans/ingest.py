@@ -3,44 +3,37 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.jobs import ingest as jobs
+from footfall.plans.arguments import job_paths
 from footfall.scratch import scratch_path
-from footfall.sources.data_folder import find_table
 from footfall.sources.readers import REVIEW_FIELDS
 
 
 def load_review_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each raw review line with whether it was accepted and, if so, its typed fields."""
-    lines = find_table(spark, data_dir, "review_lines")
-    verdicts = jobs.load_reviews(spark, lines, *_outputs(spark))
-    return verdicts.selectExpr("line_id", "status = 'ok' AS accepted", *REVIEW_FIELDS)
+    lines = jobs.load_reviews(spark, *job_paths(spark, data_dir, "review_lines"))
+    return lines.selectExpr("line_id", "status = 'ok' AS accepted", *REVIEW_FIELDS)
 
 
 def load_rating_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each line of the rating files as a header, a typed rating or a rejected line."""
-    lines = find_table(spark, data_dir, "csv_lines")
-    verdicts = jobs.load_ratings(spark, lines, *_outputs(spark))
-    return verdicts.select("line_id", "status", "user_id", "business_id", "stars")
+    lines = jobs.load_ratings(spark, *job_paths(spark, data_dir, "csv_lines"))
+    return lines.select("line_id", "status", "user_id", "business_id", "stars")
 
 
 def load_interaction_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The user and business of every usable line of the CSV files."""
-    lines = find_table(spark, data_dir, "csv_lines")
-    verdicts = jobs.load_interactions(spark, lines, *_outputs(spark))
-    return verdicts.where("status = 'ok'").select("line_id", "file_name", "user_id", "business_id")
+    lines = jobs.load_interactions(spark, *job_paths(spark, data_dir, "csv_lines"))
+    return lines.where("status = 'ok'").select("line_id", "file_name", "user_id", "business_id")
 
 
 def state_averages_from_raw_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """The state ranking from damaged dumps, with their bad lines set aside."""
-    dumps = (find_table(spark, data_dir, name) for name in ("review_lines", "business_lines"))
-    return jobs.rank_states_leniently(spark, *dumps, *_outputs(spark))
+    paths = job_paths(spark, data_dir, "review_lines", "business_lines")
+    return jobs.rank_states_leniently(spark, *paths, scratch_path(spark, "quarantine"))
 
 
 def merge_new_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored training matrix after the test ratings are upserted, with what changed."""
-    matrix = scratch_path(spark, "ratings")
-    jobs.upsert_ratings(spark, find_table(spark, data_dir, "train_ratings"), matrix)
-    return jobs.upsert_ratings(spark, find_table(spark, data_dir, "test_ratings"), matrix)
-
-
-def _outputs(spark: SparkSession) -> tuple[str, str]:
-    return scratch_path(spark, "output"), scratch_path(spark, "quarantine")
+    stored, batch, matrix = job_paths(spark, data_dir, "train_ratings", "test_ratings")
+    jobs.upsert_ratings(spark, stored, matrix)
+    return jobs.upsert_ratings(spark, batch, matrix)

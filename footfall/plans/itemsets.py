@@ -8,9 +8,10 @@ from footfall.operators.itemsets import containment, lattice, mining, two_pass
 from footfall.operators.kinds import both_kinds
 from footfall.operators.sketches import basket_size_quantiles
 from footfall.operators.states import with_state
+from footfall.plans.arguments import job_paths
 from footfall.scratch import materialize, scratch_path
 from footfall.sources import reports
-from footfall.sources.data_folder import find_table, read_table
+from footfall.sources.data_folder import read_table
 
 SUPPORT = 8
 # The support among fewer baskets: those of active users, or those of one state.
@@ -129,8 +130,8 @@ def watched_set_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     return matches.selectExpr("set_id", "basket AS user_id", "basket_size")
 
 
-def _paths(spark: SparkSession, data_dir: str) -> tuple[str, str]:
-    return find_table(spark, data_dir, "interactions"), scratch_path(spark, "itemsets")
+def _paths(spark: SparkSession, data_dir: str) -> list[str]:
+    return job_paths(spark, data_dir, "interactions")
 
 
 def _baskets(spark: SparkSession, data_dir: str) -> DataFrame:

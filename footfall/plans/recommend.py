@@ -12,8 +12,8 @@ from footfall.operators.recommend.factors import FactorTrainer, search_parameter
 from footfall.operators.recommend.methods import METHODS
 from footfall.operators.recommend.neighbourhood import NeighbourhoodModel
 from footfall.operators.recommend.top_scores import top_unrated
-from footfall.scratch import scratch_path
-from footfall.sources.data_folder import find_table, read_table
+from footfall.plans.arguments import job_paths
+from footfall.sources.data_folder import read_table
 
 _ANSWER = ["request_id", "user_id", "business_id", "prediction"]
 
@@ -65,8 +65,7 @@ def neighbourhood_prediction_errors(spark: SparkSession, data_dir: str) -> DataF
 
 def als_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved vectors of the latent-factor model."""
-    train = find_table(spark, data_dir, "train_ratings")
-    return jobs.train_factors(spark, train, scratch_path(spark, "model"))
+    return jobs.train_factors(spark, *job_paths(spark, data_dir, "train_ratings"))
 
 
 def als_top_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,8 +122,8 @@ def _test(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _predict(spark: SparkSession, data_dir: str, case: int) -> DataFrame:
-    train, test = (find_table(spark, data_dir, name) for name in ("train_ratings", "test_ratings"))
-    return jobs.predict_ratings(spark, train, test, case, scratch_path(spark, "predictions"))
+    train, test, output = job_paths(spark, data_dir, "train_ratings", "test_ratings")
+    return jobs.predict_ratings(spark, train, test, case, output)
 
 
 def _weights(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:

@@ -4,14 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from footfall.jobs import reviews as jobs
 from footfall.operators import profile, sketches, states
-from footfall.scratch import scratch_path
-from footfall.sources.data_folder import find_table, read_table
+from footfall.plans.arguments import job_paths
+from footfall.sources.data_folder import read_table
 
 
 def review_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Useful and five-star reviews, the longest text, and the most active users and businesses."""
-    reviews = find_table(spark, data_dir, "reviews")
-    return jobs.profile_reviews(spark, reviews, scratch_path(spark, "profile"))
+    return jobs.profile_reviews(spark, *job_paths(spark, data_dir, "reviews"))
 
 
 def state_averages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,8 +66,7 @@ def approx_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _paths(spark: SparkSession, data_dir: str) -> list[str]:
-    dumps = (find_table(spark, data_dir, name) for name in ("reviews", "businesses"))
-    return [*dumps, scratch_path(spark, "states")]
+    return job_paths(spark, data_dir, "reviews", "businesses")
 
 
 def _dumps(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

@@ -10,8 +10,8 @@ from footfall.operators.graph.components import linked_groups
 from footfall.operators.joins import lookup
 from footfall.operators.overlap import Threshold
 from footfall.operators.sets import memberships
-from footfall.scratch import scratch_path
-from footfall.sources.data_folder import find_table, read_table
+from footfall.plans.arguments import job_paths
+from footfall.sources.data_folder import read_table
 
 SIMILAR = 0.5
 
@@ -87,8 +87,8 @@ def lsh_recall_by_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
     return recall_by_tenth(_visitors(spark, data_dir), stepped_family())
 
 
-def _paths(spark: SparkSession, data_dir: str) -> tuple[str, str]:
-    return find_table(spark, data_dir, "interactions"), scratch_path(spark, "similarity")
+def _paths(spark: SparkSession, data_dir: str) -> list[str]:
+    return job_paths(spark, data_dir, "interactions")
 
 
 def _visitors(spark: SparkSession, data_dir: str) -> DataFrame:

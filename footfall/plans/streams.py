@@ -3,52 +3,48 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.jobs import streams as jobs
+from footfall.plans.arguments import job_paths
 from footfall.plans.graph import TIGHT
 from footfall.plans.similarity import SIMILAR
-from footfall.scratch import scratch_path
-from footfall.sources.tables import table_path
 
 
 def stream_review_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The review profile, kept current as reviews arrive."""
-    return jobs.follow_profile(spark, *_paths(spark, data_dir, "reviews"))
+    return jobs.follow_profile(spark, *job_paths(spark, data_dir, "reviews"))
 
 
 def stream_state_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each state's mean stars, kept current as reviews arrive."""
-    return jobs.follow_state_averages(spark, *_paths(spark, data_dir, "reviews", "businesses"))
+    return jobs.follow_state_averages(spark, *job_paths(spark, data_dir, "reviews", "businesses"))
 
 
 def stream_daily_review_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reviews per day of writing, corrected by late arrivals."""
-    return jobs.follow_daily_counts(spark, *_paths(spark, data_dir, "reviews"))
+    return jobs.follow_daily_counts(spark, *job_paths(spark, data_dir, "reviews"))
 
 
 def stream_latest_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest delivery of every review."""
-    return jobs.follow_latest_reviews(spark, *_paths(spark, data_dir, "reviews"))
+    return jobs.follow_latest_reviews(spark, *job_paths(spark, data_dir, "reviews"))
 
 
 def stream_watched_set_support(spark: SparkSession, data_dir: str) -> DataFrame:
     """The support of the watched sets, kept current as visits arrive."""
-    return jobs.follow_watched_sets(spark, *_paths(spark, data_dir, "interactions", "watched_sets"))
+    paths = job_paths(spark, data_dir, "interactions", "watched_sets")
+    return jobs.follow_watched_sets(spark, *paths)
 
 
 def stream_similar_businesses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of similar businesses, kept current as visits arrive."""
-    paths = _paths(spark, data_dir, "interactions")
+    paths = job_paths(spark, data_dir, "interactions")
     return jobs.follow_similar_businesses(spark, *paths, threshold=SIMILAR)
 
 
 def stream_user_graph_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The links of the tight user graph, growing as visits arrive."""
-    return jobs.follow_user_links(spark, TIGHT, *_paths(spark, data_dir, "interactions"))
+    return jobs.follow_user_links(spark, TIGHT, *job_paths(spark, data_dir, "interactions"))
 
 
 def stream_item_based_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Item-based predictions, appended as requests arrive."""
-    return jobs.follow_requests(spark, *_paths(spark, data_dir, "train_ratings", "test_ratings"))
-
-
-def _paths(spark: SparkSession, data_dir: str, *tables: str) -> list[str]:
-    return [*(table_path(data_dir, name) for name in tables), scratch_path(spark, "stream")]
+    return jobs.follow_requests(spark, *job_paths(spark, data_dir, "train_ratings", "test_ratings"))

@@ -95,6 +95,14 @@ def test_sampling_goes_on_until_the_estimates_are_close(spark, sources):
     assert_close_estimates(betweenness.estimate_edge_betweenness(graph, precision), graph)
 
 
+def test_sampling_by_joins_draws_the_same_sources_as_in_tasks(graph):
+    rough = betweenness.Precision(usual=1, worst=1, sources=8)
+    in_tasks = rows_of(betweenness.estimate_edge_betweenness(graph, rough))
+    exact = rows_of(betweenness.edge_betweenness(graph))
+    assert sum(row[2] for row in in_tasks) != pytest.approx(sum(row[2] for row in exact))
+    assert_same_rows(betweenness.estimate_edge_betweenness(graph, rough, 10), in_tasks)
+
+
 def test_estimated_betweenness_of_the_tables(spark, awkward_tables):
     graph = SplitGraph.of(frame(spark, loose_edges(awkward_tables), "src string, dst string"))
     assert_close_estimates(plans.approx_edge_betweenness(spark, awkward_tables), graph)

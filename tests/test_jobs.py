@@ -9,6 +9,7 @@ from pyspark.errors import AnalysisException
 from footfall.cli import main
 from footfall.functions.layouts import plain_number
 from footfall.jobs.ingest import rating_table
+from footfall.sources.raw_lines import LINE_COLUMNS
 from footfall.sources.readers import read_ratings
 from footfall.sources.reports import write_communities
 from footfall.sources.state_export import current_edition, read_state_ratings
@@ -58,6 +59,12 @@ def work(spark, tmp_path):
     return Workspace(tmp_path)
 
 
+def assert_loaded(spark, output: Path, records: list[tuple], quarantined: list[tuple]) -> None:
+    table, quarantine = (spark.read.parquet(f"{output}/status={s}") for s in ("ok", "rejected"))
+    assert_same_rows(table.drop(*LINE_COLUMNS), records)
+    assert_same_rows(quarantine.select("file_name", "line_no", "line"), quarantined)
+
+
 def test_profile_is_one_json_object(work):
     work.run("profile-reviews", work.reviews(REVIEWS), work.out)
     assert list(json.loads(text_of(work.out)).items()) == [
@@ -106,17 +113,13 @@ def test_damaged_lines_are_quarantined_with_their_place(spark, work):
     ],
 )
 def test_csv_deliveries_are_split_into_table_and_quarantine(spark, work, job, loaded, rejected):
-    work.run(job, work.csv("ratings_1.csv", "a,b,4 a,c,five a"), work.out, work.other)
-    table = spark.read.parquet(str(work.out))
-    assert_same_rows(table.drop("line_id", "file_name", "line_no"), loaded)
-    assert_same_rows(spark.read.parquet(str(work.other)).select("line_no", "line"), rejected)
+    work.run(job, work.csv("ratings_1.csv", "a,b,4 a,c,five a"), work.out)
+    assert_loaded(spark, work.out, loaded, [("ratings_1.csv", *line) for line in rejected])
 
 
 def test_review_deliveries_are_split_into_table_and_quarantine(spark, work):
-    work.run("load-reviews", work.reviews(REVIEWS, "null"), work.out, work.other)
-    table = spark.read.parquet(str(work.out))
-    assert_same_rows(table.drop("line_id", "file_name", "line_no"), REVIEWS)
-    assert_same_rows(spark.read.parquet(str(work.other)).select("line_no", "line"), [(6, "null")])
+    work.run("load-reviews", work.reviews(REVIEWS, "null"), work.out)
+    assert_loaded(spark, work.out, REVIEWS, [("reviews.json", 6, "null")])
 
 
 def test_a_rerun_replaces_the_export(spark, work):
@@ -201,6 +204,17 @@ def test_betweenness_and_community_reports(work):
     assert text_of(work.other) == "'y', 'z'\n'a', 'b', 'c'\n'd', 'e', 'f'\n"
 
 
+def test_large_graph_jobs_agree_with_the_exact_ones_on_a_small_graph(spark, work):
+    visits = work.csv("visits.csv", BRIDGED)
+    work.run("score-links", 1, visits, work.out)
+    work.run("estimate-link-scores", 1, visits, work.other)
+    assert text_of(work.other) == text_of(work.out)
+
+    work.run("detect-large-communities", 1, visits, work.folder / "groups")
+    expected = [(user, group[0], 5 / 14) for group in ["abc", "def"] for user in group]
+    assert_same_rows(spark.read.parquet(str(work.folder / "groups")), expected)
+
+
 def test_component_report(work):
     work.run("report-components", 1, work.csv("v.csv", f"{BRIDGED} y,yz z,yz alone,x"), work.out)
     assert text_of(work.out) == "'y', 'z'\n'a', 'b', 'c', 'd', 'e', 'f'\n"
