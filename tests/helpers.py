@@ -36,10 +36,10 @@ def spark_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator
             spark.conf.unset(key)
 
 
-def query_tables(data_dir: str, sql: str) -> pa.Table:
+def query_tables(data_dir: str, sql: str, tables: Iterable[str] = SCHEMAS) -> pa.Table:
     """Run DuckDB SQL over the tables of a data folder."""
     with duckdb.connect() as database:
-        for name in SCHEMAS:
+        for name in tables:
             database.execute(f"CREATE VIEW {name} AS FROM '{table_path(data_dir, name)}'")
         return pa.table(database.sql(sql))
 

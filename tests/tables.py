@@ -13,6 +13,8 @@ from footfall.sources.tables import SCHEMAS, table_path
 _ARROW_TYPES = {
     "string": pa.string(),
     "double": pa.float64(),
+    "boolean": pa.bool_(),
+    "int": pa.int32(),
     "bigint": pa.int64(),
     "timestamp": pa.timestamp("us", "UTC"),
     "array<string>": pa.list_(pa.string()),
