@@ -7,6 +7,11 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from footfall.scratch import materialize_measured
+
+# The most rows of a few keys and numbers that are broadcast.
+MAX_BROADCAST_ROWS = 1_000_000
+
 
 def lookup(
     rows: DataFrame,
@@ -31,6 +36,16 @@ def lookup(
     )
 
 
+def broadcast_if_few(table: DataFrame, n_rows: int) -> DataFrame:
+    """Have a join broadcast a narrow table of at most ``n_rows`` rows, unless those are many."""
+    return F.broadcast(table) if n_rows <= MAX_BROADCAST_ROWS else table
+
+
+def stored_side(table: DataFrame) -> DataFrame:
+    """Store and count a narrow table, so that a join broadcasts it if it is small."""
+    return broadcast_if_few(*materialize_measured(table))
+
+
 def suffixed(df: DataFrame, suffix: int | str, keep: Sequence[str] = ()) -> DataFrame:
     """Append ``_suffix`` to every column name but those in ``keep``."""
     return df.toDF(*(name if name in keep else f"{name}_{suffix}" for name in df.columns))
