@@ -3,7 +3,7 @@
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
@@ -14,6 +14,8 @@ from footfall.operators.shipping import ship_with_tasks
 
 ship_with_tasks(kernels)
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def whole_text(text: Column | str) -> Column:
     """The text as valid UTF-8, and empty where it is null."""
@@ -30,7 +32,12 @@ def map_texts(make_kernel: Callable[[], Callable], result: str, *texts: Column |
 
     Each task makes one kernel. It takes a list of strings per column, and returns a list or
     an Arrow array with one value of the SQL type ``result`` per row.
+
+    Spark's own batches suit short rows. Unless the session has chosen a size for them, it is set
+    to 4 MB, since both the JVM and Python hold several copies of a batch outside the heap.
     """
+    settings = SparkSession.active().conf
+    settings.set(_BATCH_SETTING, settings.get(_BATCH_SETTING, "4m"))
     arrow_type = to_arrow_type(DataType.fromDDL(result))
 
     def apply_kernel(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
