@@ -6,8 +6,8 @@ cover enough of the item, in whatever order they lie. Words are runs of letters
 lower case.
 
 Only pairs that share enough seeds, which are runs of the shortest tile's length, are tiled. A
-Bloom filter of bounded size keeps almost all other seeds out of the join, and the benchmark
-itself is never broadcast by hand, so it may have any size.
+Bloom filter of bounded size keeps almost all other seeds out of the join. The benchmark may have
+any size.
 """
 
 from dataclasses import dataclass
@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 from footfall.llm.columns import fingerprint, map_texts
 from footfall.llm.kernels.tiling import FILTER_SHIFTS, SeedFinder, SeedLister, Tiler
 from footfall.llm.sieve import SIEVE_WORDS, Sieve, with_texts
-from footfall.operators.joins import lookup
+from footfall.operators import joins
+from footfall.operators.joins import broadcast_if_few, lookup, stored_side
 from footfall.scratch import materialize, materialize_measured
 
 # A seed that occurs in the benchmark more often than this is joined on only if it must be.
@@ -59,12 +60,12 @@ def find_contamination(
     coverage and no tiles. Repeated rows are all returned. Other columns play no part, whatever
     their names.
     """
-    rows, matches = _search(docs, benchmark, doc_id, text)
+    rows, matches, n_tiles = _search(docs, benchmark, doc_id, text)
     best = matches.groupBy("fingerprint").agg(
         F.count("*").alias("n_items"),
         F.expr("min(struct(-coverage, item_id, coverage, tiles)) AS best"),
     )
-    return lookup(rows, best, "fingerprint", "left").select(
+    return lookup(rows, broadcast_if_few(best, n_tiles), "fingerprint", "left").select(
         F.col("id").alias(doc_id),
         F.expr("best IS NOT NULL AS contaminated"),
         F.expr("coalesce(n_items, 0) AS n_items"),
@@ -78,17 +79,23 @@ def drop_contaminated(
     docs: DataFrame, benchmark: Benchmark, doc_id: str = "doc_id", text: str = "text"
 ) -> DataFrame:
     """The rows that :func:`find_contamination` finds clean, with their columns unchanged."""
-    tainted = _search(docs, benchmark, doc_id, text)[1].select("fingerprint").distinct()
+    _, matches, n_tiles = _search(docs, benchmark, doc_id, text)
+    tainted = matches.select("fingerprint")
     rows = docs.select(fingerprint(text).alias("fingerprint"), F.struct("*").alias("row"))
-    marked = Sieve.of(tainted).mark(rows, "fingerprint")
+    if n_tiles <= joins.MAX_BROADCAST_ROWS:
+        return lookup(rows, F.broadcast(tainted), "fingerprint", "anti").select("row.*")
+    marked = Sieve.of(tainted.distinct()).mark(rows, "fingerprint")
     cleared = lookup(marked.where("caught"), tainted, "fingerprint", "anti")
     return marked.where("NOT caught").union(cleared).select("row.*")
 
 
 def _search(
     docs: DataFrame, benchmark: Benchmark, doc_id: str, text: str
-) -> tuple[DataFrame, DataFrame]:
-    """Each row's ``id, fingerprint``, and ``fingerprint, item_id, coverage, tiles`` per match."""
+) -> tuple[DataFrame, DataFrame, int]:
+    """Each row's ``id, fingerprint``, the matches, and the number of their tiles.
+
+    A match is ``fingerprint, item_id, coverage, tiles``.
+    """
     width = benchmark.min_tile_words
     items = _distinct_items(benchmark)
     index, n_seeds = materialize_measured(_seed_index(items, benchmark))
@@ -101,36 +108,37 @@ def _search(
         )
     )
 
-    seeds = rows.selectExpr("fingerprint", "explode(seeds) AS seed").distinct()
-    candidates = materialize(
-        lookup(seeds, index, "seed")
+    seeds = rows.selectExpr("fingerprint", "explode(seeds) AS seed")
+    candidates = (
+        lookup(seeds, broadcast_if_few(index, n_seeds), "seed")
         .groupBy("fingerprint", "item", "words_needed")
-        .agg(F.sum("words").alias("words"))
-        .where("words >= words_needed")
+        .agg(F.expr("collect_set(struct(seed, words)) AS found"))
+        .where("aggregate(found.words, 0L, (total, words) -> total + words) >= words_needed")
         .select("fingerprint", "item")
     )
-    described = lookup(candidates, items.drop("seeds"), "item")
-    tiled = with_texts(described, docs, text).select(
+    tiled = lookup(with_texts(candidates, docs, text), items, "item").select(
         "fingerprint",
         "item_id",
         "n_words",
         map_texts(partial(Tiler, width), _TILES, "item_text", "text").alias("tiles"),
     )
+    tiled, n_tiles = materialize_measured(tiled, "coalesce(sum(size(tiles)), 0)")
     coverage = "aggregate(tiles, 0, (total, tile) -> total + tile.length) / n_words AS coverage"
-    matches = materialize(tiled).selectExpr("fingerprint", "item_id", coverage, "tiles")
-    return rows.drop("seeds"), matches.where(F.col("coverage") >= benchmark.min_coverage)
+    matches = tiled.selectExpr("fingerprint", "item_id", coverage, "tiles")
+    return rows.drop("seeds"), matches.where(F.col("coverage") >= benchmark.min_coverage), n_tiles
 
 
 def _distinct_items(benchmark: Benchmark) -> DataFrame:
     """``item, item_id, item_text, seeds, n_words``; the last is right where there are seeds."""
     width = benchmark.min_tile_words
-    items = (
-        benchmark.items.groupBy(F.col(benchmark.text).alias("item_text"))
-        .agg(F.min(benchmark.item_id).alias("item_id"))
-        .withColumn("item", fingerprint("item_text"))
+    distinct = benchmark.items.groupBy(F.col(benchmark.text).alias("item_text")).agg(
+        F.min(benchmark.item_id).alias("item_id")
+    )
+    return materialize(
+        distinct.withColumn("item", fingerprint("item_text"))
         .withColumn("seeds", map_texts(partial(SeedLister, width), "array<long>", "item_text"))
+        .withColumn("n_words", F.size("seeds") + width - 1)
     )
-    return materialize(items.withColumn("n_words", F.size("seeds") + width - 1))
 
 
 def _seed_index(items: DataFrame, benchmark: Benchmark) -> DataFrame:
@@ -142,15 +150,15 @@ def _seed_index(items: DataFrame, benchmark: Benchmark) -> DataFrame:
     width = benchmark.min_tile_words
     needed = f"greatest(ceil({benchmark.min_coverage}D * n_words - 1e-9), 1) AS needed"
     placed = items.selectExpr("item", needed, "posexplode(seeds) AS (start, seed)")
-    counted = lookup(placed, placed.groupBy("seed").count(), "seed").withColumn(
-        "common", F.col("count") > COMMON_SEED
-    )
+    common = stored_side(placed.groupBy("seed").count().where(F.col("count") > COMMON_SEED))
+    counted = lookup(placed, common, "seed", "left").withColumn("common", F.isnotnull("count"))
     in_order = Window.partitionBy("item", "common").orderBy("start")
     new_words = F.least(F.col("start") - F.lag("start").over(in_order), F.lit(width))
     withheld = F.expr("common AND covered < needed")
     granted = F.max(withheld.cast("int") * F.col("covered")).over(Window.partitionBy("item"))
     return (
-        counted.withColumn("new_words", new_words)
+        counted.repartition("item")
+        .withColumn("new_words", new_words)
         .withColumn("covered", F.sum("new_words").over(in_order))
         .withColumn("words_needed", F.col("needed") - granted)
         .where(~withheld)

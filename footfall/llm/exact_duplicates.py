@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.llm.sieve import Sieve
-from footfall.operators.joins import lookup
-from footfall.scratch import materialize
+from footfall.operators.joins import broadcast_if_few, lookup
+from footfall.scratch import materialize_measured
 
 PREFIX_CHARACTERS = 256
 
@@ -44,13 +44,15 @@ def duplicate_groups(
     rows = docs.select(
         F.col(doc_id).alias("id"), F.col(text).alias("text"), F.struct(doc_id, *carry).alias("row")
     )
-    hashed = materialize(_with_full_hash(rows, prefix_characters).select("id", "row", "full_hash"))
+    hashed = _with_full_hash(rows, prefix_characters).select("id", "row", "full_hash")
+    hashed, n_contested = materialize_measured(hashed, "count(full_hash)")
     contested = hashed.where("full_hash IS NOT NULL")
     groups = contested.groupBy("full_hash").agg(
         F.max("id").alias("keep_id"), F.count("*").alias("group_size")
     )
     alone = hashed.where("full_hash IS NULL").selectExpr("*", "id AS keep_id", "1L AS group_size")
-    return alone.unionByName(lookup(contested, groups, "full_hash")).select(
+    grouped = lookup(contested, broadcast_if_few(groups, n_contested), "full_hash")
+    return alone.unionByName(grouped).select(
         F.col("id").alias(doc_id),
         "keep_id",
         "group_size",
@@ -91,8 +93,11 @@ def _with_full_hash(rows: DataFrame, prefix_characters: int) -> DataFrame:
             "prefix_hash": F.xxhash64(folded(F.substring("text", 1, prefix_characters))),
         }
     )
-    keys = materialize(keyed.select("length", "prefix_hash"))
-    same_length = lookup(keys, _shared(keys, "length"), "length", "semi")
+    keys, most_lengths = materialize_measured(
+        keyed.select("length", "prefix_hash"), "least(max(length) + 1, count(*))"
+    )
+    shared_lengths = broadcast_if_few(_shared(keys, "length"), most_lengths)
+    same_length = lookup(keys, shared_lengths, "length", "semi")
     survivors = Sieve.of(_shared(same_length, "length", "prefix_hash"))
     full_hash = F.when(F.col("caught"), F.unhex(F.sha2(folded("text"), 256)))
     return survivors.mark(keyed, "length", "prefix_hash").withColumn("full_hash", full_hash)

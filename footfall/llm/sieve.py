@@ -7,8 +7,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.llm.columns import fingerprint
+from footfall.operators import joins
 from footfall.operators.joins import lookup
-from footfall.scratch import materialize
+from footfall.scratch import materialize, materialize_measured
 
 # The most 64-bit words in a sieve, and so the most rows that it broadcasts.
 SIEVE_WORDS = 1 << 22
@@ -16,38 +17,53 @@ SIEVE_WORDS = 1 << 22
 
 @dataclass(frozen=True)
 class Sieve:
-    """A Bloom filter held in a table of bounded size.
+    """Catches every row that has one of its keys, and perhaps others, without a shuffle.
 
-    It catches every row with one of its keys, and some others. With hundreds of millions of
-    keys it catches nearly all rows, which costs time and changes no result.
+    Few keys are broadcast as they are. Many are folded into a Bloom filter of ``n_words`` rows.
+    With hundreds of millions of keys that catches nearly all rows, which costs time and changes
+    no result.
     """
 
-    words: DataFrame
-    n_words: int
+    key: list[str]
+    table: DataFrame
+    n_words: int | None
 
     @classmethod
     def of(cls, keys: DataFrame, n_words: int = SIEVE_WORDS) -> Self:
-        """A sieve for the rows of ``keys``; all its columns together are the key."""
+        """A sieve for the distinct rows ``keys``; all its columns together are the key."""
+        keys, n_keys = materialize_measured(keys)
+        if n_keys <= joins.MAX_BROADCAST_ROWS:
+            return cls(keys.columns, keys, None)
         word, mask = _place(F.xxhash64(*keys.columns), n_words)
         words = keys.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
-        return cls(materialize(words), n_words)
+        return cls(keys.columns, materialize(words), n_words)
 
-    def mark(self, rows: DataFrame, *key: Column | str) -> DataFrame:
-        """Add whether each row is ``caught``, without a shuffle."""
+    def mark(self, rows: DataFrame, *key: str) -> DataFrame:
+        """Add whether each row is ``caught`` by its ``key`` columns."""
+        if self.n_words is None:
+            listed = F.broadcast(self.table.withColumn("caught", F.lit(True)))
+            marked = lookup(rows, listed, dict(zip(key, self.key, strict=True)), "left")
+            return marked.fillna({"caught": False})
         word, mask = _place(F.col("_hash"), self.n_words)
         return (
             rows.withColumn("_hash", F.xxhash64(*key))
-            .join(F.broadcast(self.words), word == F.col("_word"), "left")
+            .join(F.broadcast(self.table), word == F.col("_word"), "left")
             .withColumn("caught", F.col("_bits").bitwiseAND(mask).eqNullSafe(mask))
             .drop("_hash", "_word", "_bits")
         )
 
 
 def with_texts(wanted: DataFrame, docs: DataFrame, text: str) -> DataFrame:
-    """Add to each row of ``wanted`` the ``text`` in ``docs`` that has its ``fingerprint``."""
+    """Add to each narrow row of ``wanted`` the ``text`` in ``docs`` with its ``fingerprint``."""
+    wanted, n_wanted = materialize_measured(wanted)
     rows = docs.select(fingerprint(text).alias("fingerprint"), F.col(text).alias("text"))
-    caught = Sieve.of(wanted.select("fingerprint")).mark(rows, "fingerprint").where("caught")
-    return lookup(wanted, caught.drop("caught").distinct(), "fingerprint")
+    if n_wanted <= joins.MAX_BROADCAST_ROWS:
+        wanted = F.broadcast(wanted)
+        caught = lookup(rows, wanted, "fingerprint", "semi")
+    else:
+        sieve = Sieve.of(wanted.select("fingerprint").distinct())
+        caught = sieve.mark(rows, "fingerprint").where("caught").drop("caught")
+    return lookup(caught.distinct(), wanted, "fingerprint")
 
 
 def _place(code: Column, n_words: int) -> tuple[Column, Column]:

@@ -5,6 +5,7 @@ import pytest
 from footfall.llm import exact_duplicates, plans, plans_sql
 from footfall.llm.exact_duplicates import drop_exact_duplicates, duplicate_groups
 from footfall.llm.sieve import Sieve
+from footfall.operators import joins
 from tests.helpers import assert_same_rows, physical_plan, query_tables, rows_of
 from tests.llm.corpus import documents, identified, with_clashing_columns
 
@@ -37,7 +38,7 @@ def test_groups_equal_those_of_whole_folded_texts(spark, prefix_characters):
     assert_same_rows(found, expected)
 
 
-def test_exactly_one_row_of_each_group_stays(spark):
+def test_exactly_one_row_of_each_group_stays(spark, either_join):
     docs = with_clashing_columns(identified(spark, ROWS), "full_hash")
     kept = drop_exact_duplicates(docs)
     assert kept.columns == docs.columns and "Python" not in physical_plan(kept)
@@ -51,7 +52,8 @@ def test_only_texts_that_share_length_and_prefix_are_hashed_in_full(spark):
 
 
 @pytest.mark.parametrize("n_words, most_caught", [(1, 5000), (4096, 550)])
-def test_a_sieve_misses_no_key_however_full_it_is(spark, n_words, most_caught):
+def test_a_sieve_misses_no_key_however_full_it_is(spark, monkeypatch, n_words, most_caught):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
     sieve = Sieve.of(spark.range(500), n_words)
     caught = {row.id for row in sieve.mark(spark.range(5000), "id").where("caught").collect()}
     assert caught >= set(range(500)) and len(caught) <= most_caught
