@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from footfall.llm.columns import map_texts, whole_text
 from footfall.llm.kernels.kneser_ney import EntropyMeter, count_ngrams, sorted_table
 from footfall.llm.training import bounded_sample, fit_logistic, logistic
-from footfall.operators.joins import lookup
+from footfall.operators.joins import lookup, stored_side
 from footfall.scratch import materialize, materialize_measured
 
 ORDER = 4
@@ -41,14 +41,13 @@ class CharacterModels:
     tables: Broadcast
 
     @classmethod
-    def estimate(cls, counts: DataFrame, order: int, max_ngrams: int) -> Self:
-        """Models from ``lang, gram, count`` of the longest n-grams; rows may repeat."""
-        kept = _most_frequent(materialize(_discounted(counts, order)), max_ngrams)
+    def collect(cls, grams: DataFrame, order: int) -> Self:
+        """Models from a table ``lang, gram, context, share`` of bounded size."""
         tables = {
             lang: tuple(sorted_table(keys, rows.share, order) for keys in (rows.gram, rows.context))
-            for lang, rows in kept.toArrow().to_pandas().sort_values("gram").groupby("lang")
+            for lang, rows in grams.toArrow().to_pandas().sort_values("gram").groupby("lang")
         }
-        shared = counts.sparkSession.sparkContext.broadcast(list(tables.values()))
+        shared = grams.sparkSession.sparkContext.broadcast(list(tables.values()))
         return cls(order, list(tables), shared)
 
     def measure(self, text: str) -> Column:
@@ -91,12 +90,17 @@ class LanguageIdentifier:
         counter = partial(count_ngrams, order=order)
         counts = materialize(
             rows.mapInArrow(counter, "lang string, held_back boolean, gram string, count long")
-            .groupBy("lang", "held_back", "gram")
-            .agg(F.sum("count").alias("count"))
+            .groupBy("lang", "gram")
+            .agg(F.expr("sum(count) AS seen"), F.expr("sum(if(held_back, 0, count)) AS tried"))
+            .selectExpr("lang", "gram", "stack(2, false, seen, true, tried) AS (trial, count)")
+            .where("count > 0")
         )
-        uncalibrated = cls(CharacterModels.estimate(counts, order, max_ngrams))
-        trial = CharacterModels.estimate(counts.where("NOT held_back"), order, max_ngrams)
-        return uncalibrated._calibrated(rows.where("held_back"), trial, max_calibration)
+        grams, n_grams = materialize_measured(_discounted(counts, order))
+        final, trial = grams.where("NOT trial"), grams.where("trial")
+        if n_grams > max_ngrams:
+            final, trial = _most_frequent(final, max_ngrams), _most_frequent(trial, max_ngrams)
+        final, trial = CharacterModels.collect(final, order), CharacterModels.collect(trial, order)
+        return cls(final)._calibrated(rows.where("held_back"), trial, max_calibration)
 
     def with_language(
         self, docs: DataFrame, text: str = "text", min_score: float = MIN_SCORE
@@ -147,36 +151,33 @@ class LanguageIdentifier:
 
 
 def _discounted(counts: DataFrame, order: int) -> DataFrame:
-    """``lang, gram, context, share, frequency`` for the n-grams of every order.
+    """``trial, lang, gram, context, share, frequency`` for the n-grams of every order.
 
     Below the highest order, an n-gram counts the distinct characters that were seen before it.
     """
-    longest = counts.groupBy("lang", "gram").agg(F.sum("count").alias("count"))
+    model = ["trial", "lang"]
     suffixes = f"explode(transform(sequence(1, {order}), n -> right(gram, n))) AS suffix"
     shorter = (
-        counts.selectExpr("lang", suffixes)
+        counts.selectExpr(*model, suffixes)
         .where("length(suffix) > 1")
         .distinct()
-        .groupBy("lang", F.expr("substr(suffix, 2) AS gram"))
+        .groupBy(*model, F.expr("substr(suffix, 2) AS gram"))
         .count()
     )
-    grams = longest.union(shorter).selectExpr(
-        "*", "length(gram) AS n", "left(gram, length(gram) - 1) AS context"
+    # A context has at most one row for each character there is.
+    grams = materialize(
+        counts.unionByName(shorter)
+        .selectExpr("*", "length(gram) AS n", "left(gram, length(gram) - 1) AS context")
+        .withColumn("in_context", F.sum("count").over(Window.partitionBy(*model, "context")))
     )
     once, twice = "count_if(count = 1)", "count_if(count = 2)"
-    orders = grams.groupBy("lang", "n").agg(
+    orders = grams.groupBy(*model, "n").agg(
         F.expr(f"({once} + 1) / ({once} + 2 * {twice} + 2) AS discount"),
         F.sum("count").alias("total"),
     )
-    # A context has at most one row for each character there is.
-    in_context = F.sum("count").over(Window.partitionBy("lang", "context"))
-    return lookup(grams.withColumn("in_context", in_context), orders, ["lang", "n"]).selectExpr(
-        "lang",
-        "gram",
-        "context",
-        "(count - discount) / in_context AS share",
-        "count / total AS frequency",
-    )
+    share, frequency = "(count - discount) / in_context AS share", "count / total AS frequency"
+    described = lookup(grams, stored_side(orders), [*model, "n"])
+    return described.selectExpr(*model, "gram", "context", share, frequency)
 
 
 def _most_frequent(grams: DataFrame, limit: int) -> DataFrame:
