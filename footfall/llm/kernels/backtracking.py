@@ -11,6 +11,7 @@ Bytes are held as Latin-1 strings, which is what the automaton searches.
 import math
 import re
 import struct
+from functools import lru_cache
 from itertools import accumulate, pairwise
 
 import numpy as np
@@ -38,6 +39,7 @@ _NEWER_CHARACTER = re.compile(
 )
 _CACHED_PIECES = 1 << 18
 _CACHED_LENGTH = 64
+_CACHED_PAIRS = 1 << 17
 
 
 class PairTable:
@@ -76,7 +78,8 @@ class _PieceEncoder(dict):
         super().__init__()
         self._automaton, self._shorter = tables["automaton"], tables["shorter"]
         self._lengths = np.diff(tables["offsets"]).tolist()
-        self._pairs = PairTable(tables["merges"], tables["origins"])
+        pairs = PairTable(tables["merges"], tables["origins"])
+        self._compatible = lru_cache(_CACHED_PAIRS)(pairs.compatible)
 
     def __missing__(self, piece: str) -> bytes:
         ids = self._backtrack(piece.encode().decode("latin-1"))
@@ -88,7 +91,7 @@ class _PieceEncoder(dict):
         return packed
 
     def _backtrack(self, data: str) -> list[int]:
-        lengths, shorter, compatible = self._lengths, self._shorter, self._pairs.compatible
+        lengths, shorter, compatible = self._lengths, self._shorter, self._compatible
         longest = [None] * (len(data) + 1)
         for last, token in self._automaton.iter(data):
             longest[last + 1 - lengths[token]] = token
