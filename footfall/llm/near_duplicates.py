@@ -13,22 +13,23 @@ common passage fills. What remains is compared across classes, in tiles.
 
 from dataclasses import dataclass
 from functools import partial
-from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.llm.columns import fingerprint, map_texts
 from footfall.llm.kernels.darts import Comparer, ShingleLister, Sketcher
 from footfall.llm.sieve import Sieve, with_texts
 from footfall.operators.graph.components import connected_components
-from footfall.operators.joins import lookup, union_all
+from footfall.operators.joins import broadcast_if_few, lookup, stored_side, union_all
 from footfall.operators.tiles import plan_blocks, side_sizes, tiled_join
 from footfall.scratch import materialize, materialize_measured
 
 # Pivots are tried again while there are more open pairs than this per bucket entry.
 PAIRS_PER_ENTRY = 8
 
+_KEPT = "class_size IS NULL OR text_kept AND id <=> class_id"
+
 
 @dataclass(frozen=True)
 class Likeness:
@@ -44,41 +45,6 @@ class Likeness:
             raise ValueError("The threshold must be above 0 and at most 1.")
 
 
-@dataclass(frozen=True)
-class _Search:
-    """``rows`` has each row's ``id, fingerprint``, and ``classes`` each distinct text's class."""
-
-    rows: DataFrame
-    classes: DataFrame
-
-    @classmethod
-    def of(cls, docs: DataFrame, doc_id: str, text: str, likeness: Likeness) -> Self:
-        sketcher = partial(Sketcher, likeness.shingle_words, likeness.bands, likeness.rows_per_band)
-        sketched = docs.select(
-            F.col(doc_id).alias("id"),
-            fingerprint(text).alias("fingerprint"),
-            map_texts(sketcher, "struct<weight: long, buckets: array<long>>", text).alias("sketch"),
-        )
-        rows = materialize(sketched.select("id", "fingerprint", "sketch.*"))
-        vertices = materialize(
-            rows.groupBy("fingerprint", "weight", "buckets")
-            .agg(F.min("id").alias("first_id"), F.count("*").alias("copies"))
-            .withColumn("vertex", F.monotonically_increasing_id())
-        )
-        components = _linked_components(vertices, docs, text, likeness)
-        labelled = _labelled(vertices.drop("weight", "buckets"), components)
-        first = "min(struct(first_id IS NULL, first_id, fingerprint))"
-        classes = labelled.groupBy("component").agg(
-            F.expr(f"{first}.first_id AS class_id"),
-            F.expr(f"{first}.fingerprint AS kept_text"),
-            F.sum("copies").alias("class_size"),
-        )
-        described = lookup(labelled, classes, "component").selectExpr(
-            "fingerprint", "class_id", "class_size", "fingerprint = kept_text AS text_kept"
-        )
-        return cls(rows.select("id", "fingerprint"), materialize(described))
-
-
 def near_duplicate_classes(
     docs: DataFrame, doc_id: str = "doc_id", text: str = "text", likeness: Likeness = Likeness()
 ) -> DataFrame:
@@ -90,12 +56,13 @@ def near_duplicate_classes(
     null counts as empty. Repeated rows all count, and are ``kept`` together. Other columns play
     no part, whatever their names.
     """
-    search = _Search.of(docs, doc_id, text, likeness)
-    return lookup(search.rows, search.classes, "fingerprint").select(
+    rows = _sketched(docs, doc_id, text, likeness)
+    classes = broadcast_if_few(*_shared_classes(rows, docs, text, likeness))
+    return lookup(rows, classes, "fingerprint", "left").select(
         F.col("id").alias(doc_id),
-        "class_id",
-        "class_size",
-        F.expr("text_kept AND id <=> class_id AS kept"),
+        F.expr("if(class_size IS NULL, id, class_id) AS class_id"),
+        F.expr("coalesce(class_size, 1) AS class_size"),
+        F.expr(f"{_KEPT} AS kept"),
     )
 
 
@@ -103,149 +70,187 @@ def drop_near_duplicates(
     docs: DataFrame, doc_id: str = "doc_id", text: str = "text", likeness: Likeness = Likeness()
 ) -> DataFrame:
     """Exactly one row of each class of :func:`near_duplicate_classes`, its columns unchanged."""
-    classes = _Search.of(docs, doc_id, text, likeness).classes
+    sketches = _sketched(docs, doc_id, text, likeness)
+    classes, n_texts = _shared_classes(sketches, docs, text, likeness)
     rows = docs.select(
         F.col(doc_id).alias("id"),
         fingerprint(text).alias("fingerprint"),
         F.struct("*").alias("row"),
     )
-    contested = Sieve.of(classes.where("class_size > 1").select("fingerprint"))
-    marked = contested.mark(rows, "fingerprint")
-    winners = lookup(
-        marked.where("caught"),
-        classes.where("text_kept"),
-        {"fingerprint": "fingerprint", "id": "class_id"},
-        "semi",
-    ).dropDuplicates(["fingerprint"])
-    return marked.where("NOT caught").select("row.*").union(winners.select("row.*"))
-
-
-def _linked_components(
-    vertices: DataFrame, docs: DataFrame, text: str, likeness: Likeness
-) -> DataFrame:
-    """``vertex, component`` for the distinct texts that have a link."""
-    banded = vertices.selectExpr("vertex", "weight", "explode(buckets) AS bucket")
-    # Where a common passage fills a bucket, the lightest text is the most like all others.
-    entries = materialize(_with_pivot(banded, "weight"))
-    wanted = materialize(vertices.select("vertex", "fingerprint").join(entries, "vertex", "semi"))
-    texts = materialize(with_texts(wanted, docs, text).drop("fingerprint"))
-
-    links = [materialize(_verified(_pivot_pairs(entries), texts, likeness))]
-    components = connected_components(links[0])
-    entries, n_entries, n_pairs = _still_open(entries, components)
-    if n_pairs:
-        reaching = _within_reach(entries, texts, likeness)
-        entries, n_entries, n_pairs = _open_entries(reaching)
-
-    before = float("inf")
-    while PAIRS_PER_ENTRY * n_entries < n_pairs < before * 0.75:
-        entries, before = materialize(_with_pivot(entries, "weight / reach")), n_pairs
-        links.append(materialize(_verified(_pivot_pairs(entries), texts, likeness)))
-        components = connected_components(union_all(links))
-        entries, n_entries, n_pairs = _still_open(entries, components)
-    if not n_pairs:
-        return components
-    links.append(_verified(_remaining_pairs(entries), texts, likeness))
-    return connected_components(union_all(links))
-
-
-def _labelled(rows: DataFrame, components: DataFrame) -> DataFrame:
-    found = lookup(rows.drop("component"), components.drop("size"), "vertex", "left")
-    return found.withColumn("component", F.coalesce("component", "vertex"))
+    marked = Sieve.of(classes.select("fingerprint")).mark(rows, "fingerprint")
+    caught, alone = marked.where("caught"), marked.where("NOT caught")
+    judged = lookup(caught, broadcast_if_few(classes, n_texts), "fingerprint", "left")
+    winners = judged.where(_KEPT).dropDuplicates(["fingerprint"])
+    return alone.select("row.*").union(winners.select("row.*"))
 
 
-def _with_pivot(entries: DataFrame, order: str) -> DataFrame:
-    """The entries of buckets that have several, with the bucket's first vertex in ``order``."""
-    pivots = entries.groupBy("bucket").agg(
-        F.count("*").alias("size"), F.expr(f"min_by(vertex, {order}) AS pivot")
+def _sketched(docs: DataFrame, doc_id: str, text: str, likeness: Likeness) -> DataFrame:
+    """``id, fingerprint, weight, buckets`` of every row."""
+    sketcher = partial(Sketcher, likeness.shingle_words, likeness.bands, likeness.rows_per_band)
+    sketched = docs.select(
+        F.col(doc_id).alias("id"),
+        fingerprint(text).alias("fingerprint"),
+        map_texts(sketcher, "struct<weight: long, buckets: array<long>>", text).alias("sketch"),
     )
-    return lookup(entries, pivots.where("size > 1").drop("size"), "bucket")
-
+    return materialize(sketched.select("id", "fingerprint", "sketch.*"))
 
-def _pivot_pairs(entries: DataFrame) -> DataFrame:
-    return entries.where("vertex <> pivot").select("vertex", "pivot")
 
+def _shared_classes(
+    sketches: DataFrame, docs: DataFrame, text: str, likeness: Likeness
+) -> tuple[DataFrame, int]:
+    """The distinct texts in classes of several rows, and their number.
 
-def _still_open(entries: DataFrame, components: DataFrame) -> tuple[DataFrame, int, int]:
-    """The open entries once each bucket's pivot has met all others there."""
-    return _open_entries(_labelled(entries.where("vertex <> pivot").drop("pivot"), components))
+    Each is ``fingerprint, class_id, class_size, text_kept``.
+    """
+    vertices = materialize(
+        sketches.groupBy("fingerprint", "weight", "buckets")
+        .agg(F.min("id").alias("first_id"), F.count("*").alias("copies"))
+        .withColumn("vertex", F.monotonically_increasing_id())
+    )
+    banded = vertices.selectExpr("vertex", "weight", "explode(buckets) AS bucket")
+    # Where a common passage fills a bucket, the lightest text is the most like all others.
+    pivots = banded.groupBy("bucket").agg(
+        F.count("*").alias("size"), F.expr("min_by(vertex, weight) AS pivot")
+    )
+    pivots = stored_side(pivots.where("size > 1").drop("size"))
+    entries, n_entries = materialize_measured(lookup(banded, pivots, "bucket"))
+    wanted = lookup(vertices, broadcast_if_few(entries, n_entries), "vertex", "semi")
+    texts = with_texts(wanted.select("vertex", "fingerprint"), docs, text).drop("fingerprint")
+    components = _Linker(materialize(texts), likeness).link(entries, n_entries)
+
+    shared, n_texts = materialize_measured(
+        lookup(vertices.drop("buckets"), components, "vertex", "left")
+        .where("component IS NOT NULL OR copies > 1")
+        .withColumn("component", F.coalesce("component", "vertex"))
+    )
+    first = "min(struct(first_id IS NULL, first_id, fingerprint))"
+    classes = shared.groupBy("component").agg(
+        F.expr(f"{first}.first_id AS class_id"),
+        F.expr(f"{first}.fingerprint AS kept_text"),
+        F.sum("copies").alias("class_size"),
+    )
+    described = lookup(shared, broadcast_if_few(classes, n_texts), "component").selectExpr(
+        "fingerprint", "class_id", "class_size", "fingerprint = kept_text AS text_kept"
+    )
+    return materialize(described), n_texts
 
 
-def _open_entries(entries: DataFrame) -> tuple[DataFrame, int, int]:
-    """The entries of buckets that hold several components, their number, and that of open pairs.
+class _Linker:
+    """Gathers verified links among the ``vertex, text`` rows, until no bucket can give another.
 
-    ``outsider`` marks those that are not in their bucket's largest component. Every pair that
-    may still join two components has an outsider in it.
+    An *entry* is a vertex in a bucket. Its ``reach`` is the greatest weight that a text outside
+    its component can have and still be linked with it.
     """
-    entries = materialize(entries.drop("outsider", "size"))
-    buckets = (
-        entries.groupBy("bucket", "component")
-        .count()
-        .groupBy("bucket")
-        .agg(
-            F.count("*").alias("parts"),
-            F.sum("count").alias("size"),
-            F.max_by("component", "count").alias("largest"),
+
+    def __init__(self, texts: DataFrame, likeness: Likeness) -> None:
+        self._texts, self._likeness = texts, likeness
+        self._links: list[DataFrame] = []
+        self._n_links = 0
+
+    def link(self, entries: DataFrame, n_entries: int) -> DataFrame:
+        """``vertex, component`` of the linked texts, from ``bucket, vertex, weight, pivot``."""
+        entries = entries.where("vertex <> pivot").withColumn("reach", self._reach("weight"))
+        components = self._add_links(entries.select("vertex", "pivot"))
+        entries, n_entries, n_pairs = _still_open(entries, n_entries, components)
+        if n_pairs:
+            entries = self._within_reach(entries, n_entries, components)
+            entries, n_entries, n_pairs = _still_open(entries, n_entries, components)
+
+        before = float("inf")
+        while PAIRS_PER_ENTRY * n_entries < n_pairs < before * 0.75:
+            entries, before = entries.where("vertex <> pivot"), n_pairs
+            apart = entries.where("component <> pivot_component")
+            components = self._add_links(apart.select("vertex", "pivot"))
+            entries, n_entries, n_pairs = _still_open(entries, n_entries, components)
+        return self._add_links(_remaining_pairs(entries)) if n_pairs else components
+
+    def _add_links(self, pairs: DataFrame) -> DataFrame:
+        """Verify pairs of vertices, and return the components of all links so far."""
+        links, count = materialize_measured(_verified(pairs, self._texts, self._likeness))
+        self._links.append(links)
+        self._n_links += count
+        components = connected_components(union_all(self._links)).drop("size")
+        return broadcast_if_few(components, 2 * self._n_links)
+
+    def _reach(self, overlap: str) -> Column:
+        """A link needs an overlap of t / (1 + t) times both weights together."""
+        return F.floor(F.col(overlap) * (1 + 1 / self._likeness.threshold) - F.col("weight") + 1e-6)
+
+    def _within_reach(self, entries: DataFrame, n_entries: int, components: DataFrame) -> DataFrame:
+        """Shorten each reach: only shingles that occur in another component can overlap with it."""
+        lister = partial(ShingleLister, self._likeness.shingle_words)
+        counted = map_texts(lister, "array<struct<shingle: long, times: long>>", "text")
+        members = lookup(self._texts, broadcast_if_few(entries, n_entries), "vertex", "semi")
+        shingles = _labelled(members, components).select("*", F.inline_outer(counted))
+        spread = shingles.groupBy("shingle").agg(F.expr("min(component) < max(component) AS wide"))
+        common = stored_side(spread.where("wide").drop("wide"))
+        overlaps = lookup(shingles, common, "shingle", "semi").groupBy("vertex").sum("times")
+        return (
+            lookup(entries, stored_side(overlaps.toDF("vertex", "overlap")), "vertex")
+            .where(F.col("overlap") / F.col("weight") >= self._likeness.threshold)
+            .withColumn("reach", self._reach("overlap"))
         )
-    )
-    mixed = lookup(entries, buckets.where("parts > 1"), "bucket").selectExpr(
-        *entries.columns, "size", "component <> largest AS outsider"
-    )
-    stored, (n_entries, n_pairs) = materialize_measured(
-        mixed, "struct(count(*), coalesce(sum(if(outsider, double(size), 0)), 0))"
-    )
-    return stored, n_entries, n_pairs
 
 
-def _within_reach(entries: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
-    """The entries that may still have a link in their bucket, with their ``reach``.
+def _labelled(rows: DataFrame, components: DataFrame) -> DataFrame:
+    found = lookup(rows, components, "vertex", "left")
+    return found.withColumn("component", F.coalesce("component", "vertex"))
+
+
+def _still_open(
+    entries: DataFrame, n_entries: int, components: DataFrame
+) -> tuple[DataFrame, int, float]:
+    """The entries that may still give a new link, their number, and a bound on their pairs.
 
-    A link needs an overlap of t / (1 + t) times both weights together. The overlap with another
-    component is at most the weight of the shingles that occur outside one's own, which gives the
-    reach: the greatest weight that a new partner can have.
+    Each gets its bucket's next ``pivot``. It is an ``outsider`` unless it is in the bucket's median
+    component, which is that of the majority if there is one. Every open pair has an outsider.
     """
-    threshold = likeness.threshold
-    lister = partial(ShingleLister, likeness.shingle_words)
-    counted = map_texts(lister, "array<struct<shingle: long, times: long>>", "text")
-    members = lookup(entries.select("vertex", "component").distinct(), texts, "vertex")
-    shingles = members.select("vertex", "component", F.inline_outer(counted))
-    common = (
-        shingles.groupBy("shingle")
-        .agg(F.expr("min(component) < max(component) AS common"))
-        .where("common")
+    entries = _labelled(entries.select("bucket", "vertex", "weight", "reach"), components)
+    buckets = entries.groupBy("bucket").agg(
+        F.expr("count(*) AS size"),
+        F.expr("min(component) < max(component) AS mixed"),
+        F.expr("approx_percentile(component, 0.5, 100) AS median"),
+        F.expr("min(weight) AS lightest"),
+        F.expr("max(reach) AS furthest"),
+        F.expr("max(struct(reach / weight, vertex, component)) AS best"),
     )
-    overlaps = lookup(shingles, common, "shingle", "semi").groupBy("vertex").sum("times")
-    reach = f"floor(overlap * (1 + 1 / {threshold}D) - weight + 1e-6) AS reach"
-    reaching = materialize(
-        lookup(entries, overlaps.toDF("vertex", "overlap"), "vertex")
-        .where(f"overlap / weight >= {threshold}D")
-        .selectExpr("bucket", "vertex", "component", "weight", reach)
-    )
-    extremes = reaching.groupBy("bucket").agg(
-        F.min("weight").alias("lightest"), F.max("reach").alias("furthest")
+    hopeful = (
+        lookup(entries, broadcast_if_few(buckets.where("mixed"), n_entries), "bucket")
+        .where("lightest <= reach AND weight <= furthest")
+        .selectExpr(
+            *entries.columns,
+            "size",
+            "component <> median AS outsider",
+            "best.vertex AS pivot",
+            "best.component AS pivot_component",
+        )
     )
-    hopeful = lookup(reaching, extremes, "bucket").where("lightest <= reach AND weight <= furthest")
-    return hopeful.select(reaching.columns)
+    counts = "struct(count(*), coalesce(sum(if(outsider, double(size), 0)), 0))"
+    stored, (n_entries, n_pairs) = materialize_measured(hopeful, counts)
+    return stored, n_entries, n_pairs
 
 
 def _remaining_pairs(entries: DataFrame) -> DataFrame:
-    """Each outsider with the texts of other components in its bucket that are in mutual reach."""
+    """Each entry with the outsiders of other components in its bucket, if in mutual reach."""
     everyone = entries.withColumnRenamed("vertex", "id")
     outsiders = everyone.where("outsider")
-    blocks = plan_blocks(side_sizes(outsiders, everyone, ["bucket"]), ["bucket"])
+    blocks = plan_blocks(side_sizes(everyone, outsiders, ["bucket"]), ["bucket"])
     return (
-        tiled_join(outsiders, everyone, ["bucket"], blocks)
-        .where("component_1 <> component_2 AND weight_1 <= reach_2 AND weight_2 <= reach_1")
+        tiled_join(everyone, outsiders, ["bucket"], blocks)
+        .where("component_1 <> component_2 AND (NOT outsider_1 OR id_1 < id_2)")
+        .where("weight_1 <= reach_2 AND weight_2 <= reach_1")
         .select("id_1", "id_2")
     )
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
-    """``src, dst`` for those pairs of vertices whose whole texts are similar enough."""
-    ends = F.least(*pairs.columns).alias("src"), F.greatest(*pairs.columns).alias("dst")
-    loaded = pairs.select(*ends).distinct()
-    for end in ("src", "dst"):
-        loaded = lookup(loaded, texts.selectExpr(f"vertex AS {end}", f"text AS {end}_text"), end)
+    """``src, dst`` for those pairs of vertices whose whole texts are similar enough.
+
+    Only the second vertex of a pair, a pivot or an outsider, may have very many partners.
+    """
+    pairs = pairs.toDF("src", "dst").repartition("src").distinct()
+    loaded = pairs.join(texts.selectExpr("vertex AS src", "text AS src_text"), "src")
+    loaded = lookup(loaded, texts.selectExpr("vertex AS dst", "text AS dst_text"), "dst")
     comparer = partial(Comparer, likeness.shingle_words)
     similarity = map_texts(comparer, "double", "src_text", "dst_text")
     return loaded.where(similarity >= likeness.threshold).select("src", "dst")

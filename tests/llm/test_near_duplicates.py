@@ -106,7 +106,7 @@ def test_odd_rows_have_defined_classes(spark):
     assert_same_rows(near_duplicate_classes(docs), alone + pairs + repeated)
 
 
-def test_exactly_one_row_of_each_class_stays(spark):
+def test_exactly_one_row_of_each_class_stays(spark, either_join):
     docs = with_clashing_columns(identified(spark, ODD_ROWS), "class_id")
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
