@@ -8,7 +8,8 @@ The classes are those that comparing all pairs of every bucket would give, but t
 not listed. Identical texts count as one. Each text is first compared with one pivot per bucket,
 which joins a large group of near copies in linear work. A text that is left over stays in its
 bucket only if enough of its shingles occur in another class, which empties the buckets that a
-common passage fills. What remains is compared across classes, in tiles.
+common passage fills. What remains meets across classes, in tiles, where bitmaps of the shingles
+rule out nearly all pairs that are no link before they leave the join.
 """
 
 from dataclasses import dataclass
@@ -28,6 +29,16 @@ from footfall.scratch import materialize, materialize_measured
 # Pivots are tried again while there are more open pairs than this per bucket entry.
 PAIRS_PER_ENTRY = 8
 
+# The shingles that a text may share flip bits of its bitmap. Two bitmaps differ in no more bits
+# than the texts do in shingles, which bounds their overlap (Sandes, Teodoro and Melo, 2020).
+_WORDS = range(16)
+_BITMAP = ", ".join(
+    f"bit_xor(if(pmod(shingle div 64, {len(_WORDS)}) = {n}, shiftleft(1L, int(shingle & 63)), 0))"
+    for n in _WORDS
+)
+_DIFFERING = " + ".join(f"bit_count(bitmap_1[{n}] ^ bitmap_2[{n}])" for n in _WORDS)
+_MOST_IN_COMMON = f"((overlap_1 + overlap_2 - ({_DIFFERING})) div 2)"
+
 _KEPT = "class_size IS NULL OR text_kept AND id <=> class_id"
 
 
@@ -162,7 +173,9 @@ class _Linker:
             apart = entries.where("component <> pivot_component")
             components = self._add_links(apart.select("vertex", "pivot"))
             entries, n_entries, n_pairs = _still_open(entries, n_entries, components)
-        return self._add_links(_remaining_pairs(entries)) if n_pairs else components
+        if not n_pairs:
+            return components
+        return self._add_links(_remaining_pairs(entries, self._likeness.threshold))
 
     def _add_links(self, pairs: DataFrame) -> DataFrame:
         """Verify pairs of vertices, and return the components of all links so far."""
@@ -177,16 +190,20 @@ class _Linker:
         return F.floor(F.col(overlap) * (1 + 1 / self._likeness.threshold) - F.col("weight") + 1e-6)
 
     def _within_reach(self, entries: DataFrame, n_entries: int, components: DataFrame) -> DataFrame:
-        """Shorten each reach: only shingles that occur in another component can overlap with it."""
+        """Shorten each reach to the ``overlap``: the shingles that occur in another component."""
         lister = partial(ShingleLister, self._likeness.shingle_words)
         counted = map_texts(lister, "array<struct<shingle: long, times: long>>", "text")
         members = lookup(self._texts, broadcast_if_few(entries, n_entries), "vertex", "semi")
         shingles = _labelled(members, components).select("*", F.inline_outer(counted))
         spread = shingles.groupBy("shingle").agg(F.expr("min(component) < max(component) AS wide"))
         common = stored_side(spread.where("wide").drop("wide"))
-        overlaps = lookup(shingles, common, "shingle", "semi").groupBy("vertex").sum("times")
+        overlaps, n_texts = materialize_measured(
+            lookup(shingles, common, "shingle", "semi")
+            .groupBy("vertex")
+            .agg(F.sum("times").alias("overlap"), F.expr(f"array({_BITMAP}) AS bitmap"))
+        )
         return (
-            lookup(entries, stored_side(overlaps.toDF("vertex", "overlap")), "vertex")
+            lookup(entries, broadcast_if_few(overlaps, n_texts * len(_WORDS)), "vertex")
             .where(F.col("overlap") / F.col("weight") >= self._likeness.threshold)
             .withColumn("reach", self._reach("overlap"))
         )
@@ -205,7 +222,8 @@ def _still_open(
     Each gets its bucket's next ``pivot``. It is an ``outsider`` unless it is in the bucket's median
     component, which is that of the majority if there is one. Every open pair has an outsider.
     """
-    entries = _labelled(entries.select("bucket", "vertex", "weight", "reach"), components)
+    outdated = "component", "size", "outsider", "pivot", "pivot_component"
+    entries = _labelled(entries.drop(*outdated), components)
     buckets = entries.groupBy("bucket").agg(
         F.expr("count(*) AS size"),
         F.expr("min(component) < max(component) AS mixed"),
@@ -230,8 +248,8 @@ def _still_open(
     return stored, n_entries, n_pairs
 
 
-def _remaining_pairs(entries: DataFrame) -> DataFrame:
-    """Each entry with the outsiders of other components in its bucket, if in mutual reach."""
+def _remaining_pairs(entries: DataFrame, threshold: float) -> DataFrame:
+    """Each entry with the outsiders of other components in its bucket, if they may be linked."""
     everyone = entries.withColumnRenamed("vertex", "id")
     outsiders = everyone.where("outsider")
     blocks = plan_blocks(side_sizes(everyone, outsiders, ["bucket"]), ["bucket"])
@@ -239,6 +257,7 @@ def _remaining_pairs(entries: DataFrame) -> DataFrame:
         tiled_join(everyone, outsiders, ["bucket"], blocks)
         .where("component_1 <> component_2 AND (NOT outsider_1 OR id_1 < id_2)")
         .where("weight_1 <= reach_2 AND weight_2 <= reach_1")
+        .where(f"{_MOST_IN_COMMON} * (1 + 1 / {threshold}D) + 1e-6 >= weight_1 + weight_2")
         .select("id_1", "id_2")
     )
 
