@@ -1,116 +1,140 @@
 """Communities in large graphs by local moves and contraction (Blondel et al., 2008).
 
 Vertices move to the neighbouring community that raises modularity most, communities are
-contracted to vertices, and so on. The moves are joins; only a contracted graph that is
-small enough is finished in a task. On the way back the levels above it move again, which
-mends early mistakes.
+contracted to vertices, and so on until no two communities gain by merging. The original
+vertices then move once more, which mends early mistakes. Every step is a join, at any size.
 """
 
 from dataclasses import dataclass
-from functools import partial
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.operators.graph import louvain_kernel
 from footfall.operators.graph.components import connected_components
 from footfall.operators.graph.modularity import community_scores
 from footfall.operators.graph.structure import arcs, contracted, degrees, describe_ends, keep_edges
 from footfall.operators.joins import lookup
-from footfall.operators.ranking import top_per_group
-from footfall.operators.shipping import ship_with_tasks
 from footfall.scratch import materialize, materialize_measured
 
-ship_with_tasks(louvain_kernel)
+# A level is contracted once its open moves promise only this share of what they did at most.
+_SETTLED = 0.25
+_LOTS = 2**40
 
-# The most edges that the level finished in a task may have.
-MAX_FINAL_EDGES = 150_000
-# A contraction that keeps more than this share of the edges has found nothing left to merge.
-_STALLED = 0.99
 
-
-def louvain_communities(edges: DataFrame, max_final_edges: int = MAX_FINAL_EDGES) -> DataFrame:
+def louvain_communities(edges: DataFrame) -> DataFrame:
     """``vertex, community, modularity``. Communities are connected and named by their minimum."""
     edges, n_edges = materialize_measured(edges.selectExpr("src", "dst", "1L AS weight"))
-    volumes = degrees(edges).withColumnRenamed("degree", "volume")
-    moved = _Level(edges, n_edges, volumes, 2 * n_edges, depth=0).partition(max_final_edges)
+    finest = level = _Level(edges, 2 * n_edges, depth=0)
+    state, states = _alone(degrees(edges)), []
+    while (moved := level.improved(state)) is not None:
+        states.append(moved)
+        level, state = level.contract(moved), _alone(_totals(moved))
+    for finer in reversed(states):
+        state = materialize(_inherit(finer, state))
+    if (mended := finest.improved(state)) is not None:
+        state = mended
 
     # A move can leave a community in two parts, and separating them always raises modularity.
-    inside = keep_edges(describe_ends(edges, moved), "community_src = community_dst")
+    inside = keep_edges(describe_ends(edges, state), "community_src = community_dst")
     membership = connected_components(inside).selectExpr("vertex", "component AS community")
     modularity = community_scores(edges, membership).agg(F.sum("contribution")).scalar()
     return membership.withColumn("modularity", modularity)
 
 
+@dataclass(frozen=True)
+class _Outlook:
+    """A partition with each vertex's best ``choice``, and the ``gain`` if it alone moved there.
+
+    ``merit`` rises and falls with modularity, and ``keenest`` is the hash of the vertex that
+    would gain most.
+    """
+
+    moves: DataFrame
+    merit: float
+    total_gain: float
+    n_movers: int
+    keenest: int
+
+    def after_moves(self, share: float, salt: str) -> DataFrame:
+        """The partition once the keenest vertex and a random share of the others have moved."""
+        drawn = f"pmod(xxhash64('{salt}', vertex), {_LOTS}) < {share * _LOTS}D"
+        moves = f"gain > 0 AND ({drawn} OR xxhash64(vertex) = {self.keenest}L)"
+        community = f"if({moves}, choice, community) AS community"
+        return self.moves.selectExpr("vertex", "volume", community)
+
+
 @dataclass(frozen=True)
 class _Level:
     """A weighted graph. A vertex's ``volume`` is the degree sum of all that it stands for."""
 
     edges: DataFrame
-    n_edges: int
-    volumes: DataFrame
     n_ends: int
     depth: int
 
-    def partition(self, max_final_edges: int) -> DataFrame:
-        """``vertex, volume, community``."""
-        alone = materialize(self.volumes.selectExpr("*", "vertex AS community"))
-        state = self._move(self._move(alone, half=0, from_alone=True), half=1)
-        coarse = self._contract(state)
-        if coarse.n_edges <= max_final_edges:
-            return _inherit(state, coarse._finish_in_task())
-        if coarse.n_edges > _STALLED * self.n_edges:
-            return state
-        state = materialize(_inherit(state, coarse.partition(max_final_edges)))
-        return self._move(self._move(state, half=0), half=1)
-
-    def _move(self, state: DataFrame, half: int, from_alone: bool = False) -> DataFrame:
-        """Let half of the vertices move, so that neighbours seldom just swap places."""
-
-        def moves(vertex: str) -> str:
-            return f"pmod(xxhash64({self.depth}, {vertex}), 2) = {half}"
-
-        offers = lookup(
-            arcs(self.edges, "weight").where(moves("vertex")),
-            state.selectExpr("vertex AS neighbour", "community AS choice"),
-            "neighbour",
-        )
-        if from_alone:
-            offers = offers.where(f"NOT {moves('neighbour')}")
+    def improved(self, state: DataFrame) -> DataFrame | None:
+        """A ``vertex, volume, community`` of higher modularity, or None if no move gives one.
+
+        Moves that are made together can spoil each other. Such a step is taken back and tried
+        with fewer vertices, down to a single one.
+        """
+        start = current = self._outlook(state)
+        share, most_gain = 0.5, start.total_gain
+        for step in count():
+            if current.total_gain <= _SETTLED * most_gain:
+                break
+            trial = self._outlook(current.after_moves(share, f"{self.depth}/{step}"))
+            if trial.merit > current.merit:
+                current, most_gain = trial, max(most_gain, trial.total_gain)
+            elif share:
+                share = share / 2 if share * current.n_movers > 2 else 0
+            else:
+                break
+        return None if current is start else current.moves.select(state.columns)
+
+    def contract(self, state: DataFrame) -> "_Level":
+        parallel = contracted(self.edges, state, "community").groupBy("src", "dst")
+        between = materialize(parallel.agg(F.sum("weight").alias("weight")))
+        return _Level(between, self.n_ends, self.depth + 1)
+
+    def _outlook(self, state: DataFrame) -> _Outlook:
+        choices = state.selectExpr("vertex AS neighbour", "community AS choice")
         ties = (
-            offers.select("vertex", "choice", "weight")
+            lookup(arcs(self.edges, "weight"), choices, "neighbour")
+            .select("vertex", "choice", "weight")
             .union(state.selectExpr("vertex", "community", "0L"))
             .groupBy("vertex", "choice")
             .agg(F.sum("weight").alias("weight"))
         )
-        totals = _totals(state, "total")
-        options = lookup(lookup(ties, state, "vertex"), totals, {"choice": "community"})
-        gain = f"weight - volume / {self.n_ends} * (total - if(choice = community, volume, 0))"
-        order = [F.expr(gain).desc(), F.expr("choice <> community"), F.xxhash64("choice")]
-        best = top_per_group(options, ["vertex"], order, 1)
-        return materialize(best.selectExpr("vertex", "volume", "choice AS community"))
-
-    def _contract(self, state: DataFrame) -> "_Level":
-        parallel = contracted(self.edges, state, "community").groupBy("src", "dst")
-        between = parallel.agg(F.sum("weight").alias("weight"))
-        volumes = _totals(state, "volume").withColumnRenamed("community", "vertex")
-        return _Level(*materialize_measured(between), volumes, self.n_ends, self.depth + 1)
+        options = lookup(lookup(ties, state, "vertex"), _totals(state), {"choice": "community"})
+        others = "total - if(choice = community, volume, 0)"
+        score = f"weight * {self.n_ends}D - double(volume) * ({others})"
+        moves = (
+            options.withColumn("score", F.expr(score))
+            .groupBy("vertex", "volume", "community")
+            .agg(
+                F.expr("max(if(choice = community, score, NULL)) AS merit"),
+                F.expr("max(struct(score, xxhash64(vertex, choice), choice)) AS best"),
+            )
+            .selectExpr(*state.columns, "merit", "best.choice", "best.score - merit AS gain")
+        )
+        measures = (
+            "struct(sum(merit), coalesce(sum(gain), 0), count_if(gain > 0),"
+            " max(struct(gain, xxhash64(vertex) AS code)).code)"
+        )
+        stored, measured = materialize_measured(moves, measures)
+        return _Outlook(stored, *measured)
+
 
-    def _finish_in_task(self) -> DataFrame:
-        """Only for a contracted level whose edges have been counted and fit in one task."""
-        rows = arcs(self.edges, "weight").join(self.volumes, "vertex")
-        kernel = partial(louvain_kernel.merge_communities, n_ends=self.n_ends)
-        schema = rows.selectExpr("vertex", "vertex AS community").schema
-        return materialize(rows.repartition(1).mapInArrow(kernel, schema))
+def _alone(volumes: DataFrame) -> DataFrame:
+    return materialize(volumes.toDF("vertex", "volume").withColumn("community", F.col("vertex")))
 
 
-def _totals(state: DataFrame, name: str) -> DataFrame:
-    return state.groupBy("community").agg(F.sum("volume").alias(name))
+def _totals(state: DataFrame) -> DataFrame:
+    return state.groupBy("community").agg(F.sum("volume").alias("total"))
 
 
 def _inherit(state: DataFrame, coarse: DataFrame) -> DataFrame:
     """Put each vertex where its community went at the coarser level."""
     merged = coarse.selectExpr("vertex AS community", "community AS merged")
-    return lookup(state, merged, "community", "left").selectExpr(
-        "vertex", "volume", "coalesce(merged, community) AS community"
-    )
+    return lookup(state, merged, "community").selectExpr("vertex", "volume", "merged AS community")
