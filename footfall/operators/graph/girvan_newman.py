@@ -38,7 +38,7 @@ _EXACT = "decimal(38, 0)"
 class RemovalLog:
     """Every edge in the order of removal, from which any cut can be chosen.
 
-    Ties in betweenness, to nine decimals, go to the smallest ``(src, dst)``.
+    Ties in betweenness, to nine decimals or 13 digits, go to the smallest ``(src, dst)``.
     """
 
     steps: DataFrame
@@ -99,6 +99,13 @@ class RemovalLog:
         return f"({4 * self.n_edges} * {inside} - {self.squared_volumes} + separated)"
 
 
+def tie_key(score: str) -> str:
+    """SQL for the same arithmetic as :func:`footfall.operators.graph.kernels.tie_key`."""
+    place = " + ".join(f"int({score} > {bound}D)" for bound in kernels.TIE_BOUNDS)
+    scale = f"array({', '.join(f'{scale}D' for scale in kernels.TIE_SCALES)})[{place}]"
+    return f"(rint({score} * {scale}) / {scale})"
+
+
 def _removals(graph: SplitGraph, max_piece_edges: int) -> DataFrame:
     """Every edge's removal. A piece holds its removed edges too, to count those a split cuts."""
     pieces = describe_ends(graph.edges.drop("size"), degrees(graph.edges)).selectExpr(
@@ -142,7 +149,7 @@ def _remove_top_edges(pieces: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Remove one edge from each piece; returns those removals and the pieces that are left."""
     scores = edge_betweenness(SplitGraph.of(pieces.where("alive")))
     scored = pieces.join(scores, ["src", "dst"]).withColumn(
-        "hold_up", F.expr(_hold_up("-round(betweenness, 9)", "src", "dst"))
+        "hold_up", F.expr(_hold_up(f"-{tie_key('betweenness')}", "src", "dst"))
     )
     top = materialize(
         top_per_group(scored, ["component"], ["hold_up"], 1).selectExpr(

@@ -13,6 +13,10 @@ Batches = Iterator[pa.RecordBatch]
 _SEARCH_CELLS = 500_000
 # Up to this many vertices times edges, scoring afresh is as quick as updating scores.
 SMALL_PART = 20_000
+# Scores tie if they agree to nine decimals, and to one decimal less from each of these bounds
+# on. So the digits that are compared stay clear of rounding noise, however a score was summed.
+TIE_BOUNDS = [10.0**power for power in range(4, 13)]
+TIE_SCALES = [10.0**power for power in range(9, -1, -1)]
 
 
 def label_components(batches: Batches, max_edges: int) -> Batches:
@@ -64,7 +68,7 @@ def removal_order(batches: Batches) -> Batches:
 
     def enqueue(edges: np.ndarray, scores: np.ndarray) -> None:
         if len(edges):
-            priority = -scores.astype(np.float64).round(9)
+            priority = -tie_key(scores.astype(np.float64))
             top = priority.argmin()
             heapq.heappush(parts, (priority[top], edges[top], top, edges, scores))
 
@@ -102,6 +106,12 @@ def removal_order(batches: Batches) -> Batches:
     ).to_batches()
 
 
+def tie_key(scores: np.ndarray) -> np.ndarray:
+    """The scores, rounded so that those which tie are equal."""
+    scale = np.take(TIE_SCALES, np.searchsorted(TIE_BOUNDS, scores))
+    return np.rint(scores * scale) / scale
+
+
 class _Adjacency:
     """Arcs sorted by their tail, for breadth-first searches from many sources at once.
 

@@ -5,7 +5,7 @@ other is searched by joins, one level at a time.
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -20,7 +20,7 @@ from footfall.scratch import materialize, materialize_measured
 # So that shipping it pays, a copy of a component gets at least MIN_TASK_SOURCES, and enough
 # for sources times edges to reach TASK_WORK. There are never more copies than tasks.
 TASK_WORK = 1_000_000
-MIN_TASK_SOURCES = 64
+MIN_TASK_SOURCES = 4
 
 
 @dataclass(frozen=True)
@@ -38,6 +38,13 @@ class Sources:
         lot = f"pmod(xxhash64({vertex}), {2**40}) / {2**40} * size"
         return f"{lot} >= {self.start} AND {lot} < double('{self.stop}')"
 
+    def batches(self, size: int, largest_component: int) -> Iterator["Sources"]:
+        """The same choice, about ``size`` vertices of each component at a time."""
+        start = self.start
+        while start < min(self.stop, largest_component):
+            yield Sources(start, min(start + size, self.stop))
+            start += size
+
     def expected_count(self) -> str:
         """SQL over a row with the component's ``size``."""
         return f"(least(size, double('{self.stop}')) - {self.start})"

@@ -2,11 +2,12 @@ import random
 from collections import Counter
 from itertools import combinations
 
+import numpy as np
 import pytest
 
 from footfall.operators.graph import kernels
 from footfall.operators.graph.components import SplitGraph
-from footfall.operators.graph.girvan_newman import INNER_EDGES, RemovalLog
+from footfall.operators.graph.girvan_newman import INNER_EDGES, RemovalLog, tie_key
 from footfall.plans import graph as plans
 from footfall.plans.graph_sql import USER_GRAPH_EDGES
 from footfall.plans.itemsets_sql import VISITS
@@ -67,6 +68,12 @@ def test_separate_components_interleave_as_in_one_global_run(spark, monkeypatch,
         assert_same_rows(log.best_communities(inner), expected_communities(removals, inner))
 
 
+def test_tasks_and_distributed_passes_see_the_same_ties(spark):
+    exact = np.array([10.0**power * share for power in range(14) for share in (1, 1 / 3, 22 / 7)])
+    noisy = frame(spark, zip((exact * (1 + 4e-16)).tolist()), "score double")
+    assert rows_of(noisy.selectExpr(tie_key("score"))) == list(zip(kernels.tie_key(exact)))
+
+
 def test_pieces_too_large_for_a_task_lose_edges_in_distributed_passes(spark):
     ring, chain = "ab bc cd de ef fg gh ah ac eg", "pq qr rs st tu uv vw wx"
     edges = [tuple(edge) for edge in f"{ring} {chain} ij jk kl lm".split()]

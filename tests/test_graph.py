@@ -95,7 +95,8 @@ def test_sampling_goes_on_until_the_estimates_are_close(spark, sources):
     assert_close_estimates(betweenness.estimate_edge_betweenness(graph, precision), graph)
 
 
-def test_sampling_by_joins_draws_the_same_sources_as_in_tasks(graph):
+def test_sampling_by_joins_draws_the_same_sources_as_in_tasks(graph, monkeypatch):
+    monkeypatch.setattr(betweenness, "MAX_SEARCH_ROWS", 100)
     rough = betweenness.Precision(usual=1, worst=1, sources=8)
     in_tasks = rows_of(betweenness.estimate_edge_betweenness(graph, rough))
     exact = rows_of(betweenness.edge_betweenness(graph))
@@ -119,11 +120,11 @@ def assert_good_communities(result, edges: list[tuple]) -> None:
     assert score >= brute_force.greedy_modularity(edges) - 0.05
 
 
-@pytest.mark.parametrize("max_final_edges", [60, 10_000])
-def test_louvain_finds_planted_groups(spark, max_final_edges):
-    groups = [edge for n in range(8) for edge in random_graph(n, range(20 * n, 20 * n + 20), 60)]
-    edges = sorted({*groups, *random_graph(11, range(160), 80), (500, 501), (502, 503)})
-    assert_good_communities(louvain_communities(frame(spark, edges, EDGES), max_final_edges), edges)
+@pytest.mark.parametrize(("inside", "across"), [(60, 80), (170, 900)], ids=["sparse", "dense"])
+def test_louvain_finds_planted_groups(spark, inside, across):
+    groups = [e for n in range(8) for e in random_graph(n, range(20 * n, 20 * n + 20), inside)]
+    edges = sorted({*groups, *random_graph(11, range(160), across), (500, 501), (502, 503)})
+    assert_good_communities(louvain_communities(frame(spark, edges, EDGES)), edges)
 
 
 @pytest.mark.parametrize("tables", ["sample_tables", "awkward_tables"])
