@@ -1,43 +1,62 @@
 """Neighbours' votes on a target that has both many requests and many raters.
 
 Pairing each request with each rater is out of the question there. Neighbours are
-instead reached over *bridges*, the things that the request's subject rated. One who is
-reached over a single bridge has the flat weight and a deviation that does not depend on
-the subject. So everyone on a request's widest bridge votes as one precomputed sum, and
-only those on its narrower bridges are weighed one by one.
+instead reached over *bridges*, the things that the request's subject rated. A bridge is *wide*
+if many of the target's requests and many of its raters cross it.
+
+Requests with the same ratings on all wide bridges form a group, and so do raters. Groups vote
+on groups. Only the neighbours who are also met on a narrow bridge are weighed one by one, and
+take back their share of their group's vote.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.correlation import FLAT_WEIGHT, MOMENTS, PEARSON_WEIGHT
-from footfall.operators.joins import lookup
+from footfall.operators.joins import lookup, suffixed
 from footfall.operators.recommend.pearson import moments
-from footfall.operators.sets import describe_pairs, shared_elements, summarize_sets
+from footfall.operators.recommend.votes import REQUEST, added_up, as_tallies
+from footfall.operators.sets import (
+    describe_pairs,
+    digest,
+    shared_elements,
+    summarize_sets,
+    with_leaders,
+)
 from footfall.operators.tiles import plan_blocks, side_sizes, tiled_join
 from footfall.scratch import materialize
 
-_REQUEST = ["id", "element"]
 _SPAN = ["element", "bridge"]
+_SUMS = {"common": "1", **MOMENTS}
 
 
-def crowd_votes(asked: DataFrame, vectors: DataFrame) -> DataFrame:
-    """Votes ``id, element, weight, deviation, n`` on distinct requests ``id, element``."""
+def crowd_tallies(asked: DataFrame, vectors: DataFrame, many: int) -> DataFrame:
+    """Partial tallies for the distinct requests ``id, element``."""
     bridges = vectors.selectExpr("id", "element AS bridge", "value")
-    routes = lookup(asked.select(*_REQUEST), bridges, "id")
+    routes = materialize(lookup(asked.select(*REQUEST), bridges, "id"))
     crossers = materialize(_crossers(routes.select(*_SPAN).distinct(), vectors))
-    spans = crossers.groupBy(*_SPAN).agg(
-        F.expr("sum(copies) AS n"), F.expr("sum(copies * (rating - value)) AS deviation")
-    )
-    routes = materialize(lookup(routes, spans, _SPAN))
-    widest = routes.groupBy(*_REQUEST).agg(
-        F.expr("max(struct(n, bridge, value, deviation)) AS widest")
+    sizes = materialize(side_sizes(routes, crossers, _SPAN))
+    is_wide = F.least("rows_1", "rows_2") > many
+    wide, narrow = sizes.where(is_wide), sizes.where(~is_wide)
+
+    wide_routes, wide_crossers = (lookup(rows, wide, _SPAN, "semi") for rows in (routes, crossers))
+    askers, raters = _leaders(wide_routes), _leaders(wide_crossers)
+    asking = materialize(lookup(wide_routes, askers.where("id = leader"), REQUEST, "semi"))
+    voting = materialize(
+        lookup(wide_crossers, raters, REQUEST)
+        .groupBy(*_SPAN, F.col("leader").alias("id"), "value")
+        .agg(
+            F.expr("sum(copies * rating) / sum(copies) AS rating"), F.expr("sum(copies) AS copies")
+        )
     )
-    narrow = materialize(lookup(routes, widest, _REQUEST).where("bridge <> widest.bridge"))
-    blocks = plan_blocks(side_sizes(narrow, crossers, _SPAN), _SPAN)
-    met = tiled_join(narrow, crossers, _SPAN, blocks)
-    bulk = widest.selectExpr(*_REQUEST, f"{FLAT_WEIGHT}D AS weight", "widest.deviation", "widest.n")
-    return bulk.unionByName(_single_votes(met, vectors))
+    of_groups = added_up(as_tallies(_group_votes(asking, voting)))
+    inherited = lookup(askers, of_groups, {"leader": "id", "element": "element"}).drop("leader")
+
+    sides = (lookup(rows, narrow, _SPAN, "semi") for rows in (routes, crossers))
+    met = _moments_of(tiled_join(*sides, _SPAN, plan_blocks(narrow, _SPAN)))
+    for side, leaders in enumerate((askers, raters), 1):
+        met = lookup(met, suffixed(leaders, side, ["element"]), ["element", f"id_{side}"], "left")
+    return inherited.unionByName(as_tallies(_corrections(materialize(met), asking, voting)))
 
 
 def _crossers(spans: DataFrame, vectors: DataFrame) -> DataFrame:
@@ -54,25 +73,71 @@ def _crossers(spans: DataFrame, vectors: DataFrame) -> DataFrame:
     )
 
 
-def _single_votes(met: DataFrame, vectors: DataFrame) -> DataFrame:
-    """The votes of the neighbours met on narrow bridges.
+def _leaders(crossings: DataFrame) -> DataFrame:
+    """``element, id, leader``: per target, the first id with the same values on all bridges."""
+    profile = ["count(*) AS size", *digest("bridge, value")]
+    profiles = crossings.groupBy(*REQUEST).agg(*map(F.expr, profile))
+    return materialize(with_leaders(profiles, ["element"]).select(*REQUEST, "leader"))
+
 
-    Those who are on the widest bridge as well take back their share of the bulk vote.
+def _group_votes(asking: DataFrame, voting: DataFrame) -> DataFrame:
+    """The votes of groups of raters on groups of requests, by wide bridges alone.
+
+    Whoever is reached over a single bridge has the flat weight and a deviation that does not
+    depend on the subject. So everyone on a request's widest bridge votes as one precomputed sum,
+    and only the groups on its other bridges are weighed.
     """
-    partial = (
-        met.groupBy("id_1", "element", "id_2", "rating_2", "copies_2", "widest_1")
-        .agg(*moments())
-        .selectExpr("*", "widest_1.bridge", "widest_1.value AS value_1")
+    spans = voting.groupBy(*_SPAN).agg(
+        F.expr("count(*) AS width"),
+        F.expr("sum(copies) AS n"),
+        F.expr("sum(copies * (rating - value)) AS deviation"),
+    )
+    widest = materialize(
+        lookup(asking, spans, _SPAN)
+        .groupBy(*REQUEST)
+        .agg(F.expr("max(struct(width, bridge, value, n, deviation)) AS widest"))
     )
-    on_widest = vectors.selectExpr("id AS id_2", "element AS bridge", "value AS value_2")
-    complete = lookup(partial, on_widest, ["id_2", "bridge"], "left").withColumns(
-        {
-            name: F.expr(f"{name} + if(value_2 IS NULL, 0, {term})")
-            for name, term in {"common": "1", **MOMENTS}.items()
-        }
+    bulk = widest.selectExpr(*REQUEST, f"{FLAT_WEIGHT}D AS weight", "widest.deviation", "widest.n")
+
+    others = materialize(lookup(asking, widest, REQUEST).where("bridge <> widest.bridge"))
+    blocks = plan_blocks(side_sizes(others, voting, _SPAN), _SPAN)
+    met = _moments_of(tiled_join(others, voting, _SPAN, blocks), "widest_1")
+    met = met.selectExpr("*", "widest_1.bridge", "widest_1.value AS value_1")
+    on_widest = voting.selectExpr(*_SPAN, "id AS id_2", "value AS value_2")
+    met = lookup(met, on_widest, [*_SPAN, "id_2"], "left")
+    return bulk.unionByName(_recast(met, _SUMS, f"{FLAT_WEIGHT}D", "value_2"))
+
+
+def _corrections(met: DataFrame, asking: DataFrame, voting: DataFrame) -> DataFrame:
+    """The votes of the neighbours met on narrow bridges, less what their groups cast for them."""
+    groups = ["element", "leader_1", "leader_2"]
+    asking, voting = (
+        rows.selectExpr(*_SPAN, f"id AS leader_{side}", f"value AS value_{side}")
+        for side, rows in enumerate((asking, voting), 1)
+    )
+    walked = lookup(met.select(*groups).dropna().distinct(), asking, groups[:2])
+    wide = lookup(walked, voting, [*_SPAN, "leader_2"]).groupBy(*groups).agg(*moments())
+    wide = wide.selectExpr("*", f"{PEARSON_WEIGHT} AS weight", "sum_2 / common AS mean")
+    met = lookup(met, suffixed(wide, "wide", groups), groups, "left")
+    return _recast(met, {name: f"{name}_wide" for name in _SUMS}, "weight_wide", "mean_wide")
+
+
+def _moments_of(meetings: DataFrame, *carried: str) -> DataFrame:
+    pair = ["id_1", "element", "id_2", "rating_2", "copies_2"]
+    return meetings.groupBy(*pair, *carried).agg(*moments())
+
+
+def _recast(met: DataFrame, further: dict[str, str], old_weight: str, old_mean: str) -> DataFrame:
+    """Each neighbour's vote from its moments.
+
+    Where ``old_mean`` is not null, the ``further`` moments are added first, and the vote that was
+    cast by those alone is taken back.
+    """
+    complete = met.withColumns(
+        {name: F.expr(f"{name} + nvl2({old_mean}, {term}, 0)") for name, term in further.items()}
     )
     own_vote = f"{PEARSON_WEIGHT}, copies_2 * (rating_2 - sum_2 / common), copies_2"
-    taken_back = f"{FLAT_WEIGHT}D, copies_2 * (value_2 - rating_2), -copies_2"
+    taken_back = f"{old_weight}, copies_2 * ({old_mean} - rating_2), -copies_2"
     return complete.selectExpr(
         "id_1 AS id", "element", f"stack(2, {own_vote}, {taken_back}) AS (weight, deviation, n)"
     ).where("deviation IS NOT NULL")

@@ -17,11 +17,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions import bitmaps
-from footfall.functions.correlation import FLAT_WEIGHT
 from footfall.operators.joins import lookup
 from footfall.operators.overlap import SetIndex, Threshold
-from footfall.operators.recommend.crowds import crowd_votes
+from footfall.operators.recommend.crowds import crowd_tallies
 from footfall.operators.recommend.pearson import ROLES, rating_vectors, weights_of
+from footfall.operators.recommend.votes import REQUEST, SHIFT, added_up, as_tallies
 from footfall.operators.sets import (
     both_directions,
     describe_pairs,
@@ -88,7 +88,7 @@ class NeighbourhoodModel:
         )
         votes = self._votes(self._neighbours(asked.where("NOT crowded")))
         if n_crowded:
-            votes = votes.unionByName(crowd_votes(asked.where("crowded"), self.vectors))
+            votes = votes.unionByName(crowd_tallies(asked.where("crowded"), self.vectors, crowd))
         return self._answer(requests, votes).drop("n_neighbours")
 
     def predict_from_similar(self, requests: DataFrame, min_jaccard: float = 0.5) -> DataFrame:
@@ -122,7 +122,7 @@ class NeighbourhoodModel:
         return met.where(f"{bitmaps.COMMON_BITS} > 0")
 
     def _votes(self, neighbours: DataFrame) -> DataFrame:
-        """Each vote stands for ``n`` neighbours of one ``weight`` and sums their ``deviation``."""
+        """A partial tally for each neighbour of each request."""
         carried = ["target", "rating", "n"]
         rows = neighbours.withColumnsRenamed(dict(zip(["element", "value_2", "copies_2"], carried)))
         costly = f"size_1 > {PROLIFIC} AND size_2 > {PROLIFIC}"
@@ -131,20 +131,16 @@ class NeighbourhoodModel:
             rows = materialize(rows.where(costly))
             weights = weights_of(rows.dropDuplicates(["id_1", "id_2"]), self.vectors)
             weighed = weighed.union(lookup(rows, weights, ["id_1", "id_2"]).select(weighed.columns))
-        return weighed.selectExpr(
+        votes = weighed.selectExpr(
             "id_1 AS id", "target AS element", "weight", "n * (rating - mean_2) AS deviation", "n"
         )
+        return as_tallies(votes)
 
     def _answer(self, requests: DataFrame, votes: DataFrame) -> DataFrame:
-        # Flat votes are counted in integers, so that those taken back cancel exactly.
-        flat = f"weight = {FLAT_WEIGHT}D"
-        mass = f"{FLAT_WEIGHT}D * sum(if({flat}, n, 0)) + sum(if({flat}, 0, n * abs(weight)))"
-        tallies = votes.groupBy("id", "element").agg(
-            F.expr(f"try_divide(sum(weight * deviation), {mass}) AS shift"), F.expr("sum(n) AS n")
-        )
+        tallies = added_up(votes).withColumn("shift", F.expr(SHIFT))
         clamped = f"least(greatest(mean + shift, {LOWEST}), {HIGHEST})"
-        return lookup(self._coded(requests, "left"), tallies, ["id", "element"], "left").selectExpr(
+        return lookup(self._coded(requests, "left"), tallies, REQUEST, "left").selectExpr(
             "request.*",
-            "coalesce(n, 0) AS n_neighbours",
+            "coalesce(n_voters, 0) AS n_neighbours",
             f"if(shift IS NULL, mean, {clamped}) AS prediction",
         )

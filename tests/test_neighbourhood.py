@@ -1,10 +1,13 @@
 import random
+from statistics import correlation, fmean
 
 import pytest
+from pyspark.sql import functions as F
 
 from footfall.operators import tiles
 from footfall.operators.recommend import neighbourhood
 from footfall.operators.recommend.neighbourhood import NeighbourhoodModel
+from footfall.operators.recommend.pearson import ROLES
 from footfall.operators.recommend.ratings import fill_cold_starts
 from tests import brute_force
 from tests.helpers import assert_same_rows, frame, rows_of
@@ -78,6 +81,35 @@ def test_a_business_that_everyone_rates_and_asks_about_is_not_paired_out(spark,
     assert rows_of(summary) == [(60_000, pytest.approx(expected), pytest.approx(expected))]
 
 
+@pytest.mark.parametrize("kind", ["user", "business"])
+def test_several_things_that_everyone_rates_are_not_paired_out(spark, kind):
+    patterns, n = [(1, 2, 4), (5, 3, 2), (2, 2, 2), (1, 5, 3)], 60_000
+    subject, target = ROLES[kind]
+    stars = f"array({', '.join(f'array{pattern}' for pattern in patterns)})[int(id % 4)]"
+    rated = ", ".join(f"{-1 - place}L, double({stars}[{place}])" for place in range(3))
+    ratings = spark.range(n).selectExpr(
+        f"id AS {subject}", f"stack(4, {rated}, id, 3D) AS ({target}, stars)"
+    )
+    requests = spark.range(n).selectExpr(f"id AS {subject}", f"-3L AS {target}")
+
+    def expected(own: tuple) -> float:
+        mean = fmean([*own, 3])
+        pull, mass = own[2] - mean, 1
+        for other in patterns:
+            weight = correlation(own, other) if len({*own}) > 1 < len({*other}) else 0.1
+            voters = n / 4 - (other == own)
+            pull += voters * weight * (other[2] - fmean(other))
+            mass += voters * abs(weight)
+        return mean + pull / mass
+
+    predictions = NeighbourhoodModel.fit(ratings, kind).predict(requests)
+    extremes = (F.expr(f"{measure}(prediction)") for measure in ("count", "min", "max"))
+    assert_same_rows(
+        predictions.groupBy(F.col(subject) % 4).agg(*extremes),
+        [(number, n // 4, expected(own), expected(own)) for number, own in enumerate(patterns)],
+    )
+
+
 def test_users_with_identical_ratings_are_not_paired_out(spark):
     users = spark.range(60_000).selectExpr("id AS user_id")
     rated = "stack(3, 1L, 1D, 2L, 2D, 3L, 4.5D) AS (business_id, stars)"
