@@ -12,6 +12,7 @@ from typing import Self
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from footfall.operators.cores import Cores
 from footfall.operators.graph import kernels
 from footfall.operators.graph.structure import arcs, contracted, describe_ends
 from footfall.operators.joins import lookup
@@ -60,11 +61,15 @@ def connected_components(edges: DataFrame, max_task_edges: int = MAX_TASK_EDGES)
 def linked_groups(members: DataFrame, threshold: Threshold) -> DataFrame:
     """``vertex, component, size`` for every set, in the graph that links sets which match.
 
-    Identical sets enter the graph as one vertex, so the links among them are never listed.
+    Identical sets enter the graph as one vertex, and sets that match by very popular
+    elements alone by one link each, so neither kind of clique is listed.
     """
     classes, leaders = SetIndex.of(members).without_copies()
-    edges = leaders.pairs(threshold).selectExpr("id_1 AS src", "id_2 AS dst")
-    components = connected_components(edges).drop("size")
+    if cores := Cores.of(leaders, threshold):
+        pairs = cores.rest.pairs(threshold).select("id_1", "id_2").union(cores.spanning_pairs())
+    else:
+        pairs = leaders.pairs(threshold).select("id_1", "id_2")
+    components = connected_components(pairs.toDF("src", "dst")).drop("size")
     unlinked = f"if({threshold.met_by('size', 'size', 'size')}, leader, id)"
     labels = lookup(classes, components, {"leader": "vertex"}, "left")
     labels = labels.selectExpr("id AS vertex", f"coalesce(component, {unlinked}) AS component")

@@ -63,13 +63,18 @@ class Threshold:
 
 @dataclass(frozen=True)
 class SetIndex:
-    """Members, the ``tier`` of each popular element, and a summary of each set."""
+    """Members, the ``tier`` of each popular element, and a summary of each set.
+
+    Tiers from ``highest_cut`` up are always withheld, so lowering it loses the pairs that
+    share nothing rarer.
+    """
 
     members: DataFrame
     popular: DataFrame
     most_popular: int
     sets: DataFrame
     by: Sequence[str] = ()
+    highest_cut: int = TIERS + 1
 
     @classmethod
     def of(cls, members: DataFrame, by: Sequence[str] = (), among: DataFrame | None = None) -> Self:
@@ -131,9 +136,10 @@ class SetIndex:
         The smaller set of a similar pair must share more of itself, so it can withhold more.
         """
         enough = threshold.met_by("n", "size", "size" if as_smaller else "n")
+        cut = f"least(1 + size(filter(from_tier, n -> {enough})), {self.highest_cut})"
         return (
             self.sets.where(f"size >= {threshold.common}")
-            .selectExpr("*", f"1 + size(filter(from_tier, n -> {enough})) AS cut")
+            .selectExpr("*", f"{cut} AS cut")
             .selectExpr("*", "coalesce(try_element_at(from_tier, cut), 0) AS withheld")
         )
 
@@ -203,8 +209,9 @@ class SetIndex:
 def pairs_involving(members: DataFrame, ids: DataFrame, threshold: Threshold) -> DataFrame:
     """The matching pairs that have one of the stored, distinct ``ids``.
 
-    A partner holds an element that one of those sets offers, so only such sets are
-    indexed. As long as the ids are few, the rest of ``members`` is scanned, not shuffled.
+    A partner holds an element that one of those sets offers and, to be similar, has about
+    that set's size. Only such sets are indexed. As long as the ids are few, the rest of
+    ``members`` is scanned, not shuffled.
     """
 
     def having(column: str, source: DataFrame) -> DataFrame:
@@ -212,5 +219,12 @@ def pairs_involving(members: DataFrame, ids: DataFrame, threshold: Threshold) ->
 
     own = materialize(lookup(members, ids, "id", "left_semi"))
     offered = SetIndex.of(own, among=having("element", own)).offered(threshold)
-    nearby = materialize(having("id", having("element", offered)))
+    reached = having("element", offered)
+    if threshold.jaccard:
+        spans = offered.groupBy("element").agg(F.min("size"), F.max("size"))
+        reached = materialize(lookup(reached, spans.toDF("element", "low", "high"), "element"))
+        sizes = having("id", reached).groupBy("id").count()
+        alike = f"least(count / low, high / count) >= {threshold.jaccard}D"
+        reached = lookup(reached, sizes, "id").where(alike)
+    nearby = materialize(having("id", reached))
     return SetIndex.of(nearby).pairs(threshold, involving=ids)

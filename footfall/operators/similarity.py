@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from footfall.functions import bitmaps
 from footfall.functions.hashing import LinearHash, random_family
 from footfall.operators import minhash
+from footfall.operators.cores import Cores
 from footfall.operators.joins import lookup, suffixed
 from footfall.operators.overlap import JACCARD, SetIndex, Threshold
 from footfall.operators.ranking import top_per_group
@@ -72,9 +73,13 @@ def nearest_sets(members: DataFrame, k: int) -> DataFrame:
     Pairs that share two or more elements come from the overlap join. Of the sets that
     share just one element with a set, the smallest are the most similar, so each
     element offers only its ``k + 1`` smallest sets and the result is still exact.
+    The same holds for sets that share only very popular elements, however many.
     """
     classes, leaders = SetIndex.of(members).without_copies()
     loose = _single_overlaps(materialize(leaders.members_with("size")), k)
+    if cores := Cores.of(leaders, Threshold(common=2)):
+        loose = loose.union(cores.smallest_partners(k + 1).selectExpr("id_1", "id_2", JACCARD))
+        leaders = cores.rest
     close = both_directions(_similar(leaders, Threshold(common=2)), "similarity")
     own = classes.where("id = leader").selectExpr("id AS id_1", "id AS id_2", "1D AS similarity")
     scored = loose.union(close).union(own).groupBy("id_1", "id_2")

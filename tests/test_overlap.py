@@ -76,3 +76,18 @@ def test_copies_are_represented_by_their_smallest_id(spark):
     classes, leaders = SetIndex.of(members).without_copies()
     assert_same_rows(classes, [("a", 2, "a", 2), ("b", 2, "a", 2), ("c", 2, "c", 1)])
     assert_same_rows(leaders.members_with(), [("a", "x"), ("a", "y"), ("c", "x"), ("c", "z")])
+
+
+def test_touching_a_huge_set_indexes_only_sets_of_its_size(spark, monkeypatch):
+    sets = {"huge": range(1000), "half": range(500), **{f"s{n}": [n, n + 1] for n in range(999)}}
+    members = members_of(spark, {name: map(str, elements) for name, elements in sets.items()})
+    indexed, index = [], SetIndex.of
+
+    def counting(rows, **options):
+        indexed.append(rows.count())
+        return index(rows, **options)
+
+    monkeypatch.setattr(SetIndex, "of", counting)
+    pairs = pairs_involving(members, frame(spark, [("huge",)], "id string"), Threshold(jaccard=0.5))
+    assert_same_rows(pairs, [("half", "huge", 500, 1000, 500)])
+    assert max(indexed) == 1500
