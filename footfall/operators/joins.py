@@ -1,6 +1,5 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
-from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
@@ -8,9 +7,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.scratch import materialize_measured
+from footfall.sources.files import largest_input_bytes
 
 # The most rows of a few keys and numbers that are broadcast.
 MAX_BROADCAST_ROWS = 1_000_000
+TASK_BYTES = 32 << 20
 
 
 def lookup(
@@ -60,7 +61,7 @@ def task_count(df: DataFrame) -> int:
     """How many tasks to give a step that does far more work than its input size suggests.
 
     Adaptive execution sizes tasks by input bytes and would merge such a step into a few.
-    This is one task per core, or per file of the largest table that ``df`` reads.
+    This is one task per core, or per ``TASK_BYTES`` of the largest table that ``df`` reads.
     """
-    files = Counter(file.rpartition("/")[0] for file in df.inputFiles())
-    return max([df.sparkSession.sparkContext.defaultParallelism, *files.values()])
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return max(cores, largest_input_bytes(df) // TASK_BYTES)

@@ -1,7 +1,7 @@
 """The few file operations that DataFrames lack, on any Hadoop file system."""
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -29,6 +29,26 @@ def finished_folders(spark: SparkSession, parent: str) -> list[str]:
     return sorted(marker.getPath().getParent().getName() for marker in found)
 
 
+def file_count(df: DataFrame) -> int:
+    """How many files ``df`` reads, without fetching their names from the JVM."""
+    return len(df._jdf.inputFiles())
+
+
+def largest_input_bytes(df: DataFrame) -> int:
+    """The size on disk of the largest table that ``df`` reads."""
+    leaves = df._jdf.queryExecution().analyzed().collectLeaves()
+    scans = (leaves.apply(number) for number in range(leaves.size()))
+    tables = (scan.relation() for scan in scans if scan.nodeName() == "LogicalRelation")
+    return max((table.sizeInBytes() for table in tables), default=0)
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder another name."""
+    filesystem, location = hadoop_path(spark, path)
+    if not filesystem.rename(location, hadoop_path(spark, new_path)[1]):
+        raise OSError(f"Could not rename {path} to {new_path}.")
+
+
 def write_small_file(spark: SparkSession, path: str, text: str) -> None:
     """Create one new file holding ``text``."""
     filesystem, location = hadoop_path(spark, path)
