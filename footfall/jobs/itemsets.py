@@ -45,5 +45,5 @@ def _mine(baskets: DataFrame, support: int, output: str, chunks: int) -> DataFra
         candidates, frequent = mine_in_two_passes(baskets, support, chunk_by_hash(chunks))
     else:
         raise ValueError(f"A support of {support} cannot be divided among {chunks} chunks.")
-    reports.write_itemset_report(reports.itemset_entries(candidates, frequent), output)
+    reports.write_itemset_report(candidates, frequent, output)
     return frequent

@@ -95,9 +95,8 @@ def itemset_report(spark: SparkSession, data_dir: str) -> DataFrame:
     passes = two_pass.mine_in_two_passes(
         _baskets(spark, data_dir), CHUNKED_SUPPORT, two_pass.chunk_by_initial(2)
     )
-    entries = reports.itemset_entries(*passes)
-    reports.write_itemset_report(entries, scratch_path(spark, "itemsets"))
-    return entries
+    reports.write_itemset_report(*passes, scratch_path(spark, "itemsets"))
+    return reports.itemset_entries(*passes)
 
 
 def itemset_level_counts(spark: SparkSession, data_dir: str) -> DataFrame:

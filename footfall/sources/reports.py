@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from footfall.functions.layouts import plain_number, quoted_list, quoted_tuple
 from footfall.operators.joins import lookup, union_all
 from footfall.operators.ranking import with_position
-from footfall.scratch import materialize_measured
+from footfall.scratch import materialize
 from footfall.sources.files import write_small_file
 from footfall.sources.writers import write_csv, write_fragments, write_lines
 
@@ -17,8 +17,7 @@ PREDICTION_HEADER = "user_id, business_id, prediction"
 CANDIDATES = "Candidates"
 FREQUENT = "Frequent Itemsets"
 
-# The largest community whose line is put together in one row.
-MAX_ROW_MEMBERS = 500_000
+_ITEMSET_LINE = ["section", "size"]
 
 
 def write_profile(profile: DataFrame, path: str) -> None:
@@ -68,43 +67,42 @@ def community_lines(numbered: DataFrame) -> DataFrame:
     return numbered.groupBy("line_no", "size").agg(quoted_list(members).alias("line"))
 
 
-def write_communities(
-    membership: DataFrame, path: str, max_row_members: int = MAX_ROW_MEMBERS
-) -> DataFrame:
-    """Write a line ``'u', 'v', 'w'`` per community; returns the members with their ``line_no``."""
-    numbered, largest = materialize_measured(with_line_numbers(membership), "max(size)")
-    if (largest or 0) <= max_row_members:
-        write_lines(community_lines(numbered), path, "line", ["line_no"])
-    else:
-        lead = F.expr(r"CASE WHEN vertex > community THEN ', ' WHEN line_no > 1 THEN '\n' END")
-        text = F.concat_ws("", lead, quoted_list(F.array("vertex")))
-        write_fragments(numbered, path, text, ["line_no", "vertex"], ending="'")
+def write_communities(membership: DataFrame, path: str) -> DataFrame:
+    """Write a line ``'u', 'v', 'w'`` per community; returns the members with their ``line_no``.
+
+    Each line is put together in one row. Communities of many millions are better kept as a table.
+    """
+    numbered = materialize(with_line_numbers(membership))
+    write_lines(community_lines(numbered), path, "line", ["line_no"])
     return numbered
 
 
 def itemset_entries(candidates: DataFrame, frequent: DataFrame) -> DataFrame:
     """``section, size, place, entry``: every itemset with its place in its line of the report."""
-    sections = union_all(
-        itemsets.select(F.lit(title).alias("section"), "size", "itemset")
-        for title, itemsets in [(CANDIDATES, candidates), (FREQUENT, frequent)]
-    )
-    return with_position(sections, ["itemset"], "place", by=["section", "size"]).select(
-        "section", "size", "place", quoted_tuple("itemset").alias("entry")
-    )
+    placed = with_position(_sections(candidates, frequent), ["itemset"], "place", by=_ITEMSET_LINE)
+    return placed.select(*_ITEMSET_LINE, "place", quoted_tuple("itemset").alias("entry"))
 
 
-def write_itemset_report(entries: DataFrame, path: str) -> None:
+def write_itemset_report(candidates: DataFrame, frequent: DataFrame, path: str) -> None:
     """Two sections, each with one line per itemset size and blank lines between."""
     lead = (
-        F.when(entries.place > 1, ",")
-        .when(entries["size"] > 1, "\n\n")
-        .when(entries.section == CANDIDATES, f"{CANDIDATES}:\n")
+        F.when(~F.col("opens_line"), ",")
+        .when(F.col("size") > 1, "\n\n")
+        .when(F.col("section") == CANDIDATES, f"{CANDIDATES}:\n")
         .otherwise(f"\n\n{FREQUENT}:\n")
     )
-    write_fragments(entries, path, F.concat(lead, "entry"), ["section", "size", "place"], ")")
+    text = F.concat(lead, quoted_tuple("itemset"))
+    write_fragments(_sections(candidates, frequent), path, text, _ITEMSET_LINE, ["itemset"], ")")
 
     # A section without entries has no row to carry its title.
-    if entries.where(entries.section == FREQUENT).isEmpty():
-        opening = f"{CANDIDATES}:" if entries.isEmpty() else ""
+    if frequent.isEmpty():
+        opening = f"{CANDIDATES}:" if candidates.isEmpty() else ""
         titles = f"{opening}\n\n{FREQUENT}:\n"
-        write_small_file(entries.sparkSession, f"{path}/part-end.txt", titles)
+        write_small_file(frequent.sparkSession, f"{path}/part-end.txt", titles)
+
+
+def _sections(candidates: DataFrame, frequent: DataFrame) -> DataFrame:
+    return union_all(
+        itemsets.select(F.lit(title).alias("section"), "size", "itemset")
+        for title, itemsets in [(CANDIDATES, candidates), (FREQUENT, frequent)]
+    )

@@ -1,15 +1,16 @@
 """Rating files split by state, published so that a rerun replaces them in one step.
 
 Every run writes a new numbered edition, ``edition-*/state=XK/*.csv``, and the latest
-finished edition is the export. Readers never see a mix of two runs, and a run that
-fails leaves the earlier export in force.
+finished edition is the export. Earlier ones are kept as ``_edition-*``, which Spark's and
+Hadoop's readers skip, so a recursive read gives the current rows only. A run that fails leaves
+the earlier export in force.
 """
 
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from footfall.sources.files import finished_folders
+from footfall.sources.files import finished_folders, rename
 from footfall.sources.writers import UNQUOTED_CSV
 
 _PREFIX = "edition-"
@@ -23,6 +24,8 @@ def write_state_ratings(ratings: DataFrame, path: str) -> None:
     table = ratings.select("user_id", "business_id", "stars", "state").hint("rebalance", "state")
     folder = f"{path}/{_PREFIX}{number:06d}-{uuid.uuid4().hex[:8]}"
     table.write.partitionBy("state").options(**UNQUOTED_CSV).csv(folder)
+    for earlier in editions:
+        rename(ratings.sparkSession, f"{path}/{earlier}", f"{path}/_{earlier}")
 
 
 def current_edition(spark: SparkSession, path: str) -> str:

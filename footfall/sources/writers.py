@@ -4,7 +4,9 @@ An output is a folder of part files whose names sort in row order. Nothing is ev
 overwritten: writing to a path that exists fails.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.operators.ranking import Ordering
@@ -37,11 +39,16 @@ def write_lines(df: DataFrame, path: str, line: Column | str, order: Ordering) -
     df.orderBy(*order).select(line).write.text(path)
 
 
-def write_fragments(df: DataFrame, path: str, text: Column, order: Ordering, ending: str) -> None:
+def write_fragments(
+    df: DataFrame, path: str, text: Column, line: Sequence[str], order: Ordering, ending: str
+) -> None:
     """Write the rows' texts with nothing between them, for lines too long to be one row.
 
-    Spark follows every row with a separator, so all texts must have the same ``ending``,
-    which then serves as that separator. A line may go on in the next part file.
+    The rows that agree in ``line`` go to one part file, so no line is cut. ``text`` may read
+    the column ``opens_line``. Spark follows every row with a separator, so all texts must have
+    the same ``ending``, which then serves as that separator.
     """
+    opens_line = F.row_number().over(Window.partitionBy(*line).orderBy(*order)) == 1
+    rows = df.repartitionByRange(*line).withColumn("opens_line", opens_line)
     body = F.left(text, F.length(text) - len(ending))
-    df.orderBy(*order).select(body).write.text(path, lineSep=ending)
+    rows.sortWithinPartitions(*line, *order).select(body).write.text(path, lineSep=ending)

@@ -129,8 +129,14 @@ def test_a_rerun_replaces_the_export(spark, work):
     expected = [("u1", "b1", 5.0), ("u1", "b2", 2.0), ("u2", "b1", 5.0)]
     assert_same_rows(read_ratings(spark, nevada), expected)
 
+    (work.out / "notes.txt").write_text("mine")
     work.run("export-state-ratings", work.reviews(REVIEWS[3:]), work.businesses(STATES), work.out)
     assert_same_rows(read_state_ratings(spark, str(work.out)), [("AZ", "u2", "b3", 4.0)])
+    plain = spark.read.csv(
+        str(work.out), header=True, recursiveFileLookup=True, pathGlobFilter="*.csv"
+    )
+    assert_same_rows(plain, [("u2", "b3", "4.0")])
+    assert (work.out / "notes.txt").read_text() == "mine"
 
 
 def test_upserting_a_batch_twice_leaves_the_same_ratings(spark, work):
@@ -220,12 +226,26 @@ def test_component_report(work):
     assert text_of(work.out) == "'y', 'z'\n'a', 'b', 'c', 'd', 'e', 'f'\n"
 
 
-def test_communities_too_large_for_a_row_are_written_in_fragments(spark, tmp_path):
+def lines_of_parts(folder: Path) -> list[str]:
+    parts = sorted(folder.glob("part-*"))
+    assert len(parts) > 1
+    return [line for part in parts for line in part.read_text().splitlines()]
+
+
+def test_no_community_is_cut_across_part_files(spark, tmp_path):
     rows = [(vertex, group[0], len(group)) for group in ["abcde", "yz", "m"] for vertex in group]
     membership = frame(spark, rows, "vertex string, community string, size bigint")
     with spark_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        write_communities(membership, str(tmp_path / "out"), max_row_members=2)
-    assert text_of(tmp_path / "out") == "'m'\n'y', 'z'\n'a', 'b', 'c', 'd', 'e'"
+        write_communities(membership, str(tmp_path / "out"))
+    assert text_of(tmp_path / "out") == "'m'\n'y', 'z'\n'a', 'b', 'c', 'd', 'e'\n"
+    assert lines_of_parts(tmp_path / "out") == text_of(tmp_path / "out").splitlines()
+
+
+def test_no_line_of_itemsets_is_cut_across_part_files(spark, work):
+    with spark_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        work.run("mine-itemsets", 1, 2, work.csv("visits.csv", VISITS), work.out)
+    whole_lines = text_of(work.out).splitlines()
+    assert list(filter(None, lines_of_parts(work.out))) == list(filter(None, whole_lines))
 
 
 def test_large_scores_are_written_without_an_exponent(spark):
