@@ -13,7 +13,7 @@ from footfall.functions.json_lines import SEAL, json_object
 from footfall.operators.joins import lookup
 from footfall.operators.ranking import with_position
 from footfall.scratch import materialize
-from footfall.sources.files import is_file
+from footfall.sources.files import file_count, is_file
 from footfall.sources.tables import SCHEMAS, is_parquet, read_parquet
 
 REVIEW_FIELDS = {
@@ -36,6 +36,8 @@ _NUMBER = r"^[-+.\deE\s]+$"
 # Each file has one header line, so the headers of this many files are safe to broadcast.
 MAX_BROADCAST_FILES = 100_000
 
+BATCH_BYTES = 16 << 30
+
 
 def read_reviews(
     spark: SparkSession, path: str, columns: Iterable[str] = tuple(REVIEW_FIELDS)
@@ -92,24 +94,32 @@ def read_json_lines(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return _parse_json(spark.read.text(path), schema)
 
 
-def stream_table(spark: SparkSession, path: str, name: str) -> DataFrame:
+def stream_table(
+    spark: SparkSession, path: str, name: str, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
     """Stream the files that arrive at ``path``, with all columns of the table ``name``.
 
     They are Parquet unless the path, or its glob, ends in ``.json`` or ``.csv``. A stream
     cannot look back at a file's first line, so a CSV header must name the table's columns.
+    A backlog arrives in batches of whole files, up to ``batch_bytes`` or else one file.
     """
+    reader = spark.readStream.option("maxBytesPerTrigger", batch_bytes)
     schema = SCHEMAS[name]
     folder, slash, last = path.rstrip("/").rpartition("/")
     # The file source takes a folder or a glob, so one file is named by a glob.
     source = f"{folder}{slash}{{{last}}}" if is_file(spark, path) else path
     if last.endswith(".json"):
-        return _parse_json(spark.readStream.text(source), schema)
+        return _parse_json(reader.text(source), schema)
     if last.endswith(".csv"):
         columns = dict(map(str.split, schema.split(",")))
         header = ", *".join(list(columns)[:2])
-        lines = spark.readStream.text(source).toDF("line")
+        lines = reader.text(source).toDF("line")
+        if "request_id" in columns:
+            complaint = "Streamed requests need a first column named request_id."
+            has_ids = ~lines.line.startswith("user_id,")
+            lines = lines.where(F.assert_true(has_ids, complaint).isNull())
         return _split(lines.where(f"line <> '' AND line NOT RLIKE '^{header}(,|$)'"), columns)
-    return spark.readStream.schema(schema).parquet(source)
+    return reader.schema(schema).parquet(source)
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -155,7 +165,7 @@ def _body_lines(spark: SparkSession, path: str) -> DataFrame:
     row = F.monotonically_increasing_id()
     first_blocks = lines.where("block = 0").withColumn("row", row)
     headers = first_blocks.groupBy("file").agg(F.min_by("line", "row").alias("line"))
-    if len(lines.inputFiles()) <= MAX_BROADCAST_FILES:
+    if file_count(lines) <= MAX_BROADCAST_FILES:
         headers = F.broadcast(headers)
     return lines.withColumn("row", row).join(headers, ["file", "line"], "left_anti")
 

@@ -43,6 +43,10 @@ class StreamJob(ABC):
         """The part of the work that Spark runs as a streaming query."""
         return stream
 
+    def condense(self, batch: DataFrame) -> DataFrame:
+        """What is stored of a micro-batch and handed to :meth:`apply`."""
+        return batch
+
     @abstractmethod
     def apply(self, batch: DataFrame, version: int) -> None:
         """Commit the changes that one micro-batch brings."""
@@ -54,4 +58,4 @@ class StreamJob(ABC):
     def _on_batch(self, batch: DataFrame, version: int) -> None:
         # The stream's own session may have adaptive execution off, which the joins rely on.
         with temporary_scratch(self.spark):
-            self.apply(materialize(batch, self.spark), version)
+            self.apply(materialize(self.condense(batch), self.spark), version)

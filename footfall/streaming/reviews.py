@@ -21,9 +21,10 @@ _PROFILE = (
 
 
 class ReviewProfileStream(StreamJob):
-    """The review profile, refreshed from the running counts of the ids that a batch touches."""
+    """The review profile, refreshed from the running counts of the ids that a batch touches.
 
-    output_mode = "update"
+    The counts are kept in a table only, and not in Spark's state store.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
@@ -31,16 +32,18 @@ class ReviewProfileStream(StreamJob):
         self._activity = KeyedTable(spark, f"{folder}/activity", activity, ["kind", "id"])
         self._profile = KeyedTable(spark, f"{folder}/profile", _PROFILE, keys=[])
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return profile.activity(stream)
+    def condense(self, batch: DataFrame) -> DataFrame:
+        return profile.activity(batch)
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        self._activity.commit(version, batch)
         if version == 0:
-            refreshed = profile.profile_of_activity(batch)
+            later, refreshed = batch, profile.profile_of_activity(batch)
         else:
             earlier = materialize(self._activity.read_keys(batch, before=version))
-            refreshed = profile.advance_profile(self._profile.read(before=version), earlier, batch)
+            touched = earlier.unionByName(batch).groupBy(*self._activity.keys)
+            later = materialize(touched.agg(*profile.merged(*profile.PROFILE_MEASURES)))
+            refreshed = profile.advance_profile(self._profile.read(before=version), earlier, later)
+        self._activity.commit(version, later)
         self._profile.commit(version, refreshed)
 
     def result(self) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 from footfall.jobs import streams
 from footfall.plans import graph_sql, reviews_sql, similarity_sql, streams_sql
 from footfall.sources.committed import AppendTable
+from footfall.sources.readers import stream_table
 from footfall.sources.tables import SCHEMAS, table_path
 from tests.helpers import assert_same_rows, query_tables, rows_of
 from tests.tables import arrow_table
@@ -93,3 +94,19 @@ def test_reviews_may_arrive_as_json_lines(spark, inbox, tmp_path):
     (inbox / "1.json").write_text(json.dumps({"review_id": "r", "stars": 5, **times}))
     days = streams.follow_daily_counts(spark, f"{inbox}/*.json", str(tmp_path / "state"))
     assert_same_rows(days, [(date(2022, 1, 31), 1, 0, 1, 1)])
+
+
+def test_a_backlog_arrives_in_bounded_batches(spark, inbox):
+    for number in range(3):
+        (inbox / f"{number}.csv").write_text(f"user_id,business_id\nu{number},b\n")
+    visits, sizes = stream_table(spark, f"{inbox}/*.csv", "interactions", batch_bytes=1), []
+    writer = visits.writeStream.foreachBatch(lambda batch, _: sizes.append(batch.count()))
+    writer.trigger(availableNow=True).start().awaitTermination()
+    assert sizes == [1, 1, 1]
+
+
+def test_requests_without_ids_are_refused_clearly(spark, inbox):
+    (inbox / "requests.csv").write_text("user_id,business_id,stars\nu,b,4\n")
+    writer = stream_table(spark, f"{inbox}/*.csv", "test_ratings").writeStream.format("noop")
+    with pytest.raises(StreamingQueryException, match="first column named request_id"):
+        writer.trigger(availableNow=True).start().awaitTermination()
