@@ -22,15 +22,15 @@ def json_object(line: str, fields: str, *, fail: bool = False) -> Column:
     is parsed as the first item of a list whose second item is a seal, the line's own
     hash, which stays in second place only if nothing trails the object.
     """
-    seal = F.xxhash64(line)
+    seal = F.xxhash64(line).cast("string")
     items = F.from_json(
-        F.concat(F.lit("["), line, F.lit(f',{{"{SEAL}":'), seal.cast("string"), F.lit("}]")),
-        f"array<struct<{fields}, {SEAL} bigint>>",
+        F.concat(F.lit("["), line, F.lit(f',{{"{SEAL}":'), seal, F.lit("}]")),
+        f"array<struct<{fields}, {SEAL} string>>",
         {**_STANDARD_JSON, "mode": "FAILFAST" if fail else "PERMISSIVE"},
     )
     # Binding the list to a lambda variable makes Spark parse the line only once.
     return F.transform(
-        F.array(items), lambda parsed: F.when(F.get(parsed, 1)["_seal"] == seal, F.get(parsed, 0))
+        F.array(items), lambda parsed: F.when(F.get(parsed, 1)[SEAL] == seal, F.get(parsed, 0))
     )[0]
 
 

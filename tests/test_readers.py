@@ -158,3 +158,8 @@ def test_raw_json_agrees_with_the_standard_parser_on_randomly_damaged_lines(spar
     parsed = raw_lines.parse_json_lines(delivered(spark, lines), readers.REVIEW_FIELDS)
     for line, *values in rows_of(parsed.select("line", *readers.REVIEW_FIELDS)):
         assert values == parse(line), line
+
+
+def test_an_extra_field_may_have_the_name_of_the_seal(spark, tmp_path):
+    path = write(tmp_path, "reviews.json", GOOD[:-1] + ', "_seal": "wax"}')
+    assert readers.read_reviews(spark, path).collect() == [("u", "b", 4.0, 2, "t")]
