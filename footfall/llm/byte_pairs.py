@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from footfall.llm.columns import map_texts
 from footfall.llm.kernels.backtracking import Decoder, Encoder, PairTable, RoundTrip, offset_table
+from footfall.llm.kernels.pieces import character_classes
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 
@@ -103,22 +104,26 @@ def _tables(definition: dict) -> dict:
     """What the kernels need, as plain values that executors can unpickle without this library."""
     ids, symbols = definition["model"]["vocab"], _byte_symbols()
     special = {token["content"]: token["id"] for token in definition["added_tokens"]}
-    spelling = {ids[name]: name.translate(symbols) for name in ids.keys() - special.keys()}
+    # The automaton tries branches in the order of their making, so frequent tokens go first.
+    names = sorted(ids.keys() - special.keys(), key=lambda name: (len(name) == 1, ids[name]))
+    spelling = {ids[name]: name.translate(symbols) for name in names}
     merges, origins = _merge_tables(definition["model"])
 
     usable = {data: token for token, data in spelling.items() if len(data) == 1 or token in origins}
+    # Every beginning of a token is a word, so a match cannot end in a state without a value.
     automaton, shorter = ahocorasick.Automaton(ahocorasick.STORE_INTS), {}
     for data, token in usable.items():
+        for end in range(1, len(data)):
+            shorter[token] = usable.get(data[:end], shorter.get(token))
+            automaton.add_word(data[:end], shorter[token])
         automaton.add_word(data, token)
-        if len(data) > 1:
-            prefixes = (data[:end] for end in reversed(range(len(data))))
-            shorter[token] = next(usable[prefix] for prefix in prefixes if prefix in usable)
     automaton.make_automaton()
 
     as_bytes = {token: data.encode("latin-1") for token, data in spelling.items()}
     as_bytes |= {token: name.encode() for name, token in special.items()}
     return offset_table(as_bytes) | {
         "automaton": automaton,
+        "classes": character_classes(),
         "shorter": shorter,
         "merges": merges,
         "origins": origins,

@@ -11,35 +11,19 @@ Bytes are held as Latin-1 strings, which is what the automaton searches.
 import math
 import re
 import struct
-from functools import lru_cache
-from itertools import accumulate, pairwise
+from collections.abc import Callable
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark import Broadcast
 
 from footfall.llm.kernels.arrays import bounds_of, ranges
+from footfall.llm.kernels.pieces import split_pieces
 
-# The split pattern of byte-level tokenizers.
-_PIECE = regex.compile(
-    r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-)
-# Letters and digits added after Unicode 16. The tokenizers library splits them like symbols.
-_NEWER_CHARACTER = re.compile(
-    "[^\0-\u0557](?<=["
-    "\u0558\u058b\u058c\u088f\u0c5c\u0cdc\u208f\u209d-\u209f\ua7ce\ua7cf\ua7d2\ua7d4\ua7dd\ua7e2"
-    "\ua7f1\uab6c\uab6d\U000107bb-\U000107bf\U00010940-\U00010959\U00010ec5-\U00010ec7"
-    "\U00010ed9-\U00010eee\U00011b0a\U00011db0-\U00011df1\U0001246f\U00012475-\U0001247f"
-    "\U00012550-\U00012686\U00016ea0-\U00016ed3\U00016ff2-\U00016ff6\U000187f8-\U000187ff"
-    "\U00018cd6-\U00018cda\U00018d09-\U000191d2\U0001b123-\U0001b128\U0001b168\U0001d6a6"
-    "\U0001df1f-\U0001df24\U0001df2b-\U0001dfff\U0001e6c0-\U0001e6ff\U0002b73a-\U0002b73f"
-    "\U0002b81e\U0002cea2-\U0002cead\U000323b0-\U0003fc3f"
-    "])"
-)
-_CACHED_PIECES = 1 << 18
-_CACHED_LENGTH = 64
-_CACHED_PAIRS = 1 << 17
+# A task forgets the pieces or pairs that it has worked out once there are more than this.
+_REMEMBERED = 1 << 19
+_REMEMBERED_BYTES = 1 << 24
 
 
 class PairTable:
@@ -71,72 +55,85 @@ class PairTable:
         return False
 
 
-class _PieceEncoder(dict):
-    """Maps a piece of text to its packed ids, remembering a bounded number of short pieces."""
+class _Memo(dict):
+    """The results of a function by its argument."""
 
-    def __init__(self, tables: dict) -> None:
+    def __init__(self, function: Callable) -> None:
         super().__init__()
-        self._automaton, self._shorter = tables["automaton"], tables["shorter"]
-        self._lengths = np.diff(tables["offsets"]).tolist()
-        pairs = PairTable(tables["merges"], tables["origins"])
-        self._compatible = lru_cache(_CACHED_PAIRS)(pairs.compatible)
+        self._function = function
 
-    def __missing__(self, piece: str) -> bytes:
-        ids = self._backtrack(piece.encode().decode("latin-1"))
-        packed = struct.pack(f"<{len(ids)}I", *ids)
-        if len(self) >= _CACHED_PIECES:
+    def __missing__(self, key: object) -> object:
+        if len(self) >= _REMEMBERED:
             self.clear()
-        if len(piece) <= _CACHED_LENGTH:
-            self[piece] = packed
-        return packed
-
-    def _backtrack(self, data: str) -> list[int]:
-        lengths, shorter, compatible = self._lengths, self._shorter, self._compatible
-        longest = [None] * (len(data) + 1)
-        for last, token in self._automaton.iter(data):
-            longest[last + 1 - lengths[token]] = token
-
-        ids, dead_ends, at, token = [], bytearray(len(data) + 1), 0, longest[0]
-        while token is not None:
-            end = at + lengths[token]
-            if not dead_ends[end] and (not ids or compatible(ids[-1], token)):
-                ids.append(token)
-                at, token = end, longest[end]
-            elif token in shorter:
-                token = shorter[token]
-            else:
-                dead_ends[at] = True
-                token = ids.pop()
-                at -= lengths[token]
-        return ids
+        value = self[key] = self._function(key)
+        return value
 
 
 class Encoder:
     """Gives each text its token ids."""
 
-    def __init__(self, tables: Broadcast) -> None:
-        self._pieces = _PieceEncoder(tables.value)
-        self._special = tables.value["special"]
+    def __init__(self, shared: Broadcast) -> None:
+        tables = shared.value
+        self._classes, self._special = tables["classes"], tables["special"]
         names = sorted(self._special, key=len, reverse=True)
         self._special_pattern = re.compile(f"({'|'.join(map(re.escape, names)) or '(?!)'})")
+        self._automaton, self._shorter = tables["automaton"], tables["shorter"]
+        self._lengths = np.diff(tables["offsets"]).tolist()
+        self._pairs = PairTable(tables["merges"], tables["origins"])
+        self._followers, self._pieces = _Memo(self._follower), _Memo(self._encode_piece)
+        self._bytes_held = 0
 
     def __call__(self, texts: list[str]) -> list[np.ndarray]:
-        return [np.frombuffer(self.packed(text), "<i4") for text in texts]
-
-    def packed(self, text: str) -> bytes:
-        """The ids as little-endian unsigned 32-bit integers."""
-        parts = self._special_pattern.split(text)
-        parts[::2] = [b"".join(map(self._pieces.__getitem__, _split(part))) for part in parts[::2]]
-        parts[1::2] = [struct.pack("<I", self._special[name]) for name in parts[1::2]]
-        return b"".join(parts)
-
+        return [np.frombuffer(packed, "<i4") for packed in self.packed(texts)]
+
+    def packed(self, texts: list[str]) -> list[bytes]:
+        """Each text's ids as little-endian unsigned 32-bit integers."""
+        divided = [self._special_pattern.split(text) for text in texts]
+        plain = iter(self._encode_plain(list(chain.from_iterable(parts[::2] for parts in divided))))
+        for parts in divided:
+            parts[::2] = [next(plain) for _ in parts[::2]]
+            parts[1::2] = [struct.pack("<I", self._special[name]) for name in parts[1::2]]
+        return [b"".join(parts) for parts in divided]
+
+    def _encode_plain(self, texts: list[str]) -> list[pa.Buffer]:
+        if self._bytes_held > _REMEMBERED_BYTES:
+            self._pieces.clear()
+            self._bytes_held = 0
+        pieces, borders = split_pieces(texts, self._classes)
+        pieces = pieces.dictionary_encode()
+        distinct = pieces.dictionary.to_numpy(zero_copy_only=False).tolist()
+        encoded = pa.array(list(map(self._pieces.__getitem__, distinct)), pa.large_binary())
+        _, offsets, data = encoded.take(pieces.indices).buffers()
+        offsets = np.frombuffer(offsets, np.int64)
+        return [data[offsets[before + 1] : offsets[after]] for before, after in pairwise(borders)]
+
+    def _encode_piece(self, piece: bytes) -> bytes:
+        lengths, followers, search = self._lengths, self._followers, self._automaton.iter_long
+        data, size = piece.decode("latin-1"), len(piece)
+        self._bytes_held += size
+        ids, dead_ends, at, token = [], set(), 0, next(search(data))[1]
+        while True:
+            if token is None:
+                dead_ends.add(at)
+                token = ids.pop()
+                at -= lengths[token]
+            end = at + lengths[token]
+            if end in dead_ends:
+                token = self._shorter.get(token)
+                if ids and token is not None:
+                    token = followers[ids[-1] * len(lengths) + token]
+            else:
+                ids.append(token)
+                if end == size:
+                    return struct.pack(f"<{len(ids)}I", *ids)
+                at, token = end, followers[token * len(lengths) + next(search(data, end))[1]]
 
-def _split(text: str) -> list[str]:
-    stand_in, n_replaced = _NEWER_CHARACTER.subn("\ufffd", text)
-    pieces = _PIECE.findall(stand_in, concurrent=False)
-    if not n_replaced:
-        return pieces
-    return [text[start:end] for start, end in pairwise(accumulate(map(len, pieces), initial=0))]
+    def _follower(self, pair: int) -> int | None:
+        """The longest token that begins the second of a pair and is compatible with the first."""
+        left, token = divmod(pair, len(self._lengths))
+        while token is not None and not self._pairs.compatible(left, token):
+            token = self._shorter.get(token)
+        return token
 
 
 class Decoder:
@@ -160,7 +157,7 @@ class RoundTrip:
         self._encoder, self._decode = Encoder(tables), Decoder(tables)
 
     def __call__(self, texts: list[str]) -> list[tuple[bytes, str]]:
-        encoded = map(self._encoder.packed, texts)
+        encoded = self._encoder.packed(texts)
         return [(packed, self._decode(np.frombuffer(packed, "<i4"))) for packed in encoded]
 
 

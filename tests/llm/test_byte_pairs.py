@@ -44,7 +44,7 @@ def assert_same_ids(encoder, library, texts):
     assert [ids.tolist() for ids in encoder(texts)] == expected
 
 
-FRAGMENTS = [" ", "  ", "\n", "\x1c", "\x85", "'s", "'LL", "the", "aa", "00", "==", "<|endoftext|>", "<|"]
+FRAGMENTS = [*" \n\0\x1c\x85'stmd", "  ", *"'s 're 'v 'l 'll 'LL e the aa 00 == <|endoftext|> <|".split()]
 
 
 @settings(max_examples=500)
