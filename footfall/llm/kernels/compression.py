@@ -12,12 +12,12 @@ _LEVEL = 3
 _FRAME_BYTES = 9
 
 
-def train_dictionary(blocks: list[bytes], size: int) -> bytes:
-    """A dictionary of at most ``size`` bytes; blocks too few to train on are used as they are."""
+def train_dictionary(data: bytes, size: int) -> bytes:
+    """A dictionary of at most ``size`` bytes; data too short to train on is used as it is."""
     try:
-        return zstandard.train_dictionary(size, blocks, k=64, d=6, level=_LEVEL).as_bytes()
+        return zstandard.train_dictionary(size, _blocks(data), k=64, d=6, level=_LEVEL).as_bytes()
     except zstandard.ZstdError:
-        return b"".join(blocks)[:size]
+        return data[:size]
 
 
 class SizeMeter:
@@ -33,7 +33,7 @@ class SizeMeter:
         return [self._measure(text.encode()) for text in texts]
 
     def _measure(self, data: bytes) -> tuple[int, int, int]:
-        blocks = [data[at : at + BLOCK_BYTES] for at in range(0, len(data), BLOCK_BYTES)]
+        blocks = _blocks(data)
         good, bad = (
             sum(map(len, map(compressor.compress, blocks))) - _FRAME_BYTES * len(blocks)
             for compressor in self._pairs[zlib.crc32(data) % len(self._pairs)]
@@ -41,6 +41,10 @@ class SizeMeter:
         return len(data), good, bad
 
 
+def _blocks(data: bytes) -> list[bytes]:
+    return [data[at : at + BLOCK_BYTES] for at in range(0, len(data), BLOCK_BYTES)]
+
+
 def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
     return zstandard.ZstdCompressor(
         level=_LEVEL,

@@ -22,7 +22,7 @@ from footfall.operators.joins import union_all
 from footfall.scratch import materialize, materialize_measured
 
 MAX_EXAMPLES = 2000
-MAX_BLOCKS = 4000
+MAX_LINES = 10_000
 DICTIONARY_BYTES = 1 << 15
 
 _FOLDS = 4
@@ -48,15 +48,15 @@ class QualityModel:
         text: str = "text",
         label: str = "quality",
         max_examples: int = MAX_EXAMPLES,
-        max_blocks: int = MAX_BLOCKS,
+        max_lines: int = MAX_LINES,
         dictionary_bytes: int = DICTIONARY_BYTES,
     ) -> Self:
         """Learn from the documents that ``labels`` marks as good (1) or bad (0).
 
         At most ``max_examples`` documents of each label are used, chosen by a hash of the id. A
-        dictionary is built from at most ``max_blocks`` blocks of 1,024 characters from anywhere in
-        them. For calibration, each example is measured whole, with dictionaries that have not
-        seen it, and the odds are then set back to the share of good documents among all labels.
+        dictionary is built from at most ``max_lines`` of their lines, long ones being cut every
+        1,024 characters. For calibration, each example is measured whole, with dictionaries built
+        without it, and the odds are then set back to the share of good documents among all labels.
 
         Labels that are null, contradict each other or name no document are ignored. If one of
         the two labels never occurs, every text scores the smoothed share of good labels, which
@@ -77,7 +77,7 @@ class QualityModel:
 
         found = docs.join(F.broadcast(chosen), "id")
         examples = materialize(found.groupBy("id", "good").agg(F.min("text").alias("text")))
-        *unseen, final = _dictionaries(examples, max_blocks, dictionary_bytes)
+        *unseen, final = _dictionaries(examples, max_lines, dictionary_bytes)
         measured = examples.select("good", _sizes("text", unseen).alias("sizes"))
         points = np.array(sorted(measured.select("good", *_evidence(F.col("sizes"))).collect()))
         good = points[:, 0] == 1
@@ -109,19 +109,27 @@ def _sample_each(rows: DataFrame, key: str, size: int) -> tuple[DataFrame, Row]:
     return union_all(bounded_sample(rows.where(side), n, size, key) for side, n in sides), counts
 
 
-def _dictionaries(examples: DataFrame, max_blocks: int, size: int) -> list[tuple[bytes, bytes]]:
-    """A pair of dictionaries built without each fold in turn, and then one from all folds."""
-    cut_up = F.regexp_extract_all("text", F.lit(f"(?s).{{1,{BLOCK_BYTES}}}"), 0)
-    blocks = examples.select(
-        "good", (F.crc32("text") % _FOLDS).alias("fold"), F.explode(cut_up).alias("block")
+def _dictionaries(examples: DataFrame, max_lines: int, size: int) -> list[tuple[bytes, bytes]]:
+    """A pair of dictionaries built without each fold in turn, and then one from all folds.
+
+    A line counts once, and not at all if it occurs under both labels. Otherwise boilerplate would
+    end up whole in one dictionary and decide the score of every short text that holds it.
+    """
+    cut_up = F.regexp_extract_all("text", F.lit(f".{{1,{BLOCK_BYTES}}}"), 0)
+    fold = F.crc32("text") % _FOLDS
+    lines = (
+        examples.select("good", fold.alias("fold"), cut_up.alias("lines"))
+        .select("good", "fold", F.explode("lines").alias("line"))
+        .groupBy("line")
+        .agg(F.min("good").alias("good"), F.max("good").alias("any"), F.min("fold").alias("fold"))
     )
-    sample, _ = _sample_each(blocks.distinct(), "block", max_blocks)
-    # Training favours what is spread over its input, so the blocks come in hash order.
-    rows = sorted(sample.select(F.xxhash64("block"), "*").collect())
+    sample, _ = _sample_each(lines.where(lines.good == lines["any"]), "line", max_lines)
+    # Training favours what is spread over its input, so the lines come in hash order.
+    rows = sorted(sample.select(F.xxhash64("line"), "line", "good", "fold").collect())
 
-    def trained(good: bool, left_out: int | None) -> bytes:
-        wanted = (row.block for row in rows if row.good == good and row.fold != left_out)
-        return train_dictionary([block.encode() for block in wanted], size)
+    def trained(label: bool, left_out: int | None) -> bytes:
+        wanted = (line for _, line, good, fold in rows if good == label and fold != left_out)
+        return train_dictionary("\n".join(wanted).encode(), size)
 
     return [(trained(True, fold), trained(False, fold)) for fold in [*range(_FOLDS), None]]
 
