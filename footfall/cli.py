@@ -2,7 +2,7 @@
 
 import argparse
 import inspect
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from footfall.jobs import graph, ingest, itemsets, recommend, reviews, similarity, streams
 from footfall.scratch import temporary_scratch
@@ -42,11 +42,11 @@ JOBS = [
 ]
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Sequence[Callable] = JOBS) -> argparse.ArgumentParser:
     """A job's plain parameters are positional, and its keyword-only ones are options."""
     parser = argparse.ArgumentParser(prog="footfall", description="Mine reviews and visits.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for job in JOBS:
+    for job in jobs:
         summary = inspect.getdoc(job).splitlines()[0]
         command = commands.add_parser(_dashed(job.__name__), help=summary, description=summary)
         command.set_defaults(job=job)
@@ -64,9 +64,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, jobs: Sequence[Callable] = JOBS) -> None:
     """Run one job, then remove the intermediate tables that it made."""
-    arguments = vars(build_parser().parse_args(argv))
+    arguments = vars(build_parser(jobs).parse_args(argv))
     job = arguments.pop("job")
     spark = session_builder(f"footfall {_dashed(job.__name__)}").getOrCreate()
     with temporary_scratch(spark):
