@@ -16,7 +16,9 @@ from tests.tables import arrow_table
 
 SYLLABLES = "ba ne ri to su ka lo mi de pa gu fe ho ji wa zo".split()
 # Names that the operators use for columns of their own.
-CLASHING_NAMES = "id row hash _hash caught fingerprint length count weight bucket vertex a.b".split()
+CLASHING_NAMES = (
+    "id row hash _hash caught fingerprint length count weight bucket vertex a.b".split()
+)
 
 
 def words(seed: object, count: int, syllables: list[str] = SYLLABLES) -> list[str]:

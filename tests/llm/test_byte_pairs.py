@@ -44,7 +44,9 @@ def assert_same_ids(encoder, library, texts):
     assert [ids.tolist() for ids in encoder(texts)] == expected
 
 
-FRAGMENTS = [*" \n\0\x1c\x85'stmd", "  ", *"'s 're 'v 'l 'll 'LL e the aa 00 == <|endoftext|> <|".split()]
+FRAGMENTS = [
+    *" \n\0\x1c\x85'stmd", "  ", *"'s 're 'v 'l 'll 'LL e the aa 00 == <|endoftext|> <|".split()
+]
 
 
 @settings(max_examples=500)
@@ -83,7 +85,14 @@ def test_arbitrary_merge_orders_are_followed_exactly(spark, vocabulary, tmp_path
 
 
 def test_odd_rows_make_the_round_trip(spark, codec, library):
-    rows = [(1, None), (2, ""), (None, "a<|endoftext|> é😀\0"), (3, " x"), (3, " x"), (4, prose(4, 100_000))]
+    rows = [
+        (1, None),
+        (2, ""),
+        (None, "a<|endoftext|> é😀\0"),
+        (3, " x"),
+        (3, " x"),
+        (4, prose(4, 100_000)),
+    ]
     docs = with_clashing_columns(identified(spark, rows), "ids")
     encoded = docs.withColumn("ids", codec.encode("text"))
     expected = [(n, library.encode(text or "").ids, text or "") for n, text in rows]
@@ -107,6 +116,8 @@ def test_plan_gives_the_checksums_of_ids_and_texts(spark, sample_tables, library
     expected = []
     for doc_id, text, *_ in rows_of(read_corpus_table(spark, sample_tables, "documents")):
         ids = library.encode(text, add_special_tokens=False).ids
-        sums = (hashlib.sha256(data) for data in (struct.pack(f"<{len(ids)}I", *ids), text.encode()))
+        sums = (
+            hashlib.sha256(data) for data in (struct.pack(f"<{len(ids)}I", *ids), text.encode())
+        )
         expected.append((doc_id, len(ids), *(checksum.hexdigest() for checksum in sums)))
     assert_same_rows(plans.token_checksums(spark, sample_tables), expected)

@@ -22,7 +22,9 @@ def groups_of(rows):
     groups = defaultdict(list)
     for doc_id, text in rows:
         groups[(text or "").encode().lower()].append((doc_id, text))
-    return [sorted(group, key=lambda row: -1 if row[0] is None else row[0]) for group in groups.values()]
+    return [
+        sorted(group, key=lambda row: -1 if row[0] is None else row[0]) for group in groups.values()
+    ]
 
 
 @pytest.mark.parametrize("prefix_characters", [1, 256])
@@ -57,11 +59,13 @@ def test_a_sieve_misses_no_key_however_full_it_is(spark, monkeypatch, n_words, m
     sieve = Sieve.of(spark.range(500), n_words)
     caught = {row.id for row in sieve.mark(spark.range(5000), "id").where("caught").collect()}
     assert caught >= set(range(500)) and len(caught) <= most_caught
-    assert sieve.words.count() <= n_words
+    assert sieve.table.count() <= n_words
 
 
 def test_plan_matches_its_sql(spark, sample_tables):
     expected = query_tables(sample_tables, plans_sql.EXACT_DUPLICATES, ["documents"])
     result = plans.exact_duplicates(spark, sample_tables).toArrow()
-    assert (result.schema.names, result.schema.types) == (expected.schema.names, expected.schema.types)
+    assert (result.schema.names, result.schema.types) == (
+        expected.schema.names, expected.schema.types
+    )
     assert_same_rows(result, rows_of(expected))

@@ -21,7 +21,10 @@ LAYOUTS = [
     ("<ul><li>a<li>b<ol start=9><li>c<li>d<br>e</ol></ul>", "- a\n- b\n  9. c\n  10. d\n      e"),
     ("<dl><dt>term<dd>meaning<dt>next</dl><blockquote>q", "term\n  meaning\nnext\n\n  q"),
     ("<table><th>name<th>n<tr><td>ab<td>10<tr><td><td>2</table>", "name  n\nab    10\n      2"),
-    ("<table><caption>c<tr><td colspan=2>wide cell<td>x<tr><td>a<td>b<td>c", "c\nwide cell  x\na  b       c"),
+    (
+        "<table><caption>c<tr><td colspan=2>wide cell<td>x<tr><td>a<td>b<td>c",
+        "c\nwide cell  x\na  b       c",
+    ),
     ("<table><tr><td rowspan=2>tall<td>a<tr><td>b<tr><td>c<td>d", "tall  a\n      b\nc     d"),
     ("<table><tr><td>日本<td>a<br>b<tr><td>x<td>c", "日本  a\n      b\nx     c"),
     ("<table><tr><td>a<td><table><td>1<td>2<tr><td>3<td>4</table><td>z", "a  1  2  z\n   3  4"),
@@ -35,7 +38,10 @@ VISIBILITY = [
     ("<p hidden>a<p>b<div STYLE='color:red; Display : NONE'><div>c</div>d</div>e", "b\n\ne"),
     ("<ol><li hidden>a<li>b</ol><table><tr hidden><td>c<tr><td hidden>d<td>e", "1. b\n\ne"),
     ("<div style=visibility:hidden>a<b style=visibility:visible>b</b>c</div>", "b"),
-    ("<a title='hidden > x' class=hidden>a</a><svg><title/><desc>d</desc><text>b</text></svg>", "ab"),
+    (
+        "<a title='hidden > x' class=hidden>a</a><svg><title/><desc>d</desc><text>b</text></svg>",
+        "ab",
+    ),
 ]
 BROKEN = [
     ("&lt;b&gt; &amp;amp; &copy &#x41; &nosuch; 1 < 2", "<b> &amp; © A &nosuch; 1 < 2"),
@@ -56,7 +62,11 @@ TAGS = "p div b a ul ol li dd table tr td th tbody caption colgroup pre h1 br se
 
 
 @settings(max_examples=500)
-@given(st.lists(st.sampled_from([f"<{end}{tag}>" for tag in TAGS for end in ("", "", "/")]), max_size=30))
+@given(
+    st.lists(
+        st.sampled_from([f"<{end}{tag}>" for tag in TAGS for end in ("", "", "/")]), max_size=30
+    )
+)
 def test_tag_soup_loses_and_repeats_no_word(tags):
     html = "".join(f"{tag} w{number} " for number, tag in enumerate(tags))
     assert sorted(map(int, re.findall(r"w(\d+)", render(html)))) == list(range(len(tags)))
@@ -93,4 +103,6 @@ def test_odd_rows_and_clashing_columns(spark):
     pages = with_clashing_columns(frame(spark, rows, "page_id bigint, html string"), "text")
     found = with_visible_text(pages)
     assert found.columns == pages.columns
-    assert_same_rows(found.select("page_id", "text"), [(1, ""), (2, ""), (None, "a"), (3, "b"), (3, "b")])
+    assert_same_rows(
+        found.select("page_id", "text"), [(1, ""), (2, ""), (None, "a"), (3, "b"), (3, "b")]
+    )

@@ -14,11 +14,15 @@ from tests.llm.corpus import documents, identified, prose, with_clashing_columns
 
 LABELLED = "text string, lang string"
 # Three made-up languages.
-SOFT, HARD, FOREIGN = "la li lu ma mé na no".split(), "kra tuk gor bak dra".split(), "phy sew joz".split()
+SOFT = "la li lu ma mé na no".split()
+HARD = "kra tuk gor bak dra".split()
+FOREIGN = "phy sew joz".split()
 
 
 def ngrams(text, order):
-    letters = " " * (order - 1) + "".join(f"{word} " for word in re.findall(r"[^\W\d_]+", text.lower()))
+    letters = " " * (order - 1) + "".join(
+        f"{word} " for word in re.findall(r"[^\W\d_]+", text.lower())
+    )
     return [letters[at : at + order] for at in range(len(letters) - order + 1)]
 
 
@@ -44,7 +48,9 @@ def kneser_ney_entropy(training, text, order):
 @pytest.fixture(scope="module")
 def training(spark):
     kinds = {"soft": SOFT, "hard": HARD}
-    rows = [(prose(n, 60, syllables), lang) for lang, syllables in kinds.items() for n in range(150)]
+    rows = [
+        (prose(n, 60, syllables), lang) for lang, syllables in kinds.items() for n in range(150)
+    ]
     return frame(spark, rows + [(None, "soft"), ("123", "digits"), (prose(0), None)], LABELLED)
 
 
@@ -60,7 +66,9 @@ def test_entropies_follow_the_textbook_formula(spark):
     texts = ["the hats", "  ¿Está él?", "x", "日本語"]
     measured = documents(spark, texts).select("text", models.measure("text").entropies)
     for text, entropies in rows_of(measured):
-        assert entropies == pytest.approx([kneser_ney_entropy(training[lang], text, 3) for lang in "ab"])
+        assert entropies == pytest.approx(
+            [kneser_ney_entropy(training[lang], text, 3) for lang in "ab"]
+        )
 
 
 def test_held_out_documents_get_their_language(spark, sample_tables):
@@ -73,7 +81,9 @@ def test_held_out_documents_get_their_language(spark, sample_tables):
 
 
 def test_unknown_languages_are_rejected(spark, identifier):
-    texts = [prose("a", 30, SOFT), prose("b", 30, HARD), prose("c", 30, FOREIGN), "Привет, как дела"]
+    texts = [
+        prose("a", 30, SOFT), prose("b", 30, HARD), prose("c", 30, FOREIGN), "Привет, как дела"
+    ]
     found = identifier.with_language(documents(spark, texts)).orderBy("doc_id").collect()
     assert [row.rejected for row in found] == [False, False, True, True]
     assert [row.lang_pred for row in found[:2]] == ["soft", "hard"]
@@ -81,7 +91,15 @@ def test_unknown_languages_are_rejected(spark, identifier):
 
 def test_odd_rows_and_clashing_columns(spark, identifier):
     mostly_hard = prose("a", 200_000, SOFT) + " " + prose("b", 300_000, HARD)
-    rows = [(1, None), (2, ""), (3, "12 + 3 😀"), (None, "lamé"), (4, mostly_hard), (5, "tuk"), (5, "tuk")]
+    rows = [
+        (1, None),
+        (2, ""),
+        (3, "12 + 3 😀"),
+        (None, "lamé"),
+        (4, mostly_hard),
+        (5, "tuk"),
+        (5, "tuk"),
+    ]
     docs = with_clashing_columns(identified(spark, rows), "lang_pred", "score", "rejected")
     found = identifier.with_language(docs)
     assert found.columns == docs.columns

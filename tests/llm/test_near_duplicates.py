@@ -76,7 +76,9 @@ def test_no_link_within_a_bucket_is_lost(spark, monkeypatch, verified_pairs, pai
     monkeypatch.setattr(near_duplicates, "PAIRS_PER_ENTRY", pairs_per_entry)
     texts = borderline_texts()
     buckets = Sketcher(5, 1, 1)(texts).field("buckets").to_pylist()
-    found = near_duplicate_classes(documents(spark, texts), likeness=Likeness(bands=1, rows_per_band=1))
+    found = near_duplicate_classes(
+        documents(spark, texts), likeness=Likeness(bands=1, rows_per_band=1)
+    )
     assert_same_rows(found, classes_by_all_pairs(texts, lambda a, b: buckets[a] == buckets[b]))
     assert len(verified_pairs) >= 2 + (pairs_per_entry == 0)
 

@@ -45,7 +45,17 @@ def searched_plainly(text: str) -> list[tuple]:
     return sorted(found, key=lambda span: span[1])
 
 
-FRAGMENTS = [*"@.+- ()a0:é😀٣", "x.y", "255", "256", "007", "1.2.3", "+1 (555) ", "4111 1111", "4111111111111111"]
+FRAGMENTS = [
+    *"@.+- ()a0:é😀٣",
+    "x.y",
+    "255",
+    "256",
+    "007",
+    "1.2.3",
+    "+1 (555) ",
+    "4111 1111",
+    "4111111111111111",
+]
 
 
 @settings(max_examples=1500)
@@ -101,7 +111,9 @@ def test_redaction_merges_overlapping_spans(spark):
 
 
 def test_plan_sums_up_the_spans(spark, sample_tables):
-    texts = dict(rows_of(read_corpus_table(spark, sample_tables, "documents").select("doc_id", "text")))
+    texts = dict(
+        rows_of(read_corpus_table(spark, sample_tables, "documents").select("doc_id", "text"))
+    )
     result = rows_of(plans.personal_data_spans(spark, sample_tables))
     assert len(result) == len(texts) and any(row[1] for row in result)
     for doc_id, *counts, checksum, _ in result:

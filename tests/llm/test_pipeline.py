@@ -68,7 +68,9 @@ def test_each_stage_drops_its_own_cases_and_keeps_all_columns(spark, corpus):
 def test_run_encodes_each_surviving_text_once(spark, corpus):
     left = TEXTS.keys() - {*JUNK, 0, 201, 202}
     expected = [(doc_id, hashlib.sha256(TEXTS[doc_id].encode()).hexdigest()) for doc_id in left]
-    assert_same_rows(corpus_pipeline.run(spark, corpus).select("doc_id", "decoded_sha256"), expected)
+    assert_same_rows(
+        corpus_pipeline.run(spark, corpus).select("doc_id", "decoded_sha256"), expected
+    )
 
 
 @pytest.mark.parametrize("plan", PLANS, ids=lambda plan: plan.__name__)
@@ -91,6 +93,6 @@ def test_bytes_that_are_not_utf8_count_as_one_character(spark):
 def test_kernels_run_where_the_library_is_not_installed(tmp_path):
     makers = [AnchorScanner, PageRenderer, partial(Sketcher, 5, 2, 2), partial(SeedLister, 2)]
     makers.append(partial(SizeMeter, [(b"", b"")]))
-    script = "import pickle, sys\nfor make in pickle.load(sys.stdin.buffer): make()(['<td>a@b.c d'])"
+    script = "import pickle, sys\nfor new in pickle.load(sys.stdin.buffer): new()(['<td>a@b.c d'])"
     payload = cloudpickle.dumps(makers)
     subprocess.run([sys.executable, "-E", "-c", script], input=payload, cwd=tmp_path, check=True)

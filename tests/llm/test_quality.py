@@ -39,7 +39,9 @@ def test_held_out_labels_change_no_score(spark, tmp_path_factory):
     def scores(flip):
         flipped = [flip and zlib.crc32(str(n).encode()) % 5 == 0 for n in range(60)]
         labels = [(n, int((n % 3 > 0) != flipped[n]), 0) for n in range(60)]
-        folder = write_corpus(tmp_path_factory.mktemp("corpus"), {"documents": docs, "labels": labels})
+        folder = write_corpus(
+            tmp_path_factory.mktemp("corpus"), {"documents": docs, "labels": labels}
+        )
         return sorted(rows_of(plans.quality_scores(spark, folder)))
 
     assert scores(flip=False) == scores(flip=True)
@@ -52,7 +54,9 @@ def test_the_whole_text_counts(spark, model):
 
 
 def test_odd_rows_and_clashing_columns(spark, model):
-    rows = [(1, None), (2, ""), (None, prose("a")), (3, junk("b")), (4, prose("c")), (4, prose("c"))]
+    rows = [
+        (1, None), (2, ""), (None, prose("a")), (3, junk("b")), (4, prose("c")), (4, prose("c"))
+    ]
     docs = with_clashing_columns(identified(spark, rows), "score")
     scores = dict(rows_of(model.with_score(docs).select("doc_id", "score")))
     assert 0 < scores[1] == scores[2] < 1

@@ -25,7 +25,9 @@ SHAPES = {
 
 @pytest.fixture(scope="module")
 def model(spark, sample_tables):
-    return RandomnessModel.fit(labelled_samples(read_corpus_table(spark, sample_tables, "documents")))
+    return RandomnessModel.fit(
+        labelled_samples(read_corpus_table(spark, sample_tables, "documents"))
+    )
 
 
 def spans_of(spark, model, texts):
@@ -45,7 +47,9 @@ def searched_plainly(text):
 
 def test_shapes_are_located_as_by_a_plain_search(spark, model):
     chance = random.Random(1)
-    parts = [*" \"'=:\n😀ſ", "token", "API_KEY=", "secret: ", "AKIA", "Q7Q7Q7Q7", "0123456789ab", "abc"]
+    parts = [
+        *" \"'=:\n😀ſ", "token", "API_KEY=", "secret: ", "AKIA", "Q7Q7Q7Q7", "0123456789ab", "abc"
+    ]
     texts = ["".join(chance.choices(parts, k=chance.randrange(60))) for _ in range(500)]
     texts += ["token: token: abcdefgh", "ſecret=abcdefgh", "é token=abcdef " * 20_000]
     for text, spans in zip(texts, spans_of(spark, model, texts), strict=True):

@@ -16,7 +16,9 @@ def split_recursively(rows, limit, bits=""):
         return {doc_id: f"b{bits}" for doc_id, *_ in rows}
     shards = {}
     for longer in (bits + "0", bits + "1"):
-        shards |= split_recursively([row for row in rows if row[1].startswith(longer)], limit, longer)
+        shards |= split_recursively(
+            [row for row in rows if row[1].startswith(longer)], limit, longer
+        )
     return shards
 
 
