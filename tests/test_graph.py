@@ -7,6 +7,7 @@ import pytest
 from footfall.operators.graph import betweenness, paths
 from footfall.operators.graph.components import SplitGraph, connected_components
 from footfall.operators.graph.louvain import louvain_communities
+from footfall.operators.graph.modularity import community_scores
 from footfall.plans import graph as plans
 from footfall.plans.graph_sql import USER_NEIGHBOURS
 from tests import brute_force
@@ -64,6 +65,19 @@ def test_betweenness_with_sources_spread_over_many_tasks(graph, edges, monkeypat
     assert_same_rows(betweenness.edge_betweenness(graph), expected)
 
 
+def test_hand_worked_betweenness_of_a_square_with_a_tail(spark):
+    graph = SplitGraph.of(frame(spark, [(0, 1), (0, 2), (1, 3), (2, 3), (3, 4)], EDGES))
+    expected = [(0, 2, 0.5), (1, 2, 1.0), (2, 2, 1.0), (3, 3, 3.5), (4, 1, 0.0)]
+    assert_same_rows(betweenness.vertex_betweenness(graph), expected)
+
+
+def test_hand_worked_scores_of_a_partition_that_leaves_a_vertex_out(spark):
+    path = frame(spark, pairwise(range(5)), EDGES)
+    homes = frame(spark, enumerate("aabb"), "vertex bigint, community string")
+    expected = [("a", 2, 1, 3, 7 / 64, 7 / 64), ("b", 2, 1, 4, 0.0, 7 / 64)]
+    assert_same_rows(community_scores(path, homes), expected)
+
+
 def test_path_counts_beyond_the_range_of_integers(spark):
     diamond = [(0, 1), (0, 2), (1, 3), (2, 3)]
     diamonds = [(start + a, start + b) for start in range(0, 210, 3) for a, b in diamond]
