@@ -1,8 +1,9 @@
 """Communities by removing the most central edge, again and again (Newman and Girvan, 2004).
 
 Removals in one connected piece never affect another, so each piece is taken apart in a
-task of its own. A piece too large for that loses one edge per pass of distributed
-betweenness until its parts fit. That is exact but slow for a giant component, for which
+task of its own; when it falls into several large parts, those get a task each. A piece too
+large for a task loses one edge per pass of distributed betweenness until its parts fit.
+That is exact but slow for a giant component, for which
 :mod:`footfall.operators.graph.louvain` is the practical choice.
 
 The order for the whole graph is restored by sorting. A removal has to wait until the
@@ -114,7 +115,8 @@ def _removals(graph: SplitGraph, max_piece_edges: int) -> DataFrame:
     most_edges = graph.most_edges
     parts = []
     while True:
-        parts.append(_remove_in_tasks(pieces.where(f"n_edges BETWEEN 1 AND {max_piece_edges}")))
+        fitting = pieces.where(f"n_edges BETWEEN 1 AND {max_piece_edges}")
+        parts.append(_remove_in_tasks(fitting.drop("n_edges")))
         if most_edges <= max_piece_edges:
             return union_all(parts)
         removed, pieces = _remove_top_edges(pieces.where(f"n_edges > {max_piece_edges}"))
@@ -126,23 +128,28 @@ def _removals(graph: SplitGraph, max_piece_edges: int) -> DataFrame:
 
 
 def _remove_in_tasks(pieces: DataFrame) -> DataFrame:
+    """Give each piece a task, and likewise the parts that those tasks hand back."""
+    counts = ["turn", "cut", "volume_1", "volume_2"]
+    low = ["low_priority", "low_src", "low_dst"]
     schema = pieces.selectExpr(
-        "src",
-        "dst",
-        "trail",
-        *(f"bigint(NULL) AS {name}" for name in ("turn", "cut", "volume_1", "volume_2")),
+        "*",
+        *(f"bigint(NULL) AS {name}" for name in counts),
         *(f"double(NULL) AS {name}" for name in ("betweenness", "low_priority")),
         "src AS low_src",
         "dst AS low_dst",
     ).schema
-    low = ["low_priority", "low_src", "low_dst"]
-    return materialize(
+    rows, n_handed_back = materialize_measured(
         pieces.repartition(task_count(pieces), "component")
         .groupBy("component")
         .applyInArrow(kernels.removal_order, schema)
         .withColumn("trail", F.expr(_extended_trail(_hold_up(*low))))
-        .drop(*low)
+        .drop(*low),
+        "count_if(turn IS NULL)",
     )
+    removals = rows.where("turn IS NOT NULL").select("src", "dst", "trail", "betweenness", *counts)
+    if not n_handed_back:
+        return removals
+    return removals.union(_remove_in_tasks(rows.where("turn IS NULL").select(pieces.columns)))
 
 
 def _remove_top_edges(pieces: DataFrame) -> tuple[DataFrame, DataFrame]:

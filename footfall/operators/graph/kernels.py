@@ -13,6 +13,8 @@ Batches = Iterator[pa.RecordBatch]
 _SEARCH_CELLS = 500_000
 # Up to this many vertices times edges, scoring afresh is as quick as updating scores.
 SMALL_PART = 20_000
+# A task hands its piece back once two of the parts have more edges than this.
+LARGE_PART = 1000
 # Scores tie if they agree to nine decimals, and to one decimal less from each of these bounds
 # on. So the digits that are compared stay clear of rounding noise, however a score was summed.
 TIE_BOUNDS = [10.0**power for power in range(4, 13)]
@@ -59,6 +61,9 @@ def removal_order(batches: Batches) -> Batches:
 
     Each removal reports its ``turn``, the original edges that it ``cut`` by splitting a
     part, the degree sums of the two halves, and the least central removal so far.
+
+    If the piece falls into several large parts, the work stops there. The edges inside the
+    remaining parts then follow without a ``turn``, each part as a ``component`` of its own.
     """
     table = pa.Table.from_batches(batches).sort_by([("src", "ascending"), ("dst", "ascending")])
     vertices, src, dst = _encode(table)
@@ -89,21 +94,26 @@ def removal_order(batches: Batches) -> Batches:
             removals.append((edge, score, cut, degree[left].sum(), degree[right].sum(), *low))
             for half in (left[src[rest]], right[src[rest]]):
                 enqueue(rest[half], scores[half])
-
-    edge, score, cut, volume_1, volume_2, low_priority, low_edge = map(np.array, zip(*removals))
-    yield from pa.table(
-        {
-            **{name: table[name].take(edge) for name in ("src", "dst", "trail")},
-            "turn": np.arange(len(edge)),
-            "betweenness": score,
-            "cut": cut,
-            "volume_1": volume_1,
-            "volume_2": volume_2,
-            "low_priority": low_priority,
-            "low_src": table["src"].take(low_edge),
-            "low_dst": table["dst"].take(low_edge),
-        }
-    ).to_batches()
+            if sum(len(edges) > LARGE_PART for *_, edges, _ in parts) > 1:
+                break
+
+    def described(edges: np.ndarray, low_edges: np.ndarray, **columns: np.ndarray) -> pa.Table:
+        given = dict(zip(table.column_names, table.take(edges).columns))
+        lows = {f"low_{end}": table[end].take(low_edges) for end in ("src", "dst")}
+        return pa.table(given | lows | columns)
+
+    removed, *values, low_edges = map(np.array, zip(*removals))
+    names = "betweenness", "cut", "volume_1", "volume_2", "low_priority"
+    outcomes = dict(zip(names, values), turn=np.arange(len(removed)))
+    yield from described(removed, low_edges, **outcomes).to_batches()
+    if parts:
+        alive = np.setdiff1d(alive, removed)
+        labels = _smallest_reachable(len(vertices), src[alive], dst[alive])
+        inside = np.flatnonzero(labels[src] == labels[dst])
+        state = {name: np.ma.masked_all(len(inside), like.dtype) for name, like in outcomes.items()}
+        state["low_priority"], low_edges = (np.full(len(inside), value) for value in low)
+        state.update(component=vertices.take(labels[src[inside]]), alive=np.isin(inside, alive))
+        yield from described(inside, low_edges, **state).to_batches()
 
 
 def tie_key(scores: np.ndarray) -> np.ndarray:

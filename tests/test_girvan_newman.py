@@ -1,11 +1,12 @@
 import random
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, pairwise
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
 
-from footfall.operators.graph import kernels
+from footfall.operators.graph import girvan_newman, kernels
 from footfall.operators.graph.components import SplitGraph
 from footfall.operators.graph.girvan_newman import INNER_EDGES, RemovalLog, tie_key
 from footfall.plans import graph as plans
@@ -83,6 +84,19 @@ def test_pieces_too_large_for_a_task_lose_edges_in_distributed_passes(spark):
         assert_same_rows(log.best_communities(inner), expected_communities(removals, inner))
 
 
+@pytest.mark.parametrize(("large_part", "n_tasks"), [(1, 5), (6, 2), (1000, 1)])
+def test_parts_that_are_handed_back_keep_the_order_of_ties(spark, monkeypatch, large_part, n_tasks):
+    task_count = Mock(return_value=n_tasks)
+    monkeypatch.setattr(girvan_newman, "task_count", task_count)
+    monkeypatch.setattr(kernels, "LARGE_PART", large_part)
+    grid = ["abcd", "efgh", "ijkl", "mnop"]
+    edges = [edge for line in [*grid, *zip(*grid), "qrstuvwx", "qx"] for edge in pairwise(line)]
+    log, removals = log_of(spark, edges), brute_force.removals(edges)
+    assert (task_count.call_count > 1) == (large_part < len(edges))
+    assert_same_rows(log.entries(), expected_entries(removals))
+    assert_same_rows(log.best_communities("original"), expected_communities(removals, "original"))
+
+
 @pytest.fixture(scope="module")
 def removals(awkward_tables):
     links = rows_of(query_tables(awkward_tables, USER_GRAPH_EDGES))
