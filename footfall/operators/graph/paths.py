@@ -1,11 +1,12 @@
 """Distances and numbers of shortest paths.
 
 A component that fits in a task is copied to as many tasks as its sources need. Any
-other is searched by joins, one level at a time.
+other is searched by joins, one level at a time, over arcs that are partitioned once.
 """
 
 import math
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -14,13 +15,18 @@ from pyspark.sql import functions as F
 from footfall.operators.graph import kernels
 from footfall.operators.graph.components import MAX_TASK_EDGES, SplitGraph
 from footfall.operators.graph.structure import arcs, degrees
-from footfall.operators.joins import lookup, task_count, union_all
+from footfall.operators.joins import broadcast_if_few, lookup, task_count, union_all
 from footfall.scratch import materialize, materialize_measured
 
 # So that shipping it pays, a copy of a component gets at least MIN_TASK_SOURCES, and enough
 # for sources times edges to reach TASK_WORK. There are never more copies than tasks.
 TASK_WORK = 1_000_000
 MIN_TASK_SOURCES = 4
+# The arcs that leave a hub are spread over partitions in slices of about this many.
+SLICE_ARCS = 10_000
+
+# Joins each row of a table that has a ``vertex`` with the arcs that leave it.
+Step = Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
@@ -63,9 +69,11 @@ def all_shortest_paths(graph: SplitGraph, max_task_edges: int = MAX_TASK_EDGES)
 
 def shortest_paths_from(edges: DataFrame, sources: DataFrame) -> DataFrame:
     """``source, vertex, distance, paths`` from each distinct ``vertex`` of ``sources``."""
+    with stepping(edges) as step:
+        levels = search_by_joins(step, sources)
     return union_all(
         level.selectExpr("source", "vertex", f"{distance} AS distance", "paths")
-        for distance, level in enumerate(search_by_joins(edges, sources))
+        for distance, level in enumerate(levels)
     )
 
 
@@ -75,12 +83,41 @@ def shortest_paths_from_hub(edges: DataFrame) -> DataFrame:
     return shortest_paths_from(edges, degrees(edges).orderBy(F.desc("degree"), "vertex").limit(1))
 
 
-def search_by_joins(edges: DataFrame, sources: DataFrame) -> list[DataFrame]:
-    """A table ``source, vertex, paths`` for each distance. ``edges`` is read once per level."""
+@contextmanager
+def stepping(edges: DataFrame, *columns: str) -> Iterator[Step]:
+    """Partition and sort the arcs of stored ``edges`` once, so that no step shuffles them.
+
+    A step adds ``neighbour`` and ``columns``. The arcs are cached while the block runs, and
+    what a lost executor held of them is read again from ``edges``.
+    """
+    hubs = degrees(edges).selectExpr("vertex", f"ceil(degree / {SLICE_ARCS}) AS slices")
+    hubs, n_hubs = materialize_measured(hubs.where("slices > 1"))
+
+    def with_slice(rows: DataFrame, choice: str) -> DataFrame:
+        if not n_hubs:
+            return rows
+        sliced = lookup(rows, broadcast_if_few(hubs, n_hubs), "vertex", "left")
+        return sliced.fillna({"slices": 1}).selectExpr(*rows.columns, f"{choice} AS slice")
+
+    def step(rows: DataFrame) -> DataFrame:
+        return with_slice(rows, "explode(sequence(0, slices - 1))").join(onward, key).drop("slice")
+
+    key = ["vertex", "slice"] if n_hubs else ["vertex"]
+    onward = with_slice(arcs(edges, *columns), "pmod(xxhash64(neighbour), slices)")
+    onward = onward.repartition(task_count(edges), *key).sortWithinPartitions(*key).persist()
+    try:
+        # The planner sees a cached table's partitioning only once the table is filled.
+        onward.count()
+        yield step
+    finally:
+        onward.unpersist()
+
+
+def search_by_joins(step: Step, sources: DataFrame) -> list[DataFrame]:
+    """A stored table ``source, vertex, paths`` for each distance."""
     levels = [materialize(sources.selectExpr("vertex AS source", "vertex", "1D AS paths"))]
-    onward = arcs(edges)
     while True:
-        reached = lookup(levels[-1], onward, "vertex").select("source", "neighbour", "paths")
+        reached = step(levels[-1]).select("source", "neighbour", "paths")
         # In an undirected graph a step can only lead back into the last two levels.
         seen = union_all(levels[-2:]).selectExpr("source", "vertex", "double(NULL) AS paths")
         level, count = materialize_measured(

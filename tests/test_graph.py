@@ -11,7 +11,14 @@ from footfall.operators.graph.modularity import community_scores
 from footfall.plans import graph as plans
 from footfall.plans.graph_sql import USER_NEIGHBOURS
 from tests import brute_force
-from tests.helpers import assert_same_rows, frame, query_tables, rows_of
+from tests.helpers import (
+    assert_same_rows,
+    frame,
+    physical_plan,
+    query_tables,
+    rows_of,
+    spark_settings,
+)
 
 EDGES = "src bigint, dst bigint"
 
@@ -58,6 +65,16 @@ def test_betweenness_by_joins_and_in_tasks(graph, edges, max_task_edges):
     assert_same_rows(betweenness.edge_betweenness(graph, max_task_edges), expected)
 
 
+@pytest.mark.parametrize("slice_arcs", [2, 1000])
+def test_a_step_shuffles_its_rows_but_not_the_arcs(spark, graph, edges, monkeypatch, slice_arcs):
+    monkeypatch.setattr(paths, "SLICE_ARCS", slice_arcs)
+    too_large_to_broadcast = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with spark_settings(spark, too_large_to_broadcast), paths.stepping(graph.edges) as step:
+        reached = step(graph.vertices.select("vertex"))
+        assert physical_plan(reached).count("ENSURE_REQUIREMENTS") == 1
+        assert_same_rows(reached, [*edges, *(edge[::-1] for edge in edges)])
+
+
 def test_betweenness_with_sources_spread_over_many_tasks(graph, edges, monkeypatch):
     monkeypatch.setattr(paths, "TASK_WORK", 1)
     monkeypatch.setattr(paths, "MIN_TASK_SOURCES", 1)
