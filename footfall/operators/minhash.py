@@ -1,16 +1,18 @@
 """MinHash summaries of sets, and locality-sensitive hashing by bands (Broder, 1997)."""
 
 from collections.abc import Iterable, Sequence
+from dataclasses import dataclass, replace
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.hashing import MERSENNE_PRIME, LinearHash
-from footfall.operators.joins import lookup, task_count
+from footfall.operators import tiles
+from footfall.operators.joins import lookup, suffixed, task_count
 from footfall.operators.ranking import dense_codes, top_per_group
 from footfall.operators.sets import describe_pairs
-from footfall.operators.tiles import plan_blocks, tiled_join
-from footfall.scratch import materialize
+from footfall.scratch import materialize, materialize_measured
 
 ROWS_PER_BAND = 2
 SKETCH_SIZE = 200
@@ -48,37 +50,73 @@ def candidate_pairs(
     signed: DataFrame, family: Sequence[LinearHash], rows: int = ROWS_PER_BAND
 ) -> DataFrame:
     """``id_1 < id_2, n_bands`` for the sets that agree on at least one band."""
-    agreements = band_agreements(signed, family, rows)
+    agreements = Buckets.of(signed, family, rows).agreements()
     return agreements.groupBy("id_1", "id_2").agg(F.expr("int(sum(n_bands)) AS n_bands"))
 
 
-def band_agreements(
-    signed: DataFrame, family: Sequence[LinearHash], rows: int, details: DataFrame | None = None
-) -> DataFrame:
-    """Rows ``id_1 < id_2, n_bands`` that add up to each pair's agreeing bands, with ``details``.
+@dataclass(frozen=True)
+class Buckets:
+    """The buckets with two or more sets, and the size of the ``largest``.
 
     Two minima agree exactly if they come from the same code, and the same codes tend to win
-    in many bands. So sets are joined once on a band's winning codes, with a bit for each
-    band that those codes win, instead of once per band.
+    in many bands. So a bucket is a choice of winning codes, and a set enters it once, with a
+    bit for each band that those codes win, instead of once per band.
     """
-    winners = [f"winner_{row}" for row in range(rows)]
-    words = [f"bands_from_{start}" for start in range(0, len(family) // rows, 64)]
-    masks = (
-        F.expr(f"bit_or(if(band >> 6 = {place}, 1L << (band & 63), 0L)) AS {word}")
-        for place, word in enumerate(words)
-    )
-    codes = {name: _winning_code(family, f"band * {rows} + {n}") for n, name in enumerate(winners)}
-    bands = _by_band(signed, rows).withColumns(codes)
-    wins = materialize(bands.groupBy("id", *winners).agg(*masks))
-
-    sizes = wins.groupBy(*winners).agg(F.count("*").alias("rows_1")).where("rows_1 > 1")
-    sizes = materialize(sizes.selectExpr("*", "rows_1 AS rows_2"))
-    sharing = lookup(wins, sizes, winners, "left_semi")
-    if details is not None:
-        sharing = lookup(sharing, details, "id")
-    n_bands = " + ".join(f"bit_count({word}_1 & {word}_2)" for word in words)
-    met = tiled_join(sharing, sharing, winners, plan_blocks(sizes, winners))
-    return met.selectExpr("*", f"{n_bands} AS n_bands").where("n_bands > 0 AND id_1 < id_2")
+
+    wins: DataFrame
+    sizes: DataFrame
+    largest: int
+    winners: Sequence[str]
+    words: Sequence[str]
+
+    @classmethod
+    def of(cls, signed: DataFrame, family: Sequence[LinearHash], rows: int) -> Self:
+        """Cut the signatures that ``family`` gave into bands of ``rows`` values."""
+        codes = {f"winner_{n}": _winning_code(family, f"band * {rows} + {n}") for n in range(rows)}
+        words = [f"bands_from_{start}" for start in range(0, len(family) // rows, 64)]
+        masks = (
+            F.expr(f"bit_or(if(band >> 6 = {place}, 1L << (band & 63), 0L)) AS {word}")
+            for place, word in enumerate(words)
+        )
+        bands = _by_band(signed, rows).withColumns(codes)
+        wins = materialize(bands.groupBy("id", *codes).agg(*masks))
+        sizes = wins.groupBy(*codes).count().where("count > 1")
+        return cls(wins, *materialize_measured(sizes, "coalesce(max(count), 0)"), [*codes], words)
+
+    def split(self, size: int) -> tuple[Self, Self]:
+        """The buckets of up to ``size`` sets, and the others."""
+        small = F.col("count") <= size
+        return (
+            replace(self, sizes=self.sizes.where(small), largest=min(self.largest, size)),
+            replace(self, sizes=self.sizes.where(~small)),
+        )
+
+    def entries(self) -> DataFrame:
+        """One row with its ``id`` for each set in each bucket."""
+        return lookup(self.wins, self.sizes, self.winners, "left_semi")
+
+    def agreements(self, details: DataFrame | None = None) -> DataFrame:
+        """Rows ``id_1 < id_2, n_bands`` that add up to each pair's agreeing bands.
+
+        The columns of ``details``, a table by ``id``, are attached for both sets.
+        """
+        entries = self.entries() if details is None else lookup(self.entries(), details, "id")
+        blocks = None
+        if self.largest > tiles.BLOCK_ROWS:
+            sides = self.sizes.selectExpr("*", "count AS rows_1", "count AS rows_2")
+            blocks = tiles.plan_blocks(sides, self.winners)
+        met = tiles.tiled_join(entries, entries, self.winners, blocks)
+        return self._with_common_bands(met).where("id_1 < id_2")
+
+    def agreements_of(self, pairs: DataFrame) -> DataFrame:
+        """The :meth:`agreements` of the given ``id_1, id_2`` alone; no others are paired."""
+        first, second = (suffixed(self.entries(), side, self.winners) for side in (1, 2))
+        met = lookup(lookup(pairs, first, "id_1"), second, ["id_2", *self.winners])
+        return self._with_common_bands(met)
+
+    def _with_common_bands(self, met: DataFrame) -> DataFrame:
+        n_bands = " + ".join(f"bit_count({word}_1 & {word}_2)" for word in self.words)
+        return met.selectExpr("*", f"{n_bands} AS n_bands").where("n_bands > 0")
 
 
 def bottom_sketches(members: DataFrame, k: int = SKETCH_SIZE) -> DataFrame:

@@ -5,6 +5,7 @@ copies costs no more than its share of the result.
 """
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +21,9 @@ from footfall.operators.sets import both_directions, describe_pairs, shared_elem
 from footfall.operators.tiles import plan_blocks, tiled_join
 from footfall.scratch import materialize
 
+# The most sets of a MinHash bucket that are compared each with each.
+CROWDED_BUCKET = 1024
+
 
 def similar_pairs(members: DataFrame, threshold: float = 0.5) -> DataFrame:
     """``id_1 < id_2, similarity`` for all pairs that reach ``threshold``. None is missed."""
@@ -36,13 +40,22 @@ def similar_pairs_by_lsh(
     """Like :func:`similar_pairs`, but only pairs that share a MinHash band are compared.
 
     With the default 100 bands of 2 rows, a pair at 0.5 is missed once in 3e12 times.
+
+    A popular element fills buckets with sets that have nothing else in common. The sets of such
+    buckets meet only on elements rare enough to decide a match, and their bands are compared
+    afterwards. That gives the same pairs without the square of the bucket.
     """
     classes, leaders = SetIndex.of(members).without_copies()
     family = family or random_family()
     signed = minhash.signatures(minhash.code_by_hash(leaders.members_with()), family)
     bound = Threshold(jaccard=threshold)
-    agreements = minhash.band_agreements(signed, family, rows, leaders.sets)
-    candidates = agreements.where(bound.met_by(bitmaps.MOST_IN_COMMON)).select("id_1", "id_2")
+    sparse, crowded = minhash.Buckets.of(signed, family, rows).split(CROWDED_BUCKET)
+    hopeful = sparse.agreements(leaders.sets).where(bound.met_by(bitmaps.MOST_IN_COMMON))
+    candidates = hopeful.select("id_1", "id_2")
+    if crowded.largest > CROWDED_BUCKET:
+        crowd = materialize(lookup(leaders.sets, crowded.entries(), "id", "semi"))
+        close = replace(leaders, sets=crowd).pairs(bound)
+        candidates = candidates.union(crowded.agreements_of(close).select("id_1", "id_2"))
     matches = count_overlaps(candidates.distinct(), leaders).where(bound.met_by("common"))
     return _expand_copies(matches.selectExpr("id_1", "id_2", f"{JACCARD} AS similarity"), classes)
 
