@@ -1,8 +1,8 @@
 """Group sets by their core: the very popular elements that they hold.
 
 Sets that share several such elements form a clique. Where a result needs only the clique's
-connectedness or its smallest members, the groups can stand for the pairs. Pairs that also share
-a rarer element are few, and still come from the overlap join.
+connectedness, its number of links or its smallest members, the groups can stand for the pairs.
+Pairs that also share a rarer element are few, and still come from the overlap join.
 """
 
 from dataclasses import dataclass, replace
@@ -61,6 +61,14 @@ class Cores:
         pairs = materialize(pairs.where(threshold.met_by("common")))
         return cls(sets, pairs, replace(index, highest_cut=CORE_TIER), threshold)
 
+    @classmethod
+    def without_groups(cls, index: SetIndex, threshold: Threshold) -> Self:
+        """Leave all pairs to ``rest``. The optimizer removes joins with the empty tables."""
+        none = index.sets.where("false")
+        pairs = none.select("id", "id", "size", "size", "size")
+        pairs = pairs.toDF("id_1", "id_2", "common", "size_1", "size_2")
+        return cls(none.selectExpr("id", "size", "id AS leader"), pairs, index, threshold)
+
     def spanning_pairs(self) -> DataFrame:
         """``id_1, id_2``: a few of the matches by cores, which connect all that those connect.
 

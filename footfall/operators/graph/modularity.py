@@ -5,11 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from footfall.operators.graph.bundles import BundledGraph
 from footfall.operators.graph.components import connected_components
-from footfall.operators.graph.structure import degrees, describe_ends
+from footfall.operators.graph.structure import describe_ends
 from footfall.operators.joins import lookup
 from footfall.operators.ranking import top_per_group
-from footfall.scratch import materialize_measured
+from footfall.scratch import materialize, materialize_measured
 
 
 def community_scores(edges: DataFrame, membership: DataFrame) -> DataFrame:
@@ -18,36 +19,42 @@ def community_scores(edges: DataFrame, membership: DataFrame) -> DataFrame:
     One row per community with an edge: ``size, inner_edges, degree_sum``, its
     ``contribution``, and the ``modularity`` that all contributions add up to.
     """
-    ends = describe_ends(edges, membership.select("vertex", "community"), "left").selectExpr(
-        "stack(2, src, community_src, dst, community_dst) AS (vertex, community)",
-        "community_src = community_dst AS inside",
-    )
-    totals = ends.groupBy("community").agg(
-        F.expr("count(DISTINCT vertex) AS size"),
-        F.expr("count_if(inside) div 2 AS inner_edges"),
-        F.expr("count(*) AS degree_sum"),
-    )
-    totals, n_ends = materialize_measured(totals, "coalesce(sum(degree_sum), 0)")
-    contribution = F.expr(f"2 * inner_edges / {n_ends} - pow(degree_sum / {n_ends}, 2)")
-    scores = totals.where("community IS NOT NULL").withColumn("contribution", contribution)
-    return scores.withColumn("modularity", scores.agg(F.sum("contribution")).scalar())
+    return _scores(_edge_ends(edges, membership))
 
 
-def summarize_thresholds(edges: DataFrame, thresholds: Sequence[int]) -> DataFrame:
-    """Size and connectedness of the graph of stored edges with ``shared >= threshold``.
+def cooccurrence_scores(members: DataFrame, threshold: int, membership: DataFrame) -> DataFrame:
+    """:func:`community_scores` in the graph of sets that share ``threshold`` elements or more.
 
-    The graphs of all thresholds are laid side by side and labelled in one run.
+    Links that very popular elements make by themselves are counted, not listed.
     """
-    side_by_side = (
-        edges.select("*", F.explode(F.lit(list(thresholds))).alias("threshold"))
-        .where("shared >= threshold")
-        .selectExpr(*(f"concat_ws(':', threshold, {end}) AS {end}" for end in ("src", "dst")))
-    )
-    vertices = degrees(side_by_side).join(connected_components(side_by_side), "vertex")
+    graph = BundledGraph.of(members, [threshold])
+    membership = materialize(membership.select("vertex", "community"))
+    listed = _edge_ends(graph.edges, membership)
+    bundled = graph.count_bundled(graph.groups, "degree").where("degree > 0")
+    placed = lookup(bundled, membership, "vertex", "left")
+    bundled = graph.count_bundled(placed, "inner_degree", alike=["community"])
+    return _scores(listed.union(bundled.select(listed.columns)))
+
+
+def summarize_thresholds(members: DataFrame, thresholds: Sequence[int]) -> DataFrame:
+    """Size and connectedness of the graph of sets that share ``threshold`` elements or more.
+
+    The graphs of all thresholds are laid side by side and labelled in one run. Links that very
+    popular elements make by themselves are counted, not listed.
+    """
+
+    def apart(vertex: str) -> str:
+        return f"concat_ws(':', threshold, {vertex}) AS {vertex}"
+
+    graph = BundledGraph.of(members, thresholds)
+    components = connected_components(graph.spanning_edges().selectExpr(apart("src"), apart("dst")))
     summaries = (
-        vertices.groupBy("component", "size")
+        graph.degrees()
+        .selectExpr("threshold", apart("vertex"), "degree")
+        .join(components, "vertex")
+        .groupBy("threshold", "component", "size")
         .agg(F.sum("degree").alias("degree_sum"), F.max("degree").alias("max_degree"))
-        .groupBy(F.expr("int(substring_index(component, ':', 1)) AS threshold"))
+        .groupBy("threshold")
         .agg(
             F.expr("sum(size) AS n_vertices"),
             F.expr("sum(degree_sum) div 2 AS n_edges"),
@@ -57,7 +64,7 @@ def summarize_thresholds(edges: DataFrame, thresholds: Sequence[int]) -> DataFra
             F.expr("1 - sum(pow(degree_sum, 2)) / pow(sum(degree_sum), 2) AS modularity"),
         )
     )
-    asked = edges.sparkSession.tvf.explode(F.lit(list(thresholds))).toDF("threshold")
+    asked = members.sparkSession.tvf.explode(F.lit(list(thresholds))).toDF("threshold")
     return asked.join(summaries, "threshold", "left").fillna(0, summaries.columns[1:-1])
 
 
@@ -67,3 +74,24 @@ def favourite_elements(membership: DataFrame, members: DataFrame, top: int) -> D
     counts = held.groupBy("community", "element").agg(F.count("*").alias("n_members"))
     ranked = top_per_group(counts, ["community"], [F.desc("n_members"), "element"], top)
     return ranked.select("community", "rank", "element", "n_members")
+
+
+def _edge_ends(edges: DataFrame, membership: DataFrame) -> DataFrame:
+    return describe_ends(edges, membership.select("vertex", "community"), "left").selectExpr(
+        "stack(2, src, community_src, dst, community_dst) AS (vertex, community)",
+        "1L AS degree",
+        "bigint(community_src <=> community_dst) AS inner_degree",
+    )
+
+
+def _scores(ends: DataFrame) -> DataFrame:
+    """The scores from ``vertex, community, degree, inner_degree``; a vertex's rows add up."""
+    totals = ends.groupBy("community").agg(
+        F.expr("count(DISTINCT vertex) AS size"),
+        F.expr("sum(inner_degree) div 2 AS inner_edges"),
+        F.expr("sum(degree) AS degree_sum"),
+    )
+    totals, n_ends = materialize_measured(totals, "coalesce(sum(degree_sum), 0)")
+    contribution = F.expr(f"2 * inner_edges / {n_ends} - pow(degree_sum / {n_ends}, 2)")
+    scores = totals.where("community IS NOT NULL").withColumn("contribution", contribution)
+    return scores.withColumn("modularity", scores.agg(F.sum("contribution")).scalar())

@@ -11,7 +11,7 @@ from footfall.operators.overlap import Threshold
 from footfall.operators.sets import memberships
 from footfall.operators.states import home_states
 from footfall.plans.arguments import job_paths
-from footfall.scratch import materialize, scratch_path
+from footfall.scratch import scratch_path
 from footfall.sources.data_folder import read_table
 from footfall.sources.reports import community_lines
 
@@ -35,8 +35,7 @@ def user_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def graph_summary_by_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size and connectedness of the graph at several thresholds, for choosing one."""
-    edges = materialize(_edges(spark, data_dir, LOOSE))
-    return modularity.summarize_thresholds(edges, [LOOSE, MEDIUM, TIGHT, 10])
+    return modularity.summarize_thresholds(_baskets(spark, data_dir), [LOOSE, MEDIUM, TIGHT, 10])
 
 
 def connected_components(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,9 +114,8 @@ def home_state_modularity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well users' home states explain the links of the loose graph."""
     homes = home_states(
         read_table(spark, data_dir, "interactions"), read_table(spark, data_dir, "businesses")
-    )
-    edges = _edges(spark, data_dir, LOOSE)
-    scores = modularity.community_scores(edges, homes.toDF("vertex", "community"))
+    ).toDF("vertex", "community")
+    scores = modularity.cooccurrence_scores(_baskets(spark, data_dir), LOOSE, homes)
     return scores.withColumnsRenamed({"community": "state", "size": "n_users"})
 
 

@@ -5,8 +5,11 @@ import pytest
 from hypothesis import HealthCheck, settings
 from pyspark.sql import SparkSession
 
+from footfall import scratch
 from footfall.scratch import temporary_scratch
 from footfall.session import session_builder
+from footfall.sources.tables import write_table
+from tests.helpers import assert_scalable
 from tests.tables import awkward_rows, write_tables
 
 # Each example runs Spark jobs, so there are few and they are the same on every run.
@@ -42,6 +45,17 @@ def spark() -> Iterator[SparkSession]:
     session.stop()
 
 
+@pytest.fixture
+def scalable_steps(monkeypatch) -> None:
+    """Check the plan of every intermediate table that the test stores."""
+
+    def check_and_write(df, *arguments):
+        assert_scalable(df)
+        return write_table(df, *arguments)
+
+    monkeypatch.setattr(scratch, "write_table", check_and_write)
+
+
 @pytest.fixture(scope="session")
 def sample_tables() -> str:
     if "TEST_DATA_DIR" not in os.environ:

@@ -73,6 +73,13 @@ def text_of(folder: Path | str) -> str:
     return "".join(part.read_text() for part in sorted(Path(folder).glob("part-*")))
 
 
+def assert_scalable(df: DataFrame) -> None:
+    """The plan has no cross join and no row-at-a-time Python."""
+    plan = physical_plan(df)
+    for operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
+        assert operator not in plan, plan
+
+
 def physical_plan(df: DataFrame) -> str:
     """The plan as text: the first one, or the final one if ``df`` has been collected."""
     return df._jdf.queryExecution().executedPlan().toString()

@@ -4,15 +4,19 @@ from itertools import combinations
 
 import pytest
 
-from footfall.operators import cores, overlap
+from footfall.functions.hashing import random_family
+from footfall.operators import cores, overlap, similarity
+from footfall.operators.graph import modularity
 from footfall.operators.graph.components import linked_groups
 from footfall.operators.overlap import Threshold
-from footfall.operators.similarity import nearest_sets
+from footfall.operators.similarity import nearest_sets, similar_pairs_by_lsh
 from tests.brute_force import components, jaccard
-from tests.helpers import assert_same_rows, members_of
+from tests.helpers import assert_same_rows, frame, members_of, rows_of
 
 N = 100_000
 
+pytestmark = pytest.mark.usefixtures("scalable_steps")
+
 
 @pytest.fixture
 def sets(monkeypatch) -> dict[str, set]:
@@ -35,6 +39,10 @@ def around_a_core(spark, n_shared: int):
     return spark.range(N).selectExpr("id", elements)
 
 
+def links_of(sets: dict[str, set], threshold: int) -> list[tuple]:
+    return [(a, b) for a, b in combinations(sets, 2) if len(sets[a] & sets[b]) >= threshold]
+
+
 @pytest.mark.parametrize("threshold", [Threshold(common=3), Threshold(jaccard=0.6)])
 def test_groups_equal_those_of_all_links(spark, sets, threshold):
     links = [
@@ -66,3 +74,54 @@ def test_a_clique_is_connected_without_listing_it(spark):
 def test_nearest_sets_in_a_clique_are_found_without_listing_it(spark):
     nearest = nearest_sets(around_a_core(spark, 2), 1).groupBy("neighbour", "similarity").count()
     assert_same_rows(nearest, [(0, 0.5, N - 1), (1, 0.5, 1)])
+
+
+def test_summaries_equal_those_of_all_links(spark, sets):
+    expected = [(5, 0, 0, 0, 0, 0, None)]
+    for threshold in (2, 3, 4):
+        links = links_of(sets, threshold)
+        labels = components(links)
+        ends = [end for link in links for end in link]
+        sizes, volumes = Counter(labels.values()), Counter(map(labels.get, ends))
+        score = 1 - sum((volume / len(ends)) ** 2 for volume in volumes.values())
+        counts = len(labels), len(links), max(Counter(ends).values())
+        expected.append((threshold, *counts, len(sizes), max(sizes.values()), score))
+    result = modularity.summarize_thresholds(members_of(spark, sets), [2, 3, 4, 5])
+    assert_same_rows(result, expected)
+
+
+def test_community_scores_equal_those_of_all_links(spark, sets):
+    homes = [(name, n % 4) for n, name in enumerate(sets) if n % 7]
+    homes = frame(spark, homes, "vertex string, community int")
+    links = frame(spark, links_of(sets, 3), "src string, dst string")
+    expected = rows_of(modularity.community_scores(links, homes))
+    assert_same_rows(modularity.cooccurrence_scores(members_of(spark, sets), 3, homes), expected)
+
+
+def test_a_clique_is_summarized_without_listing_it(spark):
+    summaries = modularity.summarize_thresholds(around_a_core(spark, 3), [3, 4])
+    whole = (3, N, N * (N - 1) // 2, N - 1, 1, N, 0.0)
+    assert_same_rows(summaries, [whole, (4, 0, 0, 0, 0, 0, None)])
+
+
+def test_halves_of_a_clique_are_scored_without_listing_it(spark):
+    halves = spark.range(N).selectExpr("id AS vertex", "id % 2 AS community")
+    scores = modularity.cooccurrence_scores(around_a_core(spark, 3), 3, halves)
+    half = N // 2
+    share = half * (half - 1) / (N * (N - 1)) - 0.25
+    row = half, half * (half - 1) // 2, half * (N - 1), share, 2 * share
+    assert_same_rows(scores, [(0, *row), (1, *row)])
+
+
+def test_crowded_buckets_catch_and_miss_the_same_pairs_as_small_ones(spark, sets, monkeypatch):
+    members, few_bands = members_of(spark, sets), random_family()[:8]
+    expected = rows_of(similar_pairs_by_lsh(members, family=few_bands))
+    n_similar = sum(jaccard(a, b) >= 0.5 for a, b in combinations(sets.values(), 2))
+    assert 0 < len(expected) < n_similar
+    monkeypatch.setattr(similarity, "CROWDED_BUCKET", 3)
+    assert_same_rows(similar_pairs_by_lsh(members, family=few_bands), expected)
+
+
+def test_a_bucket_of_unlike_sets_is_searched_without_pairing_them(spark):
+    alike = frame(spark, [(N, -1), (N, 7), (N, N)], "id bigint, element bigint")
+    assert_same_rows(similar_pairs_by_lsh(around_a_core(spark, 1).union(alike)), [(7, N, 2 / 3)])
