@@ -1,6 +1,7 @@
 """Spans: arrays of ``kind, start, end``, counted in code points from 0, the end exclusive."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from operator import add
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ def located_matches(text: Column, pattern: str) -> Column:
         strides = F.zip_with(gaps, matches, lambda gap, match: F.length(gap) + F.length(match))
         return F.zip_with(
             matches,
-            _running_sums(strides, F.size(matches)),
+            _running(add, strides, F.size(matches)),
             lambda match, end: F.struct(
                 match.alias("match"), (end - F.length(match)).alias("start"), end.alias("end")
             ),
@@ -43,31 +44,40 @@ def listed(spans: Column | str) -> Column:
 def redacted(text: Column | str, spans: Column | str) -> Column:
     """The text with ``[kind]`` in place of each span; ``spans`` are ordered by start.
 
-    Spans that overlap are replaced together, under the kind of the first.
+    Spans that overlap are replaced together, under the kind of the first. A null text counts as
+    empty. The text is cut in a fixed-width encoding, where no cut has to count from its start.
     """
     text = whole_text(text)
 
-    def replace(done: Column, span: Column) -> Column:
-        before = F.substring(text, done.end + 1, span.start - done.end)
-        extended = F.concat(done.text, before, F.lit("["), span.kind, F.lit("]"))
-        return F.struct(
-            F.when(span.start >= done.end, extended).otherwise(done.text).alias("text"),
-            F.greatest(done.end, span.end).alias("end"),
-        )
-
-    start = F.struct(F.lit("").alias("text"), F.lit(0).alias("end"))
-    return F.aggregate(
-        spans, start, replace, lambda done: F.concat(done.text, F.substr(text, done.end + 1))
+    def rewrite(given: Column) -> Column:
+        def with_sequel(span: Column, at: Column) -> Column:
+            opens = span.start >= F.coalesce(F.get(given.reach, at - 1), F.lit(0))
+            marker = F.when(opens, F.concat(F.lit("["), span.kind, F.lit("]")))
+            begin = 4 * given.reach[at]
+            stop = F.coalesce(4 * F.get(given.spans, at + 1).start, F.length(given.wide))
+            # Behind a space, a leading U+FEFF is not taken for a byte order mark.
+            sequel = F.concat(F.lit(b"\0\0\0 "), F.substring(given.wide, begin + 1, stop - begin))
+            return F.concat_ws("", marker, F.substr(F.decode(sequel, "UTF-32"), F.lit(2)))
+
+        rest = F.array_join(F.transform(given.spans, with_sequel), "")
+        return F.concat(F.left(text, given.spans[0].start), rest)
+
+    spans = F.col(spans) if isinstance(spans, str) else spans
+    given = F.struct(
+        spans.alias("spans"),
+        _running(F.greatest, spans.end, F.size(spans)).alias("reach"),
+        F.encode(text, "UTF-32").alias("wide"),
     )
+    return F.when(F.size(spans) > 0, F.transform(F.array(given), rewrite)[0]).otherwise(text)
 
 
-def _running_sums(values: Column, length: Column) -> Column:
-    """Prefix sums by doubling; appending to an array one value at a time would be quadratic."""
+def _running(combine: Callable[[Column, Column], Column], values: Column, length: Column) -> Column:
+    """Running sums or maxima by doubling; appending one value at a time would be quadratic."""
 
-    def add_earlier(sums: Column, level: Column) -> Column:
-        distance = F.call_function("shiftleft", F.lit(1), level)
+    def take_in_earlier(totals: Column, level: Column) -> Column:
+        back = F.call_function("shiftleft", F.lit(1), level)
         return F.transform(
-            sums, lambda value, at: value + F.coalesce(F.get(sums, at - distance), F.lit(0))
+            totals, lambda value, at: combine(value, F.coalesce(F.get(totals, at - back), F.lit(0)))
         )
 
-    return F.aggregate(F.sequence(F.lit(0), F.length(F.bin(length)) - 1), values, add_earlier)
+    return F.aggregate(F.sequence(F.lit(0), F.length(F.bin(length)) - 1), values, take_in_earlier)

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from footfall.llm import plans
 from footfall.llm.kernels.anchors import AnchorScanner
 from footfall.llm.personal_data import SHAPE_KINDS, with_personal_data
-from footfall.llm.spans import redacted
+from footfall.llm.spans import SPANS, redacted
 from footfall.llm.tables import read_corpus_table
 from tests.helpers import rows_of
 from tests.llm.corpus import documents, identified, with_clashing_columns
@@ -110,6 +110,20 @@ def test_redaction_merges_overlapping_spans(spark):
     assert rows_of(cleaned) == [("é [email] or [ip]!",), ("clean",), ("",)]
 
 
+def test_redaction_of_a_long_text_full_of_addresses(spark):
+    line = "\U0001f601 10.0.0.1\ufeff and so on\n"
+    cleaned = with_personal_data(documents(spark, [line * 100_000])).select(
+        redacted("text", "spans")
+    )
+    assert rows_of(cleaned) == [(line.replace("10.0.0.1", "[ip]") * 100_000,)]
+
+
+def test_redaction_of_nested_and_touching_spans(spark):
+    spans = [("a", 0, 5), ("b", 1, 2), ("c", 3, 6), ("d", 6, 7), ("e", 9, 10)]
+    docs = spark.createDataFrame([("0123456789", spans)], f"text string, spans {SPANS}")
+    assert rows_of(docs.select(redacted("text", "spans"))) == [("[a][d]78[e]",)]
+
+
 def test_plan_sums_up_the_spans(spark, sample_tables):
     texts = dict(
         rows_of(read_corpus_table(spark, sample_tables, "documents").select("doc_id", "text"))
