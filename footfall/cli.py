@@ -24,6 +24,7 @@ JOBS = [
     recommend.predict_ratings,
     recommend.predict_blended,
     recommend.train_factors,
+    recommend.update_factors,
     recommend.predict_from_factors,
     graph.link_users,
     graph.report_components,

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from footfall.operators.recommend.blend import blended_predictions
 from footfall.operators.recommend.factors import FactorModel, FactorTrainer
+from footfall.operators.recommend.fold_in import fold_in
 from footfall.operators.recommend.methods import METHODS
 from footfall.operators.recommend.ratings import fill_cold_starts
 from footfall.sources import reports
@@ -42,6 +43,20 @@ def train_factors(
     return fitted.save(model).vectors
 
 
+def update_factors(
+    spark: SparkSession,
+    model: str,
+    train: str,
+    batch: str,
+    updated: str,
+    *,
+    regularization: float = 0.5,
+) -> DataFrame:
+    """Fold a batch of new ratings into a saved model, and save the result as a new one."""
+    ratings = read_ratings(spark, train), read_ratings(spark, batch)
+    return fold_in(FactorModel.load(spark, model), *ratings, regularization).save(updated).vectors
+
+
 def predict_from_factors(spark: SparkSession, model: str, test: str, output: str) -> DataFrame:
     """Predict requested ratings with a saved latent-factor model."""
     return _publish(FactorModel.load(spark, model).predict(read_requests(spark, test)), output)

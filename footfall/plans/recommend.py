@@ -3,16 +3,19 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from footfall.jobs import recommend as jobs
 from footfall.operators.concurrency import side_by_side
 from footfall.operators.joins import union_all
-from footfall.operators.recommend import blend, pearson, ratings
+from footfall.operators.recommend import blend, pearson, ratings, top_lists
 from footfall.operators.recommend.factors import FactorTrainer, search_parameters
 from footfall.operators.recommend.methods import METHODS
 from footfall.operators.recommend.neighbourhood import NeighbourhoodModel
 from footfall.operators.recommend.top_scores import top_unrated
+from footfall.operators.sets import memberships
 from footfall.plans.arguments import job_paths
+from footfall.scratch import scratch_path
 from footfall.sources.data_folder import read_table
 
 _ANSWER = ["request_id", "user_id", "business_id", "prediction"]
@@ -68,6 +71,27 @@ def als_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.train_factors(spark, *job_paths(spark, data_dir, "train_ratings"))
 
 
+def als_fold_in(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The saved latent-factor model after the test ratings are folded in, without retraining."""
+    train, batch, model = job_paths(spark, data_dir, "train_ratings", "test_ratings")
+    jobs.train_factors(spark, train, model)
+    return jobs.update_factors(spark, model, train, batch, scratch_path(spark, "updated"))
+
+
+def recommendation_hit_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often top-ten lists, by popularity and by similarity, hold what users went on to like."""
+    train = ratings.complete_ratings(_train(spark, data_dir))
+    raters = memberships(train, "business_id", "user_id")
+    targets = top_lists.liked_targets(_test(spark, data_dir), raters, min_stars=4)
+    methods = {"popular": top_lists.popular_lists, "similar": top_lists.similar_lists}
+
+    def rates(method: str) -> DataFrame:
+        lists = methods[method](raters, targets, 10)
+        return top_lists.hit_rates(lists, targets).select(F.lit(method).alias("method"), "*")
+
+    return union_all(side_by_side(spark, [partial(rates, method) for method in methods]))
+
+
 def als_top_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's ten unrated businesses with the highest latent-factor score."""
     train = _train(spark, data_dir)

@@ -3,6 +3,7 @@ import pandas as pd
 import pytest
 
 from footfall.operators.recommend.factors import FactorModel
+from footfall.operators.recommend.fold_in import fold_in
 from footfall.operators.recommend.methods import METHODS
 from footfall.operators.recommend.top_scores import top_unrated
 from footfall.plans import recommend as plans
@@ -115,3 +116,38 @@ def test_every_awkward_request_gets_one_finite_answer(spark, awkward_tables, pla
     assert result[requests.columns].equals(requests)
     assert np.isfinite(result.prediction).all()
     assert result.groupby(["user_id", "business_id"]).prediction.nunique().max() == 1
+
+
+def test_folding_in_a_hand_worked_batch(spark):
+    vectors = [("user", "old", 1, 1.0), ("user", "idle", 1, 3.0), ("business", "known", 2, 1.0)]
+    vectors = frame(spark, vectors, "kind string, id string, n_rows bigint, factor double")
+    model = FactorModel(vectors.selectExpr("kind", "id", "n_rows", "array(factor) AS factors"), 1)
+    trained = [("old", "known", 1.0), ("idle", "known", 5.0)]
+    batch = [*[("old", "known", 4.0)] * 2, ("new", "known", 1.5), ("new", "opened", 4.0)]
+    batch += [("idle", "opened", 5.0), ("stranger", "remote", 5.0), ("idle", "known", None)]
+    folded = fold_in(model, *(frame(spark, rows, "train_ratings") for rows in (trained, batch)))
+    expected = [
+        ("user", "old", "updated", 3, 2.0),
+        ("user", "new", "added", 1, 1.0),
+        ("user", "idle", "kept", 1, 3.0),
+        ("business", "known", "kept", 2, 1.0),
+        ("business", "opened", "added", 2, 19 / 11),
+    ]
+    assert_same_rows(folded.vectors.selectExpr("* EXCEPT (factors)", "factors[0]"), expected)
+
+
+def test_folded_in_vectors_minimize_the_loss_of_their_rows(spark, sample_tables, train, held_out):
+    vectors = plans.als_fold_in(spark, sample_tables).toPandas().set_index(["kind", "id"])
+    batch = held_out.dropna()
+    at_known = batch.business_id.isin(train.business_id)
+    of_users = pd.concat([train[train.user_id.isin(batch[at_known].user_id)], batch[at_known]])
+    of_businesses = batch[~at_known & batch.user_id.isin(vectors.factors["user"].index)]
+    sides = [("user", "business", of_users), ("business", "user", of_businesses)]
+    for kind, fixed, ratings in sides:
+        changed = vectors.loc[kind].query("outcome != 'kept'")
+        assert set(changed.index) == set(ratings[f"{kind}_id"]) != set()
+        for name, rows in ratings.groupby(f"{kind}_id"):
+            given, own = np.stack(vectors.factors[fixed][rows[f"{fixed}_id"]]), changed.loc[name]
+            errors = given @ own.factors - rows.stars.to_numpy()
+            gradient = errors @ given + 0.5 * own.n_rows * np.array(own.factors)
+            assert gradient == pytest.approx(0, abs=1e-8)
