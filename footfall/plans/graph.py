@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.jobs import graph as jobs
-from footfall.operators.graph import betweenness, modularity, paths, structure
+from footfall.operators.graph import betweenness, modularity, paths, structure, suggestions
 from footfall.operators.graph.components import SplitGraph, linked_groups, with_connected
 from footfall.operators.graph.girvan_newman import RemovalLog
 from footfall.operators.graph.louvain import louvain_communities
@@ -33,6 +33,12 @@ def user_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     return structure.adjacency_lists(_edges(spark, data_dir, LOOSE)).withColumnsRenamed(_AS_USERS)
 
 
+def suggest_user_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each user of the loose graph, the ten unlinked users with most common neighbours."""
+    suggested = suggestions.suggest_links(_edges(spark, data_dir, LOOSE), 10)
+    return suggested.withColumnsRenamed({"vertex": "user_id", "suggested": "suggested_id"})
+
+
 def graph_summary_by_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size and connectedness of the graph at several thresholds, for choosing one."""
     return modularity.summarize_thresholds(_baskets(spark, data_dir), [LOOSE, MEDIUM, TIGHT, 10])

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from footfall.jobs import itemsets as jobs
 from footfall.operators.baskets import basket_items, basket_lists
-from footfall.operators.itemsets import containment, lattice, mining, two_pass
+from footfall.operators.itemsets import containment, lattice, mining, suggestions, two_pass
 from footfall.operators.kinds import both_kinds
 from footfall.operators.sketches import basket_size_quantiles
 from footfall.operators.states import with_state
@@ -117,6 +117,15 @@ def association_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return lattice.association_rules(_frequent(baskets), baskets, min_confidence=0.5)
 
 
+def recommend_by_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The unvisited businesses that association rules suggest to each user, with the best rule."""
+    baskets = _baskets(spark, data_dir)
+    rules = lattice.association_rules(_frequent(baskets), baskets, min_confidence=0.5)
+    # A rule without exceptions has nothing to suggest to the baskets that it was mined from.
+    suggested = suggestions.suggest_items(rules.where("confidence < 1").drop("lift"), baskets)
+    return suggested.withColumnsRenamed({"basket": "user_id", "item": "business_id"})
+
+
 def watched_set_support(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many users have visited all businesses of each watched set."""
     counted = containment.with_support(_watched(spark, data_dir), _baskets(spark, data_dir))
