@@ -1,13 +1,13 @@
-"""Every plan runs on tables without rows, and avoids the operators that cannot scale."""
+"""Every plan runs on tables without rows, gives its documented columns, and can scale."""
 
 import inspect
+import re
+from pathlib import Path
 
 import pytest
 
-from footfall import scratch
 from footfall.plans import graph, ingest, itemsets, recommend, reviews, similarity, streams
-from footfall.sources.tables import write_table
-from tests.helpers import physical_plan
+from tests.helpers import assert_scalable
 
 PLANS = [
     plan
@@ -16,8 +16,8 @@ PLANS = [
     if plan.__module__ == module.__name__ and not name.startswith("_")
 ]
 
-# Cross joins and row-at-a-time Python.
-UNSCALABLE = ["CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"]
+COLUMNS_PAGE = Path(__file__).parents[1] / "docs" / "columns.md"
+COLUMNS = dict(re.findall(r"\| `(\w+)` \| `(.+)` \|", COLUMNS_PAGE.read_text()))
 
 # Summaries keep their fixed rows.
 FIXED_ROWS = {
@@ -31,15 +31,8 @@ FIXED_ROWS = {
 
 
 @pytest.mark.parametrize("plan", PLANS)
-def test_plan_on_empty_tables(spark, empty_tables, monkeypatch, plan):
-    steps = []
-
-    def write_and_record(df, *arguments):
-        steps.append(physical_plan(df))
-        return write_table(df, *arguments)
-
-    monkeypatch.setattr(scratch, "write_table", write_and_record)
+def test_plan_on_empty_tables(spark, empty_tables, scalable_steps, plan):
     result = plan(spark, empty_tables)
-    steps.append(physical_plan(result))
+    assert_scalable(result)
+    assert ", ".join(map(" ".join, result.dtypes)) == COLUMNS[plan.__name__]
     assert len(result.collect()) == FIXED_ROWS.get(plan, 0)
-    assert not [name for name in UNSCALABLE for step in steps if name in step]
