@@ -25,6 +25,7 @@ FIXED_ROWS = {
     reviews.approx_distinct_counts: 1,
     streams.stream_review_profile: 1,
     recommend.neighbourhood_prediction_errors: 2,
+    recommend.recommendation_hit_rates: 2,
     graph.graph_summary_by_threshold: 4,
     recommend.als_parameter_search: 6,
 }
