@@ -5,10 +5,10 @@ bucket splits on the next bit only while it is over the limit. So when a corpus
 shards that still fit keep their names and all their rows.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.operators.joins import lookup, union_all
+from footfall.operators.joins import TASK_BYTES, lookup, task_count, union_all
 from footfall.operators.ranking import with_position
 from footfall.scratch import materialize, materialize_measured
 
@@ -38,6 +38,40 @@ def with_shard(
 
     Null texts have no bytes. Every row stays, and a column named ``shard`` is replaced.
     """
+    return _sharded(docs, max_bytes, doc_id, text, bits_per_pass, max_broadcast)[0]
+
+
+def write_shards(
+    docs: DataFrame,
+    path: str,
+    max_bytes: int = SHARD_BYTES,
+    doc_id: str = "doc_id",
+    text: str = "text",
+) -> DataFrame:
+    """Write one Parquet file per shard, in the new folders ``path/shard=NAME``, and scan them.
+
+    The number of writing tasks grows with the text, so that each gets about one full shard.
+    """
+    sharded, n_bytes = _sharded(docs, max_bytes, doc_id, text, BITS_PER_PASS, MAX_BROADCAST)
+    n_tasks = max(task_count(docs), n_bytes // max(max_bytes // 2, TASK_BYTES))
+    sharded.repartitionById(n_tasks, _writing_task(n_tasks)).write.partitionBy("shard").parquet(path)
+    return docs.sparkSession.read.schema(sharded.schema).parquet(path)
+
+
+def _writing_task(n_tasks: int) -> Column:
+    """A shard's task, by where its bits lie in the hash range; its pages go to the next tasks.
+
+    Hashing the names instead would leave some tasks idle and give others several full shards.
+    """
+    bits, page = (F.regexp_extract("shard", "b([01]*)-?([0-9]*)", group) for group in (1, 2))
+    place = F.conv(F.rpad(bits, _HASH_BITS, "0"), 2, 10).cast("double") / 2**_HASH_BITS
+    return ((F.floor(place * n_tasks) + F.zeroifnull(page.try_cast("long"))) % n_tasks).cast("int")
+
+
+def _sharded(
+    docs: DataFrame, max_bytes: int, doc_id: str, text: str, bits_per_pass: int, max_broadcast: int
+) -> tuple[DataFrame, int]:
+    """The rows with their ``shard``, and the bytes of all their texts."""
     if max_bytes < 1:
         raise ValueError("max_bytes must be positive.")
     rows = docs.select(
@@ -45,28 +79,17 @@ def with_shard(
         F.shiftrightunsigned(F.xxhash64(doc_id, text), 64 - _HASH_BITS).alias("hash"),
         F.coalesce(F.octet_length(text), F.lit(0)).alias("bytes"),
     )
+    entries, n_bytes = materialize_measured(rows.drop("row"), "coalesce(sum(bytes), 0)")
     buckets, summary = materialize_measured(
-        _split_buckets(materialize(rows.drop("row")), max_bytes, bits_per_pass),
+        _split_buckets(entries, max_bytes, bits_per_pass),
         "named_struct('n', count(*), 'overflowing', count(rows_per_page))",
     )
     placed = _look_up_buckets(rows, buckets, summary.n, max_broadcast)
     if summary.overflowing:
         copies = placed.where("rows_per_page IS NOT NULL")
         placed = union_all([placed.where("rows_per_page IS NULL"), _paged(copies)])
-    return placed.withColumn("row", F.col("row").withField("shard", F.col("shard"))).select("row.*")
-
-
-def write_shards(
-    docs: DataFrame,
-    path: str,
-    max_bytes: int = SHARD_BYTES,
-    doc_id: str = "doc_id",
-    text: str = "text",
-) -> DataFrame:
-    """Write one Parquet file per shard, in the new folders ``path/shard=NAME``, and scan them."""
-    sharded = with_shard(docs, max_bytes, doc_id, text)
-    sharded.repartition("shard").write.partitionBy("shard").parquet(path)
-    return docs.sparkSession.read.schema(sharded.schema).parquet(path)
+    named = placed.withColumn("row", F.col("row").withField("shard", F.col("shard")))
+    return named.select("row.*"), n_bytes
 
 
 def _split_buckets(entries: DataFrame, max_bytes: int, bits_per_pass: int) -> DataFrame:

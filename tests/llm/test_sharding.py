@@ -3,6 +3,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from footfall.llm import sharding
 from footfall.llm.sharding import with_shard, write_shards
 from tests.helpers import assert_same_rows, physical_plan, rows_of
 from tests.llm.corpus import documents, identified, with_clashing_columns
@@ -60,3 +61,20 @@ def test_each_shard_is_one_file(spark, tmp_path):
     assert_same_rows(written.drop("shard"), enumerate(TEXTS))
     files = [len(list(folder.glob("part-*"))) for folder in tmp_path.glob("out/shard=*")]
     assert len(files) > 4 and set(files) == {1}
+
+
+def test_writing_tasks_grow_with_the_text(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sharding, "TASK_BYTES", 1)
+    written = write_shards(documents(spark, TEXTS), str(tmp_path / "out"), 1000)
+    assert_same_rows(written.drop("shard"), enumerate(TEXTS))
+    shards_per_task = Counter(file.name.split("-")[1] for file in tmp_path.glob("out/*/part-*"))
+    assert len(shards_per_task) > int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert max(shards_per_task.values()) <= 4
+
+
+@pytest.mark.parametrize("n_copies, n_pages", [(0, 0), (1, 1), (6, 2)])
+def test_pages_are_written_by_different_tasks(spark, tmp_path, n_copies, n_pages):
+    rows = [(7, "x" * 30)] * n_copies
+    written = write_shards(identified(spark, rows), str(tmp_path / "out"), 100)
+    assert_same_rows(written.drop("shard"), rows)
+    assert len({file.name.split("-")[1] for file in tmp_path.glob("out/*/part-*")}) == n_pages
