@@ -8,7 +8,8 @@ where a browser ends them. It is then written out by these rules:
 - Table cells are padded into columns, following ``colspan`` and ``rowspan``.
 - White space collapses, except in preformatted text.
 - Scripts, styles, titles, templates, comments and fallback content are left out, and so is
-  whatever ``hidden`` or an inline ``display`` or ``visibility`` hides. Style sheets are not read.
+  whatever ``hidden``, ``display`` or ``visibility`` hides. Styles come from the attribute and
+  from the page's own rules for single classes and ids; linked style sheets are not fetched.
 
 Menus, adverts and footers are visible, so they stay.
 """

@@ -6,6 +6,7 @@ from itertools import accumulate, count, repeat
 from typing import NamedTuple
 from unicodedata import combining, east_asian_width
 
+from footfall.llm.kernels.html_style import StyleSheet
 from footfall.llm.kernels.html_tree import (
     BLOCKS,
     CELLS,
@@ -35,7 +36,6 @@ _MAX_TABLE_WIDTH = 400
 _MAX_SPAN = 100
 
 _COLLAPSIBLE = re.compile(r"[ \t\n\f\r]{2,}|[\t\n\f\r]")
-_DECLARATION = re.compile(r"(?:^|;)\s*+(display|visibility|white-space)\s*+:\s*+([a-z-]+)")
 
 
 class _Flow:
@@ -92,6 +92,7 @@ class _Context(NamedTuple):
     """What an element inherits."""
 
     flow: _Flow
+    sheet: StyleSheet
     visible: bool = True
     preformatted: bool = False
     markers: Iterator[str] | None = None
@@ -121,8 +122,8 @@ class PageRenderer:
 
 def render(html: str) -> str:
     """The visible text of a page."""
-    page = _Flow()
-    steps = [_children(parse(html), _Context(page))]
+    page, (body, css) = _Flow(), parse(html)
+    steps = [_children(body, _Context(page, StyleSheet(css)))]
     while steps:
         if inner := next(steps[-1], None):
             steps.append(inner)
@@ -138,8 +139,7 @@ def _styled(element: Element, context: _Context) -> tuple[str, _Context]:
     display = "none" if hidden else "block" if tag in _OWN_LINE else "inline"
     if tag in _PREFORMATTED:
         context = context._replace(preformatted=True)
-    if "style" in attributes:
-        style = dict(_DECLARATION.findall(attributes["style"].lower()))
+    if style := context.sheet.style_of(attributes):
         display = style.get("display", display)
         if style.get("visibility") in ("visible", "hidden", "collapse"):
             context = context._replace(visible=style["visibility"] == "visible")

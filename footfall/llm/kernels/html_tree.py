@@ -70,8 +70,8 @@ class Element:
     children: list["Element | str"] = field(default_factory=list)
 
 
-def parse(html: str) -> Element:
-    """The body of any page, in time linear in its length."""
+def parse(html: str) -> tuple[Element, str]:
+    """The body of any page and its embedded style sheets, in time linear in its length."""
     html = html.replace("\r\n", "\n").replace("\r", "\n").replace("\0", "").removeprefix("\ufeff")
     tree, at = _TreeBuilder(), 0
     while token := _TOKEN.search(html, at):
@@ -85,8 +85,10 @@ def parse(html: str) -> Element:
             content = html[at : _RAW_ENDS[tag].search(html, at).start()]
             tree.add(_decoded(content) if tag in _ESCAPED_TEXT else content)
             at += len(content)
+            if tag == "style":
+                tree.add_style(content)
     tree.add(_decoded(html[at:]))
-    return tree.body
+    return tree.body, "\n".join(tree.styles)
 
 
 def _decoded(text: str) -> str:
@@ -98,12 +100,19 @@ class _TreeBuilder:
 
     def __init__(self) -> None:
         self.body = Element("body", {})
+        self.styles: list[str] = []
         self._open = [self.body]
         self._places: dict[str, list[int]] = defaultdict(lambda: [0])
 
     def add(self, child: Element | str) -> None:
         self._open[-1].children.append(child)
 
+    def add_style(self, css: str) -> None:
+        """Keep the rules of the open style element, under its condition if it has one."""
+        media = self._open[-1].attributes.get("media", "").lower()
+        if not self._innermost(("template",)):
+            self.styles.append(css if media in ("", "all", "screen") else f"@media {{{css}}}")
+
     def start(self, tag: str, attributes: str = "") -> bool:
         """Handle a start tag, and tell whether its element is now open."""
         if tag in ("html", "head", "body") or tag in TABLE_PARTS and not self._enter_table(tag):

@@ -43,6 +43,21 @@ VISIBILITY = [
         "ab",
     ),
 ]
+SHEETS = [
+    ("<p class='x off'>a<p id=ad>b<p class=OFF>c<style>.off, #ad {display:none}</style>", "c"),
+    ("<style>#on{display:block} .off{display:none}</style><b id=on class=off>a</b>b", "a\nb"),
+    ("<style>.off{display:none} .on{display:inline}</style><p class='on off'>a</p>b", "ab"),
+    ("<style>.off{display:none}</style><p class=off style=display:block>a", "a"),
+    ("<style>.off{display:none !important}</style><p class=off style=display:block>a<p>b", "b"),
+    ("<style>@import 'x'; .a{visibility:hidden} /* .b{display:none} */</style>"
+     "<p class=a>a<p class=b>b", "b"),
+    ("<style>.tab{display:none} .tab.open{display:block}</style><p class='tab open'>a", "a"),
+    (r"<style>.off{display:none} @media (min-width:9em){.md\:on{display:block}}</style>"
+     "<p class='off md:on'>a<p class=off>b", "a"),
+    ("<style media=print>.a{display:none}</style><p class=a>a", "a"),
+    ("<template><style>.a{display:none}</style></template><p class=a>a", "a"),
+    ("<style>}} body{display:none} .a{</style><p class=a>a", "a"),
+]
 BROKEN = [
     ("&lt;b&gt; &amp;amp; &copy &#x41; &nosuch; 1 < 2", "<b> &amp; © A &nosuch; 1 < 2"),
     ("<b><p>one</b> line</div></span><p>two</p></p>", "one line\n\ntwo"),
@@ -53,7 +68,9 @@ BROKEN = [
 ]
 
 
-@pytest.mark.parametrize("html, text", LAYOUTS + VISIBILITY + BROKEN, ids=lambda value: value[:25])
+@pytest.mark.parametrize(
+    "html, text", LAYOUTS + VISIBILITY + SHEETS + BROKEN, ids=lambda value: value[:25]
+)
 def test_hand_worked_pages(html, text):
     assert render(html) == text
 
@@ -78,6 +95,11 @@ def test_very_deep_pages_stay_whole_and_small(opening):
     assert text.count("x") == 20_000 and len(text) < 2_000_000
 
 
+def test_many_rules_for_many_elements_take_linear_time():
+    css, items = ".a{display:none}.b{display:block}" * 10_000, "<i class=a>x</i><i class=b>y</i>"
+    assert render(f"<style>{css}</style>{items * 10_000}").split() == ["y"] * 10_000
+
+
 class PlainText(HTMLParser):
     text = ""
 
