@@ -27,6 +27,8 @@ from footfall.scratch import materialize, materialize_measured
 
 # A seed that occurs in the benchmark more often than this is joined on only if it must be.
 COMMON_SEED = 32
+# The benchmark is dealt by hash into parts of about this much text; a bundle comes from one part.
+PART_BYTES = 1 << 20
 
 _TILES = "array<struct<item_start: int, text_start: int, length: int>>"
 
@@ -116,18 +118,37 @@ def _search(
         .where("aggregate(found.words, 0L, (total, words) -> total + words) >= words_needed")
         .select("fingerprint", "item")
     )
-    tiled = lookup(with_texts(candidates, docs, text), items, "item").select(
-        "fingerprint",
-        "item_id",
-        "n_words",
-        map_texts(partial(Tiler, width), _TILES, "item_text", "text").alias("tiles"),
-    )
+    tiled = _tiled(materialize(candidates), items, docs, text, width)
     tiled, n_tiles = materialize_measured(tiled, "coalesce(sum(size(tiles)), 0)")
     coverage = "aggregate(tiles, 0, (total, tile) -> total + tile.length) / n_words AS coverage"
     matches = tiled.selectExpr("fingerprint", "item_id", coverage, "tiles")
     return rows.drop("seeds"), matches.where(F.col("coverage") >= benchmark.min_coverage), n_tiles
 
 
+def _tiled(
+    candidates: DataFrame, items: DataFrame, docs: DataFrame, text: str, width: int
+) -> DataFrame:
+    """``fingerprint, item_id, n_words, tiles`` for the stored pairs ``fingerprint, item``.
+
+    A text meets its items in bundles, so one that quotes a whole benchmark is not shuffled and
+    read again for every item.
+    """
+    n_bytes = items.agg(F.sum(F.octet_length("item_text"))).first()[0] or 0
+    bundles = (
+        lookup(candidates, items, "item")
+        .groupBy("fingerprint", F.pmod(F.xxhash64("item"), F.lit(n_bytes // PART_BYTES + 1)))
+        .agg(F.expr("collect_list(struct(item_id, n_words, item_text)) AS items"))
+    )
+    texts = with_texts(candidates.select("fingerprint").distinct(), docs, text)
+    tiler, listed = partial(Tiler, width), F.to_json("items.item_text")
+    per_item = "inline(arrays_zip(items.item_id, items.n_words, found))"
+    return (
+        lookup(bundles, texts, "fingerprint")
+        .withColumn("found", map_texts(tiler, f"array<{_TILES}>", listed, "text"))
+        .selectExpr("fingerprint", f"{per_item} AS (item_id, n_words, tiles)")
+    )
+
+
 def _distinct_items(benchmark: Benchmark) -> DataFrame:
     """``item, item_id, item_text, seeds, n_words``; the last is right where there are seeds."""
     width = benchmark.min_tile_words

@@ -1,5 +1,6 @@
 """Seeds that a text may share with a benchmark, and greedy string tiling (Wise, 1993)."""
 
+import json
 from collections import defaultdict, deque
 from itertools import pairwise
 
@@ -7,13 +8,15 @@ import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 
-from footfall.llm.kernels.arrays import bounds_of
+from footfall.llm.kernels.arrays import bounds_of, ranges
 from footfall.llm.kernels.words import KarpRabin, WordHasher
 
 Tile = tuple[int, int, int]
 
 # A seed sets the bits named by these six-bit fields, in the word named by its lowest bits.
 FILTER_SHIFTS = (40, 46, 52)
+# Stands for words that were left out, so that no tile reaches across them.
+_GAP = 0
 
 
 class SeedLister:
@@ -46,17 +49,43 @@ class SeedFinder:
 
 
 class Tiler:
-    """Gives each pair of an item and a text its tiles."""
+    """Gives each text the tiles of each item in its bundle, a JSON list of strings."""
 
     def __init__(self, min_length: int) -> None:
         self._min_length = min_length
         self._hasher = WordHasher()
 
-    def __call__(self, items: list[str], texts: list[str]) -> list[list[Tile]]:
-        words, bounds = self._hasher.words(items + texts)
-        sequences = np.split(words, bounds[1:-1])
-        pairs = zip(sequences[: len(items)], sequences[len(items) :], strict=True)
-        return [greedy_tiles(item, text, self._min_length, self._hasher) for item, text in pairs]
+    def __call__(self, bundles: list[str], texts: list[str]) -> list[list[list[Tile]]]:
+        return list(map(self._tile, map(json.loads, bundles), texts))
+
+    def _tile(self, items: list[str], text: str) -> list[list[Tile]]:
+        words, bounds = self._hasher.words([text, *items])
+        text_words, *sequences = np.split(words, bounds[1:-1])
+        return list(map(IndexedText(text_words, self._min_length, self._hasher).tiles, sequences))
+
+
+class IndexedText:
+    """A text with its seeds sorted, so that an item costs only the stretches that it shares."""
+
+    def __init__(self, words: np.ndarray, min_length: int, hasher: KarpRabin) -> None:
+        self._words, self._min_length, self._hasher = words, min_length, hasher
+        seeds = self._seeds_of(words)
+        self._starts = np.argsort(seeds)
+        self._seeds = seeds[self._starts]
+
+    def tiles(self, item_words: np.ndarray) -> list[Tile]:
+        """What :func:`greedy_tiles` gives for the item and the whole text."""
+        wanted = np.unique(self._seeds_of(item_words))
+        first, last = (self._seeds.searchsorted(wanted, side) for side in ("left", "right"))
+        starts = self._starts[ranges(first, last - first)]
+        places = np.unique(starts[:, None] + np.arange(self._min_length))
+        gaps = np.flatnonzero(np.diff(places) > 1) + 1
+        excerpt, places = np.insert(self._words[places], gaps, _GAP), np.insert(places, gaps, -1)
+        tiles = greedy_tiles(item_words, excerpt, self._min_length, self._hasher)
+        return [(item_start, int(places[at]), length) for item_start, at, length in tiles]
+
+    def _seeds_of(self, words: np.ndarray) -> np.ndarray:
+        return _Side(words, self._hasher).windows(self._min_length)[1]
 
 
 class _Side:
