@@ -54,7 +54,8 @@ def write_shards(
     """
     sharded, n_bytes = _sharded(docs, max_bytes, doc_id, text, BITS_PER_PASS, MAX_BROADCAST)
     n_tasks = max(task_count(docs), n_bytes // max(max_bytes // 2, TASK_BYTES))
-    sharded.repartitionById(n_tasks, _writing_task(n_tasks)).write.partitionBy("shard").parquet(path)
+    dealt = sharded.repartitionById(n_tasks, _writing_task(n_tasks))
+    dealt.write.partitionBy("shard").parquet(path)
     return docs.sparkSession.read.schema(sharded.schema).parquet(path)
 
 
