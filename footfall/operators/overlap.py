@@ -206,12 +206,16 @@ class SetIndex:
         return ["value"] if "value" in self.members.columns else []
 
 
-def pairs_involving(members: DataFrame, ids: DataFrame, threshold: Threshold) -> DataFrame:
+def pairs_involving(
+    members: DataFrame, ids: DataFrame, threshold: Threshold, holding: DataFrame | None = None
+) -> DataFrame:
     """The matching pairs that have one of the stored, distinct ``ids``.
 
     A partner holds an element that one of those sets offers and, to be similar, has about
     that set's size. Only such sets are indexed. As long as the ids are few, the rest of
     ``members`` is scanned, not shuffled.
+
+    If ``holding`` is given, both sets of a pair must have one of its ``element`` values.
     """
 
     def having(column: str, source: DataFrame) -> DataFrame:
@@ -220,6 +224,9 @@ def pairs_involving(members: DataFrame, ids: DataFrame, threshold: Threshold) ->
     own = materialize(lookup(members, ids, "id", "left_semi"))
     offered = SetIndex.of(own, among=having("element", own)).offered(threshold)
     reached = having("element", offered)
+    if holding is not None:
+        holders = materialize(having("element", holding).select("id").distinct())
+        reached = lookup(reached, holders, "id", "left_semi")
     if threshold.jaccard:
         spans = offered.groupBy("element").agg(F.min("size"), F.max("size"))
         reached = materialize(lookup(reached, spans.toDF("element", "low", "high"), "element"))

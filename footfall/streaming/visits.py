@@ -2,6 +2,7 @@
 
 Baskets grow without bound, so they are kept as rows in a table and not in Spark's
 per-key state. Each micro-batch works out only the pairs or sets that its new visits touch.
+An overlap can grow only by a new visit; all other overlaps are carried on as they were stored.
 """
 
 from abc import abstractmethod
@@ -13,12 +14,14 @@ from pyspark.sql import functions as F
 from footfall.operators.itemsets.containment import containing_baskets, keyed_sets
 from footfall.operators.joins import lookup
 from footfall.operators.overlap import JACCARD, SetIndex, Threshold, pairs_involving
+from footfall.operators.sets import describe_pairs
 from footfall.scratch import materialize
 from footfall.sources.committed import AppendTable, KeyedTable
 from footfall.sources.tables import SCHEMAS
 from footfall.streaming.job import StreamJob
 
 _VISIT = ["user_id", "business_id"]
+_COUNTS = ["size_1", "size_2", "common"]
 
 
 @dataclass(frozen=True)
@@ -33,12 +36,14 @@ class Arrival:
         """The ``id`` of each user or business with a new visit."""
         return self.new.selectExpr(f"{owner} AS id").distinct()
 
-    def touched_pairs(self, owner: str, element: str, threshold: Threshold) -> DataFrame:
-        """The pairs that match now and have a touched id."""
-        members = self.known.union(self.new).selectExpr(f"{owner} AS id", f"{element} AS element")
+    def gaining_pairs(self, owner: str, element: str, threshold: Threshold) -> DataFrame:
+        """Pairs that match now, among them all whose overlap has grown."""
+        as_members = f"{owner} AS id", f"{element} AS element"
+        new = self.new.selectExpr(*as_members)
+        members = self.known.selectExpr(*as_members).union(new)
         if self.version == 0:
             return SetIndex.of(members).pairs(threshold)
-        return pairs_involving(members, materialize(self.touched(owner)), threshold)
+        return pairs_involving(members, materialize(self.touched(owner)), threshold, holding=new)
 
 
 class VisitStream(StreamJob):
@@ -74,7 +79,7 @@ class UserGraphStream(VisitStream):
         self._edges = KeyedTable(spark, f"{folder}/edges", schema, ["user_id_1", "user_id_2"])
 
     def update(self, arrival: Arrival) -> None:
-        pairs = arrival.touched_pairs("user_id", "business_id", self._threshold)
+        pairs = arrival.gaining_pairs("user_id", "business_id", self._threshold)
         links = pairs.select("id_1", "id_2", "common").toDF(*self._edges.keys, "shared")
         self._edges.commit(arrival.version, links)
 
@@ -83,26 +88,40 @@ class UserGraphStream(VisitStream):
 
 
 class SimilarBusinessesStream(VisitStream):
-    """Pairs of businesses whose Jaccard similarity currently reaches ``threshold``."""
+    """Pairs of businesses whose Jaccard similarity currently reaches ``threshold``.
+
+    Each pair is stored with both sizes and its overlap. A visit by someone who does not know the
+    other business only raises a size, so the pair is rescored, or dropped, without a search.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, threshold: float = 0.5):
         super().__init__(spark, folder)
         self._threshold = Threshold(jaccard=threshold)
-        schema = "business_id_1 string, business_id_2 string, similarity double"
-        keys = ["business_id_1", "business_id_2"]
-        self._pairs = KeyedTable(spark, f"{folder}/pairs", schema, keys)
+        schema = "id_1 string, id_2 string, size_1 bigint, size_2 bigint, common bigint"
+        self._pairs = KeyedTable(spark, f"{folder}/pairs", schema, ["id_1", "id_2"])
 
     def update(self, arrival: Arrival) -> None:
-        keys = self._pairs.keys
-        pairs = arrival.touched_pairs("business_id", "user_id", self._threshold)
-        current = materialize(pairs.selectExpr("id_1", "id_2", JACCARD).toDF(*keys, "similarity"))
-        ends = self._pairs.read(before=arrival.version).withColumn("id", F.explode(F.array(*keys)))
-        rechecked = lookup(ends, arrival.touched("business_id"), "id", "left_semi")
-        fallen = rechecked.select(*keys).subtract(current.select(*keys))
-        self._pairs.commit(arrival.version, current, deletes=fallen)
+        gaining = arrival.gaining_pairs("business_id", "user_id", self._threshold)
+        # Counts only grow, so of a pair that is in both tables the higher ones are current.
+        both = gaining.unionByName(self._resized(arrival)).groupBy(self._pairs.keys)
+        changed = materialize(both.agg(*(F.max(name).alias(name) for name in _COUNTS)))
+        similar = F.expr(self._threshold.met_by("common"))
+        self._pairs.commit(arrival.version, changed.where(similar), deletes=changed.where(~similar))
 
     def result(self) -> DataFrame:
-        return self._pairs.read()
+        return self._pairs.read().selectExpr(
+            "id_1 AS business_id_1", "id_2 AS business_id_2", f"{JACCARD} AS similarity"
+        )
+
+    def _resized(self, arrival: Arrival) -> DataFrame:
+        """The stored pairs of the businesses with new visitors, those being added to the sizes."""
+        gains = arrival.new.groupBy(F.col("business_id").alias("id")).count()
+        sizes = (f"size_{side} + coalesce(count_{side}, 0) AS size_{side}" for side in (1, 2))
+        return (
+            describe_pairs(self._pairs.read(before=arrival.version), gains, "left")
+            .where("count_1 > 0 OR count_2 > 0")
+            .selectExpr(*self._pairs.keys, *sizes, "common")
+        )
 
 
 class WatchedSetStream(VisitStream):

@@ -8,11 +8,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from footfall.jobs import streams
+from footfall.operators.overlap import SetIndex
 from footfall.plans import graph_sql, reviews_sql, similarity_sql, streams_sql
 from footfall.sources.committed import AppendTable
 from footfall.sources.readers import stream_table
 from footfall.sources.tables import SCHEMAS, table_path
-from tests.helpers import assert_same_rows, query_tables, rows_of
+from footfall.streaming.visits import SimilarBusinessesStream
+from tests.helpers import assert_same_rows, frame, query_tables, rows_of
 from tests.tables import arrow_table
 
 # Each job's arguments before its folder; the table that arrives as a stream has a star.
@@ -82,6 +84,23 @@ def test_a_similar_pair_goes_and_comes_back(spark, inbox, tmp_path):
         assert_same_rows(pairs, expected)
 
 
+def test_stored_overlaps_are_rescored_without_indexing_the_partners(spark, tmp_path, monkeypatch):
+    stream = SimilarBusinessesStream(spark, str(tmp_path))
+    visits = [(f"u{n}", business) for n in range(100) for business in "abc"]
+    stream.apply(frame(spark, [*visits, ("new", "c")], "interactions"), 0)
+    indexed, index = set(), SetIndex.of
+
+    def recording(rows, **options):
+        indexed.update(business for business, _ in rows_of(rows))
+        return index(rows, **options)
+
+    monkeypatch.setattr(SetIndex, "of", recording)
+    stream.apply(frame(spark, [("new", "a")], "interactions"), 1)
+    expected = [("a", "b", 100 / 101), ("a", "c", 1.0), ("b", "c", 100 / 101)]
+    assert_same_rows(stream.result(), expected)
+    assert indexed == {"a", "c"}
+
+
 def test_visits_may_arrive_as_csv(spark, inbox, tmp_path):
     (inbox / "1.csv").write_text("user_id,business_id\na,x\n\nuser_id,business_id\nb,\n")
     (inbox / "2.csv").write_text("user_id, business_id, stars\nb,x,5\nc,business_id,1\n")
