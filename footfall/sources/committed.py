@@ -2,7 +2,7 @@
 
 import uuid
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 
 from footfall.operators.joins import lookup
 from footfall.operators.ranking import top_per_group
-from footfall.sources.files import finished_folders
+from footfall.sources.files import finished_folders, hadoop_path
 
 # Every FOLD-th commit also takes in the commits before it, every FOLD-th of those the
 # folded ones before it, and so on. Readers open, and rows pass through, O(log n) folders.
 FOLD = 8
+# What was read from a table stays readable for this many further commits.
+GRACE_COMMITS = 16
 
 
 class _Folder(NamedTuple):
@@ -29,11 +31,15 @@ class AppendTable:
 
     A commit writes only its own rows, to a new folder that counts once it is finished.
     So a commit that was cut off has no effect, and repeating a finished one does nothing.
+
+    A long-running writer removes the folders that it wrote itself once they are superseded, so
+    that they do not pile up. It never removes a folder that it found.
     """
 
     spark: SparkSession
     path: str
     schema: str
+    _made_here: set[str] = field(default_factory=set, init=False, repr=False, compare=False)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or the rows as they stood before the commit ``before``."""
@@ -59,15 +65,28 @@ class AppendTable:
         if folded:
             rows = self._merge(rows.unionByName(self._scan(folded)))
         first = folded[-1].first if folded else version
-        rows.write.parquet(f"{self.path}/{first:012d}-{version:012d}-{uuid.uuid4().hex[:8]}")
+        new_folder = f"{self.path}/{first:012d}-{version:012d}-{uuid.uuid4().hex[:8]}"
+        rows.write.parquet(new_folder)
+        self._made_here.add(new_folder)
+        self._retire_own_folders()
+
+    def superseded_folders(self, grace: int = 1) -> list[str]:
+        """Folders that neither reading nor a replay needs any more; they may be removed.
 
-    def superseded_folders(self) -> list[str]:
-        """Folders that neither reading nor a replay needs any more; they may be removed."""
+        The table stays readable as it stood before each of the last ``grace`` commits.
+        """
         finished = self._finished()
-        latest = max((folder.last for folder in finished), default=0)
-        needed = {*_cover(finished), *_cover(finished, before=latest)}
+        recent = sorted((folder.last for folder in finished), reverse=True)[:grace]
+        needed = {folder for before in [None, *recent] for folder in _cover(finished, before)}
         return [folder.path for folder in finished if folder not in needed]
 
+    def _retire_own_folders(self) -> None:
+        superseded = set(self.superseded_folders(GRACE_COMMITS))
+        for folder in self._made_here & superseded:
+            filesystem, location = hadoop_path(self.spark, folder)
+            filesystem.delete(location, True)
+            self._made_here.remove(folder)
+
     def _merge(self, rows: DataFrame) -> DataFrame:
         """Reconcile the rows of several commits."""
         return rows
