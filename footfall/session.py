@@ -8,6 +8,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Iterative jobs repeat more stages than the default cache of generated code can hold.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # MLlib checkpoints outside the run's scratch folder; this has Spark clear those files itself.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression slows down planning.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -1,8 +1,12 @@
+import gc
+import time
+from pathlib import Path
+
 import numpy as np
 import pandas as pd
 import pytest
 
-from footfall.operators.recommend.factors import FactorModel
+from footfall.operators.recommend.factors import FactorModel, FactorTrainer
 from footfall.operators.recommend.fold_in import fold_in
 from footfall.operators.recommend.methods import METHODS
 from footfall.operators.recommend.top_scores import top_unrated
@@ -151,3 +155,17 @@ def test_folded_in_vectors_minimize_the_loss_of_their_rows(spark, sample_tables,
             errors = given @ own.factors - rows.stars.to_numpy()
             gradient = errors @ given + 0.5 * own.n_rows * np.array(own.factors)
             assert gradient == pytest.approx(0, abs=1e-8)
+
+
+def test_checkpoints_of_a_fit_go_once_nothing_refers_to_them(spark):
+    ratings = frame(spark, [("u", "a", 4.0), ("v", "a", 2.0)], "train_ratings")
+    folder = Path(spark.sparkContext.getCheckpointDir().removeprefix("file:"))
+    earlier = set(folder.glob("rdd-*"))
+    model = FactorTrainer(ratings).fit(iterations=10)
+    deadline = time.monotonic() + 20
+    while set(folder.glob("rdd-*")) - earlier and time.monotonic() < deadline:
+        gc.collect()
+        spark._jvm.System.gc()
+        time.sleep(0.5)
+    assert set(folder.glob("rdd-*")) <= earlier
+    assert model.vectors.count() == 3
