@@ -121,7 +121,9 @@ def _shared_classes(
     banded = vertices.selectExpr("vertex", "weight", "explode(buckets) AS bucket")
     # Where a common passage fills a bucket, the lightest text is the most like all others.
     pivots = banded.groupBy("bucket").agg(
-        F.count("*").alias("size"), F.expr("min_by(vertex, weight) AS pivot")
+        F.expr("count(*) AS size"),
+        F.expr("min_by(vertex, weight) AS pivot"),
+        F.expr("min(weight) AS pivot_weight"),
     )
     pivots = stored_side(pivots.where("size > 1").drop("size"))
     entries, n_entries = materialize_measured(lookup(banded, pivots, "bucket"))
@@ -159,9 +161,12 @@ class _Linker:
         self._n_links = 0
 
     def link(self, entries: DataFrame, n_entries: int) -> DataFrame:
-        """``vertex, component`` of the linked texts, from ``bucket, vertex, weight, pivot``."""
+        """``vertex, component`` of the linked texts.
+
+        The entries are ``bucket, vertex, weight, pivot, pivot_weight``.
+        """
         entries = entries.where("vertex <> pivot").withColumn("reach", self._reach("weight"))
-        components = self._add_links(entries.select("vertex", "pivot"))
+        components = self._try_pivots(entries)
         entries, n_entries, n_pairs = _still_open(entries, n_entries, components)
         if n_pairs:
             entries = self._within_reach(entries, n_entries, components)
@@ -170,13 +175,18 @@ class _Linker:
         before = float("inf")
         while PAIRS_PER_ENTRY * n_entries < n_pairs < before * 0.75:
             entries, before = entries.where("vertex <> pivot"), n_pairs
-            apart = entries.where("component <> pivot_component")
-            components = self._add_links(apart.select("vertex", "pivot"))
+            components = self._try_pivots(entries.where("component <> pivot_component"))
             entries, n_entries, n_pairs = _still_open(entries, n_entries, components)
         if not n_pairs:
             return components
         return self._add_links(_remaining_pairs(entries, self._likeness.threshold))
 
+    def _try_pivots(self, entries: DataFrame) -> DataFrame:
+        """Link entries with their pivots. No texts are fetched where the weights rule that out."""
+        ratio = F.least("weight", "pivot_weight") / F.greatest("weight", "pivot_weight")
+        hopeful = entries.where(ratio >= self._likeness.threshold)
+        return self._add_links(hopeful.select("vertex", "pivot"))
+
     def _add_links(self, pairs: DataFrame) -> DataFrame:
         """Verify pairs of vertices, and return the components of all links so far."""
         links, count = materialize_measured(_verified(pairs, self._texts, self._likeness))
@@ -222,7 +232,7 @@ def _still_open(
     Each gets its bucket's next ``pivot``. It is an ``outsider`` unless it is in the bucket's median
     component, which is that of the majority if there is one. Every open pair has an outsider.
     """
-    outdated = "component", "size", "outsider", "pivot", "pivot_component"
+    outdated = "component", "size", "outsider", "pivot", "pivot_component", "pivot_weight"
     entries = _labelled(entries.drop(*outdated), components)
     buckets = entries.groupBy("bucket").agg(
         F.expr("count(*) AS size"),
@@ -230,7 +240,7 @@ def _still_open(
         F.expr("approx_percentile(component, 0.5, 100) AS median"),
         F.expr("min(weight) AS lightest"),
         F.expr("max(reach) AS furthest"),
-        F.expr("max(struct(reach / weight, vertex, component)) AS best"),
+        F.expr("max(struct(reach / weight, vertex, component, weight)) AS best"),
     )
     hopeful = (
         lookup(entries, broadcast_if_few(buckets.where("mixed"), n_entries), "bucket")
@@ -241,6 +251,7 @@ def _still_open(
             "component <> median AS outsider",
             "best.vertex AS pivot",
             "best.component AS pivot_component",
+            "best.weight AS pivot_weight",
         )
     )
     counts = "struct(count(*), coalesce(sum(if(outsider, double(size), 0)), 0))"
