@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
+import zstandard
 
 # A kernel gets about this much text at a time, or one longer text.
 CHUNK_BYTES = 1 << 19
@@ -32,6 +33,31 @@ def text_chunks(*columns: pa.Array) -> Iterator[list[list[str]]]:
         yield [column[rows].to_pylist() for column in columns]
 
 
+def regrouped(batches: Iterator[pa.RecordBatch], column: str, limit: int) -> Iterator[pa.Table]:
+    """The same rows in tables of about ``limit`` bytes, most of which lie in ``column``."""
+    pending, size = [], 0
+    for batch in batches:
+        for rows in slices(pc.binary_length(batch[column]).to_numpy(), max(1, limit // 8)):
+            pending.append(batch[rows])
+            size += pending[-1].nbytes
+            if size >= limit:
+                yield pa.Table.from_batches(pending)
+                pending, size = [], 0
+    if pending:
+        yield pa.Table.from_batches(pending)
+
+
+def pack_ids(ids: np.ndarray) -> bytes:
+    """Compress 64-bit ids byte plane by byte plane, so that unused high bytes take no room."""
+    return zstandard.compress(ids.astype("<i8").view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
+
+
+def unpack_ids(packed: bytes) -> np.ndarray:
+    """The ids that :func:`pack_ids` was given."""
+    planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(8, -1)
+    return np.ascontiguousarray(planes.T).view("<i8").ravel()
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble 64-bit values so that every bit depends on all others."""
     values = values ^ (values >> 30)
