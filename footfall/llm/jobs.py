@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.llm.byte_pairs import BytePairCodec
+from footfall.llm.collocations import MAX_WORDS, MIN_COUNT, collocations, frequent_phrases
 from footfall.llm.contamination import Benchmark, drop_contaminated
 from footfall.llm.exact_duplicates import drop_exact_duplicates
 from footfall.llm.html_text import with_visible_text
 from footfall.llm.language import LanguageIdentifier
+from footfall.llm.licenses import keep_permitted, with_licenses
 from footfall.llm.near_duplicates import Likeness, drop_near_duplicates
 from footfall.llm.personal_data import with_personal_data
 from footfall.llm.plans import MIN_QUALITY, tokenized
@@ -15,6 +17,7 @@ from footfall.llm.secret_samples import labelled_samples
 from footfall.llm.secret_scan import RandomnessModel, with_secrets
 from footfall.llm.sharding import SHARD_BYTES, write_shards
 from footfall.llm.spans import redacted
+from footfall.llm.whitening import Whitening
 from footfall.scratch import materialize
 from footfall.sources.tables import write_table
 
@@ -79,6 +82,39 @@ def shard(
     return write_shards(spark.read.parquet(documents), output, max_bytes)
 
 
+def tag_licenses(spark: SparkSession, documents: str, output: str) -> DataFrame:
+    """Add the licences that each document names, and what they allow together."""
+    return write_table(with_licenses(spark.read.parquet(documents)), output)
+
+
+def filter_licenses(
+    spark: SparkSession, documents: str, output: str, *, strictest: str = "permissive"
+) -> DataFrame:
+    """Drop the documents that state stricter terms than the given ones."""
+    return write_table(keep_permitted(spark.read.parquet(documents), strictest), output)
+
+
+def mine_collocations(
+    spark: SparkSession,
+    documents: str,
+    output: str,
+    *,
+    min_count: int = MIN_COUNT,
+    max_words: int = MAX_WORDS,
+) -> DataFrame:
+    """Score every frequent phrase of each language by how strongly its words attract."""
+    docs = spark.read.parquet(documents)
+    phrases = frequent_phrases(docs, min_count=min_count, max_words=max_words)
+    return write_table(collocations(phrases), output)
+
+
+def whiten(spark: SparkSession, embeddings: str, output: str, *, components: int = 0) -> DataFrame:
+    """Add each embedding's whitened coordinates, all of them unless a number is given."""
+    rows = spark.read.parquet(embeddings)
+    model = Whitening.fit(rows, n_components=components or None)
+    return write_table(model.with_whitened(rows), output)
+
+
 JOBS = [
     extract_text,
     tag_languages,
@@ -89,4 +125,8 @@ JOBS = [
     decontaminate,
     tokenize,
     shard,
+    tag_licenses,
+    filter_licenses,
+    mine_collocations,
+    whiten,
 ]

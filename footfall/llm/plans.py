@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.llm import personal_data, secret_scan
+from footfall.llm import licenses, personal_data, secret_scan
 from footfall.llm.byte_pairs import BytePairCodec
+from footfall.llm.collocations import best_per_language, collocations, frequent_phrases
 from footfall.llm.contamination import Benchmark, find_contamination
 from footfall.llm.exact_duplicates import duplicate_groups, folded
 from footfall.llm.html_text import with_visible_text
@@ -18,10 +19,14 @@ from footfall.llm.sharding import write_shards
 from footfall.llm.spans import listed, of_kinds
 from footfall.llm.tables import read_corpus_table
 from footfall.llm.training import in_fold
-from footfall.scratch import scratch_path
+from footfall.llm.whitening import Whitening
+from footfall.scratch import materialize, scratch_path
 
 # Lower than one half, because losing a good document is worse than keeping a bad one.
 MIN_QUALITY = 0.3
+# Embeddings are snapped to this many steps per unit, counted from far below zero.
+GRID_STEPS, GRID_ORIGIN = 64, 1_000_000
+COLLOCATIONS_PER_LANGUAGE = 2000
 
 
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,6 +114,64 @@ def token_checksums(spark: SparkSession, data_dir: str) -> DataFrame:
     return tokenized(docs, BytePairCodec.load(spark)).drop("tokens")
 
 
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's licences and terms, and where it names the four most common licences."""
+    docs = licenses.with_licenses(read_corpus_table(spark, data_dir, "documents"))
+    common = F.filter("mentions", lambda mention: mention.phrase.isin(*licenses.COMMON_NAMES))
+    found = docs.select("doc_id", "license.*").withColumn("common", common)
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size("common").cast("long").alias("n_base"),
+        F.array_min("common.word").alias("first_word"),
+        F.array_max("common.word").alias("last_word"),
+        licenses.labels_of(found.common).alias("base_labels"),
+        licenses.labels_of(found.mentions).alias("labels"),
+        "score",
+        "expression",
+        "terms",
+    )
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first 16 whitened coordinates of each embedding, one per row.
+
+    Embeddings are snapped to a grid of whole numbers, and each point of it is fitted once, so
+    that copies do not bend the components. Those with an entry that is null, not finite or beyond
+    the grid are left out. ``deviation`` grows with a vector's distance from the mean.
+    """
+    step = f"try_add(floor({GRID_STEPS} * entry), {GRID_ORIGIN})"
+    snapped = f"transform(embedding, entry -> if(abs(entry) < {2**63 / GRID_STEPS}, {step}, NULL))"
+    rows = read_corpus_table(spark, data_dir, "embeddings").selectExpr("vec_id", f"{snapped} AS x")
+    points = materialize(rows.select("x").distinct())
+    model = Whitening.fit(points, "x", n_components=16)
+    return (
+        model.with_whitened(rows, "x")
+        .select("vec_id", "whitened", model.scaled_deviation("x").alias("deviation"))
+        .select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened"))
+        .select(
+            "vec_id",
+            (F.col("place") + 1).alias("component"),
+            F.lit(model.n).cast("long").alias("n"),
+            "deviation",
+            "whitened",
+            F.get(F.lit(model.explained).cast("array<double>"), "place").alias("explained"),
+            F.lit(model.identity_error(points, "x")).alias("identity_error"),
+        )
+    )
+
+
+def top_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The strongest phrases of each language.
+
+    ``a`` counts the phrase, ``l`` and ``r`` the parts of its weakest cut, and ``n`` all words.
+    """
+    scored = collocations(frequent_phrases(read_corpus_table(spark, data_dir, "documents")))
+    return best_per_language(scored, COLLOCATIONS_PER_LANGUAGE).selectExpr(
+        "lang", "rank", "phrase", "count AS a", "left AS l", "right AS r", "total AS n", "score"
+    )
+
+
 def _quality_test_fold() -> Column:
     return in_fold("doc_id", n_folds=5, fold=0)
 

@@ -12,9 +12,10 @@ from footfall.llm.kernels.anchors import AnchorScanner
 from footfall.llm.kernels.compression import SizeMeter
 from footfall.llm.kernels.darts import Sketcher
 from footfall.llm.kernels.html_layout import PageRenderer
+from footfall.llm.kernels.license_notices import LicenseScanner
 from footfall.llm.kernels.tiling import SeedLister
 from footfall.llm.personal_data import with_personal_data
-from footfall.llm.tables import read_corpus_table
+from footfall.llm.tables import SCHEMAS, read_corpus_table
 from footfall.scratch import materialize
 from tests.helpers import assert_same_rows, rows_of
 from tests.llm.corpus import prose, with_clashing_columns, write_corpus
@@ -30,8 +31,10 @@ PLANS = [
     plans.page_texts,
     plans.benchmark_contamination,
     plans.token_checksums,
+    plans.document_licenses,
     corpus_pipeline.run,
 ]
+SUMMARIES = [plans.whitened_embeddings, plans.top_collocations]
 CLEAN = {n: prose(n) for n in range(100)}
 JUNK = {n: prose(n).replace(" ", "$$$ ") for n in range(100, 140)}
 PLANTED = {
@@ -73,16 +76,15 @@ def test_run_encodes_each_surviving_text_once(spark, corpus):
     )
 
 
-@pytest.mark.parametrize("plan", PLANS, ids=lambda plan: plan.__name__)
+@pytest.mark.parametrize("plan", PLANS + SUMMARIES, ids=lambda plan: plan.__name__)
 def test_empty_tables_give_empty_results(spark, tmp_path, plan):
     assert plan(spark, write_corpus(tmp_path, {})).collect() == []
 
 
-@pytest.mark.parametrize("plan", PLANS, ids=lambda plan: plan.__name__)
-def test_a_row_of_nulls_gives_one_row(spark, tmp_path, plan):
-    widths = {"documents": 5, "labels": 3, "benchmark": 2, "pages": 3}
-    folder = write_corpus(tmp_path, {name: [(None,) * width] for name, width in widths.items()})
-    assert len(plan(spark, folder).collect()) == 1
+@pytest.mark.parametrize("plan", PLANS + SUMMARIES, ids=lambda plan: plan.__name__)
+def test_a_row_of_nulls_gives_one_row_or_no_summary(spark, tmp_path, plan):
+    tables = {name: [(None,) * len(schema.split(","))] for name, schema in SCHEMAS.items()}
+    assert len(plan(spark, write_corpus(tmp_path, tables)).collect()) == (plan in PLANS)
 
 
 def test_bytes_that_are_not_utf8_count_as_one_character(spark):
@@ -92,7 +94,7 @@ def test_bytes_that_are_not_utf8_count_as_one_character(spark):
 
 def test_kernels_run_where_the_library_is_not_installed(tmp_path):
     makers = [AnchorScanner, PageRenderer, partial(Sketcher, 5, 2, 2), partial(SeedLister, 2)]
-    makers.append(partial(SizeMeter, [(b"", b"")]))
+    makers += [partial(SizeMeter, [(b"", b"")]), LicenseScanner]
     script = "import pickle, sys\nfor new in pickle.load(sys.stdin.buffer): new()(['<td>a@b.c d'])"
     payload = cloudpickle.dumps(makers)
     subprocess.run([sys.executable, "-E", "-c", script], input=payload, cwd=tmp_path, check=True)
