@@ -14,7 +14,7 @@ MOMENTS = {
 
 # Whole and half stars add up exactly. For other ratings, a difference of sums that is this
 # small relative to the sums themselves is rounding noise.
-_NOISE = 1e-12
+NOISE = 1e-12
 
 _SPREAD_1 = "(common * squares_1 - sum_1 * sum_1)"
 _SPREAD_2 = "(common * squares_2 - sum_2 * sum_2)"
@@ -23,9 +23,9 @@ _COVARIANCE = "(common * products - sum_1 * sum_2)"
 # Reads the MOMENTS columns and their row count, ``common``.
 PEARSON_WEIGHT = f"""
     CASE
-        WHEN {_SPREAD_1} <= {_NOISE} * common * squares_1
-          OR {_SPREAD_2} <= {_NOISE} * common * squares_2 THEN {FLAT_WEIGHT}D
-        WHEN abs({_COVARIANCE}) <= {_NOISE} * sqrt(common * squares_1 * squares_2) THEN 0D
+        WHEN {_SPREAD_1} <= {NOISE} * common * squares_1
+          OR {_SPREAD_2} <= {NOISE} * common * squares_2 THEN {FLAT_WEIGHT}D
+        WHEN abs({_COVARIANCE}) <= {NOISE} * sqrt(common * squares_1 * squares_2) THEN 0D
         ELSE {_COVARIANCE} / sqrt({_SPREAD_1} * {_SPREAD_2})
     END
 """

@@ -1,62 +1,65 @@
 """Neighbours' votes on a target that has both many requests and many raters.
 
-Pairing each request with each rater is out of the question there. Neighbours are
-instead reached over *bridges*, the things that the request's subject rated. A bridge is *wide*
-if many of the target's requests and many of its raters cross it.
-
-Requests with the same ratings on all wide bridges form a group, and so do raters. Groups vote
-on groups. Only the neighbours who are also met on a narrow bridge are weighed one by one, and
-take back their share of their group's vote.
+Neighbours are reached over *bridges*, the things that a request's subject rated. Requests and
+raters are cut into blocks, and two blocks that share a bridge meet in a tile. There, matrix
+products give the moments of all their pairs, and one tally per request comes out. A tile gets only
+those ratings of a vector that the other block can use, so a very long vector is split by bridge.
+
+A bridge that everyone crosses would make all blocks meet. So bridges are graded into *levels* by
+the pairs that cross them, and votes are cast from the widest level down. At each, the pairs that
+share one of its bridges replace their vote by the wider levels with one that includes it. Vectors
+that are equal down to a level enter it as one, and on the widest bridges few are distinct.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from footfall.functions.correlation import FLAT_WEIGHT, MOMENTS, PEARSON_WEIGHT
-from footfall.operators.joins import lookup, suffixed
-from footfall.operators.recommend.pearson import moments
-from footfall.operators.recommend.votes import REQUEST, added_up, as_tallies
-from footfall.operators.sets import (
-    describe_pairs,
-    digest,
-    shared_elements,
-    summarize_sets,
-    with_leaders,
-)
-from footfall.operators.tiles import plan_blocks, side_sizes, tiled_join
+from footfall.kernels.moments import tally_votes
+from footfall.operators.joins import lookup
+from footfall.operators.ranking import running_totals
+from footfall.operators.recommend.votes import REQUEST, TALLY, added_up
+from footfall.operators.sets import describe_pairs, digest, shared_elements, summarize_sets
+from footfall.operators.tiles import in_tiles, plan_blocks, side_sizes, tiled_join
 from footfall.scratch import materialize
 
-_SPAN = ["element", "bridge"]
-_SUMS = {"common": "1", **MOMENTS}
-
+# Each level has this many times the pairs per bridge of the level below.
+LEVEL_STEP = 16
+# A block is closed at this many ratings. Each vector counts some more, which bounds their number.
+BLOCK_RATINGS = 65_536
+_VECTOR_RATINGS = 8
 
-def crowd_tallies(asked: DataFrame, vectors: DataFrame, many: int) -> DataFrame:
-    """Partial tallies for the distinct requests ``id, element``."""
+_SPAN = ["element", "bridge"]
+_VECTOR = ["element", "side", "id"]
+_STAGE = ["element", "level", "side"]
+_PROFILE = [*_STAGE, "size", "digest_a", "digest_b"]
+
+
+def crowd_tallies(asked: DataFrame, vectors: DataFrame) -> DataFrame:
+    """Partial tallies for the distinct requests ``id, element``, none of a very long vector."""
+    crossings = _crossings(asked, vectors)
+    profiles = _profiles(crossings)
+    groups = _in_blocks(profiles)
+    tile = ["element", "level", "block_1", "block_2"]
+    tallies = in_tiles(_dealt(crossings, groups), tile, tally_votes, f"level int, {TALLY}")
+    askers = lookup(profiles.where("side = 1"), groups.select(*_PROFILE, "leader"), _PROFILE)
+    return lookup(
+        askers.select(*REQUEST, "level", "leader"),
+        added_up(tallies, "level"),
+        {"leader": "id", "element": "element", "level": "level"},
+    ).drop("level", "leader")
+
+
+def _crossings(asked: DataFrame, vectors: DataFrame) -> DataFrame:
+    """The ``value`` of each request (side 1) and rater (side 2) on the bridges that both cross."""
     bridges = vectors.selectExpr("id", "element AS bridge", "value")
     routes = materialize(lookup(asked.select(*REQUEST), bridges, "id"))
     crossers = materialize(_crossers(routes.select(*_SPAN).distinct(), vectors))
-    sizes = materialize(side_sizes(routes, crossers, _SPAN))
-    is_wide = F.least("rows_1", "rows_2") > many
-    wide, narrow = sizes.where(is_wide), sizes.where(~is_wide)
-
-    wide_routes, wide_crossers = (lookup(rows, wide, _SPAN, "semi") for rows in (routes, crossers))
-    askers, raters = _leaders(wide_routes), _leaders(wide_crossers)
-    asking = materialize(lookup(wide_routes, askers.where("id = leader"), REQUEST, "semi"))
-    voting = materialize(
-        lookup(wide_crossers, raters, REQUEST)
-        .groupBy(*_SPAN, F.col("leader").alias("id"), "value")
-        .agg(
-            F.expr("sum(copies * rating) / sum(copies) AS rating"), F.expr("sum(copies) AS copies")
-        )
+    widths = side_sizes(routes, crossers, _SPAN).where("rows_2 > 0")
+    widths = widths.selectExpr(*_SPAN, f"log({LEVEL_STEP}, double(rows_1) * rows_2) AS width")
+    sides = routes.selectExpr("*", "0D AS rating", "1L AS copies", "1 AS side").unionByName(
+        crossers.withColumn("side", F.lit(2))
     )
-    of_groups = added_up(as_tallies(_group_votes(asking, voting)))
-    inherited = lookup(askers, of_groups, {"leader": "id", "element": "element"}).drop("leader")
-
-    sides = (lookup(rows, narrow, _SPAN, "semi") for rows in (routes, crossers))
-    met = _moments_of(tiled_join(*sides, _SPAN, plan_blocks(narrow, _SPAN)))
-    for side, leaders in enumerate((askers, raters), 1):
-        met = lookup(met, suffixed(leaders, side, ["element"]), ["element", f"id_{side}"], "left")
-    return inherited.unionByName(as_tallies(_corrections(materialize(met), asking, voting)))
+    return materialize(lookup(sides, widths, _SPAN))
 
 
 def _crossers(spans: DataFrame, vectors: DataFrame) -> DataFrame:
@@ -73,71 +76,55 @@ def _crossers(spans: DataFrame, vectors: DataFrame) -> DataFrame:
     )
 
 
-def _leaders(crossings: DataFrame) -> DataFrame:
-    """``element, id, leader``: per target, the first id with the same values on all bridges."""
-    profile = ["count(*) AS size", *digest("bridge, value")]
-    profiles = crossings.groupBy(*REQUEST).agg(*map(F.expr, profile))
-    return materialize(with_leaders(profiles, ["element"]).select(*REQUEST, "leader"))
-
+def _profiles(crossings: DataFrame) -> DataFrame:
+    """For each vector and level: its ``widest`` bridge there, and a digest of it down to there."""
+    own = ["count(*) AS size", *digest("bridge, value"), "max(struct(width, bridge)) AS widest"]
+    so_far = Window.partitionBy(*_VECTOR).orderBy(F.desc("level"))
+    folds = {"size": F.sum, "digest_a": F.bit_xor, "digest_b": F.bit_xor}
+    return materialize(
+        crossings.groupBy(*_VECTOR, "rating", "copies", F.expr("int(width) AS level"))
+        .agg(*map(F.expr, own))
+        .withColumns({name: fold(name).over(so_far) for name, fold in folds.items()})
+    )
 
-def _group_votes(asking: DataFrame, voting: DataFrame) -> DataFrame:
-    """The votes of groups of raters on groups of requests, by wide bridges alone.
 
-    Whoever is reached over a single bridge has the flat weight and a deviation that does not
-    depend on the subject. So everyone on a request's widest bridge votes as one precomputed sum,
-    and only the groups on its other bridges are weighed.
-    """
-    spans = voting.groupBy(*_SPAN).agg(
-        F.expr("count(*) AS width"),
-        F.expr("sum(copies) AS n"),
-        F.expr("sum(copies * (rating - value)) AS deviation"),
+def _in_blocks(profiles: DataFrame) -> DataFrame:
+    """One ``leader`` for equal profiles, and its ``block``, shared with those on the same bridge."""
+    groups = profiles.groupBy(*_PROFILE, "widest.bridge").agg(
+        F.expr("min(id) AS leader"),
+        F.expr("sum(copies * rating) / sum(copies) AS rating"),
+        F.expr("sum(copies) AS copies"),
     )
-    widest = materialize(
-        lookup(asking, spans, _SPAN)
-        .groupBy(*REQUEST)
-        .agg(F.expr("max(struct(width, bridge, value, n, deviation)) AS widest"))
+    load = f"(size + {_VECTOR_RATINGS})"
+    placed = running_totals(groups, ["bridge", "leader"], {"filled": load}, by=_STAGE)
+    block = f"(filled - {load}) div {BLOCK_RATINGS} AS block"
+    return materialize(placed.selectExpr(*_PROFILE, "leader", "rating", "copies", block))
+
+
+def _dealt(crossings: DataFrame, groups: DataFrame) -> DataFrame:
+    """The rows of the tiles. A vector brings ``counted`` ratings only where others have led it."""
+    leaders = groups.selectExpr(*_STAGE, "leader AS id", "block", "rating", "copies")
+    rows = materialize(
+        lookup(crossings.drop("rating", "copies"), leaders, _VECTOR)
+        .where("width >= level")
+        .selectExpr(*leaders.columns, "bridge", "value", "int(width) > level AS counted")
     )
-    bulk = widest.selectExpr(*REQUEST, f"{FLAT_WEIGHT}D AS weight", "widest.deviation", "widest.n")
-
-    others = materialize(lookup(asking, widest, REQUEST).where("bridge <> widest.bridge"))
-    blocks = plan_blocks(side_sizes(others, voting, _SPAN), _SPAN)
-    met = _moments_of(tiled_join(others, voting, _SPAN, blocks), "widest_1")
-    met = met.selectExpr("*", "widest_1.bridge", "widest_1.value AS value_1")
-    on_widest = voting.selectExpr(*_SPAN, "id AS id_2", "value AS value_2")
-    met = lookup(met, on_widest, [*_SPAN, "id_2"], "left")
-    return bulk.unionByName(_recast(met, _SUMS, f"{FLAT_WEIGHT}D", "value_2"))
-
-
-def _corrections(met: DataFrame, asking: DataFrame, voting: DataFrame) -> DataFrame:
-    """The votes of the neighbours met on narrow bridges, less what their groups cast for them."""
-    groups = ["element", "leader_1", "leader_2"]
-    asking, voting = (
-        rows.selectExpr(*_SPAN, f"id AS leader_{side}", f"value AS value_{side}")
-        for side, rows in enumerate((asking, voting), 1)
-    )
-    walked = lookup(met.select(*groups).dropna().distinct(), asking, groups[:2])
-    wide = lookup(walked, voting, [*_SPAN, "leader_2"]).groupBy(*groups).agg(*moments())
-    wide = wide.selectExpr("*", f"{PEARSON_WEIGHT} AS weight", "sum_2 / common AS mean")
-    met = lookup(met, suffixed(wide, "wide", groups), groups, "left")
-    return _recast(met, {name: f"{name}_wide" for name in _SUMS}, "weight_wide", "mean_wide")
-
-
-def _moments_of(meetings: DataFrame, *carried: str) -> DataFrame:
-    pair = ["id_1", "element", "id_2", "rating_2", "copies_2"]
-    return meetings.groupBy(*pair, *carried).agg(*moments())
-
-
-def _recast(met: DataFrame, further: dict[str, str], old_weight: str, old_mean: str) -> DataFrame:
-    """Each neighbour's vote from its moments.
-
-    Where ``old_mean`` is not null, the ``further`` moments are added first, and the vote that was
-    cast by those alone is taken back.
-    """
-    complete = met.withColumns(
-        {name: F.expr(f"{name} + nvl2({old_mean}, {term}, 0)") for name, term in further.items()}
+    key = [*_STAGE, "bridge"]
+
+    def sought(held: DataFrame) -> DataFrame:
+        """The bridges on which each block ``id`` needs the ratings of the other side."""
+        return held.selectExpr(*_SPAN, "level", "3 - side AS side", "block AS id").distinct()
+
+    fresh, counted = rows.where("NOT counted"), rows.where("counted")
+    blocks = materialize(sought(fresh))
+    met = tiled_join(fresh, blocks, key, plan_blocks(side_sizes(fresh, blocks, key), key))
+    carried = (f"{name}_1 AS {name}" for name in rows.columns if name not in key)
+    met = materialize(met.selectExpr(*key, *carried, "id_2 AS partner"))
+
+    following = lookup(met.select(*_STAGE, "id", "partner").distinct(), counted, [*_STAGE, "id"])
+    needed = sought(counted).withColumnRenamed("id", "partner")
+    return met.unionByName(lookup(following, needed, [*key, "partner"], "semi")).selectExpr(
+        *rows.drop("block").columns,
+        "if(side = 1, block, partner) AS block_1",
+        "if(side = 1, partner, block) AS block_2",
     )
-    own_vote = f"{PEARSON_WEIGHT}, copies_2 * (rating_2 - sum_2 / common), copies_2"
-    taken_back = f"{old_weight}, copies_2 * ({old_mean} - rating_2), -copies_2"
-    return complete.selectExpr(
-        "id_1 AS id", "element", f"stack(2, {own_vote}, {taken_back}) AS (weight, deviation, n)"
-    ).where("deviation IS NOT NULL")

@@ -20,6 +20,7 @@ from footfall.functions import bitmaps
 from footfall.operators.joins import lookup
 from footfall.operators.overlap import SetIndex, Threshold
 from footfall.operators.recommend.crowds import crowd_tallies
+from footfall.operators.recommend.long_vectors import weights_in_slices
 from footfall.operators.recommend.pearson import ROLES, rating_vectors, weights_of
 from footfall.operators.recommend.votes import REQUEST, SHIFT, added_up, as_tallies
 from footfall.operators.sets import (
@@ -35,12 +36,15 @@ from footfall.scratch import materialize, materialize_measured
 # Predictions are clamped to this range.
 LOWEST, HIGHEST = 0, 5
 
-# A target with more requests and more raters than this is crowded. For any other,
-# pairing requests with raters gives at most this many rows per input row.
-CROWD = 256
+# A target is crowded if pairing its requests and raters gives more rows than this for each of them.
+CROWD = 32
+# A subject with more ratings would fill a good part of a block, and is paired with each rater.
+LONG = 4096
 # The weight of two subjects who both have more ratings than this is computed only once.
 # Any other is cheaper to compute anew for each request than to share between requests.
 PROLIFIC = 256
+# Matrix products take further jobs, which do not pay if they spare the joins fewer rows than this.
+FEW_ROWS = 500_000
 
 
 @dataclass(frozen=True)
@@ -82,13 +86,16 @@ class NeighbourhoodModel:
         asked = self._asked(requests)
         demand = asked.groupBy("element").agg(F.count("*").alias("askers"))
         described = lookup(lookup(asked, demand, "element"), self.summaries, "id")
-        crowded = f"askers > {crowd} AND raters > {crowd} AND raters > size AS crowded"
-        asked, n_crowded = materialize_measured(
-            described.selectExpr("*", crowded), "count_if(crowded)"
+        busy = f"double(askers) * raters > {crowd} * (askers + raters)"
+        asked, n_spared = materialize_measured(
+            described.selectExpr("*", f"{busy} AND size <= least(raters, {LONG}) AS crowded"),
+            "coalesce(sum(if(crowded, double(raters), 0)), 0)",
         )
-        votes = self._votes(self._neighbours(asked.where("NOT crowded")))
-        if n_crowded:
-            votes = votes.unionByName(crowd_tallies(asked.where("crowded"), self.vectors, crowd))
+        if n_spared > FEW_ROWS:
+            votes = self._votes(self._neighbours(asked.where("NOT crowded")))
+            votes = votes.unionByName(crowd_tallies(asked.where("crowded"), self.vectors))
+        else:
+            votes = self._votes(self._neighbours(asked))
         return self._answer(requests, votes).drop("n_neighbours")
 
     def predict_from_similar(self, requests: DataFrame, min_jaccard: float = 0.5) -> DataFrame:
@@ -128,8 +135,10 @@ class NeighbourhoodModel:
         costly = f"size_1 > {PROLIFIC} AND size_2 > {PROLIFIC}"
         weighed = weights_of(rows.where(f"NOT ({costly})"), self.vectors, carried)
         if self.most_ratings > PROLIFIC:
-            rows = materialize(rows.where(costly))
-            weights = weights_of(rows.dropDuplicates(["id_1", "id_2"]), self.vectors)
+            steps = "coalesce(sum(double(least(size_1, size_2))), 0)"
+            rows, n_steps = materialize_measured(rows.where(costly), steps)
+            weigh = weights_in_slices if n_steps > FEW_ROWS else weights_of
+            weights = weigh(rows.dropDuplicates(["id_1", "id_2"]), self.vectors)
             weighed = weighed.union(lookup(rows, weights, ["id_1", "id_2"]).select(weighed.columns))
         votes = weighed.selectExpr(
             "id_1 AS id", "target AS element", "weight", "n * (rating - mean_2) AS deviation", "n"

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.correlation import MOMENTS, PEARSON_WEIGHT
@@ -23,7 +23,7 @@ def rating_vectors(ratings: DataFrame, kind: str) -> DataFrame:
 
 def all_weights(vectors: DataFrame, min_common: int = 2) -> DataFrame:
     """Weights of all ``id_1 < id_2`` with at least ``min_common`` common ratings."""
-    return _weights(SetIndex.of(vectors).pairs(Threshold(common=min_common), MOMENTS))
+    return weights_from_moments(SetIndex.of(vectors).pairs(Threshold(common=min_common), MOMENTS))
 
 
 def weights_of(pairs: DataFrame, vectors: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -32,16 +32,12 @@ def weights_of(pairs: DataFrame, vectors: DataFrame, keep: Sequence[str] = ()) -
     Rows must differ in ``id_1, id_2`` or in the columns to ``keep``.
     """
     co_rated = shared_elements(pairs, vectors.select("id", "element", "value"), keep)
-    return _weights(co_rated.groupBy("id_1", "id_2", *keep).agg(*moments()), keep)
+    sums = (F.expr(f"sum({term}) AS {name}") for name, term in {"common": "1L", **MOMENTS}.items())
+    return weights_from_moments(co_rated.groupBy("id_1", "id_2", *keep).agg(*sums), keep)
 
 
-def moments() -> list[Column]:
-    """The aggregates over ``value_1, value_2`` rows from which a weight is computed."""
-    sums = (F.expr(f"sum({term}) AS {name}") for name, term in MOMENTS.items())
-    return [F.expr("count(*) AS common"), *sums]
-
-
-def _weights(summed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+def weights_from_moments(summed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """``id_1, id_2, n_common, mean_1, mean_2, weight`` from each pair's moments."""
     return summed.selectExpr(
         "id_1",
         "id_2",

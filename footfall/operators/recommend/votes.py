@@ -6,6 +6,9 @@ from pyspark.sql import functions as F
 from footfall.functions.correlation import FLAT_WEIGHT
 
 REQUEST = ["id", "element"]
+TALLY = (
+    "id long, element long, pull double, mass double, n_flat long, n_weighty long, n_voters long"
+)
 
 # Votes are also counted in integers, so that those taken back cancel exactly.
 _FLAT = f"weight = {FLAT_WEIGHT}D"
@@ -26,6 +29,6 @@ def as_tallies(votes: DataFrame) -> DataFrame:
     return votes.selectExpr(*REQUEST, *(f"{term} AS {name}" for name, term in _TERMS.items()))
 
 
-def added_up(tallies: DataFrame) -> DataFrame:
-    """One tally per request."""
-    return tallies.groupBy(*REQUEST).agg(*(F.sum(name).alias(name) for name in _TERMS))
+def added_up(tallies: DataFrame, *by: str) -> DataFrame:
+    """One tally per request, and per value of the columns ``by``."""
+    return tallies.groupBy(*REQUEST, *by).agg(*(F.sum(name).alias(name) for name in _TERMS))

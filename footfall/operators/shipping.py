@@ -6,5 +6,5 @@ from pyspark import cloudpickle
 
 
 def ship_with_tasks(module: ModuleType) -> None:
-    """Send the functions of ``module`` by value. It must not import from this library."""
+    """Send the functions of ``module`` by value. It may use no code that is not sent so."""
     cloudpickle.register_pickle_by_value(module)

@@ -4,14 +4,20 @@ Adaptive execution splits partitions that are large in bytes. It misses a group
 small on both sides and huge only as their product.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from footfall import kernels
 from footfall.operators.joins import lookup, task_count
+from footfall.operators.shipping import ship_with_tasks
 from footfall.scratch import materialize_measured
 
+ship_with_tasks(kernels)
+
 # A side of a group is cut into blocks of about this many rows.
 BLOCK_ROWS = 1024
 # The square of this many blocks keeps any cluster busy; larger groups get larger blocks.
@@ -20,8 +26,8 @@ MAX_BLOCKS = 256
 
 def side_sizes(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
     """Each group's number of rows on the left and on the right, as ``rows_1, rows_2``."""
-    sides = left.selectExpr(*on, "1 AS side").union(right.selectExpr(*on, "2"))
-    return sides.groupBy(*on).agg(*(F.expr(f"count_if(side = {n}) AS rows_{n}") for n in (1, 2)))
+    sides = left.selectExpr(*on, "1 AS _side").union(right.selectExpr(*on, "2"))
+    return sides.groupBy(*on).agg(*(F.expr(f"count_if(_side = {n}) AS rows_{n}") for n in (1, 2)))
 
 
 def plan_blocks(sizes: DataFrame, on: Sequence[str]) -> DataFrame | None:
@@ -44,8 +50,8 @@ def tiled_join(
     block in a tile of its own. A filter on the result runs inside the join, so the pairs
     that it rejects are never emitted.
     """
-    key = list(on) if blocks is None else [*on, "block_1", "block_2"]
-    tasks = task_count(right)
+    key = list(on) if blocks is None else [*on, "_block_1", "_block_2"]
+    tasks = max(task_count(left), task_count(right))
 
     def spread(rows: DataFrame, own: int, other: int) -> DataFrame:
         columns = [f"{name} AS {name}_{own}" for name in rows.columns if name not in on]
@@ -53,10 +59,23 @@ def tiled_join(
             rows = lookup(rows, blocks, on, "left").fillna(1, ["blocks_1", "blocks_2"])
             rows = rows.where(f"blocks_{other} > 0")
             columns += [
-                f"pmod(xxhash64(id), blocks_{own}) AS block_{own}",
-                f"explode(sequence(0, blocks_{other} - 1)) AS block_{other}",
+                f"pmod(xxhash64(id), blocks_{own}) AS _block_{own}",
+                f"explode(sequence(0, blocks_{other} - 1)) AS _block_{other}",
             ]
         return rows.selectExpr(*on, *columns).repartition(tasks, *key)
 
     joined = spread(left, 1, 2).join(spread(right, 2, 1).hint("merge"), key)
-    return joined.drop("block_1", "block_2")
+    return joined.drop("_block_1", "_block_2")
+
+
+def in_tiles(
+    rows: DataFrame, tile: Sequence[str], kernel: Callable, schema: StructType | str
+) -> DataFrame:
+    """Run a kernel on the Arrow batches of each tile. The caller bounds the size of a tile."""
+
+    def on_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return kernel(batches)
+
+    usual = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = rows.repartition(max(usual, task_count(rows)), *tile)
+    return spread.groupBy(*tile).applyInArrow(on_tile, schema)

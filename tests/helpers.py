@@ -1,8 +1,10 @@
 """Building small inputs, and comparing results regardless of row order and rounding noise."""
 
 import math
+import uuid
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
+from dataclasses import dataclass
 from pathlib import Path
 
 import duckdb
@@ -83,3 +85,32 @@ def assert_scalable(df: DataFrame) -> None:
 def physical_plan(df: DataFrame) -> str:
     """The plan as text: the first one, or the final one if ``df`` has been collected."""
     return df._jdf.queryExecution().executedPlan().toString()
+
+
+@dataclass
+class Work:
+    """What Spark did: its jobs, and the rows that they shuffled and stored."""
+
+    jobs: int = 0
+    shuffled: int = 0
+    stored: int = 0
+
+
+@contextmanager
+def measured_work(spark: SparkSession) -> Iterator[Work]:
+    """The work of the jobs that the block runs, filled in when it ends."""
+    work, context, tag = Work(), spark.sparkContext, uuid.uuid4().hex
+    context.addJobTag(tag)
+    try:
+        yield work
+    finally:
+        context.removeJobTag(tag)
+    inner = context._jsc.sc()
+    inner.listenerBus().waitUntilEmpty()
+    jobs = list(inner.statusTracker().getJobIdsForTag(tag))
+    work.jobs = len(jobs)
+    for stage in {stage for job in jobs for stage in context.statusTracker().getJobInfo(job).stageIds}:
+        if context.statusTracker().getStageInfo(stage):
+            attempt = inner.statusStore().lastStageAttempt(stage)
+            work.shuffled += attempt.shuffleWriteRecords()
+            work.stored += attempt.outputRecords()

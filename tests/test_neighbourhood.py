@@ -1,16 +1,19 @@
 import random
 from statistics import correlation, fmean
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from footfall.kernels import moments, sparse
 from footfall.operators import tiles
-from footfall.operators.recommend import neighbourhood
+from footfall.operators.recommend import crowds, long_vectors, neighbourhood
 from footfall.operators.recommend.neighbourhood import NeighbourhoodModel
 from footfall.operators.recommend.pearson import ROLES
 from footfall.operators.recommend.ratings import fill_cold_starts
 from tests import brute_force
-from tests.helpers import assert_same_rows, frame, rows_of
+from tests.helpers import assert_same_rows, frame, measured_work, rows_of
 
 RATINGS = {
     "A": {"x": 5, "y": 3, "z": 1},
@@ -20,6 +23,25 @@ RATINGS = {
 }
 
 
+@pytest.fixture(autouse=True)
+def products_for_small_tables(monkeypatch):
+    monkeypatch.setattr(neighbourhood, "FEW_ROWS", 0)
+
+
+@pytest.fixture
+def tile_sizes(monkeypatch) -> dict:
+    """For each module that has run tiles, a table of their numbers of rows."""
+    sizes = {}
+    for module in (crowds, long_vectors):
+
+        def noting(rows, tile, *arguments, module=module):
+            sizes[module] = rows.groupBy(tile).count().select("count")
+            return tiles.in_tiles(rows, tile, *arguments)
+
+        monkeypatch.setattr(module, "in_tiles", noting)
+    return sizes
+
+
 def fit(spark, ratings: dict, kind: str = "user") -> NeighbourhoodModel:
     rows = [(user, *rating) for user, own in ratings.items() for rating in own.items()]
     return NeighbourhoodModel.fit(frame(spark, rows, "train_ratings"), kind)
@@ -53,10 +75,21 @@ def test_uncorrelated_neighbours_leave_the_mean(spark, crowd):
     assert_same_rows(model.predict(requests, crowd), [("P", "t", 2.2)])
 
 
-@pytest.mark.parametrize(("crowd", "prolific"), [(0, 100), (12, 3), (1000, 100)])
-def test_every_route_to_a_vote_follows_the_same_formula(spark, monkeypatch, crowd, prolific):
+@pytest.mark.parametrize(
+    ("crowd", "prolific", "sparsest"), [(0, 100, 3), (12, 3, 1000), (1000, 100, 3), (0, 4, 0.5)]
+)
+def test_every_route_to_a_vote_follows_the_same_formula(
+    spark, monkeypatch, scalable_steps, crowd, prolific, sparsest
+):
     monkeypatch.setattr(neighbourhood, "PROLIFIC", prolific)
+    monkeypatch.setattr(neighbourhood, "LONG", prolific + 1)
     monkeypatch.setattr(tiles, "BLOCK_ROWS", 8)
+    monkeypatch.setattr(crowds, "BLOCK_RATINGS", 150)
+    monkeypatch.setattr(crowds, "LEVEL_STEP", 5)
+    monkeypatch.setattr(long_vectors, "BLOCK_VECTORS", 7)
+    monkeypatch.setattr(long_vectors, "SLICE_RATINGS", 20)
+    monkeypatch.setattr(moments, "SPARSEST", sparsest)
+    monkeypatch.setattr(sparse, "STRIP_PAIRS", 40)
     rng = random.Random(4)
     stars = [1.0, 2.5, 3.3, 3.3, 4.0, 5.0]
     ratings = {
@@ -110,6 +143,70 @@ def test_several_things_that_everyone_rates_are_not_paired_out(spark, kind):
     )
 
 
+def ratings_of(spark, stars: np.ndarray, kind: str):
+    """A matrix of subjects by targets, with NaN for no rating, as a table."""
+    subjects, targets = np.nonzero(~np.isnan(stars))
+    columns = [subjects, targets, stars[subjects, targets]]
+    return spark.createDataFrame(pa.table(columns, [*ROLES[kind], "stars"]))
+
+
+def prediction_by_centring(stars: np.ndarray, subject: int, target: int) -> float:
+    """The formula for one request and all neighbours at once, without the sums of moments."""
+    own, raters = stars[subject], stars[~np.isnan(stars[:, target])]
+    raters = raters[~np.isnan(raters + own).all(axis=1)]
+    xs, ys = own + 0 * raters, raters + 0 * own
+    dx, dy = (side - np.nanmean(side, axis=1, keepdims=True) for side in (xs, ys))
+    norms = np.sqrt(np.nansum(dx**2, axis=1) * np.nansum(dy**2, axis=1))
+    weights = np.where(norms > 0, np.nansum(dx * dy, axis=1) / np.maximum(norms, 1e-9), 0.1)
+    shift = weights @ (raters[:, target] - np.nanmean(ys, axis=1)) / np.abs(weights).sum()
+    return float(np.clip(np.nanmean(own) + shift, 0, 5))
+
+
+@pytest.mark.parametrize("kind", ["user", "business"])
+def test_distinct_profiles_vote_inside_tiles(spark, tile_sizes, kind):
+    n = 20_000
+    profiles = np.random.default_rng(0).choice(5**8, 2 * n, replace=False)
+    stars = 1.0 + profiles[:, None] // 5 ** np.arange(9) % 5
+    stars[:, 8] = np.append(1 + profiles[:n] % 9 / 2, np.full(n, np.nan))
+    subject, target = ROLES[kind]
+    requests = spark.range(n, 2 * n).selectExpr(f"id AS {subject}", f"8L AS {target}")
+    model = NeighbourhoodModel.fit(ratings_of(spark, stars, kind), kind)
+    with measured_work(spark) as work:
+        found = dict(rows_of(model.predict(requests).drop(target)))
+    assert len(found) == n
+    for asker in range(n, 2 * n, 199):
+        assert found[asker] == pytest.approx(prediction_by_centring(stars, asker, 8), rel=1e-11)
+    assert 0 < work.shuffled < n * n / 50
+    assert max(rows_of(tile_sizes[crowds])) <= (2 * crowds.BLOCK_RATINGS,)
+
+
+def test_popular_businesses_are_multiplied_in_slices_of_their_raters(spark, tile_sizes, monkeypatch):
+    monkeypatch.setattr(long_vectors, "SLICE_RATINGS", 20_000)
+    rng, n_businesses, n_users = np.random.default_rng(1), 100, 4000
+    stars = rng.choice([1, 2.5, 4, 5, np.nan, np.nan], (n_businesses, n_users))
+    requests = spark.range(n_businesses).selectExpr("id AS business_id", "7 * id AS user_id")
+    model = NeighbourhoodModel.fit(ratings_of(spark, stars, "business"), "business")
+    expected = [(n, 7 * n, prediction_by_centring(stars, n, 7 * n)) for n in range(n_businesses)]
+    with measured_work(spark) as work:
+        assert_same_rows(model.predict(requests), expected)
+    assert work.shuffled < 3 * stars.size
+    assert max(rows_of(tile_sizes[long_vectors])) < (1.5 * long_vectors.SLICE_RATINGS,)
+
+
+def test_a_business_that_everyone_rates_is_split_among_the_tiles(spark, tile_sizes, monkeypatch):
+    monkeypatch.setattr(crowds, "BLOCK_RATINGS", 1000)
+    rng, n = random.Random(2), 400
+    fans = {f"b{k}": {f"u{k}-{j}": rng.randint(1, 5) for j in range(20)} for k in range(n)}
+    ratings = {"hot": {user: rng.randint(1, 5) for own in fans.values() for user in own}, **fans}
+    for business in ["hot", *list(fans)[::2]]:
+        ratings[business]["critic"] = rng.randint(1, 5)
+    rows = [(user, name, stars) for name, own in ratings.items() for user, stars in own.items()]
+    model = NeighbourhoodModel.fit(frame(spark, rows, "train_ratings"), "business")
+    expected = [("critic", name, brute_force.prediction(ratings, name, "critic")) for name in fans]
+    assert_same_rows(model.predict(frame(spark, expected, "interactions")), expected)
+    assert max(rows_of(tile_sizes[crowds])) < (2 * crowds.BLOCK_RATINGS,) < (len(ratings["hot"]),)
+
+
 def test_users_with_identical_ratings_are_not_paired_out(spark):
     users = spark.range(60_000).selectExpr("id AS user_id")
     rated = "stack(3, 1L, 1D, 2L, 2D, 3L, 4.5D) AS (business_id, stars)"
