@@ -7,6 +7,9 @@ business. Instead each set *withholds* its most popular elements, as many as are
 few to make a match on their own (prefix filtering; Chaudhuri, Ganti and Kaushik, 2006).
 Two matching sets still meet on some rarer element, where their bitmaps weed out chance
 meetings. The withheld elements are then looked up for the remaining candidates only.
+
+Dense sets would still meet on element after element. They carry :mod:`footfall.operators.runs`,
+so that only the first meeting of a pair leaves the join.
 """
 
 from collections.abc import Mapping, Sequence
@@ -18,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions import bitmaps
-from footfall.operators import tiles
+from footfall.operators import runs, tiles
 from footfall.operators.joins import lookup, suffixed, union_all
 from footfall.operators.sets import digest, reoriented, summarize_sets, with_leaders
 from footfall.scratch import materialize, materialize_measured
@@ -63,9 +66,10 @@ class Threshold:
 
 @dataclass(frozen=True)
 class SetIndex:
-    """Members, the ``tier`` of each popular element, and a summary of each set.
+    """Members, a ``tier`` and a ``serial`` for each popular element, and a summary of each set.
 
-    Tiers from ``highest_cut`` up are always withheld, so lowering it loses the pairs that
+    The sets are ``dense`` if popular elements bring them together more often than rare ones ever
+    could. Tiers from ``highest_cut`` up are always withheld, so lowering it loses the pairs that
     share nothing rarer.
     """
 
@@ -73,6 +77,7 @@ class SetIndex:
     popular: DataFrame
     most_popular: int
     sets: DataFrame
+    dense: bool
     by: Sequence[str] = ()
     highest_cut: int = TIERS + 1
 
@@ -85,7 +90,10 @@ class SetIndex:
         tier = f"least(1 + int(log({TIER_STEP}, count / {POPULAR})), {TIERS})"
         counts = (members if among is None else among).groupBy(*by, "element").count()
         graded = counts.where(f"count >= {POPULAR}").selectExpr("*", f"{tier} AS tier")
-        graded, most_popular = materialize_measured(graded, "coalesce(max(count), 0)")
+        graded, (most_popular, n_meetings) = materialize_measured(
+            graded.withColumn("serial", F.monotonically_increasing_id()),
+            "struct(coalesce(max(count), 0), coalesce(sum(pow(count, 2)), 0))",
+        )
         popular = graded.withColumnRenamed("count", "popularity")
         from_tier = ", ".join(f"count_if(tier >= {lowest})" for lowest in range(1, TIERS + 1))
         sets = summarize_sets(
@@ -94,7 +102,8 @@ class SetIndex:
             *digest("element"),
             by=by,
         )
-        return cls(members, popular, most_popular, materialize(sets), by)
+        sets, n_members = materialize_measured(sets, "coalesce(sum(size), 0)")
+        return cls(members, popular, most_popular, sets, n_meetings > POPULAR * n_members, by)
 
     def without_copies(self) -> tuple[DataFrame, Self]:
         """``id, size, leader, copies`` for every set, and the index of the leaders alone."""
@@ -119,8 +128,11 @@ class SetIndex:
         over the shared elements. ``involving`` is a table of distinct ``id`` values; if it
         is given, only pairs with one of those sets are worked out.
         """
-        totals = {"common": "1", **(sums or {})}
-        counted = self._count_offered(self._meetings(threshold, involving), totals)
+        totals = settled = {"common": "1", **(sums or {})}
+        if self.dense:
+            settled = {name: runs.summed(term) for name, term in totals.items()}
+            settled["common"] = runs.N_SHARED
+        counted = self._count_offered(self.meetings(threshold, involving), settled)
         candidates = counted.where(threshold.met_by("common + withheld"))
         return self._add_withheld(threshold, candidates, totals).where(threshold.met_by("common"))
 
@@ -130,21 +142,8 @@ class SetIndex:
         cuts = self._cuts(threshold, as_smaller)
         return lookup(graded.fillna({"tier": 0}), cuts, [*self.by, "id"]).where("tier < cut")
 
-    def _cuts(self, threshold: Threshold, as_smaller: bool) -> DataFrame:
-        """The sets large enough to match. Each withholds the tiers from its ``cut`` up.
-
-        The smaller set of a similar pair must share more of itself, so it can withhold more.
-        """
-        enough = threshold.met_by("n", "size", "size" if as_smaller else "n")
-        cut = f"least(1 + size(filter(from_tier, n -> {enough})), {self.highest_cut})"
-        return (
-            self.sets.where(f"size >= {threshold.common}")
-            .selectExpr("*", f"{cut} AS cut")
-            .selectExpr("*", "coalesce(try_element_at(from_tier, cut), 0) AS withheld")
-        )
-
-    def _meetings(self, threshold: Threshold, involving: DataFrame | None) -> DataFrame:
-        """A smaller and a larger set that may match, once per element that both offer."""
+    def meetings(self, threshold: Threshold, involving: DataFrame | None = None) -> DataFrame:
+        """A smaller and a larger set that may match, once per element or run that both offer."""
         element = [*self.by, "element"]
         smaller, larger = self.offered(threshold, as_smaller=True), self.offered(threshold)
         blocks = None
@@ -152,24 +151,42 @@ class SetIndex:
             crowded = f"popularity > {tiles.BLOCK_ROWS}"
             sizes = tiles.side_sizes(smaller.where(crowded), larger.where(crowded), element)
             blocks = tiles.plan_blocks(sizes, element)
+        filters = [
+            threshold.met_by(bitmaps.MOST_IN_COMMON),
+            "(size_1 < size_2 OR size_1 = size_2 AND id_1 < id_2)",
+        ]
+        if self.dense:
+            smaller, larger = runs.with_runs(smaller, self.by), runs.with_runs(larger, self.by)
+            filters += runs.filters(threshold.met_by)
         sides = [(smaller, larger)]
         if involving is not None:
             named = partial(lookup, table=involving, on="id", how="left_semi")
             others = lookup(smaller, involving, "id", "left_anti")
             sides = [(named(smaller), larger), (others, named(larger))]
+        met = union_all(tiles.tiled_join(*pair, element, blocks) for pair in sides)
+        return met.where(" AND ".join(filters))
+
+    def _cuts(self, threshold: Threshold, as_smaller: bool) -> DataFrame:
+        """The sets large enough to match. Each withholds the tiers from its ``cut`` up.
+
+        The smaller set of a similar pair must share more of itself, so it can withhold more.
+        """
+        enough = threshold.met_by("n", "size", "size" if as_smaller else "n")
+        cut = f"least(1 + size(filter(from_tier, n -> {enough})), {self.highest_cut})"
         return (
-            union_all(tiles.tiled_join(*pair, element, blocks) for pair in sides)
-            .where(threshold.met_by(bitmaps.MOST_IN_COMMON))
-            .where("size_1 < size_2 OR size_1 = size_2 AND id_1 < id_2")
+            self.sets.where(f"size >= {threshold.common}")
+            .selectExpr("*", f"{cut} AS cut")
+            .selectExpr("*", "coalesce(try_element_at(from_tier, cut), 0) AS withheld")
         )
 
     def _count_offered(self, met: DataFrame, totals: Mapping[str, str]) -> DataFrame:
         """The totals of each pair that met, and what is still ``withheld`` from them."""
+        carried = runs.CARRIED if self.dense else self._values
         # The set with the lower cut withholds every shared element that is not counted here.
         return (
             met.selectExpr(
                 *self.by,
-                *reoriented(["id", "size", *self._values], (1, 2), (1, 2), "id_1 < id_2"),
+                *reoriented(["id", "size", *carried], (1, 2), (1, 2), "id_1 < id_2"),
                 "(cut_1 <= cut_2) = (id_1 < id_2) AS first_withholds",
                 "least(cut_1, cut_2) AS cut",
                 "if(cut_1 <= cut_2, withheld_1, withheld_2) AS withheld",

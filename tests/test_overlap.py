@@ -1,9 +1,10 @@
 import random
+from dataclasses import replace
 from itertools import combinations
 
 import pytest
 
-from footfall.operators import overlap, tiles
+from footfall.operators import overlap, runs, tiles
 from footfall.operators.overlap import SetIndex, Threshold, pairs_involving
 from tests.brute_force import jaccard
 from tests.helpers import assert_same_rows, frame, members_of
@@ -23,9 +24,10 @@ def valued_sets() -> dict[str, dict[str, float]]:
 
 @pytest.fixture
 def members(spark, valued_sets, monkeypatch):
-    """The sets as rows, with tiers and blocks scaled down so that they fill several."""
+    """The sets as rows, with tiers, blocks and runs scaled down so that they fill several."""
     monkeypatch.setattr(overlap, "POPULAR", 3)
     monkeypatch.setattr(tiles, "BLOCK_ROWS", 16)
+    monkeypatch.setattr(runs, "RUN_LENGTH", 3)
     rows = [(name, *item) for name, values in valued_sets.items() for item in values.items()]
     return frame(spark, rows, "id string, element string, value double")
 
@@ -44,11 +46,33 @@ def matches(sets: dict[str, dict[str, float]], threshold: Threshold) -> list[tup
     [Threshold(1), Threshold(2), Threshold(4), Threshold(jaccard=0.5), Threshold(3, 1 / 3)],
     ids=str,
 )
-def test_overlap_join_finds_exactly_the_matching_pairs(members, valued_sets, threshold):
-    result = SetIndex.of(members).pairs(threshold, sums={"lopsided": "value_1 - 3 * value_2"})
+@pytest.mark.parametrize("dense", [False, True], ids=["by element", "by run"])
+def test_overlap_join_finds_exactly_the_matching_pairs(members, valued_sets, threshold, dense):
+    index = replace(SetIndex.of(members), dense=dense)
+    result = index.pairs(threshold, sums={"lopsided": "value_1 - 3 * value_2"})
     assert_same_rows(result, matches(valued_sets, threshold))
 
 
+@pytest.mark.parametrize("threshold", [Threshold(3), Threshold(jaccard=0.5)], ids=str)
+def test_a_pair_of_dense_sets_leaves_the_join_once(spark, threshold):
+    rng = random.Random(0)
+    sets = {f"s{n}": dict.fromkeys(map(str, rng.sample(range(24), 12)), 1) for n in range(400)}
+    index, expected = SetIndex.of(members_of(spark, sets)), matches(sets, threshold)
+    assert_same_rows(index.pairs(threshold), [row[:5] for row in expected])
+    assert len(expected) <= index.meetings(threshold).count() < 1.1 * len(expected)
+
+
+def test_sets_that_first_meet_too_late_to_match_do_not_leave_the_join(spark, monkeypatch):
+    monkeypatch.setattr(overlap, "POPULAR", 1)
+    monkeypatch.setattr(runs, "RUN_LENGTH", 2000)
+    shared = [f"shared{n}" for n in range(1200)]
+    sets = {name: [*shared, *(f"{name}{n}" for n in range(800))] for name in "abcd"}
+    sets["smaller"] = [*shared, *(f"own{n}" for n in range(500))]
+    index, similar = SetIndex.of(members_of(spark, sets)), Threshold(jaccard=0.5)
+    assert replace(index, dense=False).meetings(similar).count() == 4 * 1200
+    assert index.meetings(similar).isEmpty()
+
+
 @pytest.mark.parametrize("threshold", [Threshold(3), Threshold(jaccard=0.3)], ids=str)
 @pytest.mark.parametrize("named", [{"s1", "s50", "s7"}, {"s2", "wide"}])
 def test_pairs_involving_some_sets(spark, members, valued_sets, threshold, named):
