@@ -1,96 +1,183 @@
-"""Group sets by their core: the very popular elements that they hold.
+"""Match sets by their cores, the very popular elements that they hold, without listing the pairs.
 
-Sets that share several such elements form a clique. Where a result needs only the clique's
-connectedness, its number of links or its smallest members, the groups can stand for the pairs.
-Pairs that also share a rarer element are few, and still come from the overlap join.
+Such elements make nearly all matches of a dense collection. Sets with equal cores form a group,
+and the groups are compared in tiles, as exact bitsets. A tile hands back only what is asked of it:
+a spanning forest, a count for each group, or each group's best partners. Pairs that also share a
+rarer element are few, and still come from the overlap join.
 """
 
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from functools import cached_property, partial
 from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from footfall.kernels import bitsets
 from footfall.operators.joins import lookup
-from footfall.operators.overlap import SetIndex, Threshold
-from footfall.operators.ranking import top_per_group
-from footfall.operators.sets import both_directions, describe_pairs, digest
+from footfall.operators.overlap import JACCARD, SetIndex, Threshold
+from footfall.operators.ranking import with_position
+from footfall.operators.sets import both_directions
+from footfall.operators.tiles import in_tiles
 from footfall.scratch import materialize, materialize_measured
 
 # The lowest tier of popularity that belongs to a core.
 CORE_TIER = 2
 # If no more sets than this could match by their core alone, their pairs are simply listed.
 FEW_SETS = 512
+# A core is kept in one row. The pairs of a set with a longer core are listed instead.
+LONGEST_CORE = 2048
+# A block has about this many elements. Each core counts some more, which bounds their number.
+BLOCK_ELEMENTS = 262_144
+_CORE_ELEMENTS = 48
+
+_EVERYONE = -1
 
 
 @dataclass(frozen=True)
 class Cores:
-    """The groups, and an index that finds at least the pairs which share a rarer element.
+    """The sets that could match by their core alone.
 
-    ``sets`` has ``id, size, leader``, the leader being the group's smallest set. ``pairs`` has
-    ``id_1, id_2, size_1, size_2, common`` for leaders that match by their cores alone, in both
-    directions and each with itself.
+    ``sets`` has ``id, size, core, part``, with the core's rarest element first; only sets of the
+    same part are compared. Sets of different sizes are grouped apart if ``by_size``. ``long`` has
+    the ids whose cores are too long, if there are any.
     """
 
     sets: DataFrame
-    pairs: DataFrame
-    rest: SetIndex
+    long: DataFrame | None
+    index: SetIndex
     threshold: Threshold
+    by_size: bool
 
     @classmethod
-    def of(cls, index: SetIndex, threshold: Threshold) -> Self | None:
-        """Group the sets of ``index``, or return None if that would save little."""
-        popular = index.popular.where(f"tier >= {CORE_TIER}")
-        held = lookup(index.members, popular, "element", "semi")
-        described = held.groupBy("id").agg(*map(F.expr, ["count(*) AS n", *digest("element")]))
-        cores, n_sets = materialize_measured(
-            described.join(index.sets.select("id", "size"), "id").where(
-                threshold.met_by("n", "size", "n")
-            )
+    def of(cls, index: SetIndex, threshold: Threshold, by_size: bool = False) -> Self | None:
+        """The cores of the sets of ``index``, or None if they would save little."""
+        length = f"coalesce(try_element_at(from_tier, {CORE_TIER}), 0) AS n"
+        able, (n_sets, n_long) = materialize_measured(
+            index.sets.selectExpr("id", "size", length).where(threshold.met_by("n", "size", "n")),
+            f"struct(count_if(n <= {LONGEST_CORE}), count_if(n > {LONGEST_CORE}))",
         )
         if n_sets <= FEW_SETS:
             return None
-
-        identity = cores.drop("id", "size").columns
-        leaders = cores.groupBy(*identity).agg(F.expr("min(struct(size, id)).id AS leader"))
-        sets = materialize(lookup(cores, leaders, identity).select("id", "size", "n", "leader"))
-        leading = sets.where("id = leader")
-        matching = SetIndex.of(materialize(lookup(held, leading, "id", "semi"))).pairs(threshold)
-        pairs = both_directions(matching, "common").union(leading.select("id", "id", "n"))
-        pairs = describe_pairs(pairs, leading.select("id", "size"))
-        pairs = materialize(pairs.where(threshold.met_by("common")))
-        return cls(sets, pairs, replace(index, highest_cut=CORE_TIER), threshold)
-
-    @classmethod
-    def without_groups(cls, index: SetIndex, threshold: Threshold) -> Self:
-        """Leave all pairs to ``rest``. The optimizer removes joins with the empty tables."""
-        none = index.sets.where("false")
-        pairs = none.select("id", "id", "size", "size", "size")
-        pairs = pairs.toDF("id_1", "id_2", "common", "size_1", "size_2")
-        return cls(none.selectExpr("id", "size", "id AS leader"), pairs, index, threshold)
-
-    def spanning_pairs(self) -> DataFrame:
-        """``id_1, id_2``: a few of the matches by cores, which connect all that those connect.
-
-        A leader matches whatever another of its group matches. So it is enough to link the
-        leaders, and each set with the one leader that is easiest for its group to match.
+        held = lookup(index.members, index.popular.where(f"tier >= {CORE_TIER}"), "element")
+        sets = (
+            lookup(held, able.where(f"n <= {LONGEST_CORE}"), "id")
+            .groupBy("id", "size")
+            .agg(F.expr("sort_array(collect_list(struct(popularity, serial))).serial AS core"))
+            .withColumn("part", F.lit(0))
+        )
+        long = able.where(f"n > {LONGEST_CORE}").select("id") if n_long else None
+        return cls(materialize(sets), long, index, threshold, by_size or threshold.jaccard > 0)
+
+    def within(self, parts: DataFrame) -> Self:
+        """The same cores, divided as in a table ``id, part``. Sets without a part are left out."""
+        return replace(self, sets=materialize(lookup(self.sets.drop("part"), parts, "id")))
+
+    def listed_pairs(self) -> DataFrame:
+        """The matching pairs that share a rarer element, or that have a set with a long core."""
+        pairs = replace(self.index, highest_cut=CORE_TIER).pairs(self.threshold)
+        if self.long is None:
+            return pairs
+        for side in ("id_1", "id_2"):
+            pairs = lookup(pairs, self.long, {side: "id"}, "anti")
+        return pairs.union(self.index.pairs(self.threshold, involving=self.long))
+
+    def spanning_pairs(self, bounds: Sequence[int]) -> DataFrame:
+        """``threshold, id_1, id_2``: a few links that connect all that matches by cores connect.
+
+        Each of the ``bounds`` on the common elements, none below the own, gives one graph.
         """
-        jaccard = self.threshold.jaccard
-        ease = F.expr(f"common * (1 + {jaccard}D) - size_2 * {jaccard}D")
-        easiest = top_per_group(self.pairs, ["id_1"], [ease.desc(), "id_2"], 1)
-        attached = lookup(self.sets, easiest, {"leader": "id_1"})
-        matching = attached.where(self.threshold.met_by("common", "size", "size_2"))
-        return self.pairs.select("id_1", "id_2").union(matching.select("id", "id_2"))
-
-    def smallest_partners(self, k: int) -> DataFrame:
-        """Each set with the ``k`` smallest sets for every overlap that its core has with others.
-
-        The columns are those of ``pairs``, and a set may be its own partner.
+        kernel = partial(bitsets.spanning_forests, bounds=bounds, jaccard=self.threshold.jaccard)
+        forests = materialize(self._reduce(kernel, "0 AS threshold", "id AS id_1", "id AS id_2"))
+        # The sets of a group are connected if the group matches itself, or any other.
+        each = F.explode(F.lit(list(bounds))).alias("threshold")
+        alike = replace(self.threshold, common="threshold").met_by("size(core)", "size", "size")
+        linked = self._groups.select("*", each).where(alike).select("id", "threshold")
+        linked = linked.union(both_directions(forests, "threshold").drop("id_2")).distinct()
+        attached = lookup(self._members.where("id <> leader"), linked, {"leader": "id"})
+        return forests.union(attached.select("threshold", "leader", "id"))
+
+    def degrees(self, bounds: Sequence[int]) -> DataFrame:
+        """``threshold, id, degree``: with how many other cores each shares that many elements."""
+        kernel = partial(bitsets.partner_counts, bounds=bounds)
+        counts = self._reduce(kernel, "0 AS threshold", "id", "0L AS n")
+        others = counts.groupBy("threshold", "id").agg((F.sum("n") - 1).alias("degree"))
+        linked = lookup(self._members, others.where("degree > 0"), {"leader": "id"})
+        return linked.select("threshold", "id", "degree")
+
+    def best_partners(self, quota: str) -> DataFrame:
+        """``id_1, id_2, score``: each set with its best matches by cores, itself included.
+
+        The score is the Jaccard similarity if ``by_size``, and otherwise the number of common
+        elements. Ties go to the smaller id. ``quota`` is SQL that does not fall with ``size``.
+        """
+        score = F.expr(JACCARD if self.by_size else "common")
+        rank = F.row_number().over(Window.partitionBy("id_1").orderBy(score.desc(), "id_2"))
+
+        def best(offers: DataFrame) -> DataFrame:
+            return offers.withColumn("rank", rank).where("rank <= quota")
+
+        kernel = partial(bitsets.best_partners, bound=self.threshold.common, by_jaccard=self.by_size)
+        sides = (f"{name} AS {name}_{side}" for side in (1, 2) for name in ("id", "size"))
+        groups = self._reduce(kernel, *sides, "quota", "copies", "0L AS common", quota=quota)
+        places = F.expr("explode(sequence(1, least(copies, quota - rank + 1)))")
+        numbered = with_position(self._members, ["id"], "place", by=["leader"])
+        drawn = lookup(
+            best(groups).withColumn("place", places), numbered, {"id_2": "leader", "place": "place"}
+        )
+        chosen = best(drawn.drop("id_2").withColumnRenamed("id", "id_2"))
+        inherited = lookup(self._members, chosen, {"leader": "id_1"})
+        return inherited.select(F.col("id").alias("id_1"), "id_2", score.alias("score"))
+
+    @property
+    def _identity(self) -> list[str]:
+        return ["part", "core", "size"] if self.by_size else ["part", "core"]
+
+    @cached_property
+    def _groups(self) -> DataFrame:
+        """``part, core, copies``, with the smallest ``id`` and the largest ``size`` of each."""
+        measures = "min(id) AS id", "max(size) AS largest", "count(*) AS copies"
+        groups = self.sets.groupBy(self._identity).agg(*map(F.expr, measures))
+        return materialize(groups.selectExpr("part", "core", "copies", "id", "largest AS size"))
+
+    @cached_property
+    def _members(self) -> DataFrame:
+        leaders = self._groups.selectExpr(*self._identity, "id AS leader")
+        return materialize(lookup(self.sets, leaders, self._identity).select("id", "leader"))
+
+    @cached_property
+    def _tiles(self) -> DataFrame:
+        """Each group in all its tiles ``part, anchor, block_1, block_2``.
+
+        Groups gather on each ``anchor`` that may be the first element they share. Where that would
+        bring more pairs together than a part has, all of its groups gather just once.
         """
-        smallest = top_per_group(self.sets, ["leader"], ["size", "id"], k)
-        offered = lookup(self.pairs, smallest, {"id_2": "leader"}).selectExpr(
-            "id_1 AS leader", "common", "id AS id_2", "size AS size_2"
+        rest = "(size(core) - place)"
+        anchors = f"filter(core, (_, place) -> {self.threshold.met_by(rest, 'size', rest)})"
+        entries = self._groups.selectExpr(
+            "*", f"posexplode(array_prepend({anchors}, {_EVERYONE}L)) AS (place, anchor)"
+        ).withColumn("place", F.col("place") - 1)
+        gatherings = entries.groupBy("part", "anchor").agg(
+            F.expr(f"pow(count(*), 2) * if(anchor = {_EVERYONE}, -1, 1) AS pairs"),
+            F.expr(f"ceil(sum(size(core) + {_CORE_ELEMENTS}) / {BLOCK_ELEMENTS}) AS blocks"),
         )
-        shortlists = top_per_group(offered, ["leader", "common"], ["size_2", "id_2"], k)
-        seeking = self.sets.selectExpr("id AS id_1", "size AS size_1", "leader")
-        return lookup(seeking, shortlists, "leader").select(self.pairs.columns)
+        plans = gatherings.groupBy("part").agg(F.expr("sum(pairs) >= 0 AS once"))
+        chosen = lookup(gatherings, plans, "part").where(f"(anchor = {_EVERYONE}) = once")
+        return (
+            lookup(entries, materialize(chosen), ["part", "anchor"])
+            .withColumn("block", F.expr("pmod(xxhash64(id), blocks)"))
+            .withColumn("other", F.expr("explode(sequence(0, blocks - 1))"))
+            .selectExpr(
+                *entries.columns,
+                "block",
+                "least(block, other) AS block_1",
+                "greatest(block, other) AS block_2",
+            )
+        )
+
+    def _reduce(self, kernel: Callable, *columns: str, **added: str) -> DataFrame:
+        """Run a kernel on each tile. ``columns`` are SQL with the names and types of its output."""
+        rows = self._tiles.withColumns({name: F.expr(sql) for name, sql in added.items()})
+        tile = ["part", "anchor", "block_1", "block_2"]
+        return in_tiles(rows, tile, kernel, rows.selectExpr(*columns).schema)

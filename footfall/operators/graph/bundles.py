@@ -1,7 +1,7 @@
-"""The co-occurrence graph with its large cliques left unlisted, for results that count links.
+"""The co-occurrence graph with its dense parts left unlisted, for results that count links.
 
-Sets that hold the same very popular elements form a group. If two groups share enough of those,
-every set of one is linked with every set of the other, and a single *bundle* stands for it all.
+The links that very popular elements make by themselves are *bundled*: they are counted and spanned
+inside the tiles that compare the sets' cores, and no row is ever made for one.
 """
 
 from collections.abc import Sequence
@@ -12,8 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.operators.cores import Cores
-from footfall.operators.graph.structure import arcs
-from footfall.operators.joins import lookup
+from footfall.operators.graph.structure import arcs, describe_ends
 from footfall.operators.overlap import SetIndex, Threshold
 from footfall.operators.sets import describe_pairs
 from footfall.scratch import materialize
@@ -21,57 +20,45 @@ from footfall.scratch import materialize
 
 @dataclass(frozen=True)
 class BundledGraph:
-    """One graph per ``threshold``, a column of all three tables. No link is held twice.
-
-    ``edges`` has ``src, dst`` and ``groups`` has ``vertex, leader``. ``bundles`` has the
-    ``leader`` and ``partner`` of two groups, in both directions and each group with itself.
-    """
+    """One graph per threshold: ``threshold, src, dst`` of the links that ``cores`` do not make."""
 
     edges: DataFrame
-    groups: DataFrame
-    bundles: DataFrame
+    cores: Cores | None
+    thresholds: Sequence[int]
 
     @classmethod
     def of(cls, members: DataFrame, thresholds: Sequence[int]) -> Self:
         """Link the sets with at least ``threshold`` common elements, in one overlap join."""
-        index, lowest = SetIndex.of(members), Threshold(common=min(thresholds))
-        cores = Cores.of(index, lowest) or Cores.without_groups(index, lowest)
-        each = F.explode(F.lit(sorted(set(thresholds)))).alias("threshold")
-
-        pairs = describe_pairs(cores.rest.pairs(lowest), cores.sets.select("id", "leader"), "left")
-        by_cores = cores.pairs.selectExpr("id_1", "id_2", "common AS in_cores")
+        thresholds = sorted(set(thresholds))
+        index, lowest = SetIndex.of(members), Threshold(common=thresholds[0])
+        if cores := Cores.of(index, lowest):
+            pairs = describe_pairs(cores.listed_pairs(), cores.sets.select("id", "core"), "left")
+            bundled = "coalesce(size(array_intersect(core_1, core_2)), 0)"
+        else:
+            pairs, bundled = index.pairs(lowest), "0"
         edges = (
-            lookup(pairs, by_cores, {"leader_1": "id_1", "leader_2": "id_2"}, "left")
-            .select("*", each)
-            .where("common >= threshold AND coalesce(in_cores, 0) < threshold")
-            .selectExpr("threshold", "id_1 AS src", "id_2 AS dst")
-        )
-        bundles = (
-            cores.pairs.select("*", each)
-            .where("common >= threshold")
-            .selectExpr("threshold", "id_1 AS leader", "id_2 AS partner")
+            pairs.selectExpr("id_1 AS src", "id_2 AS dst", "common", f"{bundled} AS bundled")
+            .withColumn("threshold", F.explode(F.lit(thresholds)))
+            .where("bundled < threshold AND threshold <= common")
         )
-        grouped = lookup(cores.sets, bundles.where("leader = partner"), "leader")
-        groups = grouped.selectExpr("threshold", "id AS vertex", "leader")
-        return cls(materialize(edges), groups, bundles)
+        return cls(materialize(edges.select("threshold", "src", "dst")), cores, thresholds)
+
+    def inside(self, membership: DataFrame) -> Self:
+        """Only the links within the communities of a table ``vertex, community``."""
+        inner = describe_ends(self.edges, membership).where("community_src = community_dst")
+        parts = membership.selectExpr("vertex AS id", "community AS part").dropna()
+        cores = self.cores and self.cores.within(parts)
+        return type(self)(inner.select(self.edges.columns), cores, self.thresholds)
 
     def degrees(self) -> DataFrame:
         """``threshold, vertex, degree`` of the vertices that have a link."""
-        listed = arcs(self.edges, "threshold", "1L AS degree").drop("neighbour")
-        bundled = self.count_bundled(self.groups, "degree").where("degree > 0").drop("leader")
-        links = listed.unionByName(bundled).groupBy("threshold", "vertex")
-        return links.agg(F.sum("degree").alias("degree"))
-
-    def count_bundled(self, groups: DataFrame, name: str, alike: Sequence[str] = ()) -> DataFrame:
-        """Add how many vertices, equal in the columns ``alike``, the bundles link each one with.
-
-        ``groups`` is this graph's table of that name, with any further columns.
-        """
-        key = ["threshold", "leader", *alike]
-        sizes = groups.groupBy(*key).count().withColumnRenamed("leader", "partner")
-        reached = lookup(self.bundles, sizes, ["threshold", "partner"]).groupBy(*key)
-        return lookup(groups, reached.agg((F.sum("count") - 1).alias(name)), key)
+        links = arcs(self.edges, "threshold").selectExpr("threshold", "vertex", "1L AS degree")
+        if self.cores:
+            links = links.union(self.cores.degrees(self.thresholds))
+        return links.groupBy("threshold", "vertex").agg(F.sum("degree").alias("degree"))
 
     def spanning_edges(self) -> DataFrame:
-        """``threshold, src, dst``: edges and loops that give the components of the whole graph."""
-        return self.edges.union(self.groups).union(self.bundles)
+        """``threshold, src, dst``: enough links to give the components of the whole graph."""
+        if not self.cores:
+            return self.edges
+        return self.edges.union(self.cores.spanning_pairs(self.thresholds))

@@ -61,12 +61,13 @@ def connected_components(edges: DataFrame, max_task_edges: int = MAX_TASK_EDGES)
 def linked_groups(members: DataFrame, threshold: Threshold) -> DataFrame:
     """``vertex, component, size`` for every set, in the graph that links sets which match.
 
-    Identical sets enter the graph as one vertex, and sets that match by very popular
-    elements alone by one link each, so neither kind of clique is listed.
+    Identical sets enter the graph as one vertex. Of the matches that very popular elements
+    make by themselves only a spanning forest enters it, so no dense part is listed.
     """
     classes, leaders = SetIndex.of(members).without_copies()
     if cores := Cores.of(leaders, threshold):
-        pairs = cores.rest.pairs(threshold).select("id_1", "id_2").union(cores.spanning_pairs())
+        forest = cores.spanning_pairs([threshold.common]).drop("threshold")
+        pairs = cores.listed_pairs().select("id_1", "id_2").union(forest)
     else:
         pairs = leaders.pairs(threshold).select("id_1", "id_2")
     components = connected_components(pairs.toDF("src", "dst")).drop("size")

@@ -29,11 +29,9 @@ def cooccurrence_scores(members: DataFrame, threshold: int, membership: DataFram
     """
     graph = BundledGraph.of(members, [threshold])
     membership = materialize(membership.select("vertex", "community"))
-    listed = _edge_ends(graph.edges, membership)
-    bundled = graph.count_bundled(graph.groups, "degree").where("degree > 0")
-    placed = lookup(bundled, membership, "vertex", "left")
-    bundled = graph.count_bundled(placed, "inner_degree", alike=["community"])
-    return _scores(listed.union(bundled.select(listed.columns)))
+    inner = graph.inside(membership).degrees().selectExpr("vertex", "0L", "degree")
+    ends = graph.degrees().selectExpr("vertex", "degree", "0L AS inner_degree").union(inner)
+    return _scores(lookup(ends, membership, "vertex", "left"))
 
 
 def summarize_thresholds(members: DataFrame, thresholds: Sequence[int]) -> DataFrame:

@@ -16,33 +16,30 @@ def suggest_links(edges: DataFrame, k: int) -> DataFrame:
     """``vertex, rank, suggested, n_common``: the ``k`` best vertices that each is not linked to.
 
     Ties go to the smaller id. The neighbours of a hub are not paired: the overlap join finds the
-    vertices with several common neighbours, and of those that share just one, or only hubs, none
-    but the smallest ids can be chosen. The result is exact.
+    vertices with several common neighbours, tiles pick the best of those that share only hubs, and
+    of those that share just one, none but the smallest ids can be chosen. The result is exact.
     """
     members = materialize(arcs(edges).toDF("id", "element"))
     index, several = SetIndex.of(members), Threshold(common=2)
     # A vertex has to look past itself and its neighbours.
-    quotas = index.sets.selectExpr("id", f"size + {k + 1} AS quota")
-    around = members.withColumnRenamed("element", "pool")
-    found = _smallest_ids(around, around.withColumn("common", F.lit(1)), quotas)
+    quota = f"size + {k + 1}"
+    found = _smallest_ids(members, index.sets.selectExpr("id", f"{quota} AS quota"))
     if cores := Cores.of(index, several):
-        partners = cores.pairs.selectExpr("id_1 AS leader", "id_2 AS pool", "common")
-        groups = cores.sets.selectExpr("id", "leader AS pool")
-        found = found.union(_smallest_ids(groups, lookup(cores.sets, partners, "leader"), quotas))
-        index = cores.rest
+        found, pairs = found.union(cores.best_partners(quota)), cores.listed_pairs()
+    else:
+        pairs = index.pairs(several)
 
-    found = found.union(both_directions(index.pairs(several), "common")).where("id_1 <> id_2")
+    found = found.union(both_directions(pairs, "common")).where("id_1 <> id_2")
     counted = found.groupBy("id_1", "id_2").agg(F.max("common").alias("n_common"))
     unlinked = lookup(counted, members, {"id_1": "id", "id_2": "element"}, "anti")
     best = top_per_group(unlinked, ["id_1"], [F.desc("n_common"), "id_2"], k)
     return best.selectExpr("id_1 AS vertex", "rank", "id_2 AS suggested", "n_common")
 
 
-def _smallest_ids(pools: DataFrame, seekers: DataFrame, quotas: DataFrame) -> DataFrame:
-    """``id_1, id_2, common``: each seeker with its ``quota`` of the first ids in its ``pool``."""
-    numbered = with_position(pools, ["id"], "place", by=["pool"]).withColumnRenamed("id", "id_2")
-    sized = lookup(lookup(seekers, quotas, "id"), pools.groupBy("pool").count(), "pool")
-    drawn = sized.selectExpr(
-        "id AS id_1", "pool", "common", "explode(sequence(1, least(quota, count))) AS place"
-    )
-    return lookup(drawn, numbered, ["pool", "place"]).select("id_1", "id_2", "common")
+def _smallest_ids(members: DataFrame, quotas: DataFrame) -> DataFrame:
+    """``id_1, id_2, common``: each vertex with its ``quota`` of the first ids at each neighbour."""
+    numbered = with_position(members, ["id"], "place", by=["element"])
+    sized = lookup(lookup(members, quotas, "id"), members.groupBy("element").count(), "element")
+    places = "explode(sequence(1, least(quota, count))) AS place"
+    drawn = lookup(sized.selectExpr("id AS id_1", "element", places), numbered, ["element", "place"])
+    return drawn.selectExpr("id_1", "id AS id_2", "1L AS common")

@@ -86,14 +86,15 @@ def nearest_sets(members: DataFrame, k: int) -> DataFrame:
     Pairs that share two or more elements come from the overlap join. Of the sets that
     share just one element with a set, the smallest are the most similar, so each
     element offers only its ``k + 1`` smallest sets and the result is still exact.
-    The same holds for sets that share only very popular elements, however many.
+    Of the sets that share only very popular elements, tiles pick the best.
     """
     classes, leaders = SetIndex.of(members).without_copies()
     loose = _single_overlaps(materialize(leaders.members_with("size")), k)
-    if cores := Cores.of(leaders, Threshold(common=2)):
-        loose = loose.union(cores.smallest_partners(k + 1).selectExpr("id_1", "id_2", JACCARD))
-        leaders = cores.rest
-    close = both_directions(_similar(leaders, Threshold(common=2)), "similarity")
+    if cores := Cores.of(leaders, Threshold(common=2), by_size=True):
+        loose, close = loose.union(cores.best_partners(str(k + 1))), cores.listed_pairs()
+    else:
+        close = leaders.pairs(Threshold(common=2))
+    close = both_directions(close, JACCARD)
     own = classes.where("id = leader").selectExpr("id AS id_1", "id AS id_2", "1D AS similarity")
     scored = loose.union(close).union(own).groupBy("id_1", "id_2")
     scored = scored.agg(F.max("similarity").alias("similarity"))

@@ -2,31 +2,41 @@ import random
 from collections import Counter
 from itertools import combinations
 
+import numpy as np
 import pytest
 
 from footfall.functions.hashing import random_family
+from footfall.kernels import bitsets, sparse
 from footfall.operators import cores, overlap, similarity
 from footfall.operators.graph import modularity
 from footfall.operators.graph.components import linked_groups
 from footfall.operators.overlap import Threshold
 from footfall.operators.similarity import nearest_sets, similar_pairs_by_lsh
+from footfall.plans import graph as plans
+from footfall.plans import graph_sql
 from tests.brute_force import components, jaccard
-from tests.helpers import assert_same_rows, frame, members_of, rows_of
+from tests.helpers import assert_same_rows, frame, measured_work, members_of, query_tables, rows_of
+from tests.tables import write_tables
 
 N = 100_000
 
 pytestmark = pytest.mark.usefixtures("scalable_steps")
 
 
-@pytest.fixture
-def sets(monkeypatch) -> dict[str, set]:
+@pytest.fixture(params=[3, 1], ids=["in towns", "all together"])
+def sets(request, monkeypatch) -> dict[str, set]:
     """Sets of popular and rare elements, with the limits scaled down so that cores form."""
+    n_towns = request.param
     monkeypatch.setattr(overlap, "POPULAR", 2)
     monkeypatch.setattr(cores, "FEW_SETS", 0)
+    monkeypatch.setattr(cores, "BLOCK_ELEMENTS", 200)
+    monkeypatch.setattr(cores, "LONGEST_CORE", 3 if n_towns > 1 else 100)
+    monkeypatch.setattr(bitsets, "SPARSEST", 4)
+    monkeypatch.setattr(sparse, "STRIP_PAIRS", 6)
     rng = random.Random(5)
     return {
         f"s{n}": {
-            *(f"popular{n % 3}-{rng.randrange(6)}" for _ in range(rng.randint(1, 4))),
+            *(f"hit{n % n_towns}-{rng.randrange(6)}" for _ in range(rng.randint(1, 12 // n_towns))),
             *(f"rare{n // 9}-{rng.randrange(8)}" for _ in range(rng.randint(0, 5))),
         }
         for n in range(150)
@@ -77,7 +87,7 @@ def test_nearest_sets_in_a_clique_are_found_without_listing_it(spark):
 
 
 def test_summaries_equal_those_of_all_links(spark, sets):
-    expected = [(5, 0, 0, 0, 0, 0, None)]
+    expected = [(15, 0, 0, 0, 0, 0, None)]
     for threshold in (2, 3, 4):
         links = links_of(sets, threshold)
         labels = components(links)
@@ -86,7 +96,7 @@ def test_summaries_equal_those_of_all_links(spark, sets):
         score = 1 - sum((volume / len(ends)) ** 2 for volume in volumes.values())
         counts = len(labels), len(links), max(Counter(ends).values())
         expected.append((threshold, *counts, len(sizes), max(sizes.values()), score))
-    result = modularity.summarize_thresholds(members_of(spark, sets), [2, 3, 4, 5])
+    result = modularity.summarize_thresholds(members_of(spark, sets), [2, 3, 4, 15])
     assert_same_rows(result, expected)
 
 
@@ -113,6 +123,91 @@ def test_halves_of_a_clique_are_scored_without_listing_it(spark):
     assert_same_rows(scores, [(0, *row), (1, *row)])
 
 
+def varied_cores(n_users: int) -> np.ndarray:
+    """Bitsets of 12 of a town's 24 popular businesses. Each tenth user lives in a second town."""
+    chosen = np.random.default_rng(0).random((n_users, 24)).argsort(axis=1)[:, :12]
+    return (1 << chosen).sum(axis=1) << 24 * (np.arange(n_users) % 10 == 9)
+
+
+def user(number: int) -> str:
+    return f"u{number:06}"
+
+
+def dense_tables(folder, bits: np.ndarray) -> str:
+    """Those users, each with a business of their own too, and one more who has only that."""
+    visits = [(user(n), f"b{k}") for n, k in zip(*np.nonzero(bits[:, None] >> np.arange(48) & 1))]
+    tables = {
+        "interactions": visits + [(user(n), f"own{n}") for n in range(len(bits) + 1)],
+        "businesses": [(f"b{k}", None, None, f"S{k % 5}") for k in range(48)],
+        "user_pairs": [(n, user(n), user(len(bits) - n // 3)) for n in range(1000)],
+    }
+    return write_tables(folder, tables)
+
+
+@pytest.fixture(scope="module")
+def crowded_towns(tmp_path_factory) -> str:
+    return dense_tables(tmp_path_factory.mktemp("towns"), varied_cores(N // 2))
+
+
+def component_of(number: int) -> tuple[str, int]:
+    if number == N // 2:
+        return user(number), 1
+    return (user(9), N // 20) if number % 10 == 9 else (user(0), 9 * N // 20)
+
+
+def test_distinct_cores_are_connected_by_forests(spark, crowded_towns):
+    with measured_work(spark) as work:
+        found = plans.connected_components(spark, crowded_towns).toArrow()
+    assert_same_rows(found, [(user(n), *component_of(n)) for n in range(N // 2 + 1)])
+    # There are a billion links.
+    assert 0 < work.stored < 4_000_000 and work.shuffled < 10_000_000
+
+
+def test_reachability_is_answered_from_the_forests(spark, crowded_towns):
+    expected = [(n, component_of(n) == component_of(N // 2 - n // 3)) for n in range(1000)]
+    assert_same_rows(plans.pair_reachability(spark, crowded_towns), expected)
+
+
+def summary_by_search(bits: np.ndarray, threshold: int) -> tuple:
+    """One row of the summary, but for its modularity, by visiting every user's links in turn."""
+    unseen, degrees, sizes = np.ones(len(bits), bool), [], []
+    while unseen.any():
+        reached = [unseen.argmax()]
+        unseen[reached] = False
+        for number in reached:
+            linked = np.bitwise_count(bits & bits[number]) >= threshold
+            degrees.append(int(np.count_nonzero(linked)) - 1)
+            reached.extend(np.flatnonzero(linked & unseen))
+            unseen &= ~linked
+        sizes += [len(reached)] * (len(reached) > 1)
+    return threshold, sum(sizes), sum(degrees) // 2, max(degrees), len(sizes), max(sizes)
+
+
+def test_links_of_distinct_cores_are_counted_in_tiles(spark, tmp_path):
+    bits = varied_cores(20_000)
+    expected = [summary_by_search(bits, threshold) for threshold in (3, 5, 7, 10)]
+    with measured_work(spark) as work:
+        found = plans.graph_summary_by_threshold(spark, dense_tables(tmp_path, bits)).toArrow()
+    assert_same_rows(found.drop_columns("modularity"), expected)
+    assert work.stored + work.shuffled < max(found["n_edges"].to_pylist()) / 50
+
+
+@pytest.mark.parametrize(
+    ("plan", "sql"),
+    [
+        (plans.graph_summary_by_threshold, graph_sql.GRAPH_SUMMARY_BY_THRESHOLD),
+        (plans.home_state_modularity, graph_sql.HOME_STATE_MODULARITY),
+    ],
+    ids=["summary", "home states"],
+)
+def test_plans_equal_their_sql_on_distinct_cores(spark, tmp_path, monkeypatch, plan, sql):
+    monkeypatch.setattr(overlap, "POPULAR", 2)
+    monkeypatch.setattr(cores, "FEW_SETS", 0)
+    monkeypatch.setattr(cores, "BLOCK_ELEMENTS", 1000)
+    tables = dense_tables(tmp_path, varied_cores(150))
+    assert_same_rows(plan(spark, tables), rows_of(query_tables(tables, sql)))
+
+
 def test_crowded_buckets_catch_and_miss_the_same_pairs_as_small_ones(spark, sets, monkeypatch):
     members, few_bands = members_of(spark, sets), random_family()[:8]
     expected = rows_of(similar_pairs_by_lsh(members, family=few_bands))
