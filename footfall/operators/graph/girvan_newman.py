@@ -2,8 +2,8 @@
 
 Removals in one connected piece never affect another, so each piece is taken apart in a
 task of its own; when it falls into several large parts, those get a task each. A piece too
-large for a task loses one edge per pass of distributed betweenness until its parts fit.
-That is exact but slow for a giant component, for which
+large for a task loses one edge per distributed pass until its parts fit, and each pass rescores
+one of its biconnected blocks. That is exact but slow for a giant component, for which
 :mod:`footfall.operators.graph.louvain` is the practical choice.
 
 The order for the whole graph is restored by sorting. A removal has to wait until the
@@ -18,11 +18,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.operators.graph import kernels
-from footfall.operators.graph.betweenness import edge_betweenness
 from footfall.operators.graph.components import SplitGraph, connected_components
+from footfall.operators.graph.rescoring import most_central, rescored
 from footfall.operators.graph.structure import degrees, describe_ends, keep_edges
 from footfall.operators.joins import lookup, task_count, union_all
-from footfall.operators.ranking import running_totals, top_per_group
+from footfall.operators.ranking import running_totals
 from footfall.scratch import materialize, materialize_measured
 
 # Up to this size, a task rescores a piece faster than a distributed pass would.
@@ -39,7 +39,7 @@ _EXACT = "decimal(38, 0)"
 class RemovalLog:
     """Every edge in the order of removal, from which any cut can be chosen.
 
-    Ties in betweenness, to nine decimals or 13 digits, go to the smallest ``(src, dst)``.
+    Ties in betweenness, when rounded to nine decimals, go to the smallest ``(src, dst)``.
     """
 
     steps: DataFrame
@@ -100,26 +100,21 @@ class RemovalLog:
         return f"({4 * self.n_edges} * {inside} - {self.squared_volumes} + separated)"
 
 
-def tie_key(score: str) -> str:
-    """SQL for the same arithmetic as :func:`footfall.operators.graph.kernels.tie_key`."""
-    place = " + ".join(f"int({score} > {bound}D)" for bound in kernels.TIE_BOUNDS)
-    scale = f"array({', '.join(f'{scale}D' for scale in kernels.TIE_SCALES)})[{place}]"
-    return f"(rint({score} * {scale}) / {scale})"
-
-
 def _removals(graph: SplitGraph, max_piece_edges: int) -> DataFrame:
     """Every edge's removal. A piece holds its removed edges too, to count those a split cuts."""
+    any_hold_up = _hold_up(f"cast(0 AS {_EXACT})", "src", "dst")
     pieces = describe_ends(graph.edges.drop("size"), degrees(graph.edges)).selectExpr(
-        "*", "true AS alive", f"slice(array({_hold_up('0D', 'src', 'dst')}), 1, 0) AS trail"
+        "*", "true AS alive", f"slice(array({any_hold_up}), 1, 0) AS trail"
     )
-    most_edges = graph.most_edges
-    parts = []
+    most_edges, parts, scores = graph.most_edges, [], None
     while True:
         fitting = pieces.where(f"n_edges BETWEEN 1 AND {max_piece_edges}")
         parts.append(_remove_in_tasks(fitting.drop("n_edges")))
         if most_edges <= max_piece_edges:
             return union_all(parts)
-        removed, pieces = _remove_top_edges(pieces.where(f"n_edges > {max_piece_edges}"))
+        large = pieces.where(f"n_edges > {max_piece_edges}")
+        scores = rescored(large.where("alive"), scores)
+        removed, pieces = _remove_edges(large, most_central(scores))
         parts = [materialize(union_all([*parts, removed]))]
         counts = pieces.groupBy("component").agg(F.count_if("alive").alias("n_edges"))
         pieces, most_edges = materialize_measured(
@@ -134,7 +129,8 @@ def _remove_in_tasks(pieces: DataFrame) -> DataFrame:
     schema = pieces.selectExpr(
         "*",
         *(f"bigint(NULL) AS {name}" for name in counts),
-        *(f"double(NULL) AS {name}" for name in ("betweenness", "low_priority")),
+        "double(NULL) AS betweenness",
+        f"cast(NULL AS {_EXACT}) AS low_priority",
         "src AS low_src",
         "dst AS low_dst",
     ).schema
@@ -152,19 +148,12 @@ def _remove_in_tasks(pieces: DataFrame) -> DataFrame:
     return removals.union(_remove_in_tasks(rows.where("turn IS NULL").select(pieces.columns)))
 
 
-def _remove_top_edges(pieces: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Remove one edge from each piece; returns those removals and the pieces that are left."""
-    scores = edge_betweenness(SplitGraph.of(pieces.where("alive")))
-    scored = pieces.join(scores, ["src", "dst"]).withColumn(
-        "hold_up", F.expr(_hold_up(f"-{tie_key('betweenness')}", "src", "dst"))
-    )
-    top = materialize(
-        top_per_group(scored, ["component"], ["hold_up"], 1).selectExpr(
-            "component", "hold_up", "betweenness", f"{_extended_trail('hold_up')} AS trail"
-        )
-    )
-    after = lookup(pieces.drop("trail"), top, "component").withColumn(
-        "alive", F.expr("alive AND NOT (src = hold_up.src AND dst = hold_up.dst)")
+def _remove_edges(pieces: DataFrame, top: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Remove each piece's ``top`` edge; returns those removals and the pieces that are left."""
+    top = top.selectExpr("component", "betweenness", f"{_hold_up('-key', 'src', 'dst')} AS hold_up")
+    alive = F.expr("alive AND NOT (src = hold_up.src AND dst = hold_up.dst)")
+    after = lookup(pieces, materialize(top), "component").withColumns(
+        {"alive": alive, "trail": F.expr(_extended_trail("hold_up"))}
     )
 
     parts = connected_components(keep_edges(after, "alive")).withColumnRenamed("component", "part")

@@ -2,11 +2,14 @@
 
 import heapq
 from collections.abc import Iterator
+from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from footfall.kernels.sparse import smallest_reachable
+
 Batches = Iterator[pa.RecordBatch]
 
 # Searches run from as many sources at once as keep sources times arcs below this.
@@ -15,17 +18,21 @@ _SEARCH_CELLS = 500_000
 SMALL_PART = 20_000
 # A task hands its piece back once two of the parts have more edges than this.
 LARGE_PART = 1000
-# Scores tie if they agree to nine decimals, and to one decimal less from each of these bounds
-# on. So the digits that are compared stay clear of rounding noise, however a score was summed.
-TIE_BOUNDS = [10.0**power for power in range(4, 13)]
-TIE_SCALES = [10.0**power for power in range(9, -1, -1)]
+
+# Scores tie if they are equal when rounded to this many decimals. Their key counts the last.
+TIE_DECIMALS = 9
+KEY = pa.decimal128(38, 0)
+ROUNDING = float(np.finfo(np.longdouble).eps)
+# A recount takes this whole number for one, and is trusted to this many decimals.
+RECOUNT_UNIT = 10**60
+_RECOUNT_DECIMALS = 30
 
 
 def label_components(batches: Batches, max_edges: int) -> Batches:
     """``vertex, component, size`` within each run of about ``max_edges`` edges."""
     while run := _take_rows(batches, max_edges):
-        vertices, src, dst = _encode(pa.Table.from_batches(run))
-        labels = _smallest_reachable(len(vertices), src, dst)
+        vertices, src, dst = encode(pa.Table.from_batches(run))
+        labels = smallest_reachable(len(vertices), src, dst)
         columns = [vertices, vertices.take(labels), np.bincount(labels)[labels]]
         yield pa.record_batch(columns, ["vertex", "component", "size"])
 
@@ -33,8 +40,8 @@ def label_components(batches: Batches, max_edges: int) -> Batches:
 def shortest_paths(batches: Batches) -> Batches:
     """``source, vertex, distance, paths`` in a component, from the ends marked as sources."""
     table = pa.Table.from_batches(batches)
-    vertices, src, dst = _encode(table)
-    graph = _Adjacency(len(vertices), src, dst)
+    vertices, src, dst = encode(table)
+    graph = Adjacency(len(vertices), src, dst)
     for sources in graph.in_batches(_marked(table, src, dst)):
         distance, paths, _ = graph.search(sources)
         origins = vertices.take(np.repeat(sources, graph.n))
@@ -47,9 +54,9 @@ def shortest_paths(batches: Batches) -> Batches:
 def edge_credits(batches: Batches) -> Batches:
     """A component's edges with the sum and the ``squares`` of the marked sources' ``credit``."""
     table = pa.Table.from_batches(batches)
-    vertices, src, dst = _encode(table)
+    vertices, src, dst = encode(table)
     credit, squares = np.zeros(len(src)), np.zeros(len(src))
-    for edges, flow in _Adjacency(len(vertices), src, dst).flows(_marked(table, src, dst)):
+    for edges, flow in Adjacency(len(vertices), src, dst).flows(_marked(table, src, dst)):
         np.add.at(credit, edges, flow)
         np.add.at(squares, edges, flow * flow)
     scored = table.select(["component", "src", "dst"]).append_column("credit", [credit])
@@ -66,63 +73,82 @@ def removal_order(batches: Batches) -> Batches:
     remaining parts then follow without a ``turn``, each part as a ``component`` of its own.
     """
     table = pa.Table.from_batches(batches).sort_by([("src", "ascending"), ("dst", "ascending")])
-    vertices, src, dst = _encode(table)
+    vertices, src, dst = encode(table)
     degree = np.zeros(len(vertices), np.int64)
     degree[src], degree[dst] = table["degree_src"].to_numpy(), table["degree_dst"].to_numpy()
     parts: list[tuple] = []
 
     def enqueue(edges: np.ndarray, scores: np.ndarray) -> None:
         if len(edges):
-            priority = -tie_key(scores.astype(np.float64))
-            top = priority.argmin()
-            heapq.heappush(parts, (priority[top], edges[top], top, edges, scores))
+            key, top = most_central(src[edges], dst[edges], scores)
+            heapq.heappush(parts, (-key, edges[top], top, edges, scores))
 
     alive = np.flatnonzero(table["alive"].to_numpy())
-    enqueue(alive, _Adjacency(len(vertices), src[alive], dst[alive]).betweenness())
-    removals, low = [], (-np.inf, 0)
+    enqueue(alive, Adjacency(len(vertices), src[alive], dst[alive]).betweenness())
+    removals, lows = [], []
     while parts:
         priority, edge, top, edges, scores = heapq.heappop(parts)
-        low, score = max(low, (priority, edge)), float(scores[top])
+        lows.append(max([*lows[-1:], (priority, edge)]))
+        score = float(scores[0, top])
         rest, scores = edges[edges != edge], _rescore(src[edges], dst[edges], scores, top)
-        labels = _smallest_reachable(len(vertices), src[rest], dst[rest])
+        labels = smallest_reachable(len(vertices), src[rest], dst[rest])
         left, right = labels == labels[src[edge]], labels == labels[dst[edge]]
         if left[dst[edge]]:
-            removals.append((edge, score, 0, 0, 0, *low))
+            removals.append((edge, score, 0, 0, 0))
             enqueue(rest, scores)
         else:
             cut = np.count_nonzero(left[src] & right[dst] | right[src] & left[dst])
-            removals.append((edge, score, cut, degree[left].sum(), degree[right].sum(), *low))
+            removals.append((edge, score, cut, degree[left].sum(), degree[right].sum()))
             for half in (left[src[rest]], right[src[rest]]):
-                enqueue(rest[half], scores[half])
+                enqueue(rest[half], scores[:, half])
             if sum(len(edges) > LARGE_PART for *_, edges, _ in parts) > 1:
                 break
 
-    def described(edges: np.ndarray, low_edges: np.ndarray, **columns: np.ndarray) -> pa.Table:
+    def described(edges: np.ndarray, lows: list[tuple], **columns: np.ndarray) -> pa.Table:
+        priorities, low_edges = zip(*lows)
         given = dict(zip(table.column_names, table.take(edges).columns))
-        lows = {f"low_{end}": table[end].take(low_edges) for end in ("src", "dst")}
-        return pa.table(given | lows | columns)
+        ends = {f"low_{end}": table[end].take(np.array(low_edges)) for end in ("src", "dst")}
+        return pa.table(given | ends | {"low_priority": pa.array(priorities, KEY)} | columns)
 
-    removed, *values, low_edges = map(np.array, zip(*removals))
-    names = "betweenness", "cut", "volume_1", "volume_2", "low_priority"
+    removed, *values = map(np.array, zip(*removals))
+    names = "betweenness", "cut", "volume_1", "volume_2"
     outcomes = dict(zip(names, values), turn=np.arange(len(removed)))
-    yield from described(removed, low_edges, **outcomes).to_batches()
+    yield from described(removed, lows, **outcomes).to_batches()
     if parts:
         alive = np.setdiff1d(alive, removed)
-        labels = _smallest_reachable(len(vertices), src[alive], dst[alive])
+        labels = smallest_reachable(len(vertices), src[alive], dst[alive])
         inside = np.flatnonzero(labels[src] == labels[dst])
         state = {name: np.ma.masked_all(len(inside), like.dtype) for name, like in outcomes.items()}
-        state["low_priority"], low_edges = (np.full(len(inside), value) for value in low)
         state.update(component=vertices.take(labels[src[inside]]), alive=np.isin(inside, alive))
-        yield from described(inside, low_edges, **state).to_batches()
+        yield from described(inside, lows[-1:] * len(inside), **state).to_batches()
+
+
+def most_central(src: np.ndarray, dst: np.ndarray, scores: np.ndarray) -> tuple[int, int]:
+    """The highest key among the edges of a connected part, and the first edge that has it.
+
+    ``scores`` holds their betweenness and a bound on its error. Edges that may win, and whose
+    key that error leaves open, are recounted.
+    """
+    score, error = scores * 10**TIE_DECIMALS
+    keys, highest = np.rint(score - error), np.rint(score + error)
+    if len(unsure := np.flatnonzero((highest >= keys.max()) & (keys < highest))):
+        graph = Adjacency.of(src, dst)
+        if len(unsure) == 1:
+            totals = graph.recount(graph.smaller_side(unsure[0]))
+        else:
+            totals = graph.recount(np.ones(graph.n, np.int64)) // 2
+        keys = np.array(list(map(int, keys)), object)
+        keys[unsure] = list(map(tie_key, totals[unsure]))
+    top = keys.argmax()
+    return int(keys[top]), top
 
 
-def tie_key(scores: np.ndarray) -> np.ndarray:
-    """The scores, rounded so that those which tie are equal."""
-    scale = np.take(TIE_SCALES, np.searchsorted(TIE_BOUNDS, scores))
-    return np.rint(scores * scale) / scale
+def tie_key(recounted: int) -> int:
+    """The key of a recounted score. One that lies exactly halfway rounds to the even key."""
+    return round(round(Fraction(recounted, RECOUNT_UNIT), _RECOUNT_DECIMALS) * 10**TIE_DECIMALS)
 
 
-class _Adjacency:
+class Adjacency:
     """Arcs sorted by their tail, for breadth-first searches from many sources at once.
 
     The state of source number ``s`` at vertex ``v`` lies in cell ``s * n + v``.
@@ -131,21 +157,27 @@ class _Adjacency:
     def __init__(self, n: int, src: np.ndarray, dst: np.ndarray):
         tails = np.concatenate([src, dst])
         order = tails.argsort(kind="stable")
-        self.n = n
+        self.n, self.src, self.dst = n, src, dst
         self.head = np.concatenate([dst, src])[order]
         self.edge = order % len(src)
         self.degree = np.bincount(tails, minlength=n)
         self.end = self.degree.cumsum()
 
+    @classmethod
+    def of(cls, src: np.ndarray, dst: np.ndarray) -> "Adjacency":
+        """The graph of these edges, with only their own vertices, numbered from 0."""
+        vertices, ends = np.unique(np.concatenate([src, dst]), return_inverse=True)
+        return cls(len(vertices), *ends.reshape(2, -1))
+
     def in_batches(self, sources: np.ndarray) -> Iterator[np.ndarray]:
         step = max(1, _SEARCH_CELLS // len(self.head))
         return (sources[start : start + step] for start in range(0, len(sources), step))
 
-    def search(self, sources: np.ndarray) -> tuple[np.ndarray, np.ndarray, list]:
+    def search(self, sources: np.ndarray, kind: type = float) -> tuple[np.ndarray, np.ndarray, list]:
         """Distances, path counts and, level by level, the arcs on shortest paths."""
         frontier = np.arange(len(sources)) * self.n + sources
         distance = np.full(len(sources) * self.n, -1, np.int32)
-        paths = np.zeros(len(distance))
+        paths = np.zeros(len(distance), kind)
         claim = np.empty(len(distance), np.int64)
         distance[frontier], paths[frontier] = 0, 1
         levels = []
@@ -176,50 +208,70 @@ class _Adjacency:
                 np.add.at(credit, parent, flow)
                 yield edges, flow
 
-    def credit(self, sources: np.ndarray) -> np.ndarray:
-        """Each edge's credit from all ``sources``, precise enough to be updated many times."""
-        totals = np.zeros(len(self.edge) // 2, np.longdouble)
-        for edges, flow in self.flows(sources):
-            np.add.at(totals, edges, flow.astype(np.longdouble))
+    def smaller_side(self, edge: int) -> np.ndarray:
+        """Marks the vertices nearer to one end of an edge. Every path over it has one end there."""
+        to_src, to_dst = self.search(np.array([self.src[edge], self.dst[edge]]))[0].reshape(2, -1)
+        return min(to_src < to_dst, to_dst < to_src, key=np.count_nonzero)
+
+    def credit(self, factors: np.ndarray, weights: np.ndarray | int = 1) -> np.ndarray:
+        """Each edge's share of all paths, each times its source's factor and its end's weight."""
+        totals = np.zeros(len(self.src), np.longdouble)
+        for loads, paths, levels in self._loaded(factors, weights, np.longdouble):
+            totals += self._passed_back(loads / np.maximum(paths, 1), paths, levels)
+        return totals
+
+    def error(self, credit: np.ndarray) -> np.ndarray:
+        """A bound on the rounding error of a credit.
+
+        Its terms have one sign, and each passes through at most ``n`` additions in each of two
+        path counts, on its way back, and in the total.
+        """
+        return np.abs(credit) * (4 * self.n * ROUNDING)
+
+    def recount(self, factors: np.ndarray, weights: np.ndarray | int = 1) -> np.ndarray:
+        """The credit for whole factors, times ``RECOUNT_UNIT``, in integers of any size."""
+        totals = np.zeros(len(self.src), object)
+        for loads, paths, levels in self._loaded(factors, weights, object):
+            most = paths.max()
+            per_path = loads * (RECOUNT_UNIT * most // paths)
+            totals += self._passed_back(per_path, paths, levels) // most
         return totals
 
     def betweenness(self) -> np.ndarray:
-        return self.credit(np.arange(self.n)) / 2
+        """Two rows: each edge's betweenness, and a bound on its error."""
+        credit = self.credit(np.full(self.n, 0.5))
+        return np.array([credit, self.error(credit)])
+
+    def _loaded(self, factors: np.ndarray, weights: np.ndarray | int, kind: type) -> Iterator[tuple]:
+        for sources in self.in_batches(np.flatnonzero(factors)):
+            loads = np.outer(factors[sources], weights * np.ones(self.n, np.int64))
+            yield loads.ravel().astype(kind), *self.search(sources, kind)[1:]
+
+    def _passed_back(self, per_path: np.ndarray, paths: np.ndarray, levels: list) -> np.ndarray:
+        totals = np.zeros(len(self.src), per_path.dtype)
+        for parent, child, edges in reversed(levels):
+            passed = per_path[child]
+            np.add.at(per_path, parent, passed)
+            np.add.at(totals, edges, passed * paths[parent])
+        return totals
 
 
 def _rescore(src: np.ndarray, dst: np.ndarray, scores: np.ndarray, removed: int) -> np.ndarray:
-    """The betweenness of a connected part's other edges once one is removed."""
+    """The betweenness of a connected part's other edges once one is removed, and its error."""
     if len(src) == 1:
-        return scores[:0]
-    vertices, ends = np.unique(np.concatenate([src, dst]), return_inverse=True)
-    src, dst = ends.reshape(2, -1)
-    kept = np.arange(len(src)) != removed
-    after = _Adjacency(len(vertices), src[kept], dst[kept])
+        return scores[:, :0]
+    before, kept = Adjacency.of(src, dst), np.arange(len(src)) != removed
+    after = Adjacency(before.n, before.src[kept], before.dst[kept])
     if after.n * len(src) > SMALL_PART:
-        # A path over the edge has one end nearer to each of its ends. So only the smaller
-        # of those two sides is searched again; for the spoke of a hub that is next to nothing.
-        before = _Adjacency(after.n, src, dst)
-        to_src, to_dst = before.search(np.array([src[removed], dst[removed]]))[0].reshape(2, -1)
-        side = min(np.flatnonzero(to_src < to_dst), np.flatnonzero(to_dst < to_src), key=len)
-        if 3 * len(side) < after.n:
-            return (scores - before.credit(side))[kept] + after.credit(side)
+        # Only one side of the edge is searched again; for the spoke of a hub that is one vertex.
+        side = before.smaller_side(removed)
+        if 3 * side.sum() < after.n:
+            (score, error), old, new = scores[:, kept], before.credit(side)[kept], after.credit(side)
+            return np.array([score - old + new, error + after.error(old + new) + 2 * ROUNDING * score])
     return after.betweenness()
 
 
-def _smallest_reachable(n: int, src: np.ndarray, dst: np.ndarray) -> np.ndarray:
-    """Hook every tree under its smallest neighbour and flatten, until no edge joins two."""
-    labels = np.arange(n)
-    while len(src):
-        np.minimum.at(labels, np.maximum(src, dst), np.minimum(src, dst))
-        while ((jumped := labels[labels]) != labels).any():
-            labels = jumped
-        src, dst = labels[src], labels[dst]
-        apart = src != dst
-        src, dst = src[apart], dst[apart]
-    return labels
-
-
-def _encode(edges: pa.Table) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+def encode(edges: pa.Table) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """The sorted vertices, and both ends of each edge as positions among them."""
     ends = pa.chunked_array(edges["src"].chunks + edges["dst"].chunks)
     vertices = ends.unique().sort()

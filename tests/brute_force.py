@@ -71,6 +71,21 @@ def betweenness(edges: list[tuple]) -> dict[tuple, Fraction]:
     return scores
 
 
+def betweenness_by_levels(edges: list[tuple]) -> dict[tuple, Fraction]:
+    """The same for larger graphs: from each source, credit goes back level by level."""
+    paths, scores = shortest_paths(edges), dict.fromkeys(edges, Fraction(0))
+    for source in {source for source, _ in paths}:
+        arcs = [(*ends, edge) for edge in edges for ends in (edge, edge[::-1])]
+        arcs = [(paths[source, b], a, b, edge) for a, b, edge in arcs if (source, a) in paths]
+        beyond = Counter()
+        for (distance, n), a, b, edge in sorted(arcs, reverse=True):
+            if paths[source, a][0] < distance:
+                flow = Fraction(paths[source, a][1], n) * (beyond[b] + Fraction(1, 2))
+                beyond[a] += flow
+                scores[edge] += flow
+    return scores
+
+
 def components(edges: list[tuple], vertices: set = frozenset()) -> dict:
     """The smallest vertex that each vertex can reach."""
     groups = {v: {v} for v in {*vertices, *(end for edge in edges for end in edge)}}
@@ -89,11 +104,11 @@ def modularity(edges: list[tuple], community: dict, counted: list[tuple] | None
     return Fraction(inside, m) - sum(Fraction(volume, 2 * m) ** 2 for volume in volumes.values())
 
 
-def removals(edges: list[tuple]) -> list[tuple[tuple, Fraction]]:
+def removals(edges: list[tuple], score=betweenness) -> list[tuple[tuple, Fraction]]:
     """Edges with their scores in the order of removal, rescoring the whole graph each time."""
     left, order = list(edges), []
     while left:
-        scores = betweenness(left)
+        scores = score(left)
         edge = min(left, key=lambda edge: (-round(scores[edge], 9), edge))
         order.append((edge, scores[edge]))
         left.remove(edge)

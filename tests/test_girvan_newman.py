@@ -1,14 +1,19 @@
 import random
-from collections import Counter
+from collections import Counter, defaultdict
+from fractions import Fraction
+from functools import cache
 from itertools import combinations, pairwise
 from unittest.mock import Mock
 
 import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
-from footfall.operators.graph import girvan_newman, kernels
+from footfall.operators.graph import girvan_newman, kernels, rescoring
+from footfall.operators.graph.block_kernels import biconnected_blocks
 from footfall.operators.graph.components import SplitGraph
-from footfall.operators.graph.girvan_newman import INNER_EDGES, RemovalLog, tie_key
+from footfall.operators.graph.girvan_newman import INNER_EDGES, RemovalLog
 from footfall.plans import graph as plans
 from footfall.plans.graph_sql import USER_GRAPH_EDGES
 from footfall.plans.itemsets_sql import VISITS
@@ -69,10 +74,108 @@ def test_separate_components_interleave_as_in_one_global_run(spark, monkeypatch,
         assert_same_rows(log.best_communities(inner), expected_communities(removals, inner))
 
 
-def test_tasks_and_distributed_passes_see_the_same_ties(spark):
-    exact = np.array([10.0**power * share for power in range(14) for share in (1, 1 / 3, 22 / 7)])
-    noisy = frame(spark, zip((exact * (1 + 4e-16)).tolist()), "score double")
-    assert rows_of(noisy.selectExpr(tie_key("score"))) == list(zip(kernels.tie_key(exact)))
+@pytest.mark.parametrize(
+    ("scores", "key", "top"),
+    [
+        ([20000.000000001, 20000.000000004], 20000_000000004, 1),
+        ([20000.0000000006, 20000.0000000014], 20000_000000001, 0),
+    ],
+)
+def test_large_scores_tie_only_if_nine_decimals_agree(scores, key, top):
+    bounded = np.array([scores, [1e-11, 1e-11]], np.longdouble)
+    assert kernels.most_central(np.array([0, 1]), np.array([1, 2]), bounded) == (key, top)
+
+
+def diamonds(n: int) -> list[tuple]:
+    """A chain with ``2**n`` shortest paths from end to end, closed by one more such path."""
+    chain = [(3 * k + a, 3 * k + b) for k in range(n) for a, b in [(0, 1), (0, 2), (1, 3), (2, 3)]]
+    return [*chain, *pairwise(range(3 * n, 5 * n)), (0, 5 * n - 1)]
+
+
+def test_errors_are_bounded_and_recounts_exact_beyond_64_bits_of_paths():
+    edges = diamonds(66)
+    exact = list(brute_force.betweenness_by_levels(edges).values())
+    graph = kernels.Adjacency.of(*np.array(edges).T)
+    for true, (score, error) in zip(exact, graph.betweenness().T):
+        assert abs(Fraction(*score.as_integer_ratio()) - true) <= float(error)
+    recounted = graph.recount(np.ones(graph.n, int)) // 2
+    assert list(map(kernels.tie_key, recounted)) == [round(true * 10**9) for true in exact]
+
+
+@settings(max_examples=200)
+@given(st.randoms(use_true_random=False), st.integers(2, 12), st.integers(0, 5))
+def test_weighted_blocks_have_the_scores_of_the_whole_graph(rng, n, n_chords):
+    names = rng.sample(range(n), n)
+    tree = [(names[rng.randrange(k)], names[k]) for k in range(1, n)]
+    edges = list({tuple(sorted(e)) for e in tree + [rng.sample(names, 2) for _ in range(n_chords)]})
+    exact = brute_force.betweenness(edges)
+    assert exact == brute_force.betweenness_by_levels(edges)
+    ends = np.array(edges).T
+    blocks, weights = biconnected_blocks(n, *ends)
+    for inside in blocks == np.unique(blocks)[:, None]:
+        graph = kernels.Adjacency.of(*ends[:, inside])
+        own = np.zeros(graph.n, int)
+        own[[graph.src, graph.dst]] = weights[:, inside]
+        assert graph.credit(own / 2, own) == pytest.approx(np.array([*exact.values()], float)[inside])
+        for vertex in range(graph.n):
+            rest = [edge for edge in zip(graph.src, graph.dst) if vertex not in edge]
+            assert len({*brute_force.components(rest, {*range(graph.n)} - {vertex}).values()}) == 1
+
+
+@pytest.fixture(scope="module")
+def heavy_removals() -> list[tuple]:
+    """Two stars that a grid joins, so that scores pass 10,000, tie, and are no whole numbers."""
+    grid = ["abc", "def", "ghi"]
+    edges = [edge for line in [*grid, *zip(*grid)] for edge in pairwise(line)]
+    edges += [(hub, f"{hub}{n}") for hub in "ai" for n in range(142)]
+
+    @cache
+    def of_part(part: tuple) -> dict:
+        if len(part) > 1 and set.intersection(*map(set, part)):
+            return dict.fromkeys(part, Fraction(len(part)))
+        return brute_force.betweenness_by_levels(list(part))
+
+    def by_parts(left: list[tuple]) -> dict:
+        labels, parts = brute_force.components(left), defaultdict(list)
+        for edge in left:
+            parts[labels[edge[0]]].append(edge)
+        return {e: score for part in parts.values() for e, score in of_part(tuple(part)).items()}
+
+    removals = brute_force.removals(edges, by_parts)
+    assert removals[0][1] > 10_000 and removals[0][1].denominator > 2
+    return removals
+
+
+@pytest.mark.parametrize("rounding", [kernels.ROUNDING, 1e-7], ids=["bounded", "recounted"])
+@pytest.mark.parametrize("max_piece_edges", [1000, 200], ids=["in a task", "distributed"])
+def test_large_scores_equal_exact_fractions(
+    spark, monkeypatch, heavy_removals, max_piece_edges, rounding
+):
+    monkeypatch.setattr(kernels, "ROUNDING", rounding)
+    monkeypatch.setattr(rescoring, "TASK_WORK", 40)
+    log = log_of(spark, [edge for edge, _ in heavy_removals], max_piece_edges=max_piece_edges)
+    assert_same_rows(log.entries(), expected_entries(heavy_removals))
+
+
+def test_a_pass_searches_only_the_block_that_lost_an_edge(spark):
+    edges, scores = [tuple(edge) for edge in "ab bc cd ad ac de ef fg eg gh".split()], None
+    for lost, searches in [(None, [3, 4]), (("a", "c"), [4]), (("g", "h"), [1, 1])]:
+        edges = [edge for edge in edges if edge != lost]
+        rows = [("a", len(edges), *edge) for edge in edges]
+        piece = frame(spark, rows, "component string, n_edges bigint, src string, dst string")
+        scores = rescoring.rescored(piece, scores)
+        expected = [(*edge, float(score)) for edge, score in brute_force.betweenness(edges).items()]
+        assert_same_rows(scores.selectExpr("src", "dst", "double(score)"), expected)
+        searched = set(rows_of(scores.where("n_sources > 0").select("n_sources", "block")))
+        assert sorted(n_sources for n_sources, _ in searched) == searches
+
+
+def test_a_piece_too_large_to_cut_is_recounted_by_joins(spark, monkeypatch):
+    monkeypatch.setattr(rescoring, "JOIN_ROUNDING", 0.01)
+    edges = [(a, b) for a in "ab" for b in "xyz"]
+    graph = SplitGraph.of(frame(spark, edges, "src string, dst string"))
+    top = rescoring.most_central(rescoring.rescored(graph.edges, max_task_edges=5))
+    assert_same_rows(top, [("a", "a", "x", 7 / 3, 2_333_333_333)])
 
 
 def test_pieces_too_large_for_a_task_lose_edges_in_distributed_passes(spark):
