@@ -8,7 +8,7 @@ from footfall.operators.joins import lookup, union_all
 from footfall.operators.ranking import with_position
 from footfall.scratch import materialize
 from footfall.sources.files import write_small_file
-from footfall.sources.writers import write_csv, write_fragments, write_lines
+from footfall.sources.writers import joined_chunks, write_csv, write_fragments, write_lines
 
 # Header lines and section titles, as the readers of these reports expect them.
 STATE_HEADER = "state,stars"
@@ -91,8 +91,9 @@ def write_itemset_report(candidates: DataFrame, frequent: DataFrame, path: str)
         .when(F.col("section") == CANDIDATES, f"{CANDIDATES}:\n")
         .otherwise(f"\n\n{FREQUENT}:\n")
     )
-    text = F.concat(lead, quoted_tuple("itemset"))
-    write_fragments(_sections(candidates, frequent), path, text, _ITEMSET_LINE, ["itemset"], ")")
+    entries = _sections(candidates, frequent)
+    chunks = joined_chunks(entries, quoted_tuple("itemset"), _ITEMSET_LINE, ["itemset"], ",")
+    write_fragments(chunks, path, F.concat(lead, "text"), _ITEMSET_LINE, ["chunk"], ")")
 
     # A section without entries has no row to carry its title.
     if frequent.isEmpty():

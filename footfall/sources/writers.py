@@ -21,6 +21,8 @@ VERBATIM_CSV = {
 }
 UNQUOTED_CSV = {**VERBATIM_CSV, "quote": ""}
 
+CHUNK_ROWS = 10_000
+
 
 def write_csv(
     df: DataFrame, path: str, header: str, order: Ordering, *, quoted: bool = False
@@ -39,6 +41,21 @@ def write_lines(df: DataFrame, path: str, line: Column | str, order: Ordering) -
     df.orderBy(*order).select(line).write.text(path)
 
 
+def joined_chunks(
+    df: DataFrame, text: Column, line: Sequence[str], order: Ordering, separator: str
+) -> DataFrame:
+    """The columns ``line``, a rising ``chunk`` number, and the joined ``text`` of its rows.
+
+    All tasks share the sorting and the joining of a long line, range by range, so whoever writes
+    the line only has to put a few chunks one after another.
+    """
+    ranges = df.repartitionByRange(*line, *order).sortWithinPartitions(*line, *order)
+    placed = ranges.select(*line, F.monotonically_increasing_id().alias("place"), text.alias("text"))
+    in_order = F.sort_array(F.collect_list(F.struct("place", "text"))).text
+    chunks = placed.groupBy(*line, F.expr(f"place div {CHUNK_ROWS} AS chunk"))
+    return chunks.agg(F.array_join(in_order, separator).alias("text"))
+
+
 def write_fragments(
     df: DataFrame, path: str, text: Column, line: Sequence[str], order: Ordering, ending: str
 ) -> None:
