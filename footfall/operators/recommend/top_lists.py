@@ -45,15 +45,7 @@ def similar_lists(raters: DataFrame, users: DataFrame, k: int) -> DataFrame:
     unsettled = lookup(last_offered, lists.where(f"rank = {k}"), "user_id", "left").where(
         "score IS NULL OR similarity > score OR similarity = score AND neighbour < business_id"
     )
-    # The user's own ratings lead only to businesses that cannot be listed.
-    others = lookup(unsettled.select("user_id", "id"), raters, "id").where("element <> user_id")
-    overlaps = (
-        lookup(others, raters.withColumnRenamed("id", "id_2"), "element")
-        .groupBy("user_id", F.col("id").alias("id_1"), "id_2")
-        .agg(F.count("*").alias("common"))
-    )
-    sizes = raters.groupBy("id").agg(F.count("*").alias("size"))
-    further = describe_pairs(overlaps, sizes).selectExpr("user_id", "id_2", JACCARD)
+    further = _from_all_overlaps(materialize(unsettled.select("user_id", "id")), raters, k)
     return _best_unrated(lists.drop("rank").union(further), raters, k)
 
 
@@ -80,6 +72,30 @@ def hit_rates(lists: DataFrame, targets: DataFrame) -> DataFrame:
     ).withColumn("n_businesses", lists.agg(F.count_distinct("business_id")).scalar())
 
 
+def _from_all_overlaps(unsettled: DataFrame, raters: DataFrame, k: int) -> DataFrame:
+    """``user_id, business_id, score``: enough of the nearest to each user's business ``id``.
+
+    A business is ranked against all others once, however many users need that.
+    """
+    wanted = unsettled.groupBy("id").agg(F.expr("if(count(*) = 1, max(user_id), NULL) AS sole"))
+    # A user's own ratings lead only to businesses that cannot be listed for them.
+    others = lookup(raters, wanted, "id").where("NOT element <=> sole")
+    overlaps = (
+        lookup(others, raters.withColumnRenamed("id", "id_2"), "element")
+        .groupBy(F.col("id").alias("id_1"), "id_2")
+        .agg(F.count("*").alias("common"))
+    )
+    sizes = raters.groupBy("id").agg(F.count("*").alias("size"))
+    scored = describe_pairs(overlaps, sizes).selectExpr("id_1 AS id", "id_2", f"{JACCARD} AS score")
+    scored = materialize(scored)
+    ranking = with_position(scored, [F.desc("score"), "id_2"], "place", by=["id"])
+    n_rated = _rated_by(raters, unsettled).groupBy("user_id").agg(F.count("*").alias("n_rated"))
+    sized = lookup(lookup(unsettled, n_rated, "user_id"), scored.groupBy("id").count(), "id")
+    places = F.expr(f"explode(sequence(1, least(n_rated + {k}, count)))")
+    drawn = lookup(sized.withColumn("place", places), ranking, ["id", "place"])
+    return drawn.select("user_id", "id_2", "score")
+
+
 def _rated_by(raters: DataFrame, users: DataFrame) -> DataFrame:
     rated = raters.withColumnRenamed("element", "user_id")
     return lookup(rated, users.select("user_id").distinct(), "user_id", "semi")
