@@ -26,12 +26,14 @@ JOBS = [
     recommend.train_factors,
     recommend.update_factors,
     recommend.predict_from_factors,
+    recommend.keep_dense_ratings,
     graph.link_users,
     graph.report_components,
     graph.score_links,
     graph.estimate_link_scores,
     graph.detect_communities,
     graph.detect_large_communities,
+    graph.detect_overlapping_communities,
     streams.follow_profile,
     streams.follow_state_averages,
     streams.follow_daily_counts,

@@ -10,6 +10,7 @@ from footfall.operators.graph.components import SplitGraph, linked_groups
 from footfall.operators.graph.girvan_newman import INNER_EDGES, RemovalLog
 from footfall.operators.graph.louvain import louvain_communities
 from footfall.operators.graph.structure import cooccurrence_edges
+from footfall.operators.graph.triangles import triangle_communities
 from footfall.operators.overlap import Threshold
 from footfall.operators.sets import memberships
 from footfall.scratch import materialize
@@ -64,6 +65,15 @@ def detect_large_communities(
     return write_table(membership.withColumnRenamed("vertex", "user_id"), table)
 
 
+def detect_overlapping_communities(
+    spark: SparkSession, threshold: int, interactions: str, table: str
+) -> DataFrame:
+    """Store the members of each group of adjoining triangles; a user may be in several."""
+    members = triangle_communities(_edges(spark, threshold, interactions))
+    names = "name.src AS community_1", "name.dst AS community_2", "vertex AS user_id"
+    return write_table(members.selectExpr(*names, *members.columns[2:]), table)
+
+
 def report_components(
     spark: SparkSession, threshold: int, interactions: str, output: str
 ) -> DataFrame:

@@ -3,12 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.operators.recommend.blend import blended_predictions
+from footfall.operators.recommend.density import rating_core
 from footfall.operators.recommend.factors import FactorModel, FactorTrainer
 from footfall.operators.recommend.fold_in import fold_in
 from footfall.operators.recommend.methods import METHODS
 from footfall.operators.recommend.ratings import fill_cold_starts
 from footfall.sources import reports
 from footfall.sources.readers import read_ratings, read_requests
+from footfall.sources.tables import write_table
 
 CASES = {1: "latent_factor", 2: "user_based", 3: "item_based"}
 
@@ -62,6 +64,11 @@ def predict_from_factors(spark: SparkSession, model: str, test: str, output: str
     return _publish(FactorModel.load(spark, model).predict(read_requests(spark, test)), output)
 
 
+def keep_dense_ratings(spark: SparkSession, min_ratings: int, train: str, table: str) -> DataFrame:
+    """Store the ratings that remain if every user and business must keep a number of them."""
+    return write_table(rating_core(read_ratings(spark, train), min_ratings), table)
+
+
 def _publish(predictions: DataFrame, output: str) -> DataFrame:
     filled = fill_cold_starts(predictions)
     reports.write_predictions(filled, output)

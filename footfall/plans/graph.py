@@ -130,6 +130,11 @@ def large_graph_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     return louvain_communities(_edges(spark, data_dir, LOOSE)).withColumnsRenamed(_AS_USERS)
 
 
+def overlapping_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of adjoining triangles in the loose graph, and the users who are in several."""
+    return jobs.detect_overlapping_communities(spark, LOOSE, *_paths(spark, data_dir))
+
+
 def _paths(spark: SparkSession, data_dir: str) -> list[str]:
     return job_paths(spark, data_dir, "interactions")
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from footfall.jobs import recommend as jobs
 from footfall.operators.concurrency import side_by_side
 from footfall.operators.joins import union_all
-from footfall.operators.recommend import blend, pearson, ratings, top_lists
+from footfall.operators.recommend import blend, density, pearson, ratings, top_lists
 from footfall.operators.recommend.factors import FactorTrainer, search_parameters
 from footfall.operators.recommend.methods import METHODS
 from footfall.operators.recommend.neighbourhood import NeighbourhoodModel
@@ -127,6 +127,11 @@ def rating_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return ratings.rating_profiles(_train(spark, data_dir))
 
 
+def rating_core_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The highest minimum of ratings for all at which each user and business remains."""
+    return density.rating_core_numbers(_train(spark, data_dir))
+
+
 def user_pearson_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlations between users who rated at least two of the same businesses."""
     return _weights(spark, data_dir, "user")

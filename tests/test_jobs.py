@@ -1,17 +1,20 @@
 """The jobs from file to file, through the command line. All inputs are made up."""
 
 import json
+from itertools import combinations
 from pathlib import Path
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from footfall.cli import main
 from footfall.functions.layouts import plain_number
 from footfall.jobs.ingest import rating_table
+from footfall.sources import writers
 from footfall.sources.raw_lines import LINE_COLUMNS
 from footfall.sources.readers import read_ratings
-from footfall.sources.reports import write_communities
+from footfall.sources.reports import write_communities, write_itemset_report
 from footfall.sources.state_export import current_edition, read_state_ratings
 from tests.helpers import assert_same_rows, frame, rows_of, spark_settings, text_of
 
@@ -248,6 +251,38 @@ def test_no_line_of_itemsets_is_cut_across_part_files(spark, work):
     assert list(filter(None, lines_of_parts(work.out))) == list(filter(None, whole_lines))
 
 
+def test_long_lines_of_itemsets_are_put_together_from_chunks(spark, work, monkeypatch):
+    monkeypatch.setattr(writers, "CHUNK_ROWS", 50)
+    ids = sorted(["a ", "a'", "a(", "é", "ｚ", "\U0001f601", *map(str, range(20))])
+    levels = [list(combinations(ids, size)) for size in (1, 2, 3)]
+    rows = [(list(itemset), len(itemset)) for level in levels for itemset in reversed(level)]
+    itemsets = frame(spark, rows, "itemset array<string>, size int").repartition(5)
+    with spark_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        write_itemset_report(itemsets, itemsets.where("size < 3"), str(work.out))
+    lines = [",".join("('" + "', '".join(itemset) + "')" for itemset in level) for level in levels]
+    assert text_of(work.out) == "Candidates:\n{}\n\nFrequent Itemsets:\n{}".format(
+        "\n\n".join(lines), "\n\n".join(lines[:2])
+    )
+    assert set(lines) < set(lines_of_parts(work.out))
+
+
+def test_one_line_is_sorted_and_joined_by_many_tasks(spark):
+    rows = spark.range(100_000).selectExpr("0 AS line", "id")
+    with spark_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        chunks = writers.joined_chunks(rows, F.col("id").cast("string"), ["line"], ["id"], ",")
+        _, numbers, texts = zip(*sorted(rows_of(chunks)))
+    assert ",".join(texts) == ",".join(map(str, range(100_000)))
+    sorting_tasks = {(number + 1) * writers.CHUNK_ROWS >> 33 for number in numbers}
+    assert len(sorting_tasks) == 8 and len(texts) < 30
+
+
+def test_thinly_rated_users_and_businesses_are_peeled_off(spark, work):
+    train = work.csv("train.csv", f"{RATINGS} E,x,2 E,w,3 F,w,1 F,w,2")
+    work.run("keep-dense-ratings", 2, train, work.out)
+    expected = [(*row.split(",")[:2], float(row[-1])) for row in RATINGS.split()]
+    assert_same_rows(spark.read.parquet(str(work.out)), expected)
+
+
 def test_large_scores_are_written_without_an_exponent(spark):
     scores = [0.5, 9999999.5, 1e7, 123456789.125, 2e15]
     texts = frame(spark, zip(scores), "score double").select(plain_number("score"))
