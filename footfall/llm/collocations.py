@@ -31,10 +31,10 @@ UNDETERMINED = "und"
 # The first ranks are broadcast up to this size. Blocks get any further ones by a join.
 HEAD_BYTES = 32 << 20
 # A task adds up the counts from at most about this many places in the text.
-TASK_PLACES = 16_000_000
+TASK_PLACES = 8_000_000
 
 _WORD_BLOCK = "terms array<struct<lang: string, word: string, count: long>>, ids binary"
-# With several shares of tiles for each task, their hashes deal them out evenly.
+# A task gets several shares of the pairs, which evens out its load, and holds one at a time.
 _SHARES_PER_TASK = 4
 
 
@@ -150,9 +150,9 @@ def _frequent_pairs(blocks: DataFrame, n_places: int, min_count: int) -> DataFra
     count = partial(pair_tiles.partial_counts, n_shares=_SHARES_PER_TASK * tasks)
     add_up = partial(pair_tiles.frequent_cells, min_count=min_count)
     return (
-        blocks.mapInArrow(count, "tile long, share long, entries binary")
-        .repartition(tasks, "tile", "share")
-        .sortWithinPartitions("tile")
+        blocks.mapInArrow(count, "share long, entries binary")
+        .repartition(tasks, "share")
+        .sortWithinPartitions("share")
         .mapInArrow(add_up, "tile long, cell int, count long")
     )
 

@@ -5,14 +5,15 @@ frequent ones, so the first tiles are dense and are counted by direct address. T
 kept as sorted lists of cells.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 
-from footfall.llm.kernels.arrays import mix, regrouped, unpack_ids
+from footfall.llm.kernels.arrays import GOLDEN, mix, pack_ids, unpack_ids
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -22,10 +23,8 @@ CELL_BITS = 2 * SIDE_BITS
 COLUMN_BITS = 32
 # A tile is counted by direct address from this many entries on.
 DENSE_ENTRIES = 1 << (CELL_BITS - 4)
-# A task adds up about this much of its partial counts at a time.
-MERGE_BYTES = 8 << 20
-
-_ENTRY = np.dtype([("cell", "<u4"), ("count", "<u4")])
+# Partial counts are added to their totals once this many have arrived.
+MERGE_ENTRIES = 1 << 19
 
 
 def adjacent_pairs(ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -57,43 +56,40 @@ def tally(tiles: np.ndarray, cells: np.ndarray, counts: np.ndarray) -> list[np.n
 
 
 def partial_counts(batches: Batches, n_shares: int) -> Batches:
-    """``tile, share, entries``: the cells and counts of each block's pairs.
+    """``share, entries``: each block's counted pairs, dealt out by their hashes and packed.
 
-    The ranks of the n-th row or column of tiles make up at most one n-th of all ranks in the
-    text. So its tiles are dealt by cell into one n-th of ``n_shares``, and none stays hot.
+    A dense tile is thus spread over all shares, and the many sparse tiles need no rows of their
+    own: a block gives at most ``n_shares`` rows, however large the matrix is.
     """
     for batch in batches:
         for packed in batch["ids"]:
             _, tiles, cells = adjacent_pairs(unpack_ids(packed.as_py()))
-            tiles, cells, counts = tally(tiles, cells, np.ones(len(cells), np.int32))
-            place = np.maximum(tiles >> COLUMN_BITS, tiles % (1 << COLUMN_BITS)) + 1
-            shares = mix(cells.astype(np.uint64)).view(np.int64) % -(-n_shares // place)
-            keys = np.cumsum(np.diff(tiles, prepend=-1) != 0) * n_shares + shares
-            order = keys.argsort(kind="stable")
-            firsts = np.flatnonzero(np.diff(keys[order], prepend=-1))
-            entries = np.rec.fromarrays([cells[order], counts[order]], dtype=_ENTRY)
-            bounds = (np.append(firsts, len(order)) * _ENTRY.itemsize).astype(np.int32)
-            buffers = [None, pa.py_buffer(bounds), pa.py_buffer(entries.tobytes())]
-            lists = pa.Array.from_buffers(pa.binary(), len(firsts), buffers)
-            columns = [tiles[order[firsts]], shares[order[firsts]], lists]
-            yield pa.record_batch(columns, ["tile", "share", "entries"])
+            entries = np.stack(tally(tiles, cells, np.ones(len(cells), np.int32)))
+            tiles, cells, _ = entries.view(np.uint64)
+            shares = (mix(tiles * GOLDEN + cells) % n_shares).astype(np.min_scalar_type(n_shares))
+            order = shares.argsort(kind="stable")
+            used, firsts = np.unique(shares[order], return_index=True)
+            lists = [pack_ids(entries[:, dealt].ravel()) for dealt in np.split(order, firsts)[1:]]
+            columns = [used.astype(np.int64), pa.array(lists, pa.binary())]
+            yield pa.record_batch(columns, ["share", "entries"])
 
 
 def frequent_cells(batches: Batches, min_count: int) -> Batches:
-    """``tile, cell, count`` from partial counts sorted by tile, of which one stays in memory."""
-
-    def frequent(columns: list[np.ndarray], finished: np.ndarray | bool) -> pa.RecordBatch:
-        kept = finished & (columns[-1] >= min_count)
-        return pa.record_batch([column[kept] for column in columns], ["tile", "cell", "count"])
-
-    unfinished = [np.empty(0, kind) for kind in (np.int64, np.int32, np.int64)]
-    for rows in regrouped(batches, "entries", MERGE_BYTES):
-        entries = np.frombuffer(b"".join(rows["entries"].to_numpy()), _ENTRY)
-        lengths = pc.binary_length(rows["entries"]).to_numpy() // _ENTRY.itemsize
-        tiles = np.repeat(rows["tile"].to_numpy(), lengths)
-        arrived = tiles, entries["cell"].astype(np.int32), entries["count"]
-        totals = tally(*map(np.append, unfinished, arrived))
-        finished = totals[0] != tiles[-1]
-        yield frequent(totals, finished)
-        unfinished = [column[~finished] for column in totals]
-    yield frequent(unfinished, True)
+    """``tile, cell, count`` from partial counts sorted by share, of which one is in memory."""
+    rows = (row for batch in batches for row in zip(batch["share"].to_pylist(), batch["entries"]))
+    for _, share in groupby(rows, itemgetter(0)):
+        lists = (unpack_ids(entries.as_py()).reshape(3, -1) for _, entries in share)
+        totals = _added_up(lists)
+        tiles, cells, counts = totals[:, totals[-1] >= min_count]
+        yield pa.record_batch([tiles, cells.astype(np.int32), counts], ["tile", "cell", "count"])
+
+
+def _added_up(lists: Iterable[np.ndarray]) -> np.ndarray:
+    """The totals of several lists, each with a row of tiles, one of cells and one of counts."""
+    pending, arrived = [], 0
+    for entries in lists:
+        if arrived >= MERGE_ENTRIES:
+            pending, arrived = [np.stack(tally(*np.hstack(pending)))], 0
+        pending.append(entries)
+        arrived += entries.shape[1]
+    return np.stack(tally(*np.hstack(pending)))

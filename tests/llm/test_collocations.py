@@ -95,14 +95,14 @@ def test_scores_are_exact_beyond_64_bits(spark):
 @pytest.mark.parametrize("dense_entries", [1, 500, 10**9], ids=["dense", "mixed", "sparse"])
 def test_tiles_count_every_pair_once(monkeypatch, dense_entries):
     monkeypatch.setattr(pair_tiles, "DENSE_ENTRIES", dense_entries)
-    monkeypatch.setattr(pair_tiles, "MERGE_BYTES", 4000)
+    monkeypatch.setattr(pair_tiles, "MERGE_ENTRIES", 20)
     ranks = np.array([0, 1, 2, 3, 1023, 1024, 1025, 5000, 2**40 + 5])
     blocks = ranks[np.minimum(np.random.default_rng(0).zipf(1.3, (6, 3000)) - 1, len(ranks) - 1)]
     batch = pa.record_batch([[pack_ids(block) for block in blocks]], ["ids"])
     partial = pa.Table.from_batches(pair_tiles.partial_counts([batch], n_shares=6))
     found = []
     for task in range(2):
-        own = partial.filter(partial["share"].to_numpy() % 2 == task).sort_by("tile")
+        own = partial.filter(partial["share"].to_numpy() % 2 == task).sort_by("share")
         found += rows_of(pa.Table.from_batches(pair_tiles.frequent_cells(own.to_batches(7), 20)))
     pairs = Counter(pair for block in blocks.tolist() for pair in zip(block, block[1:]))
     assert sorted(found) == sorted(
@@ -115,10 +115,16 @@ def test_tiles_count_every_pair_once(monkeypatch, dense_entries):
 def test_the_hottest_tile_is_dealt_out_evenly():
     ranks = np.minimum(np.random.default_rng(0).zipf(1.2, 200_000), 1000)
     batches = pair_tiles.partial_counts([pa.record_batch([[pack_ids(ranks)]], ["ids"])], 16)
-    sizes = [len(entries) for _, _, entries in rows_of(pa.Table.from_batches(batches))]
+    sizes = [len(entries) for _, entries in rows_of(pa.Table.from_batches(batches))]
     assert len(sizes) == 16 and max(sizes) < 1.2 * min(sizes)
 
 
+def test_sparse_tiles_share_their_rows():
+    ranks = np.random.default_rng(0).integers(1, 10**7, 100_000)
+    batches = pair_tiles.partial_counts([pa.record_batch([[pack_ids(ranks)]], ["ids"])], 16)
+    assert sum(map(len, batches)) == 16
+
+
 def test_meaningless_bounds_are_refused(spark):
     with pytest.raises(ValueError):
         frequent_phrases(frame(spark, [], "lang string, text string"), min_count=0)
