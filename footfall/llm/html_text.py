@@ -1,29 +1,43 @@
 """Turn web pages into the text that a reader sees, with its layout.
 
-A tree is built with the tags that HTML implies, so unclosed paragraphs, items and cells end
-where a browser ends them. It is then written out by these rules:
+A tree is built with the tags that HTML implies, so unclosed paragraphs, items and cells and
+misnested formatting end where a browser ends them. It is then written out by these rules:
 
 - Blocks start a new line. Paragraphs, headings, lists and tables have a blank line around them.
-- List items get ``- `` or their number, and nested lists and quotations are indented.
-- Table cells are padded into columns, following ``colspan`` and ``rowspan``.
+- List items get ``- `` or their number, following ``start``, ``reversed``, ``type`` and ``value``.
+  Nested lists and quotations are indented.
+- Table cells are padded into columns, following ``colspan`` and ``rowspan``, in tables of any size
+  and at any depth.
 - White space collapses, except in preformatted text.
-- Scripts, styles, titles, templates, comments and fallback content are left out, and so is
-  whatever ``hidden``, ``display`` or ``visibility`` hides. Styles come from the attribute and
-  from the page's own rules for single classes and ids; linked style sheets are not fetched.
+- Scripts, styles, titles, templates, comments, fallback content and the bodies of closed
+  ``details`` are left out, and so is whatever ``hidden``, ``display`` or ``visibility`` hides.
+  Styles come from the attribute and from the page's own rules. Linked style sheets are not
+  fetched, and scripts are not run.
 
 Menus, adverts and footers are visible, so they stay.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from footfall.llm.columns import map_texts
-from footfall.llm.kernels.html_layout import PageRenderer
+from footfall.llm.kernels.html_layout import MEASURE, PageRenderer
 
 
-def with_visible_text(pages: DataFrame, html: str = "html", output: str = "text") -> DataFrame:
+def with_visible_text(
+    pages: DataFrame, html: str = "html", output: str = "text", measure: int | None = MEASURE
+) -> DataFrame:
     """Add the visible text of each whole page, without a shuffle.
 
-    Null and empty pages give an empty text, and pages that are cut off give the text before the
-    cut. Every row stays, and a column named ``output`` is replaced.
+    ``measure`` stands for the width of a window, and affects white space only. A cell with another
+    to its right wraps inside its column at that many characters, and margins grow no wider than
+    that. With None, nothing wraps and margins are unlimited, so padding may far exceed the page.
+
+    Null and empty pages give an empty text, pages that are cut off give the text before the cut,
+    and very long or deep ones are read whole. Every row stays, repeated ones too, and an empty
+    table stays empty. A column named ``output`` is replaced.
     """
-    return pages.withColumn(output, map_texts(PageRenderer, "string", html))
+    if measure is not None and measure < 2:
+        raise ValueError("The measure must be at least 2, the width of a wide character.")
+    return pages.withColumn(output, map_texts(partial(PageRenderer, measure), "string", html))

@@ -1,12 +1,13 @@
 """Lay out the visible part of an HTML tree as plain text."""
 
+import math
 import re
 from collections.abc import Iterator
-from itertools import accumulate, count, repeat
+from dataclasses import dataclass
+from string import ascii_lowercase
 from typing import NamedTuple
-from unicodedata import combining, east_asian_width
 
-from footfall.llm.kernels.html_style import StyleSheet
+from footfall.llm.kernels.html_style import apply_styles
 from footfall.llm.kernels.html_tree import (
     BLOCKS,
     CELLS,
@@ -17,6 +18,9 @@ from footfall.llm.kernels.html_tree import (
     Element,
     parse,
 )
+from footfall.llm.kernels.text_boxes import Cell, Flow, behind, grid, painted
+
+MEASURE = 80
 
 # How a browser with scripts and media shows elements by default.
 _UNSEEN = set(
@@ -27,245 +31,211 @@ _PREFORMATTED = {"listing", "pre", "textarea", "xmp"}
 _OWN_LINE = BLOCKS | TABLE_PARTS | {"option", "textarea"}
 _SET_APART = HEADINGS | LISTS | {"blockquote", "dl", "figure", "hr", "p", "pre", "table"}
 _INDENTED = {"blockquote", "dd"}
+# The HTML standard reads any larger colspan as this one.
+_WIDEST_SPAN = 1000
+# Roman numerals, which CSS uses up to 3999.
+_ROMAN = {
+    "m": 1000, "cm": 900, "d": 500, "cd": 400, "c": 100, "xc": 90, "l": 50, "xl": 40,
+    "x": 10, "ix": 9, "v": 5, "iv": 4, "i": 1,
+}
+
+_INTEGER = re.compile(r"\s*([-+]?[0-9]{1,18})(?![0-9])")
+
+
+@dataclass
+class _List:
+    """The number and the ``kind`` of numerals of the next item; bullets have no kind."""
+
+    kind: str | None = None
+    number: int = 1
+    step: int = 1
 
-_COLUMN_GAP = 2
-# These keep the output linear in the input. Beyond them text is still written, with less padding.
-_MAX_NESTING = 16
-_MAX_CELL_WIDTH = 80
-_MAX_TABLE_WIDTH = 400
-_MAX_SPAN = 100
-
-_COLLAPSIBLE = re.compile(r"[ \t\n\f\r]{2,}|[\t\n\f\r]")
-
-
-class _Flow:
-    """Lines of text, filled from left to right."""
-
-    def __init__(self) -> None:
-        self._lines: list[str] = []
-        self._pieces: list[str] = []
-        self._space_due = self._blank_due = False
-
-    def write(self, text: str) -> None:
-        """Add text whose white space collapses."""
-        text = _COLLAPSIBLE.sub(" ", text)
-        self._space_due |= text.startswith(" ")
-        self._put(text.strip(" "))
-        self._space_due |= text.endswith(" ")
-
-    def write_lines(self, lines: list[str]) -> None:
-        """Add text as it is, with a break between each two of ``lines``."""
-        for number, line in enumerate(lines):
-            if number:
-                self.break_line()
-            self._put(line)
-
-    def break_line(self) -> None:
-        line = "".join(self._pieces).rstrip()
-        if line or self._lines:
-            self._lines.append(line)
-        self._pieces = []
-
-    def end_block(self, blank_line: bool = False) -> None:
-        if self._pieces:
-            self.break_line()
-        self._blank_due |= blank_line
-
-    def finish(self) -> list[str]:
-        self.end_block()
-        while self._lines and not self._lines[-1]:
-            self._lines.pop()
-        return self._lines
-
-    def _put(self, piece: str) -> None:
-        if not piece:
-            return
-        if self._blank_due and self._lines and self._lines[-1]:
-            self._lines.append("")
-        if self._space_due and self._pieces:
-            self._pieces.append(" ")
-        self._pieces.append(piece)
-        self._space_due = self._blank_due = False
+    @classmethod
+    def of(cls, element: Element) -> "_List":
+        if element.tag != "ol":
+            return cls()
+        first, step = (_count_items(element), -1) if "reversed" in element.attributes else (1, 1)
+        return cls(element.attributes.get("type", "1"), _integer(element, "start", first), step)
+
+    def marker(self, item: Element) -> str:
+        if self.kind is None:
+            return "- "
+        number = _integer(item, "value", self.number)
+        self.number = number + self.step
+        return _numeral(number, item.attributes.get("type", self.kind)) + ". "
 
 
 class _Context(NamedTuple):
     """What an element inherits."""
 
-    flow: _Flow
-    sheet: StyleSheet
+    flow: Flow
+    measure: float
+    margin: int = 0
     visible: bool = True
     preformatted: bool = False
-    markers: Iterator[str] | None = None
-    nesting: int = 0
-
-    def boxed(self) -> "_Context":
-        return self._replace(flow=_Flow(), nesting=self.nesting + 1)
-
-
-class _Cell(NamedTuple):
-    column: int
-    span: int
-    lines: list[str]
-    width: int
+    items: _List | None = None
 
 
 # A step yields the steps that must run before it goes on, so that deep trees need no recursion.
 _Step = Iterator["_Step"]
 
 
+@dataclass(frozen=True)
 class PageRenderer:
     """Gives each page its visible text."""
 
+    measure: int | None = MEASURE
+
     def __call__(self, pages: list[str]) -> list[str]:
-        return [render(page) for page in pages]
+        return [render(page, self.measure) for page in pages]
 
 
-def render(html: str) -> str:
+def render(html: str, measure: int | None = MEASURE) -> str:
     """The visible text of a page."""
-    page, (body, css) = _Flow(), parse(html)
-    steps = [_children(body, _Context(page, StyleSheet(css)))]
+    page, (root, css) = Flow(), parse(html)
+    apply_styles(root, css)
+    steps = [_element(root, _Context(page, measure or math.inf))]
     while steps:
         if inner := next(steps[-1], None):
             steps.append(inner)
         else:
             steps.pop()
-    return "\n".join(page.finish())
+    return painted(page.finish())
 
 
-def _styled(element: Element, context: _Context) -> tuple[str, _Context]:
-    """The element's ``display``, and the context for what is in it."""
+def _display(element: Element) -> str:
     tag, attributes = element.tag, element.attributes
     hidden = "hidden" in attributes or tag == "dialog" and "open" not in attributes
-    display = "none" if hidden else "block" if tag in _OWN_LINE else "inline"
-    if tag in _PREFORMATTED:
+    usual = "none" if hidden else "block" if tag in _OWN_LINE else "inline"
+    return "none" if tag in _UNSEEN else element.style.get("display", usual)
+
+
+def _inside(element: Element, context: _Context) -> _Context:
+    if element.tag in _PREFORMATTED:
         context = context._replace(preformatted=True)
-    if style := context.sheet.style_of(attributes):
-        display = style.get("display", display)
+    if style := element.style:
         if style.get("visibility") in ("visible", "hidden", "collapse"):
             context = context._replace(visible=style["visibility"] == "visible")
         if "white-space" in style:
             context = context._replace(preformatted=style["white-space"].startswith("pre"))
-    return "none" if tag in _UNSEEN else display, context
+    return context
 
 
 def _children(element: Element, context: _Context) -> _Step:
-    for number, child in enumerate(element.children):
+    children = element.children
+    if element.tag == "details" and "open" not in element.attributes:
+        children = [child for child in element.elements() if child.tag == "summary"][:1]
+    for number, child in enumerate(children):
         if not isinstance(child, str):
             yield _element(child, context)
         elif not context.visible:
             context.flow.write(" ")
         elif context.preformatted:
             opening = number == 0 and element.tag in _PREFORMATTED
-            context.flow.write_lines(child.removeprefix("\n" * opening).split("\n"))
+            context.flow.write_preformatted(child.removeprefix("\n" * opening))
         else:
             context.flow.write(child)
 
 
 def _element(element: Element, context: _Context) -> _Step:
-    display, context = _styled(element, context)
-    tag, flow = element.tag, context.flow
+    tag, flow, display = element.tag, context.flow, _display(element)
     if display == "none":
         return
     if tag == "br":
         flow.break_line()
         return
+    context = _inside(element, context)
     if display.startswith(("inline", "contents")) and tag != "table":
         yield _children(element, context)
         return
 
-    set_apart = tag in _SET_APART and not (tag in LISTS and context.markers)
+    set_apart = tag in _SET_APART and not (tag in LISTS and context.items)
     flow.end_block(set_apart)
-    if tag in LISTS:
-        numbers = (f"{n}. " for n in count(_number(element, "start")))
-        context = context._replace(markers=numbers if tag == "ol" else repeat("- "))
-    if context.nesting >= _MAX_NESTING:
-        yield _children(element, context)
-    elif tag == "table":
-        yield _table(element, context)
+    if tag == "table":
+        rows: list[list[Cell]] = []
+        yield _gather_cells(element, context, rows, {})
+        flow.add_box(grid(rows, context.measure))
     elif tag == "li":
-        yield _indented(element, context, next(context.markers) if context.markers else "- ")
+        yield _indented(element, context, (context.items or _List()).marker(element))
     elif tag in _INDENTED:
         yield _indented(element, context, "  ")
+    elif tag in LISTS:
+        yield _children(element, context._replace(items=_List.of(element)))
     else:
         yield _children(element, context)
     flow.end_block(set_apart)
 
 
 def _indented(element: Element, context: _Context, marker: str) -> _Step:
-    box = context.boxed()
-    yield _children(element, box)
-    margin = " " * len(marker)
-    lines = box.flow.finish()
-    context.flow.write_lines([(margin if n else marker) + line for n, line in enumerate(lines)])
-
-
-def _table(table: Element, context: _Context) -> _Step:
-    """Align the cells in columns. A row with running text in a cell is written cell by cell."""
-    rows: list[list[_Cell]] = []
-    yield _gather_cells(table, context, rows, {})
-    aligned = [all(cell.width <= _MAX_CELL_WIDTH for cell in row) for row in rows]
-    starts = _column_starts([cell for row, fits in zip(rows, aligned) if fits for cell in row])
-    for row, fits in zip(rows, aligned, strict=True):
-        stacked = [line for cell in row for line in cell.lines]
-        context.flow.end_block()
-        context.flow.write_lines(_side_by_side(row, starts) if fits else stacked)
+    """The marker hangs in the margin. Where that has no more room, it opens the first line."""
+    margin = context.margin + len(marker)
+    if margin > context.measure:
+        context.flow.write(marker * context.visible)
+        yield _children(element, context._replace(margin=margin))
+    else:
+        inner = Flow(context.flow.measure)
+        yield _children(element, context._replace(flow=inner, margin=margin))
+        context.flow.add_box(behind(marker, inner.finish()))
 
 
 def _gather_cells(
-    part: Element, context: _Context, rows: list[list[_Cell]], taken_until: dict[int, int]
+    part: Element, context: _Context, rows: list[list[Cell]], taken_until: dict[int, float]
 ) -> _Step:
     """Fill ``rows``. Captions, and whatever strays outside the cells, go before the table."""
+    cells = [cell for cell in part.elements() if cell.tag in CELLS and _display(cell) != "none"]
     column = 0
     for child in part.children:
         if isinstance(child, str) or child.tag not in {"tr", *CELLS, *ROW_GROUPS}:
             yield _children(Element("", {}, [child]), context)
+        elif _display(child) == "none":
             continue
-        display, inner = _styled(child, context)
-        if display == "none":
-            continue
-        if child.tag not in CELLS:
-            if child.tag == "tr":
-                rows.append([])
-            yield _gather_cells(child, inner, rows, taken_until)
-            continue
-        box = inner.boxed()
-        yield _children(child, box)
-        while taken_until.get(column, 0) >= len(rows):
-            column += 1
-        across = min(_number(child, "colspan") or 1, _MAX_SPAN)
-        down = min(_number(child, "rowspan") or 1, _MAX_SPAN)
-        if lines := box.flow.finish():
-            rows[-1].append(_Cell(column, across, lines, max(map(_width, lines))))
-        taken_until.update(dict.fromkeys(range(column, column + across), len(rows) + down - 1))
-        column += across
-
-
-def _column_starts(cells: list[_Cell]) -> list[int]:
-    widths = [0] * max((cell.column + cell.span for cell in cells), default=0)
-    for cell in sorted(cells, key=lambda cell: cell.span):
-        end = cell.column + cell.span
-        widths[end - 1] += max(0, cell.width + _COLUMN_GAP - sum(widths[cell.column : end]))
-    return [min(start, _MAX_TABLE_WIDTH) for start in accumulate(widths, initial=0)]
-
-
-def _side_by_side(row: list[_Cell], starts: list[int]) -> list[str]:
-    height = max((len(cell.lines) for cell in row), default=0)
-    pieces, used = [[] for _ in range(height)], [0] * height
-    for cell in row:
-        for number, line in enumerate(cell.lines):
-            padding = max(starts[cell.column] - used[number], _COLUMN_GAP if used[number] else 0)
-            pieces[number] += [" " * padding, line]
-            used[number] += padding + _width(line)
-    return ["".join(line) for line in pieces]
-
-
-def _width(line: str) -> int:
-    """Columns in a fixed-width font."""
-    if line.isascii():
-        return len(line)
-    return sum(1 + (east_asian_width(char) in "WF") for char in line if not combining(char))
-
-
-def _number(element: Element, attribute: str) -> int:
-    value = element.attributes.get(attribute, "").strip()
-    return int(value) if value.isdecimal() and len(value) < 10 else 1
+        elif child.tag in ROW_GROUPS:
+            yield _gather_cells(child, _inside(child, context), rows, {})
+        elif child.tag == "tr":
+            rows.append([])
+            yield _gather_cells(child, _inside(child, context), rows, taken_until)
+        else:
+            inner = Flow(context.flow.measure if child is cells[-1] else context.measure)
+            yield _children(child, _inside(child, context)._replace(flow=inner))
+            while taken_until.get(column, 0) >= len(rows):
+                column += 1
+            across, down = _spans(child)
+            if (box := inner.finish()).height:
+                rows[-1].append(Cell(column, across, box))
+            if down > 1:
+                taken_until |= dict.fromkeys(range(column, column + across), len(rows) + down - 1)
+            column += across
+
+
+def _spans(cell: Element) -> tuple[int, float]:
+    """The columns and rows of a cell. A ``rowspan`` of 0 lasts to the end of its row group."""
+    across, down = _integer(cell, "colspan", 1), _integer(cell, "rowspan", 1)
+    return min(max(across, 1), _WIDEST_SPAN), down or math.inf
+
+
+def _count_items(owner: Element) -> int:
+    count, pending = 0, owner.elements()
+    while pending:
+        element = pending.pop()
+        if element.tag not in LISTS and _display(element) != "none":
+            count += element.tag == "li"
+            pending += element.elements()
+    return count
+
+
+def _numeral(number: int, kind: str) -> str:
+    numeral = ""
+    if kind in ("a", "A"):
+        while number > 0:
+            number, letter = divmod(number - 1, len(ascii_lowercase))
+            numeral = ascii_lowercase[letter] + numeral
+    elif kind in ("i", "I") and 0 < number < 4000:
+        for symbol, value in _ROMAN.items():
+            times, number = divmod(number, value)
+            numeral += symbol * times
+    return (numeral.upper() if kind.isupper() else numeral) or str(number)
+
+
+def _integer(element: Element, attribute: str, default: int) -> int:
+    found = _INTEGER.match(element.attributes.get(attribute, ""))
+    return int(found[1]) if found else default

@@ -1,73 +1,86 @@
-"""The cascade of the few style properties that decide what text is visible, and where."""
+"""The cascade of the few style properties that decide what text is visible, and where.
 
+Some rules cannot be decided without a screen, such as those for a minimum width. They count where
+they show something and not where they hide it, so that no text is lost to a doubt.
+"""
+
+import math
 import re
 from collections import defaultdict
+from collections.abc import Iterator
 from typing import NamedTuple
 
+from footfall.llm.kernels.html_selectors import Selectors
+from footfall.llm.kernels.html_tree import Element
+
 _DECLARATION = re.compile(
     r"(?:^|;)\s*+(display|visibility|white-space)\s*+:\s*+([a-z-]++)(\s*+!\s*+important)?"
 )
-_COMMENT = re.compile(r"/\*.*?(?:\*/|\Z)", re.DOTALL)
-_CLASS_OR_ID = re.compile(r"[.#](?:[\w-]|\\.)++")
+_COMMENT = re.compile(r"/\*.*?(?:\*/|\Z)|<!--|-->", re.DOTALL)
+_ON_EVERY_SCREEN = re.compile(r"\s*@media\s+(?:only\s+)?(?:all|screen)\s*", re.IGNORECASE)
+_ON_NO_SCREEN = re.compile(r"\s*@media\s+(?:only\s+)?(?:print|speech)\b[^,]*", re.IGNORECASE)
 _HIDING = {"collapse", "hidden", "none"}
-_BY_CLASS, _BY_ID, _INLINE = range(3)
+_NEVER, _PERHAPS, _ALWAYS = range(3)
 
 
 class _Declaration(NamedTuple):
     """Of two for the same property, the one that sorts later wins."""
 
     important: bool
-    specificity: int
+    specificity: float
     place: tuple[int, int]
     name: str
     value: str
 
 
-class StyleSheet:
-    """The rules of a page whose selector is one class or one id.
-
-    Other selectors, and rules under a condition such as ``@media``, are not evaluated. If such a
-    rule may show something, the elements that it names are styled by their attributes alone.
-    """
-
-    def __init__(self, css: str) -> None:
-        self._rules: dict[str, dict[str, _Declaration]] = defaultdict(dict)
-        self._undecided: set[str] = set()
-        pieces, enclosing = re.split("([{}])", _COMMENT.sub("", css)), []
-        for number, (piece, brace) in enumerate(zip(pieces[::2], pieces[1::2])):
-            if brace == "{":
-                enclosing.append(piece.rpartition(";")[2])
-            elif enclosing:
-                selectors = enclosing.pop().split(",")
-                self._add_rule(selectors, _declarations(piece, number), bool(enclosing))
-
-    def style_of(self, attributes: dict[str, str]) -> dict[str, str]:
-        """The winning value of each property that is set for an element."""
-        if not attributes:
-            return {}
-        names = [f".{name}" for name in attributes.get("class", "").split()]
-        names.append("#" + attributes.get("id", ""))
-        declared = _declarations(attributes.get("style", ""))
-        if self._undecided.isdisjoint(names):
-            declared += [rule for name in names for rule in self._rules.get(name, {}).values()]
-        return {found.name: found.value for found in sorted(declared)}
-
-    def _add_rule(self, selectors: list[str], declared: list[_Declaration], nested: bool) -> None:
-        for selector in map(str.strip, selectors):
-            names = [name.replace("\\", "") for name in _CLASS_OR_ID.findall(selector)]
-            if not nested and _CLASS_OR_ID.fullmatch(selector):
-                winners = self._rules[names[0]]
-                for found in declared:
-                    found = found._replace(specificity=_BY_ID if selector[0] == "#" else _BY_CLASS)
+def apply_styles(root: Element, css: str) -> None:
+    """Give every element the winning values of the page's rules and its own attribute."""
+    selectors, by_step = Selectors(), defaultdict(dict)
+    for selector_list, declared, applies in _rules(css):
+        for step in selectors.add(selector_list):
+            winners = by_step[step.number]
+            for found in declared:
+                if applies == _ALWAYS and step.certain or found.value not in _HIDING:
+                    found = found._replace(specificity=step.specificity)
                     winners[found.name] = max(found, winners.get(found.name, found))
-            elif any(found.value not in _HIDING for found in declared):
-                self._undecided.update(names)
+
+    for element, steps in selectors.matches(root):
+        if steps or "style" in element.attributes:
+            declared = _declarations(element.attributes.get("style", ""))
+            declared += [found for step in steps for found in by_step[step].values()]
+            element.style = {found.name: found.value for found in sorted(declared)}
+
+
+def _rules(css: str) -> Iterator[tuple[str, list[_Declaration], int]]:
+    """The selectors and declarations of each rule that matters, and when it applies."""
+    pieces = re.split("([{}])", _COMMENT.sub("", css) + "}")
+    enclosing: list[tuple[str, int]] = []
+    applies, spoilt = _ALWAYS, False
+    for number, (piece, brace) in enumerate(zip(pieces[::2], pieces[1::2])):
+        if brace == "{":
+            prelude = piece.rpartition(";")[2]
+            enclosing.append(("" if spoilt else prelude, applies))
+            applies, spoilt = min(applies, _when(prelude)), False
+        elif enclosing:
+            prelude, applies = enclosing.pop()
+            if applies != _NEVER and (declared := _declarations(piece, number)):
+                yield prelude, declared, applies
+        else:
+            # A browser takes a stray brace for a part of the next selector.
+            spoilt = True
+
+
+def _when(prelude: str) -> int:
+    """When the rules apply that are nested in a block."""
+    if _ON_EVERY_SCREEN.fullmatch(prelude):
+        return _ALWAYS
+    return _NEVER if _ON_NO_SCREEN.fullmatch(prelude) else _PERHAPS
 
 
 def _declarations(block: str, number: int = 0) -> list[_Declaration]:
-    """The declarations that win within a block, at most one per property."""
+    """The declarations that win within a block, as specific as those of an attribute."""
     found = (
-        _Declaration(bool(important), _INLINE, (number, place), name, value)
+        _Declaration(bool(important), math.inf, (number, place), name, value)
         for place, (name, value, important) in enumerate(_DECLARATION.findall(block.lower()))
     )
     return list({declaration.name: declaration for declaration in sorted(found)}.values())

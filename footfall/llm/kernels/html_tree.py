@@ -5,6 +5,7 @@ from collections import defaultdict
 from collections.abc import Iterable
 from dataclasses import dataclass, field
 from html import unescape
+from itertools import pairwise, takewhile
 
 # Kinds of elements in the HTML standard.
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
@@ -18,8 +19,13 @@ BLOCKS = HEADINGS | LISTS | set(
 )
 TABLE_PARTS = CELLS | ROW_GROUPS | {"caption", "colgroup", "tr"}
 _VOID = set("area base br col embed frame hr img input link meta param source track wbr".split())
+_FORMATTING = set("a b big code em font i nobr s small strike strong tt u".split())
 _ESCAPED_TEXT = {"textarea", "title"}
 _RAW_TEXT = _ESCAPED_TEXT | {"iframe", "noembed", "noframes", "noscript", "script", "style", "xmp"}
+# Formatting that was left open outside these elements is not carried into them.
+_FRESH_FORMATTING = CELLS | {"caption", "object", "template"}
+# The standard reopens no more than three formatting elements that are exactly alike.
+_ALIKE = 3
 
 # No tag reaches past an open element of the barrier that applies to it.
 _BARRIERS = {
@@ -35,7 +41,7 @@ _BARRIERS_OF = {
 }
 # The open elements that a start tag ends, and the barrier for that.
 _IMPLIED_ENDS = {
-    "a": ({"a"}, "#block"),
+    "button": ({"button"}, "#scope"),
     "li": ({"li"}, "#item"),
     **dict.fromkeys(("dd", "dt"), ({"dd", "dt"}, "#item")),
     **dict.fromkeys(("optgroup", "option"), ({"option"}, "#block")),
@@ -63,79 +69,155 @@ _HUGE_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 
 @dataclass(eq=False)
 class Element:
-    """A tag with its attributes, and its text and elements in order."""
+    """A tag with its attributes, its text and elements in order, and later its style."""
 
     tag: str
     attributes: dict[str, str]
     children: list["Element | str"] = field(default_factory=list)
+    style: dict[str, str] = field(default_factory=dict)
+
+    def elements(self) -> list["Element"]:
+        return [child for child in self.children if not isinstance(child, str)]
 
 
 def parse(html: str) -> tuple[Element, str]:
-    """The body of any page and its embedded style sheets, in time linear in its length."""
+    """The root of any page, and its embedded style sheets."""
     html = html.replace("\r\n", "\n").replace("\r", "\n").replace("\0", "").removeprefix("\ufeff")
     tree, at = _TreeBuilder(), 0
     while token := _TOKEN.search(html, at):
-        if token.start() > at:
-            tree.add(_decoded(html[at : token.start()]))
+        tree.add_text(html[at : token.start()])
         at = token.end()
         closing, tag, attributes = token.groups()
         if closing:
             tree.end(tag.lower())
         elif tag and tree.start(tag := tag.lower(), attributes) and tag in _RAW_TEXT:
             content = html[at : _RAW_ENDS[tag].search(html, at).start()]
-            tree.add(_decoded(content) if tag in _ESCAPED_TEXT else content)
+            tree.add_raw_text(content)
             at += len(content)
-            if tag == "style":
-                tree.add_style(content)
-    tree.add(_decoded(html[at:]))
-    return tree.body, "\n".join(tree.styles)
+    tree.add_text(html[at:])
+    return tree.root, "\n".join(tree.styles)
 
 
 def _decoded(text: str) -> str:
     return unescape(_HUGE_REFERENCE.sub("\ufffd", text)) if "&" in text else text
 
 
+def _attributes(source: str) -> dict[str, str]:
+    """The first value of each attribute."""
+    pairs = reversed(_ATTRIBUTE.findall(source))
+    return {name.lower(): "".join(value) for name, *value in pairs}
+
+
 class _TreeBuilder:
-    """The stack of open elements, and where in it each tag and each barrier stands."""
+    """The stack of open elements, and where in it each element, tag and barrier stands.
+
+    Formatting elements are also listed until their own end tag comes. If something else closes
+    them before that, they are reopened for the next text.
+    """
 
     def __init__(self) -> None:
-        self.body = Element("body", {})
+        self._open = [Element("body", {})]
+        self.root = Element("html", {}, [*self._open])
         self.styles: list[str] = []
-        self._open = [self.body]
         self._places: dict[str, list[int]] = defaultdict(lambda: [0])
+        self._place_of: dict[Element, int] = {}
+        self._formatting: list[list[Element]] = [[]]
 
-    def add(self, child: Element | str) -> None:
-        self._open[-1].children.append(child)
+    def add_text(self, text: str) -> None:
+        if text:
+            self._reopen_formatting()
+            self._open[-1].children.append(_decoded(text))
 
-    def add_style(self, css: str) -> None:
-        """Keep the rules of the open style element, under its condition if it has one."""
-        media = self._open[-1].attributes.get("media", "").lower()
-        if not self._innermost(("template",)):
-            self.styles.append(css if media in ("", "all", "screen") else f"@media {{{css}}}")
+    def add_raw_text(self, content: str) -> None:
+        """Fill the element that was just opened, and keep the rules of a style element."""
+        element = self._open[-1]
+        element.children.append(_decoded(content) if element.tag in _ESCAPED_TEXT else content)
+        if element.tag == "style" and not self._innermost(("template",)):
+            media = element.attributes.get("media")
+            self.styles.append(f"@media {media}{{{content}}}" if media else content)
 
     def start(self, tag: str, attributes: str = "") -> bool:
         """Handle a start tag, and tell whether its element is now open."""
-        if tag in ("html", "head", "body") or tag in TABLE_PARTS and not self._enter_table(tag):
+        if tag in ("html", "body"):
+            only = self.root if tag == "html" else self._open[0]
+            only.attributes = _attributes(attributes) | only.attributes
+            return False
+        if tag == "head" or tag in TABLE_PARTS and not self._enter_table(tag):
             return False
         if tag in BLOCKS:
             self._close(("p",), "#scope")
         if tag in _IMPLIED_ENDS:
             self._close(*_IMPLIED_ENDS[tag])
-        pairs = reversed(_ATTRIBUTE.findall(attributes))
-        element = Element(tag, {name.lower(): "".join(value) for name, *value in pairs})
-        self.add(element)
+        if tag in ("a", "nobr"):
+            self._end_formatting(tag)
+        if tag not in _BARRIERS["#block"]:
+            self._reopen_formatting()
+
+        element = Element(tag, _attributes(attributes))
         if tag in _VOID or attributes.endswith("/") and self._is_foreign(tag):
+            self._open[-1].children.append(element)
             return False
-        for name in (tag, *_BARRIERS_OF.get(tag, ())):
-            self._places[name].append(len(self._open))
-        self._open.append(element)
+        self._push(element)
+        if tag in _FORMATTING:
+            self._list_formatting(element)
         return True
 
     def end(self, tag: str) -> None:
         """Handle an end tag. One that ends nothing is ignored, but for ``</p>`` and ``</br>``."""
+        if tag in _FORMATTING and self._end_formatting(tag):
+            return
         tags = HEADINGS if tag in HEADINGS else (tag,)
         if not self._close(tags, _END_BARRIERS.get(tag, "#block")) and tag in ("p", "br"):
-            self.add(Element(tag, {}))
+            self._open[-1].children.append(Element(tag, {}))
+
+    def _list_formatting(self, new: Element) -> None:
+        listed = self._formatting[-1]
+        alike = [old for old in listed if old.tag == new.tag and old.attributes == new.attributes]
+        if len(alike) == _ALIKE:
+            listed.remove(alike[0])
+        listed.append(new)
+
+    def _reopen_formatting(self) -> None:
+        listed = self._formatting[-1]
+        if listed and listed[-1] not in self._place_of:
+            closed = list(takewhile(lambda old: old not in self._place_of, reversed(listed)))
+            listed[-len(closed) :] = map(self._reopened, reversed(closed))
+
+    def _reopened(self, closed: Element) -> Element:
+        self._push(Element(closed.tag, closed.attributes))
+        return self._open[-1]
+
+    def _end_formatting(self, tag: str) -> bool:
+        """End the last listed element with this tag, and tell whether there is one."""
+        listed = self._formatting[-1]
+        for number in reversed(range(len(listed))):
+            if listed[number].tag == tag:
+                place = self._place_of.get(listed[number])
+                if not place:
+                    del listed[number]
+                elif place > self._places["#scope"][-1]:
+                    del listed[number]
+                    self._close_around_blocks(place)
+                return True
+        return False
+
+    def _close_around_blocks(self, place: int) -> None:
+        """Close a formatting element, but not the blocks in it (the standard's adoption agency).
+
+        Each of those moves out of the element, and gets a copy of it around its content so far.
+        """
+        ended, listed, blocks = self._open[place], self._formatting[-1], _BARRIERS["#block"]
+        inside = self._open[place + 1 : self._places["#block"][-1] + 1]
+        self._pop_to(place)
+        for parent, element in pairwise([ended, *inside]):
+            if element.tag in blocks:
+                parent.children.pop()
+        for element in inside:
+            if element.tag in blocks:
+                element.children = [Element(ended.tag, ended.attributes, element.children)]
+                self._push(element)
+            elif element in listed:
+                listed[listed.index(element)] = self._reopened(element)
 
     def _enter_table(self, tag: str) -> bool:
         """Make the right parent of a table part the current element, if a table is open."""
@@ -146,6 +228,8 @@ class _TreeBuilder:
         self._pop_to(max(table, self._innermost(parents)) + 1)
         if tag in CELLS and self._open[-1].tag != "tr":
             self.start("tr")
+        elif tag == "tr" and self._open[-1].tag not in ROW_GROUPS:
+            self.start("tbody")
         return True
 
     def _is_foreign(self, tag: str) -> bool:
@@ -161,8 +245,20 @@ class _TreeBuilder:
         self._pop_to(place)
         return True
 
+    def _push(self, element: Element) -> None:
+        self._open[-1].children.append(element)
+        self._place_of[element] = len(self._open)
+        for name in (element.tag, *_BARRIERS_OF.get(element.tag, ())):
+            self._places[name].append(len(self._open))
+        self._open.append(element)
+        if element.tag in _FRESH_FORMATTING:
+            self._formatting.append([])
+
     def _pop_to(self, depth: int) -> None:
         while len(self._open) > depth:
-            tag = self._open.pop().tag
-            for name in (tag, *_BARRIERS_OF.get(tag, ())):
+            element = self._open.pop()
+            del self._place_of[element]
+            for name in (element.tag, *_BARRIERS_OF.get(element.tag, ())):
                 self._places[name].pop()
+            if element.tag in _FRESH_FORMATTING:
+                self._formatting.pop()

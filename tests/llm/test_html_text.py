@@ -13,6 +13,7 @@ from footfall.llm.kernels.html_layout import render
 from footfall.llm.tables import read_corpus_table
 from tests.helpers import assert_same_rows, frame, rows_of
 from tests.llm.corpus import with_clashing_columns
+from tests.llm.random_pages import Page
 
 LAYOUTS = [
     ("<h1>Title</h1><p>One<p>Two<div>a</div><div>b</div>", "Title\n\nOne\n\nTwo\n\na\nb"),
@@ -28,11 +29,20 @@ LAYOUTS = [
     ("<table><tr><td rowspan=2>tall<td>a<tr><td>b<tr><td>c<td>d", "tall  a\n      b\nc     d"),
     ("<table><tr><td>日本<td>a<br>b<tr><td>x<td>c", "日本  a\n      b\nx     c"),
     ("<table><tr><td>a<td><table><td>1<td>2<tr><td>3<td>4</table><td>z", "a  1  2  z\n   3  4"),
-    (f"<table><td>menu<td>{'long ' * 20}", "menu\n" + "long " * 19 + "long"),
+    (f"<table><td>menu<td>{'long ' * 20}", "menu  " + "long " * 19 + "long"),
+    (f"<table><td>{'long ' * 17}<td>a<tr><td>b<td>c", f"{'long ' * 16} a\nlong\n{'b':81}c"),
+    (f"<table><td>{'日' * 41}<td>a", f"{'日' * 40}  a\n日"),
+    ("<table><td rowspan=0>a<td>b<tr><td>c<tr><td>d<tbody><td>e", "a  b\n   c\n   d\ne"),
+    ("<ol reversed><li>a<li hidden>x<li>b<ol><li>c</ol><li>d", "3. a\n2. b\n   1. c\n1. d"),
+    ("<ol start=-1><li>a<li value=7>b<li>c", "-1. a\n7. b\n8. c"),
+    ("<ol type=a start=26><li>a<li>b<li type=I value=1994>c<li value=0>d",
+     "z. a\naa. b\nMCMXCIV. c\n0. d"),
     ("<table>stray<tr><td>cell</table><td>free", "stray\ncell\n\nfree"),
     ("<span style='display:block'>a</span>b<div style='display: inline'>c</div>", "a\nbc"),
 ]
 VISIBILITY = [
+    ("<details><summary>a</summary>b</details><details open><summary>c</summary>d", "a\nc\nd"),
+    ("a<body hidden>b", ""),
     ("<head><title>t</title><style>p{}</style><script>x='</p>'</script>body", "body"),
     ("a<!-- <p>b --><template><p>c</template><noscript><p>d</noscript><dialog>e</dialog>f", "af"),
     ("<p hidden>a<p>b<div STYLE='color:red; Display : NONE'><div>c</div>d</div>e", "b\n\ne"),
@@ -57,6 +67,26 @@ SHEETS = [
     ("<style media=print>.a{display:none}</style><p class=a>a", "a"),
     ("<template><style>.a{display:none}</style></template><p class=a>a", "a"),
     ("<style>}} body{display:none} .a{</style><p class=a>a", "a"),
+    ("<style>div.ad{display:none}</style><div class=ad>a</div><p class=ad>b", "b"),
+    ("<style><!-- P{display:none} --></style><p>a</p>b", "b"),
+    ("<style>.a .b{display:none}</style><p class=a><i><i class=b>a</i></i>b<p class=b>c", "b\n\nc"),
+    ("<style>table>tr{display:none} tbody>tr+tr{display:none}</style><table><td>a<tr><td>b", "a"),
+    ("<style>li ul{display:none} li:hover ul{display:block}</style><li>a<ul><li>b", "- a"),
+    ("<style>p:not(.on), p::after, [role='x,y']{display:none}</style>"
+     "<p>a<p class=on>b<i role=x,y>c</i><i role=x>d", "bd"),
+    ("<style>li:first-child,li:nth-child(3){display:none}</style><ul><li>a<li>b<li>c", "- b"),
+    ("<style>p:has(b){display:none} @media screen{i{display:none}}</style><p>a<i>b", "a"),
+    ("<style>p{display:none} @media print{p{display:block}}</style>a<p>b", "a"),
+]
+MISNESTED = [
+    ('<a style="display:none"><div>x</a>seen</div><p>rest', "seen\n\nrest"),
+    ("<b hidden><p>a</b>seen</p>after", "seen\n\nafter"),
+    ("<p><b hidden>a<p>b</b>seen", "seen"),
+    ("<b><i hidden>a</b>b</i>seen", "seen"),
+    ("<b><i hidden><div><div>a</b>b</i>seen</div>too</div>after", "seen\ntoo\nafter"),
+    ("<a hidden>a<div><a>seen", "seen"),
+    ("<table><td><b hidden>a<td>seen</table>after", "seen\n\nafter"),
+    ("<b hidden><table><td></b>a</table></b>seen", "seen"),
 ]
 BROKEN = [
     ("&lt;b&gt; &amp;amp; &copy &#x41; &nosuch; 1 < 2", "<b> &amp; © A &nosuch; 1 < 2"),
@@ -69,12 +99,34 @@ BROKEN = [
 
 
 @pytest.mark.parametrize(
-    "html, text", LAYOUTS + VISIBILITY + SHEETS + BROKEN, ids=lambda value: value[:25]
+    "html, text", LAYOUTS + VISIBILITY + SHEETS + MISNESTED + BROKEN, ids=lambda value: value[:25]
 )
 def test_hand_worked_pages(html, text):
     assert render(html) == text
 
 
+@pytest.mark.parametrize("measure", [16, 80])
+def test_random_pages_equal_a_plain_recursive_rendering(measure):
+    for seed in range(400):
+        page = Page(seed, measure)
+        assert render(page.html(), measure) == page.text(), page.html()
+
+
+def test_deep_lists_keep_their_numbers_and_tables():
+    html = "<ol start=5><li>x" * 200 + "<table><td>a<td>b<tr><td>cc<td>d"
+    lines = ["5. x"] * 200 + ["", "a   b", "cc  d"]
+    assert [line.strip() for line in render(html).split("\n")] == lines
+    indented = [("   " * min(depth, 200) + line).rstrip() for depth, line in enumerate(lines)]
+    assert render(html, measure=None).split("\n") == indented
+
+
+def test_cells_stay_in_their_columns_in_tables_of_any_size():
+    tall = render("<table><td rowspan=5000>tall" + "<td>x<tr>" * 5000 + "<td>y")
+    assert tall.split("\n") == ["tall  x", *["      x"] * 4999, "y"]
+    wide = render("<table>" + "<td>abc" * 2000 + "<tr>" + "<td>d" * 2000)
+    assert wide.split("\n") == ["  ".join(["abc"] * 2000), "    ".join("d" * 2000)]
+
+
 TAGS = "p div b a ul ol li dd table tr td th tbody caption colgroup pre h1 br select option".split()
 
 
