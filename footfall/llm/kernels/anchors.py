@@ -28,8 +28,10 @@ _IBAN = re.compile(r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\
 _SOCIAL_SECURITY = re.compile(r"(?!000|666|9)[0-9]{3}([ -]?)(?!00)[0-9]{2}\1(?!0000)[0-9]{4}\b")
 _NATIONAL_NUMBER = re.compile(r"\(?[0-9](?:[ ()./-]{0,2}[0-9])++")
 _AFTER_CUE = re.compile(r"(?ai)\.?(?: ?(?:number|no\.?|nr\.?))?(?: is)?[ :#=]{1,4}")
-_HOUSE_AND_STREET = re.compile(r"\b[0-9]{1,5}[A-Za-z]?(?: (?:[A-Z][\w'.-]*|[0-9]+[a-z]{2})){1,4}\Z")
-_LONGEST_STREET = 80
+_NAME_WORDS = 4
+_HOUSE_AND_STREET = re.compile(
+    rf"\b[0-9]{{1,5}}[A-Za-z]?(?: (?:[A-Z][\w'.-]*+|[0-9]++[a-z]{{2}})){{1,{_NAME_WORDS}}}\Z"
+)
 
 
 def _email(text: str, start: int, end: int, floor: int) -> Parsed:
@@ -79,7 +81,10 @@ def _url_login(text: str, _start: int, end: int, _floor: int) -> Parsed:
 
 
 def _street(text: str, start: int, end: int, floor: int) -> Parsed:
-    house = _HOUSE_AND_STREET.search(text, max(floor, start - _LONGEST_STREET), start)
+    first = start
+    for _ in range(1 + _NAME_WORDS):
+        first = max(text.rfind(" ", floor, first), floor)
+    house = _HOUSE_AND_STREET.search(text, first, start)
     return house and (house.start(), end, _stands_alone(text, house.start(), end))
 
 

@@ -30,6 +30,8 @@ def with_personal_data(docs: DataFrame, text: str = "text", output: str = "spans
 
     Spans of one kind never overlap: the leftmost candidate is taken at its full length, and if
     it fails validation no part of it is tried again. Spans of different kinds may overlap.
-    Null and empty texts have no spans. Every row stays, and a column named ``output`` is replaced.
+
+    Null and empty texts have no spans, and a very long text is scanned to its end. Every row stays,
+    repeated ones too, and an empty table stays empty. A column named ``output`` is replaced.
     """
     return docs.withColumn(output, map_texts(AnchorScanner, SPANS, text))

@@ -76,6 +76,7 @@ def test_expansion_finds_what_a_plain_search_finds(text):
         ("from 2001:db8::8a2e:370, at 12:30:45, a::b", [("ipv6", "2001:db8::8a2e:370")]),
         ("ftp://jo:pw@host/ and https://host/@jo", [("url_login", "jo:pw")]),
         ("at 12 Old Mill Road, not the Road or 3 Big Roadsters", [("street", "12 Old Mill Road")]),
+        (f"at 7 Lo{'o' * 200}ng A B C Lane", [("street", f"7 Lo{'o' * 200}ng A B C Lane")]),
         ("IBAN: GB82 WEST 1234 5698 7654 32.", [("iban", "GB82 WEST 1234 5698 7654 32")]),
         ("iban BE68 5390 0754 7034 BIC", [("iban", "BE68 5390 0754 7034")]),
         ("IBAN GB83WEST12345698765432", []),
