@@ -16,12 +16,13 @@ from pyspark.sql import functions as F
 
 from footfall.llm.columns import map_texts, whole_text
 from footfall.llm.kernels.kneser_ney import EntropyMeter, count_ngrams, sorted_table
-from footfall.llm.training import bounded_sample, fit_logistic, logistic
+from footfall.llm.training import bounded_sample, fit_logistic, logistic, sample_texts
 from footfall.operators.joins import lookup, stored_side
 from footfall.scratch import materialize, materialize_measured
 
 ORDER = 4
-MAX_NGRAMS = 1_000_000
+MAX_TEXTS = 2000
+MAX_TRAINING_BYTES = 16 << 20
 MAX_CALIBRATION = 5000
 MIN_SCORE = 0.5
 UNDETERMINED = "und"
@@ -72,21 +73,22 @@ class LanguageIdentifier:
         text: str = "text",
         lang: str = "lang",
         order: int = ORDER,
-        max_ngrams: int = MAX_NGRAMS,
+        max_texts: int = MAX_TEXTS,
+        max_bytes: int = MAX_TRAINING_BYTES,
         max_calibration: int = MAX_CALIBRATION,
     ) -> Self:
-        """Learn from the whole texts of all rows that have a language.
+        """Learn from a bounded sample of the rows that have a language.
 
-        All n-grams are counted. Of more than ``max_ngrams``, the models keep those that are most
-        frequent in their language, and shorter contexts stand in for the rest. That bounds what
-        is collected and broadcast. The calibration uses up to ``max_calibration`` texts, scored by
-        models that have not seen them. Without such texts, no language is doubted as unknown.
+        The sample has at most ``max_texts`` distinct whole texts per language and ``max_bytes`` in
+        all, as :func:`sample_texts` draws it. The models keep every n-gram of the sample, so what
+        is collected and broadcast has at most about ``order`` n-grams per sampled byte.
+
+        The calibration uses up to ``max_calibration`` of these texts, scored by models that have
+        not seen them. Without such texts, no language is doubted as unknown.
         """
-        rows = (
-            docs.select(F.col(lang).cast("string").alias("lang"), whole_text(text).alias("text"))
-            .where("lang IS NOT NULL")
-            .withColumn("held_back", F.xxhash64("text") % _HELD_BACK_ONE_IN == 0)
-        )
+        labelled = docs.select(F.col(lang).cast("string"), whole_text(text)).toDF("label", "text")
+        rows = sample_texts(labelled.dropna(), max_texts, max_bytes).toDF("lang", "text")
+        rows = rows.withColumn("held_back", F.xxhash64("text") % _HELD_BACK_ONE_IN == 0)
         counter = partial(count_ngrams, order=order)
         counts = materialize(
             rows.mapInArrow(counter, "lang string, held_back boolean, gram string, count long")
@@ -95,11 +97,9 @@ class LanguageIdentifier:
             .selectExpr("lang", "gram", "stack(2, false, seen, true, tried) AS (trial, count)")
             .where("count > 0")
         )
-        grams, n_grams = materialize_measured(_discounted(counts, order))
-        final, trial = grams.where("NOT trial"), grams.where("trial")
-        if n_grams > max_ngrams:
-            final, trial = _most_frequent(final, max_ngrams), _most_frequent(trial, max_ngrams)
-        final, trial = CharacterModels.collect(final, order), CharacterModels.collect(trial, order)
+        grams = materialize(_discounted(counts, order))
+        final = CharacterModels.collect(grams.where("NOT trial"), order)
+        trial = CharacterModels.collect(grams.where("trial"), order)
         return cls(final)._calibrated(rows.where("held_back"), trial, max_calibration)
 
     def with_language(
@@ -108,8 +108,9 @@ class LanguageIdentifier:
         """Add ``lang_pred``, its ``score`` from 0 to 1, and whether it is ``rejected`` as too low.
 
         Ties go to the first language in sort order. Texts without a letter, null and empty ones
-        too, are ``und`` with a score of 0, as are all texts if nothing was learned. Every row
-        stays, nothing is shuffled, and columns with those three names are replaced.
+        too, are ``und`` with a score of 0, as are all texts if nothing was learned. A very long
+        text is scored to its end. Every row stays, repeated ones too, and an empty table stays
+        empty. Nothing is shuffled, and columns with those three names are replaced.
         """
         language, score = F.lit(UNDETERMINED), F.lit(0.0)
         if self.models.languages:
@@ -151,7 +152,7 @@ class LanguageIdentifier:
 
 
 def _discounted(counts: DataFrame, order: int) -> DataFrame:
-    """``trial, lang, gram, context, share, frequency`` for the n-grams of every order.
+    """``trial, lang, gram, context, share`` for the n-grams of every order.
 
     Below the highest order, an n-gram counts the distinct characters that were seen before it.
     """
@@ -172,23 +173,11 @@ def _discounted(counts: DataFrame, order: int) -> DataFrame:
     )
     once, twice = "count_if(count = 1)", "count_if(count = 2)"
     orders = grams.groupBy(*model, "n").agg(
-        F.expr(f"({once} + 1) / ({once} + 2 * {twice} + 2) AS discount"),
-        F.sum("count").alias("total"),
+        F.expr(f"({once} + 1) / ({once} + 2 * {twice} + 2) AS discount")
     )
-    share, frequency = "(count - discount) / in_context AS share", "count / total AS frequency"
+    share = "(count - discount) / in_context AS share"
     described = lookup(grams, stored_side(orders), [*model, "n"])
-    return described.selectExpr(*model, "gram", "context", share, frequency)
-
-
-def _most_frequent(grams: DataFrame, limit: int) -> DataFrame:
-    """At most ``limit`` rows, cut between two steps of a quarter of a bit in ``frequency``."""
-    graded = grams.withColumn("rarity", F.floor(-4 * F.log2("frequency")))
-    total, cut = 0, -1
-    for rarity, count in sorted(graded.groupBy("rarity").count().collect()):
-        total += count
-        if total <= limit:
-            cut = rarity
-    return graded.where(F.col("rarity") <= cut).drop("frequency", "rarity")
+    return described.selectExpr(*model, "gram", "context", share)
 
 
 def _measured(rows: DataFrame, models: CharacterModels) -> tuple[DataFrame, int]:

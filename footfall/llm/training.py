@@ -1,9 +1,12 @@
 """What the classifiers share: folds, bounded samples and calibration."""
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from footfall.operators.joins import broadcast_if_few, lookup, stored_side
+from footfall.scratch import materialize, materialize_measured
+
 _DRAWS = 1 << 52
 _RIDGE = 1e-3
 
@@ -19,28 +22,54 @@ def bounded_sample(rows: DataFrame, n_rows: int, size: int, key: str) -> DataFra
 
     All but about twice that many are dropped where they are read, so the sort is bounded too.
     """
-    draw = F.pmod(F.xxhash64(F.lit("sample"), key), F.lit(_DRAWS))
-    share = (2 * size + 100) / max(n_rows, 1)
-    return rows.where(draw < share * _DRAWS).orderBy(draw, key).limit(size)
+    draw = _draw(key)
+    return rows.where(_has_a_chance(draw, size, max(n_rows, 1))).orderBy(draw, key).limit(size)
+
+
+def sample_texts(rows: DataFrame, max_texts: int, max_bytes: int) -> DataFrame:
+    """A stored sample of the distinct rows ``label, text``; only its own texts are shuffled.
+
+    Each label gets an equal share of ``max_bytes``. Its texts are taken whole, in the order of
+    their hashes, until it has ``max_texts`` or the next would exceed the share. A text that alone
+    exceeds the share is passed over.
+    """
+    key = ["label", "draw", "bytes"]
+    drawn = rows.withColumns({"draw": _draw("text"), "bytes": F.octet_length("text")})
+    keys = materialize(drawn.select(key).distinct())
+    labels, n_labels = materialize_measured(keys.groupBy("label").count())
+    share = max_bytes // max(n_labels, 1)
+    so_far = Window.partitionBy("label").orderBy("draw", "bytes")
+    fits = (F.count("*").over(so_far) <= max_texts) & (F.sum("bytes").over(so_far) <= share)
+    chosen = (
+        lookup(keys.where(F.col("bytes") <= share), broadcast_if_few(labels, n_labels), "label")
+        .where(_has_a_chance(F.col("draw"), max_texts, F.col("count")))
+        .withColumn("fits", fits)
+        .where("fits")
+    )
+    found = lookup(drawn, stored_side(chosen.select(key)), key, "semi")
+    return materialize(found.select("label", "text").distinct())
 
 
 def fit_logistic(features: np.ndarray, positive: np.ndarray) -> list[float]:
-    """The intercept and slopes of a logistic curve, fitted as by Platt (1999).
+    """The intercept and slopes of a logistic curve; without samples it is one half everywhere."""
+    return fit_slopes(np.column_stack([np.ones(len(features)), features]), positive)
+
 
-    The targets are drawn slightly towards one half, so the curve stays finite on separable
-    samples. Without samples it is one half everywhere.
+def fit_slopes(design: np.ndarray, positive: np.ndarray, intercept: float = 0.0) -> list[float]:
+    """The slopes of a logistic curve with a given intercept, fitted as by Platt (1999).
+
+    The targets are drawn slightly towards one half, so the curve stays finite on separable samples.
     """
     n_positive, n_negative = positive.sum(), (~positive).sum()
     targets = np.where(positive, (n_positive + 1) / (n_positive + 2), 1 / (n_negative + 2))
-    design = np.column_stack([np.ones(len(features)), features])
 
     def loss(weights: np.ndarray) -> float:
-        logits = design @ weights
+        logits = intercept + design @ weights
         return np.sum(np.logaddexp(0, logits) - targets * logits) + _RIDGE * weights @ weights / 2
 
     weights = np.zeros(design.shape[1])
     for _ in range(100):
-        fitted = np.exp(-np.logaddexp(0, -design @ weights))
+        fitted = np.exp(-np.logaddexp(0, -intercept - design @ weights))
         curvature = (design.T * fitted * (1 - fitted)) @ design + _RIDGE * np.eye(len(weights))
         step = np.linalg.solve(curvature, design.T @ (targets - fitted) - _RIDGE * weights)
         while loss(weights + step) > loss(weights):
@@ -56,3 +85,11 @@ def logistic(weights: list[float], *features: Column) -> Column:
     intercept, *slopes = weights
     logit = sum((slope * x for slope, x in zip(slopes, features, strict=True)), F.lit(intercept))
     return 1 / (1 + F.exp(-logit))
+
+
+def _draw(key: str) -> Column:
+    return F.pmod(F.xxhash64(F.lit("sample"), key), F.lit(_DRAWS))
+
+
+def _has_a_chance(draw: Column, size: int, n_rows: Column | int) -> Column:
+    return draw < (2 * size + 100) / n_rows * _DRAWS

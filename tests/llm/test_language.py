@@ -1,4 +1,5 @@
 import math
+import random
 import re
 import zlib
 from collections import Counter
@@ -9,6 +10,7 @@ from footfall.llm import plans
 from footfall.llm.kernels.kneser_ney import ALPHABET_SIZE
 from footfall.llm.language import LanguageIdentifier
 from footfall.llm.tables import read_corpus_table
+from footfall.llm.training import sample_texts
 from tests.helpers import frame, rows_of
 from tests.llm.corpus import documents, identified, prose, with_clashing_columns
 
@@ -26,23 +28,37 @@ def ngrams(text, order):
     return [letters[at : at + order] for at in range(len(letters) - order + 1)]
 
 
-def kneser_ney_entropy(training, text, order):
+def kneser_ney_entropies(training, texts, order):
     counts = {order: Counter(gram for sample in training for gram in ngrams(sample, order))}
     for n in range(order - 1, 0, -1):
         counts[n] = Counter(gram[1:] for gram in counts[n + 1])
+    discounts, in_context, n_rivals = {}, Counter(), Counter()
+    for n, level in counts.items():
+        once, twice = (list(level.values()).count(times) for times in (1, 2))
+        discounts[n] = (once + 1) / (once + 2 * twice + 2)
+        for gram, count in level.items():
+            in_context[gram[:-1]] += count
+            n_rivals[gram[:-1]] += 1
 
     def probability(gram):
         if not gram:
             return 1 / ALPHABET_SIZE
-        level = counts[len(gram)]
-        rivals = [n for other, n in level.items() if other[:-1] == gram[:-1]]
-        once, twice = (list(level.values()).count(n) for n in (1, 2))
-        discount, lower = (once + 1) / (once + 2 * twice + 2), probability(gram[1:])
-        kept = max(level[gram] - discount, 0) + discount * len(rivals) * lower
-        return kept / sum(rivals) if rivals else lower
+        context, discount, lower = gram[:-1], discounts[len(gram)], probability(gram[1:])
+        kept = max(counts[len(gram)][gram] - discount, 0) + discount * n_rivals[context] * lower
+        return kept / in_context[context] if in_context[context] else lower
 
-    costs = [-math.log2(probability(gram)) for gram in ngrams(text, order)]
-    return sum(costs) / len(costs)
+    costs = ([-math.log2(probability(gram)) for gram in ngrams(text, order)] for text in texts)
+    return [sum(bits) / len(bits) for bits in costs]
+
+
+def assert_textbook_entropies(spark, training, texts, order):
+    rows = [(text, lang) for lang, samples in training.items() for text in samples]
+    models = LanguageIdentifier.fit(frame(spark, rows, LABELLED), order=order).models
+    measured = dict(rows_of(documents(spark, texts).select("text", models.measure("text").entropies)))
+    for place, samples in enumerate(training.values()):
+        expected = kneser_ney_entropies(samples, texts, order)
+        assert [measured[text][place] for text in texts] == pytest.approx(expected)
+    return models
 
 
 @pytest.fixture(scope="module")
@@ -61,14 +77,14 @@ def identifier(training):
 
 def test_entropies_follow_the_textbook_formula(spark):
     training = {"a": ["The cat, the hat.", "That cat sat"], "b": ["Él está allí", "alas 12 alas"]}
-    rows = [(text, lang) for lang, texts in training.items() for text in texts]
-    models = LanguageIdentifier.fit(frame(spark, rows, LABELLED), order=3).models
-    texts = ["the hats", "  ¿Está él?", "x", "日本語"]
-    measured = documents(spark, texts).select("text", models.measure("text").entropies)
-    for text, entropies in rows_of(measured):
-        assert entropies == pytest.approx(
-            [kneser_ney_entropy(training[lang], text, 3) for lang in "ab"]
-        )
+    assert_textbook_entropies(spark, training, ["the hats", "  ¿Está él?", "x", "日本語"], order=3)
+
+
+def test_models_with_over_a_million_ngrams_keep_them_all(spark):
+    chance, alphabet = random.Random(0), [chr(0x4E00 + n) for n in range(1500)]
+    *samples, unseen = ("".join(chance.choices(alphabet, k=4000)) for _ in range(96))
+    models = assert_textbook_entropies(spark, {"a": samples}, [samples[0], unseen], order=4)
+    assert sum(len(keys) for (keys, _), _ in models.tables.value) > 1_000_000
 
 
 def test_held_out_documents_get_their_language(spark, sample_tables):
@@ -108,10 +124,18 @@ def test_odd_rows_and_clashing_columns(spark, identifier):
     assert Counter(languages) == Counter(expected + [(n, "hard", False) for n in (4, 5, 5)])
 
 
-def test_pruned_models_stay_within_their_bound(spark, training):
-    pruned = LanguageIdentifier.fit(training, max_ngrams=60)
-    assert 0 < sum(len(keys) for (keys, _), _ in pruned.models.tables.value) <= 60
-    found = pruned.with_language(documents(spark, [prose("a", 9, HARD), prose("b", 9, SOFT)]))
+def test_samples_hold_distinct_whole_texts_within_both_bounds(spark):
+    rows = [("short", f"{n:03}") for n in range(900)] + [("long", f"{n:0100}") for n in range(900)]
+    rows += [("copied", "same")] * 900 + [("copied", "other"), ("copied", "x" * 1001)]
+    labelled = frame(spark, rows, "label string, text string")
+    sample = rows_of(sample_texts(labelled, max_texts=20, max_bytes=3000))
+    assert Counter(label for label, _ in sample) == {"short": 20, "long": 10, "copied": 2}
+    assert set(sample) <= set(rows)
+
+
+def test_a_few_texts_per_language_are_enough(spark, training):
+    small = LanguageIdentifier.fit(training, max_texts=3)
+    found = small.with_language(documents(spark, [prose("a", 9, HARD), prose("b", 9, SOFT)]))
     assert sorted(rows_of(found.select("doc_id", "lang_pred"))) == [(0, "hard"), (1, "soft")]
 
 
