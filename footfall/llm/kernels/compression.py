@@ -23,22 +23,24 @@ def train_dictionary(data: bytes, size: int) -> bytes:
 class SizeMeter:
     """Gives each text its size in bytes: plain, with a good dictionary and with a bad one.
 
-    Of several pairs of dictionaries, a text's CRC-32 picks the one that measures it.
+    If neither dictionary does better than none, as with noise, both sizes are that without one. Of
+    several pairs of dictionaries, a text's CRC-32 picks the one that measures it.
     """
 
     def __init__(self, pairs: Sequence[tuple[bytes, bytes]]) -> None:
         self._pairs = [[_compressor(dictionary) for dictionary in pair] for pair in pairs]
+        self._unaided = _compressor(b"")
 
     def __call__(self, texts: list[str]) -> list[tuple[int, int, int]]:
         return [self._measure(text.encode()) for text in texts]
 
     def _measure(self, data: bytes) -> tuple[int, int, int]:
         blocks = _blocks(data)
-        good, bad = (
+        good, bad, unaided = (
             sum(map(len, map(compressor.compress, blocks))) - _FRAME_BYTES * len(blocks)
-            for compressor in self._pairs[zlib.crc32(data) % len(self._pairs)]
+            for compressor in (*self._pairs[zlib.crc32(data) % len(self._pairs)], self._unaided)
         )
-        return len(data), good, bad
+        return (len(data), good, bad) if min(good, bad) < unaided else (len(data), unaided, unaided)
 
 
 def _blocks(data: bytes) -> list[bytes]:

@@ -2,8 +2,9 @@
 
 One Zstandard dictionary is built from good texts and one from bad texts. A text that gets
 smaller with the first resembles good text. That difference, per byte, is turned into a
-probability by a logistic curve. The curve also sees how much the text shrinks with either
-dictionary, because a text that only repeats itself leaves no difference to measure.
+probability by a logistic curve. Noise, and text that only repeats itself, leave no difference per
+byte, and so score no higher than the share of good labels. The shorter a text, the closer it stays
+to that share.
 """
 
 from collections.abc import Sequence
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from footfall.llm.columns import map_texts, whole_text
 from footfall.llm.kernels.compression import BLOCK_BYTES, SizeMeter, train_dictionary
-from footfall.llm.training import bounded_sample, fit_logistic, logistic
+from footfall.llm.training import bounded_sample, fit_slopes, logistic
 from footfall.operators.joins import union_all
 from footfall.scratch import materialize, materialize_measured
 
@@ -26,8 +27,10 @@ MAX_LINES = 10_000
 DICTIONARY_BYTES = 1 << 15
 
 _FOLDS = 4
-# Added to a text's size before dividing by it, since a few bytes are weak evidence.
-_DAMPING_BYTES = 32
+# A text of this size counts half, since a few bytes are weak evidence.
+_HALF_EVIDENCE = 128
+# Sizes differ by up to about this much by chance.
+_CHANCE_BYTES = 6
 # The difference per byte at which the evidence levels off.
 _SATURATION = 0.1
 
@@ -80,16 +83,14 @@ class QualityModel:
         *unseen, final = _dictionaries(examples, max_lines, dictionary_bytes)
         measured = examples.select("good", _sizes("text", unseen).alias("sizes"))
         points = np.array(sorted(measured.select("good", *_evidence(F.col("sizes"))).collect()))
-        good = points[:, 0] == 1
-        intercept, *slopes = fit_logistic(points[:, 1:], good)
-        sampled_prior = float(np.log((good.sum() + 1) / ((~good).sum() + 1)))
-        return cls(final, [intercept + prior - sampled_prior, *slopes])
+        return cls(final, [prior, *_slopes(points[:, 1:], points[:, 0] == 1)])
 
     def with_score(self, docs: DataFrame, text: str = "text", output: str = "score") -> DataFrame:
         """Add the probability that each whole text is good, without a shuffle.
 
-        Null and empty texts get the curve's value for no difference and no saving. Every row
-        stays, and a column named ``output`` is replaced.
+        Null and empty texts get the smoothed share of good labels, and a very long text is measured
+        to its end. Every row stays, repeated ones with equal scores, and an empty table stays
+        empty. A column named ``output`` is replaced.
         """
         measured = docs.withColumn(output, _sizes(text, [self.dictionaries]))
         return measured.withColumn(output, logistic(self.weights, *_evidence(F.col(output))))
@@ -139,8 +140,15 @@ def _sizes(text: str, pairs: Sequence[tuple[bytes, bytes]]) -> Column:
 
 
 def _evidence(sizes: Column) -> tuple[Column, Column]:
-    """Per byte: the advantage of the good dictionary, and what even the worse one saves."""
-    length = sizes.plain + _DAMPING_BYTES
-    difference = (sizes.bad - sizes.good) / length
-    saving = (sizes.plain - F.greatest(sizes.good, sizes.bad)) / length
-    return F.tanh(difference / _SATURATION), saving
+    """How much a text counts, and that times the advantage per byte of the good dictionary."""
+    weight = sizes.plain / (sizes.plain + _HALF_EVIDENCE)
+    difference = sizes.bad - sizes.good
+    beyond_chance = F.sign(difference) * F.greatest(F.abs(difference) - _CHANCE_BYTES, F.lit(0))
+    return weight, weight * F.tanh(beyond_chance / F.greatest(sizes.plain, F.lit(1)) / _SATURATION)
+
+
+def _slopes(evidence: np.ndarray, good: np.ndarray) -> list[float]:
+    """How the evidence moves the odds of the sample. Length alone may never speak for a text."""
+    odds = float(np.log((good.sum() + 1) / ((~good).sum() + 1)))
+    slopes = fit_slopes(evidence, good, odds)
+    return slopes if slopes[0] <= 0 else [0.0, *fit_slopes(evidence[:, 1:], good, odds)]

@@ -1,7 +1,12 @@
+import base64
+import math
+import random
+import string
 import zlib
 
 import numpy as np
 import pytest
+import zstandard
 
 from footfall.llm import plans
 from footfall.llm.quality import QualityModel
@@ -47,6 +52,40 @@ def test_held_out_labels_change_no_score(spark, tmp_path_factory):
     assert scores(flip=False) == scores(flip=True)
 
 
+def test_scores_follow_from_the_compressed_sizes(spark, model):
+    def size(data, dictionary):
+        aid = dictionary and zstandard.ZstdCompressionDict(dictionary)
+        packer = zstandard.ZstdCompressor(3, aid, write_content_size=False, write_dict_id=False)
+        return sum(len(packer.compress(data[at : at + 1024])) - 9 for at in range(0, len(data), 1024))
+
+    def score(text):
+        data, (prior, per_weight, per_difference) = text.encode(), model.weights
+        good, bad = (size(data, dictionary) for dictionary in model.dictionaries)
+        clear = math.copysign(max(abs(bad - good) - 6, 0), bad - good)
+        difference = clear if min(good, bad) < size(data, None) else 0
+        shift = per_weight + per_difference * math.tanh(10 * difference / len(data))
+        return 1 / (1 + math.exp(-prior - shift * len(data) / (len(data) + 128)))
+
+    texts = ["é", prose("a", 4), prose("b", 900), junk("c", 7), prose("d", 300) + junk("e", 200)]
+    scores = dict(rows_of(model.with_score(documents(spark, texts)).select("text", "score")))
+    assert scores == pytest.approx({text: score(text) for text in texts}, rel=1e-9)
+
+
+def test_noise_and_repetition_score_no_higher_than_the_share_of_good_labels(spark, sample_tables):
+    chance, texts = random.Random(0), [None, "", "?!"]
+    alphabets = [string.printable, string.hexdigits, string.digits + " ", string.ascii_lowercase]
+    for size in (30, 3000):
+        texts += ["".join(chance.choices(alphabet, k=size)) for alphabet in alphabets]
+        texts += ["".join(chance.choices(string.ascii_lowercase + " " * 5, k=size))]
+        texts += [base64.b64encode(chance.randbytes(size)).decode(), "the " * 5 * size]
+    model = plans.fit_quality(spark, sample_tables)
+    scores = dict(rows_of(model.with_score(documents(spark, texts)).select("text", "score")))
+    labels = read_corpus_table(spark, sample_tables, "labels")
+    assert scores[""] == pytest.approx(labels.selectExpr("avg(quality)").first()[0], abs=0.03)
+    assert max(scores.values()) == scores[""] == scores[None]
+    assert all(scores[text] < plans.MIN_QUALITY for text in texts[-7:])
+
+
 def test_the_whole_text_counts(spark, model):
     texts = [prose("a", 200_000), prose("b", 2000) + " " + junk("c", 200_000)]
     scores = dict(rows_of(model.with_score(documents(spark, texts)).select("doc_id", "score")))
@@ -59,11 +98,11 @@ def test_odd_rows_and_clashing_columns(spark, model):
     ]
     docs = with_clashing_columns(identified(spark, rows), "score")
     scores = dict(rows_of(model.with_score(docs).select("doc_id", "score")))
-    assert 0 < scores[1] == scores[2] < 1
-    kept = model.keep_good(docs, 0.3).where("text <> ''")
+    assert scores[1] == scores[2] == pytest.approx(151 / 202)
+    kept = model.keep_good(docs, 0.3)
     assert kept.columns == docs.columns
     assert rows_of(kept.select("doc_id", "score").orderBy("doc_id")) == [
-        (doc_id, "my score") for doc_id in (None, 4, 4)
+        (doc_id, "my score") for doc_id in (None, 1, 2, 4, 4)
     ]
 
 
