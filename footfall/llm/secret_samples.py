@@ -4,10 +4,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.llm.columns import whole_text
-from footfall.llm.training import bounded_sample
+from footfall.llm.training import bounded_sample, sample_texts
 from footfall.scratch import materialize_measured
 
 MAX_DOCUMENTS = 2000
+MAX_DOCUMENT_BYTES = 16 << 20
 MAX_SAMPLES = 20_000
 
 # Words that are common in program code, so that any corpus is enough to recognise its names.
@@ -35,24 +36,25 @@ def labelled_samples(
     text: str = "text",
     max_documents: int = MAX_DOCUMENTS,
     max_samples: int = MAX_SAMPLES,
+    max_bytes: int = MAX_DOCUMENT_BYTES,
 ) -> DataFrame:
     """``token, is_random``: generated keys, and identifiers put together from words.
 
-    The words come from at most ``max_documents`` whole texts, chosen by their hash, and from a
-    list of programming terms. Each source gives at most ``max_samples`` strings.
+    The words come from at most ``max_documents`` distinct whole texts of ``max_bytes`` together,
+    chosen by their hash, and from a list of programming terms. Each source gives at most
+    ``max_samples`` strings.
     """
     spark = docs.sparkSession
-    phrases = _corpus_phrases(docs, text, max_documents, max_samples)
+    texts = docs.select(F.lit("ordinary").alias("label"), whole_text(text).alias("text"))
+    phrases = _corpus_phrases(sample_texts(texts, max_documents, max_bytes), max_samples)
     phrases = phrases.union(_code_phrases(spark, max_samples))
     ordinary = phrases.select(_identifier(F.col("words"))).union(_fillers(spark, max_samples // 50))
     keys = _random_keys(spark, max_samples).withColumn("is_random", F.lit(True))
     return keys.union(ordinary.withColumn("is_random", F.lit(False)))
 
 
-def _corpus_phrases(docs: DataFrame, text: str, max_documents: int, size: int) -> DataFrame:
-    texts = docs.select(whole_text(text).alias("text"))
+def _corpus_phrases(sample: DataFrame, size: int) -> DataFrame:
     phrase = F.regexp_extract_all("text", F.lit("[A-Za-z]{1,40}(?: [A-Za-z]{1,40}){0,2}"), 0)
-    sample = bounded_sample(texts, docs.count(), max_documents, "text")
     phrases = materialize_measured(sample.select(F.explode(phrase).alias("phrase")).distinct())
     return bounded_sample(*phrases, size, "phrase").select(F.split("phrase", " ").alias("words"))
 

@@ -79,8 +79,11 @@ def with_secrets(
 
     Within a kind, matches are leftmost and never overlap. An ``assign`` span includes the name,
     and one whose value is too short is dropped without a second try. A ``random`` run is left
-    out if all of it is an ``access`` or ``hex`` span. Null and empty texts have no spans. Every
-    row stays, nothing is shuffled, and a column named ``output`` is replaced.
+    out if all of it is an ``access`` or ``hex`` span.
+
+    Null and empty texts have no spans, and a very long text is scanned to its end. Every row stays,
+    repeated ones too, and an empty table stays empty. Nothing is shuffled, and a column named
+    ``output`` is replaced.
     """
     body = whole_text(text)
     runs = located_matches(body, f"[A-Za-z0-9+/_-]{{{min_length},}}")

@@ -53,3 +53,9 @@ def write_corpus(folder: Path, tables: Mapping[str, list[tuple]]) -> str:
     for name, schema in SCHEMAS.items():
         pq.write_table(arrow_table(tables.get(name, []), schema), table_path(str(folder), name))
     return str(folder)
+
+
+def corpus_of(folder: Path, texts: Iterable[str | None], **tables: list[tuple]) -> str:
+    """A corpus folder whose documents have the ids 0, 1, ..."""
+    docs = [(doc_id, text, None, None, None) for doc_id, text in enumerate(texts)]
+    return write_corpus(folder, {"documents": docs, **tables})

@@ -1,17 +1,21 @@
 """All keys and passwords here are made up for the tests."""
 
+import hashlib
+import math
 import random
 import re
+from itertools import pairwise
 from string import ascii_letters, ascii_lowercase, ascii_uppercase, digits
 
 import pytest
 from pyspark.sql import functions as F
 
+from footfall.llm import plans
 from footfall.llm.secret_samples import labelled_samples
 from footfall.llm.secret_scan import SHAPE_KINDS, RandomnessModel, with_secrets
 from footfall.llm.tables import read_corpus_table
-from tests.helpers import frame, physical_plan, rows_of
-from tests.llm.corpus import documents, identified, with_clashing_columns
+from tests.helpers import assert_same_rows, frame, physical_plan, rows_of
+from tests.llm.corpus import corpus_of, documents, identified, with_clashing_columns
 
 SHAPES = {
     "assign": (
@@ -45,13 +49,49 @@ def searched_plainly(text):
     return sorted(found, key=lambda span: span[1])
 
 
-def test_shapes_are_located_as_by_a_plain_search(spark, model):
+def shaped_texts():
     chance = random.Random(1)
     parts = [
         *" \"'=:\n😀ſ", "token", "API_KEY=", "secret: ", "AKIA", "Q7Q7Q7Q7", "0123456789ab", "abc"
     ]
     texts = ["".join(chance.choices(parts, k=chance.randrange(60))) for _ in range(500)]
-    texts += ["token: token: abcdefgh", "ſecret=abcdefgh", "é token=abcdef " * 20_000]
+    return texts + ["token: token: abcdefgh", "ſecret=abcdefgh", "é token=abcdef " * 20_000]
+
+
+def test_the_plan_counts_and_sums_the_shapes_of_a_plain_search(spark, tmp_path):
+    texts, expected = [*shaped_texts(), None, f"AKIA{'7' * 24}"], []
+    for doc_id, text in enumerate(texts):
+        spans = searched_plainly(text or "")
+        counts = (sum(span[0] == kind for span in spans) for kind in SHAPE_KINDS)
+        listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
+        expected.append((doc_id, *counts, hashlib.sha256(listed.encode()).hexdigest()))
+    assert_same_rows(plans.secret_spans(spark, corpus_of(tmp_path, texts)).drop("spans"), expected)
+
+
+def test_ratios_equal_those_of_plainly_counted_chains(spark):
+    samples = {True: ["x9Q+k2", "Zz01aa", "q7q7"], False: ["get_name", "setName2", "aa"]}
+    families = ["^", ascii_lowercase, ascii_uppercase, digits, "+/_-"]
+    family = {character: members for members in families for character in members}
+
+    def log_likelihood(token, training):
+        steps, total = [step for sample in training for step in pairwise("^" + sample)], 0
+        for old, new in pairwise("^" + token):
+            kin = [family[after] for before, after in steps if family[before] == family[old]]
+            prior = (kin.count(family[new]) + 1) / (len(kin) + len(families)) / len(family[new])
+            followers = [after for before, after in steps if before == old]
+            total += math.log(0.9 * (followers.count(new) + prior) / (len(followers) + 1) + prior / 10)
+        return total
+
+    rows = [(token, label) for label, tokens in samples.items() for token in tokens]
+    trained = RandomnessModel.fit(frame(spark, rows, "token string, is_random boolean"))
+    tokens = documents(spark, ["q7Q+k2Zz", "get_Name", "-", "aaa/0"])
+    for token, ratio in rows_of(tokens.select("text", trained.log_ratio(F.col("text")))):
+        expected = log_likelihood(token, samples[True]) - log_likelihood(token, samples[False])
+        assert ratio == pytest.approx(expected, abs=0.0005 * len(token))
+
+
+def test_shapes_are_located_as_by_a_plain_search(spark, model):
+    texts = shaped_texts()
     for text, spans in zip(texts, spans_of(spark, model, texts), strict=True):
         assert [span for span in spans if span[0] in SHAPE_KINDS] == searched_plainly(text)
 

@@ -1,12 +1,14 @@
 from collections import Counter, defaultdict
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
 
-from footfall.llm import sharding
+from footfall.llm import plans, sharding
 from footfall.llm.sharding import with_shard, write_shards
+from footfall.llm.tables import read_corpus_table
 from tests.helpers import assert_same_rows, physical_plan, rows_of
-from tests.llm.corpus import documents, identified, with_clashing_columns
+from tests.llm.corpus import corpus_of, documents, identified, with_clashing_columns
 
 TEXTS = ["é" * (n * 37 % 50) for n in range(400)]
 
@@ -37,6 +39,17 @@ def test_only_oversized_buckets_split(spark, limit, options):
     assert shards_of(docs, limit, **options) == split_recursively(rows, limit)
 
 
+def test_the_plan_lists_the_shards_of_a_recursive_split(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(plans, "write_shards", partial(write_shards, max_bytes=3000))
+    folder = corpus_of(tmp_path, TEXTS)
+    docs = read_corpus_table(spark, folder, "documents")
+    bits = F.lpad(F.bin(F.xxhash64("doc_id", "text")), 64, "0")
+    rows = rows_of(docs.select("doc_id", bits, F.octet_length("text")))
+    shards = split_recursively(rows, 3000)
+    expected = [(doc_id, shards[doc_id], size) for doc_id, _, size in rows]
+    assert_same_rows(plans.document_shards(spark, folder), expected)
+
+
 def test_growth_only_extends_shard_names(spark):
     before, after = (shards_of(documents(spark, TEXTS[:n]), 1000) for n in (300, 400))
     assert all(after[doc_id].startswith(shard) for doc_id, shard in before.items())
