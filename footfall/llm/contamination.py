@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from footfall.llm.columns import fingerprint, map_texts
 from footfall.llm.kernels.tiling import FILTER_SHIFTS, SeedFinder, SeedLister, Tiler
-from footfall.llm.sieve import SIEVE_WORDS, Sieve, with_texts
+from footfall.llm.sieve import Sieve, with_texts
 from footfall.operators import joins
 from footfall.operators.joins import broadcast_if_few, lookup, stored_side
 from footfall.scratch import materialize, materialize_measured
@@ -29,6 +29,8 @@ from footfall.scratch import materialize, materialize_measured
 COMMON_SEED = 32
 # The benchmark is dealt by hash into parts of about this much text; a bundle comes from one part.
 PART_BYTES = 1 << 20
+# The most 64-bit words in the Bloom filter of a benchmark's seeds.
+FILTER_WORDS = 1 << 22
 
 _TILES = "array<struct<item_start: int, text_start: int, length: int>>"
 
@@ -59,8 +61,9 @@ def find_contamination(
 
     The last three describe the best covered item, and on a tie that with the smallest id. Tiles
     are counted in words from 0. Clean documents, null and empty ones too, have no item, no
-    coverage and no tiles. Repeated rows are all returned. Other columns play no part, whatever
-    their names.
+    coverage and no tiles. A very long text is searched to its end. Repeated rows are all returned,
+    an empty table gives no rows, and an empty benchmark leaves all clean. Other columns play no
+    part, whatever their names.
     """
     rows, matches, n_tiles = _search(docs, benchmark, doc_id, text)
     best = matches.groupBy("fingerprint").agg(
@@ -189,8 +192,8 @@ def _seed_index(items: DataFrame, benchmark: Benchmark) -> DataFrame:
 
 
 def _bloom_filter(index: DataFrame, n_seeds: int) -> Broadcast:
-    """About one 64-bit word per seed, and never more than ``SIEVE_WORDS``."""
-    size = min(1 << n_seeds.bit_length(), SIEVE_WORDS)
+    """About one 64-bit word per seed, and never more than ``FILTER_WORDS``."""
+    size = min(1 << n_seeds.bit_length(), FILTER_WORDS)
     bits = " | ".join(f"shiftleft(1L, int(shiftright(seed, {n}) & 63))" for n in FILTER_SHIFTS)
     filled = index.groupBy(F.expr(f"seed & {size - 1}")).agg(F.expr(f"bit_or({bits})")).toArrow()
     words = np.zeros(size, np.int64)

@@ -38,8 +38,9 @@ def duplicate_groups(
     """For every row: its id, ``keep_id, group_size, kept``, and the columns in ``carry``.
 
     Of equal texts, the one with the largest id is kept; a null id is the smallest. Null and
-    empty texts form one group. Repeated rows all count, and are ``kept`` together. Other
-    columns play no part, whatever their names.
+    empty texts form one group. Very long texts are compared to their ends. Repeated rows all count,
+    and are ``kept`` together. An empty table gives no rows. Other columns play no part, whatever
+    their names.
     """
     rows = docs.select(
         F.col(doc_id).alias("id"), F.col(text).alias("text"), F.struct(doc_id, *carry).alias("row")

@@ -1,6 +1,7 @@
 """Pick out the few rows that a join will want, before their texts are shuffled."""
 
 from dataclasses import dataclass
+from functools import reduce
 from typing import Self
 
 from pyspark.sql import Column, DataFrame
@@ -11,17 +12,21 @@ from footfall.operators import joins
 from footfall.operators.joins import lookup
 from footfall.scratch import materialize, materialize_measured
 
-# The most 64-bit words in a sieve, and so the most rows that it broadcasts.
-SIEVE_WORDS = 1 << 22
+# A sieve has a 64-bit word for at most this many keys, and so catches under 1% of other rows.
+KEYS_PER_WORD = 4
+# The most words that are broadcast, which is 512 MB.
+MAX_SIEVE_WORDS = 1 << 26
+
+_RANGE_WORDS = 64
 
 
 @dataclass(frozen=True)
 class Sieve:
     """Catches every row that has one of its keys, and perhaps others, without a shuffle.
 
-    Few keys are broadcast as they are. Many are folded into a Bloom filter of ``n_words`` rows.
-    With hundreds of millions of keys that catches nearly all rows, which costs time and changes
-    no result.
+    Few keys are broadcast as they are. Many are folded into a Bloom filter of ``n_words``, held as
+    a bit array for each range of hashes. It grows with the keys up to 268 million of them. With a
+    billion it catches a sixth of the other rows, which costs time and changes no result.
     """
 
     key: list[str]
@@ -29,14 +34,23 @@ class Sieve:
     n_words: int | None
 
     @classmethod
-    def of(cls, keys: DataFrame, n_words: int = SIEVE_WORDS) -> Self:
+    def of(cls, keys: DataFrame, max_words: int = MAX_SIEVE_WORDS) -> Self:
         """A sieve for the distinct rows ``keys``; all its columns together are the key."""
         keys, n_keys = materialize_measured(keys)
         if n_keys <= joins.MAX_BROADCAST_ROWS:
             return cls(keys.columns, keys, None)
-        word, mask = _place(F.xxhash64(*keys.columns), n_words)
-        words = keys.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
-        return cls(keys.columns, materialize(words), n_words)
+        n_words = min(1 << (n_keys // KEYS_PER_WORD).bit_length(), max_words)
+        placed = keys.select(*_place(F.xxhash64(*keys.columns), n_words))
+        in_order = f"transform(sequence(0, {_RANGE_WORDS - 1}), slot -> coalesce(words[slot], 0))"
+        ranges = (
+            placed.toDF("_range", "slot", "mask")
+            .groupBy("_range", "slot")
+            .agg(F.bit_or("mask").alias("word"))
+            .groupBy("_range")
+            .agg(F.expr("map_from_entries(collect_list(struct(slot, word))) AS words"))
+            .selectExpr("_range", f"{in_order} AS _words")
+        )
+        return cls(keys.columns, materialize(ranges), n_words)
 
     def mark(self, rows: DataFrame, *key: str) -> DataFrame:
         """Add whether each row is ``caught`` by its ``key`` columns."""
@@ -44,12 +58,12 @@ class Sieve:
             listed = F.broadcast(self.table.withColumn("caught", F.lit(True)))
             marked = lookup(rows, listed, dict(zip(key, self.key, strict=True)), "left")
             return marked.fillna({"caught": False})
-        word, mask = _place(F.col("_hash"), self.n_words)
+        in_range, slot, mask = _place(F.col("_hash"), self.n_words)
         return (
             rows.withColumn("_hash", F.xxhash64(*key))
-            .join(F.broadcast(self.table), word == F.col("_word"), "left")
-            .withColumn("caught", F.col("_bits").bitwiseAND(mask).eqNullSafe(mask))
-            .drop("_hash", "_word", "_bits")
+            .join(F.broadcast(self.table), in_range == F.col("_range"), "left")
+            .withColumn("caught", F.get("_words", slot).bitwiseAND(mask).eqNullSafe(mask))
+            .drop("_hash", "_range", "_words")
         )
 
 
@@ -66,10 +80,12 @@ def with_texts(wanted: DataFrame, docs: DataFrame, text: str) -> DataFrame:
     return lookup(caught.distinct(), wanted, "fingerprint")
 
 
-def _place(code: Column, n_words: int) -> tuple[Column, Column]:
-    """The word that holds a hash, and its two bits there; shifts count modulo 64."""
-    first, second = (
-        F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftright(code, bits).cast("int"))
-        for bits in (46, 52)
+def _place(code: Column, n_words: int) -> tuple[Column, Column, Column]:
+    """The range and the slot of a hash's word, and its three bits there; shifts count modulo 64."""
+    bits = (
+        F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftright(code, shift).cast("int"))
+        for shift in (40, 46, 52)
     )
-    return F.pmod(code, F.lit(n_words)), first.bitwiseOR(second)
+    word = F.pmod(code, F.lit(n_words))
+    slot = word % _RANGE_WORDS
+    return word - slot, slot.cast("int"), reduce(Column.bitwiseOR, bits)

@@ -53,6 +53,15 @@ def test_only_texts_that_share_length_and_prefix_are_hashed_in_full(spark):
     assert_same_rows(hashed.select("doc_id"), [(0,), (1,)])
 
 
+@pytest.mark.parametrize("n_keys", [1000, 500_000])
+def test_a_sieve_grows_with_its_keys(spark, monkeypatch, n_keys):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
+    sieve = Sieve.of(spark.range(n_keys))
+    marked = sieve.mark(spark.range(-100_000, n_keys), "id").where("caught")
+    keys, others = marked.selectExpr("count_if(id >= 0)", "count_if(id < 0)").first()
+    assert keys == n_keys and others < 1000 and sieve.n_words <= n_keys / 2
+
+
 @pytest.mark.parametrize("n_words, most_caught", [(1, 5000), (4096, 550)])
 def test_a_sieve_misses_no_key_however_full_it_is(spark, monkeypatch, n_words, most_caught):
     monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
