@@ -17,6 +17,9 @@ import xxhash
 from footfall.llm.kernels.arrays import GOLDEN, mix, ranges
 from footfall.llm.kernels.words import WordHasher
 
+# Darts are thrown at this many strips at a time, so a long text needs no more room for them.
+STRIPS_AT_ONCE = 1 << 17
+
 _NO_DART = np.iinfo(np.uint64).max
 # A rank is a fixed-point number with this many bits after the point.
 _RANK_BITS = 44
@@ -41,15 +44,16 @@ def dart_minhash(
     ranks_per_throw = np.ceil(2 * k / np.bincount(owners, np.minimum(filled, 1))).astype(np.int64)
     throws = 0
     while len(strips):
-        n_areas = ranks_per_throw[owners]
-        strip = np.repeat(np.arange(len(strips)), n_areas)
-        whole_rank = ranges(throws * n_areas, n_areas).view(np.uint64)
-        area, darts = _darts_in(mix(strips[strip] + whole_rank * GOLDEN))
-        strip, draws = strip[area], mix(darts)
-        rank = whole_rank[area] << _RANK_BITS | darts >> (64 - _RANK_BITS)
-        rank[(draws >> 32) >= filled[strip] * 2**32] = _NO_DART
-        coordinate = ((draws & 0xFFFFFFFF) * k >> 32).view(np.int64)
-        np.minimum.at(earliest.reshape(-1), owners[strip] * k + coordinate, rank)
+        for first in range(0, len(strips), STRIPS_AT_ONCE):
+            n_areas = ranks_per_throw[owners[first : first + STRIPS_AT_ONCE]]
+            strip = np.repeat(first + np.arange(len(n_areas)), n_areas)
+            whole_rank = ranges(throws * n_areas, n_areas).view(np.uint64)
+            area, darts = _darts_in(mix(strips[strip] + whole_rank * GOLDEN))
+            strip, draws = strip[area], mix(darts)
+            rank = whole_rank[area] << _RANK_BITS | darts >> (64 - _RANK_BITS)
+            rank[(draws >> 32) >= filled[strip] * 2**32] = _NO_DART
+            coordinate = ((draws & 0xFFFFFFFF) * k >> 32).view(np.int64)
+            np.minimum.at(earliest.reshape(-1), owners[strip] * k + coordinate, rank)
 
         unfinished = (earliest == _NO_DART).any(axis=1)[owners]
         strips, filled, owners = strips[unfinished], filled[unfinished], owners[unfinished]

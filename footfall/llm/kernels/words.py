@@ -1,8 +1,9 @@
 """Words as 64-bit hashes, and Karp-Rabin hashes of runs of words."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
+import regex
 
 from footfall.llm.kernels.arrays import (
     GOLDEN,
@@ -13,6 +14,15 @@ from footfall.llm.kernels.arrays import (
     ranges,
 )
 
+# Texts are cut into words about this many characters at a time.
+STRETCH_CHARACTERS = 1 << 17
+
+_IN_A_WORD = r"[\p{L}\p{M}\p{N}]"
+# The scripts that put no spaces between words.
+_UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Khmer}\p{Lao}\p{Myanmar}\p{Thai}]"
+_REST_OF_WORD = regex.compile(rf"(?V1)[{_IN_A_WORD}--{_UNSPACED}]*")
+_JOINS, _STANDS_ALONE = 1, 2
+
 
 class KarpRabin:
     """Polynomial hashes modulo 2**64 of any stretch of an array, from one running sum."""
@@ -37,20 +47,22 @@ class KarpRabin:
 
 
 class WordHasher(KarpRabin):
-    """Cuts texts into words: runs of letters, marks and digits, in lower case."""
+    """Cuts texts into words: runs of letters, marks and digits, in lower case.
+
+    In scripts that are written without spaces, every character is a word.
+    """
 
     def __init__(self) -> None:
         super().__init__()
-        self._word_characters = character_table(r"[\p{L}\p{M}\p{N}]")
+        kinds = np.where(character_table(_UNSPACED), _STANDS_ALONE, _JOINS).astype(np.uint8)
+        self._kinds = kinds * (character_table(_IN_A_WORD) > 0)
 
     def words(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
         """The hashes of all words in order, and the bounds of each text's part of them."""
         lowered = [text.lower() for text in texts]
-        codes = self._word_characters.take(code_points(" ".join(["", *lowered, ""])))
-        edges = np.flatnonzero(np.diff(codes != 0)) + 1
-        starts, ends = edges[::2], edges[1::2]
-        bounds = np.searchsorted(starts, bounds_of([len(text) + 1 for text in lowered]))
-        return self.between(self.running(codes), starts, ends), bounds
+        stretches = self._in_stretches(" ".join(lowered) + " ")
+        hashes, starts = map(np.concatenate, zip(*stretches, strict=True))
+        return hashes, np.searchsorted(starts, bounds_of([len(text) + 1 for text in lowered]))
 
     def shingles(
         self, texts: Sequence[str], width: int, keep_short: bool = False
@@ -65,3 +77,26 @@ class WordHasher(KarpRabin):
         starts = ranges(bounds[:-1], counts)
         ends = starts + np.repeat(np.minimum(lengths, width), counts)
         return self.between(self.running(words), starts, ends), bounds_of(counts)
+
+    def _in_stretches(self, text: str) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The hashes of the words of each stretch, and where in ``text`` they start."""
+        start = 0
+        while start < len(text):
+            stop = _REST_OF_WORD.match(text, start + STRETCH_CHARACTERS).end()
+            codes = code_points(text[start:stop])
+            kinds = self._kinds.take(codes)
+            in_a_word, opens = kinds > 0, kinds > 0
+            opens[1:] &= kinds[1:] & kinds[:-1] != _JOINS
+            hashes = _multilinear(codes[in_a_word], np.flatnonzero(opens[in_a_word]))
+            yield hashes, start + np.flatnonzero(opens)
+            start = stop
+
+
+def _multilinear(codes: np.ndarray, firsts: np.ndarray) -> np.ndarray:
+    """Hash each run with an independent factor for every place (Lemire and Kaser, 2014).
+
+    The powers of a single factor would do for short words, but have known collisions in long ones.
+    """
+    lengths = np.diff(firsts, append=len(codes))
+    factors = mix(np.arange(1, lengths.max(initial=0) + 1, dtype=np.uint64) * GOLDEN)
+    return mix(np.add.reduceat(factors.take(ranges(0 * firsts, lengths)) * codes, firsts))
