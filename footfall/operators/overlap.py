@@ -12,7 +12,7 @@ Dense sets would still meet on element after element. They carry :mod:`footfall.
 so that only the first meeting of a pair leaves the join.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 from typing import Self
@@ -33,6 +33,9 @@ POPULAR = 64
 TIER_STEP = 4
 TIERS = 12
 
+# Gives the members whose ``id``, or ``element``, is in a stored table with that one column.
+Finder = Callable[[DataFrame], DataFrame]
+
 JACCARD = "common / (size_1 + size_2 - common)"
 
 _PAIR = ("id_1", "id_2", "size_1", "size_2")
@@ -224,21 +227,27 @@ class SetIndex:
 
 
 def pairs_involving(
-    members: DataFrame, ids: DataFrame, threshold: Threshold, holding: DataFrame | None = None
+    members: DataFrame | Finder,
+    ids: DataFrame,
+    threshold: Threshold,
+    holding: DataFrame | None = None,
 ) -> DataFrame:
     """The matching pairs that have one of the stored, distinct ``ids``.
 
     A partner holds an element that one of those sets offers and, to be similar, has about
     that set's size. Only such sets are indexed. As long as the ids are few, the rest of
-    ``members`` is scanned, not shuffled.
+    ``members`` is not shuffled, and a finder need not even read it.
 
     If ``holding`` is given, both sets of a pair must have one of its ``element`` values.
     """
 
+    def find(keys: DataFrame) -> DataFrame:
+        return members(keys) if callable(members) else lookup(members, keys, keys.columns, "semi")
+
     def having(column: str, source: DataFrame) -> DataFrame:
-        return lookup(members, materialize(source.select(column).distinct()), column, "left_semi")
+        return find(materialize(source.select(column).distinct()))
 
-    own = materialize(lookup(members, ids, "id", "left_semi"))
+    own = materialize(find(ids.select("id")))
     offered = SetIndex.of(own, among=having("element", own)).offered(threshold)
     reached = having("element", offered)
     if holding is not None:

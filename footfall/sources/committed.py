@@ -43,10 +43,14 @@ class AppendTable:
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or the rows as they stood before the commit ``before``."""
-        folders = _cover(self._finished(), before)
+        folders = self.folders(before)
         rows = self._scan(folders)
         return (self._merge(rows) if len(folders) > 1 else rows).drop("_version")
 
+    def folders(self, before: int | None = None) -> list[str]:
+        """The folders that :meth:`read` reads."""
+        return [folder.path for folder in _cover(self._finished(), before)]
+
     def next_version(self) -> int:
         """The number after that of the last finished commit; 0 for a new table."""
         folders = _cover(self._finished())
@@ -63,10 +67,10 @@ class AppendTable:
         folded = [folder for folder in folders if folder.last > version - span]
         rows = rows.selectExpr("*", f"{version}L AS _version")
         if folded:
-            rows = self._merge(rows.unionByName(self._scan(folded)))
+            rows = self._merge(rows.unionByName(self._scan([folder.path for folder in folded])))
         first = folded[-1].first if folded else version
         new_folder = f"{self.path}/{first:012d}-{version:012d}-{uuid.uuid4().hex[:8]}"
-        rows.write.parquet(new_folder)
+        self._write(rows, new_folder)
         self._made_here.add(new_folder)
         self._retire_own_folders()
 
@@ -94,9 +98,12 @@ class AppendTable:
     def _stored_schema(self) -> str:
         return f"{self.schema}, _version bigint"
 
-    def _scan(self, folders: list[_Folder]) -> DataFrame:
+    def _write(self, rows: DataFrame, folder: str) -> None:
+        rows.write.parquet(folder)
+
+    def _scan(self, folders: list[str]) -> DataFrame:
         reader = self.spark.read.schema(self._stored_schema())
-        return reader.parquet(*(folder.path for folder in folders))
+        return reader.parquet(*folders, recursiveFileLookup=True)
 
     def _finished(self) -> list[_Folder]:
         return [
@@ -120,7 +127,7 @@ class KeyedTable(AppendTable):
 
     def read_keys(self, keys: DataFrame, before: int | None = None) -> DataFrame:
         """Like :meth:`read`, but only the rows with one of ``keys`` are reconciled and returned."""
-        rows = lookup(self._scan(_cover(self._finished(), before)), keys, self.keys, "left_semi")
+        rows = lookup(self._scan(self.folders(before)), keys, self.keys, "left_semi")
         return self._merge(rows).where("NOT _deleted").drop("_version", "_deleted")
 
     def commit(self, version: int, rows: DataFrame, deletes: DataFrame | None = None) -> None:

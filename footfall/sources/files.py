@@ -29,6 +29,12 @@ def finished_folders(spark: SparkSession, parent: str) -> list[str]:
     return sorted(marker.getPath().getParent().getName() for marker in found)
 
 
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """The files and folders that match a glob."""
+    filesystem, location = hadoop_path(spark, pattern)
+    return [found.getPath().toString() for found in filesystem.globStatus(location) or []]
+
+
 def file_count(df: DataFrame) -> int:
     """How many files ``df`` reads, without fetching their names from the JVM."""
     return len(df._jdf.inputFiles())

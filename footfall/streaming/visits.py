@@ -1,7 +1,8 @@
 """Streaming jobs over arriving visits.
 
-Baskets grow without bound, so they are kept as rows in a table and not in Spark's
-per-key state. Each micro-batch works out only the pairs or sets that its new visits touch.
+Baskets grow without bound, so they are kept as rows and not in Spark's per-key state, once
+partitioned by user and once by business. Each micro-batch works out only the pairs or sets that
+its new visits touch, and reads only the partitions that hold those.
 An overlap can grow only by a new visit; all other overlaps are carried on as they were stored.
 """
 
@@ -16,8 +17,9 @@ from footfall.operators.joins import lookup
 from footfall.operators.overlap import JACCARD, SetIndex, Threshold, pairs_involving
 from footfall.operators.sets import describe_pairs
 from footfall.scratch import materialize
-from footfall.sources.committed import AppendTable, KeyedTable
+from footfall.sources.committed import KeyedTable
 from footfall.sources.tables import SCHEMAS
+from footfall.streaming.history import History
 from footfall.streaming.job import StreamJob
 
 _VISIT = ["user_id", "business_id"]
@@ -26,43 +28,59 @@ _COUNTS = ["size_1", "size_2", "common"]
 
 @dataclass(frozen=True)
 class Arrival:
-    """The distinct visits that were ``known`` before a micro-batch, and its ``new`` ones."""
+    """The distinct visits that are ``new`` in a micro-batch, and the ``histories`` of the others."""
 
-    known: DataFrame
+    histories: dict[str, History]
     new: DataFrame
     version: int
 
+    def known(self, keys: DataFrame) -> DataFrame:
+        """The earlier visits of the users, or businesses, in a stored table of that one column."""
+        return self.histories[keys.columns[0]].having(keys, before=self.version)
+
     def touched(self, owner: str) -> DataFrame:
-        """The ``id`` of each user or business with a new visit."""
-        return self.new.selectExpr(f"{owner} AS id").distinct()
+        """A stored table of the users, or businesses, with a new visit."""
+        return materialize(self.new.select(owner).distinct())
 
     def gaining_pairs(self, owner: str, element: str, threshold: Threshold) -> DataFrame:
         """Pairs that match now, among them all whose overlap has grown."""
         as_members = f"{owner} AS id", f"{element} AS element"
         new = self.new.selectExpr(*as_members)
-        members = self.known.selectExpr(*as_members).union(new)
         if self.version == 0:
-            return SetIndex.of(members).pairs(threshold)
-        return pairs_involving(members, materialize(self.touched(owner)), threshold, holding=new)
+            return SetIndex.of(new).pairs(threshold)
+
+        def find(keys: DataFrame) -> DataFrame:
+            earlier = self.known(keys.withColumnsRenamed({"id": owner, "element": element}))
+            return earlier.selectExpr(*as_members).union(lookup(new, keys, keys.columns, "semi"))
+
+        return pairs_involving(find, self.touched(owner).toDF("id"), threshold, holding=new)
 
 
 class VisitStream(StreamJob):
     """Keeps the distinct visits, and hands each micro-batch's new ones to :meth:`update`."""
 
+    looked_up_by = _VISIT
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._visits = AppendTable(spark, f"{folder}/visits", SCHEMAS["interactions"])
+        self._histories = {
+            key: History(spark, f"{folder}/visits_by_{key}", SCHEMAS["interactions"], key)
+            for key in self.looked_up_by
+        }
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.select(*_VISIT).dropna()
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        known = self._visits.read(before=version)
+        if any(history.next_version() < version for history in self._histories.values()):
+            raise RuntimeError(f"{self.folder} lacks earlier visits; start anew in another folder.")
+        known = self._histories["user_id"].having(batch.select("user_id"), before=version)
         # An anti-join with all known visits would shuffle them; picking the repeats need not.
         repeats = known.join(batch, _VISIT, "left_semi")
         new = materialize(batch.distinct().join(repeats, _VISIT, "left_anti"))
-        self.update(Arrival(known, new, version))
-        self._visits.commit(version, new)
+        self.update(Arrival(self._histories, new, version))
+        for history in self._histories.values():
+            history.commit(version, new)
 
     @abstractmethod
     def update(self, arrival: Arrival) -> None:
@@ -127,6 +145,8 @@ class SimilarBusinessesStream(VisitStream):
 class WatchedSetStream(VisitStream):
     """The support of those fixed ``set_id, business_ids`` sets that some basket contains."""
 
+    looked_up_by = ["user_id"]
+
     def __init__(self, spark: SparkSession, folder: str, watched_sets: DataFrame):
         super().__init__(spark, folder)
         self._sets = keyed_sets(watched_sets, "business_ids")
@@ -134,8 +154,7 @@ class WatchedSetStream(VisitStream):
         self._supports = KeyedTable(spark, f"{folder}/supports", schema, ["set_id"])
 
     def update(self, arrival: Arrival) -> None:
-        touched = materialize(arrival.touched("user_id"))
-        earlier = lookup(arrival.known, touched, {"user_id": "id"}, "left_semi")
+        earlier = arrival.known(arrival.touched("user_id"))
         visits = earlier.selectExpr(*_VISIT, "false").union(arrival.new.selectExpr(*_VISIT, "true"))
         baskets = materialize(visits.toDF("basket", "item", "is_new"))
         # A basket comes to contain a set in the one batch that brings its last missing item.

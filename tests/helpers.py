@@ -89,9 +89,10 @@ def physical_plan(df: DataFrame) -> str:
 
 @dataclass
 class Work:
-    """What Spark did: its jobs, and the rows that they shuffled and stored."""
+    """What Spark did: its jobs, and the rows that they read, shuffled and stored."""
 
     jobs: int = 0
+    read: int = 0
     shuffled: int = 0
     stored: int = 0
 
@@ -109,8 +110,10 @@ def measured_work(spark: SparkSession) -> Iterator[Work]:
     inner.listenerBus().waitUntilEmpty()
     jobs = list(inner.statusTracker().getJobIdsForTag(tag))
     work.jobs = len(jobs)
-    for stage in {stage for job in jobs for stage in context.statusTracker().getJobInfo(job).stageIds}:
-        if context.statusTracker().getStageInfo(stage):
+    tracker = context.statusTracker()
+    for stage in {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}:
+        if tracker.getStageInfo(stage):
             attempt = inner.statusStore().lastStageAttempt(stage)
+            work.read += attempt.inputRecords()
             work.shuffled += attempt.shuffleWriteRecords()
             work.stored += attempt.outputRecords()

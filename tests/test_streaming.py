@@ -2,6 +2,7 @@
 
 import json
 from datetime import date
+from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
@@ -10,11 +11,14 @@ from pyspark.errors import StreamingQueryException
 from footfall.jobs import streams
 from footfall.operators.overlap import SetIndex
 from footfall.plans import graph_sql, reviews_sql, similarity_sql, streams_sql
+from footfall.scratch import materialize
+from footfall.sources import committed
 from footfall.sources.committed import AppendTable
 from footfall.sources.readers import stream_table
 from footfall.sources.tables import SCHEMAS, table_path
-from footfall.streaming.visits import SimilarBusinessesStream
-from tests.helpers import assert_same_rows, frame, query_tables, rows_of
+from footfall.streaming import history
+from footfall.streaming.visits import SimilarBusinessesStream, UserGraphStream, WatchedSetStream
+from tests.helpers import assert_same_rows, frame, measured_work, query_tables, rows_of
 from tests.tables import arrow_table
 
 # Each job's arguments before its folder; the table that arrives as a stream has a star.
@@ -101,6 +105,48 @@ def test_stored_overlaps_are_rescored_without_indexing_the_partners(spark, tmp_p
     assert indexed == {"a", "c"}
 
 
+def watching_one_set(spark, folder):
+    return WatchedSetStream(spark, folder, frame(spark, [(1, ["b7", "b9"])], "watched_sets"))
+
+
+@pytest.mark.parametrize(
+    ("new_stream", "expected"),
+    [
+        (partial(UserGraphStream, threshold=2), [("u7", "u8", 2)]),
+        (partial(SimilarBusinessesStream, threshold=0.6), [("b8", "b9", 2 / 3)]),
+        (watching_one_set, [(1, 1)]),
+    ],
+    ids=["links", "similar", "watched"],
+)
+def test_a_small_batch_reads_a_small_part_of_the_history(
+    spark, tmp_path, monkeypatch, new_stream, expected
+):
+    monkeypatch.setattr(history, "PART_ROWS", 1000)
+    stream, n_visits = new_stream(spark, str(tmp_path)), 200_000
+    chain = "concat('u', id div 2) AS user_id", "concat('b', (id + 1) div 2) AS business_id"
+    stream.apply(materialize(spark.range(n_visits).selectExpr(*chain)), 0)
+    with measured_work(spark) as work:
+        stream.apply(frame(spark, [("u7", "b9"), ("u7", "b8")], "interactions"), 1)
+    assert_same_rows(stream.result(), expected)
+    assert 0 < work.read < n_visits / 5
+
+
+def test_a_history_finds_its_rows_in_commits_of_any_size(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(history, "PART_ROWS", 20)
+    monkeypatch.setattr(committed, "FOLD", 2)
+    schema, rows = "key bigint, value bigint", []
+    table = history.History(spark, str(tmp_path), schema, "key")
+    for version, size in enumerate([100, 5, 0, 30, 9]):
+        new = [(n % 3 and n, version) for n in range(size)]
+        table.commit(version, frame(spark, new, schema))
+        rows += new
+    keys = frame(spark, [(0,), (4,), (29,), (77,), (500,)], "key bigint")
+    for before in (0, 1, 3, 5):
+        wanted = [(key, value) for key, value in rows if key in (0, 4, 29, 77) and value < before]
+        assert_same_rows(table.having(keys, before), wanted)
+    assert_same_rows(table.read(), rows)
+
+
 def test_visits_may_arrive_as_csv(spark, inbox, tmp_path):
     (inbox / "1.csv").write_text("user_id,business_id\na,x\n\nuser_id,business_id\nb,\n")
     (inbox / "2.csv").write_text("user_id, business_id, stars\nb,x,5\nc,business_id,1\n")
