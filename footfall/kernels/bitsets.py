@@ -17,6 +17,8 @@ Batches = Iterator[pa.RecordBatch]
 # An element gets a bit if at least one in this many of a tile's pairs share it.
 SPARSEST = 1024
 
+_TENTHS = 11
+
 
 def spanning_forests(batches: Batches, bounds: Sequence[int], jaccard: float) -> Batches:
     """``threshold, id_1, id_2``: for each bound, fewer links than the tile has cores.
@@ -83,6 +85,29 @@ def best_partners(batches: Batches, bound: int, by_jaccard: bool) -> Batches:
             )
 
 
+def similarity_counts(batches: Batches, bound: int) -> Batches:
+    """``tenth, pairs, meetings`` of the copies with ``bound`` common elements and a common mark.
+
+    Each ordered pair counts once in the tenth of its similarity. It also counts one meeting per
+    common element, in the tenth that a single common element would give it.
+    """
+    for first, second in _sides(batches)[:1]:
+        marks = np.unique(np.append(first["marks"].flatten(), second["marks"].flatten()))
+        sides = (_entries(block, marks, "marks") for block in (first, second))
+        marked = _Intersections(*sides, (len(first), len(second)))
+        pairs, meetings = counts = np.zeros((2, _TENTHS), np.int64)
+        for strip, common in _overlaps(first, second):
+            rows, columns = np.nonzero((common >= bound) & (marked.of(strip) > 0))
+            shared = common[rows, columns].astype(np.int64)
+            sizes = first["size"][strip].to_numpy()[rows] + second["size"].to_numpy()[columns]
+            n = first["copies"][strip].to_numpy()[rows] * second["copies"].to_numpy()[columns]
+            np.add.at(pairs, 10 * shared // (sizes - shared), n)
+            np.add.at(meetings, 10 // (sizes - 1), n * shared)
+        counts *= 1 if first is second else 2
+        tenths = np.arange(_TENTHS, dtype=np.int32)
+        yield pa.record_batch([tenths, *counts], ["tenth", "pairs", "meetings"])
+
+
 class _Intersections:
     """How many elements each set of one block has in common with each of the other."""
 
@@ -121,9 +146,9 @@ def _overlaps(first: pa.RecordBatch, second: pa.RecordBatch) -> Iterator[tuple[s
     return ((strip, onward.of(strip) * (earlier.of(strip) == 0)) for strip in strips(*shape))
 
 
-def _entries(block: pa.RecordBatch, elements: np.ndarray) -> Entries:
+def _entries(block: pa.RecordBatch, elements: np.ndarray, column: str = "core") -> Entries:
     """The elements of a block's cores, valued by how far behind ``place`` they stand."""
-    cores = block["core"]
+    cores = block[column]
     row, lengths = cores.value_parent_indices().to_numpy(), cores.value_lengths().to_numpy()
     places = lengths.cumsum() - lengths + block["place"].to_numpy()
     return Entries(row, elements.searchsorted(cores.flatten()), np.arange(len(row)) - places[row])

@@ -1,72 +1,113 @@
-"""Measure how many overlapping pairs of sets MinHash banding catches.
+"""Measure how many overlapping pairs of sets MinHash banding catches, without listing them all.
 
 Nearly all overlapping pairs share a single element. Their similarity follows from their
-sizes, so they are counted from a histogram per element rather than listed.
+sizes, so they are counted from a histogram per element. Pairs that very popular elements bring
+together, or put into one bucket, are counted inside tiles as if they shared nothing else. Only
+pairs with a rarer element or a small bucket are listed, and those correct the counts.
+
+The tallies count ordered pairs, since tiles do.
 """
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.hashing import LinearHash
 from footfall.operators import minhash
-from footfall.operators.joins import suffixed, union_all
+from footfall.operators.cores import Cores
+from footfall.operators.joins import lookup, suffixed, union_all
 from footfall.operators.overlap import SetIndex, Threshold
 from footfall.operators.sets import describe_pairs
 from footfall.operators.similarity import count_overlaps
+from footfall.scratch import materialize
+
+# The most sets of a bucket whose pairs are listed.
+LISTED_BUCKET = 256
 
 # One shared element is less than a tenth of any union with a set of this size or more.
 _LARGE = 11
+_SHARE_A_MARK = "coalesce(arrays_overlap(marks_1, marks_2), false)"
 
 
 def recall_by_tenth(members: DataFrame, family: Sequence[LinearHash]) -> DataFrame:
     """``tenth, n_pairs, n_caught, recall``, where ``tenth`` is ``floor(10 * similarity)``."""
     _, leaders = SetIndex.of(members).without_copies()
-    sets = leaders.sets.select("id", "size", "copies")
-
-    def with_copies(pairs: DataFrame) -> DataFrame:
-        """Pairs of leaders, and each group of copies, with the ``n`` pairs they stand for."""
-        between = describe_pairs(pairs, sets.drop("size"))
-        return between.selectExpr("size_1", "size_2", "common", "copies_1 * copies_2 AS n").union(
-            sets.selectExpr("size", "size", "size", "copies * (copies - 1) div 2")
-        )
-
-    signed = minhash.signatures(minhash.code_in_order(leaders.members_with()), family)
-    candidates = minhash.candidate_pairs(signed, family).select("id_1", "id_2")
-    caught = with_copies(count_overlaps(candidates, leaders))
-    close = with_copies(leaders.pairs(Threshold(common=2)))
+    weights = leaders.sets.selectExpr("id", "copies AS weight")
     meetings = _meetings(leaders.members_with("size", "copies"))
-
-    # The histograms take a close pair for `common` pairs with one shared element each.
-    recount = f"stack(2, {_tenth('1')}, -n * common, {_tenth('common')}, n) AS (tenth, n_pairs)"
+    close = _count_matches(leaders, 2, weights.withColumn("marks", F.expr("array(0L)")))
+    alike = "weight * (weight - 1)"
     tallies = [
-        meetings.selectExpr(f"{_tenth('1')} AS tenth", "n AS n_pairs", "0L AS n_caught"),
-        close.selectExpr(recount, "0L AS n_caught"),
-        caught.selectExpr(f"{_tenth('common')} AS tenth", "0L AS n_pairs", "n AS n_caught"),
+        weights.selectExpr("10", alike, alike),
+        meetings.selectExpr(_tenth("1"), "n", "0L"),
+        # The histograms take a close pair for several pairs with one shared element each.
+        close.selectExpr("tenth", "pairs - meetings", "0L"),
+        leaders.sets.selectExpr("int(10 div (2 * size - 1))", "-size * copies * copies", "0L"),
+        _count_caught(leaders, weights, family).selectExpr("tenth", "0L", "pairs"),
     ]
     return (
-        union_all(tallies)
+        union_all(tally.toDF("tenth", "pairs", "caught") for tally in tallies)
         .groupBy("tenth")
-        .agg(F.sum("n_pairs").alias("n_pairs"), F.sum("n_caught").alias("n_caught"))
+        .agg(F.expr("sum(pairs) div 2 AS n_pairs"), F.expr("sum(caught) div 2 AS n_caught"))
         .where("n_pairs > 0")
         .selectExpr("*", "n_caught / n_pairs AS recall")
     )
 
 
+def _count_caught(index: SetIndex, weights: DataFrame, family: Sequence[LinearHash]) -> DataFrame:
+    """Tallies of the overlapping pairs that agree on a band."""
+    signed = minhash.signatures(minhash.code_in_order(index.members_with()), family)
+    small, crowded = minhash.Buckets.of(signed, family, minhash.ROWS_PER_BAND).split(LISTED_BUCKET)
+    listed, tallies = small.agreements().select("id_1", "id_2").distinct(), []
+    if crowded.largest > LISTED_BUCKET:
+        marked = materialize(lookup(crowded.marks(), weights, "id"))
+        crowd = replace(index, sets=materialize(lookup(index.sets, marked, "id", "semi")))
+        tallies.append(_count_matches(crowd, 1, marked))
+        others = describe_pairs(listed, marked, "left").where(f"NOT {_SHARE_A_MARK}")
+        listed = others.select(listed.columns)
+    weighed = describe_pairs(count_overlaps(listed, index), weights)
+    return union_all([*tallies, _tallied(weighed, "2 * weight_1 * weight_2")])
+
+
+def _count_matches(index: SetIndex, bound: int, described: DataFrame) -> DataFrame:
+    """Tallies of the pairs of different sets with ``bound`` common elements and a common mark."""
+    threshold, n = Threshold(common=bound), "2 * weight_1 * weight_2"
+    cores = Cores.of(index, threshold)
+    pairs = cores.listed_pairs() if cores else index.pairs(threshold)
+    pairs = describe_pairs(pairs, described).where(_SHARE_A_MARK)
+    if not cores:
+        return _tallied(pairs, n)
+
+    pairs = describe_pairs(pairs, cores.sets.select("id", "core"), "left")
+    in_tiles = "bigint(array_size(array_intersect(core_1, core_2)))"
+    recounted = pairs.selectExpr("size_1", "size_2", f"stack(2, {n}, common, -{n}, {in_tiles})")
+    themselves = lookup(cores.sets, described, "id").selectExpr(
+        "size", "size", "-weight * weight", "size(core)"
+    )
+    corrections = recounted.union(themselves).toDF("size_1", "size_2", "n", "common")
+    corrections = _tallied(corrections.where(f"common >= {bound}"), "n")
+    return corrections.union(cores.similarity_counts(described))
+
+
+def _tallied(pairs: DataFrame, n: str) -> DataFrame:
+    """Listed pairs as :meth:`Cores.similarity_counts` gives the others."""
+    both = f"{_tenth('common')}, {n}, 0L, {_tenth('1')}, 0L, {n} * common"
+    return pairs.selectExpr(f"stack(2, {both}) AS (tenth, pairs, meetings)")
+
+
 def _tenth(common: str) -> str:
     return f"int(10 * {common} div (size_1 + size_2 - {common}))"
 
 
 def _meetings(members: DataFrame) -> DataFrame:
-    """How many pairs of sets meet on each element, by their sizes: at most 66 rows for each."""
+    """How many sets meet on each element, themselves too, by their sizes: at most 66 rows each."""
     histogram = members.groupBy("element", F.expr(f"least(size, {_LARGE}) AS size")).agg(
         F.sum("copies").alias("n")
     )
-    n_pairs = "if(size_1 = size_2, n_1 * (n_1 - 1) div 2, n_1 * n_2)"
     return (
         suffixed(histogram, 1, keep=["element"])
         .join(suffixed(histogram, 2, keep=["element"]), "element")
         .where("size_1 <= size_2")
-        .selectExpr("size_1", "size_2", f"{n_pairs} AS n")
+        .selectExpr("size_1", "size_2", "if(size_1 = size_2, 1, 2) * n_1 * n_2 AS n")
     )

@@ -2,8 +2,8 @@
 
 Such elements make nearly all matches of a dense collection. Sets with equal cores form a group,
 and the groups are compared in tiles, as exact bitsets. A tile hands back only what is asked of it:
-a spanning forest, a count for each group, or each group's best partners. Pairs that also share a
-rarer element are few, and still come from the overlap join.
+a spanning forest, a count for each group, each group's best partners, or a histogram. Pairs that
+also share a rarer element are few, and still come from the overlap join.
 """
 
 from collections.abc import Callable, Sequence
@@ -130,16 +130,28 @@ class Cores:
         inherited = lookup(self._members, chosen, {"leader": "id_1"})
         return inherited.select(F.col("id").alias("id_1"), "id_2", score.alias("score"))
 
+    def similarity_counts(self, described: DataFrame) -> DataFrame:
+        """``tenth, pairs, meetings``: histograms that add up to all matches by cores.
+
+        ``described`` gives each ``id`` a ``weight`` and sorted ``marks``. A pair counts if it shares
+        a mark, by the product of its weights and in both orders, and so does a set with itself.
+        """
+        marked = replace(self, sets=lookup(self.sets, described, "id"), by_size=True)
+        kernel = partial(bitsets.similarity_counts, bound=self.threshold.common)
+        return marked._reduce(kernel, "0 AS tenth", "0L AS pairs", "0L AS meetings")
+
     @property
     def _identity(self) -> list[str]:
-        return ["part", "core", "size"] if self.by_size else ["part", "core"]
+        marks = ["marks"] if "marks" in self.sets.columns else []
+        return ["part", "core", *marks, "size"] if self.by_size else ["part", "core"]
 
     @cached_property
     def _groups(self) -> DataFrame:
         """``part, core, copies``, with the smallest ``id`` and the largest ``size`` of each."""
-        measures = "min(id) AS id", "max(size) AS largest", "count(*) AS copies"
+        weight = "weight" if "weight" in self.sets.columns else "1"
+        measures = "min(id) AS id", "max(size) AS largest", f"sum({weight}) AS copies"
         groups = self.sets.groupBy(self._identity).agg(*map(F.expr, measures))
-        return materialize(groups.selectExpr("part", "core", "copies", "id", "largest AS size"))
+        return materialize(groups.drop("size").withColumnRenamed("largest", "size"))
 
     @cached_property
     def _members(self) -> DataFrame:

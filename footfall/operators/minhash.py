@@ -95,6 +95,16 @@ class Buckets:
         """One row with its ``id`` for each set in each bucket."""
         return lookup(self.wins, self.sizes, self.winners, "left_semi")
 
+    def marks(self) -> DataFrame:
+        """``id, marks``: two sets agree on a band in these buckets if they have a mark in common."""
+        bands = ", ".join(
+            f"filter(sequence({64 * place}, {64 * place + 63}), band -> getbit({word}, band % 64) = 1)"
+            for place, word in enumerate(self.words)
+        )
+        won = self.entries().withColumn("band", F.expr(f"explode(concat({bands}))"))
+        marks = F.sort_array(F.collect_list(F.xxhash64("band", *self.winners)))
+        return won.groupBy("id").agg(marks.alias("marks"))
+
     def agreements(self, details: DataFrame | None = None) -> DataFrame:
         """Rows ``id_1 < id_2, n_bands`` that add up to each pair's agreeing bands.
 

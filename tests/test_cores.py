@@ -1,13 +1,14 @@
 import random
 from collections import Counter
-from itertools import combinations
+from itertools import batched, combinations
+from operator import eq
 
 import numpy as np
 import pytest
 
 from footfall.functions.hashing import random_family
 from footfall.kernels import bitsets, sparse
-from footfall.operators import cores, overlap, similarity
+from footfall.operators import banding_recall, cores, overlap, similarity
 from footfall.operators.graph import modularity
 from footfall.operators.graph.components import linked_groups
 from footfall.operators.overlap import Threshold
@@ -217,6 +218,36 @@ def test_crowded_buckets_catch_and_miss_the_same_pairs_as_small_ones(spark, sets
     assert_same_rows(similar_pairs_by_lsh(members, family=few_bands), expected)
 
 
+def test_recall_in_tiles_equals_that_of_all_pairs(spark, sets, monkeypatch):
+    monkeypatch.setattr(banding_recall, "LISTED_BUCKET", 4)
+    sets |= {f"copy{n}": sets[f"s{n % 7}"] for n in range(20)}
+    family, codes = random_family()[:8], sorted(set().union(*sets.values()))
+    bands = {
+        name: list(batched((min((a * codes.index(x) + b) % p for x in own) for a, b, p in family), 2))
+        for name, own in sets.items()
+    }
+    pairs, caught = Counter(), Counter()
+    for a, b in links_of(sets, 1):
+        tenth = 10 * len(sets[a] & sets[b]) // len(sets[a] | sets[b])
+        pairs[tenth] += 1
+        caught[tenth] += any(map(eq, bands[a], bands[b]))
+    expected = [(tenth, n, caught[tenth], caught[tenth] / n) for tenth, n in pairs.items()]
+    assert_same_rows(banding_recall.recall_by_tenth(members_of(spark, sets), family), expected)
+
+
+def test_recall_around_one_element_lists_no_pairs(spark):
+    family = random_family()[:6]
+    # The shared element has the code 0, and a set is in a band's bucket if that wins both rows.
+    wins = (tuple(b < (a * code + b) % p for a, b, p in family) for code in range(1, N + 1))
+    kinds = Counter(tuple(map(all, batched(won, 2))) for won in wins)
+    agreeing = [(a, b) for a in kinds for b in kinds if any(map(min, a, b))]
+    caught = sum(kinds[a] * (kinds[b] - (a == b)) for a, b in agreeing)
+    with measured_work(spark) as work:
+        found = banding_recall.recall_by_tenth(around_a_core(spark, 1), family).toArrow()
+    assert_same_rows(found, [(3, N * (N - 1) // 2, caught // 2, caught / N / (N - 1))])
+    assert work.shuffled + work.stored < caught / 10
+
+
 def test_a_bucket_of_unlike_sets_is_searched_without_pairing_them(spark):
     alike = frame(spark, [(N, -1), (N, 7), (N, N)], "id bigint, element bigint")
     assert_same_rows(similar_pairs_by_lsh(around_a_core(spark, 1).union(alike)), [(7, N, 2 / 3)])
