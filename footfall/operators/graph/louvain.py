@@ -2,38 +2,46 @@
 
 Vertices move to the neighbouring community that raises modularity most, communities are
 contracted to vertices, and so on until no two communities gain by merging. The original
-vertices then move once more, which mends early mistakes. Every step is a join, at any size.
+vertices then move once more, which mends early mistakes.
+
+The moves are joins with arcs that are partitioned once per level. The original graph always takes
+that way, at any size. Only the last levels, which have few edges and would each cost as many jobs
+as the first, are finished in a task.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
 from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from footfall.kernels.local_moves import merge_to_the_end
 from footfall.operators.graph.components import connected_components
 from footfall.operators.graph.modularity import community_scores
-from footfall.operators.graph.structure import arcs, contracted, degrees, describe_ends, keep_edges
+from footfall.operators.graph.paths import Step, stepping
+from footfall.operators.graph.structure import contracted, degrees, describe_ends, keep_edges
 from footfall.operators.joins import lookup
 from footfall.scratch import materialize, materialize_measured
 
+# A contracted graph with at most this many edges is finished in a task.
+MAX_TASK_EDGES = 20_000
+
 # A level is contracted once its open moves promise only this share of what they did at most.
 _SETTLED = 0.25
 _LOTS = 2**40
 
 
-def louvain_communities(edges: DataFrame) -> DataFrame:
+def louvain_communities(edges: DataFrame, max_task_edges: int = MAX_TASK_EDGES) -> DataFrame:
     """``vertex, community, modularity``. Communities are connected and named by their minimum."""
     edges, n_edges = materialize_measured(edges.selectExpr("src", "dst", "1L AS weight"))
-    finest = level = _Level(edges, 2 * n_edges, depth=0)
-    state, states = _alone(degrees(edges)), []
-    while (moved := level.improved(state)) is not None:
-        states.append(moved)
-        level, state = level.contract(moved), _alone(_totals(moved))
-    for finer in reversed(states):
-        state = materialize(_inherit(finer, state))
-    if (mended := finest.improved(state)) is not None:
-        state = mended
+    state = _alone(degrees(edges))
+    with _level(edges, state, 2 * n_edges, depth=0) as finest:
+        state = finest.merged(state, max_task_edges)
+        if (mended := finest.improved(state)) is not None:
+            state = mended
 
     # A move can leave a community in two parts, and separating them always raises modularity.
     inside = keep_edges(describe_ends(edges, state), "community_src = community_dst")
@@ -69,9 +77,23 @@ class _Level:
     """A weighted graph. A vertex's ``volume`` is the degree sum of all that it stands for."""
 
     edges: DataFrame
+    step: Step
     n_ends: int
     depth: int
 
+    def merged(self, alone: DataFrame, max_task_edges: int) -> DataFrame:
+        """The partition that the moves on this level and on all coarser ones lead to."""
+        state = self.improved(alone)
+        if state is None:
+            return alone
+        parallel = contracted(self.edges, state, "community").groupBy("src", "dst")
+        between, n_edges = materialize_measured(parallel.agg(F.sum("weight").alias("weight")))
+        coarse = _alone(_totals(state))
+        if n_edges <= max_task_edges:
+            return _inherit(state, _merged_in_a_task(between, coarse, self.n_ends))
+        with _level(between, coarse, self.n_ends, self.depth + 1) as coarser:
+            return _inherit(state, coarser.merged(coarse, max_task_edges))
+
     def improved(self, state: DataFrame) -> DataFrame | None:
         """A ``vertex, volume, community`` of higher modularity, or None if no move gives one.
 
@@ -92,28 +114,25 @@ class _Level:
                 break
         return None if current is start else current.moves.select(state.columns)
 
-    def contract(self, state: DataFrame) -> "_Level":
-        parallel = contracted(self.edges, state, "community").groupBy("src", "dst")
-        between = materialize(parallel.agg(F.sum("weight").alias("weight")))
-        return _Level(between, self.n_ends, self.depth + 1)
-
     def _outlook(self, state: DataFrame) -> _Outlook:
-        choices = state.selectExpr("vertex AS neighbour", "community AS choice")
+        own = state.selectExpr("vertex", "volume", "community AS choice", "0L AS weight", "community")
+        offered = self.step(state).selectExpr(
+            "neighbour", "volumes - volume", "community", "weight", "NULL"
+        )
         ties = (
-            lookup(arcs(self.edges, "weight"), choices, "neighbour")
-            .select("vertex", "choice", "weight")
-            .union(state.selectExpr("vertex", "community", "0L"))
-            .groupBy("vertex", "choice")
-            .agg(F.sum("weight").alias("weight"))
+            own.union(offered)
+            .groupBy("vertex", "volume", "choice")
+            .agg(F.sum("weight").alias("weight"), F.expr("count(community) > 0 AS is_own"))
         )
-        options = lookup(lookup(ties, state, "vertex"), _totals(state), {"choice": "community"})
-        others = "total - if(choice = community, volume, 0)"
+        options = lookup(ties, _totals(state), {"choice": "community"})
+        others = "total - if(is_own, volume, 0)"
         score = f"weight * {self.n_ends}D - double(volume) * ({others})"
         moves = (
             options.withColumn("score", F.expr(score))
-            .groupBy("vertex", "volume", "community")
+            .groupBy("vertex", "volume")
             .agg(
-                F.expr("max(if(choice = community, score, NULL)) AS merit"),
+                F.expr("max(if(is_own, choice, NULL)) AS community"),
+                F.expr("max(if(is_own, score, NULL)) AS merit"),
                 F.expr("max(struct(score, xxhash64(vertex, choice), choice)) AS best"),
             )
             .selectExpr(*state.columns, "merit", "best.choice", "best.score - merit AS gain")
@@ -126,6 +145,21 @@ class _Level:
         return _Outlook(stored, *measured)
 
 
+@contextmanager
+def _level(edges: DataFrame, vertices: DataFrame, n_ends: int, depth: int) -> Iterator[_Level]:
+    """An arc carries the ``volumes`` of both its ends together, which saves a join per step."""
+    described = describe_ends(edges, vertices.select("vertex", "volume"))
+    weighed = described.selectExpr(*edges.columns, "volume_src + volume_dst AS volumes")
+    with stepping(materialize(weighed), "weight", "volumes") as step:
+        yield _Level(edges, step, n_ends, depth)
+
+
+def _merged_in_a_task(edges: DataFrame, vertices: DataFrame, n_ends: int) -> DataFrame:
+    described = describe_ends(edges, vertices.select("vertex", "volume")).repartition(1)
+    schema = vertices.select("vertex", "community").schema
+    return described.mapInArrow(partial(merge_to_the_end, n_ends=n_ends), schema)
+
+
 def _alone(volumes: DataFrame) -> DataFrame:
     return materialize(volumes.toDF("vertex", "volume").withColumn("community", F.col("vertex")))
 
@@ -135,6 +169,7 @@ def _totals(state: DataFrame) -> DataFrame:
 
 
 def _inherit(state: DataFrame, coarse: DataFrame) -> DataFrame:
-    """Put each vertex where its community went at the coarser level."""
+    """Put each vertex where its community went at the coarser level, if it is listed there."""
     merged = coarse.selectExpr("vertex AS community", "community AS merged")
-    return lookup(state, merged, "community").selectExpr("vertex", "volume", "merged AS community")
+    moved = lookup(state, merged, "community", "left")
+    return materialize(moved.withColumn("community", F.coalesce("merged", "community")).drop("merged"))

@@ -14,6 +14,7 @@ from tests import brute_force
 from tests.helpers import (
     assert_same_rows,
     frame,
+    measured_work,
     physical_plan,
     query_tables,
     rows_of,
@@ -152,13 +153,17 @@ def assert_good_communities(result, edges: list[tuple]) -> None:
 
 
 @pytest.mark.parametrize(("inside", "across"), [(60, 80), (170, 900)], ids=["sparse", "dense"])
-def test_louvain_finds_planted_groups(spark, inside, across):
+@pytest.mark.parametrize("max_task_edges", [0, 10_000], ids=["joins", "task"])
+def test_louvain_finds_planted_groups(spark, inside, across, max_task_edges):
     groups = [e for n in range(8) for e in random_graph(n, range(20 * n, 20 * n + 20), inside)]
     edges = sorted({*groups, *random_graph(11, range(160), across), (500, 501), (502, 503)})
-    assert_good_communities(louvain_communities(frame(spark, edges, EDGES)), edges)
+    assert_good_communities(louvain_communities(frame(spark, edges, EDGES), max_task_edges), edges)
 
 
 @pytest.mark.parametrize("tables", ["sample_tables", "awkward_tables"])
 def test_large_graph_communities_of_the_tables(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
-    assert_good_communities(plans.large_graph_communities(spark, data_dir), loose_edges(data_dir))
+    with measured_work(spark) as work:
+        found = plans.large_graph_communities(spark, data_dir).toArrow()
+    assert_good_communities(found, loose_edges(data_dir))
+    assert work.jobs < 150
