@@ -8,37 +8,30 @@ The classes are those that comparing all pairs of every bucket would give, but t
 not listed. Identical texts count as one. Each text is first compared with one pivot per bucket,
 which joins a large group of near copies in linear work. A text that is left over stays in its
 bucket only if enough of its shingles occur in another class, which empties the buckets that a
-common passage fills. What remains meets across classes, in tiles, where bitmaps of the shingles
-rule out nearly all pairs that are no link before they leave the join.
+common passage fills. Buckets that are still crowded are split on their rarest shingles. What
+remains meets across classes, in tiles, where bitmaps of the shingles rule out nearly all pairs
+that are no link before they leave the join.
 """
 
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.llm.columns import fingerprint, map_texts
-from footfall.llm.kernels.darts import Comparer, ShingleLister, Sketcher
+from footfall.llm.kernels.darts import Comparer, Sketcher
+from footfall.llm.open_buckets import OpenBuckets, Profiles, labelled, reach
 from footfall.llm.sieve import Sieve, with_texts
 from footfall.operators.graph.components import connected_components
 from footfall.operators.joins import broadcast_if_few, lookup, stored_side, union_all
-from footfall.operators.tiles import plan_blocks, side_sizes, tiled_join
 from footfall.scratch import materialize, materialize_measured
 
-# Pivots are tried again while there are more open pairs than this per bucket entry.
+# Buckets are thinned out further while there are more open pairs than this per entry.
 PAIRS_PER_ENTRY = 8
 
-# The shingles that a text may share flip bits of its bitmap. Two bitmaps differ in no more bits
-# than the texts do in shingles, which bounds their overlap (Sandes, Teodoro and Melo, 2020).
-_WORDS = range(16)
-_BITMAP = ", ".join(
-    f"bit_xor(if(pmod(shingle div 64, {len(_WORDS)}) = {n}, shiftleft(1L, int(shingle & 63)), 0))"
-    for n in _WORDS
-)
-_DIFFERING = " + ".join(f"bit_count(bitmap_1[{n}] ^ bitmap_2[{n}])" for n in _WORDS)
-_MOST_IN_COMMON = f"((overlap_1 + overlap_2 - ({_DIFFERING})) div 2)"
-
+# A way of thinning them is given up once it leaves this share of the pairs.
+_TOO_LITTLE = 0.75
 _KEPT = "class_size IS NULL OR text_kept AND id <=> class_id"
 
 
@@ -62,10 +55,11 @@ def near_duplicate_classes(
     """For every row: its id, ``class_id, class_size, kept``.
 
     A class is named after its smallest id, and that row is kept; a null id only names a class
-    that has no other. Words are runs of letters and digits, in lower case. A text with fewer
-    words than a shingle is one shingle. A text without words matches only its exact copies, and
-    null counts as empty. Repeated rows all count, and are ``kept`` together. Other columns play
-    no part, whatever their names.
+    that has no other. Words are runs of letters and digits in lower case, or single characters in
+    scripts without spaces. A text with fewer words than a shingle is one shingle, and a very long
+    one counts to its end. A text without words matches only its exact copies, and null counts as
+    empty. Repeated rows all count, and are ``kept`` together. An empty table gives no rows. Other
+    columns play no part, whatever their names.
     """
     rows = _sketched(docs, doc_id, text, likeness)
     classes = broadcast_if_few(*_shared_classes(rows, docs, text, likeness))
@@ -149,128 +143,70 @@ def _shared_classes(
 
 
 class _Linker:
-    """Gathers verified links among the ``vertex, text`` rows, until no bucket can give another.
-
-    An *entry* is a vertex in a bucket. Its ``reach`` is the greatest weight that a text outside
-    its component can have and still be linked with it.
-    """
+    """Gathers verified links among the ``vertex, text`` rows, until no bucket can give another."""
 
     def __init__(self, texts: DataFrame, likeness: Likeness) -> None:
         self._texts, self._likeness = texts, likeness
         self._links: list[DataFrame] = []
         self._n_links = 0
+        self._components: DataFrame
 
     def link(self, entries: DataFrame, n_entries: int) -> DataFrame:
         """``vertex, component`` of the linked texts.
 
         The entries are ``bucket, vertex, weight, pivot, pivot_weight``.
         """
-        entries = entries.where("vertex <> pivot").withColumn("reach", self._reach("weight"))
-        components = self._try_pivots(entries)
-        entries, n_entries, n_pairs = _still_open(entries, n_entries, components)
-        if n_pairs:
-            entries = self._within_reach(entries, n_entries, components)
-            entries, n_entries, n_pairs = _still_open(entries, n_entries, components)
-
+        threshold = self._likeness.threshold
+        entries = entries.where("vertex <> pivot").withColumn("reach", reach("weight", threshold))
+        self._try_pivots(entries)
+        bands = OpenBuckets.of(entries, n_entries, self._components)
+        if not bands.n_pairs:
+            return self._components
+
+        open_entries = broadcast_if_few(bands.entries, bands.n_entries)
+        texts = labelled(lookup(self._texts, open_entries, "vertex", "semi"), self._components)
+        profiles = Profiles.of(texts, self._likeness.shingle_words)
+        entries = bands.within_reach(profiles, threshold)
+        bands = self._after_more_pivots(OpenBuckets.of(entries, bands.n_entries, self._components))
+        finest = self._split_up(bands, profiles)
+        if finest.n_pairs:
+            self._add_links(finest.pairs(profiles, bands, threshold))
+        return self._components
+
+    def _after_more_pivots(self, buckets: OpenBuckets) -> OpenBuckets:
         before = float("inf")
-        while PAIRS_PER_ENTRY * n_entries < n_pairs < before * 0.75:
-            entries, before = entries.where("vertex <> pivot"), n_pairs
-            components = self._try_pivots(entries.where("component <> pivot_component"))
-            entries, n_entries, n_pairs = _still_open(entries, n_entries, components)
-        if not n_pairs:
-            return components
-        return self._add_links(_remaining_pairs(entries, self._likeness.threshold))
-
-    def _try_pivots(self, entries: DataFrame) -> DataFrame:
+        while PAIRS_PER_ENTRY * buckets.n_entries < buckets.n_pairs < _TOO_LITTLE * before:
+            entries, before = buckets.entries.where("vertex <> pivot"), buckets.n_pairs
+            self._try_pivots(entries.where("component <> pivot_component"))
+            buckets = OpenBuckets.of(entries, buckets.n_entries, self._components)
+        return buckets
+
+    def _split_up(self, buckets: OpenBuckets, profiles: Profiles) -> OpenBuckets:
+        """Split crowded buckets for as long as that costs less than comparing their pairs."""
+        while PAIRS_PER_ENTRY * buckets.n_entries < buckets.n_pairs:
+            entries = buckets.split(profiles, self._likeness.threshold)
+            n_entries = entries.count()
+            if PAIRS_PER_ENTRY * n_entries >= buckets.n_pairs:
+                break
+            finer = OpenBuckets.of(entries, n_entries, self._components)
+            if finer.n_pairs >= _TOO_LITTLE * buckets.n_pairs:
+                break
+            buckets = finer
+        return buckets
+
+    def _try_pivots(self, entries: DataFrame) -> None:
         """Link entries with their pivots. No texts are fetched where the weights rule that out."""
         ratio = F.least("weight", "pivot_weight") / F.greatest("weight", "pivot_weight")
-        hopeful = entries.where(ratio >= self._likeness.threshold)
-        return self._add_links(hopeful.select("vertex", "pivot"))
+        self._add_links(entries.where(ratio >= self._likeness.threshold).select("vertex", "pivot"))
 
-    def _add_links(self, pairs: DataFrame) -> DataFrame:
-        """Verify pairs of vertices, and return the components of all links so far."""
+    def _add_links(self, pairs: DataFrame) -> None:
+        """Verify pairs of vertices, and bring the components up to date."""
         links, count = materialize_measured(_verified(pairs, self._texts, self._likeness))
-        self._links.append(links)
-        self._n_links += count
-        components = connected_components(union_all(self._links)).drop("size")
-        return broadcast_if_few(components, 2 * self._n_links)
-
-    def _reach(self, overlap: str) -> Column:
-        """A link needs an overlap of t / (1 + t) times both weights together."""
-        return F.floor(F.col(overlap) * (1 + 1 / self._likeness.threshold) - F.col("weight") + 1e-6)
-
-    def _within_reach(self, entries: DataFrame, n_entries: int, components: DataFrame) -> DataFrame:
-        """Shorten each reach to the ``overlap``: the shingles that occur in another component."""
-        lister = partial(ShingleLister, self._likeness.shingle_words)
-        counted = map_texts(lister, "array<struct<shingle: long, times: long>>", "text")
-        members = lookup(self._texts, broadcast_if_few(entries, n_entries), "vertex", "semi")
-        shingles = _labelled(members, components).select("*", F.inline_outer(counted))
-        spread = shingles.groupBy("shingle").agg(F.expr("min(component) < max(component) AS wide"))
-        common = stored_side(spread.where("wide").drop("wide"))
-        overlaps, n_texts = materialize_measured(
-            lookup(shingles, common, "shingle", "semi")
-            .groupBy("vertex")
-            .agg(F.sum("times").alias("overlap"), F.expr(f"array({_BITMAP}) AS bitmap"))
-        )
-        return (
-            lookup(entries, broadcast_if_few(overlaps, n_texts * len(_WORDS)), "vertex")
-            .where(F.col("overlap") / F.col("weight") >= self._likeness.threshold)
-            .withColumn("reach", self._reach("overlap"))
-        )
-
-
-def _labelled(rows: DataFrame, components: DataFrame) -> DataFrame:
-    found = lookup(rows, components, "vertex", "left")
-    return found.withColumn("component", F.coalesce("component", "vertex"))
-
-
-def _still_open(
-    entries: DataFrame, n_entries: int, components: DataFrame
-) -> tuple[DataFrame, int, float]:
-    """The entries that may still give a new link, their number, and a bound on their pairs.
-
-    Each gets its bucket's next ``pivot``. It is an ``outsider`` unless it is in the bucket's median
-    component, which is that of the majority if there is one. Every open pair has an outsider.
-    """
-    outdated = "component", "size", "outsider", "pivot", "pivot_component", "pivot_weight"
-    entries = _labelled(entries.drop(*outdated), components)
-    buckets = entries.groupBy("bucket").agg(
-        F.expr("count(*) AS size"),
-        F.expr("min(component) < max(component) AS mixed"),
-        F.expr("approx_percentile(component, 0.5, 100) AS median"),
-        F.expr("min(weight) AS lightest"),
-        F.expr("max(reach) AS furthest"),
-        F.expr("max(struct(reach / weight, vertex, component, weight)) AS best"),
-    )
-    hopeful = (
-        lookup(entries, broadcast_if_few(buckets.where("mixed"), n_entries), "bucket")
-        .where("lightest <= reach AND weight <= furthest")
-        .selectExpr(
-            *entries.columns,
-            "size",
-            "component <> median AS outsider",
-            "best.vertex AS pivot",
-            "best.component AS pivot_component",
-            "best.weight AS pivot_weight",
-        )
-    )
-    counts = "struct(count(*), coalesce(sum(if(outsider, double(size), 0)), 0))"
-    stored, (n_entries, n_pairs) = materialize_measured(hopeful, counts)
-    return stored, n_entries, n_pairs
-
-
-def _remaining_pairs(entries: DataFrame, threshold: float) -> DataFrame:
-    """Each entry with the outsiders of other components in its bucket, if they may be linked."""
-    everyone = entries.withColumnRenamed("vertex", "id")
-    outsiders = everyone.where("outsider")
-    blocks = plan_blocks(side_sizes(everyone, outsiders, ["bucket"]), ["bucket"])
-    return (
-        tiled_join(everyone, outsiders, ["bucket"], blocks)
-        .where("component_1 <> component_2 AND (NOT outsider_1 OR id_1 < id_2)")
-        .where("weight_1 <= reach_2 AND weight_2 <= reach_1")
-        .where(f"{_MOST_IN_COMMON} * (1 + 1 / {threshold}D) + 1e-6 >= weight_1 + weight_2")
-        .select("id_1", "id_2")
-    )
+        if count or not self._links:
+            self._links.append(links)
+            self._n_links += count
+            components = connected_components(union_all(self._links)).drop("size")
+            self._components = broadcast_if_few(components, 2 * self._n_links)
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:

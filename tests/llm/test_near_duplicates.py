@@ -1,16 +1,27 @@
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 from itertools import combinations
 
 import numpy as np
 import pytest
 
-from footfall.llm import near_duplicates
+from footfall.llm import near_duplicates, open_buckets, plans
+from footfall.llm.kernels import darts
+from footfall.llm.kernels import words as word_hashes
 from footfall.llm.kernels.arrays import mix
-from footfall.llm.kernels.darts import Sketcher, dart_minhash
+from footfall.llm.kernels.darts import Comparer, Sketcher, dart_minhash
 from footfall.llm.near_duplicates import Likeness, drop_near_duplicates, near_duplicate_classes
+from tests.brute_force import components
 from tests.helpers import assert_same_rows, rows_of
-from tests.llm.corpus import documents, identified, prose, with_clashing_columns, words, words_of
+from tests.llm.corpus import (
+    corpus_of,
+    documents,
+    identified,
+    prose,
+    with_clashing_columns,
+    words,
+    words_of,
+)
 
 
 def edited(base, seed, n_edits):
@@ -66,14 +77,36 @@ def test_a_sketch_does_not_depend_on_the_texts_beside_it():
     assert sketch(texts).to_pylist() == [sketch([text])[0].as_py() for text in texts]
 
 
-def test_classes_equal_those_of_comparing_all_pairs(spark):
+def test_a_sketch_is_the_same_in_short_stretches(monkeypatch):
+    texts = [prose(1, 3000), "", "漢字とかな" * 9 + "x" * 40, "é" * 30]
+    whole = Sketcher(5, 25, 5)(texts)
+    monkeypatch.setattr(word_hashes, "STRETCH_CHARACTERS", 7)
+    monkeypatch.setattr(darts, "STRIPS_AT_ONCE", 50)
+    assert Sketcher(5, 25, 5)(texts) == whole
+
+
+def test_characters_are_the_words_of_scripts_without_spaces():
+    text = "".join(map(chr, range(0x4E00, 0x4E00 + 1004)))
+    assert Comparer(5)([text], [f"{text[:500]}あ{text[501:]}"]) == [995 / 1005]
+    assert Comparer(1)(["ab漢字cd"], ["AB 漢, 字 cd"]) == [1]
+
+
+def test_long_words_that_defeat_polynomial_hashes_differ():
+    first, second = ("".join(pair[n.bit_count() % 2] for n in range(2048)) for pair in ("ab", "ba"))
+    assert Comparer(5)([first], [second]) == [0]
+
+
+def test_classes_equal_those_of_comparing_all_pairs(spark, tmp_path, either_join):
     texts = borderline_texts()
-    assert_same_rows(near_duplicate_classes(documents(spark, texts)), classes_by_all_pairs(texts))
+    found = plans.near_duplicates(spark, corpus_of(tmp_path, texts))
+    assert_same_rows(found, classes_by_all_pairs(texts))
 
 
 @pytest.mark.parametrize("pairs_per_entry", [0, 1000])
 def test_no_link_within_a_bucket_is_lost(spark, monkeypatch, verified_pairs, pairs_per_entry):
     monkeypatch.setattr(near_duplicates, "PAIRS_PER_ENTRY", pairs_per_entry)
+    monkeypatch.setattr(open_buckets, "CROWDED", 2)
+    monkeypatch.setattr(open_buckets, "TILE_ROWS", 2)
     texts = borderline_texts()
     buckets = Sketcher(5, 1, 1)(texts).field("buckets").to_pylist()
     found = near_duplicate_classes(
@@ -92,6 +125,30 @@ def test_hot_groups_and_common_passages_take_linear_work(spark, verified_pairs):
     assert sum(verified_pairs) <= 2 * n * Likeness().bands
 
 
+def test_pages_from_one_template_are_not_paired_and_lose_no_link(spark, monkeypatch):
+    n, chance, template = 12_000, random.Random(0), words("template", 200)
+    fillings = [[chance.randrange(40) for _ in range(8)] for _ in range(n)]
+    texts, alike = [], defaultdict(list)
+    for number, filling in enumerate(fillings):
+        template[10::24] = [f"value{value}" for value in filling]
+        texts.append(" ".join(template))
+        # Four equal slots give a similarity of 176 / 216, and three 171 / 221.
+        for slots in combinations(enumerate(filling), 4):
+            alike[slots].append(number)
+    links = [(first, other) for first, *others in alike.values() for other in others]
+    labels = components(links, range(n))
+    sizes, last_join, pairs = Counter(labels.values()), [], open_buckets.OpenBuckets.pairs
+
+    def recording(buckets, *others):
+        last_join.append(buckets.n_pairs)
+        return pairs(buckets, *others)
+
+    monkeypatch.setattr(open_buckets.OpenBuckets, "pairs", recording)
+    expected = [(doc_id, label, sizes[label], doc_id == label) for doc_id, label in labels.items()]
+    assert_same_rows(near_duplicate_classes(documents(spark, texts)), expected)
+    assert len(links) > 1000 and 0 < sum(last_join) < 200 * n
+
+
 ODD_ROWS = [
     *[(1, None), (2, ""), (3, "?!"), (4, "..."), (5, "Two words"), (6, "two, WORDS!"), (7, "two")],
     *[(8, prose(8)), (8, prose(8)), (8, prose(9)), (None, prose(8) + " more"), (None, prose(10))],
