@@ -34,9 +34,12 @@ def duplicate_groups(
     text: str = "text",
     carry: Sequence[str] = (),
     prefix_characters: int = PREFIX_CHARACTERS,
+    checksum: str | None = None,
 ) -> DataFrame:
     """For every row: its id, ``keep_id, group_size, kept``, and the columns in ``carry``.
 
+    ``checksum`` names a further column for the folded text's SHA-256. No text is hashed twice.
+
     Of equal texts, the one with the largest id is kept; a null id is the smallest. Null and
     empty texts form one group. Very long texts are compared to their ends. Repeated rows all count,
     and are ``kept`` together. An empty table gives no rows. Other columns play no part, whatever
@@ -45,7 +48,8 @@ def duplicate_groups(
     rows = docs.select(
         F.col(doc_id).alias("id"), F.col(text).alias("text"), F.struct(doc_id, *carry).alias("row")
     )
-    hashed = _with_full_hash(rows, prefix_characters).select("id", "row", "full_hash")
+    digest = [F.coalesce("full_hash", _full_hash()).alias("digest")] if checksum else []
+    hashed = _with_full_hash(rows, prefix_characters).select("id", "row", "full_hash", *digest)
     hashed, n_contested = materialize_measured(hashed, "count(full_hash)")
     contested = hashed.where("full_hash IS NOT NULL")
     groups = contested.groupBy("full_hash").agg(
@@ -59,6 +63,7 @@ def duplicate_groups(
         "group_size",
         F.expr("id <=> keep_id AS kept"),
         *(F.col("row")[name].alias(name) for name in carry),
+        *([F.lower(F.hex("digest")).alias(checksum)] if checksum else []),
     )
 
 
@@ -100,9 +105,13 @@ def _with_full_hash(rows: DataFrame, prefix_characters: int) -> DataFrame:
     shared_lengths = broadcast_if_few(_shared(keys, "length"), most_lengths)
     same_length = lookup(keys, shared_lengths, "length", "semi")
     survivors = Sieve.of(_shared(same_length, "length", "prefix_hash"))
-    full_hash = F.when(F.col("caught"), F.unhex(F.sha2(folded("text"), 256)))
+    full_hash = F.when(F.col("caught"), _full_hash())
     return survivors.mark(keyed, "length", "prefix_hash").withColumn("full_hash", full_hash)
 
 
+def _full_hash() -> Column:
+    return F.unhex(F.sha2(folded("text"), 256))
+
+
 def _shared(keys: DataFrame, *columns: str) -> DataFrame:
     return keys.groupBy(*columns).count().where("count > 1").drop("count")

@@ -9,7 +9,7 @@ from footfall.llm import licenses, personal_data, secret_scan
 from footfall.llm.byte_pairs import BytePairCodec
 from footfall.llm.collocations import best_per_language, collocations, frequent_phrases
 from footfall.llm.contamination import Benchmark, find_contamination
-from footfall.llm.exact_duplicates import duplicate_groups, folded
+from footfall.llm.exact_duplicates import duplicate_groups
 from footfall.llm.html_text import with_visible_text
 from footfall.llm.language import LanguageIdentifier
 from footfall.llm.near_duplicates import near_duplicate_classes
@@ -74,8 +74,7 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of equal texts, and a checksum to compare other corpora by."""
     docs = read_corpus_table(spark, data_dir, "documents")
-    summed = docs.withColumn("text_sha256", F.sha2(folded("text"), 256))
-    return duplicate_groups(summed, carry=["text_sha256"])
+    return duplicate_groups(docs, checksum="text_sha256")
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
