@@ -50,7 +50,9 @@ class BytePairCodec:
     def encode(self, text: Column | str) -> Column:
         """The ids of the whole text; none if it is null or empty.
 
-        No special token is added, but one that is spelled out in the text gets its id.
+        No special token is added, but one that is spelled out in the text gets its id. A very long
+        text is never truncated. As with any column, repeated rows get equal values, an empty table
+        stays empty, and other columns play no part, whatever their names.
         """
         return map_texts(partial(Encoder, self.tables), "array<int>", text)
 

@@ -36,7 +36,8 @@ def with_shard(
     bits; if they overflow a bucket, they fill the pages ``b0110-0``, ``b0110-1`` and so on. A
     text that is over the limit by itself gets a shard of its own, and is not cut.
 
-    Null texts have no bytes. Every row stays, and a column named ``shard`` is replaced.
+    Null and empty texts have no bytes. Every row stays, an empty table has no shards, and a column
+    named ``shard`` is replaced.
     """
     return _sharded(docs, max_bytes, doc_id, text, bits_per_pass, max_broadcast)[0]
 

@@ -18,7 +18,7 @@ from footfall.llm.personal_data import with_personal_data
 from footfall.llm.tables import SCHEMAS, read_corpus_table
 from footfall.scratch import materialize
 from tests.helpers import assert_same_rows, rows_of
-from tests.llm.corpus import prose, with_clashing_columns, write_corpus
+from tests.llm.corpus import identified, prose, with_clashing_columns, write_corpus
 
 PLANS = [
     plans.personal_data_spans,
@@ -68,6 +68,23 @@ def test_each_stage_drops_its_own_cases_and_keeps_all_columns(spark, corpus):
     assert corpus_pipeline.tokenize(spark, docs, corpus).count() == len(left)
 
 
+def test_each_stage_reads_long_texts_to_their_ends_and_takes_repeated_rows(spark, corpus):
+    opening = prose("opening", 20_000)
+    endings = [
+        prose(0, 200_000).replace(" ", "$$$ "),
+        prose(1, 30_000),
+        prose(1, 30_000) + " more",
+        f"{prose(3, 30_000)} {prose('item', 30)}",
+    ]
+    rows = [(doc_id, f"{opening} {ending}") for doc_id, ending in enumerate(endings)] * 2
+    docs = materialize(identified(spark, rows))
+    survivors = [[1, 2, 3] * 2, [0, 1, 2, 3], [0, 1, 3], [0, 1, 2] * 2]
+    for (_, stage), kept in zip(corpus_pipeline.STAGES, survivors):
+        assert_same_rows(stage(spark, docs, corpus).select("doc_id"), zip(kept))
+    decoded = corpus_pipeline.tokenize(spark, docs, corpus).select("doc_id", "decoded_sha256")
+    assert_same_rows(decoded, [(n, hashlib.sha256(text.encode()).hexdigest()) for n, text in rows])
+
+
 def test_run_encodes_each_surviving_text_once(spark, corpus):
     left = TEXTS.keys() - {*JUNK, 0, 201, 202}
     expected = [(doc_id, hashlib.sha256(TEXTS[doc_id].encode()).hexdigest()) for doc_id in left]
