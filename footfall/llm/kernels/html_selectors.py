@@ -1,7 +1,7 @@
 """Match CSS selectors against a tree in one walk from its root.
 
 A selector is a chain of *steps*, each with the conditions on one element. The walk remembers, as
-bits, which steps an element's ancestors and earlier siblings have completed, so it never looks back.
+bits, which steps an element's ancestors and earlier siblings completed, and never looks back.
 """
 
 import re

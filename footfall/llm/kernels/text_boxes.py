@@ -103,8 +103,9 @@ def grid(rows: list[list[Cell]], measure: float) -> Box:
     claims = [(cell, cell.box.width) for row in rows for cell in row[:-1]]
     claims += [(cell, min(cell.box.width, measure)) for row in rows for cell in row[-1:]]
     widths = [0] * max((cell.column + cell.span for cell, _ in claims), default=0)
-    for (column, span, _), width in sorted(claims, key=lambda claim: (claim[0].span, claim[0].column)):
-        widths[column + span - 1] += max(0, width + COLUMN_GAP - sum(widths[column : column + span]))
+    for cell, width in sorted(claims, key=lambda claim: (claim[0].span, claim[0].column)):
+        end = cell.column + cell.span
+        widths[end - 1] += max(0, width + COLUMN_GAP - sum(widths[cell.column : end]))
 
     starts, parts, top = list(accumulate(widths, initial=0)), [], 0
     for row in filter(None, rows):

@@ -31,6 +31,7 @@ TILE_ROWS = 64
 # The shingles that a text may share flip bits of its bitmap. Two bitmaps differ in no more bits
 # than the texts do in shingles, which bounds their overlap (Sandes, Teodoro and Melo, 2020).
 _WORDS = range(16)
+_FLIP = f"if(pmod(shingle div 64, {len(_WORDS)}) = {{}}, shiftleft(1L, int(shingle & 63)), 0)"
 _DIFFERING = " + ".join(f"bit_count(bitmap_1[{n}] ^ bitmap_2[{n}])" for n in _WORDS)
 _MOST_IN_COMMON = f"((overlap_1 + overlap_2 - ({_DIFFERING})) div 2)"
 # Every text ends with this feature, for the pairs that share nothing further.
@@ -73,8 +74,7 @@ class Profiles:
         )
         common = stored_side(spread.where("wide").drop("wide"))
 
-        flip = f"if(pmod(shingle div 64, {len(_WORDS)}) = {{}}, shiftleft(1L, int(shingle & 63)), 0)"
-        words = (F.expr(f"bit_xor({flip.format(n)}) AS word_{n}") for n in _WORDS)
+        words = (F.expr(f"bit_xor({_FLIP.format(n)}) AS word_{n}") for n in _WORDS)
         commonest_first = Window.partitionBy("vertex").orderBy(F.desc("holders"), "feature")
         profiles = (
             lookup(shingles, common, "shingle")
@@ -96,7 +96,8 @@ class Profiles:
         """Add these columns to the entries that have a profile."""
         cells = {"overlap": self.n_texts, "bitmap": self.n_texts * len(_WORDS)}
         size = sum(cells.get(name, self.n_features) for name in columns)
-        return lookup(entries, broadcast_if_few(self.table.select("vertex", *columns), size), "vertex")
+        wanted = broadcast_if_few(self.table.select("vertex", *columns), size)
+        return lookup(entries, wanted, "vertex")
 
 
 @dataclass(frozen=True)

@@ -35,7 +35,8 @@ class Node:
         tag, *classes = selector[-1].split(".")
         if tag not in ("", self.tag) or not set(classes) <= set(self.classes):
             return False
-        return len(selector) == 1 or any(n.matches(selector[:-2]) for n in self.related(selector[-2]))
+        rest = selector[:-2]
+        return not rest or any(node.matches(rest) for node in self.related(selector[-2]))
 
 
 class Page:
@@ -57,7 +58,8 @@ class Page:
     def _grow(self, node: Node, depth: int) -> Node:
         chance = self._chance
         tags = [ONLY_CHILDREN[node.tag]] if node.tag in ONLY_CHILDREN else CONTENT[: 1 + 9 * depth]
-        for tag in ["summary"] * (node.tag == "details") + chance.choices(tags, k=chance.randint(1, 3)):
+        drawn = chance.choices(tags, k=chance.randint(1, 3))
+        for tag in ["summary"] * (node.tag == "details") + drawn:
             if tag == "text":
                 words = (f"w{next(self._words)} " for _ in range(chance.choice([1, 1, 2, 9])))
                 node.children.append("".join(words))
@@ -76,13 +78,14 @@ class Page:
 
     def _display(self, node: Node) -> str:
         ranked = [
-            ("".join(selector).count("."), sum(part[0].isalpha() for part in selector), place, hides)
-            for place, (selector, hides) in enumerate(self._rules)
+            ("".join(selector).count("."), sum(part[0].isalpha() for part in selector), n, hides)
+            for n, (selector, hides) in enumerate(self._rules)
             if node.matches(selector)
         ]
         if ranked:
             return "none" if max(ranked)[-1] else "block"
-        return "none" if "hidden" in node.flags else "inline" if node.tag in ("span", "b") else "block"
+        usual = "inline" if node.tag in ("span", "b") else "block"
+        return "none" if "hidden" in node.flags else usual
 
     def _shown(self, node: Node) -> list[Node | str]:
         """The texts and blocks of a node, with inline elements dissolved."""
@@ -117,7 +120,7 @@ class Page:
             inner = enumerate(self._lines(node, wrap))
             lines = [(" " * len(marker) if n else marker) + line for n, line in inner]
         else:
-            lines = self._table(node, wrap) if node.tag == "table" else self._loose_lines(node, wrap)
+            lines = (self._table if node.tag == "table" else self._loose_lines)(node, wrap)
         in_list = any(outer.tag in ("ul", "ol") for outer in node.related(" "))
         apart = node.tag in ("blockquote", "table") or node.tag in ("ul", "ol") and not in_list
         return ["", *lines, ""] if apart else lines

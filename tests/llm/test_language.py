@@ -54,7 +54,8 @@ def kneser_ney_entropies(training, texts, order):
 def assert_textbook_entropies(spark, training, texts, order):
     rows = [(text, lang) for lang, samples in training.items() for text in samples]
     models = LanguageIdentifier.fit(frame(spark, rows, LABELLED), order=order).models
-    measured = dict(rows_of(documents(spark, texts).select("text", models.measure("text").entropies)))
+    entropies = models.measure("text").entropies
+    measured = dict(rows_of(documents(spark, texts).select("text", entropies)))
     for place, samples in enumerate(training.values()):
         expected = kneser_ney_entropies(samples, texts, order)
         assert [measured[text][place] for text in texts] == pytest.approx(expected)

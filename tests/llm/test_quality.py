@@ -3,6 +3,7 @@ import math
 import random
 import string
 import zlib
+from itertools import batched
 
 import numpy as np
 import pytest
@@ -56,7 +57,7 @@ def test_scores_follow_from_the_compressed_sizes(spark, model):
     def size(data, dictionary):
         aid = dictionary and zstandard.ZstdCompressionDict(dictionary)
         packer = zstandard.ZstdCompressor(3, aid, write_content_size=False, write_dict_id=False)
-        return sum(len(packer.compress(data[at : at + 1024])) - 9 for at in range(0, len(data), 1024))
+        return sum(len(packer.compress(bytes(block))) - 9 for block in batched(data, 1024))
 
     def score(text):
         data, (prior, per_weight, per_difference) = text.encode(), model.weights

@@ -79,7 +79,8 @@ def test_ratios_equal_those_of_plainly_counted_chains(spark):
             kin = [family[after] for before, after in steps if family[before] == family[old]]
             prior = (kin.count(family[new]) + 1) / (len(kin) + len(families)) / len(family[new])
             followers = [after for before, after in steps if before == old]
-            total += math.log(0.9 * (followers.count(new) + prior) / (len(followers) + 1) + prior / 10)
+            observed = (followers.count(new) + prior) / (len(followers) + 1)
+            total += math.log(0.9 * observed + 0.1 * prior)
         return total
 
     rows = [(token, label) for label, tokens in samples.items() for token in tokens]
