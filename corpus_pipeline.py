@@ -2,7 +2,8 @@
 
 Every stage takes ``(spark, docs, sf_dir)``. The first four return some of their rows with the
 columns unchanged, whatever those are named. A null text counts as empty, a null id is an id like
-any other, and an empty table gives an empty table.
+any other, and an empty table gives an empty table. Every stage reads a very long text to its end.
+Repeated rows are kept or dropped together, except that the two dedup stages keep just one of them.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +19,10 @@ from footfall.sources.tables import write_table
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the model trained on the folder's labels rejects; equal texts fare alike."""
+    """Drop what the model trained on the folder's labels rejects; equal texts fare alike.
+
+    An empty text is no evidence either way, and scores the share of good labels.
+    """
     return fit_quality(spark, sf_dir).keep_good(docs, MIN_QUALITY)
 
 
