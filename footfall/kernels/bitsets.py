@@ -45,7 +45,7 @@ def spanning_forests(batches: Batches, bounds: Sequence[int], jaccard: float) ->
 
 
 def partner_counts(batches: Batches, bounds: Sequence[int]) -> Batches:
-    """``threshold, id, n``: for each bound, the copies that share that many elements with a core."""
+    """``threshold, id, n``: per bound, the copies that share that many elements with a core."""
     for first, second in _sides(batches):
         further = second["copies"].to_numpy() - 1
         copied = np.flatnonzero(further)

@@ -118,7 +118,8 @@ class Cores:
         def best(offers: DataFrame) -> DataFrame:
             return offers.withColumn("rank", rank).where("rank <= quota")
 
-        kernel = partial(bitsets.best_partners, bound=self.threshold.common, by_jaccard=self.by_size)
+        bound = self.threshold.common
+        kernel = partial(bitsets.best_partners, bound=bound, by_jaccard=self.by_size)
         sides = (f"{name} AS {name}_{side}" for side in (1, 2) for name in ("id", "size"))
         groups = self._reduce(kernel, *sides, "quota", "copies", "0L AS common", quota=quota)
         places = F.expr("explode(sequence(1, least(copies, quota - rank + 1)))")
@@ -133,8 +134,8 @@ class Cores:
     def similarity_counts(self, described: DataFrame) -> DataFrame:
         """``tenth, pairs, meetings``: histograms that add up to all matches by cores.
 
-        ``described`` gives each ``id`` a ``weight`` and sorted ``marks``. A pair counts if it shares
-        a mark, by the product of its weights and in both orders, and so does a set with itself.
+        ``described`` gives each ``id`` a ``weight`` and sorted ``marks``. A pair that shares a
+        mark counts by the product of its weights, in both orders, and so does a set with itself.
         """
         marked = replace(self, sets=lookup(self.sets, described, "id"), by_size=True)
         kernel = partial(bitsets.similarity_counts, bound=self.threshold.common)

@@ -54,7 +54,8 @@ def recounted_credits(batches: Batches) -> Batches:
         "numerator": list(map(str, totals)),
         "denominator": [str(2 * RECOUNT_UNIT)] * len(unsure),
     }
-    yield from pa.table({end: table[end].take(unsure) for end in ("src", "dst")} | columns).to_batches()
+    unsure_ends = {end: table[end].take(unsure) for end in ("src", "dst")}
+    yield from pa.table(unsure_ends | columns).to_batches()
 
 
 def recounted_key(batches: Batches) -> Batches:
@@ -87,7 +88,7 @@ def biconnected_blocks(n: int, src: np.ndarray, dst: np.ndarray) -> tuple[np.nda
         low[parent[vertex]] = min(low[parent[vertex]], low[vertex])
         below[parent[vertex]] += below[vertex]
 
-    # A block is named after the vertex that opens it: no edge leads from below that past its parent.
+    # A block is named after the vertex that opens it: no edge from below that passes its parent.
     opens = (np.array(low) >= place[parent]) & (place > 0)
     block_of = list(range(n))
     for vertex in order:

@@ -173,7 +173,9 @@ class Adjacency:
         step = max(1, _SEARCH_CELLS // len(self.head))
         return (sources[start : start + step] for start in range(0, len(sources), step))
 
-    def search(self, sources: np.ndarray, kind: type = float) -> tuple[np.ndarray, np.ndarray, list]:
+    def search(
+        self, sources: np.ndarray, kind: type = float
+    ) -> tuple[np.ndarray, np.ndarray, list]:
         """Distances, path counts and, level by level, the arcs on shortest paths."""
         frontier = np.arange(len(sources)) * self.n + sources
         distance = np.full(len(sources) * self.n, -1, np.int32)
@@ -242,7 +244,9 @@ class Adjacency:
         credit = self.credit(np.full(self.n, 0.5))
         return np.array([credit, self.error(credit)])
 
-    def _loaded(self, factors: np.ndarray, weights: np.ndarray | int, kind: type) -> Iterator[tuple]:
+    def _loaded(
+        self, factors: np.ndarray, weights: np.ndarray | int, kind: type
+    ) -> Iterator[tuple]:
         for sources in self.in_batches(np.flatnonzero(factors)):
             loads = np.outer(factors[sources], weights * np.ones(self.n, np.int64))
             yield loads.ravel().astype(kind), *self.search(sources, kind)[1:]
@@ -266,8 +270,10 @@ def _rescore(src: np.ndarray, dst: np.ndarray, scores: np.ndarray, removed: int)
         # Only one side of the edge is searched again; for the spoke of a hub that is one vertex.
         side = before.smaller_side(removed)
         if 3 * side.sum() < after.n:
-            (score, error), old, new = scores[:, kept], before.credit(side)[kept], after.credit(side)
-            return np.array([score - old + new, error + after.error(old + new) + 2 * ROUNDING * score])
+            score, error = scores[:, kept]
+            old, new = before.credit(side)[kept], after.credit(side)
+            error = error + after.error(old + new) + 2 * ROUNDING * score
+            return np.array([score - old + new, error])
     return after.betweenness()
 
 

@@ -115,14 +115,12 @@ class _Level:
         return None if current is start else current.moves.select(state.columns)
 
     def _outlook(self, state: DataFrame) -> _Outlook:
-        own = state.selectExpr("vertex", "volume", "community AS choice", "0L AS weight", "community")
-        offered = self.step(state).selectExpr(
-            "neighbour", "volumes - volume", "community", "weight", "NULL"
-        )
+        own = state.selectExpr("vertex", "volume", "community AS choice", "0L AS weight")
+        heard = self.step(state).selectExpr("neighbour", "volumes - volume", "community", "weight")
         ties = (
-            own.union(offered)
+            own.union(heard)
             .groupBy("vertex", "volume", "choice")
-            .agg(F.sum("weight").alias("weight"), F.expr("count(community) > 0 AS is_own"))
+            .agg(F.sum("weight").alias("weight"), F.expr("min(weight) = 0 AS is_own"))
         )
         options = lookup(ties, _totals(state), {"choice": "community"})
         others = "total - if(is_own, volume, 0)"
@@ -172,4 +170,5 @@ def _inherit(state: DataFrame, coarse: DataFrame) -> DataFrame:
     """Put each vertex where its community went at the coarser level, if it is listed there."""
     merged = coarse.selectExpr("vertex AS community", "community AS merged")
     moved = lookup(state, merged, "community", "left")
-    return materialize(moved.withColumn("community", F.coalesce("merged", "community")).drop("merged"))
+    community = F.coalesce("merged", "community").alias("community")
+    return materialize(moved.select("vertex", "volume", community))

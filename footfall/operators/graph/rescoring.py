@@ -160,7 +160,10 @@ def _terms_by_joins(scores: DataFrame, unsure: DataFrame) -> DataFrame:
             pairs = lookup(pairs, before, {"source": "vertex_end_1"})
             pairs = lookup(pairs, beyond, {"vertex": "vertex_end_2", "src": "src", "dst": "dst"})
             over = pairs.where("distance_end_1 + 1 + distance_end_2 = distance").selectExpr(
-                *_EDGE, "string(paths_end_1 * paths_end_2) AS numerator", "string(paths) AS denominator"
+                *_EDGE,
+                "string(paths_end_1 * paths_end_2) AS numerator",
+                "string(paths) AS denominator",
             )
-            terms.append(write_table(over.groupBy(over.columns).agg(F.expr("count(*) AS times")), path))
+            counted = over.groupBy(over.columns).agg(F.expr("count(*) AS times"))
+            terms.append(write_table(counted, path))
     return union_all(terms)

@@ -50,7 +50,8 @@ def _h_indices(bounds: DataFrame, step: Step) -> DataFrame:
             F.expr("sum(count) AS degree"),
             F.expr("max(struct(least(bound, as_high) AS bound, as_high)) AS best"),
         )
-        .selectExpr("neighbour AS vertex", "degree", "best.bound", "best.as_high = best.bound AS tight")
+        .select("neighbour", "degree", "best.*")
+        .selectExpr("neighbour AS vertex", "degree", "bound", "as_high = bound AS tight")
     )
 
 

@@ -41,5 +41,6 @@ def _smallest_ids(members: DataFrame, quotas: DataFrame) -> DataFrame:
     numbered = with_position(members, ["id"], "place", by=["element"])
     sized = lookup(lookup(members, quotas, "id"), members.groupBy("element").count(), "element")
     places = "explode(sequence(1, least(quota, count))) AS place"
-    drawn = lookup(sized.selectExpr("id AS id_1", "element", places), numbered, ["element", "place"])
+    drawing = sized.selectExpr("id AS id_1", "element", places)
+    drawn = lookup(drawing, numbered, ["element", "place"])
     return drawn.selectExpr("id_1", "id AS id_2", "1L AS common")

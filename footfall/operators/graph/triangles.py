@@ -40,7 +40,8 @@ def triangle_communities(edges: DataFrame) -> DataFrame:
         .groupBy("community", "vertex")
         .agg(F.expr("sum(halves) div 4 AS n_triangles"), F.min("link").alias("link"))
     )
-    named = members.groupBy("community").agg(F.expr("min(link) AS name"), F.expr("count(*) AS size"))
+    named = members.groupBy("community").agg(F.min("link"), F.count("*"))
+    named = named.toDF("community", "name", "size")
     joined = members.groupBy("vertex").agg(F.count("*").alias("n_communities"))
     return lookup(lookup(members, named, "community"), joined, "vertex").select(
         "name", "vertex", "size", "n_triangles", "n_communities"

@@ -96,10 +96,10 @@ class Buckets:
         return lookup(self.wins, self.sizes, self.winners, "left_semi")
 
     def marks(self) -> DataFrame:
-        """``id, marks``: two sets agree on a band in these buckets if they have a mark in common."""
+        """``id, marks``: two sets share a mark if they agree on a band in these buckets."""
         bands = ", ".join(
-            f"filter(sequence({64 * place}, {64 * place + 63}), band -> getbit({word}, band % 64) = 1)"
-            for place, word in enumerate(self.words)
+            f"filter(sequence({64 * n}, {64 * n + 63}), band -> getbit({word}, band % 64) = 1)"
+            for n, word in enumerate(self.words)
         )
         won = self.entries().withColumn("band", F.expr(f"explode(concat({bands}))"))
         marks = F.sort_array(F.collect_list(F.xxhash64("band", *self.winners)))

@@ -89,7 +89,7 @@ def _profiles(crossings: DataFrame) -> DataFrame:
 
 
 def _in_blocks(profiles: DataFrame) -> DataFrame:
-    """One ``leader`` for equal profiles, and its ``block``, shared with those on the same bridge."""
+    """One ``leader`` for equal profiles, and its ``block``, shared with those on its bridge."""
     groups = profiles.groupBy(*_PROFILE, "widest.bridge").agg(
         F.expr("min(id) AS leader"),
         F.expr("sum(copies * rating) / sum(copies) AS rating"),

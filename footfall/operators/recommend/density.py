@@ -27,7 +27,8 @@ def rating_core_numbers(ratings: DataFrame) -> DataFrame:
 
 def rating_core(ratings: DataFrame, k: int) -> DataFrame:
     """The most ``user_id, business_id, stars`` rows in which everyone has ``k`` ratings or more."""
-    deep, rows = rating_core_numbers(ratings).where(f"core_number >= {k}"), complete_ratings(ratings)
+    deep = rating_core_numbers(ratings).where(f"core_number >= {k}")
+    rows = complete_ratings(ratings)
     for kind in _KINDS:
         rows = lookup(rows, deep.where(f"kind = '{kind}'"), {f"{kind}_id": "id"}, "semi")
     return rows

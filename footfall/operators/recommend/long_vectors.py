@@ -44,7 +44,12 @@ def weights_in_slices(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
     )
 
     rows = lookup(vectors, lookup(members, dense, _TILE), "id").selectExpr(
-        *_TILE, "pmod(xxhash64(element), slices) AS slice", "side", "id", "element AS bridge", "value"
+        *_TILE,
+        "pmod(xxhash64(element), slices) AS slice",
+        "side",
+        "id",
+        "element AS bridge",
+        "value",
     )
     schema = "id_1 long, id_2 long, " + ", ".join(f"{name} double" for name in _SUMS)
     summed = (

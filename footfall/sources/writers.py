@@ -50,7 +50,7 @@ def joined_chunks(
     the line only has to put a few chunks one after another.
     """
     ranges = df.repartitionByRange(*line, *order).sortWithinPartitions(*line, *order)
-    placed = ranges.select(*line, F.monotonically_increasing_id().alias("place"), text.alias("text"))
+    placed = ranges.withColumns({"place": F.monotonically_increasing_id(), "text": text})
     in_order = F.sort_array(F.collect_list(F.struct("place", "text"))).text
     chunks = placed.groupBy(*line, F.expr(f"place div {CHUNK_ROWS} AS chunk"))
     return chunks.agg(F.array_join(in_order, separator).alias("text"))

@@ -28,7 +28,7 @@ _COUNTS = ["size_1", "size_2", "common"]
 
 @dataclass(frozen=True)
 class Arrival:
-    """The distinct visits that are ``new`` in a micro-batch, and the ``histories`` of the others."""
+    """The distinct visits that are ``new`` in a micro-batch, and ``histories`` of the others."""
 
     histories: dict[str, History]
     new: DataFrame

@@ -222,15 +222,15 @@ def test_recall_in_tiles_equals_that_of_all_pairs(spark, sets, monkeypatch):
     monkeypatch.setattr(banding_recall, "LISTED_BUCKET", 4)
     sets |= {f"copy{n}": sets[f"s{n % 7}"] for n in range(20)}
     family, codes = random_family()[:8], sorted(set().union(*sets.values()))
-    bands = {
-        name: list(batched((min((a * codes.index(x) + b) % p for x in own) for a, b, p in family), 2))
+    signatures = {
+        name: [min((a * codes.index(element) + b) % p for element in own) for a, b, p in family]
         for name, own in sets.items()
     }
     pairs, caught = Counter(), Counter()
     for a, b in links_of(sets, 1):
         tenth = 10 * len(sets[a] & sets[b]) // len(sets[a] | sets[b])
         pairs[tenth] += 1
-        caught[tenth] += any(map(eq, bands[a], bands[b]))
+        caught[tenth] += any(map(eq, batched(signatures[a], 2), batched(signatures[b], 2)))
     expected = [(tenth, n, caught[tenth], caught[tenth] / n) for tenth, n in pairs.items()]
     assert_same_rows(banding_recall.recall_by_tenth(members_of(spark, sets), family), expected)
 

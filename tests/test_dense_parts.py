@@ -69,7 +69,7 @@ def test_core_numbers_of_the_rating_table(spark, awkward_tables):
 
 def test_triangles_that_share_only_a_vertex_are_two_communities(spark):
     edges = frame(spark, map(tuple, "ab ac bc bd cd de df ef fg".split()), "src string, dst string")
-    first = [("a", "b", vertex, 4, n, 1 + (vertex == "d")) for vertex, n in zip("abcd", [1, 2, 2, 1])]
+    first = [("a", "b", user, 4, n, 1 + (user == "d")) for user, n in zip("abcd", [1, 2, 2, 1])]
     second = [("d", "e", vertex, 3, 1, 1 + (vertex == "d")) for vertex in "def"]
     assert_same_rows(triangle_communities(edges).select("name.*", "*").drop("name"), first + second)
 

@@ -116,7 +116,8 @@ def test_weighted_blocks_have_the_scores_of_the_whole_graph(rng, n, n_chords):
         graph = kernels.Adjacency.of(*ends[:, inside])
         own = np.zeros(graph.n, int)
         own[[graph.src, graph.dst]] = weights[:, inside]
-        assert graph.credit(own / 2, own) == pytest.approx(np.array([*exact.values()], float)[inside])
+        scores = np.array([*exact.values()], float)[inside]
+        assert graph.credit(own / 2, own) == pytest.approx(scores)
         for vertex in range(graph.n):
             rest = [edge for edge in zip(graph.src, graph.dst) if vertex not in edge]
             assert len({*brute_force.components(rest, {*range(graph.n)} - {vertex}).values()}) == 1

@@ -180,7 +180,7 @@ def test_distinct_profiles_vote_inside_tiles(spark, tile_sizes, kind):
     assert max(rows_of(tile_sizes[crowds])) <= (2 * crowds.BLOCK_RATINGS,)
 
 
-def test_popular_businesses_are_multiplied_in_slices_of_their_raters(spark, tile_sizes, monkeypatch):
+def test_popular_businesses_are_multiplied_in_slices_of_raters(spark, tile_sizes, monkeypatch):
     monkeypatch.setattr(long_vectors, "SLICE_RATINGS", 20_000)
     rng, n_businesses, n_users = np.random.default_rng(1), 100, 4000
     stars = rng.choice([1, 2.5, 4, 5, np.nan, np.nan], (n_businesses, n_users))
