@@ -17,7 +17,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.llm.columns import whole_text
+from footfall.llm.columns import limit_batches, whole_text
 from footfall.llm.kernels import pair_tiles, phrase_streams
 from footfall.llm.kernels.pair_tiles import COLUMN_BITS, SIDE_BITS
 from footfall.operators.joins import lookup, stored_side, suffixed, union_all
@@ -60,6 +60,7 @@ def frequent_phrases(
     """
     if min_count < 1 or max_words < 1:
         raise ValueError("A phrase needs at least one word and one occurrence.")
+    limit_batches(docs.sparkSession)
     rows = docs.select(
         F.coalesce(F.make_valid_utf8(lang), F.lit(UNDETERMINED)).alias("lang"),
         whole_text(text).cast("binary").alias("text"),

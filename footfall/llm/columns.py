@@ -27,17 +27,23 @@ def fingerprint(text: Column | str) -> Column:
     return F.substring(F.unhex(F.sha2(F.coalesce(text, F.lit("")), 256)), 1, 16)
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Have Python get 4 MB of rows at a time, unless the session has chosen a size itself.
+
+    Spark's own batches suit short rows. Both the JVM and Python hold several copies of a batch
+    outside the heap, and the size can be set only for a whole session.
+    """
+    spark.conf.set(_BATCH_SETTING, spark.conf.get(_BATCH_SETTING, "4m"))
+
+
 def map_texts(make_kernel: Callable[[], Callable], result: str, *texts: Column | str) -> Column:
     """Apply a kernel to text columns, a bounded chunk of rows at a time.
 
     Each task makes one kernel. It takes a list of strings per column, and returns a list or
-    an Arrow array with one value of the SQL type ``result`` per row.
-
-    Spark's own batches suit short rows. Unless the session has chosen a size for them, it is set
-    to 4 MB, since both the JVM and Python hold several copies of a batch outside the heap.
+    an Arrow array with one value of the SQL type ``result`` per row. This calls
+    :func:`limit_batches` for the active session.
     """
-    settings = SparkSession.active().conf
-    settings.set(_BATCH_SETTING, settings.get(_BATCH_SETTING, "4m"))
+    limit_batches(SparkSession.active())
     arrow_type = to_arrow_type(DataType.fromDDL(result))
 
     def apply_kernel(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

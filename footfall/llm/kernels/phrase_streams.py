@@ -28,25 +28,36 @@ _FOLD = bytes.maketrans(b",;:!?\n\v\f\r", b".........").lower()
 def word_blocks(batches: Batches) -> Batches:
     """From ``lang, text``: each block's ``terms``, with their counts, and their slots."""
     for rows in regrouped(batches, "text", BLOCK_BYTES):
-        texts = rows["text"].to_numpy()
-        spaced = [b". %b ." % text.translate(_FOLD).replace(b".", b" . ") for text in texts]
-        tokens = pc.ascii_split_whitespace(pa.array(spaced, pa.large_string()))
-        words = tokens.flatten().dictionary_encode()
-        langs = rows["lang"].combine_chunks().dictionary_encode()
-        n_langs, word = len(langs.dictionary), words.indices.to_numpy().astype(np.int64)
-        lang = np.repeat(langs.indices.to_numpy(), tokens.value_lengths().to_numpy())
-        # The first token is a full stop, so that is word 0 and takes slot 0.
-        slots, terms = pd.factorize(np.where(word > 0, word * n_langs + lang, 0))
-        described = pa.StructArray.from_arrays(
-            [
-                langs.dictionary.take(terms[1:] % n_langs),
-                words.dictionary.take(terms[1:] // n_langs).cast(langs.dictionary.type),
-                np.bincount(slots)[1:],
-            ],
-            ["lang", "word", "count"],
-        )
-        listed = pa.ListArray.from_arrays([0, len(described)], described)
-        yield pa.record_batch([listed, [pack_ids(slots)]], ["terms", "ids"])
+        yield _word_block(rows)
+        # Arrow would keep the room that the words took for as long as the worker lives.
+        pa.default_memory_pool().release_unused()
+
+
+def _word_block(rows: pa.Table) -> pa.RecordBatch:
+    words, lengths = _encoded_words(rows["text"])
+    langs = rows["lang"].combine_chunks().dictionary_encode()
+    n_langs, keys = len(langs.dictionary), words.indices.to_numpy().astype(np.int64)
+    # The first token is a full stop, so that is word 0 in every language and takes slot 0.
+    keys *= n_langs
+    keys += np.repeat(langs.indices.to_numpy(), lengths) * (keys > 0)
+    slots, terms = pd.factorize(keys, size_hint=len(words.dictionary))
+    described = pa.StructArray.from_arrays(
+        [
+            langs.dictionary.take(terms[1:] % n_langs),
+            words.dictionary.take(terms[1:] // n_langs).cast(langs.dictionary.type),
+            np.bincount(slots)[1:],
+        ],
+        ["lang", "word", "count"],
+    )
+    listed = pa.ListArray.from_arrays([0, len(described)], described)
+    return pa.record_batch([listed, [pack_ids(slots)]], ["terms", "ids"])
+
+
+def _encoded_words(texts: pa.ChunkedArray) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """All words, with full stops around every piece, and how many of both each text has."""
+    spaced = (b". %b ." % text.as_py().translate(_FOLD).replace(b".", b" . ") for text in texts)
+    tokens = pc.ascii_split_whitespace(pa.array(spaced, pa.large_string()))
+    return tokens.flatten().dictionary_encode(), tokens.value_lengths().to_numpy()
 
 
 def keyed_by_words(block: pa.RecordBatch) -> tuple[dict, np.ndarray]:
