@@ -140,11 +140,15 @@ def _sizes(text: str, pairs: Sequence[tuple[bytes, bytes]]) -> Column:
 
 
 def _evidence(sizes: Column) -> tuple[Column, Column]:
-    """How much a text counts, and that times the advantage per byte of the good dictionary."""
+    """How much a text counts, and that times the advantage per byte of the good dictionary.
+
+    A text that shrinks to under half its size repeats itself, and counts as that much longer.
+    """
     weight = sizes.plain / (sizes.plain + _HALF_EVIDENCE)
     difference = sizes.bad - sizes.good
     beyond_chance = F.sign(difference) * F.greatest(F.abs(difference) - _CHANCE_BYTES, F.lit(0))
-    return weight, weight * F.tanh(beyond_chance / F.greatest(sizes.plain, F.lit(1)) / _SATURATION)
+    length = F.greatest(sizes.plain, F.try_divide(sizes.plain**2, sizes.good + sizes.bad), F.lit(1))
+    return weight, weight * F.tanh(beyond_chance / length / _SATURATION)
 
 
 def _slopes(evidence: np.ndarray, good: np.ndarray) -> list[float]:

@@ -64,7 +64,8 @@ def test_scores_follow_from_the_compressed_sizes(spark, model):
         good, bad = (size(data, dictionary) for dictionary in model.dictionaries)
         clear = math.copysign(max(abs(bad - good) - 6, 0), bad - good)
         difference = clear if min(good, bad) < size(data, None) else 0
-        shift = per_weight + per_difference * math.tanh(10 * difference / len(data))
+        per_byte = difference / len(data) * min((good + bad) / len(data), 1)
+        shift = per_weight + per_difference * math.tanh(10 * per_byte)
         return 1 / (1 + math.exp(-prior - shift * len(data) / (len(data) + 128)))
 
     texts = ["é", prose("a", 4), prose("b", 900), junk("c", 7), prose("d", 300) + junk("e", 200)]
