@@ -4,6 +4,9 @@ Such elements make nearly all matches of a dense collection. Sets with equal cor
 and the groups are compared in tiles, as exact bitsets. A tile hands back only what is asked of it:
 a spanning forest, a count for each group, each group's best partners, or a histogram. Pairs that
 also share a rarer element are few, and still come from the overlap join.
+
+A forest needs few of the tiles. Neighbouring blocks already connect most of a dense collection,
+and what is connected need not be compared again (Sutton, Ben-Nun and Barak, 2018).
 """
 
 from collections.abc import Callable, Sequence
@@ -34,6 +37,11 @@ _CORE_ELEMENTS = 48
 
 _EVERYONE = -1
 
+# The blocks that a block meets: those beside it in a ring, or all that may hold a new partner.
+_RING_BLOCKS = 3
+_BESIDE = "array_distinct(transform(sequence(-1, 1), step -> pmod(block + step, open_blocks)))"
+_ALL_OPEN = "sequence(0, open_blocks - 1 + if(block < open_blocks, main_blocks, 0))"
+
 
 @dataclass(frozen=True)
 class Cores:
@@ -83,13 +91,27 @@ class Cores:
             pairs = lookup(pairs, self.long, {side: "id"}, "anti")
         return pairs.union(self.index.pairs(self.threshold, involving=self.long))
 
-    def spanning_pairs(self, bounds: Sequence[int]) -> DataFrame:
+    def spanning_pairs(
+        self, bounds: Sequence[int], components_of: Callable[[DataFrame], DataFrame]
+    ) -> DataFrame:
         """``threshold, id_1, id_2``: a few links that connect all that matches by cores connect.
 
         Each of the ``bounds`` on the common elements, none below the own, gives one graph.
+        ``components_of`` turns links ``src, dst`` into ``vertex, component``.
         """
         kernel = partial(bitsets.spanning_forests, bounds=bounds, jaccard=self.threshold.jaccard)
-        forests = materialize(self._reduce(kernel, "0 AS threshold", "id AS id_1", "id AS id_2"))
+
+        def forests_in(tiles: DataFrame) -> DataFrame:
+            return materialize(_reduce(tiles, kernel, "0 AS threshold", "id AS id_1", "id AS id_2"))
+
+        gathered, most_blocks = self._gathered
+        forests = forests_in(_tiled(gathered, _BESIDE))
+        if most_blocks > _RING_BLOCKS:
+            # What the strictest bound connects is connected under all of them.
+            strictest = forests.where(f"threshold = {max(bounds)}").drop("threshold")
+            known = components_of(strictest.toDF("src", "dst")).select("vertex", "component")
+            gathered, _ = self._gather(lookup(self._groups, known, {"id": "vertex"}, "left"))
+            forests = forests.union(forests_in(_tiled(gathered, _ALL_OPEN)))
         # The sets of a group are connected if the group matches itself, or any other.
         each = F.explode(F.lit(list(bounds))).alias("threshold")
         alike = replace(self.threshold, common="threshold").met_by("size(core)", "size", "size")
@@ -101,7 +123,7 @@ class Cores:
     def degrees(self, bounds: Sequence[int]) -> DataFrame:
         """``threshold, id, degree``: with how many other cores each shares that many elements."""
         kernel = partial(bitsets.partner_counts, bounds=bounds)
-        counts = self._reduce(kernel, "0 AS threshold", "id", "0L AS n")
+        counts = _reduce(self._tiles, kernel, "0 AS threshold", "id", "0L AS n")
         others = counts.groupBy("threshold", "id").agg((F.sum("n") - 1).alias("degree"))
         linked = lookup(self._members, others.where("degree > 0"), {"leader": "id"})
         return linked.select("threshold", "id", "degree")
@@ -121,7 +143,8 @@ class Cores:
         bound = self.threshold.common
         kernel = partial(bitsets.best_partners, bound=bound, by_jaccard=self.by_size)
         sides = (f"{name} AS {name}_{side}" for side in (1, 2) for name in ("id", "size"))
-        groups = self._reduce(kernel, *sides, "quota", "copies", "0L AS common", quota=quota)
+        tiles = self._tiles.withColumn("quota", F.expr(quota))
+        groups = _reduce(tiles, kernel, *sides, "quota", "copies", "0L AS common")
         places = F.expr("explode(sequence(1, least(copies, quota - rank + 1)))")
         numbered = with_position(self._members, ["id"], "place", by=["leader"])
         drawn = lookup(
@@ -139,7 +162,7 @@ class Cores:
         """
         marked = replace(self, sets=lookup(self.sets, described, "id"), by_size=True)
         kernel = partial(bitsets.similarity_counts, bound=self.threshold.common)
-        return marked._reduce(kernel, "0 AS tenth", "0L AS pairs", "0L AS meetings")
+        return _reduce(marked._tiles, kernel, "0 AS tenth", "0L AS pairs", "0L AS meetings")
 
     @property
     def _identity(self) -> list[str]:
@@ -160,37 +183,62 @@ class Cores:
         return materialize(lookup(self.sets, leaders, self._identity).select("id", "leader"))
 
     @cached_property
+    def _gathered(self) -> tuple[DataFrame, int]:
+        return self._gather(self._groups.selectExpr("*", "int(NULL) AS component"))
+
+    @property
     def _tiles(self) -> DataFrame:
-        """Each group in all its tiles ``part, anchor, block_1, block_2``.
+        return _tiled(self._gathered[0], _ALL_OPEN)
+
+    def _gather(self, groups: DataFrame) -> tuple[DataFrame, int]:
+        """Each group in a ``block`` of its gatherings ``part, anchor``, and the most open blocks.
 
         Groups gather on each ``anchor`` that may be the first element they share. Where that would
         bring more pairs together than a part has, all of its groups gather just once.
+
+        The largest known ``component`` of a gathering fills its main blocks, which do not meet
+        each other. They are numbered after the open blocks, which hold all other groups.
         """
         rest = "(size(core) - place)"
         anchors = f"filter(core, (_, place) -> {self.threshold.met_by(rest, 'size', rest)})"
-        entries = self._groups.selectExpr(
+        entries = groups.selectExpr(
             "*", f"posexplode(array_prepend({anchors}, {_EVERYONE}L)) AS (place, anchor)"
         ).withColumn("place", F.col("place") - 1)
-        gatherings = entries.groupBy("part", "anchor").agg(
-            F.expr(f"pow(count(*), 2) * if(anchor = {_EVERYONE}, -1, 1) AS pairs"),
-            F.expr(f"ceil(sum(size(core) + {_CORE_ELEMENTS}) / {BLOCK_ELEMENTS}) AS blocks"),
+        known = "int(component IS NOT NULL)"
+        largest = f"max(struct(n * {known} AS n, load * {known} AS load, component)) AS main"
+        gatherings = (
+            entries.groupBy("part", "anchor", "component")
+            .agg(F.count("*").alias("n"), F.expr(f"sum(size(core) + {_CORE_ELEMENTS}) AS load"))
+            .groupBy("part", "anchor")
+            .agg(F.sum("n").alias("all_n"), F.sum("load").alias("all_load"), F.expr(largest))
+            .selectExpr(
+                "part",
+                "anchor",
+                "main.component AS main_component",
+                f"ceil(main.load / {BLOCK_ELEMENTS}) AS main_blocks",
+                f"ceil((all_load - main.load) / {BLOCK_ELEMENTS}) AS open_blocks",
+                f"(pow(all_n, 2) - pow(main.n, 2)) * if(anchor = {_EVERYONE}, -1, 1) AS pairs",
+            )
         )
         plans = gatherings.groupBy("part").agg(F.expr("sum(pairs) >= 0 AS once"))
         chosen = lookup(gatherings, plans, "part").where(f"(anchor = {_EVERYONE}) = once")
-        return (
-            lookup(entries, materialize(chosen), ["part", "anchor"])
-            .withColumn("block", F.expr("pmod(xxhash64(id), blocks)"))
-            .withColumn("other", F.expr("explode(sequence(0, blocks - 1))"))
-            .selectExpr(
-                *entries.columns,
-                "block",
-                "least(block, other) AS block_1",
-                "greatest(block, other) AS block_2",
-            )
+        chosen, most_blocks = materialize_measured(
+            chosen.where("open_blocks > 0").drop("pairs", "once"), "coalesce(max(open_blocks), 0)"
         )
+        in_main, in_open = (f"pmod(xxhash64(id), {kind}_blocks)" for kind in ("main", "open"))
+        block = F.expr(f"if(component = main_component, open_blocks + {in_main}, {in_open})")
+        placed = lookup(entries, chosen, ["part", "anchor"]).withColumn("block", block)
+        return placed.drop("component", "main_component"), most_blocks
+
+
+def _tiled(gathered: DataFrame, others: str) -> DataFrame:
+    """Each group in a tile ``part, anchor, block_1, block_2`` for each block in ``others``."""
+    sides = {"block_1": F.least("block", "other"), "block_2": F.greatest("block", "other")}
+    paired = gathered.withColumn("other", F.explode(F.expr(others)))
+    return paired.withColumns(sides).drop("other", "open_blocks", "main_blocks")
+
 
-    def _reduce(self, kernel: Callable, *columns: str, **added: str) -> DataFrame:
-        """Run a kernel on each tile. ``columns`` are SQL with the names and types of its output."""
-        rows = self._tiles.withColumns({name: F.expr(sql) for name, sql in added.items()})
-        tile = ["part", "anchor", "block_1", "block_2"]
-        return in_tiles(rows, tile, kernel, rows.selectExpr(*columns).schema)
+def _reduce(tiles: DataFrame, kernel: Callable, *columns: str) -> DataFrame:
+    """Run a kernel on each tile. ``columns`` are SQL with the names and types of its output."""
+    tile = ["part", "anchor", "block_1", "block_2"]
+    return in_tiles(tiles, tile, kernel, tiles.selectExpr(*columns).schema)

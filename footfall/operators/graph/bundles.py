@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.operators.cores import Cores
+from footfall.operators.graph.components import connected_components
 from footfall.operators.graph.structure import arcs, describe_ends
 from footfall.operators.overlap import SetIndex, Threshold
 from footfall.operators.sets import describe_pairs
@@ -61,4 +62,4 @@ class BundledGraph:
         """``threshold, src, dst``: enough links to give the components of the whole graph."""
         if not self.cores:
             return self.edges
-        return self.edges.union(self.cores.spanning_pairs(self.thresholds))
+        return self.edges.union(self.cores.spanning_pairs(self.thresholds, connected_components))

@@ -66,7 +66,7 @@ def linked_groups(members: DataFrame, threshold: Threshold) -> DataFrame:
     """
     classes, leaders = SetIndex.of(members).without_copies()
     if cores := Cores.of(leaders, threshold):
-        forest = cores.spanning_pairs([threshold.common]).drop("threshold")
+        forest = cores.spanning_pairs([threshold.common], connected_components).drop("threshold")
         pairs = cores.listed_pairs().select("id_1", "id_2").union(forest)
     else:
         pairs = leaders.pairs(threshold).select("id_1", "id_2")

@@ -169,6 +169,39 @@ def test_reachability_is_answered_from_the_forests(spark, crowded_towns):
     assert_same_rows(plans.pair_reachability(spark, crowded_towns), expected)
 
 
+def members_from_bits(spark, bits: np.ndarray):
+    ids, elements = np.nonzero(bits[:, None] >> np.arange(48) & 1)
+    return frame(spark, zip(ids.tolist(), elements.tolist()), "id bigint, element bigint")
+
+
+def test_connected_blocks_are_not_compared_again(spark, monkeypatch):
+    monkeypatch.setattr(cores, "BLOCK_ELEMENTS", 6000)
+    n, in_tiles, tiled_rows = 10_000, cores.in_tiles, []
+
+    def recording(rows, *arguments):
+        tiled_rows.append(rows.count())
+        return in_tiles(rows, *arguments)
+
+    monkeypatch.setattr(cores, "in_tiles", recording)
+    groups = linked_groups(members_from_bits(spark, varied_cores(n)), Threshold(common=3))
+    assert_same_rows(groups.groupBy("component").count(), [(0, 9 * n // 10), (9, n // 10)])
+    # There are a hundred blocks, and all their tiles would hold each core a hundred times.
+    assert 0 < sum(tiled_rows) <= 3 * n
+
+
+def test_a_single_link_between_two_dense_parts_is_found(spark, monkeypatch):
+    monkeypatch.setattr(cores, "BLOCK_ELEMENTS", 6000)
+    # Everyone has 3 of a town's first 4 businesses, and 2 of its other 20.
+    rng, n = random.Random(3), 6000
+    homes = [[*rng.sample(range(4), 3), *rng.sample(range(4, 24), 2)] for _ in range(n)]
+    baskets = [[k + 24 * (number % 2) for k in home] for number, home in enumerate(homes)]
+    # The last user shares three businesses with just one user of each town.
+    baskets += [[0, 1, 2, 4, 5, 6], [24, 25, 26, 28, 29, 30], [4, 5, 6, 28, 29, 30]]
+    bits = np.array([sum(1 << k for k in basket) for basket in baskets])
+    groups = linked_groups(members_from_bits(spark, bits), Threshold(common=3))
+    assert_same_rows(groups.groupBy("component").count(), [(0, n + 3)])
+
+
 def summary_by_search(bits: np.ndarray, threshold: int) -> tuple:
     """One row of the summary, but for its modularity, by visiting every user's links in turn."""
     unseen, degrees, sizes = np.ones(len(bits), bool), [], []
