@@ -1,9 +1,12 @@
-"""Rating files split by state, published so that a rerun replaces them in one step.
+"""Rating files split by state, published so that a rerun replaces them.
 
-Every run writes a new numbered edition, ``edition-*/state=XK/*.csv``, and the latest
-finished edition is the export. Earlier ones are kept as ``_edition-*``, which Spark's and
-Hadoop's readers skip, so a recursive read gives the current rows only. A run that fails leaves
-the earlier export in force.
+Every run writes a new numbered edition under a name that Spark's and Hadoop's readers skip. Once
+that is complete, the earlier one is hidden as ``_edition-*``, and only then does the new one
+appear as ``edition-*/state=XK/*.csv``. So a recursive read never finds two editions or part of
+one, wherever the file system renames a folder in one step.
+
+A run that fails leaves the earlier export in force. If it stops between the two renames, only
+:func:`current_edition` finds that export until the next run.
 """
 
 import uuid
@@ -18,14 +21,18 @@ _PREFIX = "edition-"
 
 def write_state_ratings(ratings: DataFrame, path: str) -> None:
     """Publish ``state, user_id, business_id, stars`` as the next edition under ``path``."""
-    editions = _editions(ratings.sparkSession, path)
-    number = int(editions[-1].split("-")[1]) + 1 if editions else 1
+    spark = ratings.sparkSession
+    editions = _editions(spark, path)
+    number = _number(editions[-1]) + 1 if editions else 1
+    name = f"{_PREFIX}{number:06d}-{uuid.uuid4().hex[:8]}"
+    draft = f"{path}/_draft-{name}"
     # Rebalancing gives a small state one file and spreads a large one over many tasks.
     table = ratings.select("user_id", "business_id", "stars", "state").hint("rebalance", "state")
-    folder = f"{path}/{_PREFIX}{number:06d}-{uuid.uuid4().hex[:8]}"
-    table.write.partitionBy("state").options(**UNQUOTED_CSV).csv(folder)
+    table.write.partitionBy("state").options(**UNQUOTED_CSV).csv(draft)
     for earlier in editions:
-        rename(ratings.sparkSession, f"{path}/{earlier}", f"{path}/_{earlier}")
+        if earlier.startswith(_PREFIX):
+            rename(spark, f"{path}/{earlier}", f"{path}/_{earlier}")
+    rename(spark, draft, f"{path}/{name}")
 
 
 def current_edition(spark: SparkSession, path: str) -> str:
@@ -44,4 +51,10 @@ def read_state_ratings(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _editions(spark: SparkSession, path: str) -> list[str]:
-    return [name for name in finished_folders(spark, path) if name.startswith(_PREFIX)]
+    """The editions that were published, hidden since or not, from the first to the latest."""
+    names = finished_folders(spark, path)
+    return sorted((name for name in names if name.lstrip("_").startswith(_PREFIX)), key=_number)
+
+
+def _number(edition: str) -> int:
+    return int(edition.split("-")[1])

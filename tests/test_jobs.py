@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from footfall.cli import main
 from footfall.functions.layouts import plain_number
 from footfall.jobs.ingest import rating_table
-from footfall.sources import writers
+from footfall.sources import state_export, writers
 from footfall.sources.raw_lines import LINE_COLUMNS
 from footfall.sources.readers import read_ratings
 from footfall.sources.reports import write_communities, write_itemset_report
@@ -142,6 +142,33 @@ def test_a_rerun_replaces_the_export(spark, work):
     assert (work.out / "notes.txt").read_text() == "mine"
 
 
+@pytest.mark.parametrize("renames_done", [0, 1])
+def test_an_export_that_stops_never_shows_two_editions(spark, tmp_path, monkeypatch, renames_done):
+    def export(stars: float) -> None:
+        schema = "state string, user_id string, business_id string, stars double"
+        state_export.write_state_ratings(frame(spark, [("NV", "u", "b", stars)], schema), out)
+
+    def visible() -> list[tuple]:
+        reader = spark.read.schema("user_id string, business_id string, stars double")
+        return rows_of(reader.csv(out, header=True, recursiveFileLookup=True))
+
+    def rename_until_stopped(*arguments) -> None:
+        if not allowed:
+            raise OSError("stopped")
+        allowed.pop()(*arguments)
+
+    out, allowed = str(tmp_path), [state_export.rename] * renames_done
+    export(1.0)
+    with monkeypatch.context() as patched, pytest.raises(OSError, match="stopped"):
+        patched.setattr(state_export, "rename", rename_until_stopped)
+        export(2.0)
+    assert visible() == ([] if renames_done else [("u", "b", 1.0)])
+    assert_same_rows(read_state_ratings(spark, out), [("NV", "u", "b", 1.0)])
+    export(3.0)
+    assert visible() == [("u", "b", 3.0)]
+    assert_same_rows(read_state_ratings(spark, out), [("NV", "u", "b", 3.0)])
+
+
 def test_upserting_a_batch_twice_leaves_the_same_ratings(spark, work):
     work.run("upsert-ratings", work.csv("old.csv", "a,x,5 a,x,4 a,y,3"), work.out)
     for _ in range(2):
