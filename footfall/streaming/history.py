@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.operators.joins import lookup
-from footfall.sources.committed import AppendTable
+from footfall.sources.committed import AppendTable, KeyedTable
 from footfall.sources.files import matching_paths
 
 # A commit is split by further bits of its keys' hashes until its parts average at most this size.
@@ -25,14 +25,16 @@ class History(AppendTable):
 
     def having(self, keys: DataFrame, before: int | None = None) -> DataFrame:
         """The rows whose key is in the stored table ``keys``; only their parts are read."""
+        return self._versions_of(keys, before).drop("_version")
+
+    def _versions_of(self, keys: DataFrame, before: int | None) -> DataFrame:
         parts = [part for folder in self.folders(before) for part in self._parts(folder)]
         if bits := {number.bit_length() - 1 for number, _ in parts} - {0}:
             numbers = F.array(*map(self._part, bits))
             # There are no more of these numbers than the table can have parts.
             touched = {row[0] for row in keys.select(F.explode(numbers)).distinct().collect()}
             parts = [(number, path) for number, path in parts if number == 1 or number in touched]
-        rows = self._scan([path for _, path in parts]).drop("_version")
-        return lookup(rows, keys, self.key, "left_semi")
+        return lookup(self._scan([path for _, path in parts]), keys, self.key, "left_semi")
 
     def _part(self, bits: int) -> Column:
         """The low ``bits`` of the key's hash behind a leading one, which tells their number."""
@@ -50,3 +52,13 @@ class History(AppendTable):
         # Rebalancing gives a part one file, and spreads that of a hot key over many tasks.
         parts = rows.withColumn("part", self._part(bits)).hint("rebalance", "part")
         parts.sortWithinPartitions("part", self.key).write.partitionBy("part").parquet(folder)
+
+
+@dataclass(frozen=True)
+class KeyedHistory(KeyedTable, History):
+    """A table with one current row for its ``keys``, partitioned by ``key``, one of those."""
+
+    def having(self, keys: DataFrame, before: int | None = None) -> DataFrame:
+        """The current rows with one of these keys; no others are reconciled."""
+        current = self._merge(self._versions_of(keys, before))
+        return current.where("NOT _deleted").drop("_version", "_deleted")

@@ -19,11 +19,12 @@ from footfall.operators.sets import describe_pairs
 from footfall.scratch import materialize
 from footfall.sources.committed import KeyedTable
 from footfall.sources.tables import SCHEMAS
-from footfall.streaming.history import History
+from footfall.streaming.history import History, KeyedHistory
 from footfall.streaming.job import StreamJob
 
 _VISIT = ["user_id", "business_id"]
 _COUNTS = ["size_1", "size_2", "common"]
+_MIRRORED = ["id_2", "id_1", "size_2", "size_1", "common"]
 
 
 @dataclass(frozen=True)
@@ -72,8 +73,7 @@ class VisitStream(StreamJob):
         return stream.select(*_VISIT).dropna()
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        if any(history.next_version() < version for history in self._histories.values()):
-            raise RuntimeError(f"{self.folder} lacks earlier visits; start anew in another folder.")
+        self._require_commits(version, *self._histories.values())
         known = self._histories["user_id"].having(batch.select("user_id"), before=version)
         # An anti-join with all known visits would shuffle them; picking the repeats need not.
         repeats = known.join(batch, _VISIT, "left_semi")
@@ -86,6 +86,10 @@ class VisitStream(StreamJob):
     def update(self, arrival: Arrival) -> None:
         """Commit the changes that the new visits bring."""
 
+    def _require_commits(self, before: int, *tables: History) -> None:
+        if any(table.next_version() < before for table in tables):
+            raise RuntimeError(f"{self.folder} lacks earlier visits; start anew in another folder.")
+
 
 class UserGraphStream(VisitStream):
     """Links between users who share at least ``threshold`` businesses."""
@@ -110,36 +114,36 @@ class SimilarBusinessesStream(VisitStream):
 
     Each pair is stored with both sizes and its overlap. A visit by someone who does not know the
     other business only raises a size, so the pair is rescored, or dropped, without a search.
+    It is stored under each of its two businesses, so a batch reads only the pairs that it touches.
     """
 
     def __init__(self, spark: SparkSession, folder: str, threshold: float = 0.5):
         super().__init__(spark, folder)
         self._threshold = Threshold(jaccard=threshold)
         schema = "id_1 string, id_2 string, size_1 bigint, size_2 bigint, common bigint"
-        self._pairs = KeyedTable(spark, f"{folder}/pairs", schema, ["id_1", "id_2"])
+        path = f"{folder}/pairs_by_business"
+        self._pairs = KeyedHistory(spark, path, schema, key="id_1", keys=["id_1", "id_2"])
 
     def update(self, arrival: Arrival) -> None:
+        self._require_commits(arrival.version, self._pairs)
         gaining = arrival.gaining_pairs("business_id", "user_id", self._threshold)
         # Counts only grow, so of a pair that is in both tables the higher ones are current.
         both = gaining.unionByName(self._resized(arrival)).groupBy(self._pairs.keys)
-        changed = materialize(both.agg(*(F.max(name).alias(name) for name in _COUNTS)))
+        changed = _both_ways(materialize(both.agg(*(F.max(name).alias(name) for name in _COUNTS))))
         similar = F.expr(self._threshold.met_by("common"))
         self._pairs.commit(arrival.version, changed.where(similar), deletes=changed.where(~similar))
 
     def result(self) -> DataFrame:
-        return self._pairs.read().selectExpr(
-            "id_1 AS business_id_1", "id_2 AS business_id_2", f"{JACCARD} AS similarity"
-        )
+        names = "id_1 AS business_id_1", "id_2 AS business_id_2", f"{JACCARD} AS similarity"
+        return self._pairs.read().where("id_1 < id_2").selectExpr(*names)
 
     def _resized(self, arrival: Arrival) -> DataFrame:
         """The stored pairs of the businesses with new visitors, those being added to the sizes."""
-        gains = arrival.new.groupBy(F.col("business_id").alias("id")).count()
+        gains = materialize(arrival.new.groupBy(F.col("business_id").alias("id")).count())
+        stored = self._pairs.having(gains.selectExpr("id AS id_1"), before=arrival.version)
+        pairs = describe_pairs(_both_ways(stored).where("id_1 < id_2"), gains, "left")
         sizes = (f"size_{side} + coalesce(count_{side}, 0) AS size_{side}" for side in (1, 2))
-        return (
-            describe_pairs(self._pairs.read(before=arrival.version), gains, "left")
-            .where("count_1 > 0 OR count_2 > 0")
-            .selectExpr(*self._pairs.keys, *sizes, "common")
-        )
+        return pairs.selectExpr(*self._pairs.keys, *sizes, "common")
 
 
 class WatchedSetStream(VisitStream):
@@ -167,3 +171,8 @@ class WatchedSetStream(VisitStream):
 
     def result(self) -> DataFrame:
         return self._supports.read()
+
+
+def _both_ways(pairs: DataFrame) -> DataFrame:
+    """Each of ``id_1, id_2, size_1, size_2, common`` as it is, and with its sides swapped."""
+    return pairs.select(F.stack(F.lit(2), *pairs.columns, *_MIRRORED).alias(*pairs.columns))

@@ -1,8 +1,10 @@
 """Streams give the batch result, whatever the batching and wherever they are stopped."""
 
 import json
+import random
 from datetime import date
 from functools import partial
+from itertools import product
 
 import pyarrow.parquet as pq
 import pytest
@@ -131,6 +133,37 @@ def test_a_small_batch_reads_a_small_part_of_the_history(
     assert 0 < work.read < n_visits / 5
 
 
+def test_a_small_batch_reads_a_small_part_of_the_similar_pairs(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(history, "PART_ROWS", 1000)
+    stream, n_pairs = SimilarBusinessesStream(spark, str(tmp_path)), 60_000
+    twins = "concat('u', id div 2) AS user_id", "concat('b', id div 2, '-', id % 2) AS business_id"
+    stream.apply(materialize(spark.range(2 * n_pairs).selectExpr(*twins)), 0)
+    visits = [("x", "b1-0"), ("y", "b2-1"), ("v", "b3-0"), ("w", "b3-1")]
+    with measured_work(spark) as work:
+        stream.apply(frame(spark, visits, "interactions"), 1)
+    expected = [("b1-0", "b1-1", 0.5), ("b2-0", "b2-1", 0.5)]
+    assert_same_rows(stream.result().where("similarity < 1"), expected)
+    assert stream.result().count() == n_pairs - 1
+    assert 0 < work.read < n_pairs and work.shuffled < n_pairs / 20
+
+
+def test_a_keyed_history_finds_the_current_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(history, "PART_ROWS", 10)
+    monkeypatch.setattr(committed, "FOLD", 2)
+    schema, rng, states = "key bigint, other bigint, value bigint", random.Random(4), [{}]
+    table = history.KeyedHistory(spark, str(tmp_path), schema, "key", ["key", "other"])
+    for version, size in enumerate([40, 6, 25]):
+        drawn = rng.sample(list(product(range(12), range(4))), size)
+        written, deleted = dict.fromkeys(drawn[size // 3 :], version), drawn[: size // 3]
+        rows = frame(spark, [(*pair, version) for pair in written], schema)
+        table.commit(version, rows, deletes=frame(spark, deleted, "key bigint, other bigint"))
+        states.append({pair: n for pair, n in states[-1].items() if pair not in deleted} | written)
+    keys = frame(spark, [(key,) for key in range(0, 15, 2)], "key bigint")
+    for before, state in enumerate(states):
+        wanted = [(key, other, n) for (key, other), n in state.items() if key % 2 == 0]
+        assert_same_rows(table.having(keys, before), wanted)
+
+
 def test_a_history_finds_its_rows_in_commits_of_any_size(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(history, "PART_ROWS", 20)
     monkeypatch.setattr(committed, "FOLD", 2)
