@@ -1,24 +1,30 @@
 """Communities that may overlap, by the percolation of triangles (Palla et al., 2005).
 
 Each edge points from its end of lower degree to the other. A vertex then has at most
-``sqrt(2 m)`` edges onward, however large a hub it is, and every triangle is found once, at the
-edge whose ends both lead on to its third vertex. Triangles are neither shuffled nor stored: the
-task that finds them reduces them to a count per edge and to a spanning forest of the edges.
+``sqrt(2 m)`` edges onward, however large a hub it is, and every triangle starts at one vertex.
+
+Vertices with similar edges onward form batches of bounded size, and a batch fetches the list of
+each of its heads once. Bitsets then close up to a batch's worth of triangles per edge. No row is
+made for a triangle: the task hands back counts per edge, and a spanning forest of the edges.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from footfall import kernels
+from footfall.kernels import spokes
 from footfall.operators.graph.components import connected_components
-from footfall.operators.graph.structure import arcs, degrees, describe_ends
+from footfall.operators.graph.structure import degrees, describe_ends
 from footfall.operators.joins import lookup, task_count
+from footfall.operators.ranking import running_totals
+from footfall.operators.shipping import ship_with_tasks
 from footfall.scratch import materialize
 
-# In the two sorted lists of edges onward, neighbouring entries with one head close a triangle.
-_CLOSING = """
-    transform(merged, (one, at) ->
-        if(get(merged, at + 1).dst = one.dst, array(one.edge, merged[at + 1].edge), array()))
-"""
+ship_with_tasks(kernels)
+
+# A batch has at most this many vertices, and this many edges besides those of its first vertex.
+BATCH_VERTICES = 512
+BATCH_EDGES = 1 << 19
 
 
 def triangle_communities(edges: DataFrame) -> DataFrame:
@@ -28,17 +34,17 @@ def triangle_communities(edges: DataFrame) -> DataFrame:
     ``vertex``; the community's ``size``; the ``n_triangles`` of it that hold the vertex; and the
     vertex's ``n_communities``. A vertex in no triangle has no row.
     """
-    edges = materialize(edges.select("src", "dst", F.monotonically_increasing_id().alias("edge")))
-    sides = _other_sides(edges)
-    communities = connected_components(sides.toDF("src", "dst")).toDF("edge", "community", "n")
-    # In the rows of a triangle, its first edge stands twice and each other edge once.
-    supports = sides.selectExpr("stack(2, edge, 1, other, 2) AS (edge, halves)").groupBy("edge")
-    supports = supports.agg(F.sum("halves").alias("halves"))
-    placed = edges.join(supports, "edge").join(communities, "edge")
+    edges = _pointed(materialize(edges.select("src", "dst")))
+    closed = materialize(_closed_edges(_batched_lists(edges)))
+    communities = connected_components(closed.selectExpr("edge AS src", "joined AS dst"))
+    counts = closed.groupBy("edge").agg(*(F.sum(end).alias(end) for end in ("at_tail", "at_head")))
+    ends = "stack(2, src, if(upward, at_tail, at_head), dst, if(upward, at_head, at_tail))"
     members = materialize(
-        arcs(placed, "community", "halves", "struct(src, dst) AS link")
+        edges.join(counts, "edge")
+        .join(communities.selectExpr("vertex AS edge", "component AS community"), "edge")
+        .selectExpr("community", "struct(src, dst) AS link", f"{ends} AS (vertex, n)")
         .groupBy("community", "vertex")
-        .agg(F.expr("sum(halves) div 4 AS n_triangles"), F.min("link").alias("link"))
+        .agg(F.sum("n").alias("n_triangles"), F.min("link").alias("link"))
     )
     named = members.groupBy("community").agg(F.min("link"), F.count("*"))
     named = named.toDF("community", "name", "size")
@@ -48,18 +54,41 @@ def triangle_communities(edges: DataFrame) -> DataFrame:
     )
 
 
-def _other_sides(edges: DataFrame) -> DataFrame:
-    """``edge, other``: each triangle's first edge, once with each of its other two."""
-    upward = "degree_src <= degree_dst"
-    pointed = materialize(
-        describe_ends(edges, degrees(edges)).selectExpr(
-            "edge", f"if({upward}, src, dst) AS src", f"if({upward}, dst, src) AS dst"
+def _pointed(edges: DataFrame) -> DataFrame:
+    """Number each ``edge``, its ``tail`` and its ``head``; it is ``upward`` if src is the tail."""
+    vertices = materialize(degrees(edges).withColumn("code", F.monotonically_increasing_id()))
+    return materialize(
+        describe_ends(edges, vertices)
+        .withColumn("upward", F.expr("degree_src <= degree_dst"))
+        .selectExpr(
+            *edges.columns,
+            "upward",
+            "monotonically_increasing_id() AS edge",
+            "if(upward, code_src, code_dst) AS tail",
+            "if(upward, code_dst, code_src) AS head",
         )
     )
-    onward = pointed.groupBy(F.col("src").alias("vertex"))
-    onward = materialize(onward.agg(F.expr("collect_list(struct(dst, edge)) AS onward")))
+
+
+def _batched_lists(edges: DataFrame) -> DataFrame:
+    """``batch, tail, onward``. Lists with the same smallest hash tend to have heads in common."""
+    lists = edges.groupBy("tail").agg(
+        F.expr("collect_list(struct(head, edge)) AS onward"), F.expr("min(xxhash64(head)) AS mark")
+    )
+    load = f"greatest(size(onward), {BATCH_EDGES // BATCH_VERTICES})"
+    loaded = running_totals(lists, ["mark", "tail"], {"load": load})
+    batch = f"(load - 1) div {BATCH_EDGES} AS batch"
+    return materialize(loaded.selectExpr(batch, "tail", "onward"))
+
+
+def _closed_edges(lists: DataFrame) -> DataFrame:
+    """Stream the lists of its heads past each batch; see :func:`spokes.closed_edges`."""
+    heads = lists.selectExpr("batch", "explode(onward.head) AS tail").distinct()
+    fetched = lookup(heads, lists.drop("batch"), "tail").selectExpr("*", "2 * batch + 1 AS turn")
+    usual = int(lists.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        describe_ends(pointed.repartition(task_count(pointed), "edge"), onward)
-        .selectExpr("edge", "sort_array(concat(onward_src, onward_dst)) AS merged")
-        .selectExpr("edge", f"explode(flatten({_CLOSING})) AS other")
+        fetched.unionByName(lists.selectExpr("*", "2 * batch AS turn"))
+        .repartition(max(usual, task_count(lists)), "batch")
+        .sortWithinPartitions("turn")
+        .mapInArrow(spokes.closed_edges, spokes.SCHEMA)
     )

@@ -2,15 +2,25 @@ import random
 from collections import Counter, defaultdict
 from itertools import combinations, count, pairwise
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
-from footfall.operators.graph import shells
+from footfall.kernels import spokes
+from footfall.operators.graph import shells, triangles
 from footfall.operators.graph.shells import core_numbers
 from footfall.operators.graph.triangles import triangle_communities
 from footfall.plans import graph, recommend
 from footfall.plans.graph_sql import USER_NEIGHBOURS
 from tests.brute_force import components
-from tests.helpers import assert_same_rows, frame, measured_work, query_tables, rows_of
+from tests.helpers import (
+    assert_same_rows,
+    frame,
+    measured_work,
+    query_tables,
+    rows_of,
+    spark_settings,
+)
 
 pytestmark = pytest.mark.usefixtures("scalable_steps")
 
@@ -87,3 +97,33 @@ def test_the_neighbours_of_a_hub_are_not_paired(spark):
     rims = spark.range(0, n, 2).selectExpr("id", "id + 1")
     result = triangle_communities(spokes.union(rims)).groupBy("size", "n_communities").count()
     assert_same_rows(result, [(3, 1, n), (3, n // 2, n // 2)])
+
+
+@pytest.mark.parametrize(("vertices", "edges"), [(4, 32), (128, 4096)], ids=["small", "wide"])
+def test_batches_of_any_size_close_the_same_triangles(spark, monkeypatch, vertices, edges):
+    monkeypatch.setattr(triangles, "BATCH_VERTICES", vertices)
+    monkeypatch.setattr(triangles, "BATCH_EDGES", edges)
+    monkeypatch.setattr(spokes, "STRIP_RIMS", 16)
+    rng = random.Random(2)
+    # Ten groups from nearly empty to nearly complete, and a few edges between them.
+    links = [
+        (a, b)
+        for a, b in combinations(range(300), 2)
+        if rng.random() < 0.012 + (a % 10 == b % 10) * (a % 10 / 10) ** 2
+    ]
+    with spark_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "23"}):
+        result = triangle_communities(frame(spark, links, "src int, dst int"))
+    assert_same_rows(result.select("name.*", "*").drop("name"), communities_by_listing(links))
+
+
+def test_the_triangles_of_a_dense_graph_get_no_rows(spark):
+    n = 1000
+    upper = np.triu(np.random.default_rng(0).random((n, n)) < 0.9, 1)
+    src, dst = (np.ascontiguousarray(ends) for ends in upper.nonzero())
+    linked = (upper | upper.T).astype(float)
+    corners = ((linked @ linked * linked).sum(axis=1) / 2).astype(int).tolist()
+    with measured_work(spark) as work:
+        result = triangle_communities(spark.createDataFrame(pa.table({"src": src, "dst": dst})))
+    expected = [(src[0], dst[0], vertex, n, own, 1) for vertex, own in enumerate(corners)]
+    assert_same_rows(result.select("name.*", "*").drop("name"), expected)
+    assert sum(corners) / 3 > 100_000_000 and work.shuffled + work.stored < 20 * len(src)
