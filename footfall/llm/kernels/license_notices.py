@@ -8,6 +8,7 @@ import ahocorasick
 import numpy as np
 
 from footfall.llm.kernels.arrays import code_points
+from footfall.llm.kernels.license_phrases import PHRASES
 from footfall.llm.kernels.license_terms import (
     PRECEDENCE,
     family_of,
@@ -17,68 +18,28 @@ from footfall.llm.kernels.license_terms import (
     read_expression,
 )
 
-# What licences are called in prose.
-_NAMES = {
-    "apache license": "Apache",
-    "apache software license": "Apache",
-    "artistic license": "Artistic",
-    "boost software license": "BSL",
-    "bsd license": "BSD",
-    "bsd style license": "BSD",
-    "business source license": "BUSL",
-    "cc by": "CC-BY",
-    "cc by nc": "CC-BY-NC",
-    "cc by nc nd": "CC-BY-NC-ND",
-    "cc by nc sa": "CC-BY-NC-SA",
-    "cc by nd": "CC-BY-ND",
-    "cc by sa": "CC-BY-SA",
-    "cc0": "CC0",
-    "creative commons attribution": "CC-BY",
-    "creative commons attribution noderivatives": "CC-BY-ND",
-    "creative commons attribution noncommercial": "CC-BY-NC",
-    "creative commons attribution noncommercial noderivatives": "CC-BY-NC-ND",
-    "creative commons attribution noncommercial sharealike": "CC-BY-NC-SA",
-    "creative commons attribution sharealike": "CC-BY-SA",
-    "eclipse public license": "EPL",
-    "european union public licence": "EUPL",
-    "gnu affero general public license": "AGPL",
-    "gnu free documentation license": "GFDL",
-    "gnu general public licence": "GPL",
-    "gnu general public license": "GPL",
-    "gnu gpl": "GPL",
-    "gnu lesser general public license": "LGPL",
-    "isc license": "ISC",
-    "mit licence": "MIT",
-    "mit license": "MIT",
-    "mozilla public license": "MPL",
-    "open database license": "ODbL",
-}
-# How the texts of short licences begin.
-_GRANTS = {
-    "permission is hereby granted free of charge": "MIT",
-    "permission to use copy modify and or distribute this software": "ISC",
-    "redistribution and use in source and binary forms": "BSD",
-    "this is free and unencumbered software": "Unlicense",
-}
-_EXCEPTIONS = {
-    "classpath exception": "Classpath-exception",
-    "gcc runtime library exception": "GCC-exception",
-}
-_PHRASES = {
-    "name": _NAMES,
-    "notice": _GRANTS,
-    "exception": _EXCEPTIONS,
-    "reservation": {"all rights reserved": "all-rights-reserved"},
-    "tag": {"spdx license identifier": ""},
-}
 # Words that may stand between "under" or an operator and the name of a licence.
-_FILLERS = set(b"a an at conditions either of option terms the your".split())
+_FILLERS = set(b"a an at conditions either gnu of option terms the your".split())
+# Words that deny a licence, and those that may stand between one of them and "under".
+_NEGATIONS = set("aren’t cannot isn’t longer neither never nor not t".encode().split())
+_VERBS = set(b"available be been distributed licenced licensed offered published released".split())
 
 # Lower-cases A-Z, and turns all other ASCII characters but digits into spaces.
 _FOLD = bytes(byte if byte > 127 or chr(byte).isalnum() else 32 for byte in range(256)).lower()
 _IN_WORD = np.frombuffer(_FOLD, np.uint8) != 32
 _COLON = re.compile(r"[ \t]*+:")
-_VERSION = re.compile(r"(?ai)[ ,(]*+(?:(?:version |v\.? ?)(\d)|(\d)(?=\.\d))(\.\d)?\b")
+_ADDRESS = re.compile(r"(?ai)\W*+https?://[^\s<>()\"]++")
+_VERSION = re.compile(
+    r"(?ai)(?:[/-]|[ ,(]*+)(?:(?:version\W++|v\.? ?)(\d)|(\d)(?=\.\d))(\.\d)?\b"
+)
+# In these a space stands for all that may part two words, such as line breaks and comment marks.
+_PUBLISHER, _OR_LATER = (
+    re.compile(pattern.replace(" ", r"\W++"), re.ASCII | re.IGNORECASE)
+    for pattern in (
+        " as published by the free software foundation (?:either )?",
+        r"\+|(?: of the licen[cs]e)? or (?:at your option )?(?:any |a )?later(?: version)?\b",
+    )
+)
 
 
 class Mention(NamedTuple):
@@ -97,7 +58,7 @@ class LicenseScanner:
 
     def __init__(self) -> None:
         self._automaton = ahocorasick.Automaton()
-        for kind, phrases in _PHRASES.items():
+        for kind, phrases in PHRASES.items():
             for phrase in phrases:
                 self._automaton.add_word(f" {phrase} ", (phrase, kind))
         self._automaton.make_automaton()
@@ -138,27 +99,36 @@ class _StatementReader:
         edges = np.flatnonzero(np.diff(in_word, prepend=False, append=False))
         self._text, self._words, self._starts, self._ends = text, words, edges[::2], edges[1::2]
         self._statements: list[list[str]] = []
+        self._linked: dict[int, str] = {}
         self._read_to = 0
+        self._denying = False
         self.mentions: list[Mention] = []
 
     def read(self, word: int, phrase: str, kind: str) -> None:
         """Take the next phrase. One inside a longer phrase or a tag is only a mention."""
         start, end = int(self._starts[word]), int(self._ends[word + phrase.count(" ")])
+        name, is_new = PHRASES[kind][phrase], start >= self._read_to
         if kind == "tag":
-            if start >= self._read_to and (colon := _COLON.match(self._text, end)):
+            if is_new and (colon := _COLON.match(self._text, end)):
+                self._denying = False
                 self._read_tag(phrase, colon.end())
             return
-        if kind == "name" and self._before(word, _FILLERS)[1] == b"under":
-            kind, name = "notice", _NAMES[phrase]
-        else:
-            name = _PHRASES[kind][phrase]
-        self.mentions.append(Mention(kind, start, end, word, phrase, name.lower()))
-        if start >= self._read_to and kind != "reservation":
-            self._read_prose(word, end, name, is_exception=kind == "exception")
+        if kind == "name":
+            kind = "denial" if self._denying and not is_new else self._kind_of_name(word)
+        self.mentions.append(Mention(kind, start, end, word, phrase, family_of(name)))
+        if kind == "link":
+            self._linked.setdefault(word, self._versioned(name, end)[0])
+        elif is_new and kind != "reservation":
+            self._read_prose(word, end, name, kind)
 
     def expression(self) -> list[str]:
-        """All distinct statements, each of which has to be obeyed."""
-        distinct = dict.fromkeys(map(tuple, self._statements))
+        """All distinct statements, each of which has to be obeyed.
+
+        A link makes a statement only if none of the others names its licence.
+        """
+        named = {family_of(token) for statement in self._statements for token in set(statement)}
+        links = [[name] for name in self._linked.values() if family_of(name) not in named]
+        distinct = dict.fromkeys(map(tuple, self._statements + links))
         tokens = []
         for statement in distinct:
             bracketed = "OR" in statement and len(distinct) > 1
@@ -175,18 +145,47 @@ class _StatementReader:
         tokens = [token for token, _, _ in located]
         self._statements.append(tokens if postfix(tokens) else ["NOASSERTION"])
 
-    def _read_prose(self, word: int, end: int, name: str, is_exception: bool) -> None:
+    def _kind_of_name(self, word: int) -> str:
+        """Whether the text just names a licence, puts itself under it, or denies that it is."""
+        if self._denying and self._joining_word(word) in ("OR", "NOR"):
+            return "denial"
+        place, before = self._before(word, _FILLERS)
+        if before != b"under":
+            return "name"
+        first, opening = self._before(place, _VERBS)
+        if opening not in _NEGATIONS:
+            return "notice"
+        between = self._text[self._ends[first] : self._ends[place]]
+        return "denial" if between.replace(" ", "").isalpha() else "notice"
+
+    def _read_prose(self, word: int, end: int, name: str, kind: str) -> None:
         """Go on with the last statement if just an operator leads here, else open a new one."""
-        if version := _VERSION.match(self._text, end):
-            name, end = f"{name}-{version[1] or version[2]}{version[3] or '.0'}", version.end()
-        place, link = self._before(word, _FILLERS | {b"under"})
-        operator = link.decode().upper()
-        follows = self._statements and place == self._word_from(self._read_to)
-        if follows and operator in PRECEDENCE and (operator == "WITH") == is_exception:
+        name, end = self._versioned(name, end)
+        operator = self._joining_word(word) if self._statements and not self._denying else ""
+        self._denying, is_exception = kind == "denial", kind == "exception"
+        self._read_to = address.end() if (address := _ADDRESS.match(self._text, end)) else end
+        if self._denying:
+            return
+        if operator in PRECEDENCE and (operator == "WITH") == is_exception:
             self._statements[-1] += [operator, name]
         elif not is_exception:
             self._statements.append([name])
-        self._read_to = end
+
+    def _versioned(self, name: str, end: int) -> tuple[str, int]:
+        """The identifier with the version that follows it, a plus for later ones, and its end."""
+        if family_of(name) == name.lower():
+            publisher = _PUBLISHER.match(self._text, end)
+            version = _VERSION.match(self._text, publisher.end() if publisher else end)
+            if not version:
+                return name, end
+            name, end = f"{name}-{version[1] or version[2]}{version[3] or '.0'}", version.end()
+        later = _OR_LATER.match(self._text, end)
+        return (f"{name}+", later.end()) if later else (name, end)
+
+    def _joining_word(self, word: int) -> str:
+        """The one word besides fillers since the last licence, in upper case; else empty."""
+        place, letters = self._before(word, _FILLERS | {b"under"})
+        return letters.decode().upper() if place == self._word_from(self._read_to) else ""
 
     def _before(self, word: int, skipped: set[bytes]) -> tuple[int, bytes]:
         """The number and the letters of the nearest earlier word that is not ``skipped``."""

@@ -1,8 +1,8 @@
 """Find the licences that texts name, and work out what they allow together.
 
-One Aho-Corasick pass over the words of a text finds ``SPDX-License-Identifier`` tags and the
-phrases of notices. Words are runs of digits, letters and characters beyond ASCII, with A-Z in
-either case, so a notice is found across line breaks and comment marks.
+One Aho-Corasick pass over the words of a text finds ``SPDX-License-Identifier`` tags, the phrases
+of notices and the addresses of licences. Words are runs of digits, letters and characters beyond
+ASCII, with A-Z in either case, so a notice is found across line breaks and comment marks.
 
 A tag holds an expression with AND, OR, WITH and brackets, and notices joined by those words make
 one too. A shunting-yard parser evaluates them to the freest ``TERMS`` that a user may choose.
@@ -19,7 +19,15 @@ from footfall.llm.kernels.license_terms import TERMS
 # The names of the four licences that most texts use.
 COMMON_NAMES = ("gnu general public license", "apache license", "cc by", "mit license")
 # How surely each kind of mention says that the text itself has such terms.
-CONFIDENCE = {"tag": 1.0, "notice": 0.9, "reservation": 0.7, "name": 0.6, "exception": 0.3}
+CONFIDENCE = {
+    "tag": 1.0,
+    "notice": 0.9,
+    "link": 0.8,
+    "reservation": 0.7,
+    "name": 0.6,
+    "exception": 0.3,
+    "denial": 0.1,
+}
 
 _MENTION = "kind: string, start: int, end: int, word: long, phrase: string, label: string"
 _FINDING = f"n_words: long, mentions: array<struct<{_MENTION}>>, expression: string, terms: string"
@@ -30,8 +38,10 @@ def with_licenses(docs: DataFrame, text: str = "text", output: str = "license")
 
     - ``n_words``: the length of the text.
     - ``mentions``: spans by start, longest first, with the number of their first ``word`` and the
-      ``label`` of their licence. A ``name`` counts as a ``notice`` behind the word "under".
-    - ``expression``: all statements joined by AND; a malformed tag is ``NOASSERTION``.
+      ``label`` of their licence. A ``name`` counts as a ``notice`` behind the word "under", and as a
+      ``denial``, which states nothing, behind words like "not licensed under".
+    - ``expression``: all statements joined by AND; a malformed tag is ``NOASSERTION``. A ``link``
+      adds its licence unless a statement names it, and a plus allows later versions.
     - ``terms``: its value, or ``reserved`` if the text only reserves its rights.
     - ``score``: the ``CONFIDENCE`` of the surest mention.
 

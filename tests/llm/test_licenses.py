@@ -8,6 +8,7 @@ from hypothesis import strategies as st
 
 from footfall.llm import plans
 from footfall.llm.kernels.license_notices import LicenseScanner
+from footfall.llm.kernels.license_phrases import PHRASES
 from footfall.llm.kernels.license_terms import TERMS, freest_terms, postfix
 from footfall.llm.licenses import COMMON_NAMES, keep_permitted, with_licenses
 from footfall.llm.plans_sql import COMMON_LICENSE_PLACES
@@ -68,6 +69,68 @@ def test_hand_worked_statements(text, expression, terms):
     assert SCANNER([text])[0][2:] == (expression, terms)
 
 
+@pytest.mark.parametrize(
+    "text, expression",
+    [
+        ("Creative Commons Attribution-Non-Commercial 3.0", "CC-BY-NC-3.0"),
+        ("Creative Commons Attribution-Share Alike 3.0 Unported", "CC-BY-SA-3.0"),
+        ("Creative Commons Attribution-NoDerivs-NonCommercial 1.0", "CC-BY-NC-ND-1.0"),
+        ("CC Attribution, Noncommercial, No Derivative Works", "CC-BY-NC-ND"),
+        ("under the Apache Licence, Version 2.0", "Apache-2.0"),
+        ("GPLv2+ or the GNU LGPLv2.1", "GPL-2.0+ OR LGPL-2.1"),
+        ("the GNU GPL v2 or later, or the MIT license", "GPL-2.0+ OR MIT"),
+        ("the MIT license or later another", "MIT"),
+        (
+            "# under the terms of the GNU General Public License as published by\n"
+            "# the Free Software Foundation; either version 2 of the License, or\n"
+            "# (at your option) any later version, with the Classpath exception.",
+            "GPL-2.0+ WITH Classpath-exception",
+        ),
+    ],
+)
+def test_spellings_and_versions(text, expression):
+    assert SCANNER([text])[0][2] == expression
+
+
+@pytest.mark.parametrize(
+    "text, expression",
+    [
+        ('<a href="https://creativecommons.org/licenses/by-nc-sa/4.0/">', "CC-BY-NC-SA-4.0"),
+        ("creativecommons.org/publicdomain/zero/1.0", "CC0-1.0"),
+        ("Apache License 2.0. See http://www.apache.org/licenses/LICENSE-2.0", "Apache-2.0"),
+        ("GNU GPL <https://www.gnu.org/licenses/gpl-3.0.html> or the MIT license", "GPL OR MIT"),
+        ("CC BY (https://creativecommons.org/licenses/by-nd/2.5/)", "CC-BY AND CC-BY-ND-2.5"),
+    ],
+)
+def test_a_link_adds_only_a_licence_that_the_text_does_not_name(text, expression):
+    assert SCANNER([text])[0][2] == expression
+
+
+@pytest.mark.parametrize(
+    "text, kinds, terms",
+    [
+        ("Not released under the MIT License. All rights reserved", "denial reservation", TERMS[6]),
+        ("It isn't under the GNU GPL or under CC BY-SA", "denial denial denial", None),
+        ("It isn’t available under the MIT license", "denial", None),
+        ("no longer under the GNU GPL but under the MIT license", "denial notice", "permissive"),
+        ("under the GNU GPL and not under the MIT license", "notice denial", "copyleft"),
+        ("Like it or not. Licensed under the GNU GPL", "notice", "copyleft"),
+        ("It may not be used except under the GNU GPL", "notice", "copyleft"),
+        (f"Not under the GNU GPL. {TAG} MPL or the MIT license", "denial tag name", "permissive"),
+    ],
+)
+def test_a_denied_licence_is_a_mention_but_no_statement(text, kinds, terms):
+    _, mentions, _, found = SCANNER([text])[0]
+    assert ([mention.kind for mention in mentions], found) == (kinds.split(), terms)
+
+
+def test_every_phrase_names_a_licence_with_known_terms():
+    for kind in ("name", "link", "notice"):
+        for phrase, identifier in PHRASES[kind].items():
+            _, _, expression, terms = SCANNER([phrase])[0]
+            assert expression == identifier and terms != "unknown"
+
+
 def test_mentions_are_spans_in_code_points():
     text = f"\U0001f600é is under\tCC_BY-SA. {TAG} MIT OR ISC"
     _, mentions, _, _ = SCANNER([text])[0]
@@ -111,6 +174,7 @@ def test_expressions_are_parsed_as_python_parses_them(expression):
 
 
 PIECES = "GNU general public License apache CC by MIT nc gnu_general_public under or é K 2".split()
+PIECES += ["not under ", "http://", "opensource.org/licenses/", "licence"]
 
 
 @settings(max_examples=1000)
@@ -127,8 +191,10 @@ def test_every_place_of_a_common_name_is_found(pieces):
         (f"{TAG} {'(' * 100_000}GPL{' OR MIT)' * 100_000}", "permissive"),
         (f"{TAG}GPL OR " * 50_000 + "GPL", "copyleft"),
         ("the " * 100_000 + "mit license or the " * 50_000, "permissive"),
+        ("not " + "be " * 100_000 + "under the gnu gpl or " * 50_000, None),
+        ("gplv3-http://gnu.org/licenses/gpl/" * 50_000, "copyleft"),
     ],
-    ids=["brackets", "tags", "names"],
+    ids=["brackets", "tags", "names", "denials", "links"],
 )
 def test_very_long_statements_take_linear_time(text, terms):
     assert SCANNER([text])[0][-1] == terms
