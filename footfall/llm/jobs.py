@@ -115,6 +115,20 @@ def whiten(spark: SparkSession, embeddings: str, output: str, *, components: int
     return write_table(model.with_whitened(rows), output)
 
 
+def fit_whitening(
+    spark: SparkSession, embeddings: str, model: str, *, components: int = 0
+) -> DataFrame:
+    """Save the whitening of a table of embeddings, for vectors that arrive later."""
+    fitted = Whitening.fit(spark.read.parquet(embeddings), n_components=components or None)
+    return fitted.save(spark, model)
+
+
+def apply_whitening(spark: SparkSession, model: str, embeddings: str, output: str) -> DataFrame:
+    """Add each embedding's whitened coordinates by a saved model."""
+    whitened = Whitening.load(spark, model).with_whitened(spark.read.parquet(embeddings))
+    return write_table(whitened, output)
+
+
 JOBS = [
     extract_text,
     tag_languages,
@@ -129,4 +143,6 @@ JOBS = [
     filter_licenses,
     mine_collocations,
     whiten,
+    fit_whitening,
+    apply_whitening,
 ]

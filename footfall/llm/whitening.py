@@ -13,7 +13,7 @@ from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
@@ -21,6 +21,7 @@ from footfall.llm import kernels
 from footfall.llm.kernels.eigenvectors import eigenpairs
 from footfall.llm.kernels.vectors import Projection, outer_products, projected
 from footfall.operators.shipping import ship_with_tasks
+from footfall.sources.tables import write_table
 
 ship_with_tasks(kernels)
 
@@ -69,6 +70,33 @@ class Whitening:
         kept = np.flatnonzero(variances > noise)[:n_components]
         return cls(n, sums, components[:, kept], variances[kept], float(covariance.trace()))
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        """The model that :meth:`save` wrote to ``path``, to the last bit."""
+        n, sums, total_variance = spark.read.parquet(f"{path}/centre").first()
+        stored = spark.read.parquet(f"{path}/components").toArrow().sort_by("component")
+        entries = stored["direction"].combine_chunks().flatten().to_numpy()
+        components = np.ascontiguousarray(entries.reshape(len(stored), len(sums)).T)
+        variances = stored["variance"].to_numpy()
+        return cls(n, list(map(Fraction, sums)), components, variances, total_variance)
+
+    def save(self, spark: SparkSession, path: str) -> DataFrame:
+        """Write the model to a new folder, and return ``component, variance, direction``.
+
+        Vectors that arrive later, such as search queries, are comparable with the whitened ones
+        only if the same model whitens them.
+        """
+        components = {
+            "component": np.arange(len(self.variances), dtype=np.int32) + 1,
+            "variance": self.variances,
+            "direction": pa.array(list(self.components.T), pa.list_(pa.float64())),
+        }
+        stored = write_table(spark.createDataFrame(pa.table(components)), f"{path}/components")
+        sums = pa.array([list(map(str, self.sums))], pa.list_(pa.string()))
+        centre = {"n": [self.n], "sums": sums, "total_variance": [self.total_variance]}
+        write_table(spark.createDataFrame(pa.table(centre)), f"{path}/centre")
+        return stored
+
     @property
     def explained(self) -> list[float]:
         """Each component's share of the total variance."""

@@ -3,7 +3,9 @@ import math
 import numpy as np
 import pytest
 
+from footfall.cli import main
 from footfall.llm import plans, whitening
+from footfall.llm.jobs import JOBS
 from footfall.llm.kernels.eigenvectors import eigenpairs, first_guess, refine
 from footfall.llm.tables import SCHEMAS, read_corpus_table
 from footfall.llm.whitening import Whitening
@@ -128,3 +130,24 @@ def test_a_covariance_too_large_for_the_driver_is_refused(spark, monkeypatch):
     monkeypatch.setattr(whitening, "MAX_DIMENSION", 2)
     with pytest.raises(ValueError, match="not 3"):
         Whitening.fit(frame(spark, [(1, [1.0, 2.0, 3.0])], SCHEMAS["embeddings"]))
+
+
+@pytest.mark.parametrize("n_vectors", [0, 1, 30])
+def test_a_saved_model_whitens_later_vectors_like_the_fitted_one(spark, tmp_path, n_vectors):
+    vectors = np.random.default_rng(2).normal(size=(n_vectors + 3, 5)).tolist()
+    for name, rows in {"first": vectors[3:], "later": [*vectors[:3], None, [1.0]]}.items():
+        frame(spark, enumerate(rows), SCHEMAS["embeddings"]).write.parquet(f"{tmp_path}/{name}")
+    first, later, saved, out = (f"{tmp_path}/{name}" for name in ("first", "later", "model", "out"))
+    main(["fit-whitening", "--components", "3", first, saved], JOBS)
+    main(["apply-whitening", saved, later, out], JOBS)
+    fitted = Whitening.fit(spark.read.parquet(first), n_components=3)
+    expected = rows_of(fitted.with_whitened(spark.read.parquet(later)).orderBy("vec_id"))
+    assert rows_of(spark.read.parquet(out).orderBy("vec_id")) == [
+        (*row, whitened and pytest.approx(whitened, abs=1e-12)) for *row, whitened in expected
+    ]
+
+
+def test_saving_keeps_every_digit(spark, tmp_path):
+    model = Whitening.fit(spark.range(9).selectExpr(f"array({2**52} + id * id, id) AS embedding"))
+    model.save(spark, str(tmp_path))
+    np.testing.assert_equal(vars(Whitening.load(spark, str(tmp_path))), vars(model))
