@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from footfall.kernels.local_moves import merge_to_the_end
 from footfall.operators.graph.components import connected_components
-from footfall.operators.graph.modularity import community_scores
+from footfall.operators.graph.modularity import modularity_of
 from footfall.operators.graph.paths import Step, stepping
 from footfall.operators.graph.structure import contracted, degrees, describe_ends, keep_edges
 from footfall.operators.joins import lookup
@@ -46,7 +46,7 @@ def louvain_communities(edges: DataFrame, max_task_edges: int = MAX_TASK_EDGES)
     # A move can leave a community in two parts, and separating them always raises modularity.
     inside = keep_edges(describe_ends(edges, state), "community_src = community_dst")
     membership = connected_components(inside).selectExpr("vertex", "component AS community")
-    modularity = community_scores(edges, membership).agg(F.sum("contribution")).scalar()
+    modularity = F.lit(modularity_of(edges, membership)).cast("double")
     return membership.withColumn("modularity", modularity)
 
 
@@ -65,8 +65,13 @@ class _Outlook:
     keenest: int
 
     def after_moves(self, share: float, salt: str) -> DataFrame:
-        """The partition once the keenest vertex and a random share of the others have moved."""
-        drawn = f"pmod(xxhash64('{salt}', vertex), {_LOTS}) < {share * _LOTS}D"
+        """The partition once the keenest vertex and a random ``share`` of the others have moved.
+
+        Moves into larger communities cannot swap vertices or run in circles. Others can, and so
+        get half the chance.
+        """
+        chance = f"{share * _LOTS}D * if(is_upward, 1, 0.5D)"
+        drawn = f"pmod(xxhash64('{salt}', vertex), {_LOTS}) < {chance}"
         moves = f"gain > 0 AND ({drawn} OR xxhash64(vertex) = {self.keenest}L)"
         community = f"if({moves}, choice, community) AS community"
         return self.moves.selectExpr("vertex", "volume", community)
@@ -101,7 +106,7 @@ class _Level:
         with fewer vertices, down to a single one.
         """
         start = current = self._outlook(state)
-        share, most_gain = 0.5, start.total_gain
+        share, most_gain = 1.0, start.total_gain
         for step in count():
             if current.total_gain <= _SETTLED * most_gain:
                 break
@@ -115,25 +120,31 @@ class _Level:
         return None if current is start else current.moves.select(state.columns)
 
     def _outlook(self, state: DataFrame) -> _Outlook:
-        own = state.selectExpr("vertex", "volume", "community AS choice", "0L AS weight")
-        heard = self.step(state).selectExpr("neighbour", "volumes - volume", "community", "weight")
-        ties = (
-            own.union(heard)
-            .groupBy("vertex", "volume", "choice")
-            .agg(F.sum("weight").alias("weight"), F.expr("min(weight) = 0 AS is_own"))
-        )
-        options = lookup(ties, _totals(state), {"choice": "community"})
+        # Each vertex tells its neighbours its community's total, so the options need no join.
+        told = lookup(state, _totals(state), "community").withColumnRenamed("community", "choice")
+        own = told.selectExpr("vertex", "volume", "choice", "total", "0L AS weight")
+        heard = self.step(told).selectExpr("neighbour", "volumes - volume", *own.columns[2:])
         others = "total - if(is_own, volume, 0)"
         score = f"weight * {self.n_ends}D - double(volume) * ({others})"
         moves = (
-            options.withColumn("score", F.expr(score))
+            own.union(heard)
+            .groupBy("vertex", "volume", "choice", "total")
+            .agg(F.sum("weight").alias("weight"), F.expr("min(weight) = 0 AS is_own"))
+            .withColumn("score", F.expr(score))
             .groupBy("vertex", "volume")
             .agg(
-                F.expr("max(if(is_own, choice, NULL)) AS community"),
-                F.expr("max(if(is_own, score, NULL)) AS merit"),
-                F.expr("max(struct(score, xxhash64(vertex, choice), choice)) AS best"),
+                F.expr("max(if(is_own, struct(score, choice, total), NULL)) AS own"),
+                F.expr("max(struct(score, xxhash64(vertex, choice), choice, total)) AS best"),
+            )
+            .selectExpr(
+                "vertex",
+                "volume",
+                "own.choice AS community",
+                "own.score AS merit",
+                "best.choice",
+                "best.score - own.score AS gain",
+                "best.total > own.total AS is_upward",
             )
-            .selectExpr(*state.columns, "merit", "best.choice", "best.score - merit AS gain")
         )
         measures = (
             "struct(sum(merit), coalesce(sum(gain), 0), count_if(gain > 0),"

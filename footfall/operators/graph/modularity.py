@@ -22,6 +22,14 @@ def community_scores(edges: DataFrame, membership: DataFrame) -> DataFrame:
     return _scores(_edge_ends(edges, membership))
 
 
+def modularity_of(edges: DataFrame, membership: DataFrame) -> float | None:
+    """The modularity of a partition ``vertex, community`` of all vertices; None without edges."""
+    sums = F.sum("inner_degree").alias("inside"), F.sum("degree").alias("volume")
+    totals = _edge_ends(edges, membership).groupBy("community").agg(*sums)
+    score = "sum(inside) / sum(volume) - sum(pow(volume, 2)) / pow(sum(volume), 2)"
+    return materialize_measured(totals, score)[1]
+
+
 def cooccurrence_scores(members: DataFrame, threshold: int, membership: DataFrame) -> DataFrame:
     """:func:`community_scores` in the graph of sets that share ``threshold`` elements or more.
 

@@ -166,4 +166,4 @@ def test_large_graph_communities_of_the_tables(spark, request, tables):
     with measured_work(spark) as work:
         found = plans.large_graph_communities(spark, data_dir).toArrow()
     assert_good_communities(found, loose_edges(data_dir))
-    assert work.jobs < 150
+    assert work.jobs < 120
