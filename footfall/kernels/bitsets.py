@@ -60,6 +60,16 @@ def partner_counts(batches: Batches, bounds: Sequence[int]) -> Batches:
         yield pa.record_batch(columns, ["threshold", "id", "n"])
 
 
+def matched_sums(batches: Batches, bound: int) -> Batches:
+    """``id, value``: for each core of ``block_1``, the sum over its matches in ``block_2``."""
+    for first, second in _sides(batches)[:1]:
+        values, sums = second["value"].to_numpy(), np.zeros(len(first))
+        for strip, common in _overlaps(first, second):
+            sums[strip] = np.where(common >= bound, values, 0).sum(axis=1)
+        reached = np.flatnonzero(sums)
+        yield pa.record_batch([first["id"].take(reached), sums[reached]], ["id", "value"])
+
+
 def best_partners(batches: Batches, bound: int, by_jaccard: bool) -> Batches:
     """At least the ``quota`` best partners of each core with ``bound`` common elements or more.
 
@@ -132,7 +142,7 @@ def _sides(batches: Batches) -> list[tuple[pa.RecordBatch, pa.RecordBatch]]:
     """The two blocks in both orders, or one block with itself."""
     tile = pa.concat_batches(list(batches))
     names = {tile[side][0].as_py() for side in ("block_1", "block_2")}
-    blocks = [tile.filter(pc.equal(tile["block"], name)) for name in names]
+    blocks = [tile.filter(pc.equal(tile["block"], name)) for name in sorted(names)]
     return list(zip(blocks, reversed(blocks), strict=True)) if all(map(len, blocks)) else []
 
 

@@ -2,7 +2,7 @@
 
 Such elements make nearly all matches of a dense collection. Sets with equal cores form a group,
 and the groups are compared in tiles, as exact bitsets. A tile hands back only what is asked of it:
-a spanning forest, a count for each group, each group's best partners, or a histogram. Pairs that
+a spanning forest, a count or a sum for each group, its best partners, or a histogram. Pairs that
 also share a rarer element are few, and still come from the overlap join.
 
 A forest needs few of the tiles. Neighbouring blocks already connect most of a dense collection,
@@ -37,10 +37,12 @@ _CORE_ELEMENTS = 48
 
 _EVERYONE = -1
 
-# The blocks that a block meets: those beside it in a ring, or all that may hold a new partner.
 _RING_BLOCKS = 3
+# The blocks that a block meets: those beside it in a ring, all that may hold a new partner, or
+# only those of the other kind, open or main.
 _BESIDE = "array_distinct(transform(sequence(-1, 1), step -> pmod(block + step, open_blocks)))"
 _ALL_OPEN = "sequence(0, open_blocks - 1 + if(block < open_blocks, main_blocks, 0))"
+_ACROSS = f"filter({_ALL_OPEN}, other -> greatest(block, other) >= open_blocks)"
 
 
 @dataclass(frozen=True)
@@ -128,6 +130,24 @@ class Cores:
         linked = lookup(self._members, others.where("degree > 0"), {"leader": "id"})
         return linked.select("threshold", "id", "degree")
 
+    def received(self, senders: DataFrame, receivers: DataFrame) -> DataFrame:
+        """``id, value``: for each of the ``receivers``, the sum over the senders that it matches.
+
+        ``senders`` has ``id`` and a positive ``value``. Only common elements decide a match, and
+        a receiver without one has no row.
+        """
+        total = F.sum("value").alias("value")
+        sent = lookup(self._members, senders, "id").groupBy("leader").agg(total)
+        waiting = lookup(self._members, receivers, "id", "semi")
+        # As one component the senders fill the main blocks, which leaves the open ones to the rest.
+        sides = sent.withColumn("component", F.lit(0)).unionByName(
+            waiting.select("leader").distinct(), allowMissingColumns=True
+        )
+        gathered, _ = self._gather(materialize(lookup(self._groups, sides, {"id": "leader"})))
+        kernel = partial(bitsets.matched_sums, bound=self.threshold.common)
+        sums = _reduce(_tiled(gathered, _ACROSS), kernel, "id", "value").groupBy("id").agg(total)
+        return lookup(waiting, sums, {"leader": "id"}).select("id", "value")
+
     def best_partners(self, quota: str) -> DataFrame:
         """``id_1, id_2, score``: each set with its best matches by cores, itself included.
 

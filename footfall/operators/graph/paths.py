@@ -12,7 +12,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from footfall.operators.cores import Cores
 from footfall.operators.graph import kernels
+from footfall.operators.graph.bundles import BundledGraph
 from footfall.operators.graph.components import MAX_TASK_EDGES, SplitGraph
 from footfall.operators.graph.structure import arcs, degrees
 from footfall.operators.joins import broadcast_if_few, lookup, task_count, union_all
@@ -70,17 +72,20 @@ def all_shortest_paths(graph: SplitGraph, max_task_edges: int = MAX_TASK_EDGES)
 def shortest_paths_from(edges: DataFrame, sources: DataFrame) -> DataFrame:
     """``source, vertex, distance, paths`` from each distinct ``vertex`` of ``sources``."""
     with stepping(edges) as step:
-        levels = search_by_joins(step, sources)
-    return union_all(
-        level.selectExpr("source", "vertex", f"{distance} AS distance", "paths")
-        for distance, level in enumerate(levels)
-    )
+        return _with_distances(search_by_joins(step, sources))
 
 
-def shortest_paths_from_hub(edges: DataFrame) -> DataFrame:
-    """Shortest paths from the vertex with most edges, the smallest on ties."""
-    edges = materialize(edges.select("src", "dst"))
-    return shortest_paths_from(edges, degrees(edges).orderBy(F.desc("degree"), "vertex").limit(1))
+def shortest_paths_from_hub(members: DataFrame, threshold: int) -> DataFrame:
+    """Shortest paths in the graph of sets that share ``threshold`` elements or more.
+
+    They start at the vertex with most links, the smallest on ties. Links that very popular
+    elements make by themselves are crossed inside tiles, and are not listed.
+    """
+    graph = BundledGraph.of(members, [threshold])
+    hub = graph.degrees().orderBy(F.desc("degree"), "vertex").limit(1)
+    with stepping(graph.edges) as listed:
+        step = _also_through_cores(listed, graph.cores) if graph.cores else listed
+        return _with_distances(search_by_joins(step, hub))
 
 
 @contextmanager
@@ -152,3 +157,28 @@ def search_in_tasks(
         .groupBy("component", "share")
         .applyInArrow(kernel, edges.selectExpr(*columns).schema)
     )
+
+
+def _also_through_cores(listed: Step, cores: Cores) -> Step:
+    """The steps of one search from one source. A level meets only the cores not yet reached."""
+    unreached = cores.sets.select("id")
+    n_left = unreached.count()
+
+    def step(level: DataFrame) -> DataFrame:
+        nonlocal unreached, n_left
+        reached, n_before = listed(level).select("source", "neighbour", "paths"), n_left
+        senders = level.selectExpr("vertex AS id", "paths AS value")
+        unreached, n_left = materialize_measured(lookup(unreached, senders, "id", "anti"))
+        if n_left in (0, n_before):
+            return reached
+        source = level.agg(F.min("source")).scalar()
+        return reached.union(cores.received(senders, unreached).select(source, "id", "value"))
+
+    return step
+
+
+def _with_distances(levels: list[DataFrame]) -> DataFrame:
+    return union_all(
+        level.selectExpr("source", "vertex", f"{distance} AS distance", "paths")
+        for distance, level in enumerate(levels)
+    )

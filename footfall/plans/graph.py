@@ -69,7 +69,7 @@ def shortest_path_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def distances_from_hub(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far every reachable user is from the best-connected one in the loose graph."""
-    reached = paths.shortest_paths_from_hub(_edges(spark, data_dir, LOOSE))
+    reached = paths.shortest_paths_from_hub(_baskets(spark, data_dir), LOOSE)
     return reached.select("vertex", "source", "distance", "paths").withColumnsRenamed(_AS_USERS)
 
 

@@ -11,11 +11,12 @@ from footfall.kernels import bitsets, sparse
 from footfall.operators import banding_recall, cores, overlap, similarity
 from footfall.operators.graph import modularity
 from footfall.operators.graph.components import linked_groups
+from footfall.operators.graph.paths import shortest_paths_from_hub
 from footfall.operators.overlap import Threshold
 from footfall.operators.similarity import nearest_sets, similar_pairs_by_lsh
 from footfall.plans import graph as plans
 from footfall.plans import graph_sql
-from tests.brute_force import components, jaccard
+from tests.brute_force import components, jaccard, shortest_paths
 from tests.helpers import assert_same_rows, frame, measured_work, members_of, query_tables, rows_of
 from tests.tables import write_tables
 
@@ -202,6 +203,32 @@ def test_a_single_link_between_two_dense_parts_is_found(spark, monkeypatch):
     assert_same_rows(groups.groupBy("component").count(), [(0, n + 3)])
 
 
+def test_paths_from_the_hub_equal_those_over_all_links(spark, sets):
+    links = links_of(sets, 3)
+    degrees = Counter(end for link in links for end in link)
+    hub = min(degrees, key=lambda name: (-degrees[name], name))
+    found = shortest_paths(links).items()
+    expected = [(*pair, distance, float(n)) for pair, (distance, n) in found if pair[0] == hub]
+    assert max(row[2] for row in expected) > 1
+    assert_same_rows(shortest_paths_from_hub(members_of(spark, sets), 3), expected)
+
+
+def test_paths_cross_distinct_cores_without_listing_their_links(spark):
+    bits = varied_cores(10_000)
+    linked = np.array([np.bitwise_count(bits & own) >= 8 for own in bits])
+    hub, expected = linked.sum(axis=1).argmax(), []
+    paths, unseen = 1.0 * (np.arange(len(bits)) == hub), np.ones(len(bits), bool)
+    while len(level := np.flatnonzero(paths)):
+        distance = expected[-1][2] + 1 if expected else 0
+        expected += [(int(hub), int(vertex), distance, paths[vertex]) for vertex in level]
+        unseen[level] = False
+        paths = unseen * sum(paths[vertex] * linked[vertex] for vertex in level)
+    with measured_work(spark) as work:
+        found = shortest_paths_from_hub(members_from_bits(spark, bits), 8).toArrow()
+    assert_same_rows(found, expected)
+    assert expected[-1][2] > 2 and work.stored + work.shuffled < linked.sum() / 10
+
+
 def summary_by_search(bits: np.ndarray, threshold: int) -> tuple:
     """One row of the summary, but for its modularity, by visiting every user's links in turn."""
     unseen, degrees, sizes = np.ones(len(bits), bool), [], []
