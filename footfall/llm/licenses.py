@@ -38,8 +38,8 @@ def with_licenses(docs: DataFrame, text: str = "text", output: str = "license")
 
     - ``n_words``: the length of the text.
     - ``mentions``: spans by start, longest first, with the number of their first ``word`` and the
-      ``label`` of their licence. A ``name`` counts as a ``notice`` behind the word "under", and as a
-      ``denial``, which states nothing, behind words like "not licensed under".
+      ``label`` of their licence. A ``name`` counts as a ``notice`` behind the word "under", and as
+      a ``denial``, which states nothing, behind words like "not licensed under".
     - ``expression``: all statements joined by AND; a malformed tag is ``NOASSERTION``. A ``link``
       adds its licence unless a statement names it, and a plus allows later versions.
     - ``terms``: its value, or ``reserved`` if the text only reserves its rights.
