@@ -45,19 +45,31 @@ def spanning_forests(batches: Batches, bounds: Sequence[int], jaccard: float) ->
 
 
 def partner_counts(batches: Batches, bounds: Sequence[int]) -> Batches:
-    """``threshold, id, n``: per bound, the copies that share that many elements with a core."""
-    for first, second in _sides(batches):
-        further = second["copies"].to_numpy() - 1
+    """``threshold, id, n``: per bound, the copies that share that many elements with a core.
+
+    A pair is compared once, and counts for both of its cores.
+    """
+    for first, second in _sides(batches)[:1]:
+        blocks = [first] if first is second else [first, second]
+        counts = [np.zeros((len(bounds), len(block)), np.int64) for block in blocks]
+        own_further, further = (block["copies"].to_numpy() - 1 for block in (first, second))
         copied = np.flatnonzero(further)
-        counts = np.zeros((len(bounds), len(first)), np.int64)
+        lowest = np.minimum(bounds, np.iinfo(np.uint16).max).astype(np.uint16)[:, None, None]
         for strip, common in _overlaps(first, second):
-            for bound, count in zip(bounds, counts, strict=True):
-                matches = common >= bound
-                count[strip] = np.bitwise_count(np.packbits(matches, axis=1)).sum(axis=1)
-                count[strip] += matches[:, copied] @ further[copied]
-        place, core = counts.nonzero()
-        columns = [np.array(bounds, np.int32)[place], first["id"].take(core), counts[place, core]]
-        yield pa.record_batch(columns, ["threshold", "id", "n"])
+            matches = common >= lowest
+            bits = np.bitwise_count(np.packbits(matches, axis=2))
+            counts[0][:, strip] = bits.sum(axis=2, dtype=np.uint32)
+            counts[0][:, strip] += (common.take(copied, axis=1) >= lowest) @ further[copied]
+            if first is not second:
+                narrowest = np.min_scalar_type(len(common))
+                counts[1] += matches.view(np.uint8).sum(axis=1, dtype=narrowest)
+                for row in np.flatnonzero(own_further[strip]):
+                    counts[1] += matches[:, row] * own_further[strip][row]
+        for block, found in zip(blocks, counts, strict=True):
+            place, core = found.nonzero()
+            thresholds = np.array(bounds, np.int32)[place]
+            columns = [thresholds, block["id"].take(core), found[place, core]]
+            yield pa.record_batch(columns, ["threshold", "id", "n"])
 
 
 def matched_sums(batches: Batches, bound: int) -> Batches:
@@ -151,8 +163,10 @@ def _overlaps(first: pa.RecordBatch, second: pa.RecordBatch) -> Iterator[tuple[s
     shape = len(first), len(second)
     elements = np.unique(np.append(first["core"].flatten(), second["core"].flatten()))
     sides = [_entries(block, elements) for block in (first, second)]
-    earlier = _Intersections(*(side.take(side.value < 0) for side in sides), shape)
     onward = _Intersections(*(side.take(side.value >= 0) for side in sides), shape)
+    if not all((side.value < 0).any() for side in sides):
+        return ((strip, onward.of(strip)) for strip in strips(*shape))
+    earlier = _Intersections(*(side.take(side.value < 0) for side in sides), shape)
     return ((strip, onward.of(strip) * (earlier.of(strip) == 0)) for strip in strips(*shape))
 
 

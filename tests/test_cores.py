@@ -4,6 +4,7 @@ from itertools import batched, combinations
 from operator import eq
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from footfall.functions.hashing import random_family
@@ -244,6 +245,22 @@ def summary_by_search(bits: np.ndarray, threshold: int) -> tuple:
     return threshold, sum(sizes), sum(degrees) // 2, max(degrees), len(sizes), max(sizes)
 
 
+@pytest.mark.parametrize("sizes", [(900, 3), (300, 500), (400, 0)])
+def test_a_tile_counts_each_pair_for_both_of_its_cores(sizes):
+    block, bounds = np.repeat([0, 1], sizes), [1, 6, 9, 70_000]
+    bits, ids = varied_cores(len(block)), np.arange(len(block))
+    copies = np.where(ids % 3, 1, 2**33 + ids)
+    tile = {"id": ids, "copies": copies, "block": block, "place": np.full(len(ids), -1)}
+    tile |= {"block_1": 0 * block, "block_2": np.full(len(ids), block.max())}
+    tile["core"] = [np.flatnonzero(own >> np.arange(48) & 1) for own in bits]
+    common = np.bitwise_count(bits[:, None] & bits).astype(int)
+    meet = (block[:, None] != block) | (not block.any())
+    counts = {bound: ((common >= bound) & meet) @ copies for bound in bounds}
+    expected = [(bound, *row) for bound in bounds for row in enumerate(counts[bound].tolist())]
+    found = pa.Table.from_batches(bitsets.partner_counts(iter([pa.record_batch(tile)]), bounds))
+    assert_same_rows(found, [row for row in expected if row[-1]])
+
+
 def test_links_of_distinct_cores_are_counted_in_tiles(spark, tmp_path):
     bits = varied_cores(20_000)
     expected = [summary_by_search(bits, threshold) for threshold in (3, 5, 7, 10)]
