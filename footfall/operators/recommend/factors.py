@@ -15,6 +15,7 @@ from footfall.operators.concurrency import side_by_side
 from footfall.operators.joins import lookup, union_all
 from footfall.operators.kinds import both_kinds
 from footfall.operators.ranking import dense_codes
+from footfall.operators.recommend.least_squares import alternate, starting_vectors
 from footfall.operators.recommend.ratings import complete_ratings, prediction_errors
 from footfall.scratch import materialize, materialize_measured, shared_folder
 from footfall.sources.tables import write_table
@@ -22,6 +23,9 @@ from footfall.sources.tables import write_table
 # Ratings are spread over more blocks, up to one per core, once a block has the lower
 # number of them. No block gets more than the higher number.
 _BLOCK_RATINGS = (200_000, 20_000_000)
+# MLlib keeps all ratings of an id in one block, and its ids have 32 bits.
+MLLIB_RATINGS_PER_ID = _BLOCK_RATINGS[1]
+MLLIB_IDS = 2**31
 
 
 @dataclass(frozen=True)
@@ -61,17 +65,21 @@ class FactorModel:
 class FactorTrainer:
     """Ratings coded once, from which any number of models can be fitted.
 
-    Every complete row is fitted, repeats included. MLlib's ids are 32-bit, which allows
-    about two billion users and as many businesses; more make the job fail.
+    Every complete row is fitted, repeats included. MLlib does that if its blocks can hold the
+    ratings. If an id is too busy for a block, or the ids are too many, the same loss is minimized
+    by sums that split any id over tasks. The two start from different random vectors.
     """
 
     def __init__(self, ratings: DataFrame):
         self._spark = ratings.sparkSession
         rows = complete_ratings(ratings)
         ids = both_kinds(rows).groupBy("kind", "id").agg(F.count("*").alias("n_rows"))
-        self._ids = materialize(dense_codes(ids, "id", by=["kind"]))
+        self._ids, self._fits_blocks = materialize_measured(
+            dense_codes(ids, "id", by=["kind"]),
+            f"bool_and(n_rows <= {MLLIB_RATINGS_PER_ID} AND code < {MLLIB_IDS})",
+        )
         for kind in ("user", "business"):
-            codes = self._ids.where(f"kind = '{kind}'").selectExpr("id", f"int(code) AS {kind}")
+            codes = self._ids.where(f"kind = '{kind}'").selectExpr("id", f"code AS {kind}")
             rows = lookup(rows, codes, {f"{kind}_id": "id"})
         self._rows, self._count = materialize_measured(rows.select("user", "business", "stars"))
 
@@ -82,6 +90,20 @@ class FactorTrainer:
         if not self._count:
             unfitted = self._ids.selectExpr("kind", "id", "n_rows", "array(0D) AS factors")
             return FactorModel(unfitted, rank)
+        solve = self._in_blocks if self._fits_blocks else self._by_sums
+        fitted = solve(rank, iterations, regularization, seed)
+        return FactorModel(materialize(self._ids.join(fitted, ["kind", "code"]).drop("code")), rank)
+
+    def _by_sums(self, rank: int, iterations: int, regularization: float, seed: int) -> DataFrame:
+        """Users become the even vertices of a graph, and businesses the odd ones."""
+        edges = self._rows.selectExpr("2 * `user` AS src", "2 * business + 1 AS dst", "stars")
+        users = self._ids.where("kind = 'user'").selectExpr("2 * code AS vertex")
+        start = starting_vectors(users, rank, seed)
+        return alternate(edges, start, rank, iterations, regularization).selectExpr(
+            "if(vertex % 2 = 0, 'user', 'business') AS kind", "vertex div 2 AS code", "factors"
+        )
+
+    def _in_blocks(self, rank: int, iterations: int, regularization: float, seed: int) -> DataFrame:
         context = self._spark.sparkContext
         if not context.getCheckpointDir():
             context.setCheckpointDir(shared_folder(self._spark))
@@ -98,11 +120,10 @@ class FactorTrainer:
             numUserBlocks=blocks,
             numItemBlocks=blocks,
         ).fit(self._rows)
-        fitted = union_all(
+        return union_all(
             side.withColumn("kind", F.lit(kind))
             for kind, side in [("user", model.userFactors), ("business", model.itemFactors)]
         ).selectExpr("kind", "id AS code", "cast(features AS array<double>) AS factors")
-        return FactorModel(materialize(self._ids.join(fitted, ["kind", "code"]).drop("code")), rank)
 
 
 def search_parameters(

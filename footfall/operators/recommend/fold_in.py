@@ -1,15 +1,13 @@
 """Bring a latent-factor model up to date with new ratings, without training it again."""
 
 from dataclasses import replace
-from itertools import product
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.operators.joins import lookup
 from footfall.operators.recommend.factors import FactorModel
+from footfall.operators.recommend.least_squares import ridge_solution
 from footfall.operators.recommend.ratings import complete_ratings
 from footfall.scratch import materialize
 
@@ -40,21 +38,11 @@ def _refitted(
 
     The normal equations are sums, so the ratings of a busy id are never gathered in one task.
     """
-    rank = model.rank
-
-    @F.pandas_udf("array<double>")
-    def solved(matrices: pd.Series, targets: pd.Series) -> pd.Series:
-        square = np.stack(matrices).reshape(-1, rank, rank)
-        return pd.Series(list(np.linalg.solve(square, np.stack(targets)[..., None])[..., 0]))
-
-    given, penalty = F.col(f"{fixed}_factors"), regularization * F.count("*")
-    cells = product(range(rank), repeat=2)
-    matrix = F.array([F.sum(given[i] * given[j]) + int(i == j) * penalty for i, j in cells])
-    target = F.array([F.sum(given[i] * F.col("stars")) for i in range(rank)])
+    solution = ridge_solution(f"{fixed}_factors", model.rank, regularization)
     fitted = (
         lookup(ratings, model.side(fixed), f"{fixed}_id")
         .groupBy(F.lit(kind).alias("kind"), F.col(f"{kind}_id").alias("id"))
-        .agg(F.count("*").alias("n_fitted"), solved(matrix, target).alias("fitted"))
+        .agg(F.count("*").alias("n_fitted"), solution.alias("fitted"))
     )
     vectors = model.vectors.join(fitted, ["kind", "id"], "full").selectExpr(
         "kind",

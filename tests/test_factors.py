@@ -6,13 +6,17 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from footfall.operators.graph import paths
+from footfall.operators.recommend import factors
 from footfall.operators.recommend.factors import FactorModel, FactorTrainer
 from footfall.operators.recommend.fold_in import fold_in
+from footfall.operators.recommend.least_squares import alternate, starting_vectors
 from footfall.operators.recommend.methods import METHODS
 from footfall.operators.recommend.top_scores import top_unrated
 from footfall.plans import recommend as plans
+from footfall.scratch import materialize
 from footfall.sources.tables import table_path
-from tests.helpers import assert_same_rows, frame
+from tests.helpers import assert_same_rows, frame, measured_work, rows_of
 
 
 def load(data_dir: str, name: str) -> pd.DataFrame:
@@ -169,3 +173,40 @@ def test_checkpoints_of_a_fit_go_once_nothing_refers_to_them(spark):
         time.sleep(0.5)
     assert set(folder.glob("rdd-*")) <= earlier
     assert model.vectors.count() == 3
+
+
+def test_alternating_by_sums_equals_solving_each_vertex_alone(spark, monkeypatch, scalable_steps):
+    monkeypatch.setattr(paths, "SLICE_ARCS", 20)
+    rng, n, rank = np.random.default_rng(3), 300, 3
+    businesses = np.where(np.arange(n) % 3, rng.integers(100, 130, n), 99)
+    ratings = pd.DataFrame({"src": rng.integers(0, 60, n), "dst": businesses})
+    ratings["stars"] = rng.integers(2, 11, n) / 2
+    edges = materialize(spark.createDataFrame(ratings))
+    start = starting_vectors(edges.selectExpr("src AS vertex").distinct(), rank, seed=-1)
+    expected = dict(rows_of(start))
+    for solved, fixed in [("dst", "src"), ("src", "dst")] * 2:
+        for vertex, rows in ratings.groupby(solved):
+            given = np.array([expected[other] for other in rows[fixed]])
+            gram = given.T @ given + 0.2 * len(rows) * np.eye(rank)
+            expected[vertex] = np.linalg.solve(gram, rows.stars.to_numpy() @ given)
+    found = sorted(rows_of(alternate(edges, start, rank, iterations=2, regularization=0.2)))
+    assert found == [(vertex, pytest.approx(own)) for vertex, own in sorted(expected.items())]
+    with pytest.raises(ValueError, match="not 0"):
+        alternate(edges, start, rank, iterations=0, regularization=0.2)
+
+
+@pytest.mark.parametrize("limit", ["MLLIB_RATINGS_PER_ID", "MLLIB_IDS"])
+def test_ratings_that_no_block_can_hold_are_fitted_by_sums(spark, monkeypatch, limit):
+    monkeypatch.setattr(factors, limit, 100)
+    monkeypatch.delattr(factors, "ALS")
+    n = 300_000
+    ids = "id % 499 AS user_id", "if(id % 3 = 0, 0, id % 50) AS business_id"
+    pairs = spark.range(n).selectExpr(*ids)
+    ratings = pairs.selectExpr("*", "(1 + user_id % 3) * (1 + business_id / 100) AS stars")
+    trainer = FactorTrainer(ratings)
+    with measured_work(spark) as work:
+        model = trainer.fit(rank=1, iterations=2, regularization=1e-6)
+    errors = model.predict(ratings).selectExpr("count(prediction)", "max(abs(prediction - stars))")
+    assert rows_of(errors) == [(n, pytest.approx(0, abs=0.01))]
+    # Each rating is shuffled once for its user and once for its business, and in no step again.
+    assert 0 < work.shuffled < 2.5 * n
