@@ -147,30 +147,50 @@ class SimilarBusinessesStream(VisitStream):
 
 
 class WatchedSetStream(VisitStream):
-    """The support of those fixed ``set_id, business_ids`` sets that some basket contains."""
+    """The support of those fixed ``set_id, business_ids`` sets that some basket contains.
+
+    Each distinct set is stored under one of its businesses, the one that fewest sets name. A batch
+    reads only the sets under the businesses of its users, and only the supports that it raises.
+    """
 
     looked_up_by = ["user_id"]
 
     def __init__(self, spark: SparkSession, folder: str, watched_sets: DataFrame):
         super().__init__(spark, folder)
-        self._sets = keyed_sets(watched_sets, "business_ids")
-        schema = "set_id bigint, support bigint"
-        self._supports = KeyedTable(spark, f"{folder}/supports", schema, ["set_id"])
+        self._watched = keyed_sets(watched_sets, "business_ids")
+        schema = "set_key binary, size int, itemset array<string>, item string"
+        self._sets = History(spark, f"{folder}/sets_by_business", schema, key="item")
+        path, schema = f"{folder}/supports_by_set", "set_key binary, support bigint"
+        self._supports = KeyedHistory(spark, path, schema, key="set_key", keys=["set_key"])
 
     def update(self, arrival: Arrival) -> None:
+        self._require_commits(arrival.version, self._supports)
+        if arrival.version == 0:
+            self._sets.commit(0, _under_least_watched(self._watched))
         earlier = arrival.known(arrival.touched("user_id"))
         visits = earlier.selectExpr(*_VISIT, "false").union(arrival.new.selectExpr(*_VISIT, "true"))
         baskets = materialize(visits.toDF("basket", "item", "is_new"))
+        sets = materialize(self._sets.having(baskets.select("item")).drop("item"))
         # A basket comes to contain a set in the one batch that brings its last missing item.
-        contained = containing_baskets(self._sets, baskets, "bool_or(is_new) AS just_now")
-        completions = contained.where("just_now").groupBy("set_key").count()
-        gains = lookup(self._sets, completions, "set_key")
-        supports = gains.join(self._supports.read(before=arrival.version), "set_id", "left")
-        raised = supports.selectExpr("set_id", "coalesce(support, 0) + count AS support")
+        contained = containing_baskets(sets, baskets, "bool_or(is_new) AS just_now")
+        gains = materialize(contained.where("just_now").groupBy("set_key").count())
+        stored = self._supports.having(gains.select("set_key"), before=arrival.version)
+        raised = lookup(gains, stored, "set_key", "left").selectExpr(
+            "set_key", "coalesce(support, 0) + count AS support"
+        )
         self._supports.commit(arrival.version, raised)
 
     def result(self) -> DataFrame:
-        return self._supports.read()
+        return lookup(self._watched, self._supports.read(), "set_key").select("set_id", "support")
+
+
+def _under_least_watched(sets: DataFrame) -> DataFrame:
+    """The distinct non-empty keyed sets, each with its ``item`` that fewest of them hold."""
+    distinct = materialize(sets.select("set_key", "size", "itemset").distinct())
+    items = distinct.selectExpr("set_key", "explode(itemset) AS item")
+    counted = lookup(items, items.groupBy("item").count(), "item")
+    least = counted.groupBy("set_key").agg(F.expr("min(struct(count, item)).item AS item"))
+    return materialize(lookup(distinct, least, "set_key"))
 
 
 def _both_ways(pairs: DataFrame) -> DataFrame:

@@ -147,6 +147,22 @@ def test_a_small_batch_reads_a_small_part_of_the_similar_pairs(spark, tmp_path,
     assert 0 < work.read < n_pairs and work.shuffled < n_pairs / 20
 
 
+def test_a_small_batch_reads_a_small_part_of_the_watched_sets(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(history, "PART_ROWS", 1000)
+    n_sets = 30_000
+    # Every set names the hot business, and the last one repeats the first.
+    pairs = "id AS set_id", f"array('hot', concat('b', id % {n_sets})) AS business_ids"
+    watched = materialize(spark.range(n_sets + 1).selectExpr(*pairs))
+    stream = WatchedSetStream(spark, str(tmp_path), watched)
+    visits = "concat('u', set_id) AS user_id", "explode(business_ids) AS business_id"
+    stream.apply(materialize(watched.selectExpr(*visits)), 0)
+    with measured_work(spark) as work:
+        stream.apply(frame(spark, [("u7", "b0"), ("new", "hot")], "interactions"), 1)
+    assert_same_rows(stream.result().where("support <> 1"), [(0, 3), (n_sets, 3)])
+    assert stream.result().count() == n_sets + 1
+    assert 0 < work.read < n_sets / 3 and work.shuffled < n_sets / 20
+
+
 def test_a_keyed_history_finds_the_current_rows(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(history, "PART_ROWS", 10)
     monkeypatch.setattr(committed, "FOLD", 2)
