@@ -8,7 +8,7 @@ from footfall.llm.contamination import Benchmark, drop_contaminated
 from footfall.llm.exact_duplicates import drop_exact_duplicates
 from footfall.llm.html_text import with_visible_text
 from footfall.llm.language import LanguageIdentifier
-from footfall.llm.licenses import keep_permitted, with_licenses
+from footfall.llm.licenses import keep_permitted, with_chosen_licenses, with_licenses
 from footfall.llm.near_duplicates import Likeness, drop_near_duplicates
 from footfall.llm.personal_data import with_personal_data
 from footfall.llm.plans import MIN_QUALITY, tokenized
@@ -94,6 +94,13 @@ def filter_licenses(
     return write_table(keep_permitted(spark.read.parquet(documents), strictest), output)
 
 
+def accept_licenses(spark: SparkSession, accepted: str, documents: str, output: str) -> DataFrame:
+    """Keep the documents that a comma-separated list of licences covers, or that state none."""
+    names = accepted.replace(",", " ").split()
+    chosen = with_chosen_licenses(spark.read.parquet(documents), names)
+    return write_table(chosen.where("used_under IS NOT NULL"), output)
+
+
 def mine_collocations(
     spark: SparkSession,
     documents: str,
@@ -141,6 +148,7 @@ JOBS = [
     shard,
     tag_licenses,
     filter_licenses,
+    accept_licenses,
     mine_collocations,
     whiten,
     fit_whitening,

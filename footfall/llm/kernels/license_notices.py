@@ -11,8 +11,10 @@ from footfall.llm.kernels.arrays import code_points
 from footfall.llm.kernels.license_phrases import PHRASES
 from footfall.llm.kernels.license_terms import (
     PRECEDENCE,
+    RESTRICTIONS,
     family_of,
     freest_terms,
+    is_known,
     is_operand,
     postfix,
     read_expression,
@@ -28,6 +30,8 @@ _VERBS = set(b"available be been distributed licenced licensed offered published
 _FOLD = bytes(byte if byte > 127 or chr(byte).isalnum() else 32 for byte in range(256)).lower()
 _IN_WORD = np.frombuffer(_FOLD, np.uint8) != 32
 _COLON = re.compile(r"[ \t]*+:")
+_ASSIGNMENT = re.compile(r"""["']?[ \t]*+[:=][ \t]*+["']?|(?<=@licen[cs]e)[ \t]""")
+_END_OF_VALUE = re.compile(r"""[ \t]*+(?:["'\r\n]|\*/|\Z)""")
 _ADDRESS = re.compile(r"(?ai)\W*+https?://[^\s<>()\"]++")
 _VERSION = re.compile(
     r"(?ai)(?:[/-]|[ ,(]*+)(?:(?:version\W++|v\.? ?)(\d)|(\d)(?=\.\d))(\.\d)?\b"
@@ -100,7 +104,7 @@ class _StatementReader:
         self._text, self._words, self._starts, self._ends = text, words, edges[::2], edges[1::2]
         self._statements: list[list[str]] = []
         self._linked: dict[int, str] = {}
-        self._read_to = 0
+        self._read_to = self._tried_to = 0
         self._denying = False
         self.mentions: list[Mention] = []
 
@@ -110,8 +114,11 @@ class _StatementReader:
         name, is_new = PHRASES[kind][phrase], start >= self._read_to
         if kind == "tag":
             if is_new and (colon := _COLON.match(self._text, end)):
-                self._denying = False
-                self._read_tag(phrase, colon.end())
+                self._take_expression(kind, phrase, read_expression(self._text, colon.end()))
+            return
+        if kind == "field":
+            if is_new and start >= self._tried_to:
+                self._read_field(phrase, end)
             return
         if kind == "name":
             kind = "denial" if self._denying and not is_new else self._kind_of_name(word)
@@ -135,12 +142,22 @@ class _StatementReader:
             tokens += ["AND", "(", *statement, ")"] if bracketed else ["AND", *statement]
         return tokens[1:]
 
-    def _read_tag(self, phrase: str, at: int) -> None:
-        located = read_expression(self._text, at)
+    def _read_field(self, phrase: str, at: int) -> None:
+        """Prose has the word too, so the whole value must be an expression with a known licence."""
+        assignment = _ASSIGNMENT.match(self._text, at)
+        if not (located := assignment and read_expression(self._text, assignment.end())):
+            return
+        tokens, self._tried_to = [token for token, _, _ in located], located[-1][2]
+        is_whole = _END_OF_VALUE.match(self._text, self._tried_to)
+        if is_whole and postfix(tokens) and any(map(is_known, tokens)):
+            self._take_expression("field", phrase, located)
+
+    def _take_expression(self, kind: str, phrase: str, located: list[tuple[str, int, int]]) -> None:
+        self._denying = False
         for token, start, end in located:
             if is_operand(token):
                 word = self._word_from(start)
-                self.mentions.append(Mention("tag", start, end, word, phrase, family_of(token)))
+                self.mentions.append(Mention(kind, start, end, word, phrase, family_of(token)))
             self._read_to = end
         tokens = [token for token, _, _ in located]
         self._statements.append(tokens if postfix(tokens) else ["NOASSERTION"])
@@ -168,7 +185,7 @@ class _StatementReader:
             return
         if operator in PRECEDENCE and (operator == "WITH") == is_exception:
             self._statements[-1] += [operator, name]
-        elif not is_exception:
+        elif not is_exception or family_of(name) in RESTRICTIONS:
             self._statements.append([name])
 
     def _versioned(self, name: str, end: int) -> tuple[str, int]:

@@ -89,6 +89,7 @@ _GRANTS = {
 }
 _EXCEPTIONS = {
     "classpath exception": "Classpath-exception",
+    "commons clause": "Commons-Clause",
     "gcc runtime library exception": "GCC-exception",
 }
 
@@ -100,4 +101,5 @@ PHRASES = {
     "exception": _EXCEPTIONS,
     "reservation": {"all rights reserved": "all-rights-reserved"},
     "tag": {"spdx license identifier": ""},
+    "field": dict.fromkeys(["licence", "license", "license expression"], ""),
 }

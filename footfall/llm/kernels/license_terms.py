@@ -16,13 +16,20 @@ FAMILIES = {
 TERMS = list(FAMILIES)
 # Exceptions that let other works link with a copyleft one.
 LINKING_EXCEPTIONS = {"classpath-exception", "gcc-exception", "linux-syscall-note"}
+# Riders that take rights away from the licence that they are added to.
+RESTRICTIONS = {"commons-clause"}
+# How identifiers begin that limit use although their family does not. BSL-1.0 is Boost's licence,
+# while BSL-1.1 is a common spelling of the Business Source License.
+LIMITED_VARIANTS = ("bsd-3-clause-no-military", "bsd-3-clause-no-nuclear", "bsl-1.1")
 
 _RANKS = {
     family.lower(): rank
     for rank, families in enumerate(FAMILIES.values())
     for family in families.split()
 }
-_WEAK_COPYLEFT, _COPYLEFT, _UNKNOWN = map(TERMS.index, ("weak-copyleft", "copyleft", "unknown"))
+_WEAK_COPYLEFT, _COPYLEFT, _LIMITED_USE, _UNKNOWN = map(
+    TERMS.index, ("weak-copyleft", "copyleft", "limited-use", "unknown")
+)
 
 PRECEDENCE = {"OR": 1, "AND": 2, "WITH": 3}
 
@@ -35,6 +42,19 @@ def family_of(identifier: str) -> str:
     return _VERSION.sub("", identifier).lower()
 
 
+def rank_of(identifier: str) -> int:
+    """The place of the licence's terms in ``TERMS``."""
+    family = family_of(identifier)
+    if family in RESTRICTIONS or identifier.lower().startswith(LIMITED_VARIANTS):
+        return _LIMITED_USE
+    return _RANKS.get(family, _UNKNOWN)
+
+
+def is_known(identifier: str) -> bool:
+    """Whether the terms of the licence are on record."""
+    return rank_of(identifier) != _UNKNOWN
+
+
 def is_operand(token: str) -> bool:
     """Whether the token names a licence or an exception."""
     return token not in PRECEDENCE and token not in ("(", ")")
@@ -79,11 +99,13 @@ def freest_terms(program: Sequence[str]) -> str:
     ranks: list[int] = []
     for place, token in enumerate(program):
         if is_operand(token):
-            ranks.append(_RANKS.get(family_of(token), _UNKNOWN))
+            ranks.append(rank_of(token))
             continue
         right, left = ranks.pop(), ranks.pop()
         if token != "WITH":
             ranks.append(min(left, right) if token == "OR" else max(left, right))
+        elif family_of(program[place - 1]) in RESTRICTIONS:
+            ranks.append(max(left, right))
         elif left == _COPYLEFT and family_of(program[place - 1]) in LINKING_EXCEPTIONS:
             ranks.append(_WEAK_COPYLEFT)
         else:

@@ -1,18 +1,23 @@
 """Find the licences that texts name, and work out what they allow together.
 
-One Aho-Corasick pass over the words of a text finds ``SPDX-License-Identifier`` tags, the phrases
-of notices and the addresses of licences. Words are runs of digits, letters and characters beyond
-ASCII, with A-Z in either case, so a notice is found across line breaks and comment marks.
+One Aho-Corasick pass over the words of a text finds ``SPDX-License-Identifier`` tags, the
+``license`` fields of package manifests, the phrases of notices and the addresses of licences. Words
+are runs of digits, letters and characters beyond ASCII, with A-Z in either case, so a notice is
+found across line breaks and comment marks.
 
 A tag holds an expression with AND, OR, WITH and brackets, and notices joined by those words make
 one too. A shunting-yard parser evaluates them to the freest ``TERMS`` that a user may choose.
 This sorts a corpus; it is no legal advice.
 """
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.llm.columns import map_texts
+from footfall.llm.kernels.license_choice import LicenseChooser
 from footfall.llm.kernels.license_notices import LicenseScanner
 from footfall.llm.kernels.license_terms import TERMS
 
@@ -21,6 +26,7 @@ COMMON_NAMES = ("gnu general public license", "apache license", "cc by", "mit li
 # How surely each kind of mention says that the text itself has such terms.
 CONFIDENCE = {
     "tag": 1.0,
+    "field": 0.9,
     "notice": 0.9,
     "link": 0.8,
     "reservation": 0.7,
@@ -39,7 +45,8 @@ def with_licenses(docs: DataFrame, text: str = "text", output: str = "license")
     - ``n_words``: the length of the text.
     - ``mentions``: spans by start, longest first, with the number of their first ``word`` and the
       ``label`` of their licence. A ``name`` counts as a ``notice`` behind the word "under", and as
-      a ``denial``, which states nothing, behind words like "not licensed under".
+      a ``denial``, which states nothing, behind words like "not licensed under". A ``field`` such
+      as ``"license": "MIT"`` counts if its whole value is an expression with a known licence.
     - ``expression``: all statements joined by AND; a malformed tag is ``NOASSERTION``. A ``link``
       adds its licence unless a statement names it, and a plus allows later versions.
     - ``terms``: its value, or ``reserved`` if the text only reserves its rights.
@@ -68,6 +75,26 @@ def keep_permitted(
     return rows.where(F.coalesce(permitted, F.lit(unstated))).select("row.*")
 
 
+def with_chosen_licenses(
+    docs: DataFrame, accepted: Sequence[str], text: str = "text", output: str = "used_under"
+) -> DataFrame:
+    """Add those of the ``accepted`` SPDX identifiers under which each text may be used.
+
+    They satisfy its whole expression, and each OR takes the side that comes earlier in
+    ``accepted``. An identifier without a version accepts its whole family, and ``+`` or
+    ``-or-later`` reaches later versions on either side. An exception needs no accepting, but a
+    rider that takes rights away, such as ``Commons-Clause``, does.
+
+    The array is null if no choice satisfies the text, or if it only reserves its rights. It is
+    empty for a text that states nothing, like a null or empty one. Rows, long texts and a column
+    named ``output`` are treated as in :func:`with_licenses`.
+    """
+    if isinstance(accepted, str) or any(name.split() != [name] for name in accepted):
+        raise ValueError(f"Give the accepted licences as single identifiers, not as {accepted!r}.")
+    chooser = partial(LicenseChooser, list(accepted))
+    return docs.withColumn(output, map_texts(chooser, "array<string>", text))
+
+
 def labels_of(mentions: Column) -> Column:
     """The distinct labels of the mentions, sorted and joined by commas."""
     return F.array_join(F.array_sort(F.array_distinct(mentions.label)), ",")

@@ -1,16 +1,20 @@
 """The notices here are made up for the tests and license nothing."""
 
 import re
+from itertools import accumulate
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from footfall.cli import main
 from footfall.llm import plans
+from footfall.llm.jobs import JOBS
+from footfall.llm.kernels.license_choice import LicenseChooser
 from footfall.llm.kernels.license_notices import LicenseScanner
 from footfall.llm.kernels.license_phrases import PHRASES
 from footfall.llm.kernels.license_terms import TERMS, freest_terms, postfix
-from footfall.llm.licenses import COMMON_NAMES, keep_permitted, with_licenses
+from footfall.llm.licenses import COMMON_NAMES, keep_permitted, with_chosen_licenses, with_licenses
 from footfall.llm.plans_sql import COMMON_LICENSE_PLACES
 from tests.helpers import assert_same_rows, query_tables, rows_of
 from tests.llm.corpus import identified, prose, with_clashing_columns, write_corpus
@@ -124,6 +128,40 @@ def test_a_denied_licence_is_a_mention_but_no_statement(text, kinds, terms):
     assert ([mention.kind for mention in mentions], found) == (kinds.split(), terms)
 
 
+@pytest.mark.parametrize(
+    "text, expression",
+    [
+        ('{"name": "x", "license": "(MIT OR Apache-2.0)"}', "(MIT OR Apache-2.0)"),
+        ("[package]\nlicense = 'GPL-3.0-or-later'\nedition = 2", "GPL-3.0-or-later"),
+        ("License-Expression: ISC AND LicenseRef-Mine\r\n", "ISC AND LicenseRef-Mine"),
+        ("Files: *\nLicence: GPL-2+ or Artistic", "GPL-2+ OR Artistic"),
+        ("---\nlicense: cc-by-nc-4.0\n---", "cc-by-nc-4.0"),
+        ("/** @license MPL-2.0 */", "MPL-2.0"),
+        ("License: Apache License, Version 2.0", "Apache-2.0"),
+        ("A driving license: MIT students need one", None),
+        ('"license": "Unheard-of"', None),
+        ("a license MIT", None),
+    ],
+)
+def test_a_field_counts_if_its_whole_value_is_an_expression(text, expression):
+    assert SCANNER([text])[0][2] == expression
+
+
+@pytest.mark.parametrize(
+    "text",
+    [
+        f"{TAG} Apache-2.0 WITH Commons-Clause",
+        f"{TAG} BSD-3-Clause-No-Nuclear-License-2014",
+        f"{TAG} BSL-1.1",
+        "under the Apache License 2.0 with the Commons Clause",
+        '"Commons Clause" License Condition v1.0. Otherwise under the MIT license.',
+    ],
+)
+def test_riders_and_variants_that_limit_use_are_not_permissive(text):
+    assert SCANNER([text])[0][-1] == "limited-use"
+    assert LicenseChooser(["Apache", "BSD", "BSL", "MIT"])([text]) == [None]
+
+
 def test_every_phrase_names_a_licence_with_known_terms():
     for kind in ("name", "link", "notice"):
         for phrase, identifier in PHRASES[kind].items():
@@ -174,7 +212,7 @@ def test_expressions_are_parsed_as_python_parses_them(expression):
 
 
 PIECES = "GNU general public License apache CC by MIT nc gnu_general_public under or é K 2".split()
-PIECES += ["not under ", "http://", "opensource.org/licenses/", "licence"]
+PIECES += ["not under ", "http://", "opensource.org/licenses/", "licence", "license: ", '"']
 
 
 @settings(max_examples=1000)
@@ -193,8 +231,9 @@ def test_every_place_of_a_common_name_is_found(pieces):
         ("the " * 100_000 + "mit license or the " * 50_000, "permissive"),
         ("not " + "be " * 100_000 + "under the gnu gpl or " * 50_000, None),
         ("gplv3-http://gnu.org/licenses/gpl/" * 50_000, "copyleft"),
+        ("License:" * 100_000, None),
     ],
-    ids=["brackets", "tags", "names", "denials", "links"],
+    ids=["brackets", "tags", "names", "denials", "links", "fields"],
 )
 def test_very_long_statements_take_linear_time(text, terms):
     assert SCANNER([text])[0][-1] == terms
@@ -231,3 +270,54 @@ def test_filtering_by_terms_keeps_repeats_and_clashing_columns(spark):
         assert_same_rows(keep_permitted(docs, **options), expected)
     with pytest.raises(ValueError, match="lenient"):
         keep_permitted(docs, "lenient")
+
+
+@pytest.mark.parametrize(
+    "accepted, stated, chosen",
+    [
+        ("MIT Apache-2.0", "Apache-2.0 OR MIT", "MIT"),
+        ("Apache-2.0 MIT", "(MIT OR Apache-2) AND mit", "Apache-2.0 MIT"),
+        ("GPL-3.0", "GPL-2.0-or-later WITH Classpath-exception-2.0", "GPL-3.0"),
+        ("GPL-3.0", "GPL-2.0-only", None),
+        ("GPL-2.0-only", "GPL-3.0+", None),
+        ("CC-BY-3.0+", "CC-BY-4.0", "CC-BY-3.0+"),
+        ("CC-BY", "CC-BY-NC-4.0", None),
+        ("BSD", "BSD-4-Clause", "BSD"),
+        ("BSD-3-Clause", "BSD-3-Clause-Clear OR BSD", None),
+        ("MIT Commons-Clause", "MIT WITH Commons-Clause", "MIT Commons-Clause"),
+        ("LicenseRef-Mine", "LicenseRef-Yours OR LicenseRef-Mine", "LicenseRef-Mine"),
+        ("MIT", "(MIT", None),
+        ("GPL-3.0", f"GPL-{'9' * 5000}", None),
+    ],
+    ids=lambda value: str(value)[:30],
+)
+def test_hand_worked_choices(accepted, stated, chosen):
+    assert LicenseChooser(accepted.split())([f"{TAG} {stated}"]) == [chosen and chosen.split()]
+
+
+@settings(max_examples=500)
+@given(EXPRESSIONS, st.lists(OPERANDS, unique=True))
+def test_a_choice_satisfies_the_expression_with_the_earliest_licences(expression, accepted):
+    def satisfied_by(names: list[str]) -> bool:
+        truth = {name: name in names for name in RANKS}
+        return eval(expression.replace("AND", "and").replace("OR", "or"), {}, truth)
+
+    (chosen,) = LicenseChooser(accepted)([f"{TAG} {expression}"])
+    enough = next(filter(satisfied_by, accumulate([name] for name in accepted)), None)
+    assert (chosen and chosen[-1]) == (enough and enough[-1])
+    assert chosen is None or satisfied_by(chosen)
+
+
+def test_accepting_licences_keeps_repeats_and_clashing_columns(spark, tmp_path):
+    long = f"{prose(1, 50_000)} under the GNU GPL or the MIT license"
+    texts = [None, "", long, long, "All rights reserved", "GNU GPL", "license = 'ISC AND MIT'"]
+    docs = with_clashing_columns(identified(spark, list(enumerate(texts)) * 2), "used_under")
+    docs.write.parquet(f"{tmp_path}/docs")
+    main(["accept-licenses", "MIT, ISC", f"{tmp_path}/docs", f"{tmp_path}/out"], JOBS)
+    kept = spark.read.parquet(f"{tmp_path}/out")
+    expected = [(0, []), (1, []), (2, ["MIT"]), (3, ["MIT"]), (6, ["MIT", "ISC"])]
+    assert kept.columns == docs.columns
+    assert_same_rows(kept.select("doc_id", "used_under"), expected * 2)
+    assert with_chosen_licenses(docs.limit(0), ["MIT"]).isEmpty()
+    with pytest.raises(ValueError, match="single identifiers"):
+        with_chosen_licenses(docs, ["MIT OR ISC"])
