@@ -34,9 +34,13 @@ _STAGE = ["element", "level", "side"]
 _PROFILE = [*_STAGE, "size", "digest_a", "digest_b"]
 
 
-def crowd_tallies(asked: DataFrame, vectors: DataFrame) -> DataFrame:
-    """Partial tallies for the distinct requests ``id, element``, none of a very long vector."""
-    crossings = _crossings(asked, vectors)
+def crowd_tallies(asked: DataFrame, vectors: DataFrame, voters: DataFrame) -> DataFrame:
+    """Partial tallies of the ``voters``, some of the vectors, for the requests ``id, element``.
+
+    The requests are distinct. Either their vectors or the voters' may be very long, but not both,
+    since it is the short side's block that bounds a tile.
+    """
+    crossings = _crossings(asked, vectors, voters)
     profiles = _profiles(crossings)
     groups = _in_blocks(profiles)
     tile = ["element", "level", "block_1", "block_2"]
@@ -49,11 +53,11 @@ def crowd_tallies(asked: DataFrame, vectors: DataFrame) -> DataFrame:
     ).drop("level", "leader")
 
 
-def _crossings(asked: DataFrame, vectors: DataFrame) -> DataFrame:
+def _crossings(asked: DataFrame, vectors: DataFrame, voters: DataFrame) -> DataFrame:
     """The ``value`` of each request (side 1) and rater (side 2) on the bridges that both cross."""
     bridges = vectors.selectExpr("id", "element AS bridge", "value")
     routes = materialize(lookup(asked.select(*REQUEST), bridges, "id"))
-    crossers = materialize(_crossers(routes.select(*_SPAN).distinct(), vectors))
+    crossers = materialize(_crossers(routes.select(*_SPAN).distinct(), voters))
     widths = side_sizes(routes, crossers, _SPAN).where("rows_2 > 0")
     widths = widths.selectExpr(*_SPAN, f"log({LEVEL_STEP}, double(rows_1) * rows_2) AS width")
     sides = routes.selectExpr("*", "0D AS rating", "1L AS copies", "1 AS side").unionByName(

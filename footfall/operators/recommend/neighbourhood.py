@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions import bitmaps
-from footfall.operators.joins import lookup
+from footfall.operators.joins import lookup, union_all
 from footfall.operators.overlap import SetIndex, Threshold
 from footfall.operators.recommend.crowds import crowd_tallies
 from footfall.operators.recommend.long_vectors import weights_in_slices
@@ -38,7 +38,7 @@ LOWEST, HIGHEST = 0, 5
 
 # A target is crowded if pairing its requests and raters gives more rows than this for each of them.
 CROWD = 32
-# A subject with more ratings would fill a good part of a block, and is paired with each rater.
+# Two vectors with more ratings each could overfill a tile, and are weighed as a pair instead.
 LONG = 4096
 # The weight of two subjects who both have more ratings than this is computed only once.
 # Any other is cheaper to compute anew for each request than to share between requests.
@@ -87,16 +87,23 @@ class NeighbourhoodModel:
         demand = asked.groupBy("element").agg(F.count("*").alias("askers"))
         described = lookup(lookup(asked, demand, "element"), self.summaries, "id")
         busy = f"double(askers) * raters > {crowd} * (askers + raters)"
-        asked, n_spared = materialize_measured(
-            described.selectExpr("*", f"{busy} AND size <= least(raters, {LONG}) AS crowded"),
-            "coalesce(sum(if(crowded, double(raters), 0)), 0)",
+        short, long = f"size <= {LONG}", f"size > {LONG}"
+        spared = (f"coalesce(sum(if(crowded AND {own}, raters, 0D)), 0)" for own in (short, long))
+        asked, (spared_by_short, spared_by_long) = materialize_measured(
+            described.selectExpr("*", f"{busy} AND size <= raters AS crowded"),
+            f"struct({', '.join(spared)})",
         )
-        if n_spared > FEW_ROWS:
-            votes = self._votes(self._neighbours(asked.where("NOT crowded")))
-            votes = votes.unionByName(crowd_tallies(asked.where("crowded"), self.vectors))
-        else:
-            votes = self._votes(self._neighbours(asked))
-        return self._answer(requests, votes).drop("n_neighbours")
+        crowded, tallies, pairs = asked.where("crowded"), [], []
+        if spared_by_short > FEW_ROWS:
+            tallies.append(crowd_tallies(crowded.where(short), self.vectors, voters=self.vectors))
+            asked = asked.where(f"NOT (crowded AND {short})")
+        if spared_by_long > FEW_ROWS:
+            voters = lookup(self.vectors, self.summaries.where(long), "id", "anti")
+            tallies.append(crowd_tallies(crowded.where(long), self.vectors, voters))
+            pairs.append(self._neighbours(crowded.where(long), among=long))
+            asked = asked.where(f"NOT (crowded AND {long})")
+        tallies.append(self._votes(union_all([*pairs, self._neighbours(asked)])))
+        return self._answer(requests, union_all(tallies)).drop("n_neighbours")
 
     def predict_from_similar(self, requests: DataFrame, min_jaccard: float = 0.5) -> DataFrame:
         """Add ``n_neighbours, prediction``, taking only others with mostly the same ratings."""
@@ -121,10 +128,13 @@ class NeighbourhoodModel:
     def _asked(self, requests: DataFrame) -> DataFrame:
         return self._coded(requests, "inner").select("id", "element", "raters").distinct()
 
-    def _neighbours(self, asked: DataFrame) -> DataFrame:
-        """Each subject ``id_1`` with the raters ``id_2`` of its target that it may overlap."""
+    def _neighbours(self, asked: DataFrame, among: str = "true") -> DataFrame:
+        """Each subject ``id_1`` with the raters ``id_2`` of its target that it may overlap.
+
+        ``among`` is SQL that chooses raters by their summaries.
+        """
         sizes = asked.selectExpr("element", "askers AS rows_1", "raters AS rows_2").distinct()
-        raters = lookup(self.vectors, self.summaries, "id")
+        raters = lookup(self.vectors, self.summaries.where(among), "id")
         met = tiled_join(asked, raters, ["element"], plan_blocks(sizes, ["element"]))
         return met.where(f"{bitmaps.COMMON_BITS} > 0")
 

@@ -33,10 +33,11 @@ def prediction(ratings: dict[str, dict[str, float]], subject: str, target: str)
         if target not in other or not common:
             continue
         xs, ys = ([Fraction(str(side[key])) for key in common] for side in (own, other))
-        dx, dy = [x - mean(xs) for x in xs], [y - mean(ys) for y in ys]
+        mean_x, mean_y = mean(xs), mean(ys)
+        dx, dy = [x - mean_x for x in xs], [y - mean_y for y in ys]
         norm = math.sqrt(sum(x * x for x in dx) * sum(y * y for y in dy))
         weight = sum(x * y for x, y in zip(dx, dy)) / norm if norm else 0.1
-        pull += weight * (other[target] - mean(ys))
+        pull += weight * (other[target] - mean_y)
         mass += abs(weight)
     return min(max(mean(own.values()) + pull / mass, 0.0), 5.0) if mass else mean(own.values())
 

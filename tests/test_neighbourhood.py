@@ -207,6 +207,30 @@ def test_a_business_that_everyone_rates_is_split_among_the_tiles(spark, tile_siz
     assert max(rows_of(tile_sizes[crowds])) < (2 * crowds.BLOCK_RATINGS,) < (len(ratings["hot"]),)
 
 
+def test_popular_businesses_are_not_paired_with_all_that_a_critic_rated(
+    spark, tile_sizes, monkeypatch
+):
+    monkeypatch.setattr(neighbourhood, "LONG", 10)
+    monkeypatch.setattr(crowds, "BLOCK_RATINGS", 2500)
+    rng, n_popular, n_small = random.Random(6), 1000, 7000
+    fans = {f"hit{k}": range(6 * k, 6 * k + 12) for k in range(n_popular)}
+    fans["hit0"] = range(6 * n_popular)
+    fans |= {f"b{k}": range(k, k + 3) for k in range(n_small)}
+    ratings = {name: {f"u{k}": rng.randint(1, 5) for k in own} for name, own in fans.items()}
+    for business in ["hit0", "hit1", "hit8", *list(fans)[n_popular:]]:
+        ratings[business]["critic"] = rng.randint(1, 5)
+    rows = [(user, name, stars) for name, own in ratings.items() for user, stars in own.items()]
+    model = NeighbourhoodModel.fit(frame(spark, rows, "train_ratings"), "business")
+    requests = frame(spark, [("critic", name) for name in list(fans)[:n_popular]], "interactions")
+    with measured_work(spark) as work:
+        found = dict(rows_of(model.predict(requests).drop("user_id")))
+    assert len(found) == n_popular
+    for name in ("hit0", "hit2", "hit8", "hit999"):
+        assert found[name] == pytest.approx(brute_force.prediction(ratings, name, "critic"))
+    assert 0 < work.shuffled < n_popular * n_small / 4
+    assert max(rows_of(tile_sizes[crowds])) < (2 * crowds.BLOCK_RATINGS,) < (len(fans["hit0"]),)
+
+
 def test_users_with_identical_ratings_are_not_paired_out(spark):
     users = spark.range(60_000).selectExpr("id AS user_id")
     rated = "stack(3, 1L, 1D, 2L, 2D, 3L, 4.5D) AS (business_id, stars)"
