@@ -47,7 +47,8 @@ def spanning_forests(batches: Batches, bounds: Sequence[int], jaccard: float) ->
 def partner_counts(batches: Batches, bounds: Sequence[int]) -> Batches:
     """``threshold, id, n``: per bound, the copies that share that many elements with a core.
 
-    A pair is compared once, and counts for both of its cores.
+    A pair is compared once, and counts for both of its cores. One within a ``palette``, if the
+    tile has that column, is passed over.
     """
     for first, second in _sides(batches)[:1]:
         blocks = [first] if first is second else [first, second]
@@ -55,7 +56,7 @@ def partner_counts(batches: Batches, bounds: Sequence[int]) -> Batches:
         own_further, further = (block["copies"].to_numpy() - 1 for block in (first, second))
         copied = np.flatnonzero(further)
         lowest = np.minimum(bounds, np.iinfo(np.uint16).max).astype(np.uint16)[:, None, None]
-        for strip, common in _overlaps(first, second):
+        for strip, common in _between_palettes(first, second):
             matches = common >= lowest
             bits = np.bitwise_count(np.packbits(matches, axis=2))
             counts[0][:, strip] = bits.sum(axis=2, dtype=np.uint32)
@@ -170,6 +171,18 @@ def _overlaps(first: pa.RecordBatch, second: pa.RecordBatch) -> Iterator[tuple[s
     return ((strip, onward.of(strip) * (earlier.of(strip) == 0)) for strip in strips(*shape))
 
 
+def _between_palettes(
+    first: pa.RecordBatch, second: pa.RecordBatch
+) -> Iterator[tuple[slice, np.ndarray]]:
+    """:func:`_overlaps`, with 0 for two cores of the same palette."""
+    overlaps = _overlaps(first, second)
+    if "palette" not in first.column_names:
+        return overlaps
+    own = first["palette"].fill_null(-1).to_numpy()
+    other = second["palette"].fill_null(-2).to_numpy()
+    return ((strip, common * (own[strip, None] != other)) for strip, common in overlaps)
+
+
 def _entries(block: pa.RecordBatch, elements: np.ndarray, column: str = "core") -> Entries:
     """The elements of a block's cores, valued by how far behind ``place`` they stand."""
     cores = block[column]

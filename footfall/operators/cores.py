@@ -6,7 +6,8 @@ a spanning forest, a count or a sum for each group, its best partners, or a hist
 also share a rarer element are few, and still come from the overlap join.
 
 A forest needs few of the tiles. Neighbouring blocks already connect most of a dense collection,
-and what is connected need not be compared again (Sutton, Ben-Nun and Barak, 2018).
+and what is connected need not be compared again (Sutton, Ben-Nun and Barak, 2018). Degrees need no
+tiles between cores that are drawn from the same small palette of elements.
 """
 
 from collections.abc import Callable, Sequence
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 from footfall.kernels import bitsets
 from footfall.operators.joins import lookup
 from footfall.operators.overlap import JACCARD, SetIndex, Threshold
+from footfall.operators.palettes import counts_within_palettes, with_palettes
 from footfall.operators.ranking import with_position
 from footfall.operators.sets import both_directions
 from footfall.operators.tiles import in_tiles
@@ -34,6 +36,8 @@ LONGEST_CORE = 2048
 # A block has about this many elements. Each core counts some more, which bounds their number.
 BLOCK_ELEMENTS = 262_144
 _CORE_ELEMENTS = 48
+# Looking for palettes takes further jobs, which do not pay if no more blocks than this meet.
+FEW_BLOCKS = 8
 
 _EVERYONE = -1
 
@@ -125,7 +129,14 @@ class Cores:
     def degrees(self, bounds: Sequence[int]) -> DataFrame:
         """``threshold, id, degree``: with how many other cores each shares that many elements."""
         kernel = partial(bitsets.partner_counts, bounds=bounds)
-        counts = _reduce(self._tiles, kernel, "0 AS threshold", "id", "0L AS n")
+        columns = "0 AS threshold", "id", "0L AS n"
+        groups = with_palettes(self._groups) if self._gathered[1] > FEW_BLOCKS else None
+        if groups is None:
+            counts = _reduce(self._tiles, kernel, *columns)
+        else:
+            gathered, _ = self._gather(groups.withColumn("component", F.col("palette")))
+            between = _reduce(_tiled(gathered.drop("width", "bits"), _ALL_OPEN), kernel, *columns)
+            counts = between.union(counts_within_palettes(groups, bounds))
         others = counts.groupBy("threshold", "id").agg((F.sum("n") - 1).alias("degree"))
         linked = lookup(self._members, others.where("degree > 0"), {"leader": "id"})
         return linked.select("threshold", "id", "degree")

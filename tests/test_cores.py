@@ -8,9 +8,10 @@ import pyarrow as pa
 import pytest
 
 from footfall.functions.hashing import random_family
-from footfall.kernels import bitsets, sparse
-from footfall.operators import banding_recall, cores, overlap, similarity
+from footfall.kernels import bitsets, sparse, subsets
+from footfall.operators import banding_recall, cores, overlap, palettes, similarity
 from footfall.operators.graph import modularity
+from footfall.operators.graph.bundles import BundledGraph
 from footfall.operators.graph.components import linked_groups
 from footfall.operators.graph.paths import shortest_paths_from_hub
 from footfall.operators.overlap import Threshold
@@ -261,6 +262,42 @@ def test_a_tile_counts_each_pair_for_both_of_its_cores(sizes):
     assert_same_rows(found, [row for row in expected if row[-1]])
 
 
+@pytest.mark.parametrize("width", [1, 5, 14])
+def test_counts_over_subsets_equal_comparing_all_pairs(width):
+    rng, n, bounds = np.random.default_rng(width), 300, [1, 2, 7, 14, 15]
+    bits, copies = rng.integers(1, 1 << width, n), rng.integers(1, 2**54, n)
+    rows = {"palette": np.full(n, 7), "width": np.full(n, width), "bits": bits, "copies": copies}
+    common = np.bitwise_count(bits[:, None] & bits)
+    counts = {bound: ((common >= bound) @ copies).tolist() for bound in bounds}
+    expected = {(bound, 7, *row) for bound in bounds for row in zip(bits.tolist(), counts[bound])}
+    found = subsets.partner_counts(iter(pa.table(rows).to_batches(70)), bounds)
+    assert_same_rows(pa.Table.from_batches(found), expected)
+
+
+def test_only_cores_that_stray_from_their_palette_are_compared(spark, monkeypatch):
+    monkeypatch.setattr(cores, "BLOCK_ELEMENTS", 6000)
+    # Two towns have 16 popular businesses each and share 2. A few users stray, and some are copies.
+    n, bounds, in_tiles, tiled_rows = 12_000, [2, 5, 8], cores.in_tiles, []
+    chosen = np.random.default_rng(0).random((n, 16)).argsort(axis=1)[:, :8]
+    bits = (1 << chosen).sum(axis=1) << 14 * (np.arange(n) % 3 == 0)
+    bits[::400] |= 1 | 1 << 29
+
+    def recording(rows, *arguments):
+        tiled_rows.append(rows.count())
+        return in_tiles(rows, *arguments)
+
+    monkeypatch.setattr(cores, "in_tiles", recording)
+    expected = [
+        (bound, vertex, int(np.count_nonzero(np.bitwise_count(bits & own) >= bound)) - 1)
+        for vertex, own in enumerate(bits)
+        for bound in bounds
+    ]
+    degrees = BundledGraph.of(members_from_bits(spark, bits), bounds).degrees()
+    assert_same_rows(degrees, [row for row in expected if row[-1]])
+    # There are about ninety blocks, and all their tiles would hold each core that many times.
+    assert 0 < sum(tiled_rows) < 30 * n
+
+
 def test_links_of_distinct_cores_are_counted_in_tiles(spark, tmp_path):
     bits = varied_cores(20_000)
     expected = [summary_by_search(bits, threshold) for threshold in (3, 5, 7, 10)]
