@@ -11,8 +11,9 @@ but one word, so the same step counts the phrases that are one word longer.
 The texts are read once and never shuffled.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 from footfall.llm.columns import limit_batches, whole_text
 from footfall.llm.kernels import pair_tiles, phrase_streams
 from footfall.llm.kernels.pair_tiles import COLUMN_BITS, SIDE_BITS
+from footfall.llm.kernels.phrase_streams import FILTER_BITS, FILTER_STEP
 from footfall.operators.joins import lookup, stored_side, suffixed, union_all
 from footfall.operators.ranking import running_totals, with_position
 from footfall.scratch import materialize, materialize_measured
@@ -34,6 +36,7 @@ HEAD_BYTES = 32 << 20
 TASK_PLACES = 8_000_000
 
 _WORD_BLOCK = "terms array<struct<lang: string, word: string, count: long>>, ids binary"
+_TAIL = "block long, tail binary"
 # A task gets several shares of the pairs, which evens out its load, and holds one at a time.
 _SHARES_PER_TASK = 4
 
@@ -65,19 +68,20 @@ def frequent_phrases(
         F.coalesce(F.make_valid_utf8(lang), F.lit(UNDETERMINED)).alias("lang"),
         whole_text(text).cast("binary").alias("text"),
     )
-    blocks = materialize(_numbered(rows.mapInArrow(phrase_streams.word_blocks, _WORD_BLOCK)))
+    blocks = _numbered(rows.mapInArrow(phrase_streams.word_blocks, _WORD_BLOCK))
+    blocks = materialize(blocks, large_rows=True)
     terms = blocks.select(F.inline("terms"))
     counted = terms.groupBy("lang", "word").agg(F.sum("count").alias("count"))
     frequent = materialize(counted.where(F.col("count") >= min_count))
     ranked = _ranked(frequent, "octet_length(lang) + octet_length(word) + 16")
-    levels, keyed = [_spelled_words(ranked)], phrase_streams.keyed_by_words
+    levels, head_of = [_spelled_words(ranked)], _word_head
 
     while len(levels) < max_words:
-        blocks, n_places = _in_ranks(blocks, keyed, ranked, frequent.drop("count").columns)
+        blocks, n_places = _in_ranks(blocks, head_of, ranked, frequent.drop("count").columns)
         if not n_places:
             break
         frequent = materialize(_frequent_pairs(blocks, n_places, min_count))
-        ranked, keyed = _ranked(frequent, "20"), phrase_streams.keyed_by_pairs
+        ranked, head_of = _ranked(frequent, "20"), _pair_head
         levels.append(materialize(_spelled_pairs(ranked, levels[-1])))
 
     totals = stored_side(terms.groupBy("lang").agg(F.sum("count").alias("total")))
@@ -122,24 +126,36 @@ def _ranked(frequent: DataFrame, row_bytes: str) -> DataFrame:
     return materialize(running_totals(frequent, order, {"rank": "1L", "bytes": row_bytes}))
 
 
+def _word_head(first: DataFrame, tail: DataFrame) -> tuple[phrase_streams.Keying, Any]:
+    return phrase_streams.keyed_by_words, first.toArrow()
+
+
+def _pair_head(first: DataFrame, tail: DataFrame) -> tuple[phrase_streams.Keying, Any]:
+    """Most pairs are rare, and a filter of the ``tail`` keeps those out of the join with it."""
+    bits = tail.selectExpr(f"(tile % {FILTER_BITS} * {FILTER_STEP} + cell) % {FILTER_BITS} AS bit")
+    words = bits.groupBy(F.expr("int(bit >> 6) AS place"))
+    marks = words.agg(F.expr("bit_or(1L << int(bit & 63)) AS word"))
+    return phrase_streams.keyed_by_pairs, phrase_streams.pair_head(first.toArrow(), marks.toArrow())
+
+
 def _in_ranks(
-    blocks: DataFrame, keyed: phrase_streams.Keying, ranked: DataFrame, key: Sequence[str]
+    blocks: DataFrame, head_of: Callable, ranked: DataFrame, key: Sequence[str]
 ) -> tuple[DataFrame, int]:
     """The blocks with ranks in place of their phrases, and how many places are left in them."""
     in_head = F.col("bytes") <= HEAD_BYTES
-    head = blocks.sparkSession.sparkContext.broadcast(
-        ranked.where(in_head).select(*key, "rank").toArrow()
-    )
-    tail = ranked.where(~in_head)
+    first, tail = (ranked.where(part).select(*key, "rank") for part in (in_head, ~in_head))
+    keyed, known = head_of(first, tail)
+    head = blocks.sparkSession.sparkContext.broadcast(known)
     if not tail.isEmpty():
         schema = tail.selectExpr("rank AS block", "rank AS slot", *key).schema
         kernel = partial(phrase_streams.unranked_keys, keyed=keyed, head=head)
-        found = lookup(blocks.mapInArrow(kernel, schema), tail, key).groupBy("block")
-        own = found.agg(F.collect_list(F.struct("slot", "rank")).alias("tail"))
-        blocks = lookup(blocks, own, "block", "left")
+        found = lookup(blocks.mapInArrow(kernel, schema), tail, key).select("block", "slot", "rank")
+        # Lists collected by an aggregate would lie on the heap for over a hundred blocks at once.
+        own = found.groupBy("block").applyInArrow(phrase_streams.packed_tail, _TAIL)
+        blocks = lookup(blocks, materialize(own, large_rows=True), "block", "left")
     kernel = partial(phrase_streams.ranked_blocks, keyed=keyed, head=head)
     renumbered = _numbered(blocks.mapInArrow(kernel, "length long, ids binary"))
-    stored = materialize_measured(renumbered, "coalesce(sum(length), 0)")
+    stored = materialize_measured(renumbered, "coalesce(sum(length), 0)", large_rows=True)
     head.destroy()
     return stored
 

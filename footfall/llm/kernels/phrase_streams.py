@@ -1,10 +1,12 @@
 """Texts as blocks of ids, one for each place where a phrase starts, and 0 for a gap.
 
 A block is *keyed* by listing its distinct phrases, and giving each place the *slot* of its phrase
-in that list, from 1. Once the phrases are ranked, the ranks replace the slots.
+in that list, from 1. Once the phrases are ranked, the ranks replace the slots. The first ranks are
+in a broadcast *head*, which gives 0 for a phrase without a rank and ``_UNKNOWN`` if it cannot tell.
 """
 
 from collections.abc import Callable, Iterator
+from typing import Any
 
 import numpy as np
 import pandas as pd
@@ -15,11 +17,17 @@ from footfall.llm.kernels.arrays import pack_ids, regrouped, unpack_ids
 from footfall.llm.kernels.pair_tiles import CELL_BITS, adjacent_pairs
 
 Batches = Iterator[pa.RecordBatch]
-Keying = Callable[[pa.RecordBatch], tuple[dict, np.ndarray]]
+Keying = Callable[[pa.RecordBatch, Any], tuple[dict, np.ndarray, np.ndarray]]
 
 # A block holds about this much text or one longer text, and later about this many ranks.
 BLOCK_BYTES = 6 << 20
 BLOCK_RANKS = 1 << 19
+# Each pair that is ranked beyond the head sets one of this prime number of bits. The bits of
+# neighbouring tiles lie a step apart.
+FILTER_BITS = 67_108_859
+FILTER_STEP = 41_475_557
+
+_UNKNOWN = -1
 
 # Lower-cases A-Z, and turns all characters that end a phrase into full stops.
 _FOLD = bytes.maketrans(b",;:!?\n\v\f\r", b".........").lower()
@@ -60,36 +68,71 @@ def _encoded_words(texts: pa.ChunkedArray) -> tuple[pa.DictionaryArray, np.ndarr
     return tokens.flatten().dictionary_encode(), tokens.value_lengths().to_numpy()
 
 
-def keyed_by_words(block: pa.RecordBatch) -> tuple[dict, np.ndarray]:
-    """The keys ``lang, word`` and the slots of a block of words."""
+def keyed_by_words(block: pa.RecordBatch, head: pa.Table) -> tuple[dict, np.ndarray, np.ndarray]:
+    """The keys ``lang, word`` of a block of words, their ranks in the head, and the slots."""
     terms = block["terms"].flatten()
     keys = {name: terms.field(name) for name in ("lang", "word")}
-    return keys, unpack_ids(block["ids"][0].as_py())
+    # Arrow hashes the right side of a join, which must not be the one that grows with the corpus.
+    known = head.join(_with_slots(keys), list(keys), join_type="inner", use_threads=False)
+    ranks = np.full(len(terms), _UNKNOWN)
+    ranks[known["slot"].to_numpy() - 1] = known["rank"].to_numpy()
+    return keys, ranks, unpack_ids(block["ids"][0].as_py())
+
 
+def pair_head(first: pa.Table, marks: pa.Table) -> tuple[np.ndarray, ...]:
+    """The sorted tiles and addresses of the ``first`` pairs, their ranks, and the filter's words.
 
-def keyed_by_pairs(block: pa.RecordBatch) -> tuple[dict, np.ndarray]:
-    """The keys ``tile, cell`` and the slots of the pairs in a block of ranks."""
-    ranks = unpack_ids(block["ids"][0].as_py())
+    ``marks`` has the ``place`` of each ``word`` with a bit. A last entry ends every search.
+    """
+    tiles, codes = np.unique(first["tile"].to_numpy(), return_inverse=True)
+    addresses = codes << CELL_BITS | first["cell"].to_numpy()
+    order, places = addresses.argsort(), marks["place"].to_numpy()
+    words = np.zeros(places.max(initial=0) + 2, np.int64)
+    words[places] = marks["word"].to_numpy()
+    lists = tiles, addresses[order], first["rank"].to_numpy()[order]
+    return *(np.append(values, np.iinfo(np.int64).max) for values in lists), words
+
+
+def keyed_by_pairs(block: pa.RecordBatch, head: tuple) -> tuple[dict, np.ndarray, np.ndarray]:
+    """The keys ``tile, cell`` of a block's pairs, their ranks in the head, and the slots."""
+    names, pairs, slots = _distinct_pairs(unpack_ids(block["ids"][0].as_py()))
+    codes, cells = np.divmod(pairs, 1 << CELL_BITS)
+    tiles, addresses, ranks, words = head
+    head_codes = tiles.searchsorted(names)
+    sought = np.where(tiles[head_codes] == names, head_codes, -1)[codes] << CELL_BITS | cells
+    found = addresses.searchsorted(sought)
+    bits = ((names % FILTER_BITS * FILTER_STEP)[codes] + cells) % FILTER_BITS
+    marked = words.take(bits >> 6, mode="clip") >> (bits & 63) & 1
+    own = np.where(addresses[found] == sought, ranks[found], _UNKNOWN * marked)
+    return {"tile": names[codes], "cell": cells.astype(np.int32)}, own, slots
+
+
+def _distinct_pairs(ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The tiles of a block and the addresses of its pairs in them, both sorted, and the slots."""
     at, tiles, cells = adjacent_pairs(ranks)
-    codes, names = pd.factorize(tiles)
-    pairs, addresses = pd.factorize(codes << CELL_BITS | cells)
+    codes, names = pd.factorize(tiles, sort=True)
+    addresses, pairs = np.unique(codes << CELL_BITS | cells, return_inverse=True)
     slots = np.zeros_like(ranks)
     slots[at] = pairs + 1
-    codes, cells = np.divmod(addresses, 1 << CELL_BITS)
-    return {"tile": names[codes], "cell": cells.astype(np.int32)}, slots
+    return names, addresses, slots
 
 
 def unranked_keys(batches: Batches, keyed: Keying, head) -> Batches:
-    """``block, slot`` and the key, for the keys that the broadcast table ``head`` lacks."""
+    """``block, slot`` and the key, for the keys that may have a rank beyond the ``head``."""
     for block in _each(batches):
-        keys, _ = keyed(block)
-        missing = _with_slots(keys).join(
-            head.value, list(keys), join_type="left anti", use_threads=False
-        )
+        keys, ranks, _ = keyed(block, head.value)
+        missing = _with_slots(keys).filter(ranks == _UNKNOWN)
         name = np.full(len(missing), block["block"][0].as_py())
         yield from missing.add_column(0, "block", [name]).to_batches()
 
 
+def packed_tail(found: pa.Table) -> pa.Table:
+    """``block, tail``: the rows ``block, slot, rank`` of one block, packed into one."""
+    found = found.sort_by("slot")
+    packed = pack_ids(np.concatenate([found["slot"].to_numpy(), found["rank"].to_numpy()]))
+    return pa.table({"block": found["block"][:1], "tail": [packed]})
+
+
 def ranked_blocks(batches: Batches, keyed: Keying, head) -> Batches:
     """``length, ids``: the ranks from ``head`` and from each block's own ``tail``, if it has one.
 
@@ -103,13 +146,11 @@ def ranked_blocks(batches: Batches, keyed: Keying, head) -> Batches:
         return pa.record_batch([[len(ranks)], [pack_ids(ranks)]], ["length", "ids"])
 
     for block in _each(batches):
-        keys, slots = keyed(block)
-        known = _with_slots(keys).join(head.value, list(keys), join_type="inner", use_threads=False)
-        rank_of = np.zeros(slots.max() + 1, np.int64)
-        rank_of[known["slot"].to_numpy()] = known["rank"].to_numpy()
-        if "tail" in block.column_names:
-            slot, rank = block["tail"].flatten().flatten()
-            rank_of[slot.to_numpy()] = rank.to_numpy()
+        _, known, slots = keyed(block, head.value)
+        rank_of = np.append(0, known.clip(min=0))
+        if "tail" in block.column_names and (tail := block["tail"][0].as_py()):
+            slot, rank = unpack_ids(tail).reshape(2, -1)
+            rank_of[slot] = rank
         ranks = rank_of[slots]
         opens = (ranks > 0) & (np.roll(ranks, -1) > 0)
         if opens.any():
@@ -121,7 +162,10 @@ def ranked_blocks(batches: Batches, keyed: Keying, head) -> Batches:
 
 
 def _each(batches: Batches) -> Batches:
-    return (batch.slice(row, 1) for batch in batches for row in range(batch.num_rows))
+    for batch in batches:
+        for row in range(batch.num_rows):
+            yield batch.slice(row, 1)
+            pa.default_memory_pool().release_unused()
 
 
 def _with_slots(keys: dict) -> pa.Table:

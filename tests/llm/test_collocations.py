@@ -4,6 +4,7 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from footfall.llm import collocations as mining
@@ -12,7 +13,8 @@ from footfall.llm.collocations import best_per_language, collocations, frequent_
 from footfall.llm.kernels import pair_tiles, phrase_streams
 from footfall.llm.kernels.arrays import pack_ids
 from footfall.llm.plans_sql import TOP_COLLOCATIONS
-from tests.helpers import assert_same_rows, frame, query_tables, rows_of
+from footfall.scratch import materialize
+from tests.helpers import assert_same_rows, frame, measured_work, query_tables, rows_of
 from tests.llm.corpus import with_clashing_columns
 
 pytestmark = pytest.mark.usefixtures("scalable_steps")
@@ -128,3 +130,25 @@ def test_sparse_tiles_share_their_rows():
 def test_meaningless_bounds_are_refused(spark):
     with pytest.raises(ValueError):
         frequent_phrases(frame(spark, [], "lang string, text string"), min_count=0)
+
+
+def test_rare_pairs_stay_out_of_the_join_with_the_later_ranks(spark, monkeypatch):
+    monkeypatch.setattr(mining, "HEAD_BYTES", 200)
+    words = random.Random(5).choices([f"w{n}" for n in range(2000)], k=200_000)
+    phrases = [f"w{n} w{n + 1}" for n in range(50)]
+    rows = [("en", " ".join(words)), ("en", ". ".join(phrases * 20))]
+    with measured_work(spark) as work:
+        docs = frame(spark, rows, "lang string, text string")
+        found = frequent_phrases(docs, min_count=20, max_words=3).where("n_words > 1")
+        assert_same_rows(found.select("phrase"), zip(phrases))
+    assert 0 < work.shuffled < len(words) / 4
+
+
+def test_blocks_are_stored_and_read_a_few_at_a_time(spark):
+    chance = random.Random(6)
+    packed = [chance.randbytes(1 << 20) for _ in range(12)]
+    blocks = spark.createDataFrame(pa.table({"ids": packed}))
+    (path,) = materialize(blocks.coalesce(1), large_rows=True).inputFiles()
+    stored = pq.read_metadata(path)
+    assert stored.num_rows == 12
+    assert max(stored.row_group(n).num_rows for n in range(stored.num_row_groups)) <= 2
