@@ -8,13 +8,14 @@ go to the smaller id.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from footfall.operators.codes import coded_members
 from footfall.operators.joins import lookup
-from footfall.operators.overlap import JACCARD
+from footfall.operators.overlap import JACCARD, SetIndex, Threshold
 from footfall.operators.ranking import top_per_group, with_position
 from footfall.operators.recommend.ratings import PAIR, complete_ratings
-from footfall.operators.sets import describe_pairs
+from footfall.operators.sets import both_directions
 from footfall.operators.similarity import nearest_sets
-from footfall.scratch import materialize
+from footfall.scratch import materialize, materialize_measured
 
 _AS_RATER = {"user_id": "element", "business_id": "id"}
 
@@ -35,18 +36,25 @@ def similar_lists(raters: DataFrame, users: DataFrame, k: int) -> DataFrame:
     """The ``k`` businesses with the highest Jaccard similarity to any that the user rated.
 
     Each rated business offers its ``2 k`` nearest. Only if even the last of those would enter
-    the user's list is the business compared with all that it overlaps, so the lists are exact.
+    the user's list are its further neighbours sought, so the lists are exact.
     """
-    rated, nearest = _rated_by(raters, users), materialize(nearest_sets(raters, 2 * k))
-    offered = lookup(rated, nearest, "id").select("user_id", "neighbour", "similarity")
-    lists = _best_unrated(offered.toDF(*PAIR, "score"), raters, k)
+    raters, business_codes, user_codes = coded_members(raters)
+    rated = materialize(_rated_by(raters, user_codes.encode(users.select("user_id"), "user_id")))
+    nearest = materialize(nearest_sets(raters, 2 * k))
+    last_offered = materialize(lookup(rated, nearest.where(f"rank = {2 * k}").drop("rank"), "id"))
+    lists = _from_nearest(rated, nearest, last_offered, raters, k)
 
-    last_offered = lookup(rated, nearest.where(f"rank = {2 * k}").drop("rank"), "id")
     unsettled = lookup(last_offered, lists.where(f"rank = {k}"), "user_id", "left").where(
         "score IS NULL OR similarity > score OR similarity = score AND neighbour < business_id"
     )
-    further = _from_all_overlaps(materialize(unsettled.select("user_id", "id")), raters, k)
-    return _best_unrated(lists.drop("rank").union(further), raters, k)
+    unsettled, n_unsettled = materialize_measured(
+        unsettled.selectExpr("user_id", "id", "coalesce(score, 0D) AS to_beat")
+    )
+    if n_unsettled:
+        index = SetIndex.of(raters)
+        further = _sharing_several(unsettled, index).union(_sharing_one(unsettled, index, k))
+        lists = _best_unrated(lists.drop("rank").union(further), raters, k)
+    return materialize(user_codes.decode(business_codes.decode(lists, "business_id"), "user_id"))
 
 
 def liked_targets(held_out: DataFrame, raters: DataFrame, min_stars: float) -> DataFrame:
@@ -72,28 +80,65 @@ def hit_rates(lists: DataFrame, targets: DataFrame) -> DataFrame:
     ).withColumn("n_businesses", lists.agg(F.count_distinct("business_id")).scalar())
 
 
-def _from_all_overlaps(unsettled: DataFrame, raters: DataFrame, k: int) -> DataFrame:
-    """``user_id, business_id, score``: enough of the nearest to each user's business ``id``.
+def _from_nearest(
+    rated: DataFrame, nearest: DataFrame, last_offered: DataFrame, raters: DataFrame, k: int
+) -> DataFrame:
+    """The best of all that is ``nearest`` to a rated business.
+
+    The business whose last offer is highest mostly fills a list by itself. So lower offers are
+    made only to the users whose list stays short without them.
+    """
+
+    def from_floor(seeking: DataFrame) -> DataFrame:
+        offered = lookup(seeking, nearest, "id").where("similarity >= coalesce(floor, 0D)")
+        offered = offered.select("user_id", "neighbour", "similarity")
+        return _best_unrated(offered.toDF(*PAIR, "score"), raters, k)
+
+    floors = last_offered.groupBy("user_id").agg(F.max("similarity").alias("floor"))
+    lists = from_floor(lookup(rated, floors, "user_id", "left"))
+    short = lookup(floors, lists.where(f"rank = {k}"), "user_id", "anti")
+    short, n_short = materialize_measured(short.selectExpr("user_id", "0D AS floor"))
+    if not n_short:
+        return lists
+    refilled = from_floor(lookup(rated, short, "user_id"))
+    return lookup(lists, short, "user_id", "anti").union(refilled)
 
-    A business is ranked against all others once, however many users need that.
+
+def _sharing_several(unsettled: DataFrame, index: SetIndex) -> DataFrame:
+    """Offers that reach ``to_beat`` and share two or more raters with a user's business ``id``."""
+    wanted = materialize(unsettled.select("id").distinct())
+    pairs = index.pairs(Threshold(common=2), involving=wanted)
+    offered = lookup(unsettled, both_directions(pairs, f"{JACCARD} AS score"), {"id": "id_1"})
+    return offered.where("score >= to_beat").select("user_id", "id_2", "score")
+
+
+def _sharing_one(unsettled: DataFrame, index: SetIndex, k: int) -> DataFrame:
+    """Offers that reach ``to_beat`` by one common rater with a user's business ``id``.
+
+    Such a score falls with the sizes of both businesses. So another rater is followed once for a
+    user, from the smallest business that leads to them, and only to their smallest businesses.
     """
-    wanted = unsettled.groupBy("id").agg(F.expr("if(count(*) = 1, max(user_id), NULL) AS sole"))
+    sized = materialize(index.members_with("size"))
+    counts = materialize(sized.groupBy("element").count())
+    starts = lookup(unsettled, index.sets.select("id", "size"), "id").where("1 / size >= to_beat")
+    starts = lookup(starts, counts.toDF("user_id", "n_rated"), "user_id")
     # A user's own ratings lead only to businesses that cannot be listed for them.
-    others = lookup(raters, wanted, "id").where("NOT element <=> sole")
-    overlaps = (
-        lookup(others, raters.withColumnRenamed("id", "id_2"), "element")
-        .groupBy(F.col("id").alias("id_1"), "id_2")
-        .agg(F.count("*").alias("common"))
+    routes = materialize(
+        lookup(materialize(starts), index.members, "id")
+        .where("element <> user_id")
+        .groupBy("user_id", "n_rated", "to_beat", "element")
+        .agg(F.min("size").alias("own_size"))
     )
-    sizes = raters.groupBy("id").agg(F.count("*").alias("size"))
-    scored = describe_pairs(overlaps, sizes).selectExpr("id_1 AS id", "id_2", f"{JACCARD} AS score")
-    scored = materialize(scored)
-    ranking = with_position(scored, [F.desc("score"), "id_2"], "place", by=["id"])
-    n_rated = _rated_by(raters, unsettled).groupBy("user_id").agg(F.count("*").alias("n_rated"))
-    sized = lookup(lookup(unsettled, n_rated, "user_id"), scored.groupBy("id").count(), "id")
+    reached = lookup(sized, routes.select("element").distinct(), "element", "semi")
+    ranking = with_position(materialize(reached), ["size", "id"], "place", by=["element"])
     places = F.expr(f"explode(sequence(1, least(n_rated + {k}, count)))")
-    drawn = lookup(sized.withColumn("place", places), ranking, ["id", "place"])
-    return drawn.select("user_id", "id_2", "score")
+    drawing = lookup(routes, counts, "element").withColumn("place", places)
+    return (
+        lookup(drawing, ranking, ["element", "place"])
+        .withColumn("score", F.expr("1 / (own_size + size - 1)"))
+        .where("score >= to_beat")
+        .select("user_id", "id", "score")
+    )
 
 
 def _rated_by(raters: DataFrame, users: DataFrame) -> DataFrame:
