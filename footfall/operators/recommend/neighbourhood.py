@@ -22,6 +22,7 @@ from footfall.operators.overlap import SetIndex, Threshold
 from footfall.operators.recommend.crowds import crowd_tallies
 from footfall.operators.recommend.long_vectors import weights_in_slices
 from footfall.operators.recommend.pearson import ROLES, rating_vectors, weights_of
+from footfall.operators.recommend.short_vectors import pack_vectors, short_tallies
 from footfall.operators.recommend.votes import REQUEST, SHIFT, added_up, as_tallies
 from footfall.operators.sets import (
     both_directions,
@@ -42,6 +43,7 @@ CROWD = 32
 LONG = 4096
 # The weight of two subjects who both have more ratings than this is computed only once.
 # Any other is cheaper to compute anew for each request than to share between requests.
+# Vectors of up to this many ratings are also kept in one row each.
 PROLIFIC = 256
 # Matrix products take further jobs, which do not pay if they spare the joins fewer rows than this.
 FEW_ROWS = 500_000
@@ -60,14 +62,15 @@ class NeighbourhoodModel:
     vectors: DataFrame
     summaries: DataFrame
     most_ratings: int
+    packed: DataFrame
 
     @classmethod
     def fit(cls, ratings: DataFrame, kind: str) -> Self:
         """``kind`` is that of the neighbours: ``user``, or ``business`` for item-based."""
         rows = rating_vectors(ratings, kind).toDF("subject", "target", "value")
-        sides = "stack(2, true, subject, target, false, target, subject)"
+        sides = "stack(2, true, subject, target, value, false, target, NULL, NULL)"
         ids = materialize(
-            rows.selectExpr(f"{sides} AS (is_subject, key, other)", "value")
+            rows.selectExpr(f"{sides} AS (is_subject, key, other, value)")
             .groupBy("is_subject", "key")
             .agg(*map(F.expr, ["count(*) AS size", "avg(value) AS mean", *digest("other, value")]))
             .withColumn("id", F.monotonically_increasing_id())
@@ -79,7 +82,9 @@ class NeighbourhoodModel:
         coded = lookup(led, targets, {"target": "key"})
         vectors = materialize(coded.select("id", "element", "value", "copies"))
         summaries, most = materialize_measured(summarize_sets(vectors), "coalesce(max(size), 0)")
-        return cls(kind, subjects, targets, vectors, summaries, most)
+        prolific = materialize(summaries.where(f"size > {PROLIFIC}").select("id"))
+        packed = pack_vectors(lookup(vectors, prolific, "id", "anti"))
+        return cls(kind, subjects, targets, vectors, summaries, most, packed)
 
     def predict(self, requests: DataFrame, crowd: int = CROWD) -> DataFrame:
         """Add a ``prediction`` to each request; null if its subject has no ratings."""
@@ -102,7 +107,13 @@ class NeighbourhoodModel:
             tallies.append(crowd_tallies(crowded.where(long), self.vectors, voters))
             pairs.append(self._neighbours(crowded.where(long), among=long))
             asked = asked.where(f"NOT (crowded AND {long})")
-        tallies.append(self._votes(union_all([*pairs, self._neighbours(asked)])))
+        prolific = f"size > {PROLIFIC}"
+        tallies.append(short_tallies(asked.where(f"NOT {prolific}"), self.packed))
+        if self.most_ratings > PROLIFIC:
+            pairs.append(self._neighbours(asked.where(prolific)))
+            pairs.append(self._neighbours(asked.where(f"NOT {prolific}"), among=prolific))
+        if pairs:
+            tallies.append(self._votes(materialize(union_all(pairs))))
         return self._answer(requests, union_all(tallies)).drop("n_neighbours")
 
     def predict_from_similar(self, requests: DataFrame, min_jaccard: float = 0.5) -> DataFrame:
@@ -134,7 +145,8 @@ class NeighbourhoodModel:
         ``among`` is SQL that chooses raters by their summaries.
         """
         sizes = asked.selectExpr("element", "askers AS rows_1", "raters AS rows_2").distinct()
-        raters = lookup(self.vectors, self.summaries.where(among), "id")
+        wanted = lookup(self.vectors, sizes, "element", "semi")
+        raters = lookup(wanted, self.summaries.where(among), "id")
         met = tiled_join(asked, raters, ["element"], plan_blocks(sizes, ["element"]))
         return met.where(f"{bitmaps.COMMON_BITS} > 0")
 

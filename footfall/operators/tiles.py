@@ -42,16 +42,20 @@ def plan_blocks(sizes: DataFrame, on: Sequence[str]) -> DataFrame | None:
 
 
 def tiled_join(
-    left: DataFrame, right: DataFrame, on: Sequence[str], blocks: DataFrame | None
+    left: DataFrame,
+    right: DataFrame,
+    on: Sequence[str],
+    blocks: DataFrame | None,
+    min_tasks: int = 1,
 ) -> DataFrame:
     """Equi-join two sides with an ``id``; columns other than ``on`` get ``_1`` and ``_2``.
 
     Groups are cut by id as :func:`plan_blocks` found, and each left block meets each right
     block in a tile of its own. A filter on the result runs inside the join, so the pairs
-    that it rejects are never emitted.
+    that it rejects are never emitted. ``min_tasks`` is for sides far larger than their tables.
     """
     key = list(on) if blocks is None else [*on, "_block_1", "_block_2"]
-    tasks = max(task_count(left), task_count(right))
+    tasks = max(task_count(left), task_count(right), min_tasks)
 
     def spread(rows: DataFrame, own: int, other: int) -> DataFrame:
         columns = [f"{name} AS {name}_{own}" for name in rows.columns if name not in on]

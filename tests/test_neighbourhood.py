@@ -243,3 +243,14 @@ def test_cold_starts_stay_null_if_nothing_can_be_predicted(spark):
     requests = frame(spark, [("unseen", "t")], "interactions")
     filled = fill_cold_starts(fit(spark, RATINGS).predict(requests))
     assert_same_rows(filled, [("unseen", "t", None, True)])
+
+
+def test_short_vectors_vote_without_a_shuffled_row_for_each_pair(spark, scalable_steps):
+    n, rng = 400, random.Random(9)
+    ratings = {f"u{k}": {name: rng.randint(1, 5) for name in "abcdeft"} for k in range(n)}
+    model = fit(spark, ratings)
+    requests = frame(spark, [(user, "t") for user in ratings], "interactions")
+    with measured_work(spark) as work:
+        joined = rows_of(model.predict(requests, crowd=n))
+    assert 0 < work.shuffled + work.stored < n * n / 10
+    assert_same_rows(model.predict(requests, crowd=0), joined)
