@@ -68,10 +68,13 @@ class FactorTrainer:
     Every complete row is fitted, repeats included. MLlib does that if its blocks can hold the
     ratings. If an id is too busy for a block, or the ids are too many, the same loss is minimized
     by sums that split any id over tasks. The two start from different random vectors.
+
+    In each iteration a vector is sent to every block that rates it. So the ``n_at_once`` models
+    that are fitted side by side share the cores, instead of each having a block per core.
     """
 
-    def __init__(self, ratings: DataFrame):
-        self._spark = ratings.sparkSession
+    def __init__(self, ratings: DataFrame, n_at_once: int = 1):
+        self._spark, self._n_at_once = ratings.sparkSession, n_at_once
         rows = complete_ratings(ratings)
         ids = both_kinds(rows).groupBy("kind", "id").agg(F.count("*").alias("n_rows"))
         self._ids, self._fits_blocks = materialize_measured(
@@ -108,7 +111,7 @@ class FactorTrainer:
         if not context.getCheckpointDir():
             context.setCheckpointDir(shared_folder(self._spark))
         many, few = (math.ceil(self._count / size) for size in _BLOCK_RATINGS)
-        blocks = max(few, min(many, context.defaultParallelism))
+        blocks = max(few, min(many, math.ceil(context.defaultParallelism / self._n_at_once)))
         model = ALS(
             userCol="user",
             itemCol="business",
@@ -133,7 +136,7 @@ def search_parameters(
 
     On equal error the simpler model is best: fewer factors, then more regularization.
     """
-    trainer = FactorTrainer(train)
+    trainer = FactorTrainer(train, n_at_once=len(ranks) * len(regularizations))
 
     def trial(rank: int, regularization: float) -> DataFrame:
         predictions = trainer.fit(rank, regularization=regularization).predict(held_out)

@@ -210,3 +210,20 @@ def test_ratings_that_no_block_can_hold_are_fitted_by_sums(spark, monkeypatch, l
     assert rows_of(errors) == [(n, pytest.approx(0, abs=0.01))]
     # Each rating is shuffled once for its user and once for its business, and in no step again.
     assert 0 < work.shuffled < 2.5 * n
+
+
+def test_trials_that_run_side_by_side_share_the_cores(spark, monkeypatch):
+    monkeypatch.setattr(factors, "_BLOCK_RATINGS", (1, 1000))
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 4)
+    blocks, estimator = [], factors.ALS
+
+    def noting(**settings):
+        blocks.append((settings["numUserBlocks"], settings["numItemBlocks"], settings["maxIter"]))
+        return estimator(**settings)
+
+    monkeypatch.setattr(factors, "ALS", noting)
+    rows = [(f"u{n % 5}", f"b{n % 7}", 1.0 + n % 4) for n in range(30)]
+    ratings = frame(spark, rows, "train_ratings")
+    trials = factors.search_parameters(ratings, ratings, [2], [0.1, 0.5])
+    assert_same_rows(trials.select("n_scored", "best"), [(30, True), (30, False)])
+    assert blocks == [(2, 2, 20)] * 2
