@@ -5,10 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from footfall.operators.codes import Codes
 from footfall.operators.joins import lookup
 from footfall.operators.kinds import both_kinds
 from footfall.operators.ranking import dense_codes
-from footfall.scratch import materialize_measured
+from footfall.scratch import materialize, materialize_measured
 
 PAIR = ["user_id", "business_id"]
 
@@ -55,6 +56,18 @@ def id_codes(train: DataFrame, test: DataFrame) -> DataFrame:
     return dense_codes(ids, "id", by=["kind"]).select("kind", "id", "code", "in_train", "in_test")
 
 
+def in_codes(train: DataFrame, requests: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Store the complete ratings and all requests with integer ids, for several models to share.
+
+    A requested id without a rating becomes null, which is just as unknown.
+    """
+    complete = coded = complete_ratings(train)
+    for column in PAIR:
+        codes = Codes.of(complete, column)
+        coded, requests = codes.encode(coded, column), codes.encode(requests, column, how="left")
+    return materialize(coded), materialize(requests)
+
+
 def cold_start_ids(train: DataFrame, requests: DataFrame) -> DataFrame:
     """Requested users and businesses without a rating, and the requests each affects."""
     known = both_kinds(complete_ratings(train)).select("kind", "id").distinct()

@@ -57,7 +57,7 @@ def blended_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def neighbourhood_prediction_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The errors of the user-based and the item-based method on the held-out ratings."""
-    train, test = _train(spark, data_dir), _test(spark, data_dir)
+    train, test = ratings.in_codes(_train(spark, data_dir), _test(spark, data_dir))
 
     def errors(method: str) -> DataFrame:
         predictions = ratings.fill_cold_starts(METHODS[f"{method}_based"](train).predict(test))
