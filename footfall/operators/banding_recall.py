@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions.hashing import LinearHash
 from footfall.operators import minhash
+from footfall.operators.codes import coded_members
 from footfall.operators.cores import Cores
 from footfall.operators.joins import lookup, suffixed, union_all
 from footfall.operators.overlap import SetIndex, Threshold
@@ -33,6 +34,7 @@ _SHARE_A_MARK = "coalesce(arrays_overlap(marks_1, marks_2), false)"
 
 def recall_by_tenth(members: DataFrame, family: Sequence[LinearHash]) -> DataFrame:
     """``tenth, n_pairs, n_caught, recall``, where ``tenth`` is ``floor(10 * similarity)``."""
+    members, _, _ = coded_members(members)
     _, leaders = SetIndex.of(members).without_copies()
     weights = leaders.sets.selectExpr("id", "copies AS weight")
     meetings = _meetings(leaders.members_with("size", "copies"))
