@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.correlation import MOMENTS, PEARSON_WEIGHT
+from footfall.operators.codes import coded_members
 from footfall.operators.overlap import SetIndex, Threshold
 from footfall.operators.recommend.ratings import rating_matrix
 from footfall.operators.sets import shared_elements
@@ -23,7 +24,9 @@ def rating_vectors(ratings: DataFrame, kind: str) -> DataFrame:
 
 def all_weights(vectors: DataFrame, min_common: int = 2) -> DataFrame:
     """Weights of all ``id_1 < id_2`` with at least ``min_common`` common ratings."""
-    return weights_from_moments(SetIndex.of(vectors).pairs(Threshold(common=min_common), MOMENTS))
+    vectors, ids, _ = coded_members(vectors)
+    summed = SetIndex.of(vectors).pairs(Threshold(common=min_common), MOMENTS)
+    return ids.decode(weights_from_moments(summed), "id_1", "id_2")
 
 
 def weights_of(pairs: DataFrame, vectors: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

@@ -40,3 +40,9 @@ def test_banding_recall_pairs_codes(spark, tables, paired_types):
     expected = rows_of(query_tables(tables, LSH_RECALL_BY_SIMILARITY))
     assert_same_rows(similarity.lsh_recall_by_similarity(spark, tables), expected)
     assert paired_types == {"bigint"}
+
+
+def test_user_weights_pair_codes(spark, tables, paired_types):
+    expected = [(*pair, len(IDS), 3.0, 3.0, 0.1) for pair in combinations(IDS, 2)]
+    assert_same_rows(recommend.user_pearson_weights(spark, tables), expected)
+    assert paired_types == {"bigint"}
