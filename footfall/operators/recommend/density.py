@@ -2,7 +2,9 @@
 
 from pyspark.sql import DataFrame
 
+from footfall.operators.codes import Codes
 from footfall.operators.graph.shells import core_numbers
+from footfall.operators.graph.structure import arcs
 from footfall.operators.joins import lookup
 from footfall.operators.recommend.ratings import complete_ratings
 
@@ -16,8 +18,10 @@ def rating_core_numbers(ratings: DataFrame) -> DataFrame:
     repeated pair is one rating, and rows with a null are none.
     """
     ends = (f"concat('{kind}:', {kind}_id)" for kind in _KINDS)
-    edges = complete_ratings(ratings).selectExpr(*ends).toDF("src", "dst").distinct()
-    return core_numbers(edges).selectExpr(
+    edges = complete_ratings(ratings).selectExpr(*ends).toDF("src", "dst")
+    vertices = Codes.of(arcs(edges), "vertex")
+    numbers = core_numbers(vertices.encode(edges, "src", "dst").distinct())
+    return vertices.decode(numbers, "vertex").selectExpr(
         "substring_index(vertex, ':', 1) AS kind",
         "substr(vertex, instr(vertex, ':') + 1) AS id",
         "degree AS n_ratings",

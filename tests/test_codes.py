@@ -46,3 +46,16 @@ def test_user_weights_pair_codes(spark, tables, paired_types):
     expected = [(*pair, len(IDS), 3.0, 3.0, 0.1) for pair in combinations(IDS, 2)]
     assert_same_rows(recommend.user_pearson_weights(spark, tables), expected)
     assert paired_types == {"bigint"}
+
+
+def test_core_numbers_are_found_on_codes(spark, tables, monkeypatch):
+    types, find = set(), density.core_numbers
+
+    def noting(edges):
+        types.update(kind for _, kind in edges.dtypes)
+        return find(edges)
+
+    monkeypatch.setattr(density, "core_numbers", noting)
+    expected = [(kind, name, len(IDS), len(IDS)) for kind in ("user", "business") for name in IDS]
+    assert_same_rows(recommend.rating_core_numbers(spark, tables), expected)
+    assert types == {"bigint"}
