@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from footfall.functions import bitmaps
 from footfall.functions.hashing import LinearHash, random_family
 from footfall.operators import minhash
+from footfall.operators.codes import coded_members
 from footfall.operators.cores import Cores
 from footfall.operators.joins import lookup, suffixed
 from footfall.operators.overlap import JACCARD, SetIndex, Threshold
@@ -88,6 +89,7 @@ def nearest_sets(members: DataFrame, k: int) -> DataFrame:
     element offers only its ``k + 1`` smallest sets and the result is still exact.
     Of the sets that share only very popular elements, tiles pick the best.
     """
+    members, ids, _ = coded_members(members)
     classes, leaders = SetIndex.of(members).without_copies()
     loose = _single_overlaps(materialize(leaders.members_with("size")), k)
     if cores := Cores.of(leaders, Threshold(common=2), by_size=True):
@@ -106,7 +108,8 @@ def nearest_sets(members: DataFrame, k: int) -> DataFrame:
     order = [F.desc("similarity"), "neighbour"]
     shortlists = top_per_group(offered, ["id_1"], order, k + 1).drop("rank")
     others = lookup(classes, shortlists, {"leader": "id_1"}).where("neighbour <> id")
-    return top_per_group(others, ["id"], order, k).select("id", "rank", "neighbour", "similarity")
+    best = top_per_group(others, ["id"], order, k).select("id", "rank", "neighbour", "similarity")
+    return ids.decode(best, "id", "neighbour")
 
 
 def suggest_similar_sets(members: DataFrame, threshold: float = 0.5) -> DataFrame:

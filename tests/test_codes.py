@@ -59,3 +59,13 @@ def test_core_numbers_are_found_on_codes(spark, tables, monkeypatch):
     expected = [(kind, name, len(IDS), len(IDS)) for kind in ("user", "business") for name in IDS]
     assert_same_rows(recommend.rating_core_numbers(spark, tables), expected)
     assert types == {"bigint"}
+
+
+def test_nearest_businesses_pair_codes(spark, tables, paired_types):
+    expected = [
+        (name, rank, other, 1.0)
+        for name in IDS
+        for rank, other in enumerate((other for other in IDS if other != name), 1)
+    ]
+    assert_same_rows(similarity.nearest_businesses(spark, tables), expected)
+    assert paired_types == {"bigint"}
