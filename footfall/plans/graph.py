@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.jobs import graph as jobs
+from footfall.operators.codes import coded_members
 from footfall.operators.graph import betweenness, modularity, paths, structure, suggestions
 from footfall.operators.graph.components import SplitGraph, linked_groups, with_connected
 from footfall.operators.graph.girvan_newman import RemovalLog
@@ -35,7 +36,9 @@ def user_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def suggest_user_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each user of the loose graph, the ten unlinked users with most common neighbours."""
-    suggested = suggestions.suggest_links(_edges(spark, data_dir, LOOSE), 10)
+    baskets, users, _ = coded_members(_baskets(spark, data_dir))
+    suggested = suggestions.suggest_links(structure.cooccurrence_edges(baskets, LOOSE), 10)
+    suggested = users.decode(suggested, "vertex", "suggested")
     return suggested.withColumnsRenamed({"vertex": "user_id", "suggested": "suggested_id"})
 
 

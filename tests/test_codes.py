@@ -69,3 +69,15 @@ def test_nearest_businesses_pair_codes(spark, tables, paired_types):
     ]
     assert_same_rows(similarity.nearest_businesses(spark, tables), expected)
     assert paired_types == {"bigint"}
+
+
+def test_suggested_links_pair_codes(spark, tmp_path, paired_types):
+    visits = [(user, f"{name}{n}") for name in IDS for n in range(3) for user in (name, "hub")]
+    expected = [
+        (name, rank, other, 1)
+        for name in IDS
+        for rank, other in enumerate((other for other in IDS if other != name), 1)
+    ]
+    star = write_tables(tmp_path, {"interactions": visits})
+    assert_same_rows(graph.suggest_user_links(spark, star), expected)
+    assert paired_types == {"bigint"}
