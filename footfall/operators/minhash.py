@@ -16,6 +16,10 @@ from footfall.scratch import materialize, materialize_measured
 
 ROWS_PER_BAND = 2
 SKETCH_SIZE = 200
+# A task groups about this many bands of signatures into buckets.
+TASK_BANDS = 1_000_000
+# A task adds up about this many agreements of two sets.
+TASK_AGREEMENTS = 1_000_000
 
 
 def code_in_order(members: DataFrame) -> DataFrame:
@@ -43,14 +47,17 @@ def shared_buckets(signed: DataFrame, rows: int = ROWS_PER_BAND) -> DataFrame:
     """``band, hash_1, ..., ids``: the buckets with two or more sets, listed for inspection."""
     hashes = (F.expr(f"signature[band * {rows} + {row}] AS hash_{row + 1}") for row in range(rows))
     ids = F.sort_array(F.collect_list("id")).alias("ids")
-    return _by_band(signed, rows).groupBy("band", *hashes).agg(ids).where("size(ids) > 1")
+    bands = _by_band(signed, rows, task_count(signed))
+    return bands.groupBy("band", *hashes).agg(ids).where("size(ids) > 1")
 
 
 def candidate_pairs(
     signed: DataFrame, family: Sequence[LinearHash], rows: int = ROWS_PER_BAND
 ) -> DataFrame:
     """``id_1 < id_2, n_bands`` for the sets that agree on at least one band."""
-    agreements = Buckets.of(signed, family, rows).agreements()
+    buckets = Buckets.of(signed, family, rows)
+    (n_pairs,) = buckets.sizes.selectExpr("coalesce(sum(count / 2 * (count - 1)), 0)").first()
+    agreements = buckets.agreements(min_tasks=int(n_pairs // TASK_AGREEMENTS))
     return agreements.groupBy("id_1", "id_2").agg(F.expr("int(sum(n_bands)) AS n_bands"))
 
 
@@ -78,22 +85,27 @@ class Buckets:
             F.expr(f"bit_or(if(band >> 6 = {place}, 1L << (band & 63), 0L)) AS {word}")
             for place, word in enumerate(words)
         )
-        bands = _by_band(signed, rows).withColumns(codes)
+        signed, n_sets = materialize_measured(signed.select("id", "signature"))
+        tasks = max(task_count(signed), n_sets * (len(family) // rows) // TASK_BANDS)
+        bands = _by_band(signed, rows, tasks).withColumns(codes)
         wins = materialize(bands.groupBy("id", *codes).agg(*masks))
         sizes = wins.groupBy(*codes).count().where("count > 1")
-        return cls(wins, *materialize_measured(sizes, "coalesce(max(count), 0)"), [*codes], words)
+        sizes, largest = materialize_measured(sizes, "coalesce(max(count), 0)")
+        return cls(materialize(lookup(wins, sizes, [*codes])), sizes, largest, [*codes], words)
 
     def split(self, size: int) -> tuple[Self, Self]:
         """The buckets of up to ``size`` sets, and the others."""
         small = F.col("count") <= size
-        return (
-            replace(self, sizes=self.sizes.where(small), largest=min(self.largest, size)),
-            replace(self, sizes=self.sizes.where(~small)),
-        )
+
+        def part(chosen: Column, largest: int) -> Self:
+            wins, sizes = self.wins.where(chosen), self.sizes.where(chosen)
+            return replace(self, wins=wins, sizes=sizes, largest=largest)
+
+        return part(small, min(self.largest, size)), part(~small, self.largest)
 
     def entries(self) -> DataFrame:
         """One row with its ``id`` for each set in each bucket."""
-        return lookup(self.wins, self.sizes, self.winners, "left_semi")
+        return self.wins.drop("count")
 
     def marks(self) -> DataFrame:
         """``id, marks``: two sets share a mark if they agree on a band in these buckets."""
@@ -105,7 +117,7 @@ class Buckets:
         marks = F.sort_array(F.collect_list(F.xxhash64("band", *self.winners)))
         return won.groupBy("id").agg(marks.alias("marks"))
 
-    def agreements(self, details: DataFrame | None = None) -> DataFrame:
+    def agreements(self, details: DataFrame | None = None, min_tasks: int = 1) -> DataFrame:
         """Rows ``id_1 < id_2, n_bands`` that add up to each pair's agreeing bands.
 
         The columns of ``details``, a table by ``id``, are attached for both sets.
@@ -115,7 +127,7 @@ class Buckets:
         if self.largest > tiles.BLOCK_ROWS:
             sides = self.sizes.selectExpr("*", "count AS rows_1", "count AS rows_2")
             blocks = tiles.plan_blocks(sides, self.winners)
-        met = tiles.tiled_join(entries, entries, self.winners, blocks)
+        met = tiles.tiled_join(entries, entries, self.winners, blocks, min_tasks)
         return self._with_common_bands(met).where("id_1 < id_2")
 
     def agreements_of(self, pairs: DataFrame) -> DataFrame:
@@ -151,10 +163,10 @@ def estimate_jaccard(pairs: DataFrame, sketches: DataFrame, k: int = SKETCH_SIZE
     )
 
 
-def _by_band(signed: DataFrame, rows: int) -> DataFrame:
+def _by_band(signed: DataFrame, rows: int, tasks: int) -> DataFrame:
     """Each signature once per ``band`` of ``rows`` values."""
     bands = f"sequence(0, int(size(signature) div {rows}) - 1)"
-    return signed.repartition(task_count(signed), "id").selectExpr("*", f"explode({bands}) AS band")
+    return signed.repartition(tasks, "id").selectExpr("*", f"explode({bands}) AS band")
 
 
 def _winning_code(family: Sequence[LinearHash], place: str) -> Column:

@@ -100,3 +100,21 @@ def test_estimates_for_sets_within_the_sketch_size_are_exact(spark, sample_table
     estimates = dict(rows_of(plans.approx_pair_similarity(spark, sample_tables)))
     assert estimates.keys() == exact.keys()
     assert all((estimates[pair] or 0) == pytest.approx(exact[pair] or 0) for pair in exact)
+
+
+def test_more_bands_are_bucketed_by_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(minhash, "task_count", lambda df: 2)
+    monkeypatch.setattr(minhash, "TASK_BANDS", 400)
+    files, store = [], minhash.materialize
+
+    def noting(rows):
+        stored = store(rows)
+        files.append(len(stored.inputFiles()))
+        return stored
+
+    monkeypatch.setattr(minhash, "materialize", noting)
+    family = stepped_family()[:20]
+    coded = spark.range(400).selectExpr("id", "id div 2 AS code")
+    pairs = minhash.candidate_pairs(minhash.signatures(coded, family), family)
+    assert_same_rows(pairs, [(n, n + 1, 10) for n in range(0, 400, 2)])
+    assert files[0] == 10
