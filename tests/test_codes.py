@@ -81,3 +81,9 @@ def test_suggested_links_pair_codes(spark, tmp_path, paired_types):
     star = write_tables(tmp_path, {"interactions": visits})
     assert_same_rows(graph.suggest_user_links(spark, star), expected)
     assert paired_types == {"bigint"}
+
+
+def test_business_weights_pair_codes(spark, tables, paired_types):
+    expected = [(*pair, len(IDS), 3.0, 3.0, 0.1) for pair in combinations(IDS, 2)]
+    assert_same_rows(recommend.business_pearson_weights(spark, tables), expected)
+    assert paired_types == {"bigint"}
