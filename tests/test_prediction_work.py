@@ -2,7 +2,7 @@
 
 import random
 
-from footfall.plans import streams
+from footfall.plans import recommend, streams
 from tests.helpers import measured_work, rows_of
 from tests.tables import write_tables
 
@@ -25,3 +25,7 @@ def assert_no_row_per_vote(spark, folder, plan, kind: str) -> None:
 
 def test_streamed_predictions(spark, tmp_path):
     assert_no_row_per_vote(spark, tmp_path, streams.stream_item_based_predictions, "business")
+
+
+def test_item_based_predictions(spark, tmp_path):
+    assert_no_row_per_vote(spark, tmp_path, recommend.predict_item_based, "business")
