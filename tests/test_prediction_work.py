@@ -29,3 +29,7 @@ def test_streamed_predictions(spark, tmp_path):
 
 def test_item_based_predictions(spark, tmp_path):
     assert_no_row_per_vote(spark, tmp_path, recommend.predict_item_based, "business")
+
+
+def test_user_based_predictions(spark, tmp_path):
+    assert_no_row_per_vote(spark, tmp_path, recommend.predict_user_based, "user")
