@@ -55,9 +55,7 @@ def candidate_pairs(
     signed: DataFrame, family: Sequence[LinearHash], rows: int = ROWS_PER_BAND
 ) -> DataFrame:
     """``id_1 < id_2, n_bands`` for the sets that agree on at least one band."""
-    buckets = Buckets.of(signed, family, rows)
-    (n_pairs,) = buckets.sizes.selectExpr("coalesce(sum(count / 2 * (count - 1)), 0)").first()
-    agreements = buckets.agreements(min_tasks=int(n_pairs // TASK_AGREEMENTS))
+    agreements = Buckets.of(signed, family, rows).agreements()
     return agreements.groupBy("id_1", "id_2").agg(F.expr("int(sum(n_bands)) AS n_bands"))
 
 
@@ -117,7 +115,7 @@ class Buckets:
         marks = F.sort_array(F.collect_list(F.xxhash64("band", *self.winners)))
         return won.groupBy("id").agg(marks.alias("marks"))
 
-    def agreements(self, details: DataFrame | None = None, min_tasks: int = 1) -> DataFrame:
+    def agreements(self, details: DataFrame | None = None) -> DataFrame:
         """Rows ``id_1 < id_2, n_bands`` that add up to each pair's agreeing bands.
 
         The columns of ``details``, a table by ``id``, are attached for both sets.
@@ -127,7 +125,9 @@ class Buckets:
         if self.largest > tiles.BLOCK_ROWS:
             sides = self.sizes.selectExpr("*", "count AS rows_1", "count AS rows_2")
             blocks = tiles.plan_blocks(sides, self.winners)
-        met = tiles.tiled_join(entries, entries, self.winners, blocks, min_tasks)
+        (n_pairs,) = self.sizes.selectExpr("coalesce(sum(count / 2 * (count - 1)), 0)").first()
+        tasks = int(n_pairs // TASK_AGREEMENTS)
+        met = tiles.tiled_join(entries, entries, self.winners, blocks, tasks)
         return self._with_common_bands(met).where("id_1 < id_2")
 
     def agreements_of(self, pairs: DataFrame) -> DataFrame:

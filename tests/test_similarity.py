@@ -118,3 +118,14 @@ def test_more_bands_are_bucketed_by_more_tasks(spark, monkeypatch):
     pairs = minhash.candidate_pairs(minhash.signatures(coded, family), family)
     assert_same_rows(pairs, [(n, n + 1, 10) for n in range(0, 400, 2)])
     assert files[0] == 10
+
+
+def test_more_agreements_are_joined_by_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(minhash.tiles, "task_count", lambda df: 2)
+    monkeypatch.setattr(minhash, "TASK_AGREEMENTS", 20)
+    family = stepped_family()[:20]
+    coded = spark.range(400).selectExpr("id", "id div 2 AS code")
+    buckets = minhash.Buckets.of(minhash.signatures(coded, family), family, 2)
+    met = buckets.agreements(coded).select("id_1", "id_2", "n_bands")
+    assert_same_rows(met, [(n, n + 1, 10) for n in range(0, 400, 2)])
+    assert met.rdd.getNumPartitions() == 10
