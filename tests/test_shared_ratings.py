@@ -7,6 +7,6 @@ def test_coding_keeps_repeated_ratings_and_every_request(spark):
     asked = [(1, "a", "x", 5.0), (2, "c", "y", None), (3, None, "z", 1.0), (4, "a", "x", 5.0)]
     tables = frame(spark, train, "train_ratings"), frame(spark, asked, "test_ratings")
     rated, coded = in_codes(*tables)
-    assert_same_rows(rated, [(1, 0, 1.0), (1, 0, 2.0), (0, 1, 3.0)])
+    assert_same_rows(rated.orderBy("stars"), [(1, 0, 1.0), (1, 0, 2.0), (0, 1, 3.0)])
     expected = [(1, 0, 0, 5.0), (2, None, 1, None), (3, None, None, 1.0), (4, 0, 0, 5.0)]
     assert_same_rows(coded, expected)
