@@ -1,5 +1,6 @@
 """Integer codes for text ids, for work that shuffles each id many times."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 from typing import Self
 
@@ -7,9 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from footfall.operators.joins import lookup
+from footfall.operators.joins import broadcast_if_few, lookup
 from footfall.operators.ranking import dense_codes
-from footfall.scratch import materialize
+from footfall.scratch import materialize, materialize_measured
 
 
 @dataclass(frozen=True)
@@ -23,6 +24,11 @@ class Codes:
         """Number the distinct ids in a column without nulls."""
         if not isinstance(rows.schema[column].dataType, StringType):
             return cls(None)
+        return cls.numbered(rows, column)
+
+    @classmethod
+    def numbered(cls, rows: DataFrame, column: str) -> Self:
+        """The same for ids of any type."""
         coded = dense_codes(rows.select(F.col(column).alias("_name")).distinct(), "_name")
         return cls(materialize(coded.withColumnRenamed("code", "_code")))
 
@@ -45,6 +51,29 @@ class Codes:
         return rows
 
 
+def encode_known(rows: DataFrame, codes: Mapping[str, Codes]) -> DataFrame:
+    """Put codes in place of the ids in several columns. Each id must have one.
+
+    The ids are joined by their hashes, so that no text is shuffled with the rows. A column in
+    which two ids have the same hash is joined by the ids themselves.
+    """
+    hashed = {}
+    for column, own in codes.items():
+        if own.table is None:
+            continue
+        by_hash = own.table.groupBy(F.xxhash64("_name").alias("_name"))
+        table, (n_hashes, collided) = materialize_measured(
+            by_hash.agg(F.min("_code").alias("_code"), F.count("*").alias("n_ids")),
+            "struct(count(*), count_if(n_ids > 1))",
+        )
+        if not collided:
+            hashed[column] = Codes(broadcast_if_few(table.drop("n_ids"), n_hashes))
+    rows = rows.withColumns({column: F.xxhash64(column) for column in hashed})
+    for column, own in {**codes, **hashed}.items():
+        rows = own.encode(rows, column)
+    return rows
+
+
 def coded_members(members: DataFrame) -> tuple[DataFrame, Codes, Codes]:
     """A stored members table in codes, and the codes of its ids and of its elements."""
     ids, elements = Codes.of(members, "id"), Codes.of(members, "element")

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions import bitmaps
-from footfall.operators.joins import lookup, union_all
+from footfall.operators.joins import lookup, stored_side, union_all
 from footfall.operators.overlap import SetIndex, Threshold
 from footfall.operators.recommend.crowds import crowd_tallies
 from footfall.operators.recommend.long_vectors import weights_in_slices
@@ -67,20 +67,18 @@ class NeighbourhoodModel:
     @classmethod
     def fit(cls, ratings: DataFrame, kind: str) -> Self:
         """``kind`` is that of the neighbours: ``user``, or ``business`` for item-based."""
-        rows = rating_vectors(ratings, kind).toDF("subject", "target", "value")
-        sides = "stack(2, true, subject, target, value, false, target, NULL, NULL)"
-        ids = materialize(
-            rows.selectExpr(f"{sides} AS (is_subject, key, other, value)")
-            .groupBy("is_subject", "key")
-            .agg(*map(F.expr, ["count(*) AS size", "avg(value) AS mean", *digest("other, value")]))
-            .withColumn("id", F.monotonically_increasing_id())
-        )
-        classes = materialize(with_leaders(ids.where("is_subject")))
-        subjects = classes.selectExpr("key", "leader AS id", "mean")
-        targets = ids.where("NOT is_subject").selectExpr("key", "id AS element", "size AS raters")
-        led = lookup(rows, classes.where("id = leader"), {"subject": "key"})
-        coded = lookup(led, targets, {"target": "key"})
-        vectors = materialize(coded.select("id", "element", "value", "copies"))
+        matrix, ids, elements = rating_vectors(ratings, kind)
+        described = ["count(*) AS size", "avg(value) AS mean", *digest("element, value")]
+        profiles = materialize(matrix.groupBy("id").agg(*map(F.expr, described)))
+        classes = materialize(with_leaders(profiles).select("id", "mean", "leader", "copies"))
+        subjects = classes.selectExpr("id AS key", "leader AS id", "mean")
+        counts = matrix.groupBy("element").agg(F.count("*").alias("raters"))
+        targets = counts.selectExpr("element AS key", "*")
+        subjects = materialize(ids.decode(subjects, "key"))
+        targets = materialize(elements.decode(targets, "key"))
+        repeated = stored_side(classes.where("copies > 1").drop("mean"))
+        led = lookup(matrix, repeated, "id", "left").where("leader IS NULL OR leader = id")
+        vectors = materialize(led.drop("leader").fillna({"copies": 1}))
         summaries, most = materialize_measured(summarize_sets(vectors), "coalesce(max(size), 0)")
         prolific = materialize(summaries.where(f"size > {PROLIFIC}").select("id"))
         packed = pack_vectors(lookup(vectors, prolific, "id", "anti"))

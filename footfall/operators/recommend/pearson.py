@@ -1,14 +1,16 @@
 """Pearson weights between users, or between businesses, over their common ratings only."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from footfall.functions.correlation import MOMENTS, PEARSON_WEIGHT
-from footfall.operators.codes import coded_members
+from footfall.operators.codes import Codes, encode_known
 from footfall.operators.overlap import SetIndex, Threshold
-from footfall.operators.recommend.ratings import rating_matrix
+from footfall.operators.recommend.ratings import PAIR, complete_ratings, rating_matrix
 from footfall.operators.sets import shared_elements
 from footfall.scratch import materialize
 
@@ -16,17 +18,31 @@ from footfall.scratch import materialize
 ROLES = {"user": ("user_id", "business_id"), "business": ("business_id", "user_id")}
 
 
-def rating_vectors(ratings: DataFrame, kind: str) -> DataFrame:
-    """Store the rating matrix as members: an ``id`` of ``kind``, an ``element``, a ``value``."""
-    matrix = rating_matrix(ratings).select(*ROLES[kind], "stars")
-    return materialize(matrix.toDF("id", "element", "value"))
+class RatingVectors(NamedTuple):
+    """Stored ``members`` in integer codes, and the codes of their ``ids`` and ``elements``."""
 
+    members: DataFrame
+    ids: Codes
+    elements: Codes
 
-def all_weights(vectors: DataFrame, min_common: int = 2) -> DataFrame:
+
+def rating_vectors(ratings: DataFrame, kind: str) -> RatingVectors:
+    """Store the rating matrix as members: an ``id`` of ``kind``, an ``element``, a ``value``.
+
+    They are in order, so that a task sums up most vectors before anything is shuffled.
+    """
+    rows = complete_ratings(ratings)
+    is_code = {name: rows.schema[name].dataType == LongType() for name in PAIR}
+    codes = {name: Codes(None) if is_code[name] else Codes.numbered(rows, name) for name in PAIR}
+    matrix = rating_matrix(encode_known(rows, codes)).select(*ROLES[kind], "stars")
+    members = materialize(matrix.toDF("id", "element", "value").orderBy("id", "element"))
+    return RatingVectors(members, *(codes[name] for name in ROLES[kind]))
+
+
+def all_weights(vectors: RatingVectors, min_common: int = 2) -> DataFrame:
     """Weights of all ``id_1 < id_2`` with at least ``min_common`` common ratings."""
-    vectors, ids, _ = coded_members(vectors)
-    summed = SetIndex.of(vectors).pairs(Threshold(common=min_common), MOMENTS)
-    return ids.decode(weights_from_moments(summed), "id_1", "id_2")
+    summed = SetIndex.of(vectors.members).pairs(Threshold(common=min_common), MOMENTS)
+    return vectors.ids.decode(weights_from_moments(summed), "id_1", "id_2")
 
 
 def weights_of(pairs: DataFrame, vectors: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
