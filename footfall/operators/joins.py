@@ -47,6 +47,17 @@ def stored_side(table: DataFrame) -> DataFrame:
     return broadcast_if_few(*materialize_measured(table))
 
 
+def narrowed(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """At least those ``rows`` that have one of the ``keys``, which are never null.
+
+    Nothing of ``rows`` is shuffled, so all of them stay if the keys are too many to broadcast.
+    """
+    keys, n_keys = materialize_measured(keys.distinct())
+    if n_keys > MAX_BROADCAST_ROWS:
+        return rows
+    return rows.join(F.broadcast(keys), keys.columns, "semi").select(rows.columns)
+
+
 def suffixed(df: DataFrame, suffix: int | str, keep: Sequence[str] = ()) -> DataFrame:
     """Append ``_suffix`` to every column name but those in ``keep``."""
     return df.toDF(*(name if name in keep else f"{name}_{suffix}" for name in df.columns))

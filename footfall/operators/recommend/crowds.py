@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.kernels.moments import tally_votes
-from footfall.operators.joins import lookup
+from footfall.operators.joins import lookup, narrowed
 from footfall.operators.ranking import running_totals
 from footfall.operators.recommend.votes import REQUEST, TALLY, added_up
 from footfall.operators.sets import describe_pairs, digest, shared_elements, summarize_sets
@@ -55,7 +55,7 @@ def crowd_tallies(asked: DataFrame, vectors: DataFrame, voters: DataFrame) -> Da
 
 def _crossings(asked: DataFrame, vectors: DataFrame, voters: DataFrame) -> DataFrame:
     """The ``value`` of each request (side 1) and rater (side 2) on the bridges that both cross."""
-    bridges = vectors.selectExpr("id", "element AS bridge", "value")
+    bridges = narrowed(vectors, asked.select("id")).selectExpr("id", "element AS bridge", "value")
     routes = materialize(lookup(asked.select(*REQUEST), bridges, "id"))
     crossers = materialize(_crossers(routes.select(*_SPAN).distinct(), voters))
     widths = side_sizes(routes, crossers, _SPAN).where("rows_2 > 0")
@@ -68,7 +68,8 @@ def _crossings(asked: DataFrame, vectors: DataFrame, voters: DataFrame) -> DataF
 
 def _crossers(spans: DataFrame, vectors: DataFrame) -> DataFrame:
     """Each ``id`` with both a ``rating`` of a span's target and a ``value`` for its bridge."""
-    raters = vectors.selectExpr("element AS id", "id AS element", "value", "copies")
+    ends = narrowed(vectors, spans.selectExpr("stack(2, element, bridge) AS element"))
+    raters = ends.selectExpr("element AS id", "id AS element", "value", "copies")
     pairs = describe_pairs(spans.toDF("id_1", "id_2"), summarize_sets(raters))
     return shared_elements(pairs, raters).selectExpr(
         "id_1 AS element",

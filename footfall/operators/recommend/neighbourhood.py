@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions import bitmaps
-from footfall.operators.joins import lookup, stored_side, union_all
+from footfall.operators.joins import lookup, narrowed, stored_side, union_all
 from footfall.operators.overlap import SetIndex, Threshold
 from footfall.operators.recommend.crowds import crowd_tallies
 from footfall.operators.recommend.long_vectors import weights_in_slices
@@ -101,7 +101,8 @@ class NeighbourhoodModel:
             tallies.append(crowd_tallies(crowded.where(short), self.vectors, voters=self.vectors))
             asked = asked.where(f"NOT (crowded AND {short})")
         if spared_by_long > FEW_ROWS:
-            voters = lookup(self.vectors, self.summaries.where(long), "id", "anti")
+            longest = stored_side(self.summaries.where(long).select("id"))
+            voters = lookup(self.vectors, longest, "id", "anti")
             tallies.append(crowd_tallies(crowded.where(long), self.vectors, voters))
             pairs.append(self._neighbours(crowded.where(long), among=long))
             asked = asked.where(f"NOT (crowded AND {long})")
@@ -143,8 +144,10 @@ class NeighbourhoodModel:
         ``among`` is SQL that chooses raters by their summaries.
         """
         sizes = asked.selectExpr("element", "askers AS rows_1", "raters AS rows_2").distinct()
-        wanted = lookup(self.vectors, sizes, "element", "semi")
-        raters = lookup(wanted, self.summaries.where(among), "id")
+        chosen = self.summaries.where(among)
+        keys = asked.select("element") if among == "true" else chosen.select("id")
+        wanted = lookup(narrowed(self.vectors, keys), sizes, "element", "semi")
+        raters = lookup(wanted, chosen, "id")
         met = tiled_join(asked, raters, ["element"], plan_blocks(sizes, ["element"]))
         return met.where(f"{bitmaps.COMMON_BITS} > 0")
 
@@ -153,18 +156,22 @@ class NeighbourhoodModel:
         carried = ["target", "rating", "n"]
         rows = neighbours.withColumnsRenamed(dict(zip(["element", "value_2", "copies_2"], carried)))
         costly = f"size_1 > {PROLIFIC} AND size_2 > {PROLIFIC}"
-        weighed = weights_of(rows.where(f"NOT ({costly})"), self.vectors, carried)
+        cheap = rows.where(f"NOT ({costly})")
+        weighed = weights_of(cheap, self._vectors_of(cheap), carried)
         if self.most_ratings > PROLIFIC:
             steps = "coalesce(sum(double(least(size_1, size_2))), 0)"
             rows, n_steps = materialize_measured(rows.where(costly), steps)
             weigh = weights_in_slices if n_steps > FEW_ROWS else weights_of
-            weights = weigh(rows.dropDuplicates(["id_1", "id_2"]), self.vectors)
+            weights = weigh(rows.dropDuplicates(["id_1", "id_2"]), self._vectors_of(rows))
             weighed = weighed.union(lookup(rows, weights, ["id_1", "id_2"]).select(weighed.columns))
         votes = weighed.selectExpr(
             "id_1 AS id", "target AS element", "weight", "n * (rating - mean_2) AS deviation", "n"
         )
         return as_tallies(votes)
 
+    def _vectors_of(self, pairs: DataFrame) -> DataFrame:
+        return narrowed(self.vectors, pairs.selectExpr("stack(2, id_1, id_2) AS id"))
+
     def _answer(self, requests: DataFrame, votes: DataFrame) -> DataFrame:
         tallies = added_up(votes).withColumn("shift", F.expr(SHIFT))
         clamped = f"least(greatest(mean + shift, {LOWEST}), {HIGHEST})"

@@ -13,7 +13,7 @@ from footfall.operators.recommend.neighbourhood import NeighbourhoodModel
 from footfall.operators.recommend.pearson import ROLES
 from footfall.operators.recommend.ratings import fill_cold_starts
 from tests import brute_force
-from tests.helpers import assert_same_rows, frame, measured_work, rows_of
+from tests.helpers import assert_same_rows, frame, measured_work, rows_of, spark_settings
 
 RATINGS = {
     "A": {"x": 5, "y": 3, "z": 1},
@@ -254,3 +254,20 @@ def test_short_vectors_vote_without_a_shuffled_row_for_each_pair(spark, scalable
         joined = rows_of(model.predict(requests, crowd=n))
     assert 0 < work.shuffled + work.stored < n * n / 10
     assert_same_rows(model.predict(requests, crowd=0), joined)
+
+
+def test_a_popular_business_does_not_have_all_ratings_shuffled(spark):
+    rng, n_others = random.Random(3), 200_000
+    ratings = {"hit": {f"u{k}": rng.randint(1, 5) for k in range(300)}}
+    ratings |= {f"b{n}": {f"u{n + k}": rng.randint(1, 5) for k in range(6)} for n in range(20)}
+    rows = [(user, name, stars) for name, own in ratings.items() for user, stars in own.items()]
+    others = spark.range(n_others).selectExpr(
+        "string(id % 997)", "string(id div 100)", "double(1 + id % 5)"
+    )
+    model = NeighbourhoodModel.fit(frame(spark, rows, "train_ratings").union(others), "business")
+    asked = [("u9", "hit"), ("u9", "b0"), ("u299", "b7")]
+    expected = [(user, name, brute_force.prediction(ratings, name, user)) for user, name in asked]
+    no_broadcasts = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with spark_settings(spark, no_broadcasts), measured_work(spark) as work:
+        assert_same_rows(model.predict(frame(spark, asked, "interactions")), expected)
+    assert 0 < work.shuffled < n_others / 2
