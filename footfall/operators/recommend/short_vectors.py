@@ -1,13 +1,16 @@
 """Neighbours' votes between short vectors, cast inside the join in which they meet.
 
 A short vector travels in one row, to its requests and to the targets that it rated. A pair then has
-all that its weight needs, and only the tallies of the requests are shuffled on.
+all that its weight needs, and only the tallies of the requests are shuffled on. To a target, a
+vector brings only the ratings that the bitmaps of the target's requests may hold.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from footfall.functions import bitmaps
 from footfall.functions.correlation import MOMENTS
+from footfall.operators import joins
 from footfall.operators.joins import lookup
 from footfall.operators.recommend.pearson import weights_from_moments
 from footfall.operators.recommend.votes import as_tallies
@@ -27,22 +30,26 @@ def pack_vectors(vectors: DataFrame) -> DataFrame:
 def short_tallies(asked: DataFrame, packed: DataFrame) -> DataFrame:
     """Partial tallies of the ``packed`` vectors' votes on each other's requests.
 
-    ``asked`` has distinct ``id, element``, with the numbers of the element's ``askers, raters``.
+    ``asked`` has distinct ``id, element``, with the id's summary and the numbers of the element's
+    ``askers, raters``.
     """
-    sizes = asked.selectExpr("element", "askers AS rows_1", "raters AS rows_2").distinct()
-    rated = packed.selectExpr("id", "size(ratings) AS size", "explode(map_keys(ratings)) element")
-    stops = lookup(rated, sizes, "element", "semi").withColumn("side", F.lit(2))
-    stops, n_ratings = materialize_measured(
-        stops.unionByName(asked.selectExpr("id", "size", "element", "1 AS side")),
-        "coalesce(sum(size), 0)",
+    needs = [f"bit_or({word}) AS {word}" for word in bitmaps.WORDS]
+    sizes = ["max(askers) AS rows_1", "max(raters) AS rows_2", "sum(size) AS size"]
+    targets, (n_targets, n_asking, n_stops) = materialize_measured(
+        asked.groupBy("element").agg(*map(F.expr, [*needs, *sizes])),
+        "struct(count(*), coalesce(sum(size), 0), coalesce(sum(rows_2), 0))",
     )
-    sides = (lookup(stops.where(f"side = {side}"), packed, "id") for side in (1, 2))
-    blocks = plan_blocks(sizes, ["element"])
+    # A vector makes a stop for each of its ratings, so the longer ones weigh more in the mean.
+    mean = "coalesce(sum(pow(size(ratings), 2)) / sum(size(ratings)), 0)"
+    n_ratings = n_asking + int(n_stops * packed.selectExpr(mean).first()[0])
+    askers = lookup(asked.select("id", "element"), packed, "id")
+    voters = _voters(packed, targets.select("element", *bitmaps.WORDS), n_targets)
+    blocks = plan_blocks(targets, ["element"])
     summed = (
-        tiled_join(*sides, ["element"], blocks, min_tasks=n_ratings // TASK_RATINGS)
+        tiled_join(askers, voters, ["element"], blocks, min_tasks=n_ratings // TASK_RATINGS)
         .withColumn("shared", F.array_intersect(F.map_keys("ratings_1"), F.map_keys("ratings_2")))
         .where("size(shared) > 0")
-        .selectExpr("*", "ratings_2[element] AS rating", "size(shared) AS common")
+        .selectExpr("*", "rating_2 AS rating", "size(shared) AS common")
         .selectExpr("*", f"inline(array({_moments()}))")
     )
     votes = weights_from_moments(summed, ["element", "rating", "copies_2 AS n"]).selectExpr(
@@ -51,6 +58,20 @@ def short_tallies(asked: DataFrame, packed: DataFrame) -> DataFrame:
     return as_tallies(votes)
 
 
+def _voters(packed: DataFrame, targets: DataFrame, n_targets: int) -> DataFrame:
+    """Each rater of a target, with their ``rating`` of it and the ``ratings`` in its bitmap."""
+    stops = packed.selectExpr("*", "explode(map_keys(ratings)) AS element")
+    if n_targets <= joins.MAX_BROADCAST_ROWS:
+        stops = stops.join(F.broadcast(targets), "element")
+    else:
+        # The bitmaps go to the vectors, which would otherwise be shuffled whole for every stop.
+        stops = lookup(lookup(stops.select("id", "element"), targets, "element"), packed, "id")
+    needed = f"map_filter(ratings, (key, value) -> {bitmaps.may_contain('key')})"
+    return stops.selectExpr(
+        "id", "element", "copies", "ratings[element] AS rating", f"{needed} AS ratings"
+    ).where("size(ratings) > 0")
+
+
 def _moments() -> str:
     """SQL: a struct of the moments over the ``shared`` keys of ``ratings_1`` and ``ratings_2``."""
     pairs = "transform(shared, key -> struct(ratings_1[key] AS value_1, ratings_2[key] AS value_2))"
