@@ -33,6 +33,10 @@ def aggregates(bit: str) -> list[str]:
 
 def may_contain(element: str) -> str:
     """False only if the set behind the row's bitmap lacks the element."""
-    bit = bit_of(element)
-    cases = " ".join(f"WHEN {place} THEN {word}" for place, word in enumerate(WORDS))
+    return has_bit(bit_of(element))
+
+
+def has_bit(bit: str, suffix: str = "") -> str:
+    """Whether a bit is set in the bitmap whose columns have this ``suffix``."""
+    cases = " ".join(f"WHEN {place} THEN {word}{suffix}" for place, word in enumerate(WORDS))
     return f"getbit(CASE {bit} >> 6 {cases} END, {bit} & 63) = 1"

@@ -102,6 +102,7 @@ class SetIndex:
         sets = summarize_sets(
             lookup(members, popular, [*by, "element"], "left"),
             f"array_remove(array({from_tier}), 0L) AS from_tier",
+            "max_by(bit, tier) AS top_bit",
             *digest("element"),
             by=by,
         )
@@ -185,6 +186,12 @@ class SetIndex:
     def _count_offered(self, met: DataFrame, totals: Mapping[str, str]) -> DataFrame:
         """The totals of each pair that met, and what is still ``withheld`` from them."""
         carried = runs.CARRIED if self.dense else self._values
+        # A set that withholds one element withholds its most popular one, which the other may lack.
+        withheld_1, withheld_2 = (
+            f"if(withheld_{own} = 1 AND NOT {bitmaps.has_bit(f'top_bit_{own}', f'_{other}')},"
+            f" 0, withheld_{own})"
+            for own, other in ((1, 2), (2, 1))
+        )
         # The set with the lower cut withholds every shared element that is not counted here.
         return (
             met.selectExpr(
@@ -192,7 +199,7 @@ class SetIndex:
                 *reoriented(["id", "size", *carried], (1, 2), (1, 2), "id_1 < id_2"),
                 "(cut_1 <= cut_2) = (id_1 < id_2) AS first_withholds",
                 "least(cut_1, cut_2) AS cut",
-                "if(cut_1 <= cut_2, withheld_1, withheld_2) AS withheld",
+                f"if(cut_1 <= cut_2, {withheld_1}, {withheld_2}) AS withheld",
             )
             .groupBy(*self.by, *_PAIR, *_LEFT_TO_COUNT)
             .agg(*(F.expr(f"sum({term}) AS {name}") for name, term in totals.items()))
