@@ -11,8 +11,9 @@ from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from footfall.operators.codes import Codes, encode_known
 from footfall.operators.concurrency import side_by_side
-from footfall.operators.joins import lookup, union_all
+from footfall.operators.joins import lookup, narrowed, stored_side, union_all
 from footfall.operators.kinds import both_kinds
 from footfall.operators.ranking import dense_codes
 from footfall.operators.recommend.least_squares import alternate, starting_vectors
@@ -81,21 +82,40 @@ class FactorTrainer:
             dense_codes(ids, "id", by=["kind"]),
             f"bool_and(n_rows <= {MLLIB_RATINGS_PER_ID} AND code < {MLLIB_IDS})",
         )
-        for kind in ("user", "business"):
-            codes = self._ids.where(f"kind = '{kind}'").selectExpr("id", f"code AS {kind}")
-            rows = lookup(rows, codes, {f"{kind}_id": "id"})
-        self._rows, self._count = materialize_measured(rows.select("user", "business", "stars"))
+        named = self._ids.selectExpr("kind", "id AS _name", "code AS _code")
+        self._codes = {
+            f"{kind}_id": Codes(named.where(f"kind = '{kind}'").drop("kind"))
+            for kind in ("user", "business")
+        }
+        self.coded_ratings, self._count = materialize_measured(encode_known(rows, self._codes))
+        self._rows = self.coded_ratings.toDF("user", "business", "stars")
 
     def fit(
-        self, rank: int = 2, iterations: int = 20, regularization: float = 0.5, seed: int = 0
+        self,
+        rank: int = 2,
+        iterations: int = 20,
+        regularization: float = 0.5,
+        seed: int = 0,
+        coded: bool = False,
     ) -> FactorModel:
-        """Fit without bias terms. An id's penalty is ``regularization`` times its row count."""
+        """Fit without bias terms. An id's penalty is ``regularization`` times its row count.
+
+        A ``coded`` model keeps the integer ids of ``coded_ratings``, which sort like the originals.
+        """
+        ids = self._ids.withColumn("id", F.col("code")) if coded else self._ids
         if not self._count:
-            unfitted = self._ids.selectExpr("kind", "id", "n_rows", "array(0D) AS factors")
-            return FactorModel(unfitted, rank)
+            return FactorModel(ids.selectExpr("kind", "id", "n_rows", "array(0D) AS factors"), rank)
         solve = self._in_blocks if self._fits_blocks else self._by_sums
         fitted = solve(rank, iterations, regularization, seed)
-        return FactorModel(materialize(self._ids.join(fitted, ["kind", "code"]).drop("code")), rank)
+        return FactorModel(materialize(ids.join(fitted, ["kind", "code"]).drop("code")), rank)
+
+    def decode(self, rows: DataFrame) -> DataFrame:
+        """Put the ids back in place of the codes in ``user_id`` and ``business_id``."""
+        rows = materialize(rows)
+        # Most lists name the same few businesses, whose ids then need no shuffle.
+        listed = narrowed(self._codes["business_id"].table, rows.selectExpr("business_id AS _code"))
+        named_users = self._codes["user_id"].decode(rows, "user_id")
+        return Codes(stored_side(listed)).decode(named_users, "business_id")
 
     def _by_sums(self, rank: int, iterations: int, regularization: float, seed: int) -> DataFrame:
         """Users become the even vertices of a graph, and businesses the odd ones."""

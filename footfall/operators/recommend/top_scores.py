@@ -8,7 +8,7 @@ nothing further down could enter their list (Teflioudi, Gemulla and Mykytiuk, 20
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.operators.joins import lookup, task_count, union_all
+from footfall.operators.joins import lookup, narrowed, task_count, union_all
 from footfall.operators.ranking import top_per_group, with_position
 from footfall.operators.recommend.factors import FactorModel
 from footfall.operators.recommend.ratings import PAIR, complete_ratings
@@ -17,6 +17,8 @@ from footfall.scratch import materialize, materialize_measured
 # Businesses are scored in pages of this many, and each stretch ends GROWTH times further down.
 PAGE = 32
 GROWTH = 16
+# A user is dealt to a task once for this many pages.
+LEG = 256
 # A stretch of up to this many vector entries is broadcast; a longer one has pages enough to
 # spread a shuffled join.
 MAX_BROADCAST = 1_000_000
@@ -65,6 +67,7 @@ def _search(
         users, n_open = materialize_measured(_still_open(users, lists, k, next_page))
         if not n_open:
             break
+        rated = narrowed(rated, users.select("user_id"))
         finished.append(lookup(lists, users, "user_id", "left_anti"))
         carried = [lookup(lists.drop("rank"), users, "user_id", "left_semi")]
         stretch = range(stretch.stop, min(n_pages, stretch.stop * GROWTH))
@@ -75,9 +78,14 @@ def _contenders(
     model: FactorModel, users: DataFrame, businesses: DataFrame, stretch: range, rated: DataFrame
 ) -> DataFrame:
     """The unrated businesses of a stretch that reach the score which a user has ``to_beat``."""
-    visits = users.selectExpr("*", f"explode(sequence({stretch[0]}L, {stretch[-1]}L)) AS page")
+    first, last = f"{stretch[0]}L", f"{stretch[-1]}L"
+    visits = (
+        users.selectExpr("*", f"explode(sequence({first}, {last}, {LEG}L)) AS leg")
+        .repartition(task_count(users), "user_id", "leg")
+        .selectExpr("*", f"explode(sequence(leg, least(leg + {LEG - 1}, {last}))) AS page")
+    )
     scored = (
-        lookup(visits.repartition(task_count(users), "user_id", "page"), businesses, "page")
+        lookup(visits, businesses, "page")
         .selectExpr("*", f"{model.score()} AS score")
         .where("to_beat IS NULL OR score >= to_beat")
     )

@@ -94,8 +94,8 @@ def recommendation_hit_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def als_top_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's ten unrated businesses with the highest latent-factor score."""
-    train = _train(spark, data_dir)
-    return top_unrated(FactorTrainer(train).fit(), train, 10)
+    trainer = FactorTrainer(_train(spark, data_dir))
+    return trainer.decode(top_unrated(trainer.fit(coded=True), trainer.coded_ratings, 10))
 
 
 def als_parameter_search(spark: SparkSession, data_dir: str) -> DataFrame:
